@@ -1,0 +1,41 @@
+"""A record of the rows that a stream has delivered, which makes repeats and disorder harmless.
+
+Applying the end of a log a second time changes nothing. So a batch that reaches back before rows
+already seen is simply applied together with those rows. A batch that arrives in order does not
+read the journal at all, and any other reads only the files that hold later rows.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from indexloom.storage.snapshot import Snapshot
+
+
+class Delivery(NamedTuple):
+    """The rows of a batch that are `new`, once each, and the earlier delivered rows that they `precede`, if any."""
+
+    new: DataFrame
+    precede: DataFrame | None
+
+    def in_context(self, key: str | None = None) -> DataFrame:
+        """The new rows and those that they precede; with `key`, only those that share it with a new row."""
+        if self.precede is None:
+            return self.new
+        later = self.precede.join(self.new.select(key).distinct(), key, "left_semi") if key else self.precede
+        return self.new.unionByName(later)
+
+
+def record_delivery(snapshot: Snapshot, journal: str, batch: DataFrame, order: str) -> Delivery:
+    """Add a batch to the table `journal`. `order` is the column that identifies a row and gives its true place."""
+    mark = f"highest:{journal}"
+    highest = snapshot.progress.get(mark)
+    first, last = batch.agg(F.min(order), F.max(order)).first()
+    rows, precede = batch.distinct(), None
+    if first is not None and highest is not None and first <= highest:
+        precede = snapshot.read(journal).where(F.col(order) >= first)
+        rows = rows.join(precede.select(order), order, "left_anti")
+    if last is not None:
+        snapshot.progress[mark] = last if highest is None else max(last, highest)
+    return Delivery(snapshot.write(journal, rows.sortWithinPartitions(order)), precede)
