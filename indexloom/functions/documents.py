@@ -37,16 +37,25 @@ def text_members(text: Column, names: list[str]) -> Column:
     return parse_object(text, T.StructType([T.StructField(name, T.StringType()) for name in names]))
 
 
-def lenient_member(text: Column, members: Column, member: T.StructField) -> Column:
-    """One of the `text_members` of `text`, in its declared shape and with text for each plain value.
+def lenient_members(text: Column, schema: T.StructType) -> Column:
+    """The members of a JSON object in their declared shape, with text for each plain value.
 
-    A list or object of the wrong shape is null, and does not affect its neighbours.
+    A list or object of the wrong shape is null, and does not affect its neighbours. Only the rare
+    document that has one is taken apart level by level; all others are parsed in one go.
     """
-    value, key = members[member.name], f'"{re.escape(member.name)}"\\s*:\\s*'
-    if isinstance(member.dataType, T.StructType | T.ArrayType):
-        is_string_of_json = text.rlike(key + r'"\s*[\[{]')
-        return F.when(~is_string_of_json, _lenient_container(value, member.dataType))
-    return _as_written(value, text, key)
+    in_one_go = parse_object(text, _with_leaves(schema, lambda _: T.StringType()))
+    if not any(_is_container(member.dataType) for member in schema):
+        return in_one_go
+    return F.coalesce(in_one_go, _level_by_level(text, schema))
+
+
+def as_written(value: Column, text: Column, member: T.StructField) -> Column:
+    """Undo, for one of the `lenient_members` of `text`, the parser's rewriting of numbers such as 9.50 to 9.5."""
+    if _is_container(member.dataType):
+        return value
+    written = F.regexp_extract(text, _key_pattern(member) + r"(-?\d++[.eE][\d.eE+-]++)", 1)
+    may_be_number = (value < ":") & value.contains(".") & ~text.contains(f'"{member.name}":"')
+    return F.when(may_be_number & (written.try_cast("double") == value.try_cast("double")), written).otherwise(value)
 
 
 def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
@@ -81,27 +90,33 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _as_written(value: Column, text: Column, key: str) -> Column:
-    """Undo the parser's rewriting of fractional numbers, which turns 9.50 into 9.5."""
-    written = F.regexp_extract(text, key + r"(-?\d++[.eE][\d.eE+-]++)", 1)
-    may_be_number = F.ascii(value).between(ord("-"), ord("9")) & value.contains(".")
-    is_rewritten = may_be_number & (written != "") & (written.try_cast("double") == value.try_cast("double"))
-    return F.when(is_rewritten, written).otherwise(value)
+def _key_pattern(member: T.StructField) -> str:
+    return rf'"{re.escape(member.name)}"\s*:\s*'
 
 
-def _lenient_container(text: Column, shape: T.DataType) -> Column:
-    if isinstance(shape, T.StructType):
+def _is_container(shape: T.DataType) -> bool:
+    return isinstance(shape, T.StructType | T.ArrayType)
+
 
-        def shaped(members: Column) -> Column:
-            return _object(members, {member.name: lenient_member(text, members, member) for member in shape})
+def _level_by_level(text: Column, shape: T.DataType) -> Column:
+    """Read a list or object as texts, and those again as far as they are declared as lists or objects."""
+    if isinstance(shape, T.ArrayType):
+        items = F.from_json(text, "array<string>")
+        if not _is_container(shape.elementType):
+            return items
+        # A string that merely holds JSON has its quotes escaped in the list, so it is not found there verbatim.
+        return F.transform(items, lambda item: F.when(text.contains(item), _level_by_level(item, shape.elementType)))
 
-        return _let(text_members(text, shape.names), shaped)
+    def shaped(value: Column, member: T.StructField) -> Column:
+        if not _is_container(member.dataType):
+            return value
+        is_string_of_json = text.rlike(_key_pattern(member) + r'"\s*[\[{]')
+        return F.when(~is_string_of_json, _level_by_level(value, member.dataType))
 
-    elements = F.from_json(text, "array<string>")
-    if not isinstance(shape.elementType, T.StructType | T.ArrayType):
-        return elements
-    # A string that merely holds JSON has its quotes escaped in the list, so it is not found there verbatim.
-    return F.transform(elements, lambda item: F.when(text.contains(item), _lenient_container(item, shape.elementType)))
+    return _let(
+        text_members(text, shape.names),
+        lambda members: _object(members, {member.name: shaped(members[member.name], member) for member in shape}),
+    )
 
 
 def _object(original: Column, members: dict[str, Column]) -> Column:
@@ -116,12 +131,14 @@ def _json_ready(value: Column, held: T.DataType) -> Column:
     return moment_to_millis(value, held) if isinstance(held, MOMENT_TYPES) else value
 
 
+def _with_leaves(shape: T.DataType, leaf: Callable[[T.DataType], T.DataType]) -> T.DataType:
+    if isinstance(shape, T.StructType):
+        return T.StructType([T.StructField(member.name, _with_leaves(member.dataType, leaf)) for member in shape])
+    return T.ArrayType(_with_leaves(shape.elementType, leaf)) if isinstance(shape, T.ArrayType) else leaf(shape)
+
+
 def _moments_as_numbers(held: T.DataType) -> T.DataType:
-    if isinstance(held, T.StructType):
-        return T.StructType([T.StructField(member.name, _moments_as_numbers(member.dataType)) for member in held])
-    if isinstance(held, T.ArrayType):
-        return T.ArrayType(_moments_as_numbers(held.elementType))
-    return T.LongType() if isinstance(held, MOMENT_TYPES) else held
+    return _with_leaves(held, lambda leaf: T.LongType() if isinstance(leaf, MOMENT_TYPES) else leaf)
 
 
 def _has_moments(held: T.DataType) -> bool:

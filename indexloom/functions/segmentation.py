@@ -61,7 +61,7 @@ _EMOJI = (
     rf"{_PICTOGRAPH}{_TAIL}(?:(?<={_JOINER}){_PICTOGRAPH}{_TAIL})*+"
     rf"|(?:{_REGIONAL_INDICATOR}{_TAIL}){{2}}|[#*]{_KEYCAP}{_TAIL}"
 )
-_SEGMENT = rf"(?! )(?:{HAN}{_TAIL}|{_WORD}|\p{{IsHiragana}}{_TAIL}|(?:{_SOUTH_EAST_ASIAN}{_TAIL})++|{_EMOJI})"
+_SEGMENT = rf"(?! )(?:[a-z]++(?= |\z)|{HAN}{_TAIL}|{_WORD}|\p{{IsHiragana}}{_TAIL}|(?:{_SOUTH_EAST_ASIAN}{_TAIL})++|{_EMOJI})"
 
 
 def unicode_tokens(text: Column) -> Column:

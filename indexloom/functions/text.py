@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ranges add ideographs that are newer than the JVM's Unicode tables.
-HAN = r"[\x{4E00}-\x{9FFF}\x{20000}-\x{2FA1F}\x{30000}-\x{323AF}\p{IsHan}]"
-_WORD_CHARACTER = rf"[a-z0-9_[\p{{L}}\p{{N}}\p{{M}}&&[^{HAN}]]]"
+# The first range spares most characters the look-up of their script. The others add ideographs that
+# are newer than the JVM's Unicode tables.
+HAN = r"[\x{2E80}-\x{323AF}&&[\x{4E00}-\x{9FFF}\x{20000}-\x{2FA1F}\x{30000}-\x{323AF}\p{IsHan}]]"
+_WORD_CHARACTER = rf"[[^ {HAN}]&&[\p{{L}}\p{{N}}\p{{M}}_]]"
 _JOINER = "['’.]"
-# Possessive quantifiers keep matching linear, and off the stack, however long a token is.
-_TOKEN = f"{_WORD_CHARACTER}++(?:{_JOINER}{_WORD_CHARACTER}++)*+|{HAN}"
+# The first alternative is only a short cut for plain words. Possessive quantifiers keep matching
+# linear, and off the stack, however long a token is.
+_TOKEN = f"[a-z]++(?= )|{HAN}|{_WORD_CHARACTER}++(?:{_JOINER}{_WORD_CHARACTER}++)*+"
 
 # Zero-width characters that stand before and after a highlighted match.
 MARK_START, MARK_END = "\N{ZERO WIDTH SPACE}", "\N{ZERO WIDTH NON-JOINER}"

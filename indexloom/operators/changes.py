@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.functions.ids import doc_id
-from indexloom.operators.skew import lookup_join
+from indexloom.operators.skew import has_hot_key
+from indexloom.sizing import is_small
 from indexloom.storage.tables import REMOVED
 
 WRITE, DELETE = "index", "delete"
@@ -56,38 +57,30 @@ def precedence(*order: str) -> Column:
     return F.struct("version_ms", *[F.bitwise_not(name).alias(name) for name in order])
 
 
-def net_of(writes: DataFrame, last_deletes: DataFrame, order: list[str]) -> DataFrame:
-    """Net changes, from writes that all come after their document's `last_delete`."""
-    keys = [name for name in last_deletes.columns if name != "last_delete"]
-    content = [name for name in writes.columns if name not in keys]
-    rank = F.when(F.col("version_ms").isNotNull(), precedence(*order))
-    return (
-        writes.unionByName(last_deletes, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.max("last_delete").alias("last_delete"), F.max_by(F.struct(*content), rank).alias("write"))
-        .select(*keys, "last_delete", "write.*")
-    )
-
-
 def net_changes(log: DataFrame, *per: str) -> DataFrame:
     """The net change of each document in a change log, or in each part of it that the columns `per` mark.
 
-    The write has `version_ms`, `seq` and `source_json`.
+    The write has `version_ms`, `seq` and `source_json`. Where the deletes can be broadcast, each
+    task passes on only its best write per document. That always holds for the few hot documents.
+    All others share one shuffle between the join and the aggregate.
     """
-    deletes = log.where(is_delete()).groupBy(doc_id(F.col("record_id")).alias("doc_id"), *per)
-    last_deletes = deletes.agg(F.max("seq").alias("last_delete"))
-    surviving = (
-        lookup_join(_write_columns(log, *per), last_deletes, "doc_id", "left", spread_by="seq", also_on=per)
-        .where(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete")))
-        .drop("last_delete")
-    )
-    return net_of(surviving, last_deletes, ["seq"])
+    keyed = log.withColumn("doc_id", doc_id(F.col("record_id")))
+    keys = ["doc_id", *per]
+    if is_small(_last_deletes(keyed, keys)):
+        return _net(keyed, F.broadcast(_last_deletes(keyed, keys)), keys)
+    is_hot = has_hot_key(keyed, "doc_id")
+    hot, others = keyed.where(is_hot), keyed.where(~is_hot)
+    return _net(others, _last_deletes(others, keys), keys).union(_net(hot, F.broadcast(_last_deletes(hot, keys)), keys))
+
+
+def best_write(content: Column, rank: Column) -> Column:
+    """The aggregate `write`: the struct `content` of the row with the greatest rank, if any rank is not null."""
+    return F.max_by(content, rank).alias("write")
 
 
 def net_writes(log: DataFrame) -> DataFrame:
     """`net_changes` with deletes ignored, which takes a single aggregate."""
-    best = F.max_by(F.struct("version_ms", "seq", "source_json"), precedence("seq"))
-    winners = _write_columns(log).groupBy("doc_id").agg(best.alias("write"))
+    winners = usable_writes(log).groupBy("doc_id").agg(best_write(_content(), precedence("seq")))
     return winners.select("doc_id", F.lit(None).cast("long").alias("last_delete"), "write.*")
 
 
@@ -135,5 +128,20 @@ def with_changes(stored: DataFrame, net: DataFrame) -> DataFrame:
     )
 
 
-def _write_columns(log: DataFrame, *others: str) -> DataFrame:
-    return usable_writes(log).select("doc_id", *others, "version_ms", "seq", F.col("payload").alias("source_json"))
+def _content() -> Column:
+    return F.struct("version_ms", "seq", F.col("payload").alias("source_json"))
+
+
+def _last_deletes(log: DataFrame, keys: list[str]) -> DataFrame:
+    return log.where(is_delete()).groupBy(*keys).agg(F.max("seq").alias("last_delete"))
+
+
+def _net(log: DataFrame, last_deletes: DataFrame, keys: list[str]) -> DataFrame:
+    survives = F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))
+    return (
+        log.where(is_write() | is_delete())
+        .join(last_deletes, keys, "left")
+        .groupBy(*keys)
+        .agg(F.max("last_delete").alias("last_delete"), best_write(_content(), F.when(survives, precedence("seq"))))
+        .select(*keys, "last_delete", "write.*")
+    )

@@ -139,7 +139,7 @@ def _repeated_names(ancestry: DataFrame, mapped: DataFrame) -> DataFrame:
     wanted_above = lookup_join(names, ancestry.where(F.col("depth") > 0), "type_id", "inner", spread_by="field_name")
     found_above = wanted_above.join(names.select(F.col("type_id").alias("declarer"), "field_name"), ["declarer", "field_name"], "left_semi")
     repeated = found_above.select("type_id", "field_name").union(names.where(F.col("n") > 1).drop("n"))
-    return lookup_join(mapped, repeated.distinct(), "type_id", "left_semi", spread_by="field_id", also_on=("field_name",), bounded_by=mapped)
+    return lookup_join(mapped, repeated.distinct(), ["type_id", "field_name"], "left_semi", spread_by="field_id", bounded_by=mapped)
 
 
 def _scopes(types: DataFrame, embedding: DataFrame) -> DataFrame:

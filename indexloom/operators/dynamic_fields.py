@@ -17,7 +17,8 @@ _FIRST_VALUE = r"\A(?:[\[\],]|null)*+(-?\d++[.E]?|\"?.)"
 def dynamic_fields(writes: DataFrame, declared: list[str]) -> DataFrame:
     """Each undeclared top-level key in the `payload` of writes: the kind of its first value, and how many differ."""
     tagged = F.regexp_replace("payload", _JSON_STRING, f'"{_TAG}$1')
-    members = writes.select("seq", F.posexplode(parse_object(tagged, MapType(StringType(), StringType()))))
+    candidates = writes.where(F.array_size(F.array_except(F.json_object_keys("payload"), F.lit(declared))) > 0)
+    members = candidates.select("seq", F.posexplode(parse_object(tagged, MapType(StringType(), StringType()))))
     undeclared = members.where(~F.col("key").isin([_TAG + name for name in declared]))
     # This drops repeated rows and, of a key that is given twice, the earlier value.
     values = undeclared.groupBy("key", "seq").agg(F.max_by(_kind_no(F.col("value")), "pos").alias("kind_no"))

@@ -5,7 +5,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.operators.skew import is_small, lookup_join
+from indexloom.operators.skew import lookup_join
+from indexloom.sizing import is_small
 from indexloom.storage.scratch import materialize, materialize_measured
 
 # A broadcast table can be followed several times within a pass at no cost in shuffles.

@@ -3,6 +3,9 @@
 A plain window sends all rows of a key to one task. Here the rows are range-partitioned by key and
 order into slices of equal size, so a hot key spans many slices. Windows run inside each slice,
 and one summary row per slice carries the state across the borders.
+
+Finding the ranges evaluates the input once more, so an input that is costly per row is best
+materialized first.
 """
 
 from collections.abc import Callable

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from indexloom.functions.epoch import floor_div
 from indexloom.functions.ids import doc_id
 from indexloom.operators.mapping import rejection
-from indexloom.operators.skew import is_small, lookup_join
+from indexloom.operators.skew import lookup_join, spread
+from indexloom.sizing import is_small
 from indexloom.spec import IndexMapping, MappingError
 
 # Rows per bulk request, and rows per range of pages that one loader works through.
@@ -27,8 +28,6 @@ def with_doc_ids(source: DataFrame, mapping: IndexMapping, id_rule: Column | Non
     """Check the source against the mapping and add `doc_id`, made from `id_rule` or else from the id field."""
     if id_rule is None and mapping.id_field is None:
         raise MappingError("the mapping has no id field, and no id rule was given")
-    if "pos" not in source.columns:
-        raise MappingError("the source needs a unique integer column pos that gives its order")
     mapping.check_source(source.schema)
     return source.withColumn("doc_id", doc_id(F.col(mapping.id_field) if id_rule is None else id_rule))
 
@@ -57,6 +56,11 @@ def left_out_rows(records: DataFrame, mapping: IndexMapping) -> DataFrame:
     )
 
 
+def rejection_reason(mapping: IndexMapping) -> Column:
+    """Why a record cannot become a document whatever other rows there are, or null."""
+    return F.when(F.col("doc_id").isNull(), "null_id").otherwise(rejection(mapping))
+
+
 def is_rejected(reason: Column) -> Column:
     """Whether a row was left out for a fault of its own, and not in favour of another row."""
     return ~reason.isin("duplicate_in_page", "superseded")
@@ -79,6 +83,12 @@ def join_by_pos(records: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     return records.join(F.broadcast(verdicts) if is_small(verdicts) else verdicts.hint("shuffle_hash"), "pos", how)
 
 
+def pick_for_mapping(records: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """`join_by_pos` for records that are mapped next, which is worth doing on all cores."""
+    picked = join_by_pos(records, verdicts, how)
+    return spread(picked, "pos", bounded_by=records) if is_small(verdicts) else picked
+
+
 def page_manifest(source: DataFrame, id_field: str) -> DataFrame:
     """For each page: its range and positions, and how many of its rows are sent, repeated or without an id."""
     n_rows, n_ids, n_sent = F.count("*"), F.count(id_field), F.count_distinct(id_field)

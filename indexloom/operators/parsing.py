@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from indexloom.functions.documents import from_document, lenient_member, text_members
+from indexloom.functions.documents import as_written, from_document, lenient_members
 
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -27,9 +27,10 @@ def with_members(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     A field is read even if others are malformed. All are null if the text is no JSON object, which
     `is_object` tells.
     """
-    parsed = evaluate_once(rows, "members", text_members(F.col(column), schema.names))
-    shaped = [lenient_member(F.col(column), F.col("members"), member).alias(member.name) for member in schema]
-    return parsed.withColumns({"is_object": F.col("members").isNotNull(), "members": F.struct(*shaped)})
+    parsed = evaluate_once(rows, "members", lenient_members(F.col(column), schema))
+    text, members = F.col(column), F.col("members")
+    exact = [as_written(members[member.name], text, member).alias(member.name) for member in schema]
+    return parsed.withColumns({"is_object": members.isNotNull(), "members": F.struct(*exact)})
 
 
 def document_fields(documents: DataFrame, schema: StructType) -> DataFrame:

@@ -50,7 +50,7 @@ def choose_readings(texts: DataFrame, key: str, text: Column, votes: DataFrame,
         ballots = votes.groupBy(F.col(own).alias("token"), F.col(other).alias(neighbour)).agg(
             F.collect_list(F.struct(F.col(f"{own}_reading").alias("reading"), "votes")).alias(f"by_{neighbour}")
         )
-        ambiguous = lookup_join(ambiguous, ballots, "token", "left", spread_by=key, also_on=(neighbour,))
+        ambiguous = lookup_join(ambiguous, ballots, ["token", neighbour], "left", spread_by=key)
     cast = F.concat(F.coalesce("by_next", F.array()), F.coalesce("by_previous", F.array()))
 
     def tally(reading: Column, index: Column) -> Column:

@@ -36,8 +36,9 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     sketches = rows.dropna(subset=[column]).groupBy(_merge_group()).agg(F.count("*").alias("n"), accumulate.alias("sketch"))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_ITEMS))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
-    summary = sketches.agg(F.sum("n").alias("n_total"), top.alias("top")).select("n_total", F.inline("top"))
-    frequent = summary.where(F.col("count") >= min_share * F.col("n_total"))
+    # Without a grouping key, an empty partition yields a sketch of no type, which Spark cannot merge.
+    summary = sketches.groupBy(F.lit("all")).agg(F.sum("n").alias("n_total"), top.alias("top"))
+    frequent = summary.select("n_total", F.inline("top")).where(F.col("count") >= min_share * F.col("n_total"))
     return frequent.select(F.col("item").alias(column), F.col("count").alias("n"), "n_total")
 
 

@@ -1,42 +1,37 @@
 """Joins that stay balanced when one key holds a large share of all rows."""
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys beyond the hottest ones each hold less than 1/256 of the rows; adaptive execution splits those.
-_MAX_SALTED_KEYS = 256
-_SAMPLE_BYTES = 32 << 20
+from indexloom.sizing import estimated_bytes, fits_one_split, is_small, shuffle_partitions
+
+# No key with a smaller share counts as hot, which bounds their number. Adaptive execution splits such keys.
+_MIN_HOT_SHARE = 1 / 4096
+_SAMPLE_BYTES = 8 << 20
 _MIN_SAMPLE_FRACTION = 0.001
 _SALT = "_salt"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. Filters do not lower it and joins multiply it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= _sql_conf(rows).autoBroadcastJoinThreshold()
+def spread(rows: DataFrame, by: str, *, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Deal out an input of at most one file split over all cores, ahead of costly work per row.
 
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input of at most one file split over all cores, ahead of costly work per row."""
-    if estimated_bytes(rows) > _sql_conf(rows).filesMaxPartitionBytes():
+    Larger inputs come in enough splits of their own, and are not shuffled.
+    """
+    if not fits_one_split(rows if bounded_by is None else bounded_by):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | list[str],
     how: str,
     *,
     spread_by: str,
-    also_on: tuple[str, ...] = (),
     bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows that may have hot keys to a lookup table. `how` is inner, left, left_semi or left_anti.
@@ -45,44 +40,37 @@ def lookup_join(
     `spread_by` column, and only that key's lookup rows are repeated. Where the lookup table is
     known to have no more rows than `bounded_by`, the size of that table is checked instead.
     """
+    keys = [on] if isinstance(on, str) else on
     if is_small(lookup if bounded_by is None else bounded_by):
-        return rows.join(F.broadcast(lookup), [key, *also_on], how)
-    salts = _salts_per_key(rows, key)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, *also_on, _SALT], how).drop(_SALT)
+        return rows.join(F.broadcast(lookup), keys, how)
+    fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    shares = _hot_shares(rows, fingerprint)
+    if not shares:
+        return rows.join(lookup, keys, how)
+    n_salts = _salt_counts(fingerprint, shares, shuffle_partitions(rows))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def prefilter(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Keep a large table out of a coming shuffle when only a few of its keys are wanted.
-
-    With many wanted keys the table is returned whole, since the join that follows does the same.
-    """
-    keys = wanted.select(key)
-    if is_small(stored) or not is_small(keys):
-        return stored
-    return stored.join(F.broadcast(keys), key, "left_semi")
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """A condition that is true for the rows of the hot keys, of which there are a few thousand at most."""
+    fingerprint = F.xxhash64(key)
+    return fingerprint.isin(list(_hot_shares(rows, fingerprint)))
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
+def _hot_shares(rows: DataFrame, fingerprint: Column) -> dict[int, float]:
     """The share of the rows, judged by a sample, of each key that would fill half a shuffle partition."""
-    keys = rows.select(key)
+    keys = rows.select(fingerprint.alias("key"))
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(keys))))
-    counts = keys.sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("n")).take(_MAX_SALTED_KEYS + 1)
-    shares = {row[key]: row["n"] / largest[0]["n"] for row in largest[1:]}
-    return {value: share for value, share in shares.items() if share > 0.5 / _sql_conf(rows).numShufflePartitions()}
+    counts = keys.sample(fraction, seed=0).groupBy("key").count()
+    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+    return dict(shares.where(F.col("share") > max(_MIN_HOT_SHARE, 0.5 / shuffle_partitions(rows))).collect())
 
 
-def _salts_per_key(rows: DataFrame, key: str) -> Column:
+def _salt_counts(fingerprint: Column, shares: dict[int, float], partitions: int) -> Column:
     """Into how many parts to cut a key so that each fills a quarter of a shuffle partition at most."""
-    partitions = _sql_conf(rows).numShufflePartitions()
-    salts = {value: math.ceil(4 * share * partitions) for value, share in hot_keys(rows, key).items()}
-    choice = F.when(F.col(key).isNull(), salts.pop(None, 1)).when(~F.col(key).isin(list(salts)), 1)
-    for value, count in salts.items():
-        choice = choice.when(F.col(key) == value, count)
-    return choice.otherwise(1)
-
-
-def _sql_conf(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+    keys_by_count = defaultdict(list)
+    for key, share in shares.items():
+        keys_by_count[2 ** math.ceil(math.log2(4 * share * partitions))].append(key)
+    return F.coalesce(*[F.when(fingerprint.isin(keys), count) for count, keys in keys_by_count.items()], F.lit(1))

@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from indexloom.operators.mapping import map_documents
 from indexloom.operators.ordering import number_rows
-from indexloom.operators.skew import prefilter
 from indexloom.spec import FieldType, IndexMapping, MappingError
+from indexloom.storage.scratch import materialize
 from indexloom.storage.snapshot import DOCUMENTS, Snapshot
 from indexloom.storage.store import IndexStore
 
@@ -64,13 +64,13 @@ def number_in_default_order(documents: DataFrame, mapping: IndexMapping) -> Data
     """`doc_id`, `sort_key` and `place` of each document, for paging and export. A keyword sorts as text."""
     sort_key = _sort_key(mapping)
     mapped = documents if "fields" in documents.columns else map_documents(documents, mapping.only(mapping.sort_field.name))
-    keyed = mapped.select("doc_id", F.col(sort_key).alias("sort_key"))
+    keyed = materialize(mapped.select("doc_id", F.col(sort_key).alias("sort_key")))
     return number_rows(keyed, [F.asc_nulls_last("sort_key"), "doc_id"], "place")
 
 
 def stored_documents(snapshot: Snapshot, wanted: DataFrame, *columns: str) -> DataFrame:
     """`doc_id`, `version_ms` and further columns of at least the stored documents whose `doc_id` is wanted."""
-    return prefilter(snapshot.read().select("doc_id", "version_ms", *columns), wanted, "doc_id")
+    return snapshot.read(near=wanted).select("doc_id", "version_ms", *columns)
 
 
 def write_documents(snapshot: Snapshot, rows: DataFrame) -> DataFrame:

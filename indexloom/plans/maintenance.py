@@ -9,9 +9,10 @@ from indexloom.concurrency import together
 from indexloom.operators.changes import net_changes, with_changes
 from indexloom.operators.drift import repair_actions, undone_changes
 from indexloom.operators.mapping import first_bad_field, mapped_fields
+from indexloom.operators.ordering import top_per_group
 from indexloom.operators.paging import left_out_rows, with_doc_ids
 from indexloom.operators.parsing import with_members
-from indexloom.operators.skew import spread
+from indexloom.operators.skew import lookup_join, spread
 from indexloom.plans.calls import write_records
 from indexloom.plans.documents import DOCUMENT_SCHEMA, write_documents
 from indexloom.plans.rebuild import LEFT_OUT
@@ -59,9 +60,9 @@ def reindex(store: IndexStore, alias: str, mapping: IndexMapping, suffix: str) -
         bad_field = first_bad_field(F.col("members"), parsed.schema["members"].dataType, changed)
         return parsed.withColumn("reason", F.when(~F.col("is_object"), "malformed").otherwise(F.concat(F.lit("bad_value:"), bad_field)))
 
-    accepted = judged(spread(documents), mapping).where(F.col("reason").isNull())
+    accepted = judged(spread(documents, "doc_id"), mapping).where(F.col("reason").isNull())
     rejected = judged(documents, mapping.only(*[field.name for field in changed])).where(F.col("reason").isNotNull())
-    with store.create(alias + suffix, mapping) as snapshot:
+    with store.create(alias + suffix, mapping, current.buckets) as snapshot:
         together(
             store.spark,
             lambda: write_documents(snapshot, accepted.select(*documents.columns, mapped_fields(accepted, "members", mapping))),
@@ -70,17 +71,25 @@ def reindex(store: IndexStore, alias: str, mapping: IndexMapping, suffix: str) -
     return store.publish(alias, snapshot.name)
 
 
-def restore_dump(store: IndexStore, path: str, mapping: IndexMapping, alias: str, suffix: str) -> Cutover:
-    """Load dump files into a new index with their ids and versions. Unreadable lines are set aside with their text."""
+def restore_dump(store: IndexStore, path: str, mapping: IndexMapping, alias: str, suffix: str, buckets: int | None = None) -> Cutover:
+    """Load dump files into a new index with their ids and versions.
+
+    Unreadable lines are set aside with their text. Where dumps overlap, the highest version wins.
+    """
     lines = read_dump(store.spark, path, mapping.record)
     is_readable = F.col("record").isNotNull()
     documents = lines.where(is_readable).select("doc_id", "version_ms", "source_json", mapped_fields(lines, "record", mapping))
-    with store.create(alias + suffix, mapping) as snapshot:
-        together(
+    with store.create(alias + suffix, mapping, buckets) as snapshot:
+        written, _ = together(
             store.spark,
             lambda: write_documents(snapshot, documents),
             lambda: snapshot.write(UNREADABLE_LINES, lines.where(~is_readable).select("line")),
         )
+        # Overlaps are rare, so they are put right afterwards instead of shuffling every document beforehand.
+        repeated = written.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+        if not repeated.isEmpty():
+            copies = lookup_join(written, repeated, "doc_id", "left_semi", spread_by="version_ms")
+            write_documents(snapshot, top_per_group(copies, ["doc_id"], [F.desc("version_ms"), "source_json"], 1).drop("place"))
     return store.publish(alias, snapshot.name)
 
 
@@ -93,7 +102,7 @@ def roll_back(store: IndexStore, alias: str, moment: datetime, baseline: DataFra
     in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
     earlier = log.where(F.col("arrived_at") < F.lit(in_utc.isoformat()).cast("timestamp_ntz"))
     current = store.resolve(alias)
-    with store.create(alias + suffix, current.mapping) as snapshot:
+    with store.create(alias + suffix, current.mapping, current.buckets) as snapshot:
         restored = write_documents(snapshot, with_changes(baseline, net_changes(earlier)))
         undone = snapshot.write(UNDONE_CHANGES, undone_changes(current.read(), restored))
     store.publish(alias, snapshot.name)

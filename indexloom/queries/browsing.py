@@ -10,11 +10,12 @@ from indexloom.operators.profiling import spellings_by_sound, vocabulary
 from indexloom.operators.skew import spread
 from indexloom.plans.documents import number_in_default_order
 from indexloom.queries.listings import LISTING, Listings
+from indexloom.storage.scratch import materialize
 
 
 def default_sort_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents numbered in the order of the mapping's default sort field."""
-    return number_in_default_order(spread(Listings(spark, sf_dir).table("index_docs")), LISTING)
+    return number_in_default_order(spread(Listings(spark, sf_dir).table("index_docs"), "doc_id"), LISTING)
 
 
 def sort_by_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def sort_by_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
     listings = Listings(spark, sf_dir)
     names = listings.documents("category", "item_name").drop("version_ms")
     sounded = names.withColumn("name_pinyin", pinyin_form(F.col("item_name"), listings.readings))
-    return number_rows_within(sounded, "category", [F.asc_nulls_last("name_pinyin"), "doc_id"], "place")
+    return number_rows_within(materialize(sounded), "category", [F.asc_nulls_last("name_pinyin"), "doc_id"], "place")
 
 
 def group_by_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,4 +55,4 @@ def aggregate_typed_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _mapped_fields(spark: SparkSession, sf_dir: str, *names: str) -> DataFrame:
     listings = Listings(spark, sf_dir)
-    return map_documents(spread(listings.table("index_docs")), listings.mapping_of(*names)).select("fields.*")
+    return map_documents(spread(listings.table("index_docs"), "doc_id"), listings.mapping_of(*names)).select("fields.*")

@@ -38,5 +38,5 @@ def rebuild_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infer_dynamic_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields that writers send beyond the listing record, and how consistent their types are."""
-    writes = usable_writes(Listings(spark, sf_dir).table("change_log")).select("seq", "payload")
-    return dynamic_fields(spread(writes), LISTING.record.names)
+    log = spread(Listings(spark, sf_dir).table("change_log"), "seq")
+    return dynamic_fields(usable_writes(log), LISTING.record.names)

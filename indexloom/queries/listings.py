@@ -11,7 +11,7 @@ from indexloom.operators.parsing import document_fields
 from indexloom.operators.skew import spread
 from indexloom.plans.documents import attach_index
 from indexloom.readings import Readings
-from indexloom.sources.tables import read_stream, table_path
+from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA, read_stream, table_path
 from indexloom.spec import Analyzer, Field, FieldType, IndexMapping
 from indexloom.storage.scratch import shared_folder, write_table
 from indexloom.storage.store import IndexStore, Kind
@@ -70,6 +70,16 @@ LISTING = IndexMapping(
 # The text columns that describe a listing.
 CONTENT_FIELDS = ["item_name", "title", "summary", "brand", "category", "listed", "active", "stock", "rating", "price"]
 
+# Sources of record are read with the schema that they have, so that it can be checked against their mapping.
+_SCHEMAS = {
+    "index_docs": "doc_id string, version_ms bigint, source_json string",
+    "change_log": CHANGE_LOG_SCHEMA,
+    "sync_calls": SYNC_CALLS_SCHEMA,
+    "search_responses": SEARCH_RESPONSES_SCHEMA,
+    "saved_searches": "search_id bigint, search_type string, query_text string",
+    "char_readings": "ch string, latin string, other_readings array<string>",
+}
+
 
 class Listings:
     """The input tables of one job, and the folder that it writes to."""
@@ -81,14 +91,15 @@ class Listings:
         self._run_id = uuid.uuid4().hex
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self._data_dir, name))
+        reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
+        return reader.parquet(table_path(self._data_dir, name))
 
-    def stream(self, name: str, schema: str) -> DataFrame:
-        return read_stream(self.spark, table_path(self._data_dir, name), schema)
+    def stream(self, name: str) -> DataFrame:
+        return read_stream(self.spark, table_path(self._data_dir, name), _SCHEMAS[name])
 
     def documents(self, *fields: str) -> DataFrame:
         """`doc_id`, `version_ms` and some fields of each live document, read even if others are malformed."""
-        return document_fields(spread(self.table("index_docs")), LISTING.only(*fields).record)
+        return document_fields(spread(self.table("index_docs"), "doc_id"), LISTING.only(*fields).record)
 
     def searches(self, search_type: str) -> DataFrame:
         return self.table("saved_searches").where(F.col("search_type") == search_type)

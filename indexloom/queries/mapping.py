@@ -113,7 +113,7 @@ def _mapped(spark: SparkSession, sf_dir: str, *names: str) -> DataFrame:
     """`pos` and some columns of all source records, mapped."""
     listings = Listings(spark, sf_dir)
     source, mapping = listings.table("source_records").select("pos", *names), listings.mapping_of(*names)
-    return apply_mapping(spread(source) if mapping.text_paths() else source, mapping)
+    return apply_mapping(spread(source, "pos") if mapping.text_paths() else source, mapping)
 
 
 def _text_rows(mapped: DataFrame, names: list[str]) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexloom.queries.listings import ALIAS, LISTING, Listings
 from indexloom.queries.syncing import CALL_ORIGIN, CHANGE_ORIGIN
-from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA
 from indexloom.streaming import index, monitors, records
 from indexloom.streaming.runner import StreamOptions
 
@@ -12,7 +11,7 @@ from indexloom.streaming.runner import StreamOptions
 def stream_upserts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The newest version of each document in the stream of writes."""
     listings = Listings(spark, sf_dir, out_dir)
-    index.stream_upserts(listings.store, ALIAS, _change_stream(listings), _until_done(listings)).awaitTermination()
+    index.stream_upserts(listings.store, ALIAS, listings.stream("change_log"), _until_done(listings)).awaitTermination()
     return listings.store.read(ALIAS).select(CHANGE_ORIGIN)
 
 
@@ -20,14 +19,14 @@ def stream_apply_changes(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """The live index after the stream of writes and deletes."""
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index()
-    index.stream_changes(store, ALIAS, _change_stream(listings), _until_done(listings)).awaitTermination()
+    index.stream_changes(store, ALIAS, listings.stream("change_log"), _until_done(listings)).awaitTermination()
     return store.read(ALIAS).select(CHANGE_ORIGIN)
 
 
 def stream_sync_calls(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live index after the stream of calls."""
     listings = Listings(spark, sf_dir, out_dir)
-    store, calls = listings.publish_live_index(listings.mapping), listings.stream("sync_calls", SYNC_CALLS_SCHEMA)
+    store, calls = listings.publish_live_index(listings.mapping), listings.stream("sync_calls")
     index.stream_calls(store, ALIAS, calls, listings.table("source_records"), _until_done(listings)).awaitTermination()
     return store.read(ALIAS).select(CALL_ORIGIN)
 
@@ -36,28 +35,28 @@ def stream_facet_counts(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """Documents per category, as published with the last batch of the change stream."""
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index()
-    index.stream_changes(store, ALIAS, _change_stream(listings), _until_done(listings), count_by="category").awaitTermination()
+    index.stream_changes(store, ALIAS, listings.stream("change_log"), _until_done(listings), count_by="category").awaitTermination()
     return store.read(ALIAS, index.FACET_COUNTS)
 
 
 def stream_late_changes(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per hour, the writes that came late and those that lost to a version before them."""
     listings = Listings(spark, sf_dir, out_dir)
-    monitors.watch_late_writes(listings.store, "monitor", _change_stream(listings), _until_done(listings)).awaitTermination()
+    monitors.watch_late_writes(listings.store, "monitor", listings.stream("change_log"), _until_done(listings)).awaitTermination()
     return listings.store.read("monitor", monitors.LATE_WRITES)
 
 
 def stream_refresh_intervals(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each one-second refresh made visible."""
     listings = Listings(spark, sf_dir, out_dir)
-    monitors.watch_refreshes(listings.store, "monitor", _change_stream(listings), _until_done(listings)).awaitTermination()
+    monitors.watch_refreshes(listings.store, "monitor", listings.stream("change_log"), _until_done(listings)).awaitTermination()
     return listings.store.read("monitor", monitors.REFRESHES)
 
 
 def stream_validate_payloads(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The verdict on each streamed document, with its typed values if it passed."""
     listings = Listings(spark, sf_dir, out_dir)
-    records.validate_payloads(listings.store, "checked", _change_stream(listings), LISTING, _until_done(listings)).awaitTermination()
+    records.validate_payloads(listings.store, "checked", listings.stream("change_log"), LISTING, _until_done(listings)).awaitTermination()
     checked = listings.store.resolve("checked")
     verdicts = checked.read(records.ACCEPTED).unionByName(checked.read(records.QUARANTINED), allowMissingColumns=True)
     return verdicts.select("seq", "doc_id", "status", "listed", "active", "stock", "price")
@@ -66,15 +65,11 @@ def stream_validate_payloads(spark: SparkSession, sf_dir: str, out_dir: str | No
 def stream_hydrate_hits(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The highlighted listings of the stream of search responses."""
     listings = Listings(spark, sf_dir, out_dir)
-    responses, path = listings.stream("search_responses", SEARCH_RESPONSES_SCHEMA), f"{listings.out_dir}/hits"
+    responses, path = listings.stream("search_responses"), f"{listings.out_dir}/hits"
     records.stream_hydration(responses, LISTING.record, path, _until_done(listings)).awaitTermination()
     hydrated = records.read_hydrated(spark, path, LISTING.record).records
     return hydrated.select("response_id", "hit_no", "searched_at", "doc_id", "record.item_name", "record.title")
 
 
-def _change_stream(listings: Listings) -> DataFrame:
-    return listings.stream("change_log", CHANGE_LOG_SCHEMA)
-
-
 def _until_done(listings: Listings) -> StreamOptions:
     return StreamOptions(f"{listings.out_dir}/progress", until_done=True)

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from indexloom.spec import IndexMapping
+from indexloom.storage.buckets import write_bucketed
 from indexloom.storage.files import Folder
 from indexloom.storage.tables import REMOVED, Layer, StoredTable
 
 DOCUMENTS = "documents"
 # Up to this many layers are cheaper to read than to fold.
 _UNFOLDED_LAYERS = 4
+# In a bucketed index the oldest layer is bucketed, and any other once it gives each bucket this much.
+_MIN_BUCKET_BYTES = 16 << 20
 
 
 class Staged(NamedTuple):
@@ -26,17 +29,19 @@ class Snapshot:
     Writes go to new folders and stay invisible until `IndexStore.create` or `IndexStore.edit` ends.
     """
 
-    def __init__(self, spark: SparkSession, root: Folder, name: str, mapping: IndexMapping | None):
+    def __init__(self, spark: SparkSession, root: Folder, name: str, mapping: IndexMapping | None, buckets: int | None):
         self.spark = spark
         self.name = name
         self.mapping = mapping
+        self.buckets = buckets
         self.tables: dict[str, StoredTable] = {}
         self.progress: dict = {}
         self.written: set[str] = set()
         self._root = root
 
-    def read(self, table: str = DOCUMENTS) -> DataFrame:
-        return self.tables[table].read(self.spark, self._root)
+    def read(self, table: str = DOCUMENTS, *, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows. With `near`, at least those whose key occurs there, which keeps a large table out of a shuffle."""
+        return self.tables[table].read(self.spark, self._root, near)
 
     def paths(self) -> set[str]:
         return {layer.path for table in self.tables.values() for layer in table.layers}
@@ -58,13 +63,14 @@ class Snapshot:
         With a key, which must be unique and not null, they replace the rows that have it.
         """
         self.declare(table, rows.schema, key)
-        layer = self._write_layer(table, rows)
+        stored = self.tables[table]
+        layer = self._write_layer(table, rows, bucket_by=None if stored.layers else stored.key)
         self.add_layer(table, layer)
         return self.spark.read.schema(rows.schema).parquet(self._root.uri_of(layer.path))
 
     def overwrite(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Replace all that a table holds."""
-        self.tables[table] = StoredTable(rows.schema.toNullable(), key, (self._write_layer(table, rows),))
+        self.tables[table] = StoredTable(rows.schema.toNullable(), key, (self._write_layer(table, rows, bucket_by=key),))
 
     def stage(self, table: str, rows: DataFrame, by: str) -> Staged:
         """Write, in one job, a layer per value of the column `by`, to be added to later snapshots."""
@@ -85,6 +91,7 @@ class Snapshot:
     def to_dict(self) -> dict:
         return {
             "progress": self.progress,
+            "buckets": self.buckets,
             "tables": {name: table.to_dict() for name, table in self.tables.items()},
             "mapping": self.mapping.to_dict() if self.mapping else None,
         }
@@ -92,7 +99,7 @@ class Snapshot:
     @classmethod
     def from_dict(cls, spark: SparkSession, root: Folder, stored: dict) -> "Snapshot":
         mapping = IndexMapping.from_dict(stored["mapping"]) if stored["mapping"] else None
-        snapshot = cls(spark, root, stored["name"], mapping)
+        snapshot = cls(spark, root, stored["name"], mapping, stored["buckets"])
         snapshot.tables = {name: StoredTable.from_dict(table) for name, table in stored["tables"].items()}
         snapshot.progress = dict(stored["progress"])
         return snapshot
@@ -103,10 +110,16 @@ class Snapshot:
         stored = self.tables[table]
         kept = stored.layers[:-count]
         rows = stored.read_newest(self.spark, self._root, count) if kept else self.read(table)
-        self.tables[table] = replace(stored, layers=(*kept, self._write_layer(table, rows)))
+        is_large = sum(layer.size for layer in stored.layers[-count:]) >= (self.buckets or 0) * _MIN_BUCKET_BYTES
+        folded = self._write_layer(table, rows, bucket_by=stored.key if is_large or not kept else None)
+        self.tables[table] = replace(stored, layers=(*kept, folded))
 
-    def _write_layer(self, table: str, rows: DataFrame) -> Layer:
+    def _write_layer(self, table: str, rows: DataFrame, bucket_by: str | None) -> Layer:
         path = self._root.claim(f"data/{self.name}.{table}")
         self.written.add(path)
-        rows.write.parquet(self._root.uri_of(path))
-        return Layer(path, self._root.size_of(path))
+        buckets = self.buckets if bucket_by else None
+        if buckets:
+            write_bucketed(rows, self._root.uri_of(path), bucket_by, buckets)
+        else:
+            rows.write.parquet(self._root.uri_of(path))
+        return Layer(path, self._root.size_of(path), buckets)

@@ -82,12 +82,12 @@ class IndexStore:
         return self.resolve(name).read(table)
 
     @contextmanager
-    def create(self, name: str, mapping: IndexMapping | None = None) -> Iterator[Snapshot]:
+    def create(self, name: str, mapping: IndexMapping | None = None, buckets: int | None = None) -> Iterator[Snapshot]:
         """Fill a new index. It appears when the block ends, and not at all if the block fails."""
         pointer = self._pointer(name)
         if pointer["kind"] != Kind.ABSENT:
             raise IndexExistsError(f"{name} already exists")
-        with self._committing(Snapshot(self.spark, self.root, name, mapping), pointer) as snapshot:
+        with self._committing(Snapshot(self.spark, self.root, name, mapping, buckets), pointer) as snapshot:
             yield snapshot
 
     @contextmanager

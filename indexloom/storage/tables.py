@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from indexloom.sizing import is_small
+from indexloom.storage.buckets import read_bucketed
 from indexloom.storage.files import Folder
 
 # True in a row that only says that its key is gone.
 REMOVED = "_removed"
+# The oldest layers are the large ones. They are only checked against newer keys, never aggregated.
+_MAX_JOINED_LAYERS = 3
 
 
 @dataclass(frozen=True)
 class Layer:
     path: str
     size: int
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -29,26 +34,33 @@ class StoredTable:
     key: str | None = None
     layers: tuple[Layer, ...] = ()
 
-    def read(self, spark: SparkSession, root: Folder) -> DataFrame:
-        return self.read_newest(spark, root, len(self.layers)).where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
+    def read(self, spark: SparkSession, root: Folder, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. With `near`, rows whose key is not among those of `near` may be left out."""
+        rows = self.read_newest(spark, root, len(self.layers), near)
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
 
-    def read_newest(self, spark: SparkSession, root: Folder, count: int) -> DataFrame:
+    def read_newest(self, spark: SparkSession, root: Folder, count: int, near: DataFrame | None = None) -> DataFrame:
         """The combined effect of the newest `count` layers, removal marks included."""
         schema = StructType(list(self.schema)).add(REMOVED, "boolean")
-        paths = [root.uri_of(layer.path) for layer in self.layers[len(self.layers) - count :]]
+        layers = self.layers[len(self.layers) - count :]
 
-        def scan(*chosen: str) -> DataFrame:
-            return spark.read.schema(schema).parquet(*chosen)
+        def scan(chosen: tuple[Layer, ...]) -> DataFrame:
+            uris = [root.uri_of(layer.path) for layer in chosen]
+            buckets = chosen[0].buckets if len(chosen) == 1 else None
+            rows = read_bucketed(spark, uris[0], schema, self.key, buckets) if buckets else spark.read.schema(schema).parquet(*uris)
+            return rows if near is None else _narrow(rows, near.select(self.key), is_bucketed=bool(buckets))
 
-        if not paths:
+        if not layers:
             return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
         if self.key is None:
-            return scan(*paths)
-        visible = [
-            scan(path).join(scan(*paths[place + 1 :]).select(self.key), self.key, "left_anti")
-            for place, path in enumerate(paths[:-1])
+            return scan(layers)
+        n_joined = min(len(layers) - 1, _MAX_JOINED_LAYERS)
+        older = [
+            scan((layer,)).join(scan(layers[place + 1 :]).select(self.key), self.key, "left_anti")
+            for place, layer in enumerate(layers[:n_joined])
         ]
-        return reduce(lambda newer, older: newer.unionByName(older), visible, scan(paths[-1]))
+        newest = _newest_per_key([scan((layer,)) for layer in layers[n_joined:]], self.key)
+        return reduce(DataFrame.unionByName, older, newest)
 
     def layers_worth_folding(self) -> int:
         """How many of the newest layers to rewrite as one.
@@ -70,3 +82,19 @@ class StoredTable:
     def from_dict(cls, stored: dict) -> "StoredTable":
         layers = tuple(Layer(**layer) for layer in stored["layers"])
         return cls(StructType.fromJson(stored["schema"]), stored["key"], layers)
+
+
+def _newest_per_key(layers: list[DataFrame], key: str) -> DataFrame:
+    if len(layers) == 1:
+        return layers[0]
+    stacked = reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(layers)])
+    return stacked.groupBy(key).agg(F.max_by(F.struct(*layers[0].columns), "_layer").alias("row")).select("row.*")
+
+
+def _narrow(rows: DataFrame, keys: DataFrame, *, is_bucketed: bool) -> DataFrame:
+    """Drop unwanted rows at the scan, where that takes no shuffle of the layer and the layer is large."""
+    if is_small(rows.select(keys.columns)):
+        return rows
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows.join(keys.distinct(), keys.columns, "left_semi") if is_bucketed else rows

@@ -12,7 +12,6 @@ from indexloom.concurrency import together
 from indexloom.functions.ids import doc_id
 from indexloom.operators.changes import edits, net_changes, net_writes, unusable_changes, usable_changes, usable_writes
 from indexloom.operators.parsing import document_fields
-from indexloom.operators.skew import prefilter
 from indexloom.plans.calls import serve_calls
 from indexloom.plans.changes import UNUSABLE_CHANGES
 from indexloom.plans.documents import create_index, stored_documents, write_documents
@@ -106,9 +105,10 @@ def stream_calls(
 
 
 def _add_change_counts(snapshot: Snapshot, changes: DataFrame) -> None:
-    added = changes.select("doc_id", F.lit(1).alias("n_changes"), F.col("seq").alias("last_seq"), F.lit(True).alias("is_new"))
+    once_each = changes.select("doc_id", "seq").distinct()
+    added = once_each.select("doc_id", F.lit(1).alias("n_changes"), F.col("seq").alias("last_seq"), F.lit(True).alias("is_new"))
     totals = (
-        added.unionByName(prefilter(snapshot.read(CHANGE_COUNTS), changes, "doc_id"), allowMissingColumns=True)
+        added.unionByName(snapshot.read(CHANGE_COUNTS, near=changes), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.sum("n_changes").alias("n_changes"), F.max("last_seq").alias("last_seq"), F.max("is_new").alias("is_new"))
     )

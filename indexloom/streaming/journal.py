@@ -14,7 +14,7 @@ from indexloom.storage.snapshot import Snapshot
 
 
 class Delivery(NamedTuple):
-    """The rows of a batch that are `new`, once each, and the earlier delivered rows that they `precede`, if any."""
+    """The rows of a batch that no earlier one had, and the rows of earlier batches that they `precede`, if any."""
 
     new: DataFrame
     precede: DataFrame | None
@@ -32,10 +32,10 @@ def record_delivery(snapshot: Snapshot, journal: str, batch: DataFrame, order: s
     mark = f"highest:{journal}"
     highest = snapshot.progress.get(mark)
     first, last = batch.agg(F.min(order), F.max(order)).first()
-    rows, precede = batch.distinct(), None
+    rows, precede = batch, None
     if first is not None and highest is not None and first <= highest:
         precede = snapshot.read(journal).where(F.col(order) >= first)
         rows = rows.join(precede.select(order), order, "left_anti")
     if last is not None:
         snapshot.progress[mark] = last if highest is None else max(last, highest)
-    return Delivery(snapshot.write(journal, rows.sortWithinPartitions(order)), precede)
+    return Delivery(snapshot.write(journal, rows), precede)

@@ -38,7 +38,7 @@ def watch_late_writes(store: IndexStore, name: str, log: DataFrame, options: Str
     )
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        new = record_delivery(snapshot, "write_journal", batch, "seq").new
+        new = record_delivery(snapshot, "write_journal", batch.distinct(), "seq").new
         # An overtaken write stays overtaken and adds nothing to a running maximum, so it is not read again.
         standing = snapshot.read(_VERDICTS).where(~F.col("is_overtaken")).select(*new.columns)
         rivals = lookup_join(standing, new.select("record_id").distinct(), "record_id", "left_semi", spread_by="seq")
@@ -59,7 +59,7 @@ def watch_refreshes(store: IndexStore, name: str, log: DataFrame, options: Strea
     changes = usable_changes(log).select("seq", "record_id", is_delete().alias("is_delete"), visible_at.alias("visible_at"))
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        new = record_delivery(snapshot, "refresh_journal", batch, "seq").new
+        new = record_delivery(snapshot, "refresh_journal", batch.distinct(), "seq").new
         earliest = new.agg(F.min("visible_at").cast("string")).first()[0]
         recent = snapshot.read("refresh_journal").where(F.col("visible_at") >= F.lit(earliest).cast("timestamp_ntz"))
         affected = lookup_join(recent, new.select("visible_at").distinct(), "visible_at", "left_semi", spread_by="seq")

@@ -47,7 +47,7 @@ def validate_payloads(store: IndexStore, name: str, log: DataFrame, mapping: Ind
         }
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        for table, rows in split(record_delivery(snapshot, "check_journal", batch, "seq").new).items():
+        for table, rows in split(record_delivery(snapshot, "check_journal", batch.distinct(), "seq").new).items():
             snapshot.write(table, rows)
 
     ensure_tables(store, name, {table: (rows.schema.toDDL(), None) for table, rows in split(checked).items()})
