@@ -1,7 +1,19 @@
 """Build search-ready tables from a source of record on Spark, and keep them in step with it."""
 
+from indexloom.plans.rebuild import LoadOptions
 from indexloom.readings import Readings
+from indexloom.service import SyncService
 from indexloom.spec import Analyzer, Field, FieldType, IndexMapping, MappingError
 from indexloom.storage.store import IndexStore
 
-__all__ = ["Analyzer", "Field", "FieldType", "IndexMapping", "IndexStore", "MappingError", "Readings"]
+__all__ = [
+    "Analyzer",
+    "Field",
+    "FieldType",
+    "IndexMapping",
+    "IndexStore",
+    "LoadOptions",
+    "MappingError",
+    "Readings",
+    "SyncService",
+]

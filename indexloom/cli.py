@@ -32,7 +32,18 @@ def _rebuild(store: IndexStore, options: argparse.Namespace) -> None:
     """Load a source into a new index and switch the alias to it."""
     load = LoadOptions(max_rejects=options.max_rejects, unique_ids=options.unique_ids, buckets=options.buckets)
     source, mapping = store.spark.read.parquet(options.source), _mapping(store.spark, options)
-    print(rebuild(store, source, mapping, options.alias, options.suffix, id_rule=_id_rule(options), options=load, resume=options.resume))
+    print(
+        rebuild(
+            store,
+            source,
+            mapping,
+            options.alias,
+            options.suffix,
+            id_rule=_id_rule(options),
+            options=load,
+            resume=options.resume,
+        )
+    )
 
 
 def _apply_changes(store: IndexStore, options: argparse.Namespace) -> None:
@@ -59,7 +70,9 @@ def _load_daily(store: IndexStore, options: argparse.Namespace) -> None:
 def _stream_changes(store: IndexStore, options: argparse.Namespace) -> None:
     """Follow a folder into which change logs are dropped."""
     run = StreamOptions(options.checkpoint, options.until_done, options.refresh_ms)
-    stream_changes(store, options.alias, read_stream(store.spark, options.path, CHANGE_LOG_SCHEMA), run).awaitTermination()
+    stream_changes(
+        store, options.alias, read_stream(store.spark, options.path, CHANGE_LOG_SCHEMA), run
+    ).awaitTermination()
 
 
 def _reindex(store: IndexStore, options: argparse.Namespace) -> None:
@@ -79,14 +92,27 @@ def _dump(store: IndexStore, options: argparse.Namespace) -> None:
 
 def _restore(store: IndexStore, options: argparse.Namespace) -> None:
     """Load JSON-lines dumps into a new index and switch the alias to it."""
-    print(restore_dump(store, options.path, _mapping(store.spark, options), options.alias, options.suffix, options.buckets))
+    print(
+        restore_dump(
+            store, options.path, _mapping(store.spark, options), options.alias, options.suffix, options.buckets
+        )
+    )
 
 
 def _status(store: IndexStore, options: argparse.Namespace) -> None:
     """Show the index behind the alias, its tables, and the folders of the store that nothing uses."""
     snapshot = store.resolve(options.alias)
     sizes = {name: [layer.size for layer in table.layers] for name, table in snapshot.tables.items()}
-    print(json.dumps({"index": snapshot.name, "layer_bytes": sizes, "progress": snapshot.progress, "leftovers": store.leftovers()}))
+    print(
+        json.dumps(
+            {
+                "index": snapshot.name,
+                "layer_bytes": sizes,
+                "progress": snapshot.progress,
+                "leftovers": store.leftovers(),
+            }
+        )
+    )
 
 
 def _mapping(spark: SparkSession, options: argparse.Namespace) -> IndexMapping:
@@ -115,7 +141,9 @@ _ARGUMENTS = {
 }
 _NEW_INDEX = ["--mapping", "--readings", "--suffix"]
 _COMMANDS = {
-    "rebuild": (_rebuild, ["--source", *_NEW_INDEX, "--id-rule", "--max-rejects", "--unique-ids", "--buckets", "--resume"]),
+    "rebuild": (
+        _rebuild, ["--source", *_NEW_INDEX, "--id-rule", "--max-rejects", "--unique-ids", "--buckets", "--resume"]
+    ),
     "apply-changes": (_apply_changes, ["path"]),
     "apply-calls": (_apply_calls, ["path", "--source", "--id-rule"]),
     "delete": (_delete, ["path"]),

@@ -21,7 +21,8 @@ _SOUTH_EAST_ASIAN = (
 )
 _HEBREW = r"[\p{Lo}&&\p{IsHebrew}]"
 _LETTER = (
-    r"[a-zA-Z\u02C2-\u02C5\u02D2-\u02D7\u02DE\u02DF\u02E5-\u02FF\u055A-\u055C\u055E\u058A\u05F3\uA708-\uA721\uA789\uA78A\uAB5B"
+    r"[a-zA-Z\u02C2-\u02C5\u02D2-\u02D7\u02DE\u02DF\u02E5-\u02FF\u055A-\u055C\u055E\u058A\u05F3"
+    r"\uA708-\uA721\uA789\uA78A\uAB5B"
     rf"[\p{{IsAlphabetic}}&&[^\p{{IsIdeographic}}\p{{IsHiragana}}{_KATAKANA}{_SOUTH_EAST_ASIAN}{_EXTEND}]]]"
 )
 _NUMERIC = r"[\p{Nd}\u066B]"
@@ -61,7 +62,9 @@ _EMOJI = (
     rf"{_PICTOGRAPH}{_TAIL}(?:(?<={_JOINER}){_PICTOGRAPH}{_TAIL})*+"
     rf"|(?:{_REGIONAL_INDICATOR}{_TAIL}){{2}}|[#*]{_KEYCAP}{_TAIL}"
 )
-_SEGMENT = rf"(?! )(?:[a-z]++(?= |\z)|{HAN}{_TAIL}|{_WORD}|\p{{IsHiragana}}{_TAIL}|(?:{_SOUTH_EAST_ASIAN}{_TAIL})++|{_EMOJI})"
+_SEGMENT = (
+    rf"(?! )(?:[a-z]++(?= |\z)|{HAN}{_TAIL}|{_WORD}|\p{{IsHiragana}}{_TAIL}|(?:{_SOUTH_EAST_ASIAN}{_TAIL})++|{_EMOJI})"
+)
 
 
 def unicode_tokens(text: Column) -> Column:

@@ -110,7 +110,9 @@ def edits(net: DataFrame, stored: DataFrame, *, ties_by: str | None = None) -> D
         is_better |= (F.col("version_ms") == F.col("stored.version_ms")) & (F.col(ties_by) < F.col(f"stored.{ties_by}"))
     versions = stored.select("doc_id", F.struct(*filter(None, ["version_ms", ties_by])).alias("stored"))
     only_deletes = F.col("version_ms").isNull()
-    takes_effect = F.when(only_deletes, F.col("stored").isNotNull()).otherwise(F.col("last_delete").isNotNull() | is_better)
+    takes_effect = F.when(only_deletes, F.col("stored").isNotNull()).otherwise(
+        F.col("last_delete").isNotNull() | is_better
+    )
     effective = net.join(versions, "doc_id", "left").where(takes_effect)
     return effective.withColumn(REMOVED, only_deletes).drop("stored", "last_delete")
 
@@ -119,7 +121,9 @@ def with_changes(stored: DataFrame, net: DataFrame) -> DataFrame:
     """All documents after net changes, for a job that writes a whole index anyway."""
     content = [name for name in net.columns if name not in ("doc_id", "last_delete")]
     kept = F.struct(*[F.col(name) if name in stored.columns else F.lit(None).alias(name) for name in content])
-    is_replaced = F.col("last_delete").isNotNull() | F.col("kept").isNull() | (F.col("version_ms") > F.col("kept.version_ms"))
+    is_replaced = (
+        F.col("last_delete").isNotNull() | F.col("kept").isNull() | (F.col("version_ms") > F.col("kept.version_ms"))
+    )
     return (
         net.join(stored.select("doc_id", kept.alias("kept")), "doc_id", "full")
         .select("doc_id", F.when(is_replaced, F.struct(*content)).otherwise(F.col("kept")).alias("document"))

@@ -27,17 +27,25 @@ class TextClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame, analysed: Column, label: Column) -> "TextClassifier":
-        occurrences = examples.select(label.alias("label"), F.explode(F.array_append(F.array_distinct(analysed), _PRIOR)).alias("term"))
+        occurrences = examples.select(
+            label.alias("label"), F.explode(F.array_append(F.array_distinct(analysed), _PRIOR)).alias("term")
+        )
         counts = materialize(occurrences.groupBy("term", "label").agg(F.count("*").alias("n")))
         is_prior = F.col("term") == _PRIOR
-        labels = counts.groupBy("label").agg(F.sum(F.when(is_prior, F.col("n"))).alias("n_docs"), F.sum("n").alias("n_label"))
+        labels = counts.groupBy("label").agg(
+            F.sum(F.when(is_prior, F.col("n"))).alias("n_docs"), F.sum("n").alias("n_label")
+        )
         n_all, commonest = labels.agg(F.sum("n_label"), F.min(F.struct(-F.col("n_docs"), "label"))["label"]).first()
 
         terms = counts.where(~is_prior).groupBy("term").agg(F.sum("n").alias("n_term"))
-        pairs = lookup_join(lookup_join(counts, labels, "label", "inner", spread_by="term"), terms, "term", "inner", spread_by="label")
+        pairs = lookup_join(
+            lookup_join(counts, labels, "label", "inner", spread_by="term"), terms, "term", "inner", spread_by="label"
+        )
         lift = (F.col("n") / (F.col("n_label") + _DAMPING_TERMS)) / (F.col("n_term") / F.lit(n_all))
         weight = F.log1p(lift * (1 - _BACKGROUND_SHARE) / _BACKGROUND_SHARE)
-        weights = pairs.select("term", "label", _in_units(weight).alias("weight"), _in_units(F.log("n_docs")).alias("prior"))
+        weights = pairs.select(
+            "term", "label", _in_units(weight).alias("weight"), _in_units(F.log("n_docs")).alias("prior")
+        )
         return cls(materialize(weights), commonest)
 
     def predict(self, documents: DataFrame, analysed: Column) -> DataFrame:

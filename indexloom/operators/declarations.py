@@ -34,7 +34,9 @@ def inherited_fields(types: DataFrame, fields: DataFrame) -> DataFrame:
     first_of_name = placed.groupBy("type_id", "field_name").agg(F.min("place").alias("place"))
     first_id = placed.where("is_id").groupBy("type_id").agg(F.min("place").alias("place"))
     return (
-        placed.join(first_of_name.select("type_id", "place", F.lit(False).alias("hidden")), ["type_id", "place"], "left")
+        placed.join(
+            first_of_name.select("type_id", "place", F.lit(False).alias("hidden")), ["type_id", "place"], "left"
+        )
         .join(first_id.withColumn("chosen_id", F.lit(True)), ["type_id", "place"], "left")
         .fillna({"hidden": True, "chosen_id": False})
         .select("type_id", "field_id", "field_name", "depth", F.col("place").cast("int"), "hidden", "chosen_id")
@@ -55,7 +57,9 @@ def find_problems(types: DataFrame, fields: DataFrame) -> DataFrame:
 
     id_declarers = fields.where("is_id").select(F.col("type_id").alias("declarer")).distinct()
     with_id = lookup_join(ancestry, id_declarers, "declarer", "left_semi", spread_by="type_id")
-    without_id = _indexed(types).join(with_id, "type_id", "left_anti").select("type_id", F.lit("no_id").alias("problem"))
+    without_id = (
+        _indexed(types).join(with_id, "type_id", "left_anti").select("type_id", F.lit("no_id").alias("problem"))
+    )
 
     repeated = _repeated_names(ancestry, mapped).select("type_id", "field_id", F.lit("duplicate_name").alias("problem"))
     return misdeclared.unionByName(repeated).unionByName(without_id, allowMissingColumns=True)
@@ -66,7 +70,9 @@ def flat_mappings(types: DataFrame, fields: DataFrame) -> DataFrame:
     mapped = _mapped_fields(types, fields).withColumnRenamed("type_id", "declarer")
     scopes = _scopes(types, mapped.where(_embeds_record()))
     leaves = lookup_join(scopes, mapped.where(~_embeds_record()), "declarer", "inner", spread_by="type_id")
-    rows = leaves.select("type_id", "field_id", F.concat("prefix", "field_name").alias("name"), F.explode(_variants()).alias("variant"))
+    rows = leaves.select(
+        "type_id", "field_id", F.concat("prefix", "field_name").alias("name"), F.explode(_variants()).alias("variant")
+    )
     return (
         rows.groupBy("type_id", F.concat("name", "variant.suffix").alias("path"), "field_id")
         .agg(F.min("variant").alias("variant"))
@@ -89,6 +95,20 @@ def mapping_documents(types: DataFrame, mappings: DataFrame) -> DataFrame:
     return documents.select("index_name", "type_id", "part", F.coalesce("properties", F.array()).alias("properties"))
 
 
+def conflicting_paths(mappings: DataFrame) -> DataFrame:
+    """The paths of `flat_mappings` that fields of one index define in different ways, of which only one can hold."""
+    definitions = mappings.groupBy("type_id", "path", "mapped_type", "analyzer", "copy_to").agg(
+        F.count("*").alias("n"), F.min("field_id").alias("field_id")
+    )
+    paths = definitions.groupBy("type_id", "path").agg(
+        F.sum("n").alias("n_fields"),
+        F.count("*").alias("n_definitions"),
+        F.min("field_id").alias("first_field_id"),
+        (F.min("mapped_type") != F.max("mapped_type")).alias("types_differ"),
+    )
+    return paths.where(F.col("n_definitions") > 1)
+
+
 def used_types(types: DataFrame, fields: DataFrame) -> DataFrame:
     """Each index and every type that it inherits from or embeds, at whatever `distance`.
 
@@ -96,9 +116,15 @@ def used_types(types: DataFrame, fields: DataFrame) -> DataFrame:
     """
     embedded = _mapped_fields(types, fields).where(_embeds_record()).select("type_id", "ref_type_id")
     uses = types.select("type_id", "parent_id").union(embedded).toDF("source", "target").dropna()
-    paths = shortest_paths(lookup_join(uses, types.select(F.col("type_id").alias("target")), "target", "left_semi", spread_by="source"))
+    paths = shortest_paths(
+        lookup_join(uses, types.select(F.col("type_id").alias("target")), "target", "left_semi", spread_by="source")
+    )
     is_loop = F.col("source") == F.col("target")
-    reached = paths.where(~is_loop).union(types.select("type_id", "type_id", F.lit(0))).toDF("type_id", "used_type_id", "distance")
+    reached = (
+        paths.where(~is_loop)
+        .union(types.select("type_id", "type_id", F.lit(0)))
+        .toDF("type_id", "used_type_id", "distance")
+    )
     loops = paths.where(is_loop).select(F.col("source").alias("used_type_id"), F.lit(True).alias("in_loop"))
     by_index = lookup_join(reached, _indexed(types), "type_id", "inner", spread_by="used_type_id")
     marked = lookup_join(by_index, loops, "used_type_id", "left", spread_by="type_id").fillna({"in_loop": False})
@@ -137,9 +163,13 @@ def _repeated_names(ancestry: DataFrame, mapped: DataFrame) -> DataFrame:
     """The mapped fields whose name another mapped field of their type, or of an ancestor, has too."""
     names = mapped.groupBy("type_id", "field_name").agg(F.count("*").alias("n"))
     wanted_above = lookup_join(names, ancestry.where(F.col("depth") > 0), "type_id", "inner", spread_by="field_name")
-    found_above = wanted_above.join(names.select(F.col("type_id").alias("declarer"), "field_name"), ["declarer", "field_name"], "left_semi")
+    found_above = wanted_above.join(
+        names.select(F.col("type_id").alias("declarer"), "field_name"), ["declarer", "field_name"], "left_semi"
+    )
     repeated = found_above.select("type_id", "field_name").union(names.where(F.col("n") > 1).drop("n"))
-    return lookup_join(mapped, repeated.distinct(), ["type_id", "field_name"], "left_semi", spread_by="field_id", bounded_by=mapped)
+    return lookup_join(
+        mapped, repeated.distinct(), ["type_id", "field_name"], "left_semi", spread_by="field_id", bounded_by=mapped
+    )
 
 
 def _scopes(types: DataFrame, embedding: DataFrame) -> DataFrame:
@@ -149,11 +179,18 @@ def _scopes(types: DataFrame, embedding: DataFrame) -> DataFrame:
     type's parent. A type that a path has already embedded ends the path.
     """
     embedded = types.select(F.col("type_id").alias("ref_type_id"), "parent_id")
-    brought = F.array_distinct(F.array_compact(F.array("ref_type_id", F.when(F.col("field_type") == FieldType.LIST, F.col("parent_id")))))
+    brought = F.array_distinct(
+        F.array_compact(F.array("ref_type_id", F.when(F.col("field_type") == FieldType.LIST, F.col("parent_id"))))
+    )
     steps = lookup_join(embedding, embedded, "ref_type_id", "inner", spread_by="field_id")
-    steps = materialize(steps.select("declarer", "field_name", "ref_type_id", F.explode(brought).alias("inner")).distinct())
-    level = _ancestry(types).join(_indexed(types), "type_id", "left_semi")
-    levels, n_rows = [level.select("type_id", F.lit("").alias("prefix"), "declarer", F.array().cast("array<long>").alias("path"))], 1
+    steps = materialize(
+        steps.select("declarer", "field_name", "ref_type_id", F.explode(brought).alias("inner")).distinct()
+    )
+    roots = lookup_join(_ancestry(types), _indexed(types), "type_id", "left_semi", spread_by="declarer")
+    levels = [
+        roots.select("type_id", F.lit("").alias("prefix"), "declarer", F.array().cast("array<long>").alias("path"))
+    ]
+    n_rows = 1
     while n_rows:
         deeper = lookup_join(levels[-1], steps, "declarer", "inner", spread_by="type_id")
         deeper = deeper.where(~F.array_contains("path", F.col("ref_type_id"))).select(
@@ -171,11 +208,17 @@ def _variants() -> Column:
     """The mapping entries of one plain field: its main entry, and for TEXT its sub-fields."""
     kind, analyzer = F.col("field_type"), F.when(_has_analyzer(), F.lower("analyzer"))
 
-    def entry(suffix: str, mapped_type: Column | str, analyzer: Column | str | None = None, **more: Column | bool) -> Column:
-        members = {"suffix": suffix, "mapped_type": mapped_type, "analyzer": analyzer, "copy_to": None, "fielddata": None} | more
-        return F.struct(*[F.lit(value).alias(name) for name, value in members.items()])
+    def entry(suffix: str, mapped_type: Column | str, analyzer=None, *, copy_to=None, fielddata=None) -> Column:
+        return F.struct(
+            F.lit(suffix).alias("suffix"),
+            F.lit(mapped_type).alias("mapped_type"),
+            F.lit(analyzer).alias("analyzer"),
+            F.lit(copy_to).alias("copy_to"),
+            F.lit(fielddata).alias("fielddata"),
+        )
 
-    text = [entry("", "text", copy_to=F.when(_is_default_text(), F.nullif("copy_to", F.lit("")))), entry(".raw", "keyword")]
+    copy_target = F.when(_is_default_text(), F.nullif("copy_to", F.lit("")))
+    text = [entry("", "text", copy_to=copy_target), entry(".raw", "keyword")]
     pinyin = [
         entry(".text", "text", "standard"),
         entry(".pinyin", "text", "pinyin"),

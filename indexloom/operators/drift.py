@@ -16,8 +16,12 @@ def audit_drift(source: DataFrame, documents: DataFrame, mapping: IndexMapping,
     records = with_doc_ids(source, mapping)
     winners = join_by_pos(records, winning_positions(records, mapping).select("pos"), "left_semi")
     wanted = winners.select("doc_id", "pos", F.struct(*compared).alias("wanted"))
-    stored = with_members(documents, "source_json", mapping.only(*compared).record).select("doc_id", "version_ms", "members")
-    differing = [F.when(~F.col("wanted")[name].cast("string").eqNullSafe(F.col("members")[name]), name) for name in compared]
+    stored = with_members(documents, "source_json", mapping.only(*compared).record).select(
+        "doc_id", "version_ms", "members"
+    )
+    differing = [
+        F.when(~F.col("wanted")[name].cast("string").eqNullSafe(F.col("members")[name]), name) for name in compared
+    ]
     status = F.when(F.col("members").isNull(), "missing").when(F.col("wanted").isNull(), "orphan").otherwise("changed")
     changed_fields = F.when(status == "changed", F.concat_ws(",", *differing))
     return (
@@ -32,7 +36,9 @@ def repair_actions(records: DataFrame, left_out: DataFrame, documents: DataFrame
 
     A document is deleted only if no source row has its id. One whose rows are all rejected is kept.
     """
-    judged = join_by_pos(records.select("doc_id", "pos", version.alias("version")), left_out.select("pos", "reason"), "left")
+    judged = join_by_pos(
+        records.select("doc_id", "pos", version.alias("version")), left_out.select("pos", "reason"), "left"
+    )
     has_won = F.col("reason").isNull()
     wanted = (
         judged.where(F.col("doc_id").isNotNull())
@@ -68,7 +74,9 @@ def undone_changes(current: DataFrame, restored: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2("source_json", 256))
         return documents.select("doc_id", F.struct("version_ms", digest.alias("digest")).alias(name))
 
-    effect = F.when(F.col("restored").isNull(), "removed").when(F.col("current").isNull(), "revived").otherwise("reverted")
+    effect = (
+        F.when(F.col("restored").isNull(), "removed").when(F.col("current").isNull(), "revived").otherwise("reverted")
+    )
     return (
         fingerprints(current, "current")
         .join(fingerprints(restored, "restored"), "doc_id", "full")

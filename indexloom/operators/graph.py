@@ -55,7 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which never add to the number of edges.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    )
     links, quiet_steps = materialize(links), 0
     steps = cycle([_large_star, _small_star])
     while quiet_steps < 2:
@@ -69,7 +71,9 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node to the lowest neighbour of each of its lower neighbours."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
     joined = lookup_join(links, lowest, "low", "left", spread_by="high")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("has_moved"))
+    return joined.select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("has_moved")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:

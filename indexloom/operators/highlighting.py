@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from indexloom.functions.text import mark_terms, passages, tokens
 from indexloom.operators.ordering import top_per_group
-from indexloom.operators.parsing import evaluate_once
+from indexloom.operators.parsing import document_fields, evaluate_once
 from indexloom.operators.search import match_all, match_any
+from indexloom.storage.scratch import materialize
 
 
 def highlight_matches(searches: DataFrame, documents: DataFrame, field: str) -> DataFrame:
@@ -24,16 +26,39 @@ def best_fragments(
     the earlier comes first. Texts are cut into passages before they meet the searches, so a long
     text is read whole but never copied per search.
     """
-    pieces = documents.select("doc_id", F.posexplode(passages(F.col(field), fragment_size)).alias("passage_no", "passage"))
+    pieces = documents.select(
+        "doc_id", F.posexplode(passages(F.col(field), fragment_size)).alias("passage_no", "passage")
+    )
     matches = match_any(searches, evaluate_once(pieces, "tokens", tokens(F.col("passage"))), F.col("tokens"))
     n_terms = F.array_size(F.array_intersect("terms", "tokens"))
     n_marks = F.array_size(F.filter("tokens", lambda token: F.array_contains("terms", token)))
     scored = matches.withColumn("score", n_terms + 1 - n_terms / n_marks)
     best = top_per_group(scored, ["search_id", "doc_id"], [F.desc("score"), "passage_no"], max_fragments)
-    return best.select("search_id", "doc_id", "place", "score", mark_terms(F.rtrim("passage"), F.col("terms")).alias("fragment"))
+    return best.select(
+        "search_id", "doc_id", "place", "score", mark_terms(F.rtrim("passage"), F.col("terms")).alias("fragment")
+    )
 
 
 def as_highlights(fragments: DataFrame, field: str) -> DataFrame:
     """`search_id`, `doc_id` and `highlight` in the form that hits carry it, from the result of `best_fragments`."""
     best_first = F.sort_array(F.collect_list(F.struct("place", "fragment")))["fragment"]
     return fragments.groupBy("search_id", "doc_id").agg(F.create_map(F.lit(field), best_first).alias("highlight"))
+
+
+def as_responses(searches: DataFrame, ranking: DataFrame, documents: DataFrame, field: str) -> DataFrame:
+    """A search response per search, as a backend would give it, with highlights for `field`.
+
+    `ranking` has a limited number of rows of `search_id`, `place` and `doc_id` per search. Only
+    those of the stored `documents` are parsed and cut into passages.
+    """
+    shown = materialize(documents.join(ranking, "doc_id", "left_semi"))
+    texts = document_fields(shown, StructType().add(field, "string"))
+    highlights = as_highlights(best_fragments(searches, texts, field), field)
+    hit = F.struct("doc_id", "version_ms", "source_json", "highlight").alias("hit")
+    return (
+        ranking.join(shown, "doc_id")
+        .join(highlights, ["search_id", "doc_id"], "left")
+        .groupBy(F.col("search_id").alias("response_id"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", hit)), lambda a, b: a["place"] - b["place"]).alias("placed"))
+        .select("response_id", F.lit([field]).alias("highlight_fields"), F.col("placed.hit").alias("hits"))
+    )

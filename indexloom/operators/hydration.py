@@ -28,7 +28,9 @@ def hydrate(responses: DataFrame, schema: StructType, *, fail_fast: bool = False
 
     Records have `response_id`, `hit_no` and `record`. Failures name each failed response's first bad hit.
     """
-    parsed = evaluate_once(responses, "records", F.transform("hits.source_json", lambda text: from_document(text, schema)))
+    parsed = evaluate_once(
+        responses, "records", F.transform("hits.source_json", lambda text: from_document(text, schema))
+    )
     first_bad = F.array_position(F.transform("records", lambda record: record.isNull()), True).cast("int")
     is_readable = first_bad == 0
     if fail_fast:
@@ -68,7 +70,9 @@ def overlay_highlights(responses: DataFrame, schema: StructType) -> DataFrame:
     def overlaid(name: str) -> Column:
         if name in not_text:
             return F.col("record")[name]
-        return F.coalesce(F.when(F.array_contains("highlight_fields", name), fragment(F.lit(name))), F.col("record")[name])
+        return F.coalesce(
+            F.when(F.array_contains("highlight_fields", name), fragment(F.lit(name))), F.col("record")[name]
+        )
 
     is_readable = F.col("record").isNotNull()
     hits = with_record(unpack_hits(responses), "source_json", schema)
@@ -87,4 +91,6 @@ def hydrate_highlighted(responses: DataFrame, schema: StructType) -> Hydrated:
     """The lenient policy: `overlay_highlights`, with only the hits that fail set aside."""
     hits = overlay_highlights(responses, schema)
     has_failed = F.col("reason").isNotNull()
-    return Hydrated(hits.where(~has_failed).drop("source_json", "reason", "field_name"), hits.where(has_failed).drop("record"))
+    return Hydrated(
+        hits.where(~has_failed).drop("source_json", "reason", "field_name"), hits.where(has_failed).drop("record")
+    )

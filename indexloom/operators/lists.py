@@ -18,15 +18,22 @@ def list_keywords(rows: DataFrame, column: str, name: str) -> DataFrame:
     The list is sorted with its places, so that each element is a run whose length is its count.
     """
     others = [other for other in rows.columns if other != column]
-    placed = F.sort_array(F.transform(column, lambda item, index: F.struct(item.alias("item"), (index + 1).alias("place"))))
+    placed = F.sort_array(
+        F.transform(column, lambda item, index: F.struct(item.alias("item"), (index + 1).alias("place")))
+    )
 
     def run_start(entry: Column, index: Column) -> Column:
         return F.when(~entry["item"].eqNullSafe(F.get("_placed", index - 1)["item"]), index)
 
-    runs = evaluate_once(evaluate_once(rows, "_placed", placed), "_starts", F.array_compact(F.transform("_placed", run_start)))
+    runs = evaluate_once(
+        evaluate_once(rows, "_placed", placed), "_starts", F.array_compact(F.transform("_placed", run_start))
+    )
     first, end = F.get("_placed", "_start"), F.coalesce(F.get("_starts", F.col("_run") + 1), F.array_size("_placed"))
     return runs.select("*", F.posexplode("_starts").alias("_run", "_start")).select(
-        *others, first["item"].alias(name), first["place"].alias("first_place"), (end - F.col("_start")).alias("n_times")
+        *others,
+        first["item"].alias(name),
+        first["place"].alias("first_place"),
+        (end - F.col("_start")).alias("n_times"),
     )
 
 
@@ -34,7 +41,10 @@ def flatten_objects(rows: DataFrame, column: str, members: list[str]) -> DataFra
     """A row per `path` into a list of objects and non-null value there, with `value_no` from 1 and `value_text`."""
     others = [other for other in rows.columns if other != column]
     paths = [
-        F.struct(F.lit(f"{column}.{member}").alias("path"), F.array_compact(F.col(column)[member].cast("array<string>")).alias("values"))
+        F.struct(
+            F.lit(f"{column}.{member}").alias("path"),
+            F.array_compact(F.col(column)[member].cast("array<string>")).alias("values"),
+        )
         for member in members
     ]
     return (

@@ -116,7 +116,9 @@ def _map_value(
     if field is None and held.simpleString() == declared.simpleString():
         return value
     if isinstance(held, T.ArrayType):
-        return F.transform(value, lambda item: _map_value(item, held.elementType, declared.elementType, field, readings))
+        return F.transform(
+            value, lambda item: _map_value(item, held.elementType, declared.elementType, field, readings)
+        )
     if isinstance(held, T.StructType):
         members = _map_members(value, held, declared, field.fields if field else (), readings)
         return F.when(value.isNotNull(), _struct(members))

@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from indexloom.operators.skew import lookup_join
 
 
-def nest_object(rows: DataFrame, name: str, objects: DataFrame, *, foreign_key: str, key: str, row_key: str) -> DataFrame:
+def nest_object(
+    rows: DataFrame, name: str, objects: DataFrame, *, foreign_key: str, key: str, row_key: str
+) -> DataFrame:
     """Add the row of `objects` whose unique `key` equals `foreign_key`, or null. `row_key` identifies the rows."""
     packed = objects.select(F.col(key).alias(foreign_key), F.struct(*objects.columns).alias(name))
     return lookup_join(rows, packed, foreign_key, "left", spread_by=row_key).select(*rows.columns, name)
 
 
-def nest_list(rows: DataFrame, name: str, elements: DataFrame, *, key: str, foreign_key: str, order: list[str]) -> DataFrame:
+def nest_list(
+    rows: DataFrame, name: str, elements: DataFrame, *, key: str, foreign_key: str, order: list[str]
+) -> DataFrame:
     """Add the list of all `elements` whose `foreign_key` equals the row's unique `key`, sorted with nulls last.
 
     A list is part of one document, so it has to fit in a row. Elements without an owner, which
     often share one placeholder key, are dropped before any list is built.
     """
     sort_key = F.struct(*[part for column in order for part in (F.col(column).isNull(), F.col(column))])
-    entries = elements.select(F.col(foreign_key).alias(key), F.struct(sort_key, F.struct(*elements.columns).alias("element")).alias("entry"))
-    owned = entries.join(rows.select(key), key, "left_semi")
+    entry = F.struct(sort_key, F.struct(*elements.columns).alias("element"))
+    entries = elements.select(F.col(foreign_key).alias(key), entry.alias("entry"))
+    owned = lookup_join(entries, rows.select(key), key, "left_semi", spread_by="entry")
     lists = owned.groupBy(key).agg(F.sort_array(F.collect_list("entry"))["element"].alias(name))
     return rows.join(lists, key, "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))

@@ -66,7 +66,9 @@ class Slices:
             *[fold(across).alias(name) for name, fold in folds.items()],
         )
         is_addressed = (F.col(SLICE) == F.col("_to_slice")) & F.col(self.key).eqNullSafe(F.col("_to_key"))
-        return replace(self, rows=self.rows.join(F.broadcast(carried), is_addressed, "left").drop("_to_slice", "_to_key"))
+        return replace(
+            self, rows=self.rows.join(F.broadcast(carried), is_addressed, "left").drop("_to_slice", "_to_key")
+        )
 
     def summarize(self, *aggregates: Column) -> DataFrame:
         return self.border_rows().groupBy(SLICE, self.key).agg(*aggregates)

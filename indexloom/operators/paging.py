@@ -66,6 +66,13 @@ def is_rejected(reason: Column) -> Column:
     return ~reason.isin("duplicate_in_page", "superseded")
 
 
+def failures_per_range(left_out: DataFrame) -> DataFrame:
+    """For each range of the source and reason: how many rows and pages it concerns, and the first such row."""
+    return left_out.groupBy(floor_div(F.col("pos"), RANGE_SIZE).alias("range_no"), "reason").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("page").alias("n_pages"), F.min("pos").alias("first_pos")
+    )
+
+
 def winning_positions(records: DataFrame, mapping: IndexMapping) -> DataFrame:
     """`doc_id` and winning `pos` of every id in the source; `pos` is null if no row of the id is accepted."""
     first_valid = F.min(F.when(rejection(mapping).isNull(), F.col("pos")))

@@ -33,7 +33,9 @@ def learn_votes(texts: DataFrame, text: Column, searches: DataFrame, readings: R
         .select("*", F.posexplode(sounds(F.col("first"), readings)).alias("first_no", "first_reading"))
         .select("*", F.posexplode(sounds(F.col("second"), readings)).alias("second_no", "second_reading"))
         .withColumn("syllables", F.concat_ws(" ", "first_reading", "second_reading"))
-        .withColumn("weight", F.col("count") * F.pow(F.lit(_OTHER_READING_ODDS), F.signum("first_no") + F.signum("second_no")))
+        .withColumn(
+            "weight", F.col("count") * F.pow(F.lit(_OTHER_READING_ODDS), F.signum("first_no") + F.signum("second_no"))
+        )
     )
     meant = materialize(lookup_join(pairs, typed, "syllables", "inner", spread_by="first"))
     totals = meant.groupBy("syllables").agg(F.sum("weight").alias("total"))
@@ -43,8 +45,10 @@ def learn_votes(texts: DataFrame, text: Column, searches: DataFrame, readings: R
 
 
 def choose_readings(texts: DataFrame, key: str, text: Column, votes: DataFrame, readings: Readings) -> DataFrame:
-    """A row per character with several readings: `key`, `token_no`, `ch`, `main_reading`, the chosen `reading` and its `votes`."""
-    ambiguous = evaluate_once(_neighbours(texts, text, key), "sounds", sounds(F.col("token"), readings)).where(F.size("sounds") > 1)
+    """A row per ambiguous character: `key`, `token_no`, `ch`, `main_reading`, chosen `reading` and its `votes`."""
+    ambiguous = evaluate_once(_neighbours(texts, text, key), "sounds", sounds(F.col("token"), readings)).where(
+        F.size("sounds") > 1
+    )
     for own, other, neighbour in (("first", "second", "next"), ("second", "first", "previous")):
         # A group holds the combinations of two characters' readings, which the dictionary bounds.
         ballots = votes.groupBy(F.col(own).alias("token"), F.col(other).alias(neighbour)).agg(
@@ -54,18 +58,32 @@ def choose_readings(texts: DataFrame, key: str, text: Column, votes: DataFrame,
     cast = F.concat(F.coalesce("by_next", F.array()), F.coalesce("by_previous", F.array()))
 
     def tally(reading: Column, index: Column) -> Column:
-        won = F.aggregate(cast, F.lit(0.0), lambda total, vote: total + F.when(vote["reading"] == reading, vote["votes"]).otherwise(0))
+        won = F.aggregate(
+            cast, F.lit(0.0), lambda total, vote: total + F.when(vote["reading"] == reading, vote["votes"]).otherwise(0)
+        )
         won = F.round(won, 6)
-        return F.struct(won + F.when(index == 0, _MAIN_READING_VOTES).otherwise(0), -index, reading.alias("reading"), won.alias("votes"))
+        return F.struct(
+            won + F.when(index == 0, _MAIN_READING_VOTES).otherwise(0),
+            -index,
+            reading.alias("reading"),
+            won.alias("votes"),
+        )
 
     return evaluate_once(ambiguous, "best", F.array_max(F.transform("sounds", tally))).select(
-        key, "token_no", F.col("token").alias("ch"), F.get("sounds", 0).alias("main_reading"), "best.reading", "best.votes"
+        key,
+        "token_no",
+        F.col("token").alias("ch"),
+        F.get("sounds", 0).alias("main_reading"),
+        "best.reading",
+        "best.votes",
     )
 
 
 def _neighbours(rows: DataFrame, text: Column, *kept: str) -> DataFrame:
     """Each `token` of a text, with its `token_no` from 1 and the `previous` and `next` token."""
-    exploded = evaluate_once(rows, "tokens", tokens(text)).select(*kept, "tokens", F.posexplode("tokens").alias("index", "token"))
+    exploded = evaluate_once(rows, "tokens", tokens(text)).select(
+        *kept, "tokens", F.posexplode("tokens").alias("index", "token")
+    )
     index = F.col("index")
     around = [F.get("tokens", index - 1).alias("previous"), F.get("tokens", index + 1).alias("next")]
     return exploded.select(*kept, (index + 1).alias("token_no"), "token", *around)

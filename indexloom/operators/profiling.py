@@ -23,8 +23,12 @@ def profile_fields(source: DataFrame, mapping: IndexMapping, names: list[str]) -
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     # Each distinct value is counted first, so that it is validated once and a hot one is shuffled once per task.
-    values = source.select(F.posexplode(F.array(*names)).alias("field_no", "value")).groupBy("field_no", "value").count()
-    every_field = source.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    values = (
+        source.select(F.posexplode(F.array(*names)).alias("field_no", "value")).groupBy("field_no", "value").count()
+    )
+    every_field = source.sparkSession.range(len(names), numPartitions=1).select(
+        F.col("id").cast("int"), F.lit(None), F.lit(0)
+    )
     return (
         values.union(every_field)
         .groupBy(F.get(F.lit(names), field_no).alias("field_name"))
@@ -46,15 +50,21 @@ def vocabulary(documents: DataFrame, analysed: dict[str, Column]) -> DataFrame:
         .groupBy("field_no", "token")
         .agg(F.count_if("is_first").alias("n_docs"), F.count("*").alias("n_occurrences"))
     )
-    return counts.select(F.get(F.lit(list(analysed)), "field_no").alias("field_name"), "token", "n_docs", "n_occurrences")
+    return counts.select(
+        F.get(F.lit(list(analysed)), "field_no").alias("field_name"), "token", "n_docs", "n_occurrences"
+    )
 
 
 def missing_characters(source: DataFrame, texts: list[Column], dictionary: DataFrame) -> DataFrame:
-    """The Han characters in the texts that are no `ch` of the dictionary: how often, in how many rows, and where first."""
+    """The Han characters in the texts that the dictionary lacks: how often, in how many rows, and where first."""
     counts = (
         _occurrences(source, han_characters(F.concat_ws(" ", *texts)), "ch")
         .groupBy("ch")
-        .agg(F.count("*").alias("n_occurrences"), F.count_if("is_first").alias("n_records"), F.min("pos").alias("first_pos"))
+        .agg(
+            F.count("*").alias("n_occurrences"),
+            F.count_if("is_first").alias("n_records"),
+            F.min("pos").alias("first_pos"),
+        )
     )
     return counts.join(dictionary.select("ch"), "ch", "left_anti")
 
@@ -70,7 +80,7 @@ def spellings_by_sound(documents: DataFrame, field: str, readings: Readings) ->
 
 
 def _occurrences(rows: DataFrame, items: Column, name: str) -> DataFrame:
-    """A row per item, with `is_first` on one occurrence in each source row, so that rows can be counted without a shuffle."""
+    """A row per item. `is_first` marks one occurrence per source row, which counts rows without a `distinct`."""
     ordered = evaluate_once(rows, "_items", F.sort_array(items))
     exploded = ordered.select("*", F.posexplode("_items").alias("_index", name))
     return exploded.withColumn("is_first", ~F.get("_items", F.col("_index") - 1).eqNullSafe(F.col(name)))

@@ -30,7 +30,9 @@ def edits_in_steps(net: DataFrame, stored: DataFrame, step: str) -> DataFrame:
     was_absent = F.col("version_before").isNull()
     stands = has_delete | was_absent | (F.col("version_ms") > F.col("version_before"))
     effective = judged.where(F.col(step).isNotNull() & F.when(only_deletes, ~was_absent).otherwise(stands))
-    return effective.withColumns({REMOVED: only_deletes, "was_absent": was_absent}).drop("state", "version_before", "last_delete")
+    return effective.withColumns({REMOVED: only_deletes, "was_absent": was_absent}).drop(
+        "state", "version_before", "last_delete"
+    )
 
 
 def change_outcomes(log: DataFrame, stored: DataFrame) -> DataFrame:
@@ -97,7 +99,9 @@ def stale_hits(hits: DataFrame, log: DataFrame, refresh_ms: int) -> DataFrame:
     # A change has no response id and nulls sort first, so a hit sees the changes of its own moment.
     timeline = changes.distinct().unionByName(shown, allowMissingColumns=True)
     seen = max_before(timeline, "doc_id", ["moment", "response_id", "change.seq"], "change", "latest")
-    reason = F.when(F.col("latest.is_delete"), "deleted").when(F.col("latest.version_ms") > F.col("version_ms"), "outdated")
+    reason = F.when(F.col("latest.is_delete"), "deleted").when(
+        F.col("latest.version_ms") > F.col("version_ms"), "outdated"
+    )
     judged = seen.select("response_id", "hit_no", "doc_id", reason.alias("reason"), "latest.seq")
     return judged.where(F.col("response_id").isNotNull() & F.col("reason").isNotNull())
 

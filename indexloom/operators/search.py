@@ -51,7 +51,9 @@ def match_by_sound(searches: DataFrame, documents: DataFrame, analysed: Column,
     spelled = evaluate_once(documents, "_tokens", analysed)
     heard = F.flatten(F.transform("_tokens", lambda token: sounds(token, readings)))
     candidates = _join_on_any(queries, F.get("term_sounds", 0), spelled, heard)
-    judged = evaluate_once(candidates, "_is_match", F.forall("term_sounds", lambda term: F.arrays_overlap(term, "_doc_terms")))
+    judged = evaluate_once(
+        candidates, "_is_match", F.forall("term_sounds", lambda term: F.arrays_overlap(term, "_doc_terms"))
+    )
     same_spelling = F.array_size(F.array_except("terms", "_tokens")) == 0
     return judged.where("_is_match").select("search_id", *documents.columns, same_spelling.alias("same_spelling"))
 
@@ -59,13 +61,17 @@ def match_by_sound(searches: DataFrame, documents: DataFrame, analysed: Column,
 def match_whole_value(searches: DataFrame, documents: DataFrame, value: Column) -> DataFrame:
     """Each search and each document whose value equals the query but for case; `same_case` if exactly."""
     queries = searches.select("search_id", "query_text", F.lower("query_text").alias("_lowered"))
-    matches = lookup_join(documents.withColumn("_lowered", F.lower(value)), queries, "_lowered", "inner", spread_by="doc_id")
+    matches = lookup_join(
+        documents.withColumn("_lowered", F.lower(value)), queries, "_lowered", "inner", spread_by="doc_id"
+    )
     return matches.select("search_id", *documents.columns, (value == F.col("query_text")).alias("same_case"))
 
 
 def match_phrases(searches: DataFrame, documents: DataFrame, analysed_fields: list[Column]) -> DataFrame:
     """`search_id`, `doc_id` and `n_matches`: how often the query's tokens follow each other within one field."""
-    phrases = searches.select("search_id", tokens(F.col("query_text")).alias("phrase")).withColumn("term", F.get("phrase", 0))
+    phrases = searches.select("search_id", tokens(F.col("query_text")).alias("phrase")).withColumn(
+        "term", F.get("phrase", 0)
+    )
     longest = phrases.agg(F.max(F.array_size("phrase"))).first()[0] or 0
     starts = (
         documents.select("doc_id", F.explode(F.array(*analysed_fields)).alias("tokens"))
@@ -107,9 +113,13 @@ def rank_documents(searches: DataFrame, documents: DataFrame, analysed: Column,
     return best.select("search_id", "place", "doc_id", "score")
 
 
-def suggest_by_prefix(searches: DataFrame, documents: DataFrame, field: str, readings: Readings, limit: int) -> DataFrame:
+def suggest_by_prefix(
+    searches: DataFrame, documents: DataFrame, field: str, readings: Readings, limit: int
+) -> DataFrame:
     """The commonest values of `field` whose pinyin form starts with that of the query, with `place` and `n_docs`."""
-    typed = searches.where(F.col("query_text") != "").select("search_id", pinyin_form(F.col("query_text"), readings).alias("prefix"))
+    typed = searches.where(F.col("query_text") != "").select(
+        "search_id", pinyin_form(F.col("query_text"), readings).alias("prefix")
+    )
     longest = typed.agg(F.max(F.length("prefix"))).first()[0] or 0
     values = documents.where(F.col(field).isNotNull()).groupBy(field).agg(F.count("*").alias("n_docs"))
     prefixes = (
@@ -118,10 +128,14 @@ def suggest_by_prefix(searches: DataFrame, documents: DataFrame, field: str, rea
         .select(field, "n_docs", F.left("form", "length").alias("prefix"))
     )
     candidates = lookup_join(prefixes, typed, "prefix", "inner", spread_by=field)
-    return top_per_group(candidates, ["search_id"], [F.desc("n_docs"), field], limit).select("search_id", "place", field, "n_docs")
+    return top_per_group(candidates, ["search_id"], [F.desc("n_docs"), field], limit).select(
+        "search_id", "place", field, "n_docs"
+    )
 
 
-def count_facets(searches: DataFrame, documents: DataFrame, analysed: Column, facets: dict[str, Column], limit: int) -> DataFrame:
+def count_facets(
+    searches: DataFrame, documents: DataFrame, analysed: Column, facets: dict[str, Column], limit: int
+) -> DataFrame:
     """The commonest values per facet among the documents that have any term. A facet is an array of texts."""
     faceted = evaluate_once(documents, "_facets", F.array(*[F.array_distinct(values) for values in facets.values()]))
     counts = (
@@ -133,7 +147,9 @@ def count_facets(searches: DataFrame, documents: DataFrame, analysed: Column, fa
         .agg(F.count("*").alias("n_docs"))
     )
     best = top_per_group(counts, ["search_id", "facet_no"], [F.desc("n_docs"), "facet_value"], limit)
-    return best.select("search_id", F.get(F.lit(list(facets)), "facet_no").alias("facet"), "place", "facet_value", "n_docs")
+    return best.select(
+        "search_id", F.get(F.lit(list(facets)), "facet_no").alias("facet"), "place", "facet_value", "n_docs"
+    )
 
 
 def _join_on_any(queries: DataFrame, keys: Column, documents: DataFrame, doc_terms: Column) -> DataFrame:
@@ -143,6 +159,8 @@ def _join_on_any(queries: DataFrame, keys: Column, documents: DataFrame, doc_ter
     """
     keyed = queries.select("*", F.posexplode(keys).alias("_index", "_term"))
     keyed = keyed.withColumn("_earlier_keys", F.slice(keys, 1, F.col("_index")))
-    exploded = evaluate_once(documents, "_doc_terms", F.array_distinct(doc_terms)).withColumn("_term", F.explode("_doc_terms"))
+    exploded = evaluate_once(documents, "_doc_terms", F.array_distinct(doc_terms)).withColumn(
+        "_term", F.explode("_doc_terms")
+    )
     joined = lookup_join(exploded, keyed, "_term", "inner", spread_by="doc_id")
     return joined.where(~F.arrays_overlap("_earlier_keys", "_doc_terms")).drop("_term", "_index", "_earlier_keys")

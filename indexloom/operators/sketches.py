@@ -19,8 +19,12 @@ def estimate_cardinalities(rows: DataFrame, fields: dict[str, Column]) -> DataFr
     """`field_name`, exact `n_values` and estimated `n_distinct` for named arrays of texts. Nulls do not count."""
     lists = rows.select(F.posexplode(F.array(*fields.values())).alias("field_no", "values"))
     values = lists.select("field_no", F.explode("values").alias("value")).dropna()
-    sketches = values.groupBy("field_no", _merge_group()).agg(F.count("*").alias("n"), _distinct_sketch("value").alias("sketch"))
-    every_field = rows.sparkSession.range(len(fields), numPartitions=1).select(F.col("id").cast("int").alias("field_no"), F.lit(0).alias("n"))
+    sketches = values.groupBy("field_no", _merge_group()).agg(
+        F.count("*").alias("n"), _distinct_sketch("value").alias("sketch")
+    )
+    every_field = rows.sparkSession.range(len(fields), numPartitions=1).select(
+        F.col("id").cast("int").alias("field_no"), F.lit(0).alias("n")
+    )
     return (
         sketches.unionByName(every_field, allowMissingColumns=True)
         .groupBy(F.get(F.lit(list(fields)), "field_no").alias("field_name"))
@@ -29,11 +33,13 @@ def estimate_cardinalities(rows: DataFrame, fields: dict[str, Column]) -> DataFr
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The non-null values whose estimated count `n` is at least `min_share` of `n_total`, the exact number of values."""
+    """The non-null values whose estimated count `n` is at least `min_share` of the exact `n_total`."""
     if min_share < 4 / _TRACKED_ITEMS:
         raise ValueError(f"shares below {4 / _TRACKED_ITEMS} drown in the error of the sketch")
     accumulate = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(_TRACKED_ITEMS))
-    sketches = rows.dropna(subset=[column]).groupBy(_merge_group()).agg(F.count("*").alias("n"), accumulate.alias("sketch"))
+    sketches = (
+        rows.dropna(subset=[column]).groupBy(_merge_group()).agg(F.count("*").alias("n"), accumulate.alias("sketch"))
+    )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_ITEMS))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
     # Without a grouping key, an empty partition yields a sketch of no type, which Spark cannot merge.
@@ -62,7 +68,10 @@ def estimate_daily_reach(rows: DataFrame, column: str) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(first_day, Window.currentRow)))
 
     return daily.select(
-        "day", F.hll_sketch_estimate("sketch").alias("n_day"), since(-6).alias("n_week"), since(Window.unboundedPreceding).alias("n_so_far")
+        "day",
+        F.hll_sketch_estimate("sketch").alias("n_day"),
+        since(-6).alias("n_week"),
+        since(Window.unboundedPreceding).alias("n_so_far"),
     )
 
 

@@ -28,7 +28,9 @@ UNREADABLE_LINES = "unreadable_lines"
 UNDONE_CHANGES = "undone_changes"
 
 
-def sync_with_source(store: IndexStore, alias: str, source: DataFrame, version: Column, id_rule: Column | None = None) -> DataFrame:
+def sync_with_source(
+    store: IndexStore, alias: str, source: DataFrame, version: Column, id_rule: Column | None = None
+) -> DataFrame:
     """Repair an index without a rebuild, and return what was done to each document.
 
     Records that are new, or whose `version` is above the stored one, are written. Documents that
@@ -58,27 +60,35 @@ def reindex(store: IndexStore, alias: str, mapping: IndexMapping, suffix: str) -
     def judged(rows: DataFrame, read: IndexMapping) -> DataFrame:
         parsed = with_members(rows, "source_json", read.record)
         bad_field = first_bad_field(F.col("members"), parsed.schema["members"].dataType, changed)
-        return parsed.withColumn("reason", F.when(~F.col("is_object"), "malformed").otherwise(F.concat(F.lit("bad_value:"), bad_field)))
+        return parsed.withColumn(
+            "reason", F.when(~F.col("is_object"), "malformed").otherwise(F.concat(F.lit("bad_value:"), bad_field))
+        )
 
     accepted = judged(spread(documents, "doc_id"), mapping).where(F.col("reason").isNull())
     rejected = judged(documents, mapping.only(*[field.name for field in changed])).where(F.col("reason").isNotNull())
     with store.create(alias + suffix, mapping, current.buckets) as snapshot:
         together(
             store.spark,
-            lambda: write_documents(snapshot, accepted.select(*documents.columns, mapped_fields(accepted, "members", mapping))),
+            lambda: write_documents(
+                snapshot, accepted.select(*documents.columns, mapped_fields(accepted, "members", mapping))
+            ),
             lambda: snapshot.write(REJECTED_DOCUMENTS, rejected.select(*documents.columns, "reason")),
         )
     return store.publish(alias, snapshot.name)
 
 
-def restore_dump(store: IndexStore, path: str, mapping: IndexMapping, alias: str, suffix: str, buckets: int | None = None) -> Cutover:
+def restore_dump(
+    store: IndexStore, path: str, mapping: IndexMapping, alias: str, suffix: str, buckets: int | None = None
+) -> Cutover:
     """Load dump files into a new index with their ids and versions.
 
     Unreadable lines are set aside with their text. Where dumps overlap, the highest version wins.
     """
     lines = read_dump(store.spark, path, mapping.record)
     is_readable = F.col("record").isNotNull()
-    documents = lines.where(is_readable).select("doc_id", "version_ms", "source_json", mapped_fields(lines, "record", mapping))
+    documents = lines.where(is_readable).select(
+        "doc_id", "version_ms", "source_json", mapped_fields(lines, "record", mapping)
+    )
     with store.create(alias + suffix, mapping, buckets) as snapshot:
         written, _ = together(
             store.spark,
@@ -89,11 +99,15 @@ def restore_dump(store: IndexStore, path: str, mapping: IndexMapping, alias: str
         repeated = written.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
         if not repeated.isEmpty():
             copies = lookup_join(written, repeated, "doc_id", "left_semi", spread_by="version_ms")
-            write_documents(snapshot, top_per_group(copies, ["doc_id"], [F.desc("version_ms"), "source_json"], 1).drop("place"))
+            write_documents(
+                snapshot, top_per_group(copies, ["doc_id"], [F.desc("version_ms"), "source_json"], 1).drop("place")
+            )
     return store.publish(alias, snapshot.name)
 
 
-def roll_back(store: IndexStore, alias: str, moment: datetime, baseline: DataFrame, log: DataFrame, suffix: str) -> DataFrame:
+def roll_back(
+    store: IndexStore, alias: str, moment: datetime, baseline: DataFrame, log: DataFrame, suffix: str
+) -> DataFrame:
     """Publish the index as it stood at `moment`, and return what that undoes.
 
     The state is rebuilt from `baseline`, the documents at the start of `log`, and the changes that

@@ -2,7 +2,9 @@
 
 from indexloom.queries.listings_sql import DOCUMENTS, READINGS, pinyin_form, tokens, typed
 
-_FEEDS = [(name, name) for name in ("item_name", "title", "summary", "brand")] + [("all_text", "title"), ("all_text", "summary")]
+_FEEDS = [(name, name) for name in ("item_name", "title", "summary", "brand")] + [
+    ("all_text", "title"), ("all_text", "summary")
+]
 _OCCURRENCES = " UNION ALL ".join(
     f"SELECT doc_id, '{field}' AS field_name, unnest({tokens(text)}) AS token FROM documents" for field, text in _FEEDS
 )
@@ -24,12 +26,15 @@ FROM (SELECT item_name, count(*) AS n FROM documents WHERE item_name IS NOT NULL
 
 VOCABULARY = f"""
 WITH {DOCUMENTS}
-SELECT field_name, token, count(DISTINCT doc_id) AS n_docs, count(*) AS n_occurrences FROM ({_OCCURRENCES}) GROUP BY ALL"""
+SELECT field_name, token, count(DISTINCT doc_id) AS n_docs, count(*) AS n_occurrences FROM ({_OCCURRENCES})
+GROUP BY ALL"""
 
 MONTHLY_STOCK_AND_PRICES = f"""
 WITH {DOCUMENTS}, listings AS (
-    SELECT category, {typed("listed")} AS listed, {typed("stock")} AS stock, {typed("price")} AS price FROM documents WHERE active = 'true'
+    SELECT category, {typed("listed")} AS listed, {typed("stock")} AS stock, {typed("price")} AS price FROM documents
+    WHERE active = 'true'
 )
-SELECT date_trunc('month', listed)::DATE AS listed_month, category, count(*) AS n_docs, sum(stock)::BIGINT AS total_stock,
+SELECT date_trunc('month', listed)::DATE AS listed_month, category, count(*) AS n_docs,
+       sum(stock)::BIGINT AS total_stock,
        min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
 FROM listings WHERE listed IS NOT NULL GROUP BY ALL"""

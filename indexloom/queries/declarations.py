@@ -18,6 +18,13 @@ def compile_mappings(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     return mappings.select("type_id", "path", "field_id", "mapped_type", "analyzer", "copy_to")
 
 
+def find_mapping_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The paths that an index's own, inherited or embedded fields define in contradictory ways."""
+    tables = Listings(spark, sf_dir)
+    mappings = declarations.flat_mappings(tables.table("record_types"), tables.table("field_specs"))
+    return declarations.conflicting_paths(mappings)
+
+
 def collect_inherited_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every type's own and inherited fields, subtype first, and its id field."""
     tables = Listings(spark, sf_dir)

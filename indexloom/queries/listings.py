@@ -11,7 +11,13 @@ from indexloom.operators.parsing import document_fields
 from indexloom.operators.skew import spread
 from indexloom.plans.documents import attach_index
 from indexloom.readings import Readings
-from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA, read_stream, table_path
+from indexloom.sources.tables import (
+    CHANGE_LOG_SCHEMA,
+    SEARCH_RESPONSES_SCHEMA,
+    SYNC_CALLS_SCHEMA,
+    read_stream,
+    table_path,
+)
 from indexloom.spec import Analyzer, Field, FieldType, IndexMapping
 from indexloom.storage.scratch import shared_folder, write_table
 from indexloom.storage.store import IndexStore, Kind
@@ -59,7 +65,11 @@ LISTING = IndexMapping(
             FieldType.OBJECT,
             fields=(
                 Field("shop_name", FieldType.TEXT, Analyzer.STANDARD),
-                Field("address", FieldType.OBJECT, fields=(Field("city", FieldType.TEXT, Analyzer.PINYIN_RAW), Field("zip"))),
+                Field(
+                    "address",
+                    FieldType.OBJECT,
+                    fields=(Field("city", FieldType.TEXT, Analyzer.PINYIN_RAW), Field("zip")),
+                ),
             ),
         ),
         Field("tags", FieldType.LIST),

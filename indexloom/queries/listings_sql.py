@@ -3,7 +3,9 @@
 They favour the plainest reading of each rule over speed, and share no method with the Spark code.
 """
 
-TEXT_COLUMNS = ["record_id", "item_name", "title", "summary", "brand", "category", "listed", "active", "stock", "rating", "price"]
+TEXT_COLUMNS = [
+    "record_id", "item_name", "title", "summary", "brand", "category", "listed", "active", "stock", "rating", "price"
+]
 TYPED_COLUMNS = ["listed", "active", "stock", "rating", "price"]
 
 # RE2 cannot intersect classes, so word characters are what is left of all other categories.
@@ -65,12 +67,21 @@ def is_malformed(body: str) -> str:
     """For the result of `json_object`."""
 
     def misfits(path: str, sql_type: str) -> str:
-        is_whole = f"json_type({body}, '{path}') IN ('BIGINT', 'UBIGINT') AND TRY_CAST({body} ->> '{path}' AS {sql_type}) IS NOT NULL"
-        return f"(({body} ->> '{path}') IS NOT NULL AND NOT ({is_whole}))"
+        is_whole = f"json_type({body}, '{path}') IN ('BIGINT', 'UBIGINT')"
+        is_in_range = f"TRY_CAST({body} ->> '{path}' AS {sql_type}) IS NOT NULL"
+        return f"(({body} ->> '{path}') IS NOT NULL AND NOT ({is_whole} AND {is_in_range}))"
 
     shapes = {"$.shop": "OBJECT", "$.shop.address": "OBJECT", "$.tags": "ARRAY", "$.variants": "ARRAY"}
-    misshapen = [f"coalesce(json_type({body}, '{path}'), 'NULL') NOT IN ('NULL', '{shape}')" for path, shape in shapes.items()]
-    return "(" + " OR ".join([f"{body} IS NULL", misfits("$.sort_no", "INTEGER"), misfits("$.updated_at", "BIGINT"), *misshapen]) + ")"
+    misshapen = [
+        f"coalesce(json_type({body}, '{path}'), 'NULL') NOT IN ('NULL', '{shape}')" for path, shape in shapes.items()
+    ]
+    return (
+        "("
+        + " OR ".join(
+            [f"{body} IS NULL", misfits("$.sort_no", "INTEGER"), misfits("$.updated_at", "BIGINT"), *misshapen]
+        )
+        + ")"
+    )
 
 
 def members(body: str) -> str:
@@ -91,7 +102,7 @@ def winners(id_text: str = "record_id") -> str:
 
 
 def index_after(changes: str, stored: str = "index_docs") -> str:
-    """The documents after some usable changes: of the writes that no delete follows, the first with the highest version."""
+    """Per document, of the writes that no delete follows, the first with the highest version."""
     return f"""(
         SELECT doc_id, version_ms, seq, source_json FROM (
             SELECT doc_id, version_ms, NULL AS seq, source_json FROM {stored}
@@ -118,6 +129,7 @@ DOCUMENTS = f"""
 CHANGES = f"""
     changes AS (
         SELECT DISTINCT *, {doc_id("record_id")} AS doc_id FROM change_log
-        WHERE record_id IS NOT NULL AND (op = 'delete' OR op = 'index' AND version_ms IS NOT NULL AND payload IS NOT NULL)
+        WHERE record_id IS NOT NULL
+            AND (op = 'delete' OR op = 'index' AND version_ms IS NOT NULL AND payload IS NOT NULL)
     ),
     writes AS (SELECT * FROM changes WHERE op = 'index')"""

@@ -25,7 +25,9 @@ def sync_changed_records(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """Repair the index from the source's edit times, and tell what happened to each document."""
     listings = Listings(spark, sf_dir, out_dir)
     last_edit = F.coalesce(epoch_millis(F.col("updated_at")), F.lit(0))
-    return sync_with_source(listings.publish_live_index(listings.mapping), ALIAS, listings.table("source_records"), last_edit)
+    return sync_with_source(
+        listings.publish_live_index(listings.mapping), ALIAS, listings.table("source_records"), last_edit
+    )
 
 
 def reindex_changed_mapping(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +42,9 @@ def reindex_changed_mapping(spark: SparkSession, sf_dir: str, out_dir: str | Non
     return store.read(ALIAS).select("doc_id", "version_ms", "fields.sort_no", title_pinyin)
 
 
-def roll_back_index(spark: SparkSession, sf_dir: str, out_dir: str | None = None, moment: datetime = END_OF_FIRST_WEEK) -> DataFrame:
+def roll_back_index(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, moment: datetime = END_OF_FIRST_WEEK
+) -> DataFrame:
     """Take the up-to-date index back to a moment, and list what that undoes."""
     listings = Listings(spark, sf_dir, out_dir)
     store, log = listings.publish_live_index(), listings.table("change_log")

@@ -1,12 +1,24 @@
 """The results of `maintenance` in DuckDB's SQL."""
 
-from indexloom.queries.listings_sql import CHANGES, DOCUMENTS, READINGS, TEXT_COLUMNS, index_after, millis, spaced, tokens, transliterated, winners
+from indexloom.queries.listings_sql import (
+    CHANGES,
+    DOCUMENTS,
+    READINGS,
+    TEXT_COLUMNS,
+    index_after,
+    millis,
+    spaced,
+    tokens,
+    transliterated,
+    winners,
+)
 
 _DIFFERING = ", ".join(f"CASE WHEN w.{name} IS DISTINCT FROM d.{name} THEN '{name}' END" for name in TEXT_COLUMNS[1:])
 
 DRIFTED_DOCUMENTS = f"""
 WITH {winners()}, {DOCUMENTS}
-SELECT doc_id, CASE WHEN version_ms IS NULL THEN 'missing' WHEN pos IS NULL THEN 'orphan' ELSE 'changed' END AS status, pos, version_ms,
+SELECT doc_id, CASE WHEN version_ms IS NULL THEN 'missing' WHEN pos IS NULL THEN 'orphan' ELSE 'changed' END AS status,
+       pos, version_ms,
        CASE WHEN status = 'changed' THEN concat_ws(',', {_DIFFERING}) END AS changed_fields
 FROM winners w FULL JOIN documents d USING (doc_id) WHERE changed_fields IS DISTINCT FROM ''"""
 
@@ -23,13 +35,16 @@ FROM actions"""
 
 REMAPPED_DOCUMENTS = f"""
 WITH {DOCUMENTS}
-SELECT doc_id, version_ms, TRY_CAST(sort_no AS INTEGER) AS sort_no, {spaced(transliterated(tokens("title")))} AS title_pinyin
+SELECT doc_id, version_ms, TRY_CAST(sort_no AS INTEGER) AS sort_no,
+       {spaced(transliterated(tokens("title")))} AS title_pinyin
 FROM documents, {READINGS}
-WHERE body IS NOT NULL AND (sort_no IS NULL OR regexp_full_match(sort_no, '[+-]?[0-9]+') AND TRY_CAST(sort_no AS INTEGER) IS NOT NULL)"""
+WHERE body IS NOT NULL AND (sort_no IS NULL OR regexp_full_match(sort_no, '[+-]?[0-9]+')
+        AND TRY_CAST(sort_no AS INTEGER) IS NOT NULL)"""
 
 UNDONE_BY_ROLLBACK = f"""
 WITH {CHANGES}, first_week AS (FROM changes WHERE arrived_at < TIMESTAMP '2024-03-08 00:00:00')
-SELECT doc_id, CASE WHEN past.version_ms IS NULL THEN 'removed' WHEN now.version_ms IS NULL THEN 'revived' ELSE 'reverted' END AS effect,
+SELECT doc_id, CASE WHEN past.version_ms IS NULL THEN 'removed' WHEN now.version_ms IS NULL THEN 'revived'
+    ELSE 'reverted' END AS effect,
        now.version_ms AS current_version, past.version_ms AS restored_version
 FROM {index_after("changes")} now FULL JOIN {index_after("first_week")} past USING (doc_id)
 WHERE now.version_ms IS DISTINCT FROM past.version_ms OR now.source_json IS DISTINCT FROM past.source_json"""

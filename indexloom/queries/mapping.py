@@ -29,14 +29,20 @@ def map_copy_to(spark: SparkSession, sf_dir: str) -> DataFrame:
     sources = LISTING.copied_to("all_text")
     n_sources = sum(F.col(f"{name}.raw").isNotNull().cast("int") for name in sources)
     return _mapped(spark, sf_dir, *sources).select(
-        "pos", _spaced("all_text").alias("all_text"), F.array_size("all_text").alias("n_tokens"), n_sources.alias("n_sources")
+        "pos",
+        _spaced("all_text").alias("all_text"),
+        F.array_size("all_text").alias("n_tokens"),
+        n_sources.alias("n_sources"),
     )
 
 
 def map_text_named_analyzer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A brand as words, as one lower-cased value, and as it is."""
     return _mapped(spark, sf_dir, "brand").select(
-        "pos", _spaced("brand.main").alias("brand_tokens"), F.col("brand.text").alias("brand_text"), F.col("brand.raw").alias("brand_raw")
+        "pos",
+        _spaced("brand.main").alias("brand_tokens"),
+        F.col("brand.text").alias("brand_text"),
+        F.col("brand.raw").alias("brand_raw"),
     )
 
 
@@ -60,7 +66,11 @@ def map_scalars(spark: SparkSession, sf_dir: str) -> DataFrame:
     mapping = LISTING.only("active", "stock", "rating", "price")
     failures = bad_values(F.struct(*mapping.record.names), mapping.record, mapping.fields)
     bad_fields = F.concat_ws(",", *[F.when(is_bad, name) for name, is_bad in failures.items()])
-    source = Listings(spark, sf_dir).table("source_records").select("pos", *mapping.record.names, bad_fields.alias("bad_fields"))
+    source = (
+        Listings(spark, sf_dir)
+        .table("source_records")
+        .select("pos", *mapping.record.names, bad_fields.alias("bad_fields"))
+    )
     return apply_mapping(source, mapping)
 
 

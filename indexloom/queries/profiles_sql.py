@@ -22,10 +22,12 @@ TRUE_CARDINALITIES = " UNION ALL ".join(
 )
 
 TRUE_LOAD_PER_DOCUMENT = f"""
-SELECT {doc_id("record_id")} AS doc_id, count(*) AS n_changes FROM change_log WHERE record_id IS NOT NULL GROUP BY ALL"""
+SELECT {doc_id("record_id")} AS doc_id, count(*) AS n_changes FROM change_log WHERE record_id IS NOT NULL
+GROUP BY ALL"""
 
 TRUE_DAILY_LAGS = f"""
-WITH {CHANGES} SELECT arrived_at::DATE AS day, list_sort(list({millis("arrived_at")} - version_ms)) AS lags FROM writes GROUP BY ALL"""
+WITH {CHANGES} SELECT arrived_at::DATE AS day, list_sort(list({millis("arrived_at")} - version_ms)) AS lags FROM writes
+GROUP BY ALL"""
 
 TRUE_DAILY_REACH = f"""
 WITH {CHANGES}, touched AS (SELECT DISTINCT arrived_at::DATE AS day, record_id FROM changes)

@@ -1,10 +1,22 @@
 """The results of `rebuilds` in DuckDB's SQL."""
 
-from indexloom.queries.listings_sql import CHANGES, READINGS, TEXT_COLUMNS, TYPED_COLUMNS, doc_id, index_after, millis, pinyin_form, typed, winners
+from indexloom.queries.listings_sql import (
+    CHANGES,
+    READINGS,
+    TEXT_COLUMNS,
+    TYPED_COLUMNS,
+    doc_id,
+    index_after,
+    millis,
+    pinyin_form,
+    typed,
+    winners,
+)
 
 REBUILT_LISTINGS = f"""
 WITH {winners()}
-SELECT doc_id, pos, category, sort_no::VARCHAR AS sort_no, {", ".join(f"{typed(name)} AS {name}" for name in TYPED_COLUMNS)},
+SELECT doc_id, pos, category, sort_no::VARCHAR AS sort_no,
+       {", ".join(f"{typed(name)} AS {name}" for name in TYPED_COLUMNS)},
        lower(brand) AS brand_lower, {pinyin_form("item_name")} AS name_pinyin
 FROM winners, {READINGS}"""
 
@@ -15,6 +27,11 @@ SELECT r.pos, r.page, r.doc_id, w.pos AS winner_pos, CASE
     ELSE coalesce(r.rejection, 'superseded') END AS reason
 FROM records r LEFT JOIN winners w ON r.doc_id = w.doc_id WHERE r.pos IS DISTINCT FROM w.pos"""
 
+FAILURES_PER_RANGE = f"""
+SELECT floor(pos / 150000)::BIGINT AS range_no, reason, count(*) AS n_rows, count(DISTINCT page) AS n_pages,
+       min(pos) AS first_pos
+FROM ({LEFT_OUT_ROWS}) GROUP BY ALL"""
+
 DOCUMENTS_AROUND_A_STOP = f"""
 WITH {winners()}
 SELECT 'finished' AS stage, doc_id, pos FROM winners UNION ALL SELECT 'stopped', doc_id, NULL FROM index_docs"""
@@ -29,7 +46,8 @@ WITH {winners("(lookup_id || ':' || record_id)")}
 SELECT doc_id, pos, lookup_id, record_id, title FROM winners"""
 
 ORDER_DOCUMENTS = f"""
-SELECT o_orderkey::VARCHAR AS doc_id, {millis("o_orderdate")} AS order_ms, c_name AS customer_name, n_name AS nation_name,
+SELECT o_orderkey::VARCHAR AS doc_id, {millis("o_orderdate")} AS order_ms, c_name AS customer_name,
+       n_name AS nation_name,
        count(l_orderkey) AS n_lines,
        coalesce(string_agg(l_partkey, ',' ORDER BY l_linenumber NULLS LAST, l_partkey NULLS LAST), '') AS line_parts
 FROM orders LEFT JOIN customer ON o_custkey = c_custkey LEFT JOIN nation ON c_nationkey = n_nationkey
@@ -37,8 +55,10 @@ LEFT JOIN lineitem ON o_orderkey = l_orderkey
 GROUP BY o_orderkey, o_orderdate, c_name, n_name"""
 
 CUTOVERS = f"""
-SELECT index_name, kind_before, CASE WHEN kind_before <> 'absent' THEN (SELECT count(*) FROM index_docs) END AS docs_before,
-       index_name || '_v2' AS target_after, (SELECT count(DISTINCT {doc_id("record_id")}) FROM source_records) AS docs_after, retired
+SELECT index_name, kind_before,
+       CASE WHEN kind_before <> 'absent' THEN (SELECT count(*) FROM index_docs) END AS docs_before,
+       index_name || '_v2' AS target_after,
+       (SELECT count(DISTINCT {doc_id("record_id")}) FROM source_records) AS docs_after, retired
 FROM (VALUES ('fresh', 'absent', NULL), ('plain', 'index', 'plain'), ('aliased', 'alias', 'aliased_v1'))
     names(index_name, kind_before, retired)"""
 
@@ -66,12 +86,14 @@ WITH {winners()}
 SELECT page, doc_id, {_object(_LISTING, "pos")} AS source_json FROM records WHERE doc_id IS NOT NULL AND is_sent"""
 
 PAGE_MANIFEST = """
-SELECT floor(pos / 500)::BIGINT AS page, floor(pos / 150000)::BIGINT AS range_no, min(pos) AS first_pos, max(pos) AS last_pos,
+SELECT floor(pos / 500)::BIGINT AS page, floor(pos / 150000)::BIGINT AS range_no, min(pos) AS first_pos,
+       max(pos) AS last_pos,
        count(*) AS n_rows, count(*) FILTER (record_id IS NULL) AS n_null_ids, count(DISTINCT record_id) AS n_sent,
        count(record_id) - count(DISTINCT record_id) AS n_repeats
 FROM source_records GROUP BY ALL"""
 
 ID_TABLE = f"""
-SELECT record_id, strlen(record_id)::INTEGER AS n_bytes, strlen(record_id) > 512 AS hashed, {doc_id("record_id")} AS doc_id,
+SELECT record_id, strlen(record_id)::INTEGER AS n_bytes, strlen(record_id) > 512 AS hashed,
+       {doc_id("record_id")} AS doc_id,
        count(*) AS n_rows
 FROM source_records WHERE record_id IS NOT NULL GROUP BY record_id"""

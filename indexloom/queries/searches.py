@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.text import tokens, tokens_of_all
 from indexloom.operators import highlighting, search
+from indexloom.operators.hydration import hydrate_highlighted
 from indexloom.queries.listings import LISTING, Listings
+from indexloom.storage.scratch import materialize
 
 RESULTS_PER_SEARCH = 10
 
@@ -29,7 +31,9 @@ def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_exact_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents of each saved brand, in whatever case."""
     listings = Listings(spark, sf_dir)
-    return search.match_whole_value(listings.searches("brand"), listings.documents("brand").drop("version_ms"), F.col("brand"))
+    return search.match_whole_value(
+        listings.searches("brand"), listings.documents("brand").drop("version_ms"), F.col("brand")
+    )
 
 
 def search_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,7 +47,9 @@ def suggest_by_pinyin_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The commonest names whose reading starts with what was typed."""
     listings = Listings(spark, sf_dir)
     names = listings.documents("item_name")
-    return search.suggest_by_prefix(listings.searches("prefix"), names, "item_name", listings.readings, RESULTS_PER_SEARCH)
+    return search.suggest_by_prefix(
+        listings.searches("prefix"), names, "item_name", listings.readings, RESULTS_PER_SEARCH
+    )
 
 
 def search_and_highlight(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,5 +78,18 @@ def highlight_best_fragments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return highlighting.best_fragments(listings.searches("text"), listings.documents("summary"), "summary")
 
 
+def search_result_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first page of each text search: the best listings, with the best marked passage for their summary."""
+    listings = Listings(spark, sf_dir)
+    ranking = materialize(search_ranked_text(spark, sf_dir))
+    responses = highlighting.as_responses(listings.searches("text"), ranking, listings.table("index_docs"), "summary")
+    return hydrate_highlighted(responses, LISTING.record).records.select(
+        F.col("response_id").alias("search_id"),
+        F.col("hit_no").alias("place"),
+        "doc_id",
+        *[f"record.{name}" for name in ("item_name", "title", "summary", "price")],
+    )
+
+
 def _catch_all() -> Column:
     return tokens_of_all(*map(F.col, _CATCH_ALL_SOURCES))

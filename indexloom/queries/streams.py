@@ -35,28 +35,36 @@ def stream_facet_counts(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """Documents per category, as published with the last batch of the change stream."""
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index()
-    index.stream_changes(store, ALIAS, listings.stream("change_log"), _until_done(listings), count_by="category").awaitTermination()
+    index.stream_changes(
+        store, ALIAS, listings.stream("change_log"), _until_done(listings), count_by="category"
+    ).awaitTermination()
     return store.read(ALIAS, index.FACET_COUNTS)
 
 
 def stream_late_changes(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per hour, the writes that came late and those that lost to a version before them."""
     listings = Listings(spark, sf_dir, out_dir)
-    monitors.watch_late_writes(listings.store, "monitor", listings.stream("change_log"), _until_done(listings)).awaitTermination()
+    monitors.watch_late_writes(
+        listings.store, "monitor", listings.stream("change_log"), _until_done(listings)
+    ).awaitTermination()
     return listings.store.read("monitor", monitors.LATE_WRITES)
 
 
 def stream_refresh_intervals(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each one-second refresh made visible."""
     listings = Listings(spark, sf_dir, out_dir)
-    monitors.watch_refreshes(listings.store, "monitor", listings.stream("change_log"), _until_done(listings)).awaitTermination()
+    monitors.watch_refreshes(
+        listings.store, "monitor", listings.stream("change_log"), _until_done(listings)
+    ).awaitTermination()
     return listings.store.read("monitor", monitors.REFRESHES)
 
 
 def stream_validate_payloads(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The verdict on each streamed document, with its typed values if it passed."""
     listings = Listings(spark, sf_dir, out_dir)
-    records.validate_payloads(listings.store, "checked", listings.stream("change_log"), LISTING, _until_done(listings)).awaitTermination()
+    records.validate_payloads(
+        listings.store, "checked", listings.stream("change_log"), LISTING, _until_done(listings)
+    ).awaitTermination()
     checked = listings.store.resolve("checked")
     verdicts = checked.read(records.ACCEPTED).unionByName(checked.read(records.QUARANTINED), allowMissingColumns=True)
     return verdicts.select("seq", "doc_id", "status", "listed", "active", "stock", "price")

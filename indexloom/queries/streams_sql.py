@@ -1,37 +1,56 @@
 """The final results of `streams` in DuckDB's SQL. Those that equal a batch job's are in `syncing_sql`."""
 
 from indexloom.queries.hits_sql import JUDGED_HITS, overlaid
-from indexloom.queries.listings_sql import CHANGES, FIRST_BAD_VALUE, index_after, is_malformed, json_object, members, millis, typed
+from indexloom.queries.listings_sql import (
+    CHANGES,
+    FIRST_BAD_VALUE,
+    index_after,
+    is_malformed,
+    json_object,
+    members,
+    millis,
+    typed,
+)
 
 NEWEST_WRITES = f"WITH {CHANGES} SELECT * FROM {index_after('writes', '(FROM index_docs LIMIT 0)')}"
 
 DOCUMENTS_PER_CATEGORY = f"""
 WITH {CHANGES}
-SELECT {json_object("source_json")} ->> '$.category' AS category, count(*) AS n_docs FROM {index_after("changes")} GROUP BY ALL"""
+SELECT {json_object("source_json")} ->> '$.category' AS category, count(*) AS n_docs FROM {index_after("changes")}
+GROUP BY ALL"""
 
 LATE_WRITES_PER_HOUR = f"""
 WITH {CHANGES}, judged AS (
     SELECT date_trunc('hour', arrived_at) AS hour_start, {millis("arrived_at")} - version_ms > 1000 AS is_late,
-           EXISTS (SELECT 1 FROM writes e WHERE e.record_id = w.record_id AND e.seq < w.seq AND e.version_ms >= w.version_ms) AS is_overtaken
+           EXISTS (SELECT 1 FROM writes e
+               WHERE e.record_id = w.record_id AND e.seq < w.seq AND e.version_ms >= w.version_ms) AS is_overtaken
     FROM writes w
 )
-SELECT hour_start, count(*) AS n_changes, count(*) FILTER (is_late) AS n_late, count(*) FILTER (is_overtaken) AS n_overtaken,
+SELECT hour_start, count(*) AS n_changes, count(*) FILTER (is_late) AS n_late,
+       count(*) FILTER (is_overtaken) AS n_overtaken,
        count(*) FILTER (is_late AND NOT is_overtaken) AS n_late_kept
 FROM judged GROUP BY ALL"""
 
 REFRESHES = f"""
 WITH {CHANGES}
-SELECT visible_at, sum(n)::BIGINT AS n_changes, count(*) AS n_docs, count(*) FILTER (last_op = 'delete') AS n_deleted FROM (
-    SELECT date_trunc('second', arrived_at) + INTERVAL 1 SECOND AS visible_at, record_id, count(*) AS n, arg_max(op, seq) AS last_op
+SELECT visible_at, sum(n)::BIGINT AS n_changes, count(*) AS n_docs, count(*) FILTER (last_op = 'delete') AS n_deleted
+FROM (
+    SELECT date_trunc('second', arrived_at) + INTERVAL 1 SECOND AS visible_at, record_id, count(*) AS n,
+           arg_max(op, seq) AS last_op
     FROM changes GROUP BY ALL
 ) GROUP BY ALL"""
 
+_SHOWN = ["listed", "active", "stock", "price"]
+
 PAYLOAD_VERDICTS = f"""
-WITH {CHANGES}, parsed AS (SELECT seq, doc_id, body, {members("body")} FROM (SELECT *, {json_object("payload")} AS body FROM writes))
+WITH {CHANGES}, parsed AS (SELECT seq, doc_id, body, {members("body")}
+    FROM (SELECT *, {json_object("payload")} AS body FROM writes))
 SELECT seq, doc_id, status,
-       {", ".join(f"CASE WHEN status = 'ok' THEN {typed(name)} END AS {name}" for name in ("listed", "active", "stock", "price"))}
-FROM (SELECT *, CASE WHEN {is_malformed("body")} THEN 'malformed' ELSE coalesce({FIRST_BAD_VALUE}, 'ok') END AS status FROM parsed)"""
+       {", ".join(f"CASE WHEN status = 'ok' THEN {typed(name)} END AS {name}" for name in _SHOWN)}
+FROM (SELECT *, CASE WHEN {is_malformed("body")} THEN 'malformed' ELSE coalesce({FIRST_BAD_VALUE}, 'ok') END AS status
+    FROM parsed)"""
 
 STREAMED_RECORDS = f"""
 WITH {JUDGED_HITS}
-SELECT response_id, hit_no, searched_at, doc_id, {overlaid("item_name", "title")} FROM judged WHERE NOT is_malformed AND failing_field IS NULL"""
+SELECT response_id, hit_no, searched_at, doc_id, {overlaid("item_name", "title")} FROM judged
+WHERE NOT is_malformed AND failing_field IS NULL"""

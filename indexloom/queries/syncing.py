@@ -72,13 +72,17 @@ def apply_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 def change_outcome_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """What the index did with each change, and which version it held before."""
     listings = Listings(spark, sf_dir, out_dir)
-    return listings.save("change_outcomes", replay.change_outcomes(listings.table("change_log"), listings.table("index_docs")))
+    return listings.save(
+        "change_outcomes", replay.change_outcomes(listings.table("change_log"), listings.table("index_docs"))
+    )
 
 
 def document_history(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every version of every document, and the time during which it stood."""
     listings = Listings(spark, sf_dir, out_dir)
-    return listings.save("document_history", replay.document_history(listings.table("change_log"), listings.table("index_docs")))
+    return listings.save(
+        "document_history", replay.document_history(listings.table("change_log"), listings.table("index_docs"))
+    )
 
 
 def compact_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,9 @@ _CALLS = f"""
             WHERE record_id IS NOT NULL AND {FIRST_BAD_VALUE} IS NULL
         ) USING (lookup_id) WHERE call_type = 'index'
     )"""
-_FIRST_OF_HIGHEST = "QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY version_ms DESC, call_id NULLS FIRST, pos) = 1"
+_FIRST_OF_HIGHEST = (
+    "QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY version_ms DESC, call_id NULLS FIRST, pos) = 1"
+)
 
 # Steps through the changes of every document, one at a time, as the index does.
 _REPLAY = f"""
@@ -36,13 +38,15 @@ _REPLAY = f"""
     outcomes AS (
         SELECT n.seq, s.version AS version_before, CASE
             WHEN n.op = 'delete' THEN CASE WHEN s.version IS NULL THEN 'not_found' ELSE 'deleted' END
-            WHEN s.version IS NULL THEN 'created' WHEN n.version_ms > s.version THEN 'updated' ELSE 'stale_version' END AS outcome
+            WHEN s.version IS NULL THEN 'created' WHEN n.version_ms > s.version THEN 'updated' ELSE 'stale_version' END
+                AS outcome
         FROM states s JOIN numbered n ON n.doc_id = s.doc_id AND n.step = s.step + 1
     )"""
 
 REQUESTED_RECORDS = """
 SELECT lookup_id, pos, record_id, title, pos IS NOT NULL AS found, n_calls FROM (
-    SELECT lookup_id, count(DISTINCT call_id) AS n_calls FROM sync_calls WHERE call_type = 'index' AND lookup_id IS NOT NULL GROUP BY ALL
+    SELECT lookup_id, count(DISTINCT call_id) AS n_calls FROM sync_calls
+    WHERE call_type = 'index' AND lookup_id IS NOT NULL GROUP BY ALL
 ) LEFT JOIN source_records USING (lookup_id)"""
 
 INDEX_AFTER_LOOKUPS = f"WITH {_CALLS} SELECT * FROM call_writes {_FIRST_OF_HIGHEST}"
@@ -52,10 +56,12 @@ WITH {_CALLS} SELECT * FROM index_docs ANTI JOIN (FROM removals WHERE call_type
 
 BATCH_OUTCOMES = f"""
 WITH {_CALLS}, elements AS (
-    SELECT *, doc_id IN (SELECT doc_id FROM index_docs) AND row_number() OVER (PARTITION BY doc_id ORDER BY call_id, place) = 1 AS removes
+    SELECT *, doc_id IN (SELECT doc_id FROM index_docs)
+        AND row_number() OVER (PARTITION BY doc_id ORDER BY call_id, place) = 1 AS removes
     FROM removals WHERE call_type = 'batch_delete'
 )
-SELECT call_id, count(place) AS n_ids, count(place) FILTER (doc_id IS NULL) AS n_null, count(*) FILTER (removes) AS n_deleted,
+SELECT call_id, count(place) AS n_ids, count(place) FILTER (doc_id IS NULL) AS n_null,
+       count(*) FILTER (removes) AS n_deleted,
        count(doc_id) FILTER (NOT removes) AS n_not_found
 FROM calls LEFT JOIN elements USING (call_id) WHERE calls.call_type = 'batch_delete' GROUP BY call_id"""
 
@@ -71,25 +77,30 @@ INDEX_AFTER_CHANGES = f"WITH {CHANGES} SELECT * FROM {index_after('changes')}"
 CHANGE_OUTCOMES = f"""
 WITH RECURSIVE {_REPLAY}
 SELECT seq, {doc_id("record_id")} AS doc_id, version_before,
-       coalesce(outcome, CASE WHEN record_id IS NULL THEN 'null_id' WHEN op = 'index' THEN 'incomplete' ELSE 'unknown_op' END) AS outcome
+       coalesce(outcome, CASE WHEN record_id IS NULL THEN 'null_id' WHEN op = 'index' THEN 'incomplete'
+               ELSE 'unknown_op' END) AS outcome
 FROM (SELECT DISTINCT * FROM change_log) LEFT JOIN outcomes USING (seq)"""
 
 DOCUMENT_HISTORY = f"""
 WITH RECURSIVE {_REPLAY}, effective AS (
-    SELECT doc_id, version_ms, seq, arrived_at, op FROM changes JOIN outcomes USING (seq) WHERE outcome IN ('created', 'updated', 'deleted')
+    SELECT doc_id, version_ms, seq, arrived_at, op FROM changes JOIN outcomes USING (seq)
+    WHERE outcome IN ('created', 'updated', 'deleted')
     UNION ALL SELECT doc_id, version_ms, NULL, NULL, 'index' FROM index_docs
 )
-SELECT doc_id, count(*) FILTER (op = 'index') OVER in_order AS state_no, version_ms, seq AS from_seq, arrived_at AS valid_from,
+SELECT doc_id, count(*) FILTER (op = 'index') OVER in_order AS state_no, version_ms, seq AS from_seq,
+       arrived_at AS valid_from,
        lead(seq) OVER in_order AS to_seq, lead(arrived_at) OVER in_order AS valid_to, lead(op) OVER in_order AS ended_by
 FROM effective WINDOW in_order AS (PARTITION BY doc_id ORDER BY seq NULLS FIRST) QUALIFY op = 'index'"""
 
 COMPACTED_LOG = f"""
 WITH {CHANGES}
-SELECT seq, doc_id, 'index' AS op, version_ms, source_json AS payload FROM {index_after("changes", "(FROM index_docs LIMIT 0)")}
+SELECT seq, doc_id, 'index' AS op, version_ms, source_json AS payload
+FROM {index_after("changes", "(FROM index_docs LIMIT 0)")}
 UNION ALL SELECT max(seq), doc_id, 'delete', NULL, NULL FROM changes WHERE op = 'delete' GROUP BY doc_id"""
 
 LOOKUP_GROUPS = """
-WITH RECURSIVE pairs AS (SELECT DISTINCT lookup_id, record_id FROM source_records WHERE lookup_id IS NOT NULL AND record_id IS NOT NULL),
+WITH RECURSIVE pairs AS (SELECT DISTINCT lookup_id, record_id FROM source_records
+    WHERE lookup_id IS NOT NULL AND record_id IS NOT NULL),
 links AS MATERIALIZED (SELECT DISTINCT a.lookup_id AS a, b.lookup_id AS b FROM pairs a JOIN pairs b USING (record_id)),
 reached(lookup_id, origin) AS (
     SELECT a, a FROM links GROUP BY a HAVING a = min(b)

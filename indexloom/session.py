@@ -8,7 +8,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site per expression doubles the time it takes to compile a mapping.
+    # A batch of a stream runs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site per expression slows down the compiling of a mapping.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

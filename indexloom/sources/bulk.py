@@ -46,7 +46,9 @@ def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     """`index_name`, `doc_id`, `version_ms` and `source_json` of each request that `write_bulk_files` wrote."""
     # Cutting at the start of an action line keeps the two lines together while files are still split freely.
     requests = spark.read.text(f"{path}/requests", lineSep=f"\n{_ACTION_START}")
-    whole = F.when(F.col("value").startswith(_ACTION_START), F.col("value")).otherwise(F.concat(F.lit(_ACTION_START), "value"))
+    whole = F.when(F.col("value").startswith(_ACTION_START), F.col("value")).otherwise(
+        F.concat(F.lit(_ACTION_START), "value")
+    )
     lines = requests.select(F.split(whole, "\n").alias("lines"))
     parsed = lines.select(F.from_json(F.get("lines", 0), _ACTION_SCHEMA)["index"].alias("action"), "lines")
     return parsed.select(

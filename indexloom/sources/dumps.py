@@ -24,7 +24,9 @@ def read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A line in the usual layout keeps its document's exact text. In any other, the text is normalised.
     """
-    lines = evaluate_once(spread(spark.read.text(path).toDF("line"), "line"), "head", F.regexp_extract("line", _USUAL_HEAD, 0))
+    lines = evaluate_once(
+        spread(spark.read.text(path).toDF("line"), "line"), "head", F.regexp_extract("line", _USUAL_HEAD, 0)
+    )
     is_usual = (F.col("head") != "") & F.col("line").endswith("}}")
     envelope = F.when(is_usual, F.concat("head", F.lit("null}"))).otherwise(F.col("line"))
     lines = evaluate_once(lines, "envelope", text_members(envelope, ["_id", "_version", "_source"]))

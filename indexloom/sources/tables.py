@@ -7,9 +7,12 @@ from pyspark.sql.types import StructType
 
 from indexloom.storage.files import Folder
 
-CHANGE_LOG_SCHEMA = "seq bigint, arrived_at timestamp_ntz, op string, record_id string, version_ms bigint, payload string"
+CHANGE_LOG_SCHEMA = (
+    "seq bigint, arrived_at timestamp_ntz, op string, record_id string, version_ms bigint, payload string"
+)
 SYNC_CALLS_SCHEMA = (
-    "call_id bigint, called_at timestamp_ntz, call_type string, lookup_id bigint, record_id string, record_ids array<string>"
+    "call_id bigint, called_at timestamp_ntz, call_type string, "
+    "lookup_id bigint, record_id string, record_ids array<string>"
 )
 SEARCH_RESPONSES_SCHEMA = (
     "response_id bigint, searched_at timestamp_ntz, highlight_fields array<string>, "

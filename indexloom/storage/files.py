@@ -81,14 +81,16 @@ class Folder:
             _OWN_PATHS.update(map(self.uri_of, parts))
         return parts
 
-    def remove_own(self, path: str) -> bool:
-        """Remove something that this process has made. Anything else stays, and False is returned."""
+    def remove_own(self, path: str) -> None:
+        """Remove something that this process has made, and with its last part the whole. Anything else stays."""
         uri = self.uri_of(path)
         if uri not in _OWN_PATHS:
-            return False
+            return
         _OWN_PATHS.discard(uri)
         self._fs.delete(self._locate(path), True)
-        return True
+        parent = uri.rpartition("/")[0]
+        if parent in _OWN_PATHS and not self.names_in(parent):
+            self.remove_own(parent)
 
     def _locate(self, path: str):
         return self._path_class(self._root, path)

@@ -40,11 +40,13 @@ class Snapshot:
         self._root = root
 
     def read(self, table: str = DOCUMENTS, *, near: DataFrame | None = None) -> DataFrame:
-        """A table's rows. With `near`, at least those whose key occurs there, which keeps a large table out of a shuffle."""
+        """A table's rows. With `near`, at least those whose key occurs there, which shrinks a later shuffle."""
         return self.tables[table].read(self.spark, self._root, near)
 
     def paths(self) -> set[str]:
-        return {layer.path for table in self.tables.values() for layer in table.layers}
+        """The store's own folders that hold this snapshot. An attached table is not among them."""
+        layers = [layer for table in self.tables.values() for layer in table.layers]
+        return {layer.path for layer in layers if layer.path.startswith("data/")}
 
     def declare(self, table: str, schema: StructType, key: str | None = None) -> None:
         """Make sure that a table exists and has these columns. Rows written before hold null in new ones."""
@@ -55,7 +57,7 @@ class Snapshot:
     def attach(self, table: str, path: str) -> None:
         """Let an existing Parquet table be the newest layer of a declared table, without copying it."""
         folder = Folder(self.spark, path)
-        self.add_layer(table, Layer(folder.uri, folder.size_of()))
+        self._append(table, Layer(folder.uri, folder.size_of()))
 
     def write(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Add rows to a table and return them as stored.
@@ -65,23 +67,27 @@ class Snapshot:
         self.declare(table, rows.schema, key)
         stored = self.tables[table]
         layer = self._write_layer(table, rows, bucket_by=None if stored.layers else stored.key)
-        self.add_layer(table, layer)
+        self._append(table, layer)
         return self.spark.read.schema(rows.schema).parquet(self._root.uri_of(layer.path))
 
     def overwrite(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Replace all that a table holds."""
-        self.tables[table] = StoredTable(rows.schema.toNullable(), key, (self._write_layer(table, rows, bucket_by=key),))
+        layer = self._write_layer(table, rows, bucket_by=key)
+        self.tables[table] = StoredTable(rows.schema.toNullable(), key, (layer,))
 
     def stage(self, table: str, rows: DataFrame, by: str) -> Staged:
         """Write, in one job, a layer per value of the column `by`, to be added to later snapshots."""
         path = self._root.claim(f"data/{self.name}.{table}")
         rows.write.partitionBy(by).parquet(self._root.uri_of(path))
-        layers = {part.rpartition("=")[2]: Layer(part, self._root.size_of(part)) for part in self._root.claim_parts(path)}
-        return Staged(self.spark.read.schema(rows.schema).parquet(self._root.uri_of(path)), layers)
+        parts = self._root.claim_parts(path)
+        staged = self.spark.read.schema(rows.schema).parquet(self._root.uri_of(path))
+        if not parts:
+            self._root.remove_own(path)
+        return Staged(staged, {part.rpartition("=")[2]: Layer(part, self._root.size_of(part)) for part in parts})
 
-    def add_layer(self, table: str, layer: Layer) -> None:
-        stored = self.tables[table]
-        self.tables[table] = replace(stored, layers=(*stored.layers, layer))
+    def add_staged(self, table: str, layer: Layer) -> None:
+        self.written.add(layer.path)
+        self._append(table, layer)
 
     def fold_layers(self) -> None:
         for table, stored in list(self.tables.items()):
@@ -104,6 +110,10 @@ class Snapshot:
         snapshot.progress = dict(stored["progress"])
         return snapshot
 
+    def _append(self, table: str, layer: Layer) -> None:
+        stored = self.tables[table]
+        self.tables[table] = replace(stored, layers=(*stored.layers, layer))
+
     def _fold(self, table: str, count: int) -> None:
         if count < 2:
             return

@@ -47,7 +47,11 @@ class StoredTable:
         def scan(chosen: tuple[Layer, ...]) -> DataFrame:
             uris = [root.uri_of(layer.path) for layer in chosen]
             buckets = chosen[0].buckets if len(chosen) == 1 else None
-            rows = read_bucketed(spark, uris[0], schema, self.key, buckets) if buckets else spark.read.schema(schema).parquet(*uris)
+            rows = (
+                read_bucketed(spark, uris[0], schema, self.key, buckets)
+                if buckets
+                else spark.read.schema(schema).parquet(*uris)
+            )
             return rows if near is None else _narrow(rows, near.select(self.key), is_bucketed=bool(buckets))
 
         if not layers:

@@ -62,16 +62,22 @@ def stream_changes(
     """
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        delivery = record_delivery(snapshot, CHANGE_JOURNAL, batch.withColumn("doc_id", doc_id(F.col("record_id"))), "seq")
+        delivery = record_delivery(
+            snapshot, CHANGE_JOURNAL, batch.withColumn("doc_id", doc_id(F.col("record_id"))), "seq"
+        )
 
         def merge_documents() -> None:
             documents_before = snapshot.read()
             stored = stored_documents(snapshot, delivery.new, "seq")
-            written = write_documents(snapshot, edits(net_changes(delivery.in_context("doc_id")), stored, ties_by="seq"))
+            written = write_documents(
+                snapshot, edits(net_changes(delivery.in_context("doc_id")), stored, ties_by="seq")
+            )
             if count_by:
                 _move_facet_counts(snapshot, count_by, documents_before, written)
 
-        jobs = [merge_documents, lambda: snapshot.write(UNUSABLE_CHANGES, unusable_changes(delivery.new.drop("doc_id")))]
+        jobs = [
+            merge_documents, lambda: snapshot.write(UNUSABLE_CHANGES, unusable_changes(delivery.new.drop("doc_id")))
+        ]
         if count_changes:
             jobs.append(lambda: _add_change_counts(snapshot, usable_changes(delivery.new)))
         together(store.spark, *jobs)
@@ -89,11 +95,18 @@ def change_activity(store: IndexStore, alias: str) -> DataFrame:
     """For each document that a counting stream has changed: whether it is `present`, its version, and its counts."""
     snapshot = store.resolve(alias)
     activity = snapshot.read(CHANGE_COUNTS).join(snapshot.read().select("doc_id", "version_ms"), "doc_id", "left")
-    return activity.select("doc_id", F.col("version_ms").isNotNull().alias("present"), "version_ms", "n_changes", "last_seq")
+    return activity.select(
+        "doc_id", F.col("version_ms").isNotNull().alias("present"), "version_ms", "n_changes", "last_seq"
+    )
 
 
 def stream_calls(
-    store: IndexStore, alias: str, calls: DataFrame, source: DataFrame, options: StreamOptions, id_rule: Column | None = None
+    store: IndexStore,
+    alias: str,
+    calls: DataFrame,
+    source: DataFrame,
+    options: StreamOptions,
+    id_rule: Column | None = None,
 ) -> StreamingQuery:
     """Keep an index equal to the result of serving all delivered calls in `call_id` order."""
 
@@ -106,11 +119,15 @@ def stream_calls(
 
 def _add_change_counts(snapshot: Snapshot, changes: DataFrame) -> None:
     once_each = changes.select("doc_id", "seq").distinct()
-    added = once_each.select("doc_id", F.lit(1).alias("n_changes"), F.col("seq").alias("last_seq"), F.lit(True).alias("is_new"))
+    added = once_each.select(
+        "doc_id", F.lit(1).alias("n_changes"), F.col("seq").alias("last_seq"), F.lit(True).alias("is_new")
+    )
     totals = (
         added.unionByName(snapshot.read(CHANGE_COUNTS, near=changes), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.sum("n_changes").alias("n_changes"), F.max("last_seq").alias("last_seq"), F.max("is_new").alias("is_new"))
+        .agg(
+            F.sum("n_changes").alias("n_changes"), F.max("last_seq").alias("last_seq"), F.max("is_new").alias("is_new")
+        )
     )
     snapshot.write(CHANGE_COUNTS, totals.where("is_new").drop("is_new"))
 
@@ -119,7 +136,9 @@ def _move_facet_counts(snapshot: Snapshot, field: str, documents_before: DataFra
     """Count the replaced documents out and the written ones in. No other document is parsed."""
     leaving = _facet_values(documents_before.join(written.select("doc_id"), "doc_id", "left_semi"), field, -1)
     entering = _facet_values(written.where(~F.col(REMOVED)), field, 1)
-    snapshot.overwrite(FACET_COUNTS, _sum_by(snapshot.read(FACET_COUNTS).unionByName(leaving).unionByName(entering), field))
+    snapshot.overwrite(
+        FACET_COUNTS, _sum_by(snapshot.read(FACET_COUNTS).unionByName(leaving).unionByName(entering), field)
+    )
 
 
 def _facet_values(documents: DataFrame, field: str, weight: int) -> DataFrame:

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.storage.snapshot import Snapshot
+from indexloom.storage.store import IndexStore
+
+
+class JournalTooShortError(RuntimeError):
+    """A batch reaches back before what the journal still holds, so its effect cannot be told."""
 
 
 class Delivery(NamedTuple):
@@ -32,6 +37,8 @@ def record_delivery(snapshot: Snapshot, journal: str, batch: DataFrame, order: s
     mark = f"highest:{journal}"
     highest = snapshot.progress.get(mark)
     first, last = batch.agg(F.min(order), F.max(order)).first()
+    if first is not None and first < snapshot.progress.get(f"lowest:{journal}", first):
+        raise JournalTooShortError(f"{order} {first} arrived after {journal} was pruned beyond it")
     rows, precede = batch, None
     if first is not None and highest is not None and first <= highest:
         precede = snapshot.read(journal).where(F.col(order) >= first)
@@ -39,3 +46,11 @@ def record_delivery(snapshot: Snapshot, journal: str, batch: DataFrame, order: s
     if last is not None:
         snapshot.progress[mark] = last if highest is None else max(last, highest)
     return Delivery(snapshot.write(journal, rows), precede)
+
+
+def prune_journal(store: IndexStore, name: str, journal: str, order: str, keep_from: int) -> None:
+    """Forget the rows before `keep_from`, once the sender is sure never to deliver such rows again."""
+    with store.edit(name) as snapshot:
+        mark = f"lowest:{journal}"
+        snapshot.overwrite(journal, snapshot.read(journal).where(F.col(order) >= keep_from))
+        snapshot.progress[mark] = max(keep_from, snapshot.progress.get(mark, keep_from))

@@ -17,10 +17,14 @@ from indexloom.streaming.runner import StreamOptions, ensure_tables, start_into
 LATE_WRITES = "late_writes"
 REFRESHES = "refreshes"
 
-_LATE_WRITES_SCHEMA = "hour_start timestamp_ntz, n_changes bigint, n_late bigint, n_overtaken bigint, n_late_kept bigint"
+_LATE_WRITES_SCHEMA = (
+    "hour_start timestamp_ntz, n_changes bigint, n_late bigint, n_overtaken bigint, n_late_kept bigint"
+)
 _REFRESHES_SCHEMA = "visible_at timestamp_ntz, n_changes bigint, n_docs bigint, n_deleted bigint"
 _VERDICTS = "write_verdicts"
-_VERDICTS_SCHEMA = "seq bigint, record_id string, version_ms bigint, hour_start timestamp_ntz, is_late boolean, is_overtaken boolean"
+_VERDICTS_SCHEMA = (
+    "seq bigint, record_id string, version_ms bigint, hour_start timestamp_ntz, is_late boolean, is_overtaken boolean"
+)
 
 
 def watch_late_writes(store: IndexStore, name: str, log: DataFrame, options: StreamOptions) -> StreamingQuery:
@@ -56,7 +60,9 @@ def watch_refreshes(store: IndexStore, name: str, log: DataFrame, options: Strea
     """Tell in `REFRESHES` how many changes, documents and deletions each refresh makes visible."""
     interval_ms = options.refresh_interval_ms
     visible_at = F.timestamp_add("MILLISECOND", F.lit(interval_ms), interval_start(F.col("arrived_at"), interval_ms))
-    changes = usable_changes(log).select("seq", "record_id", is_delete().alias("is_delete"), visible_at.alias("visible_at"))
+    changes = usable_changes(log).select(
+        "seq", "record_id", is_delete().alias("is_delete"), visible_at.alias("visible_at")
+    )
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
         new = record_delivery(snapshot, "refresh_journal", batch.distinct(), "seq").new
@@ -68,7 +74,11 @@ def watch_refreshes(store: IndexStore, name: str, log: DataFrame, options: Strea
             affected.groupBy("visible_at", "record_id")
             .agg(F.count("*").alias("n"), ends_deleted.alias("ends_deleted"))
             .groupBy("visible_at")
-            .agg(F.sum("n").alias("n_changes"), F.count("*").alias("n_docs"), F.count_if("ends_deleted").alias("n_deleted"))
+            .agg(
+                F.sum("n").alias("n_changes"),
+                F.count("*").alias("n_docs"),
+                F.count_if("ends_deleted").alias("n_deleted"),
+            )
         )
         snapshot.write(REFRESHES, refreshes)
 

@@ -23,16 +23,20 @@ QUARANTINED = "quarantined"
 
 
 def check_payloads(writes: DataFrame, mapping: IndexMapping) -> DataFrame:
-    """Give each write a `status`: `ok`, with its typed fields, or `malformed` or `bad_value:<field>`, with its payload."""
+    """Give each write a `status`: `ok` with typed fields, or `malformed` or `bad_value:<field>` with its payload."""
     typed = mapping.only(*[field.name for field in mapping.fields if field.type in PARSERS])
-    status = F.when(F.col("record").isNull(), "malformed").otherwise(F.coalesce(rejection(mapping, F.col("record")), F.lit("ok")))
+    status = F.when(F.col("record").isNull(), "malformed").otherwise(
+        F.coalesce(rejection(mapping, F.col("record")), F.lit("ok"))
+    )
     judged = with_record(writes, "payload", mapping.record).withColumn("status", status)
     is_ok, fields = F.col("status") == "ok", mapped_fields(judged, "record", typed)
     values = [F.when(is_ok, fields[name]).alias(name) for name in typed.record.names]
     return judged.select("seq", "doc_id", "status", *values, F.when(~is_ok, F.col("payload")).alias("payload"))
 
 
-def validate_payloads(store: IndexStore, name: str, log: DataFrame, mapping: IndexMapping, options: StreamOptions) -> StreamingQuery:
+def validate_payloads(
+    store: IndexStore, name: str, log: DataFrame, mapping: IndexMapping, options: StreamOptions
+) -> StreamingQuery:
     """Append each write of a change stream, once, to `ACCEPTED` or to `QUARANTINED`.
 
     Payloads are checked before repeats are dropped, so only the few bad ones are ever shuffled.

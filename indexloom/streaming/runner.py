@@ -39,7 +39,11 @@ class StreamOptions:
 
 
 def start_into(
-    store: IndexStore, name: str, stream: DataFrame, options: StreamOptions, merge: Callable[[Snapshot, DataFrame], None]
+    store: IndexStore,
+    name: str,
+    stream: DataFrame,
+    options: StreamOptions,
+    merge: Callable[[Snapshot, DataFrame], None],
 ) -> StreamingQuery:
     """Let `merge` write each batch into the next snapshot of `name`.
 

@@ -14,8 +14,26 @@ import pyarrow.parquet as pq
 
 LONG_ID = "é" * 257
 RECORD_IDS = [None, "", "a", "A", "a ", "é" * 256, LONG_ID, *[f"r{number}" for number in range(25)], *["hot"] * 16]
-WORDS = ["ka'ro", "KA’RO", "3.14", "a..b", "x_1", "Tea", "tea", "cafe\N{COMBINING ACUTE ACCENT}", "中", "文", "行", "𠀀", "缺", "📦", "-"]
-READINGS = [("中", "zhong", None), ("文", "wen", []), ("行", "xing", ["hang", None]), ("𠀀", "wen", None), ("航", "hang", None)]
+WORDS = [
+    "ka'ro",
+    "KA’RO",
+    "3.14",
+    "a..b",
+    "x_1",
+    "Tea",
+    "tea",
+    "cafe\N{COMBINING ACUTE ACCENT}",
+    "中",
+    "文",
+    "行",
+    "𠀀",
+    "缺",
+    "📦",
+    "-",
+]
+READINGS = [
+    ("中", "zhong", None), ("文", "wen", []), ("行", "xing", ["hang", None]), ("𠀀", "wen", None), ("航", "hang", None)
+]
 TYPED_TEXTS = {
     "listed": (["2024-03-10 02:30:00", "2024-02-29", "-1", "20231108", None], ["2023-02-29", "2024-01-05\n", ""]),
     "active": (["true", "true", "false", None], ["TRUE", ""]),
@@ -23,8 +41,17 @@ TYPED_TEXTS = {
     "rating": (["4.5", "45e-1", "1e-60", None], ["1e39", ".5", "NaN"]),
     "price": (["9.50", "1E3", "-0.25", None], ["1e400", "5.", "1d"]),
 }
-BROKEN_DOCUMENTS = ["", "null", "[1,2]", '{"title":"cut', '{"title":"tea"} and more', "{'title':'tea'}", '{"title":"tea"}}']
-MISFITS = [{"sort_no": "n/a"}, {"sort_no": 2**31}, {"tags": "tea"}, {"shop": [1]}, {"variants": {"color": "red"}}, {"tags": '["a"]'}]
+BROKEN_DOCUMENTS = [
+    "", "null", "[1,2]", '{"title":"cut', '{"title":"tea"} and more', "{'title':'tea'}", '{"title":"tea"}}'
+]
+MISFITS = [
+    {"sort_no": "n/a"},
+    {"sort_no": 2**31},
+    {"tags": "tea"},
+    {"shop": [1]},
+    {"variants": {"color": "red"}},
+    {"tags": '["a"]'},
+]
 EXTRAS = [7, 2.5, "7", True, None, {"a": 1}, [], [None, [2]], [[], "s"], [{}]]
 START = datetime(2024, 3, 7, 23)
 
@@ -44,7 +71,8 @@ class _Inventor(random.Random):
         stored_ids = self.sample(sorted({hashed(value) for value in RECORD_IDS if value is not None}), 22) + ["orphan"]
         return {
             "source_records": [
-                self.listing() | {"pos": pos, "lookup_id": self.lookup_id()} for pos in self.sample(range(-600, 4000), 300)
+                self.listing() | {"pos": pos, "lookup_id": self.lookup_id()}
+                for pos in self.sample(range(-600, 4000), 300)
             ],
             "index_docs": [
                 {"doc_id": doc_id, "version_ms": self.version(), "source_json": self.document()}
@@ -54,7 +82,12 @@ class _Inventor(random.Random):
             "sync_calls": self.with_repeats([self.call(call_id) for call_id in self.sample(range(-50, 5000), 200)]),
             "search_responses": [self.response(response_id) for response_id in range(120)],
             "record_types": [
-                {"type_id": type_id, "type_name": "t", "parent_id": self.maybe(self.randrange(27)), "index_name": self.maybe(f"i{type_id}")}
+                {
+                    "type_id": type_id,
+                    "type_name": "t",
+                    "parent_id": self.maybe(self.randrange(27)),
+                    "index_name": self.maybe(f"i{type_id}"),
+                }
                 for type_id in range(25)
             ],
             "field_specs": [self.field_spec(field_id) for field_id in range(110)],
@@ -64,14 +97,24 @@ class _Inventor(random.Random):
                 for search_id, kind in enumerate(["text", "phrase", "pinyin", "prefix", "brand"] * 15)
             ],
             "nation": [{"n_nationkey": 1, "n_name": "N"}],
-            "customer": [{"c_custkey": key, "c_name": self.text(), "c_nationkey": self.maybe(key % 2)} for key in range(6)],
+            "customer": [
+                {"c_custkey": key, "c_name": self.text(), "c_nationkey": self.maybe(key % 2)} for key in range(6)
+            ],
             "orders": [
-                {"o_orderkey": key, "o_custkey": self.maybe(self.randrange(8)), "o_orderdate": self.maybe(self.old_moment())}
+                {
+                    "o_orderkey": key,
+                    "o_custkey": self.maybe(self.randrange(8)),
+                    "o_orderdate": self.maybe(self.old_moment()),
+                }
                 for key in range(-2, 30)
             ],
             "lineitem": self.with_repeats(
                 [
-                    {"l_orderkey": self.randrange(40), "l_linenumber": self.maybe(self.randrange(3)), "l_partkey": self.maybe(self.randrange(12))}
+                    {
+                        "l_orderkey": self.randrange(40),
+                        "l_linenumber": self.maybe(self.randrange(3)),
+                        "l_partkey": self.maybe(self.randrange(12)),
+                    }
                     for _ in range(100)
                 ]
             ),
@@ -87,16 +130,24 @@ class _Inventor(random.Random):
         return rows + self.sample(rows, len(rows) // 10) + rows[:1] * (len(rows) // 3)
 
     def text(self, most: int = 4) -> str | None:
-        return self.maybe("".join(self.choice(WORDS) + self.choice([" ", " ", "", ".", '\n"\\']) for _ in range(self.randrange(most + 1))))
+        return self.maybe(
+            "".join(
+                self.choice(WORDS) + self.choice([" ", " ", "", ".", '\n"\\']) for _ in range(self.randrange(most + 1))
+            )
+        )
 
     def query(self) -> str | None:
-        return self.choice([self.text(2), self.choice(WORDS), self.choice(["zhong wen", "HANG", "航", "we", "tea tea", ""])])
+        return self.choice(
+            [self.text(2), self.choice(WORDS), self.choice(["zhong wen", "HANG", "航", "we", "tea tea", ""])]
+        )
 
     def lookup_id(self) -> int | None:
         return self.choice([None, 1, 1, 1, *[self.randrange(120)] * 5])
 
     def moment(self) -> datetime:
-        return START + timedelta(hours=self.choice([0, 1, 51, 220]), microseconds=self.choice([0, 999, 1_000_000, 1_000_001, 2_500_000]))
+        return START + timedelta(
+            hours=self.choice([0, 1, 51, 220]), microseconds=self.choice([0, 999, 1_000_000, 1_000_001, 2_500_000])
+        )
 
     def old_moment(self) -> datetime:
         return self.choice([datetime(1969, 12, 31, 23, 59, 59, 999_500), self.moment()])
@@ -116,21 +167,33 @@ class _Inventor(random.Random):
             "sort_no": self.maybe(self.choice([-1, 9, 10])),
             "shop": self.maybe({"shop_name": self.text(), "address": self.maybe(address)}),
             "tags": self.some(lambda: self.choice(["", "a", "A", "a b"])),
-            "variants": self.some(lambda: {"color": self.maybe(self.choice(["red", "Red"])), "qty": self.maybe(self.choice([9, 10]))}),
+            "variants": self.some(
+                lambda: {"color": self.maybe(self.choice(["red", "Red"])), "qty": self.maybe(self.choice([9, 10]))}
+            ),
             "updated_at": self.maybe(self.old_moment()),
         }
 
     def document(self) -> str:
         if self.random() < 0.08:
             return self.choice(BROKEN_DOCUMENTS)
-        members = self.listing() | {"updated_at": self.maybe(self.version()), self.choice(["x", "X", "Title", ""]): self.choice(EXTRAS)}
+        members = self.listing() | {
+            "updated_at": self.maybe(self.version()), self.choice(["x", "X", "Title", ""]): self.choice(EXTRAS)
+        }
         members |= self.choice(MISFITS) if self.random() < 0.08 else {}
         return json.dumps(members, ensure_ascii=self.random() < 0.5, indent=self.choice([None, None, 1]))
 
     def change(self, seq: int) -> dict:
         op = self.choice(["index"] * 8 + ["delete", "delete", "INDEX", None])
         write = {"version_ms": self.maybe(self.version()), "payload": self.maybe(self.document())}
-        return {"seq": seq, "arrived_at": self.moment(), "op": op, "record_id": self.choice([*RECORD_IDS, hashed(LONG_ID)])} | write
+        return (
+            {
+                "seq": seq,
+                "arrived_at": self.moment(),
+                "op": op,
+                "record_id": self.choice([*RECORD_IDS, hashed(LONG_ID)]),
+            }
+            | write
+        )
 
     def call(self, call_id: int) -> dict:
         return {
@@ -151,7 +214,12 @@ class _Inventor(random.Random):
             return identity | {"source_json": self.document(), "highlight": self.maybe(highlight)}
 
         requested = self.some(lambda: self.choice(names))
-        return {"response_id": response_id, "searched_at": self.moment(), "highlight_fields": requested, "hits": self.some(hit)}
+        return {
+            "response_id": response_id,
+            "searched_at": self.moment(),
+            "highlight_fields": requested,
+            "hits": self.some(hit),
+        }
 
     def field_spec(self, field_id: int) -> dict:
         return {

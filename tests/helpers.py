@@ -40,7 +40,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def evaluate(spark: SparkSession, function, texts: Iterable[str | None]) -> list:
     """What a column function gives for each text."""
     frame = table(spark, "text string", [(text,) for text in texts])
-    return [row.asDict(recursive=True)["result"] for row in frame.select(function(frame.text).alias("result")).collect()]
+    return [
+        row.asDict(recursive=True)["result"] for row in frame.select(function(frame.text).alias("result")).collect()
+    ]
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -64,7 +64,11 @@ def annex_tokens(text: str) -> list[str]:
             or bridges(left, right, far_right)
             or (left, right) == ("Hebrew_Letter", "Single_Quote")
             or (left == right == "Regional_Indicator" and segments[-1] == previous)
-            or bool(regex.fullmatch(r"\p{Extended_Pictographic}.*\N{ZERO WIDTH JOINER}\p{Extended_Pictographic}", previous + unit[0]))
+            or bool(
+                regex.fullmatch(
+                    r"\p{Extended_Pictographic}.*\N{ZERO WIDTH JOINER}\p{Extended_Pictographic}", previous + unit[0]
+                )
+            )
         )
         segments[-1:] = [segments[-1] + unit] if joins else [segments[-1], unit]
     is_token = regex.compile(r"[\p{L}\p{Nd}\p{Extended_Pictographic}]|\p{Regional_Indicator}.*\p{Regional_Indicator}")
@@ -93,8 +97,13 @@ def test_unicode_tokens_keep_thai_runs_and_cut_long_words(spark):
 
 
 def test_the_segmentation_job_covers_every_text(spark, awkward_dir):
-    texts = connect(awkward_dir).sql("UNPIVOT (SELECT pos, item_name, title, summary, brand FROM source_records) ON * EXCLUDE pos")
-    expected = {(pos, name): (" ".join(annex_tokens(text)), annex_tokens(text) == simple_tokens(text)) for pos, name, text in texts.fetchall()}
+    texts = connect(awkward_dir).sql(
+        "UNPIVOT (SELECT pos, item_name, title, summary, brand FROM source_records) ON * EXCLUDE pos"
+    )
+    expected = {
+        (pos, name): (" ".join(annex_tokens(text)), annex_tokens(text) == simple_tokens(text))
+        for pos, name, text in texts.fetchall()
+    }
     found = analyze_full_segmentation(spark, awkward_dir).collect()
     assert {(row.pos, row.field_name): (row.tokens, row.same_as_simple) for row in found} == expected
 
@@ -124,6 +133,8 @@ def test_passages_lose_and_split_no_token(spark):
 def test_transliteration(spark):
     texts = ["中X 𠀀缺行", "", None]
     assert evaluate(spark, lambda text: pinyin_form(text, READINGS), texts) == ['zhongx q"\\缺xing', "", None]
-    assert evaluate(spark, lambda text: pinyin_tokens(tokens(text), READINGS), texts) == [["zhong", "x", 'q"\\', "缺", "xing"], [], None]
+    assert evaluate(spark, lambda text: pinyin_tokens(tokens(text), READINGS), texts) == [
+        ["zhong", "x", 'q"\\', "缺", "xing"], [], None
+    ]
     assert evaluate(spark, lambda text: sounds(text, READINGS), ["行", "行行"]) == [["xing", "hang"], ["行行"]]
     assert evaluate(spark, lambda text: pinyin_form(text, Readings({})), ["中"]) == ["中"]

@@ -6,7 +6,11 @@ from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SYNC_CALLS_SCHEMA
 from tests.helpers import rows_of, table
 from tests.model import EPOCH, SOURCE_SCHEMA
 
-MAPPING = {"record": "record_id string, stock string", "id_field": "record_id", "fields": [{"name": "stock", "type": "INTEGER"}]}
+MAPPING = {
+    "record": "record_id string, stock string",
+    "id_field": "record_id",
+    "fields": [{"name": "stock", "type": "INTEGER"}],
+}
 
 
 def test_the_life_of_an_index(spark, tmp_path, capsys):
@@ -23,12 +27,20 @@ def test_the_life_of_an_index(spark, tmp_path, capsys):
     source = saved("source", SOURCE_SCHEMA, [(0, 1, "a", "1"), (1, 2, "b", "2")])
     assert run("rebuild", "--source", source, *mapped, "--suffix", "_1", "--buckets", 2) == {"a": 1, "b": 2}
     assert run("delete", saved("ids", "record_id string", [("a",), ("b",)])) == {}
-    assert run("apply-calls", saved("calls", SYNC_CALLS_SCHEMA, [(1, EPOCH, "index", 1, None, None)]), "--source", source) == {"a": 1}
-    assert run("apply-changes", saved("log", CHANGE_LOG_SCHEMA, [(1, EPOCH, "index", "a", 1, '{"stock":3}')])) == {"a": 3}
+    assert run(
+        "apply-calls", saved("calls", SYNC_CALLS_SCHEMA, [(1, EPOCH, "index", 1, None, None)]), "--source", source
+    ) == {"a": 1}
+    assert run("apply-changes", saved("log", CHANGE_LOG_SCHEMA, [(1, EPOCH, "index", "a", 1, '{"stock":3}')])) == {
+        "a": 3
+    }
     inbox = saved("inbox", CHANGE_LOG_SCHEMA, [(2, EPOCH, "index", "a", 2, '{"stock":4}')])
     assert run("stream-changes", inbox, "--checkpoint", tmp_path / "progress", "--until-done") == {"a": 4}
     assert run("compact") == run("dump", tmp_path / "dump") == {"a": 4}
-    assert run("restore", tmp_path / "dump", *mapped, "--suffix", "_2") == run("reindex", *mapped, "--suffix", "_3") == {"a": 4}
+    assert (
+        run("restore", tmp_path / "dump", *mapped, "--suffix", "_2")
+        == run("reindex", *mapped, "--suffix", "_3")
+        == {"a": 4}
+    )
     run("status")
     status = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert (status["index"], status["leftovers"]) == ("stock_3", [])

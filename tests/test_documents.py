@@ -13,17 +13,34 @@ from tests.helpers import evaluate, physical_plan, rows_of, table
 
 NOT_ONE_OBJECT = [
     *(None, "", " ", "null", "5", '"name"', "[]", '[{"name":"x"}]', '{"name":"x"', '{"name":"x",}', "{'name':'x'}"),
-    *('{"name":"x"} more', '{"name":"x"}{}', '{"name":"x"},{}', '{"name":"x"}}', '{"name":"x"}]}', '{"name":NaN}', '{"name":"a\nb"}'),
+    *(
+        '{"name":"x"} more',
+        '{"name":"x"}{}',
+        '{"name":"x"},{}',
+        '{"name":"x"}}',
+        '{"name":"x"}]}',
+        '{"name":NaN}',
+        '{"name":"a\nb"}',
+    ),
 ]
 MISFITS = [
-    *('"n":"n/a"', '"n":2147483648', '"n":1.5', '"at":"soon"', '"at":9000000000000000000', '"tags":"a"', '"tags":{"name":"y"}'),
+    *(
+        '"n":"n/a"',
+        '"n":2147483648',
+        '"n":1.5',
+        '"at":"soon"',
+        '"at":9000000000000000000',
+        '"tags":"a"',
+        '"tags":{"name":"y"}',
+    ),
     *('"box":[1]', '"parts":[5,{"qty":1}]', '"parts":[{"qty":"many"}]', '"tags":"[\\"a\\"]"', '"box":"{\\"size\\":1}"'),
 ]
 
 
 @pytest.fixture
 def schema(spark):
-    return StructType.fromDDL("name string, n int, at timestamp_ntz, tags array<string>, box struct<size string>, parts array<struct<qty int>>")
+    plain = "name string, n int, at timestamp_ntz"
+    return StructType.fromDDL(f"{plain}, tags array<string>, box struct<size string>, parts array<struct<qty int>>")
 
 
 def lenient(spark, schema, texts):
@@ -40,7 +57,11 @@ def test_a_document_is_compact_sorted_and_without_null_fields(spark, schema):
 
 def test_moments_of_every_type_and_depth_make_the_trip_there_and_back(spark):
     moment = datetime(2024, 3, 10, 2, 30)
-    records = table(spark, "day date, zoned timestamp, log array<struct<at timestamp_ntz>>", [(date(1969, 1, 2), moment, [{"at": moment}, None]), (None,) * 3])
+    records = table(
+        spark,
+        "day date, zoned timestamp, log array<struct<at timestamp_ntz>>",
+        [(date(1969, 1, 2), moment, [{"at": moment}, None]), (None,) * 3],
+    )
     restored = records.select(from_document(to_document(F.struct("*"), records.schema), records.schema).alias("record"))
     assert rows_of(restored, "record.*") == rows_of(records)
 
@@ -61,7 +82,9 @@ def test_lenient_reading_keeps_the_neighbours_of_a_misfit(spark, schema):
     found = lenient(spark, schema, [f'{{{misfit},"name":"x"}}' for misfit in MISFITS])
     assert {fields["name"] for fields in found} == {"x"}
     assert not any("tags" in fields or "box" in fields for fields in found)
-    assert lenient(spark, schema, ['{"parts":[5,{"qty":1},"{\\"qty\\":2}"]}']) == [{"parts": [None, {"qty": "1"}, None]}]
+    assert lenient(spark, schema, ['{"parts":[5,{"qty":1},"{\\"qty\\":2}"]}']) == [
+        {"parts": [None, {"qty": "1"}, None]}
+    ]
 
 
 def test_lenient_reading_gives_numbers_as_written(spark, schema):
@@ -76,10 +99,23 @@ def test_a_filter_on_a_field_does_not_parse_the_document_again(spark, schema, sa
 
 def test_kinds_of_undeclared_fields(spark):
     kinds = {
-        '"7"': "text", '"true"': "text", '""': "text", '"\\\\"': "text", "7": "long", "-1" + "0" * 30: "long", "7.0": "float",
-        "1e2": "float", "1e999": "float", "[-1e999]": "float", "false": "boolean", "{}": "object", '[null,[[]],["x",1]]': "text",
+        '"7"': "text",
+        '"true"': "text",
+        '""': "text",
+        '"\\\\"': "text",
+        "7": "long",
+        "-1" + "0" * 30: "long",
+        "7.0": "float",
+        "1e2": "float",
+        "1e999": "float",
+        "[-1e999]": "float",
+        "false": "boolean",
+        "{}": "object",
+        '[null,[[]],["x",1]]': "text",
     }
     payloads = [f'{{"known":1,"k{number}":"earlier","k{number}": {value}}}' for number, value in enumerate(kinds)]
     payloads += ['{"gone":1,"gone":null,"empty":[[null]]}', '{"cut":1', "[1]"]
     found = dynamic_fields(table(spark, "seq bigint, payload string", enumerate(payloads)), ["known"])
-    assert dict(rows_of(found, "field_name", "inferred_type")) == {f"k{number}": kind for number, kind in enumerate(kinds.values())}
+    assert dict(rows_of(found, "field_name", "inferred_type")) == {
+        f"k{number}": kind for number, kind in enumerate(kinds.values())
+    }

@@ -25,7 +25,9 @@ def true_values(data_dir, statement):
 def test_cardinalities(spark, data_dir):
     found = {name: values for name, *values in rows_of(profiles.approx_field_cardinality(spark, data_dir))}
     truth = true_values(data_dir, profiles_sql.TRUE_CARDINALITIES)
-    assert found == {name: [n_values, pytest.approx(n_distinct, rel=0.05, abs=2)] for name, (n_values, n_distinct) in truth.items()}
+    assert found == {
+        name: [n_values, pytest.approx(n_distinct, rel=0.05, abs=2)] for name, (n_values, n_distinct) in truth.items()
+    }
 
 
 def test_hot_documents(spark, data_dir):
@@ -57,6 +59,10 @@ def test_bounds_hold_where_the_sketches_overflow(spark):
     number = F.col("id")
     value = F.when(number % 1000 < 5, "hot").when(number % 1000 < 9, "warm").otherwise(number.cast("string"))
     values = spark.range(1_000_000).select(value.alias("value"))
-    assert rows_of(frequent_values(values, "value", profiles.HOT_SHARE)) == [("hot", pytest.approx(5000, abs=1000), 1_000_000)]
+    assert rows_of(frequent_values(values, "value", profiles.HOT_SHARE)) == [
+        ("hot", pytest.approx(5000, abs=1000), 1_000_000)
+    ]
     fields = {"full": F.array("value"), "void": F.array(F.lit(None).cast("string"))}
-    assert rows_of(estimate_cardinalities(values, fields)) == [("full", 1_000_000, pytest.approx(991_002, rel=0.05)), ("void", 0, 0)]
+    assert rows_of(estimate_cardinalities(values, fields)) == [
+        ("full", 1_000_000, pytest.approx(991_002, rel=0.05)), ("void", 0, 0)
+    ]

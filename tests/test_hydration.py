@@ -6,9 +6,12 @@ from indexloom.functions.text import MARK_END, MARK_START
 from indexloom.operators.highlighting import as_highlights, best_fragments
 from indexloom.operators.hydration import hydrate, hydrate_highlighted
 from indexloom.queries.listings import LISTING, Listings
-from indexloom.queries.searches import highlight_best_fragments
+from indexloom.queries.listings_sql import DOCUMENTS, is_malformed
+from indexloom.queries.searches import highlight_best_fragments, search_result_pages
+from indexloom.queries.searches_sql import BEST_DOCUMENTS
 from indexloom.sources.tables import SEARCH_RESPONSES_SCHEMA
-from tests.helpers import physical_plan, rows_of, table
+from tests.comparing import connect
+from tests.helpers import in_order, physical_plan, rows_of, table
 from tests.model import EPOCH
 from tests.test_analyzers import simple_tokens
 
@@ -21,7 +24,11 @@ def responses(spark, requested, *hit_lists):
     def hits(entries):
         return entries and [entry and {"source_json": entry[0], "highlight": entry[1]} for entry in entries]
 
-    return table(spark, SEARCH_RESPONSES_SCHEMA, [(number, EPOCH, requested, hits(entries)) for number, entries in enumerate(hit_lists)])
+    return table(
+        spark,
+        SEARCH_RESPONSES_SCHEMA,
+        [(number, EPOCH, requested, hits(entries)) for number, entries in enumerate(hit_lists)],
+    )
 
 
 def test_one_bad_document_fails_its_response_or_the_job(spark):
@@ -41,16 +48,23 @@ def test_highlights_replace_requested_text_and_drop_only_their_own_hit(spark):
         {"title": []},
         {"sort_no": ["1"], "unknown": None},
     ]
-    given = responses(spark, [None, "title", "sort_no", "unknown"], [*[(TEA, highlight) for highlight in highlights], (CUT, None)])
+    given = responses(
+        spark, [None, "title", "sort_no", "unknown"], [*[(TEA, highlight) for highlight in highlights], (CUT, None)]
+    )
     records, failures = hydrate_highlighted(given, LISTING.record)
     assert rows_of(records, "hit_no", "record.title", "record.brand") == [(1, "first", "b"), (2, "tea", "b")]
-    assert rows_of(failures, "hit_no", "reason", "field_name") == [(3, "no_fragment", "title"), (4, "not_text", "sort_no"), (5, "malformed", None)]
+    assert rows_of(failures, "hit_no", "reason", "field_name") == [
+        (3, "no_fragment", "title"), (4, "not_text", "sort_no"), (5, "malformed", None)
+    ]
     assert "Exchange" not in physical_plan(records)
 
 
 def test_the_best_fragment_may_stand_at_the_very_end_of_a_long_text(spark):
     text = "Green leaves. " + "filler " * 20_000 + "tea tea tea tea. " + "filler " * 50 + "GREEN tea"
-    documents, searches = table(spark, "doc_id string, body string", [("d", text), ("e", None)]), table(spark, "search_id int, query_text string", [(1, "green tea")])
+    documents, searches = (
+        table(spark, "doc_id string, body string", [("d", text), ("e", None)]),
+        table(spark, "search_id int, query_text string", [(1, "green tea")]),
+    )
     fragments = best_fragments(searches, documents, "body", fragment_size=40, max_fragments=2)
     ((best, second),) = as_highlights(fragments, "body").select(F.col("highlight")["body"]).first()
     assert best.endswith(f"{MARK_START}GREEN{MARK_END} {MARK_START}tea{MARK_END}") and len(best) < 60
@@ -60,7 +74,10 @@ def test_the_best_fragment_may_stand_at_the_very_end_of_a_long_text(spark):
 def test_every_matching_summary_gets_marked_fragments_of_itself(spark, awkward_dir):
     listings = Listings(spark, awkward_dir)
     summaries = dict(rows_of(listings.documents("summary").dropna(), "doc_id", "summary"))
-    terms = {search_id: set(simple_tokens(text or "")) for search_id, text in rows_of(listings.searches("text"), "search_id", "query_text")}
+    terms = {
+        search_id: set(simple_tokens(text or ""))
+        for search_id, text in rows_of(listings.searches("text"), "search_id", "query_text")
+    }
     words = {doc_id: set(simple_tokens(summary)) for doc_id, summary in summaries.items()}
     found = highlight_best_fragments(spark, awkward_dir).collect()
     matching = {(search_id, doc_id) for search_id in terms for doc_id in words if terms[search_id] & words[doc_id]}
@@ -70,3 +87,13 @@ def test_every_matching_summary_gets_marked_fragments_of_itself(spark, awkward_d
         wanted = [token for token in simple_tokens(plain) if token in terms[row.search_id]]
         assert plain in summaries[row.doc_id] and row.fragment.count(MARK_START) == len(wanted)
         assert int(row.score) == len(set(wanted))
+
+
+def test_a_result_page_shows_the_readable_best_documents_with_their_best_fragment(spark, awkward_dir):
+    best = connect(awkward_dir).sql(f"""
+        WITH {DOCUMENTS} SELECT search_id, place, doc_id, title, summary
+        FROM ({BEST_DOCUMENTS}) JOIN documents USING (doc_id) WHERE NOT {is_malformed("body")}""")
+    fragments = highlight_best_fragments(spark, awkward_dir).where("place = 1").collect()
+    marked = {(row.search_id, row.doc_id): row.fragment for row in fragments}
+    expected = [(*row[:4], marked.get((row[0], row[2]), row[4])) for row in best.fetchall()]
+    assert rows_of(search_result_pages(spark, awkward_dir), *best.columns) == in_order(expected)

@@ -23,16 +23,24 @@ def test_held_out_categories_are_predicted_far_better_than_by_guessing(spark, sa
 def test_held_out_labels_do_not_influence_predictions(spark, sample_dir, tmp_path):
     relabelled = F.regexp_replace("source_json", '"category":"[^"]*"', '"category":"other"')
     documents = spark.read.parquet(f"{sample_dir}/index_docs.parquet")
-    altered = documents.withColumn("source_json", F.when(F.col("version_ms") % 5 == 0, relabelled).otherwise(F.col("source_json")))
+    altered = documents.withColumn(
+        "source_json", F.when(F.col("version_ms") % 5 == 0, relabelled).otherwise(F.col("source_json"))
+    )
     altered.repartition(3).write.parquet(str(tmp_path / "index_docs.parquet"))
-    before, after = (rows_of(learn_missing_category(spark, folder), "doc_id", "predicted") for folder in (sample_dir, str(tmp_path)))
+    before, after = (
+        rows_of(learn_missing_category(spark, folder), "doc_id", "predicted") for folder in (sample_dir, str(tmp_path))
+    )
     assert before == after
 
 
 @pytest.mark.usefixtures("either_plan")
 def test_unknown_and_empty_texts_get_the_commonest_label(spark):
-    examples = table(spark, "label string, terms array<string>", [("fruit", ["plum"])] * 30 + [("", ["saw"])] * 20 + [("mute", [])])
-    documents = table(spark, "doc_id string, terms array<string>", [("1", ["saw", "new"]), ("2", ["new"]), ("3", []), ("4", None)])
+    examples = table(
+        spark, "label string, terms array<string>", [("fruit", ["plum"])] * 30 + [("", ["saw"])] * 20 + [("mute", [])]
+    )
+    documents = table(
+        spark, "doc_id string, terms array<string>", [("1", ["saw", "new"]), ("2", ["new"]), ("3", []), ("4", None)]
+    )
 
     def predicted(training):
         model = TextClassifier.train(training, F.col("terms"), F.col("label"))
@@ -51,7 +59,11 @@ def test_readings_learnt_from_searches_hold_for_unseen_names(spark):
     chance = random.Random(6)
     training = table(spark, "name string", [(word,) for word in [*truth, "航人", "航人", None] * 5])
     words = [chance.choice(list(truth)) for _ in range(60)]
-    unseen = table(spark, "pos int, name string", [(pos, f"x{pos} {word}{chance.choice(['', '店'])}") for pos, word in enumerate(words)])
+    unseen = table(
+        spark,
+        "pos int, name string",
+        [(pos, f"x{pos} {word}{chance.choice(['', '店'])}") for pos, word in enumerate(words)],
+    )
     votes = learn_votes(training, F.col("name"), table(spark, "query_text string", zip(typed)), readings)
     chosen = choose_readings(unseen, "pos", F.col("name"), votes, readings)
     assert sorted(rows_of(chosen, "pos", "reading")) == [(pos, truth[word]) for pos, word in enumerate(words)]
@@ -60,5 +72,7 @@ def test_readings_learnt_from_searches_hold_for_unseen_names(spark):
 def test_every_ambiguous_character_gets_one_of_its_readings(spark, awkward_dir):
     names = connect(awkward_dir).sql("SELECT pos, item_name FROM source_records WHERE item_name IS NOT NULL").fetchall()
     chosen = learn_readings_in_context(spark, awkward_dir).collect()
-    assert sorted(row.pos for row in chosen) == sorted(pos for pos, name in names for character in name if character == "行")
+    assert sorted(row.pos for row in chosen) == sorted(
+        pos for pos, name in names for character in name if character == "行"
+    )
     assert {row.reading for row in chosen} <= {"xing", "hang"}

@@ -10,7 +10,9 @@ from tests.helpers import physical_plan, rows_of, table
 
 def test_a_field_without_a_type_is_a_keyword_and_undeclared_ones_pass(spark):
     people = table(spark, "name string, age int, height double", [("123", 0, 1.5)])
-    assert rows_of(apply_mapping(people, IndexMapping(people.schema, (Field("name"), Field("age"))))) == [("123", "0", 1.5)]
+    assert rows_of(apply_mapping(people, IndexMapping(people.schema, (Field("name"), Field("age"))))) == [
+        ("123", "0", 1.5)
+    ]
 
 
 def test_pinyin_needs_a_dictionary(spark):
@@ -20,7 +22,9 @@ def test_pinyin_needs_a_dictionary(spark):
 
 
 def test_text_is_copied_from_any_depth_also_into_a_declared_field(spark):
-    schema = "title string, author struct<name string>, parts array<struct<name string, notes array<struct<name string>>>>"
+    schema = (
+        "title string, author struct<name string>, parts array<struct<name string, notes array<struct<name string>>>>"
+    )
     parts = [{"name": "P q", "notes": [{"name": "N"}, None]}, None, {"name": None, "notes": None}]
     books = table(spark, schema, [("T", {"name": "A"}, parts), (None, None, None)])
     name = Field("name", FieldType.TEXT, copy_to="title")
@@ -37,7 +41,12 @@ def test_bad_values_are_found_in_typed_sources_and_inside_lists(spark):
     records = table(
         spark,
         "id int, big bigint, ratio double, parts array<struct<qty string>>",
-        [(1, 1, 1.0, [{"qty": "1"}, None]), (2, 2**31, 1.0, None), (3, 1, float("nan"), []), (4, None, None, [{"qty": "x"}])],
+        [
+            (1, 1, 1.0, [{"qty": "1"}, None]),
+            (2, 2**31, 1.0, None),
+            (3, 1, float("nan"), []),
+            (4, None, None, [{"qty": "x"}]),
+        ],
     )
     parts = Field("parts", FieldType.LIST, fields=(Field("qty", FieldType.INTEGER),))
     mapping = IndexMapping(records.schema, (Field("big", FieldType.INTEGER), Field("ratio", FieldType.FLOAT), parts))

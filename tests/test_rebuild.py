@@ -13,7 +13,16 @@ from indexloom.storage.store import IndexExistsError, Kind
 from tests.helpers import in_order, rows_of, table
 from tests.model import DOCUMENTS_SCHEMA, SOURCE_SCHEMA, STOCK, STORED
 
-ROWS = [(0, "a", "1"), (1, "a", "2"), (2, None, "3"), (3, "b", "bad"), (4, "b", "4"), (5, "c", "5"), (500, "a", "bad"), (4_000_000, "c", "10")]
+ROWS = [
+    (0, "a", "1"),
+    (1, "a", "2"),
+    (2, None, "3"),
+    (3, "b", "bad"),
+    (4, "b", "4"),
+    (5, "c", "5"),
+    (500, "a", "bad"),
+    (4_000_000, "c", "10"),
+]
 
 
 @pytest.fixture
@@ -65,7 +74,9 @@ def test_a_load_that_fails_while_writing_is_invisible_and_can_be_run_again(spark
     create_index(store, "stock", table(spark, DOCUMENTS_SCHEMA, STORED))
     text = F.col("id").cast("string")
     healthy = spark.range(1000).select(F.col("id").alias("pos"), text.alias("record_id"), text.alias("stock"))
-    failing = healthy.withColumn("stock", F.when(F.col("pos") == 999, F.raise_error("source lost")).otherwise(F.col("stock")))
+    failing = healthy.withColumn(
+        "stock", F.when(F.col("pos") == 999, F.raise_error("source lost")).otherwise(F.col("stock"))
+    )
     unchecked = replace(STOCK, fields=())
     with pytest.raises(PySparkException, match="source lost"):
         rebuild(store, failing, unchecked, "stock", "_2")
@@ -87,11 +98,15 @@ def test_a_resumed_rebuild_does_not_load_again(store, source):
 
 
 def test_a_second_repair_changes_nothing(spark, store, source):
-    create_index(store, "stock", table(spark, DOCUMENTS_SCHEMA, [("a", 5, "{}"), ("b", 5, "{}"), ("gone", 5, "{}")]), STOCK)
+    create_index(
+        store, "stock", table(spark, DOCUMENTS_SCHEMA, [("a", 5, "{}"), ("b", 5, "{}"), ("gone", 5, "{}")]), STOCK
+    )
     first = rows_of(sync_with_source(store, "stock", source, F.lit(6)), "doc_id", "action")
     assert first == [("a", "updated"), ("b", "kept"), ("c", "inserted"), ("gone", "deleted")]
     assert rows_of(sync_with_source(store, "stock", source, F.lit(6)), "action") == [("kept",)] * 3
-    assert rows_of(store.read("stock"), "doc_id", "version_ms", "fields.stock") == [("a", 6, 1), ("b", 5, None), ("c", 6, 10)]
+    assert rows_of(store.read("stock"), "doc_id", "version_ms", "fields.stock") == [
+        ("a", 6, 1), ("b", 5, None), ("c", 6, 10)
+    ]
 
 
 def test_reindexing_changes_the_order_and_sets_misfits_aside(spark, store, tmp_path):
@@ -109,4 +124,6 @@ def test_reindexing_changes_the_order_and_sets_misfits_aside(spark, store, tmp_p
     reindex(store, "stock", STOCK, "_typed")
     assert default_order() == ["9", "10"]
     assert rows_of(store.read("stock"), "doc_id", "version_ms", "source_json") == in_order(stored[:2])
-    assert rows_of(store.read("stock", REJECTED_DOCUMENTS), "doc_id", "reason") == [("cut", "malformed"), ("many", "bad_value:stock")]
+    assert rows_of(store.read("stock", REJECTED_DOCUMENTS), "doc_id", "reason") == [
+        ("cut", "malformed"), ("many", "bad_value:stock")
+    ]

@@ -15,7 +15,10 @@ from tests.helpers import in_order, physical_plan, rows_of, table
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 _CHANCE = random.Random(2)
-ROWS = [(number, _CHANCE.choice([7, None, _CHANCE.randrange(500)]), _CHANCE.choice([None, _CHANCE.randrange(10**6)])) for number in range(6000)]
+ROWS = [
+    (number, _CHANCE.choice([7, None, _CHANCE.randrange(500)]), _CHANCE.choice([None, _CHANCE.randrange(10**6)]))
+    for number in range(6000)
+]
 
 
 @pytest.fixture
@@ -25,8 +28,12 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    lookup = table(spark, "key bigint, name string", [(7, "hot"), (7, "again"), (None, "null"), (8, "cold"), (-1, "unused")])
-    assert rows_of(lookup_join(skewed, lookup, "key", how, spread_by="number")) == rows_of(skewed.join(lookup, "key", how))
+    lookup = table(
+        spark, "key bigint, name string", [(7, "hot"), (7, "again"), (None, "null"), (8, "cold"), (-1, "unused")]
+    )
+    assert rows_of(lookup_join(skewed, lookup, "key", how, spread_by="number")) == rows_of(
+        skewed.join(lookup, "key", how)
+    )
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):

@@ -24,7 +24,9 @@ def test_bulk_files_alternate_actions_and_documents_and_keep_pages_whole(spark,
     files = json_lines(tmp_path / "requests")
     for lines in files:
         assert [action["index"]["_id"] for action in lines[::2]] == [document["record_id"] for document in lines[1::2]]
-    assert sorted(version for lines in files for version in {action["index"]["version"] for action in lines[::2]}) == list(range(100, 106))
+    assert sorted(
+        version for lines in files for version in {action["index"]["version"] for action in lines[::2]}
+    ) == list(range(100, 106))
     assert [line["pos"] for lines in json_lines(tmp_path / "without_id") for line in lines] == [1]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
         found = rows_of(read_bulk_files(spark, str(tmp_path)), "index_name", "version_ms", "doc_id")
@@ -36,9 +38,13 @@ def test_a_dump_is_restored_exactly_and_overlaps_are_resolved(spark, store, tmp_
     # Corrupted on purpose, for the test.
     bad = [("cut", 1, '{"stock":"1"'), ("extra", 1, "{}}"), ("null", 1, "null"), ("sly", 1, '{},"_source":{}')]
     write_dump(table(spark, DOCUMENTS_SCHEMA, [*good, *bad, ("twice", 1, "{\n}")]), str(tmp_path / "dump"))
-    (tmp_path / "dump" / "other.json").write_text('{"_source": {"stock": "2"}, "_version": 2, "_id": "twice"}\n{"_source":{}}\n')
+    (tmp_path / "dump" / "other.json").write_text(
+        '{"_source": {"stock": "2"}, "_version": 2, "_id": "twice"}\n{"_source":{}}\n'
+    )
     restore_dump(store, str(tmp_path / "dump"), STOCK, "stock", "_1")
-    assert rows_of(store.read("stock"), "doc_id", "version_ms", "source_json") == in_order([*good, ("twice", 2, '{"stock":"2"}')])
+    assert rows_of(store.read("stock"), "doc_id", "version_ms", "source_json") == in_order(
+        [*good, ("twice", 2, '{"stock":"2"}')]
+    )
     assert store.read("stock", UNREADABLE_LINES).count() == len(bad) + 1
 
 
@@ -62,4 +68,6 @@ def test_each_index_gets_one_mapping_with_its_date_formats(spark, sample_dir, tm
     assert in_order((mapping["index_name"],) for mapping in mappings) == rows_of(indexed, "index_name")
     entries = [entry for mapping in mappings for entry in mapping["properties"]]
     assert len(entries) == n_paths
-    assert {entry["format"] for entry in entries if entry["type"] == "date"} == {"yyyy-MM-dd HH:mm:ss||yyyy-MM-dd||epoch_millis"}
+    assert {entry["format"] for entry in entries if entry["type"] == "date"} == {
+        "yyyy-MM-dd HH:mm:ss||yyyy-MM-dd||epoch_millis"
+    }

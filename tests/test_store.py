@@ -100,6 +100,13 @@ def test_data_that_this_run_did_not_write_is_retired_but_not_removed(spark, stor
     assert [Path(uri).name.split(".")[0] for uri in inherited.leftovers()] == ["attached"]
 
 
+def test_an_attached_table_is_never_removed_even_if_this_run_wrote_it(spark, store):
+    written = materialize(documents(spark, "a"))
+    attach_index(store, "attached", written.inputFiles()[0].rpartition("/")[0])
+    compact_index(store, "attached")
+    assert written.count() == 1
+
+
 def test_replaced_data_can_be_kept_for_running_readers(spark, tmp_path):
     store = IndexStore(spark, str(tmp_path), keep_replaced=1)
     for name in ("v1", "v2", "v3"):
@@ -119,7 +126,9 @@ def test_many_small_writes_read_like_a_dictionary_and_leave_few_layers(spark, st
         with store.edit("numbers") as snapshot:
             snapshot.write("values", table(spark, f"key int, value int, {REMOVED} boolean", batch).coalesce(1))
         expected |= {key: None if is_removed else value for key, value, is_removed in batch}
-        assert rows_of(store.read("numbers", "values")) == in_order(item for item in expected.items() if item[1] is not None)
+        assert rows_of(store.read("numbers", "values")) == in_order(
+            item for item in expected.items() if item[1] is not None
+        )
     assert len(store.resolve("numbers").tables["values"].layers) <= 5
     assert store.leftovers() == []
 
@@ -135,4 +144,8 @@ def test_a_bucketed_layer_is_not_shuffled_to_be_read(spark, store):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert materialize(spark.range(3)).inputFiles()[0].startswith(Path(shared_folder(spark).removeprefix("file:")).as_uri())
+    assert (
+        materialize(spark.range(3))
+        .inputFiles()[0]
+        .startswith(Path(shared_folder(spark).removeprefix("file:")).as_uri())
+    )

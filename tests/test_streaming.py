@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from indexloom.plans.changes import UNUSABLE_CHANGES
 from indexloom.plans.documents import create_index
@@ -17,11 +18,23 @@ from indexloom.queries.listings import LISTING
 from indexloom.queries.syncing import CALL_ORIGIN, CHANGE_ORIGIN
 from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA, read_stream
 from indexloom.streaming import index, monitors, records
+from indexloom.streaming.journal import prune_journal
 from indexloom.streaming.runner import StreamOptions
 from tests.awkward import hashed
 from tests.comparing import assert_matches_sql
 from tests.helpers import rows_of, table
-from tests.model import DOCUMENTS_SCHEMA, EPOCH, SOURCE_SCHEMA, STOCK, STORED, after_calls, after_changes, random_calls, random_log, usable
+from tests.model import (
+    DOCUMENTS_SCHEMA,
+    EPOCH,
+    SOURCE_SCHEMA,
+    STOCK,
+    STORED,
+    after_calls,
+    after_changes,
+    random_calls,
+    random_log,
+    usable,
+)
 
 
 class Feed:
@@ -72,11 +85,17 @@ def test_index_and_counts_are_right_after_every_batch_stop_and_crash(store, feed
     log = random_log(11, 100)
 
     def run_and_check(delivered: list[tuple], **options) -> None:
-        index.stream_changes(store, "live", feed.stream(), feed.options(**options), count_changes=True, count_by="stock").awaitTermination()
+        index.stream_changes(
+            store, "live", feed.stream(), feed.options(**options), count_changes=True, count_by="stock"
+        ).awaitTermination()
         expected = after_changes(STORED, delivered)
         assert rows_of(store.read("live"), *CHANGE_ORIGIN) == expected
-        assert dict(rows_of(store.read("live", index.FACET_COUNTS))) == Counter(json.loads(row[3])["stock"] for row in expected)
-        assert dict(rows_of(index.change_activity(store, "live"), "doc_id", "n_changes")) == Counter(hashed(row[3]) for row in usable(delivered))
+        assert dict(rows_of(store.read("live", index.FACET_COUNTS))) == Counter(
+            json.loads(row[3])["stock"] for row in expected
+        )
+        assert dict(rows_of(index.change_activity(store, "live"), "doc_id", "n_changes")) == Counter(
+            hashed(row[3]) for row in usable(delivered)
+        )
         assert store.read("live", UNUSABLE_CHANGES).count() == len(set(delivered)) - len(usable(delivered))
 
     for start in range(0, 120, 30):
@@ -98,6 +117,22 @@ def test_a_late_delete_brings_back_a_write_that_had_lost(store, feed):
     assert rows_of(store.read("live").where("doc_id = 'a'"), *CHANGE_ORIGIN) == [("a", 1, 3, "low")]
 
 
+@pytest.mark.usefixtures("live_index")
+def test_a_change_from_before_a_pruned_journal_stops_the_stream(store, feed):
+    def run():
+        index.stream_changes(store, "live", feed.stream(), feed.options()).awaitTermination()
+
+    feed.drop([(seq, EPOCH, "index", "a", seq, "{}") for seq in (10, 20)])
+    run()
+    prune_journal(store, "live", index.CHANGE_JOURNAL, "seq", keep_from=15)
+    assert rows_of(store.read("live", index.CHANGE_JOURNAL), "seq") == [(20,)]
+    feed.drop([(15, EPOCH, "delete", "a", None, None)])
+    feed.drop([(14, EPOCH, "delete", "a", None, None)])
+    with pytest.raises(StreamingQueryException, match="seq 14 arrived after"):
+        run()
+    assert rows_of(store.read("live").where("doc_id = 'a'"), "seq") == [(20,)]
+
+
 def test_a_running_stream_publishes_what_arrives(store, feed):
     writes = [change for change in random_log(12, 60) if change[2] != "delete"]
     query = index.stream_upserts(store, "fresh", feed.stream(), feed.options(until_done=False, refresh_interval_ms=100))
@@ -119,7 +154,9 @@ def test_a_new_checkpoint_is_not_mistaken_for_batches_already_done(store, feed,
     index.stream_changes(store, "live", feed.stream(), feed.options()).awaitTermination()
     feed.drop(log[20:])
     everything = read_stream(store.spark, str(tmp_path / "inbox"), CHANGE_LOG_SCHEMA)
-    index.stream_changes(store, "live", everything, StreamOptions(str(tmp_path / "other"), until_done=True)).awaitTermination()
+    index.stream_changes(
+        store, "live", everything, StreamOptions(str(tmp_path / "other"), until_done=True)
+    ).awaitTermination()
     assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, log)
 
 
@@ -129,7 +166,9 @@ def test_calls_in_any_order_of_delivery(spark, store, tmp_path):
     feed = Feed(spark, tmp_path, SYNC_CALLS_SCHEMA)
     for start in range(3):
         feed.drop(calls[start::3])
-    index.stream_calls(store, "live", feed.stream(), table(spark, SOURCE_SCHEMA, source), feed.options()).awaitTermination()
+    index.stream_calls(
+        store, "live", feed.stream(), table(spark, SOURCE_SCHEMA, source), feed.options()
+    ).awaitTermination()
     assert rows_of(store.read("live"), *CALL_ORIGIN) == after_calls(STORED, calls, source)
 
 
@@ -155,8 +194,12 @@ def test_each_payload_is_written_once(store, feed, awkward_dir):
         records.validate_payloads(store, "checked", feed.stream(), LISTING, feed.options()).awaitTermination()
         feed.forget_last_commit()
     verdicts = f"FROM ({streams_sql.PAYLOAD_VERDICTS})"
-    assert_matches_sql(store.read("checked", records.ACCEPTED).drop("rating"), f"{verdicts} WHERE status = 'ok'", awkward_dir)
-    set_aside = f"SELECT DISTINCT seq, doc_id, status, payload {verdicts} JOIN change_log USING (seq) WHERE status <> 'ok'"
+    assert_matches_sql(
+        store.read("checked", records.ACCEPTED).drop("rating"), f"{verdicts} WHERE status = 'ok'", awkward_dir
+    )
+    set_aside = (
+        f"SELECT DISTINCT seq, doc_id, status, payload {verdicts} JOIN change_log USING (seq) WHERE status <> 'ok'"
+    )
     assert_matches_sql(store.read("checked", records.QUARANTINED), set_aside, awkward_dir)
 
 
@@ -167,5 +210,13 @@ def test_each_hit_is_written_once(spark, tmp_path, awkward_dir):
         records.stream_hydration(feed.stream(), LISTING.record, path, feed.options()).awaitTermination()
         feed.forget_last_commit()
     hydrated, dropped = records.read_hydrated(spark, path, LISTING.record)
-    assert_matches_sql(hydrated.select("response_id", "hit_no", "record.title"), f"SELECT response_id, hit_no, title FROM ({streams_sql.STREAMED_RECORDS})", awkward_dir)
-    assert_matches_sql(dropped.select("response_id", "hit_no", "reason"), f"SELECT response_id, hit_no, reason FROM ({hits_sql.FAILING_HITS})", awkward_dir)
+    assert_matches_sql(
+        hydrated.select("response_id", "hit_no", "record.title"),
+        f"SELECT response_id, hit_no, title FROM ({streams_sql.STREAMED_RECORDS})",
+        awkward_dir,
+    )
+    assert_matches_sql(
+        dropped.select("response_id", "hit_no", "reason"),
+        f"SELECT response_id, hit_no, reason FROM ({hits_sql.FAILING_HITS})",
+        awkward_dir,
+    )

@@ -26,7 +26,9 @@ BAD = {
     parse_integer: ["2147483648", "1.0", "１２", "1\n", " 1", "1e2"],
     parse_float: ["1e39", "-1e39", "NaN", "4.5f", ".5", "5.", "0x1p3"],
     parse_double: ["1e400", "Infinity", "1,5", "1e"],
-    parse_date: ["2024-1-5", "2023-02-29", "0000-01-01", "2024-01-05 24:00:00", "2024-01-05T06:07:08", "1" * 14, "+5", "5\n"],
+    parse_date: [
+        "2024-1-5", "2023-02-29", "0000-01-01", "2024-01-05 24:00:00", "2024-01-05T06:07:08", "1" * 14, "+5", "5\n"
+    ],
 }
 
 
@@ -48,7 +50,9 @@ def test_an_id_is_hashed_by_its_bytes_not_its_characters(spark):
 
 def test_division_and_epochs_go_down_also_below_zero(spark):
     numbers = [-501, -500, -1, 0, 499, 2**63 - 1, -(2**63)]
-    assert evaluate(spark, lambda text: floor_div(text.cast("long"), 500), map(str, numbers)) == [n // 500 for n in numbers]
+    assert evaluate(spark, lambda text: floor_div(text.cast("long"), 500), map(str, numbers)) == [
+        n // 500 for n in numbers
+    ]
     moments = ["1969-12-31 23:59:59.9995", "2024-03-10 02:30:00.0019"]
     assert evaluate(spark, lambda text: epoch_millis(text.cast("timestamp_ntz")), moments) == [-1, 1_710_037_800_001]
     hours = evaluate(spark, lambda text: interval_start(text.cast("timestamp_ntz"), HOUR_MS), moments)
