@@ -29,7 +29,8 @@ def best_fragments(
     pieces = documents.select(
         "doc_id", F.posexplode(passages(F.col(field), fragment_size)).alias("passage_no", "passage")
     )
-    matches = match_any(searches, evaluate_once(pieces, "tokens", tokens(F.col("passage"))), F.col("tokens"))
+    analysed = evaluate_once(pieces, "tokens", tokens(F.col("passage")))
+    matches = match_any(searches, analysed, F.col("tokens"), unique_by=("doc_id", "passage_no"))
     n_terms = F.array_size(F.array_intersect("terms", "tokens"))
     n_marks = F.array_size(F.filter("tokens", lambda token: F.array_contains("terms", token)))
     scored = matches.withColumn("score", n_terms + 1 - n_terms / n_marks)

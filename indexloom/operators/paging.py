@@ -41,16 +41,18 @@ def left_out_rows(records: DataFrame, mapping: IndexMapping) -> DataFrame:
     """`pos`, `page`, `doc_id`, `reason` and `winner_pos` of each record that does not become a document."""
     rows = records.select("pos", page_of(F.col("pos")).alias("page"), "doc_id", rejection(mapping).alias("reason"))
     reason = F.when(F.col("doc_id").isNull(), "null_id").when(~is_first_in_page(), "duplicate_in_page")
-    judged = rows.withColumn("reason", reason.otherwise(F.col("reason")))
+    # With a key that cannot be null, Spark adds no filter to one side, and both read the same shuffle.
+    judged = rows.withColumns({"reason": reason.otherwise(F.col("reason")), "key": F.coalesce("doc_id", F.lit(""))})
     # An id that occurs once has won or has no winner, so only the repeated ones need looking up.
     contested = (
-        judged.groupBy("doc_id")
+        judged.groupBy("key")
         .agg(F.max(F.when(F.col("reason").isNull(), F.col("pos"))).alias("winner_pos"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
         .drop("n")
     )
     return (
-        lookup_join(judged, contested, "doc_id", "left", spread_by="pos")
+        lookup_join(judged, contested, "key", "left", spread_by="pos")
+        .withColumn("winner_pos", F.when(F.col("doc_id").isNotNull(), F.col("winner_pos")))
         .where(F.col("reason").isNotNull() | (F.col("pos") != F.col("winner_pos")))
         .select("pos", "page", "doc_id", F.coalesce("reason", F.lit("superseded")).alias("reason"), "winner_pos")
     )

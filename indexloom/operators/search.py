@@ -15,6 +15,7 @@ from indexloom.operators.ordering import top_per_group
 from indexloom.operators.parsing import evaluate_once
 from indexloom.operators.skew import lookup_join
 from indexloom.readings import Readings
+from indexloom.sizing import is_small
 from indexloom.storage.scratch import materialize
 
 # BM25: how soon repeats of a term stop counting, and how much a document's length counts.
@@ -29,9 +30,11 @@ def query_terms(searches: DataFrame) -> DataFrame:
     return analysed.where(F.array_size("terms") > 0)
 
 
-def match_any(searches: DataFrame, documents: DataFrame, analysed: Column) -> DataFrame:
+def match_any(
+    searches: DataFrame, documents: DataFrame, analysed: Column, unique_by: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
     """Each search, with its `terms`, and each document that has at least one of them."""
-    return _join_on_any(query_terms(searches), F.col("terms"), documents, analysed).drop("_doc_terms")
+    return _join_on_any(query_terms(searches), F.col("terms"), documents, analysed, unique_by).drop("_doc_terms")
 
 
 def match_all(searches: DataFrame, documents: DataFrame, analysed: Column) -> DataFrame:
@@ -152,15 +155,20 @@ def count_facets(
     )
 
 
-def _join_on_any(queries: DataFrame, keys: Column, documents: DataFrame, doc_terms: Column) -> DataFrame:
-    """Each query and each document whose `_doc_terms` hold one of the query's distinct `keys`, once.
-
-    A pair is kept only for the first key that matches, which saves the shuffle of a `distinct`.
-    """
+def _join_on_any(
+    queries: DataFrame, keys: Column, documents: DataFrame, doc_terms: Column, unique_by: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """Each query and each document whose `_doc_terms` hold one of the query's distinct `keys`, once."""
     keyed = queries.select("*", F.posexplode(keys).alias("_index", "_term"))
-    keyed = keyed.withColumn("_earlier_keys", F.slice(keys, 1, F.col("_index")))
-    exploded = evaluate_once(documents, "_doc_terms", F.array_distinct(doc_terms)).withColumn(
-        "_term", F.explode("_doc_terms")
-    )
-    joined = lookup_join(exploded, keyed, "_term", "inner", spread_by="doc_id")
-    return joined.where(~F.arrays_overlap("_earlier_keys", "_doc_terms")).drop("_term", "_index", "_earlier_keys")
+    analysed = evaluate_once(documents, "_doc_terms", F.array_distinct(doc_terms))
+    if is_small(keyed):
+        # A pair is kept only for the first key that matches, which saves the shuffle of a `distinct`.
+        keyed = keyed.withColumn("_earlier_keys", F.slice(keys, 1, F.col("_index")))
+        joined = analysed.withColumn("_term", F.explode("_doc_terms")).join(F.broadcast(keyed), "_term")
+        return joined.where(~F.arrays_overlap("_earlier_keys", "_doc_terms")).drop("_term", "_index", "_earlier_keys")
+    # A shuffle would copy a document once per term, so only ids meet on the terms.
+    analysed = materialize(analysed)
+    postings = analysed.select(*unique_by, F.explode("_doc_terms").alias("_term"))
+    pairs = lookup_join(postings, keyed.select("search_id", "_term"), "_term", "inner", spread_by="doc_id")
+    matched = analysed.join(pairs.drop("_term").distinct(), list(unique_by))
+    return lookup_join(matched, queries, "search_id", "inner", spread_by="doc_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from indexloom.concurrency import together
 from indexloom.operators.changes import edits, net_changes, net_writes, unusable_changes, usable_changes, usable_writes
-from indexloom.plans.documents import stored_documents, write_documents
+from indexloom.plans.documents import write_documents
 from indexloom.storage.store import IndexStore
 
 # Tables, stored with the index, of changes that could not be used and of writes that lost.
@@ -19,7 +19,7 @@ STALE_WRITES = "stale_writes"
 def apply_change_log(store: IndexStore, alias: str, log: DataFrame) -> None:
     """Apply writes and deletes in `seq` order and publish them together. Applying a log again changes nothing."""
     with store.edit(alias) as snapshot:
-        stored = stored_documents(snapshot, usable_changes(log))
+        stored = snapshot.read(near=usable_changes(log))
         together(
             store.spark,
             lambda: write_documents(snapshot, edits(net_changes(log), stored)),
@@ -31,6 +31,6 @@ def merge_upserts(store: IndexStore, alias: str, log: DataFrame) -> None:
     """Merge the writes of a log so that the highest version wins, and list the others as stale."""
     writes = usable_writes(log)
     with store.edit(alias) as snapshot:
-        standing = write_documents(snapshot, edits(net_writes(log), stored_documents(snapshot, writes)))
+        standing = write_documents(snapshot, edits(net_writes(log), snapshot.read(near=writes)))
         offered = writes.select("seq", "doc_id", "version_ms").distinct()
         snapshot.write(STALE_WRITES, offered.join(standing.select("seq"), "seq", "left_anti"))

@@ -72,11 +72,6 @@ def number_in_default_order(documents: DataFrame, mapping: IndexMapping) -> Data
     return number_rows(keyed, [F.asc_nulls_last("sort_key"), "doc_id"], "place")
 
 
-def stored_documents(snapshot: Snapshot, wanted: DataFrame, *columns: str) -> DataFrame:
-    """`doc_id`, `version_ms` and further columns of at least the stored documents whose `doc_id` is wanted."""
-    return snapshot.read(near=wanted).select("doc_id", "version_ms", *columns)
-
-
 def write_documents(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
     """Store documents and removal marks, mapped by the index's own mapping unless they come mapped."""
     if snapshot.mapping and "fields" not in rows.columns:

@@ -14,7 +14,7 @@ from indexloom.operators.changes import edits, net_changes, net_writes, unusable
 from indexloom.operators.parsing import document_fields
 from indexloom.plans.calls import serve_calls
 from indexloom.plans.changes import UNUSABLE_CHANGES
-from indexloom.plans.documents import create_index, stored_documents, write_documents
+from indexloom.plans.documents import create_index, write_documents
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore, Kind
 from indexloom.storage.tables import REMOVED
@@ -37,7 +37,7 @@ def stream_upserts(store: IndexStore, alias: str, log: DataFrame, options: Strea
     """
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        stored = stored_documents(snapshot, usable_writes(batch), "seq")
+        stored = snapshot.read(near=usable_writes(batch))
         write_documents(snapshot, edits(net_writes(batch), stored, ties_by="seq"))
 
     if store.kind(alias) == Kind.ABSENT:
@@ -62,22 +62,18 @@ def stream_changes(
     """
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        delivery = record_delivery(
-            snapshot, CHANGE_JOURNAL, batch.withColumn("doc_id", doc_id(F.col("record_id"))), "seq"
-        )
+        delivery = record_delivery(snapshot, CHANGE_JOURNAL, batch, "seq", subject=doc_id(F.col("record_id")))
 
         def merge_documents() -> None:
-            documents_before = snapshot.read()
-            stored = stored_documents(snapshot, delivery.new, "seq")
-            written = write_documents(
-                snapshot, edits(net_changes(delivery.in_context("doc_id")), stored, ties_by="seq")
-            )
+            stored = snapshot.read(near=usable_changes(delivery.batch))
+            written = write_documents(snapshot, edits(net_changes(delivery.with_overlap), stored, ties_by="seq"))
             if count_by:
-                _move_facet_counts(snapshot, count_by, documents_before, written)
+                _move_facet_counts(snapshot, count_by, stored, written)
+
+        def quarantine() -> None:
+            snapshot.write(UNUSABLE_CHANGES, unusable_changes(delivery.new))
 
-        jobs = [
-            merge_documents, lambda: snapshot.write(UNUSABLE_CHANGES, unusable_changes(delivery.new.drop("doc_id")))
-        ]
+        jobs = [merge_documents, quarantine]
         if count_changes:
             jobs.append(lambda: _add_change_counts(snapshot, usable_changes(delivery.new)))
         together(store.spark, *jobs)
@@ -112,7 +108,7 @@ def stream_calls(
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
         delivery = record_delivery(snapshot, CALL_JOURNAL, batch, "call_id")
-        serve_calls(snapshot, delivery.in_context(), source, id_rule, new_calls=delivery.new)
+        serve_calls(snapshot, delivery.with_overlap, source, id_rule, new_calls=delivery.new)
 
     return start_into(store, alias, calls, options, merge)
 

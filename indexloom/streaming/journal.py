@@ -7,9 +7,11 @@ read the journal at all, and any other reads only the files that hold later rows
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from indexloom.operators.skew import lookup_join
+from indexloom.storage.scratch import materialize
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore
 
@@ -19,33 +21,50 @@ class JournalTooShortError(RuntimeError):
 
 
 class Delivery(NamedTuple):
-    """The rows of a batch that no earlier one had, and the rows of earlier batches that they `precede`, if any."""
+    """A batch as stored, and the `overlap`: rows of earlier batches that do not come before it, if there can be any."""
 
-    new: DataFrame
-    precede: DataFrame | None
+    batch: DataFrame
+    overlap: DataFrame | None
+    order: str
 
-    def in_context(self, key: str | None = None) -> DataFrame:
-        """The new rows and those that they precede; with `key`, only those that share it with a new row."""
-        if self.precede is None:
-            return self.new
-        later = self.precede.join(self.new.select(key).distinct(), key, "left_semi") if key else self.precede
-        return self.new.unionByName(later)
+    @property
+    def new(self) -> DataFrame:
+        """The rows of the batch that no earlier one had. Repeats within the batch are still there."""
+        if self.overlap is None:
+            return self.batch
+        return self.batch.join(self.overlap.select(self.order).distinct(), self.order, "left_anti")
 
+    @property
+    def with_overlap(self) -> DataFrame:
+        return self.batch if self.overlap is None else self.batch.unionByName(self.overlap)
 
-def record_delivery(snapshot: Snapshot, journal: str, batch: DataFrame, order: str) -> Delivery:
-    """Add a batch to the table `journal`. `order` is the column that identifies a row and gives its true place."""
-    mark = f"highest:{journal}"
-    highest = snapshot.progress.get(mark)
-    first, last = batch.agg(F.min(order), F.max(order)).first()
-    if first is not None and first < snapshot.progress.get(f"lowest:{journal}", first):
+
+def record_delivery(
+    snapshot: Snapshot, journal: str, batch: DataFrame, order: str, subject: Column | None = None
+) -> Delivery:
+    """Add a batch to the table `journal`. `order` is the column that identifies a row and gives its true place.
+
+    If rows affect each other only when they have the same `subject`, the overlap is limited to those of the batch.
+    """
+    earlier = snapshot.read(journal) if journal in snapshot.tables else None
+    bounds = Observation()
+    stored = snapshot.write(journal, batch.observe(bounds, F.min(order).alias("first"), F.max(order).alias("last")))
+    first, last = bounds.get["first"], bounds.get["last"]
+    if first is None:
+        return Delivery(stored, None, order)
+    if first < snapshot.progress.get(f"lowest:{journal}", first):
         raise JournalTooShortError(f"{order} {first} arrived after {journal} was pruned beyond it")
-    rows, precede = batch, None
-    if first is not None and highest is not None and first <= highest:
-        precede = snapshot.read(journal).where(F.col(order) >= first)
-        rows = rows.join(precede.select(order), order, "left_anti")
-    if last is not None:
-        snapshot.progress[mark] = last if highest is None else max(last, highest)
-    return Delivery(snapshot.write(journal, rows), precede)
+    highest = snapshot.progress.get(f"highest:{journal}", first - 1)
+    snapshot.progress[f"highest:{journal}"] = max(last, highest)
+    if first > highest:
+        return Delivery(stored, None, order)
+    overlap = earlier.where(F.col(order) >= first)
+    if subject is not None:
+        # Hashed, a null subject matches too.
+        hashed = F.xxhash64(subject).alias("_subject")
+        subjects = stored.select(hashed).distinct()
+        overlap = lookup_join(overlap.select("*", hashed), subjects, "_subject", "left_semi", spread_by=order)
+    return Delivery(stored, materialize(overlap.select(stored.columns)), order)
 
 
 def prune_journal(store: IndexStore, name: str, journal: str, order: str, keep_from: int) -> None:

@@ -13,14 +13,16 @@ from indexloom.storage.store import IndexStore
 from indexloom.streaming.journal import record_delivery
 from indexloom.streaming.runner import StreamOptions, ensure_tables, start_into
 
-# The tables to read the figures from.
+# The tables to read the figures from, and the journal behind the first.
 LATE_WRITES = "late_writes"
 REFRESHES = "refreshes"
+WRITE_JOURNAL = "write_journal"
 
 _LATE_WRITES_SCHEMA = (
     "hour_start timestamp_ntz, n_changes bigint, n_late bigint, n_overtaken bigint, n_late_kept bigint"
 )
 _REFRESHES_SCHEMA = "visible_at timestamp_ntz, n_changes bigint, n_docs bigint, n_deleted bigint"
+_TIMED_CHANGES = "timed_changes"
 _VERDICTS = "write_verdicts"
 _VERDICTS_SCHEMA = (
     "seq bigint, record_id string, version_ms bigint, hour_start timestamp_ntz, is_late boolean, is_overtaken boolean"
@@ -42,7 +44,7 @@ def watch_late_writes(store: IndexStore, name: str, log: DataFrame, options: Str
     )
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        new = record_delivery(snapshot, "write_journal", batch.distinct(), "seq").new
+        new = record_delivery(snapshot, WRITE_JOURNAL, batch.distinct(), "seq").new
         # An overtaken write stays overtaken and adds nothing to a running maximum, so it is not read again.
         standing = snapshot.read(_VERDICTS).where(~F.col("is_overtaken")).select(*new.columns)
         rivals = lookup_join(standing, new.select("record_id").distinct(), "record_id", "left_semi", spread_by="seq")
@@ -65,14 +67,14 @@ def watch_refreshes(store: IndexStore, name: str, log: DataFrame, options: Strea
     )
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        new = record_delivery(snapshot, "refresh_journal", batch.distinct(), "seq").new
+        new = snapshot.write(_TIMED_CHANGES, batch)
         earliest = new.agg(F.min("visible_at").cast("string")).first()[0]
-        recent = snapshot.read("refresh_journal").where(F.col("visible_at") >= F.lit(earliest).cast("timestamp_ntz"))
+        recent = snapshot.read(_TIMED_CHANGES).where(F.col("visible_at") >= F.lit(earliest).cast("timestamp_ntz"))
         affected = lookup_join(recent, new.select("visible_at").distinct(), "visible_at", "left_semi", spread_by="seq")
         ends_deleted = F.max("seq") == F.max(F.when(F.col("is_delete"), F.col("seq")))
         refreshes = (
             affected.groupBy("visible_at", "record_id")
-            .agg(F.count("*").alias("n"), ends_deleted.alias("ends_deleted"))
+            .agg(F.count_distinct("seq").alias("n"), ends_deleted.alias("ends_deleted"))
             .groupBy("visible_at")
             .agg(
                 F.sum("n").alias("n_changes"),

@@ -20,6 +20,7 @@ from indexloom.streaming.runner import StreamOptions, ensure_tables, start_into
 # The tables that `validate_payloads` appends to.
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+CHECK_JOURNAL = "check_journal"
 
 
 def check_payloads(writes: DataFrame, mapping: IndexMapping) -> DataFrame:
@@ -51,7 +52,7 @@ def validate_payloads(
         }
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        for table, rows in split(record_delivery(snapshot, "check_journal", batch.distinct(), "seq").new).items():
+        for table, rows in split(record_delivery(snapshot, CHECK_JOURNAL, batch.distinct(), "seq").new).items():
             snapshot.write(table, rows)
 
     ensure_tables(store, name, {table: (rows.schema.toDDL(), None) for table, rows in split(checked).items()})
