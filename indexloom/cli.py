@@ -1,170 +1,286 @@
 """The jobs that keep an index, as commands for a scheduler to run."""
 
-import argparse
 import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable
+from dataclasses import asdict
+from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indexloom.functions.epoch import now_millis
+from indexloom.operators.drift import audit_drift
+from indexloom.operators.hydration import hydrate, hydrate_highlighted
 from indexloom.plans.calls import apply_calls, delete_documents
 from indexloom.plans.changes import apply_change_log
 from indexloom.plans.daily import load_daily_files
-from indexloom.plans.documents import compact_index
-from indexloom.plans.maintenance import reindex, restore_dump
+from indexloom.plans.documents import attach_index, compact_index
+from indexloom.plans.maintenance import reindex, restore_dump, roll_back, sync_with_source
 from indexloom.plans.rebuild import LoadOptions, rebuild
 from indexloom.readings import Readings
 from indexloom.session import create_session
+from indexloom.sources.bulk import write_bulk_changes, write_bulk_files
+from indexloom.sources.database import read_database
 from indexloom.sources.dumps import write_dump
-from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SYNC_CALLS_SCHEMA, read_stream
-from indexloom.spec import IndexMapping
+from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA, read_stream
+from indexloom.spec import REFRESH_INTERVAL_MS, IndexMapping
+from indexloom.storage.scratch import write_table
 from indexloom.storage.store import IndexStore
-from indexloom.streaming.index import stream_changes
-from indexloom.streaming.runner import REFRESH_INTERVAL_MS, StreamOptions
+from indexloom.streaming.index import stream_calls, stream_changes
+from indexloom.streaming.runner import StreamOptions
+
+# A command may return a summary, which is printed as a line of JSON.
+Command = Callable[[IndexStore, Namespace], dict | None]
+
+_ARGUMENTS = {
+    "store": {"help": "shared folder that holds the indexes"},
+    "alias": {"help": "name under which the index is published"},
+    "index": {"help": "name of a loaded index"},
+    "input": {"help": "the files to read"},
+    "output": {"help": "a new folder to write"},
+    "--source": {"required": True, "help": "Parquet table of source records, or a database table with --jdbc-url"},
+    "--jdbc-url": {"help": "read the source from this database"},
+    "--id-rule": {"help": "SQL expression to use instead of the id field"},
+    "--mapping": {"required": True, "help": "local JSON file with the mapping"},
+    "--readings": {"help": "Parquet table of character readings, for the pinyin analyzers"},
+    "--suffix": {"required": True, "help": "added to the alias to name the new index"},
+    "--max-rejects": {"type": int, "help": "fail if more rows than this are rejected"},
+    "--unique-ids": {"action": "store_true", "help": "no id repeats in the source"},
+    "--buckets": {"type": int, "help": "bucket the documents by id; about one per gigabyte"},
+    "--catch-up": {"help": "change log that grows during the rebuild"},
+    "--resume": {"action": "store_true", "help": "publish the index if an earlier run has loaded it"},
+    "--through": {"type": date.fromisoformat, "help": "the last day to load"},
+    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "--until-done": {"action": "store_true", "help": "end when the backlog is worked off"},
+    "--refresh-ms": {"type": int, "default": REFRESH_INTERVAL_MS, "help": "time between batches"},
+    "--version": {"required": True, "help": "SQL expression for a record's version in epoch milliseconds"},
+    "--compare": {"required": True, "nargs": "+", "help": "the fields that count as a difference"},
+    "--moment": {"required": True, "type": datetime.fromisoformat, "help": "ISO time; in UTC unless it has a zone"},
+    "--baseline": {"required": True, "help": "Parquet table of the documents at the start of the log"},
+    "--highlights": {"action": "store_true", "help": "overlay highlights, and drop single hits instead of responses"},
+}
+_SOURCE = ("--source", "--jdbc-url", "--id-rule")
+_NEW_INDEX = ("--mapping", "--readings", "--suffix")
+_STREAM = ("input", "--checkpoint", "--until-done", "--refresh-ms")
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
 def main(arguments: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, by default that of the process and in a new session."""
     options = _parser().parse_args(arguments)
-    options.run(IndexStore(spark or create_session(), options.store), options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("indexloom").setLevel(logging.INFO)
+    summary = options.run(IndexStore(spark or create_session(), options.store), options)
+    if summary is not None:
+        print(json.dumps(summary))
 
 
-def _rebuild(store: IndexStore, options: argparse.Namespace) -> None:
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="indexloom", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in ("store", "alias", *arguments):
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, arguments)
+        return run
+
+    return register
+
+
+@_command("rebuild", *_SOURCE, *_NEW_INDEX, "--max-rejects", "--unique-ids", "--buckets", "--catch-up", "--resume")
+def _rebuild(store: IndexStore, options: Namespace) -> dict:
     """Load a source into a new index and switch the alias to it."""
-    load = LoadOptions(max_rejects=options.max_rejects, unique_ids=options.unique_ids, buckets=options.buckets)
-    source, mapping = store.spark.read.parquet(options.source), _mapping(store.spark, options)
-    print(
-        rebuild(
-            store,
-            source,
-            mapping,
-            options.alias,
-            options.suffix,
-            id_rule=_id_rule(options),
-            options=load,
-            resume=options.resume,
-        )
+    mapping = _mapping(store.spark, options)
+    cutover = rebuild(
+        store,
+        _source(store.spark, mapping, options),
+        mapping,
+        options.alias,
+        options.suffix,
+        id_rule=_id_rule(options),
+        options=LoadOptions(max_rejects=options.max_rejects, unique_ids=options.unique_ids, buckets=options.buckets),
+        catch_up=(lambda: _change_log(store.spark, options.catch_up)) if options.catch_up else None,
+        resume=options.resume,
     )
+    return asdict(cutover)
+
+
+@_command("attach", "input", *_NEW_INDEX)
+def _attach(store: IndexStore, options: Namespace) -> None:
+    """Make an unpublished index of an existing Parquet table of documents, without copying it."""
+    attach_index(store, options.alias + options.suffix, options.input, _mapping(store.spark, options))
 
 
-def _apply_changes(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("publish", "index")
+def _publish(store: IndexStore, options: Namespace) -> dict:
+    """Switch the alias to a loaded index."""
+    return asdict(store.publish(options.alias, options.index))
+
+
+@_command("apply-changes", "input")
+def _apply_changes(store: IndexStore, options: Namespace) -> None:
     """Apply a log of writes and deletes."""
-    apply_change_log(store, options.alias, store.spark.read.schema(CHANGE_LOG_SCHEMA).parquet(options.path))
+    apply_change_log(store, options.alias, _change_log(store.spark, options.input))
 
 
-def _apply_calls(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("apply-calls", "input", *_SOURCE)
+def _apply_calls(store: IndexStore, options: Namespace) -> None:
     """Serve a table of index, delete and batch-delete calls."""
-    calls = store.spark.read.schema(SYNC_CALLS_SCHEMA).parquet(options.path)
-    apply_calls(store, options.alias, calls, store.spark.read.parquet(options.source), _id_rule(options))
+    calls = store.spark.read.schema(SYNC_CALLS_SCHEMA).parquet(options.input)
+    source = _source(store.spark, _stored_mapping(store, options), options)
+    apply_calls(store, options.alias, calls, source, _id_rule(options))
 
 
-def _delete(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("delete", "input")
+def _delete(store: IndexStore, options: Namespace) -> None:
     """Remove the documents whose record_id a table lists."""
-    delete_documents(store, options.alias, store.spark.read.parquet(options.path))
+    delete_documents(store, options.alias, store.spark.read.parquet(options.input))
 
 
-def _load_daily(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("load-daily", "input", "--through")
+def _load_daily(store: IndexStore, options: Namespace) -> None:
     """Load the daily drops of change files that are not loaded yet."""
-    load_daily_files(store, options.alias, options.path)
+    load_daily_files(store, options.alias, options.input, through=options.through)
 
 
-def _stream_changes(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("stream-changes", *_STREAM)
+def _stream_changes(store: IndexStore, options: Namespace) -> None:
     """Follow a folder into which change logs are dropped."""
-    run = StreamOptions(options.checkpoint, options.until_done, options.refresh_ms)
-    stream_changes(
-        store, options.alias, read_stream(store.spark, options.path, CHANGE_LOG_SCHEMA), run
-    ).awaitTermination()
+    log = read_stream(store.spark, options.input, CHANGE_LOG_SCHEMA)
+    stream_changes(store, options.alias, log, _stream_options(options)).awaitTermination()
+
+
+@_command("stream-calls", *_STREAM, "--source", "--id-rule")
+def _stream_calls(store: IndexStore, options: Namespace) -> None:
+    """Follow a folder into which calls are dropped, looking records up in the source as it is by then."""
+
+    def source() -> DataFrame:
+        return store.spark.read.parquet(options.source)
+
+    calls = read_stream(store.spark, options.input, SYNC_CALLS_SCHEMA)
+    stream_calls(store, options.alias, calls, source, _stream_options(options), _id_rule(options)).awaitTermination()
+
+
+@_command("audit", "output", *_SOURCE, "--compare")
+def _audit(store: IndexStore, options: Namespace) -> dict:
+    """List the documents that are missing, orphaned or outdated."""
+    mapping = _stored_mapping(store, options)
+    source = _source(store.spark, mapping, options)
+    drift = audit_drift(source, store.read(options.alias), mapping, options.compare, _id_rule(options))
+    return _counts(write_table(drift, options.output), "status")
+
 
+@_command("repair", *_SOURCE, "--version")
+def _repair(store: IndexStore, options: Namespace) -> dict:
+    """Write the records that are new or newer, and delete the documents that have left the source."""
+    source = _source(store.spark, _stored_mapping(store, options), options)
+    return _counts(sync_with_source(store, options.alias, source, F.expr(options.version), _id_rule(options)), "action")
 
-def _reindex(store: IndexStore, options: argparse.Namespace) -> None:
+
+@_command("reindex", *_NEW_INDEX)
+def _reindex(store: IndexStore, options: Namespace) -> dict:
     """Move the stored documents to another mapping."""
-    print(reindex(store, options.alias, _mapping(store.spark, options), options.suffix))
+    return asdict(reindex(store, options.alias, _mapping(store.spark, options), options.suffix))
+
+
+@_command("roll-back", "input", "--baseline", "--moment", "--suffix")
+def _roll_back(store: IndexStore, options: Namespace) -> dict:
+    """Publish the index as it stood at a moment of a change log."""
+    baseline, log = store.spark.read.parquet(options.baseline), _change_log(store.spark, options.input)
+    return _counts(roll_back(store, options.alias, options.moment, baseline, log, options.suffix), "effect")
 
 
-def _compact(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("compact")
+def _compact(store: IndexStore, options: Namespace) -> None:
     """Rewrite the documents as a single folder."""
     compact_index(store, options.alias)
 
 
-def _dump(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("dump", "output")
+def _dump(store: IndexStore, options: Namespace) -> None:
     """Write the documents as JSON lines."""
-    write_dump(store.read(options.alias), options.path)
+    write_dump(store.read(options.alias), options.output)
 
 
-def _restore(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("restore", "input", *_NEW_INDEX, "--buckets")
+def _restore(store: IndexStore, options: Namespace) -> dict:
     """Load JSON-lines dumps into a new index and switch the alias to it."""
-    print(
-        restore_dump(
-            store, options.path, _mapping(store.spark, options), options.alias, options.suffix, options.buckets
-        )
-    )
+    mapping = _mapping(store.spark, options)
+    return asdict(restore_dump(store, options.input, mapping, options.alias, options.suffix, options.buckets))
+
+
+@_command("export-source", "output", *_SOURCE, "--suffix")
+def _export_source(store: IndexStore, options: Namespace) -> None:
+    """Write a source as bulk-load files for a new index of a search backend, under the alias's mapping."""
+    mapping = _stored_mapping(store, options)
+    source = _source(store.spark, mapping, options)
+    write_bulk_files(source, mapping, options.alias + options.suffix, options.output, now_millis(), _id_rule(options))
+
+
+@_command("export-changes", "input", "output")
+def _export_changes(store: IndexStore, options: Namespace) -> None:
+    """Write the net effect of a change log as bulk-load files for a search backend."""
+    write_bulk_changes(_change_log(store.spark, options.input), options.alias, options.output)
+
+
+@_command("hydrate", "input", "output", "--highlights")
+def _hydrate(store: IndexStore, options: Namespace) -> dict:
+    """Turn search responses into the tables records and failures."""
+    responses = store.spark.read.schema(SEARCH_RESPONSES_SCHEMA).parquet(options.input)
+    policy = hydrate_highlighted if options.highlights else hydrate
+    tables = policy(responses, _stored_mapping(store, options).record)._asdict()
+    return {name: write_table(rows, f"{options.output}/{name}").count() for name, rows in tables.items()}
 
 
-def _status(store: IndexStore, options: argparse.Namespace) -> None:
+@_command("status")
+def _status(store: IndexStore, options: Namespace) -> dict:
     """Show the index behind the alias, its tables, and the folders of the store that nothing uses."""
     snapshot = store.resolve(options.alias)
-    sizes = {name: [layer.size for layer in table.layers] for name, table in snapshot.tables.items()}
-    print(
-        json.dumps(
-            {
-                "index": snapshot.name,
-                "layer_bytes": sizes,
-                "progress": snapshot.progress,
-                "leftovers": store.leftovers(),
-            }
-        )
-    )
+    return {
+        "index": snapshot.name,
+        "layer_bytes": {name: [layer.size for layer in table.layers] for name, table in snapshot.tables.items()},
+        "progress": snapshot.progress,
+        "leftovers": store.leftovers(),
+    }
 
 
-def _mapping(spark: SparkSession, options: argparse.Namespace) -> IndexMapping:
+def _mapping(spark: SparkSession, options: Namespace) -> IndexMapping:
     mapping = IndexMapping.from_dict(json.loads(Path(options.mapping).read_text(encoding="utf-8")))
     return mapping.with_readings(Readings.load(spark.read.parquet(options.readings))) if options.readings else mapping
 
 
-def _id_rule(options: argparse.Namespace) -> Column | None:
+def _stored_mapping(store: IndexStore, options: Namespace) -> IndexMapping:
+    return store.resolve(options.alias).required_mapping()
+
+
+def _source(spark: SparkSession, mapping: IndexMapping, options: Namespace) -> DataFrame:
+    if options.jdbc_url:
+        return read_database(spark, options.jdbc_url, options.source, mapping.record)
+    return spark.read.parquet(options.source)
+
+
+def _change_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path)
+
+
+def _id_rule(options: Namespace) -> Column | None:
     return F.expr(options.id_rule) if options.id_rule else None
 
 
-_ARGUMENTS = {
-    "path": {"help": "the files to read or write"},
-    "--source": {"required": True, "help": "Parquet table of source records"},
-    "--mapping": {"required": True, "help": "local JSON file with the mapping"},
-    "--readings": {"help": "Parquet table of character readings, for the pinyin analyzers"},
-    "--suffix": {"required": True, "help": "added to the alias to name the new index"},
-    "--id-rule": {"help": "SQL expression to use instead of the id field"},
-    "--max-rejects": {"type": int, "help": "fail if more rows than this are rejected"},
-    "--unique-ids": {"action": "store_true", "help": "no id repeats in the source"},
-    "--buckets": {"type": int, "help": "bucket the documents by id; about one per gigabyte"},
-    "--resume": {"action": "store_true", "help": "publish the index if an earlier run has loaded it"},
-    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
-    "--until-done": {"action": "store_true", "help": "end when the backlog is worked off"},
-    "--refresh-ms": {"type": int, "default": REFRESH_INTERVAL_MS, "help": "time between batches"},
-}
-_NEW_INDEX = ["--mapping", "--readings", "--suffix"]
-_COMMANDS = {
-    "rebuild": (
-        _rebuild, ["--source", *_NEW_INDEX, "--id-rule", "--max-rejects", "--unique-ids", "--buckets", "--resume"]
-    ),
-    "apply-changes": (_apply_changes, ["path"]),
-    "apply-calls": (_apply_calls, ["path", "--source", "--id-rule"]),
-    "delete": (_delete, ["path"]),
-    "load-daily": (_load_daily, ["path"]),
-    "stream-changes": (_stream_changes, ["path", "--checkpoint", "--until-done", "--refresh-ms"]),
-    "reindex": (_reindex, _NEW_INDEX),
-    "compact": (_compact, []),
-    "dump": (_dump, ["path"]),
-    "restore": (_restore, ["path", *_NEW_INDEX, "--buckets"]),
-    "status": (_status, []),
-}
+def _stream_options(options: Namespace) -> StreamOptions:
+    return StreamOptions(options.checkpoint, options.until_done, options.refresh_ms)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="indexloom", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (run, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        command.add_argument("store", help="shared folder that holds the indexes")
-        command.add_argument("alias", help="name under which the index is published")
-        for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
-    return parser
+def _counts(report: DataFrame, verdict: str) -> dict[str, int]:
+    """The rows of a report by a column that has a handful of fixed values."""
+    return dict(report.groupBy(verdict).count().collect())

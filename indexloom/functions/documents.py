@@ -11,7 +11,12 @@ from indexloom.functions.epoch import epoch_millis, from_epoch_millis
 
 MOMENT_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
-_PLAIN_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_PLAIN_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def to_document(record: Column, schema: T.StructType) -> Column:
@@ -19,6 +24,11 @@ def to_document(record: Column, schema: T.StructType) -> Column:
     return F.to_json(_json_ready(record, schema), {"ignoreNullFields": "true"})
 
 
+def on_one_line(text: Column) -> Column:
+    """A document for a file of JSON lines: as it is, except that raw line breaks become spaces."""
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
 def from_document(text: Column, schema: T.StructType) -> Column:
     """The record in a document, or null if the document is malformed.
 
@@ -55,7 +65,9 @@ def as_written(value: Column, text: Column, member: T.StructField) -> Column:
         return value
     written = F.regexp_extract(text, _key_pattern(member) + r"(-?\d++[.eE][\d.eE+-]++)", 1)
     may_be_number = (value < ":") & value.contains(".") & ~text.contains(f'"{member.name}":"')
-    return F.when(may_be_number & (written.try_cast("double") == value.try_cast("double")), written).otherwise(value)
+    confirmed = F.when(written.try_cast("double") == value.try_cast("double"), written)
+    # The search stays out of the condition, from which Spark would hoist it and run it on every row.
+    return F.when(may_be_number, F.coalesce(confirmed, value)).otherwise(value)
 
 
 def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
@@ -75,10 +87,12 @@ def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
 
 
 def moment_to_millis(moment: Column, held: T.DataType) -> Column:
+    """A value of one of the `MOMENT_TYPES` as a document holds it."""
     return F.unix_millis(moment) if isinstance(held, T.TimestampType) else epoch_millis(moment.cast("timestamp_ntz"))
 
 
 def millis_to_moment(millis: Column, wanted: T.DataType) -> Column:
+    """The inverse of `moment_to_millis`; null outside the years 1 to 9999."""
     moment = from_epoch_millis(millis)
     if isinstance(wanted, T.TimestampType):
         return F.when(moment.isNotNull(), F.timestamp_millis(millis))

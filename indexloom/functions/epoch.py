@@ -1,9 +1,10 @@
 """Conversions between zoneless UTC timestamps and epoch numbers that ignore the session's time zone."""
 
+import time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECOND_MS = 1_000
 HOUR_MS = 3_600_000
 # The first and the last millisecond of the years 1 to 9999.
 MIN_EPOCH_MS, MAX_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
@@ -11,6 +12,11 @@ MIN_EPOCH_MS, MAX_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def now_millis() -> int:
+    """The present time, as a writer gives it to a document for its version."""
+    return time.time_ns() // 1_000_000
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division that goes down for negative numbers too, and is exact over all 64 bits."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("long")
@@ -21,6 +27,7 @@ def epoch_micros(moment: Column) -> Column:
 
 
 def epoch_millis(moment: Column) -> Column:
+    """Whole milliseconds, rounded down."""
     return floor_div(epoch_micros(moment), 1000)
 
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from indexloom.functions.epoch import from_epoch_millis
 from indexloom.spec import FieldType
 
-# The formats that a DATE field accepts.
-DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "epoch_millis")
-
 # Spark's casts trim, and accept much else besides, so the form is checked before the cast.
 _CALENDAR = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _EPOCH_MILLIS = r"\A-?\d{1,13}\z"
@@ -35,7 +32,7 @@ def parse_double(text: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """The UTC moment that text in one of `DATE_FORMATS` names. Digits alone are always milliseconds."""
+    """The UTC moment that text in one of `spec.DATE_FORMATS` names. Digits alone are always milliseconds."""
     from_calendar = F.when(text.rlike(_CALENDAR), text.try_cast("timestamp_ntz"))
     return from_calendar.when(text.rlike(_EPOCH_MILLIS), from_epoch_millis(text.try_cast("long")))
 

@@ -44,17 +44,28 @@ def usable_changes(log: DataFrame) -> DataFrame:
 
 
 def usable_writes(log: DataFrame) -> DataFrame:
+    """`usable_changes` without the deletes."""
     return log.where(is_write()).withColumn("doc_id", doc_id(F.col("record_id")))
 
 
+def touched_ids(log: DataFrame) -> DataFrame:
+    """The `doc_id` of every row of a change log, usable or not, which can be told without reading payloads."""
+    return log.select(doc_id(F.col("record_id")).alias("doc_id"))
+
+
 def unusable_changes(log: DataFrame) -> DataFrame:
-    """The other rows, once each, with their `reason`."""
+    """The rows of a change log that cannot be applied, once each, with their `reason`."""
     return log.withColumn("reason", defect()).where(F.col("reason").isNotNull()).distinct()
 
 
-def precedence(*order: str) -> Column:
-    """Greatest for the write that stands: the highest version, and of those the first in `order`."""
-    return F.struct("version_ms", *[F.bitwise_not(name).alias(name) for name in order])
+def lowest_first(column: str) -> Column:
+    """A rank that is greatest for the lowest number. Unlike negation, it cannot overflow."""
+    return F.bitwise_not(column).alias("rank")
+
+
+def precedence(order: str) -> Column:
+    """A struct of `version_ms` and `order`, greatest for the write that stands: the first with the highest version."""
+    return F.struct("version_ms", lowest_first(order), order)
 
 
 def net_changes(log: DataFrame, *per: str) -> DataFrame:
@@ -66,21 +77,18 @@ def net_changes(log: DataFrame, *per: str) -> DataFrame:
     """
     keyed = log.withColumn("doc_id", doc_id(F.col("record_id")))
     keys = ["doc_id", *per]
-    if is_small(_last_deletes(keyed, keys)):
-        return _net(keyed, F.broadcast(_last_deletes(keyed, keys)), keys)
+    last_deletes = _last_deletes(keyed, keys)
+    if is_small(last_deletes):
+        return _net(keyed, F.broadcast(last_deletes), keys)
     is_hot = has_hot_key(keyed, "doc_id")
     hot, others = keyed.where(is_hot), keyed.where(~is_hot)
-    return _net(others, _last_deletes(others, keys), keys).union(_net(hot, F.broadcast(_last_deletes(hot, keys)), keys))
-
-
-def best_write(content: Column, rank: Column) -> Column:
-    """The aggregate `write`: the struct `content` of the row with the greatest rank, if any rank is not null."""
-    return F.max_by(content, rank).alias("write")
+    net_of_hot = _net(hot, F.broadcast(_last_deletes(hot, keys)), keys)
+    return _net(others, _last_deletes(others, keys), keys).union(net_of_hot)
 
 
 def net_writes(log: DataFrame) -> DataFrame:
     """`net_changes` with deletes ignored, which takes a single aggregate."""
-    winners = usable_writes(log).groupBy("doc_id").agg(best_write(_content(), precedence("seq")))
+    winners = usable_writes(log).groupBy("doc_id").agg(_best_write(precedence("seq")))
     return winners.select("doc_id", F.lit(None).cast("long").alias("last_delete"), "write.*")
 
 
@@ -105,25 +113,27 @@ def edits(net: DataFrame, stored: DataFrame, *, ties_by: str | None = None) -> D
     A write with the stored version loses, as it came later. Where changes arrive out of order,
     `ties_by` names the column, on both sides, that tells which one really came first.
     """
-    is_better = F.col("stored.version_ms").isNull() | (F.col("version_ms") > F.col("stored.version_ms"))
+    offered, held = F.col("version_ms"), F.col("stored.version_ms")
+    stands = F.col("last_delete").isNotNull() | held.isNull() | (offered > held)
+    compared = ["version_ms"]
     if ties_by:
-        is_better |= (F.col("version_ms") == F.col("stored.version_ms")) & (F.col(ties_by) < F.col(f"stored.{ties_by}"))
-    versions = stored.select("doc_id", F.struct(*filter(None, ["version_ms", ties_by])).alias("stored"))
-    only_deletes = F.col("version_ms").isNull()
-    takes_effect = F.when(only_deletes, F.col("stored").isNotNull()).otherwise(
-        F.col("last_delete").isNotNull() | is_better
+        stands |= (offered == held) & (F.col(ties_by) < F.col(f"stored.{ties_by}"))
+        compared.append(ties_by)
+    only_deletes = offered.isNull()
+    return (
+        net.join(stored.select("doc_id", F.struct(*compared).alias("stored")), "doc_id", "left")
+        .where(F.when(only_deletes, F.col("stored").isNotNull()).otherwise(stands))
+        .withColumn(REMOVED, only_deletes)
+        .drop("stored", "last_delete")
     )
-    effective = net.join(versions, "doc_id", "left").where(takes_effect)
-    return effective.withColumn(REMOVED, only_deletes).drop("stored", "last_delete")
 
 
 def with_changes(stored: DataFrame, net: DataFrame) -> DataFrame:
     """All documents after net changes, for a job that writes a whole index anyway."""
     content = [name for name in net.columns if name not in ("doc_id", "last_delete")]
     kept = F.struct(*[F.col(name) if name in stored.columns else F.lit(None).alias(name) for name in content])
-    is_replaced = (
-        F.col("last_delete").isNotNull() | F.col("kept").isNull() | (F.col("version_ms") > F.col("kept.version_ms"))
-    )
+    is_newer = F.col("version_ms") > F.col("kept.version_ms")
+    is_replaced = F.col("last_delete").isNotNull() | F.col("kept").isNull() | is_newer
     return (
         net.join(stored.select("doc_id", kept.alias("kept")), "doc_id", "full")
         .select("doc_id", F.when(is_replaced, F.struct(*content)).otherwise(F.col("kept")).alias("document"))
@@ -132,8 +142,9 @@ def with_changes(stored: DataFrame, net: DataFrame) -> DataFrame:
     )
 
 
-def _content() -> Column:
-    return F.struct("version_ms", "seq", F.col("payload").alias("source_json"))
+def _best_write(rank: Column) -> Column:
+    """The aggregate `write`: the content of the row with the greatest rank, if any rank is not null."""
+    return F.max_by(F.struct("version_ms", "seq", F.col("payload").alias("source_json")), rank).alias("write")
 
 
 def _last_deletes(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -146,6 +157,6 @@ def _net(log: DataFrame, last_deletes: DataFrame, keys: list[str]) -> DataFrame:
         log.where(is_write() | is_delete())
         .join(last_deletes, keys, "left")
         .groupBy(*keys)
-        .agg(F.max("last_delete").alias("last_delete"), best_write(_content(), F.when(survives, precedence("seq"))))
+        .agg(F.max("last_delete").alias("last_delete"), _best_write(F.when(survives, precedence("seq"))))
         .select(*keys, "last_delete", "write.*")
     )

@@ -14,43 +14,41 @@ _BACKGROUND_SHARE = 0.7
 _DAMPING_TERMS = 200
 # Weights are whole multiples of this. Their sums are then exact, and equal texts get equal labels.
 _WEIGHT_UNIT = 1e-6
-# No token is empty. Every document has this term, whose weight is the label's prior.
-_PRIOR = ""
+# No token is empty, so this term can stand for "any document" when the examples are counted.
+_EVERY_DOCUMENT = ""
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """`weights` has `term`, `label` and `weight` for the pairs seen in training; all others weigh nothing."""
+    """`weights` has `term`, `label`, `weight` and the label's `prior` for each pair seen; others weigh nothing."""
 
     weights: DataFrame
     commonest_label: str | None
 
     @classmethod
     def train(cls, examples: DataFrame, analysed: Column, label: Column) -> "TextClassifier":
-        occurrences = examples.select(
-            label.alias("label"), F.explode(F.array_append(F.array_distinct(analysed), _PRIOR)).alias("term")
-        )
+        """Learn from examples whose tokens are the array `analysed`. A token counts once per example."""
+        term = F.explode(F.array_append(F.array_distinct(analysed), _EVERY_DOCUMENT))
+        occurrences = examples.select(term.alias("term"), label.alias("label"))
         counts = materialize(occurrences.groupBy("term", "label").agg(F.count("*").alias("n")))
-        is_prior = F.col("term") == _PRIOR
-        labels = counts.groupBy("label").agg(
-            F.sum(F.when(is_prior, F.col("n"))).alias("n_docs"), F.sum("n").alias("n_label")
-        )
+        counts_documents = F.col("term") == _EVERY_DOCUMENT
+        n_docs = F.sum(F.when(counts_documents, F.col("n")))
+        labels = counts.groupBy("label").agg(n_docs.alias("n_docs"), F.sum("n").alias("n_label"))
+        terms = counts.where(~counts_documents).groupBy("term").agg(F.sum("n").alias("n_term"))
         n_all, commonest = labels.agg(F.sum("n_label"), F.min(F.struct(-F.col("n_docs"), "label"))["label"]).first()
 
-        terms = counts.where(~is_prior).groupBy("term").agg(F.sum("n").alias("n_term"))
-        pairs = lookup_join(
-            lookup_join(counts, labels, "label", "inner", spread_by="term"), terms, "term", "inner", spread_by="label"
-        )
+        pairs = lookup_join(counts, labels, "label", "inner", spread_by="term")
+        pairs = lookup_join(pairs, terms, "term", "inner", spread_by="label")
         lift = (F.col("n") / (F.col("n_label") + _DAMPING_TERMS)) / (F.col("n_term") / F.lit(n_all))
-        weight = F.log1p(lift * (1 - _BACKGROUND_SHARE) / _BACKGROUND_SHARE)
-        weights = pairs.select(
-            "term", "label", _in_units(weight).alias("weight"), _in_units(F.log("n_docs")).alias("prior")
-        )
-        return cls(materialize(weights), commonest)
+        weight = _in_units(F.log1p(lift * (1 - _BACKGROUND_SHARE) / _BACKGROUND_SHARE))
+        prior = _in_units(F.log("n_docs"))
+        return cls(materialize(pairs.select("term", "label", weight.alias("weight"), prior.alias("prior"))), commonest)
 
     def predict(self, documents: DataFrame, analysed: Column) -> DataFrame:
         """Add `predicted`: the likeliest label that shares a term with the document, or else the commonest one."""
-        terms = documents.select("doc_id", F.explode(F.array_distinct(analysed)).alias("term"))
+        # With a broadcast model this is the only shuffle, instead of one with a row per document and label.
+        by_id = documents.select("doc_id", F.array_distinct(analysed).alias("terms")).repartition("doc_id")
+        terms = by_id.select("doc_id", F.explode("terms").alias("term"))
         best = (
             lookup_join(terms, self.weights, "term", "inner", spread_by="doc_id")
             .groupBy("doc_id", "label")

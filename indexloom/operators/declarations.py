@@ -7,14 +7,13 @@ is not mapped), `analyzer`, `copy_to` and `is_id`.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexloom.functions.values import DATE_FORMATS
-from indexloom.operators.graph import lineage, shortest_paths
-from indexloom.operators.ordering import number_rows_within
+from indexloom.operators.graph import hops_per_pass, lineage, shortest_paths
+from indexloom.operators.ordering import before, number_rows_within
 from indexloom.operators.skew import lookup_join
-from indexloom.spec import Analyzer, FieldType
+from indexloom.spec import DATE_FORMATS, SORTABLE_SUB_FIELD, Analyzer, FieldType
 from indexloom.storage.scratch import materialize, materialize_measured
 
 # The program types that a LIST may have.
@@ -27,19 +26,22 @@ def inherited_fields(types: DataFrame, fields: DataFrame) -> DataFrame:
     """Each type's own and inherited fields, subtype first, with their `depth` and `place`.
 
     A field is `hidden` by an earlier one of its name, and the first id field is the `chosen_id`.
+    Fields are ranked once within the type that declares them, so that no window here holds more
+    than one row per ancestor, however many fields a type has.
     """
-    declared = fields.select(F.col("type_id").alias("declarer"), "field_id", "field_name", "is_id")
-    visible = lookup_join(_ancestry(types), declared, "declarer", "inner", spread_by="type_id")
-    placed = materialize(number_rows_within(visible.drop("declarer"), "type_id", ["depth", "field_id"], "place"))
-    first_of_name = placed.groupBy("type_id", "field_name").agg(F.min("place").alias("place"))
-    first_id = placed.where("is_id").groupBy("type_id").agg(F.min("place").alias("place"))
-    return (
-        placed.join(
-            first_of_name.select("type_id", "place", F.lit(False).alias("hidden")), ["type_id", "place"], "left"
-        )
-        .join(first_id.withColumn("chosen_id", F.lit(True)), ["type_id", "place"], "left")
-        .fillna({"hidden": True, "chosen_id": False})
-        .select("type_id", "field_id", "field_name", "depth", F.col("place").cast("int"), "hidden", "chosen_id")
+    own = fields.select(F.col("type_id").alias("declarer"), "field_id", "field_name", "is_id")
+    lines = _ancestry_with_offsets(types, own)
+    visible = lookup_join(lines, _rank_own_fields(own), "declarer", "inner", spread_by="type_id", bounded_by=own)
+    is_repeat = F.col("is_first_of_name").isNull()
+    namesakes = Window.partitionBy("type_id", "field_name", F.when(is_repeat, F.col("field_id")))
+    return visible.select(
+        "type_id",
+        "field_id",
+        "field_name",
+        "depth",
+        (F.col("n_fields_before") + F.col("own_place")).cast("int").alias("place"),
+        (is_repeat | (F.col("depth") > F.min("depth").over(namesakes))).alias("hidden"),
+        F.col("field_id").eqNullSafe(F.col("chosen_field_id")).alias("chosen_id"),
     )
 
 
@@ -57,12 +59,11 @@ def find_problems(types: DataFrame, fields: DataFrame) -> DataFrame:
 
     id_declarers = fields.where("is_id").select(F.col("type_id").alias("declarer")).distinct()
     with_id = lookup_join(ancestry, id_declarers, "declarer", "left_semi", spread_by="type_id")
-    without_id = (
-        _indexed(types).join(with_id, "type_id", "left_anti").select("type_id", F.lit("no_id").alias("problem"))
-    )
+    without_id = _indexed(types).join(with_id, "type_id", "left_anti")
+    no_id = without_id.select("type_id", F.lit("no_id").alias("problem"))
 
     repeated = _repeated_names(ancestry, mapped).select("type_id", "field_id", F.lit("duplicate_name").alias("problem"))
-    return misdeclared.unionByName(repeated).unionByName(without_id, allowMissingColumns=True)
+    return misdeclared.unionByName(repeated).unionByName(no_id, allowMissingColumns=True)
 
 
 def flat_mappings(types: DataFrame, fields: DataFrame) -> DataFrame:
@@ -116,15 +117,11 @@ def used_types(types: DataFrame, fields: DataFrame) -> DataFrame:
     """
     embedded = _mapped_fields(types, fields).where(_embeds_record()).select("type_id", "ref_type_id")
     uses = types.select("type_id", "parent_id").union(embedded).toDF("source", "target").dropna()
-    paths = shortest_paths(
-        lookup_join(uses, types.select(F.col("type_id").alias("target")), "target", "left_semi", spread_by="source")
-    )
+    known_types = types.select(F.col("type_id").alias("target"))
+    paths = shortest_paths(lookup_join(uses, known_types, "target", "left_semi", spread_by="source"))
     is_loop = F.col("source") == F.col("target")
-    reached = (
-        paths.where(~is_loop)
-        .union(types.select("type_id", "type_id", F.lit(0)))
-        .toDF("type_id", "used_type_id", "distance")
-    )
+    itself = types.select("type_id", "type_id", F.lit(0))
+    reached = paths.where(~is_loop).union(itself).toDF("type_id", "used_type_id", "distance")
     loops = paths.where(is_loop).select(F.col("source").alias("used_type_id"), F.lit(True).alias("in_loop"))
     by_index = lookup_join(reached, _indexed(types), "type_id", "inner", spread_by="used_type_id")
     marked = lookup_join(by_index, loops, "used_type_id", "left", spread_by="type_id").fillna({"in_loop": False})
@@ -141,6 +138,27 @@ def _ancestry(types: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed({"node": "type_id", "ancestor": "declarer"})
 
 
+def _ancestry_with_offsets(types: DataFrame, own: DataFrame) -> DataFrame:
+    """`_ancestry` with the `n_fields_before` each declarer's, and the `chosen_field_id` if the declarer has it."""
+    first_id = F.min(F.when(F.col("is_id"), F.col("field_id")))
+    declarers = own.groupBy("declarer").agg(F.count("*").alias("n_fields"), first_id.alias("first_id"))
+    subtypes = before(Window.partitionBy("type_id").orderBy("depth"))
+    return lookup_join(_ancestry(types), declarers, "declarer", "inner", spread_by="type_id").select(
+        "type_id",
+        "declarer",
+        "depth",
+        F.coalesce(F.sum("n_fields").over(subtypes), F.lit(0)).alias("n_fields_before"),
+        F.when(F.count("first_id").over(subtypes) == 0, F.col("first_id")).alias("chosen_field_id"),
+    )
+
+
+def _rank_own_fields(own: DataFrame) -> DataFrame:
+    """Add each field's `own_place` in its declarer, and `is_first_of_name`, null for a later namesake there."""
+    firsts = own.groupBy("declarer", "field_name").agg(F.min("field_id").alias("field_id"))
+    marks = firsts.select("field_id", F.lit(True).alias("is_first_of_name"))
+    return number_rows_within(own, "declarer", ["field_id"], "own_place").join(marks, "field_id", "left")
+
+
 def _mapped_fields(types: DataFrame, fields: DataFrame) -> DataFrame:
     mapped = fields.where(F.col("field_type").isNotNull())
     return lookup_join(mapped, types.select("type_id"), "type_id", "left_semi", spread_by="field_id")
@@ -163,45 +181,54 @@ def _repeated_names(ancestry: DataFrame, mapped: DataFrame) -> DataFrame:
     """The mapped fields whose name another mapped field of their type, or of an ancestor, has too."""
     names = mapped.groupBy("type_id", "field_name").agg(F.count("*").alias("n"))
     wanted_above = lookup_join(names, ancestry.where(F.col("depth") > 0), "type_id", "inner", spread_by="field_name")
-    found_above = wanted_above.join(
-        names.select(F.col("type_id").alias("declarer"), "field_name"), ["declarer", "field_name"], "left_semi"
-    )
-    repeated = found_above.select("type_id", "field_name").union(names.where(F.col("n") > 1).drop("n"))
-    return lookup_join(
-        mapped, repeated.distinct(), ["type_id", "field_name"], "left_semi", spread_by="field_id", bounded_by=mapped
-    )
+    declared = names.select(F.col("type_id").alias("declarer"), "field_name")
+    found_above = wanted_above.join(declared, ["declarer", "field_name"], "left_semi")
+    name = ["type_id", "field_name"]
+    repeated = found_above.select(name).union(names.where(F.col("n") > 1).select(name)).distinct()
+    return lookup_join(mapped, repeated, name, "left_semi", spread_by="field_id", bounded_by=mapped)
 
 
 def _scopes(types: DataFrame, embedding: DataFrame) -> DataFrame:
-    """`type_id`, `prefix` and `declarer`: under which path an indexed type has the fields of which type.
-
-    An object brings the fields of its own type, a list those of its element type and of that
-    type's parent. A type that a path has already embedded ends the path.
-    """
+    """`type_id`, `prefix` and `declarer`: under which path an indexed type has the fields of which type."""
+    steps = materialize(_embedding_steps(types, embedding))
+    roots = lookup_join(_ancestry(types), _indexed(types), "type_id", "left_semi", spread_by="declarer")
+    level = roots.select("type_id", F.lit("").alias("prefix"), "declarer", F.array().cast("array<long>").alias("path"))
+    found, depth = [level], 0
+    while True:
+        hops = []
+        for _ in range(hops_per_pass(steps)):
+            level = _embed_next(level, steps)
+            hops.append(level)
+        depth += len(hops)
+        is_deepest = F.size("path") == depth
+        written, n_deepest = materialize_measured(reduce(DataFrame.union, hops), F.count_if(is_deepest))
+        found.append(written)
+        if not n_deepest:
+            return reduce(DataFrame.union, found).drop("path")
+        level = written.where(is_deepest)
+
+
+def _embedding_steps(types: DataFrame, embedding: DataFrame) -> DataFrame:
+    """The `inner` types whose fields a field brings: an object its own type, a list its element type and its parent."""
     embedded = types.select(F.col("type_id").alias("ref_type_id"), "parent_id")
-    brought = F.array_distinct(
-        F.array_compact(F.array("ref_type_id", F.when(F.col("field_type") == FieldType.LIST, F.col("parent_id"))))
+    inherited = F.when(F.col("field_type") == FieldType.LIST, F.col("parent_id"))
+    return (
+        lookup_join(embedding, embedded, "ref_type_id", "inner", spread_by="field_id")
+        .select("declarer", "field_name", "ref_type_id", F.explode(F.array("ref_type_id", inherited)).alias("inner"))
+        .dropna()
+        .distinct()
     )
-    steps = lookup_join(embedding, embedded, "ref_type_id", "inner", spread_by="field_id")
-    steps = materialize(
-        steps.select("declarer", "field_name", "ref_type_id", F.explode(brought).alias("inner")).distinct()
+
+
+def _embed_next(scopes: DataFrame, steps: DataFrame) -> DataFrame:
+    """The scopes one level further in. A type that is already on a scope's `path` is not embedded again."""
+    deeper = lookup_join(scopes, steps, "declarer", "inner", spread_by="type_id")
+    return deeper.where(~F.array_contains("path", F.col("ref_type_id"))).select(
+        "type_id",
+        F.concat("prefix", "field_name", F.lit(".")).alias("prefix"),
+        F.col("inner").alias("declarer"),
+        F.array_append("path", F.col("ref_type_id")).alias("path"),
     )
-    roots = lookup_join(_ancestry(types), _indexed(types), "type_id", "left_semi", spread_by="declarer")
-    levels = [
-        roots.select("type_id", F.lit("").alias("prefix"), "declarer", F.array().cast("array<long>").alias("path"))
-    ]
-    n_rows = 1
-    while n_rows:
-        deeper = lookup_join(levels[-1], steps, "declarer", "inner", spread_by="type_id")
-        deeper = deeper.where(~F.array_contains("path", F.col("ref_type_id"))).select(
-            "type_id",
-            F.concat("prefix", "field_name", F.lit(".")).alias("prefix"),
-            F.col("inner").alias("declarer"),
-            F.array_append("path", F.col("ref_type_id")).alias("path"),
-        )
-        level, n_rows = materialize_measured(deeper, F.count("*"))
-        levels.append(level)
-    return reduce(DataFrame.unionByName, levels).drop("path")
 
 
 def _variants() -> Column:
@@ -220,10 +247,8 @@ def _variants() -> Column:
     copy_target = F.when(_is_default_text(), F.nullif("copy_to", F.lit("")))
     text = [entry("", "text", copy_to=copy_target), entry(".raw", "keyword")]
     pinyin = [
-        entry(".text", "text", "standard"),
-        entry(".pinyin", "text", "pinyin"),
-        entry(".pinyin_raw", "text", "pinyin_raw", fielddata=True),
-        entry(".raw_lower", "text", "raw_lower"),
+        entry(f".{name}", "text", used.lower(), fielddata=True if name == SORTABLE_SUB_FIELD else None)
+        for name, used in Analyzer.PINYIN.sub_fields.items()
     ]
     return (
         F.when(kind == FieldType.LIST, F.array(entry("", "keyword")))

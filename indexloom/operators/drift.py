@@ -8,20 +8,23 @@ from indexloom.operators.parsing import with_members
 from indexloom.spec import IndexMapping
 
 
-def audit_drift(source: DataFrame, documents: DataFrame, mapping: IndexMapping, compared: list[str]) -> DataFrame:
+def audit_drift(
+    source: DataFrame, documents: DataFrame, mapping: IndexMapping, compared: list[str], id_rule: Column | None = None
+) -> DataFrame:
     """The documents that a rebuild would add (`missing`), drop (`orphan`) or alter (`changed`).
 
     `compared` names the text fields that count, and `changed_fields` lists those that differ.
     """
-    records = with_doc_ids(source, mapping)
+
+    def differs(name: str) -> Column:
+        return ~F.col("wanted")[name].cast("string").eqNullSafe(F.col("members")[name])
+
+    records = with_doc_ids(source, mapping, id_rule)
     winners = join_by_pos(records, winning_positions(records, mapping).select("pos"), "left_semi")
     wanted = winners.select("doc_id", "pos", F.struct(*compared).alias("wanted"))
-    stored = with_members(documents, "source_json", mapping.only(*compared).record).select(
-        "doc_id", "version_ms", "members"
-    )
-    differing = [
-        F.when(~F.col("wanted")[name].cast("string").eqNullSafe(F.col("members")[name]), name) for name in compared
-    ]
+    parsed = with_members(documents, "source_json", mapping.only(*compared).record)
+    stored = parsed.select("doc_id", "version_ms", "members")
+    differing = [F.when(differs(name), name) for name in compared]
     status = F.when(F.col("members").isNull(), "missing").when(F.col("wanted").isNull(), "orphan").otherwise("changed")
     changed_fields = F.when(status == "changed", F.concat_ws(",", *differing))
     return (
@@ -36,9 +39,8 @@ def repair_actions(records: DataFrame, left_out: DataFrame, documents: DataFrame
 
     A document is deleted only if no source row has its id. One whose rows are all rejected is kept.
     """
-    judged = join_by_pos(
-        records.select("doc_id", "pos", version.alias("version")), left_out.select("pos", "reason"), "left"
-    )
+    versioned = records.select("doc_id", "pos", version.alias("version"))
+    judged = join_by_pos(versioned, left_out.select("pos", "reason"), "left")
     has_won = F.col("reason").isNull()
     wanted = (
         judged.where(F.col("doc_id").isNotNull())
@@ -74,17 +76,16 @@ def undone_changes(current: DataFrame, restored: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2("source_json", 256))
         return documents.select("doc_id", F.struct("version_ms", digest.alias("digest")).alias(name))
 
-    effect = (
-        F.when(F.col("restored").isNull(), "removed").when(F.col("current").isNull(), "revived").otherwise("reverted")
-    )
+    now, then = F.col("current"), F.col("restored")
+    effect = F.when(then.isNull(), "removed").when(now.isNull(), "revived").otherwise("reverted")
     return (
         fingerprints(current, "current")
         .join(fingerprints(restored, "restored"), "doc_id", "full")
-        .where(~F.col("current").eqNullSafe(F.col("restored")))
+        .where(~now.eqNullSafe(then))
         .select(
             "doc_id",
             effect.alias("effect"),
-            F.col("current.version_ms").alias("current_version"),
-            F.col("restored.version_ms").alias("restored_version"),
+            now["version_ms"].alias("current_version"),
+            then["version_ms"].alias("restored_version"),
         )
     )

@@ -1,7 +1,5 @@
 """Graph work in a logarithmic number of passes. Each pass is written out, so a lost executor costs one pass at most."""
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,27 +7,31 @@ from indexloom.operators.skew import lookup_join
 from indexloom.sizing import is_small
 from indexloom.storage.scratch import materialize, materialize_measured
 
-# A broadcast table can be followed several times within a pass at no cost in shuffles.
 _BROADCAST_HOPS = 5
 
 
+def hops_per_pass(steps: DataFrame) -> int:
+    """How often to follow a table before the result is written out. A broadcast one costs no shuffle per hop."""
+    return _BROADCAST_HOPS if is_small(steps) else 1
+
+
 def lineage(nodes: DataFrame) -> DataFrame:
     """`node`, `ancestor` and `depth` for rows of a unique `node` and its `parent`; a node is its own at depth 0.
 
     A line ends at a parent that is null, unknown or already in it. Each pass at least doubles the
     known part of every line.
     """
-    lines, n_open = nodes.select("node", F.array("node").alias("line"), F.col("parent").alias("next")), 1
-    while n_open:
-        onward = lines.select(F.col("node").alias("next"), F.col("line").alias("more"), F.col("next").alias("after"))
-        for _ in range(_BROADCAST_HOPS if is_small(onward) else 1):
-            lines = (
-                lookup_join(lines, onward, "next", "left", spread_by="node")
-                .select("node", F.array_union("line", F.coalesce("more", F.array())).alias("line"), "after")
-                .select("node", "line", F.when(~F.array_contains("line", F.col("after")), F.col("after")).alias("next"))
-            )
+    longer_line = F.array_union("line", F.coalesce("more", F.array())).alias("line")
+    unvisited_next = F.when(~F.array_contains("line", F.col("after")), F.col("after")).alias("next")
+    lines = nodes.select("node", F.array("node").alias("line"), F.col("parent").alias("next"))
+    while True:
+        onward = lines.toDF("next", "more", "after")
+        for _ in range(hops_per_pass(onward)):
+            joined = lookup_join(lines, onward, "next", "left", spread_by="node")
+            lines = joined.select("node", longer_line, "after").select("node", "line", unvisited_next)
         lines, n_open = materialize_measured(lines, F.count("next"))
-    return lines.select("node", F.posexplode("line").alias("depth", "ancestor"))
+        if not n_open:
+            return lines.select("node", F.posexplode("line").alias("depth", "ancestor"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -38,50 +40,55 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     A node reaches itself only through a loop. Each pass extends just the paths of exactly the
     length known so far, which doubles that length.
     """
-    paths, known, n_longest = materialize(edges.select("source", "target", F.lit(1).alias("distance")).distinct()), 1, 1
-    while n_longest:
+    paths = materialize(edges.select("source", "target", F.lit(1).alias("distance")).distinct())
+    known = 1
+    while True:
         longest = paths.where(F.col("distance") == known).select("source", F.col("target").alias("via"))
-        extended = lookup_join(longest, paths.withColumnRenamed("source", "via"), "via", "inner", spread_by="source")
-        found = paths.unionByName(extended.select("source", "target", (F.col("distance") + known).alias("distance")))
+        onward = paths.select(F.col("source").alias("via"), "target", (F.col("distance") + known).alias("distance"))
+        extended = lookup_join(longest, onward, "via", "inner", spread_by="source").drop("via")
+        shortest = paths.unionByName(extended).groupBy("source", "target").agg(F.min("distance").alias("distance"))
         known *= 2
-        shortest = found.groupBy("source", "target").agg(F.min("distance").alias("distance"))
         paths, n_longest = materialize_measured(shortest, F.count_if(F.col("distance") == known))
-    return paths
+        if not n_longest:
+            return paths
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the lowest node of its component, for undirected edges of `a` and `b`. Roots have no row.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which never add to the number of edges.
+    Each pass hooks every node to its lowest neighbour, and contracts the trees that this gives into
+    their roots. The nodes at least halve in two passes, and a finished component leaves no edge behind.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-    )
-    links, quiet_steps = materialize(links), 0
-    steps = cycle([_large_star, _small_star])
-    while quiet_steps < 2:
-        moved = next(steps)(links).groupBy("high", "low").agg(F.max("has_moved").alias("has_moved"))
-        links, n_moved = materialize_measured(moved, F.count_if("has_moved"))
-        quiet_steps = 0 if n_moved else quiet_steps + 1
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node to the lowest neighbour of each of its lower neighbours."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    joined = lookup_join(links, lowest, "low", "left", spread_by="high")
-    return joined.select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("has_moved")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and all its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    has_moved = F.col("low") != F.col("lowest")
-    return lookup_join(links, lowest, "high", "inner", spread_by="low").select(
-        F.when(has_moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        has_moved.alias("has_moved"),
-    )
+    links, n_links = _distinct_links(edges)
+    roots = links.limit(0).toDF("node", "root")
+    while n_links:
+        contracted = _tree_roots(links.groupBy("a").agg(F.min("b")).toDF("node", "root"))
+        roots = _replace_by_root(roots, "root", contracted, spread_by="node").unionByName(contracted)
+        half_contracted = _replace_by_root(links, "a", contracted, spread_by="b")
+        links, n_links = _distinct_links(_replace_by_root(half_contracted, "b", contracted, spread_by="a"))
+        if n_links:
+            roots = materialize(roots)
+    return roots
+
+
+def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge between two different nodes once, from the higher `a` to the lower `b`, and their number."""
+    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("a", "b")
+    return materialize_measured(links.distinct(), F.count("*"))
+
+
+def _tree_roots(pointers: DataFrame) -> DataFrame:
+    """Follow each `node`'s pointer `root` up a forest until it names a node that has no pointer itself."""
+    while True:
+        onward = pointers.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        for _ in range(hops_per_pass(onward)):
+            joined = lookup_join(pointers.select("node", "root"), onward, "root", "left", spread_by="node")
+            pointers = joined.select("node", F.coalesce("above", "root").alias("root"), "above")
+        pointers, n_moving = materialize_measured(pointers, F.count("above"))
+        if not n_moving:
+            return pointers.drop("above")
+
+
+def _replace_by_root(rows: DataFrame, column: str, roots: DataFrame, *, spread_by: str) -> DataFrame:
+    joined = lookup_join(rows, roots.toDF(column, "_root"), column, "left", spread_by=spread_by)
+    return joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)

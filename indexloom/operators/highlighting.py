@@ -26,18 +26,15 @@ def best_fragments(
     the earlier comes first. Texts are cut into passages before they meet the searches, so a long
     text is read whole but never copied per search.
     """
-    pieces = documents.select(
-        "doc_id", F.posexplode(passages(F.col(field), fragment_size)).alias("passage_no", "passage")
-    )
-    analysed = evaluate_once(pieces, "tokens", tokens(F.col("passage")))
+    passage = F.posexplode(passages(F.col(field), fragment_size)).alias("passage_no", "passage")
+    analysed = evaluate_once(documents.select("doc_id", passage), "tokens", tokens(F.col("passage")))
     matches = match_any(searches, analysed, F.col("tokens"), unique_by=("doc_id", "passage_no"))
     n_terms = F.array_size(F.array_intersect("terms", "tokens"))
     n_marks = F.array_size(F.filter("tokens", lambda token: F.array_contains("terms", token)))
     scored = matches.withColumn("score", n_terms + 1 - n_terms / n_marks)
     best = top_per_group(scored, ["search_id", "doc_id"], [F.desc("score"), "passage_no"], max_fragments)
-    return best.select(
-        "search_id", "doc_id", "place", "score", mark_terms(F.rtrim("passage"), F.col("terms")).alias("fragment")
-    )
+    fragment = mark_terms(F.rtrim("passage"), F.col("terms"))
+    return best.select("search_id", "doc_id", "place", "score", fragment.alias("fragment"))
 
 
 def as_highlights(fragments: DataFrame, field: str) -> DataFrame:

@@ -11,6 +11,8 @@ from indexloom.operators.parsing import evaluate_once, with_record
 
 
 class Hydrated(NamedTuple):
+    """The typed records of some responses, and what could not be turned into records."""
+
     records: DataFrame
     failures: DataFrame
 
@@ -28,9 +30,8 @@ def hydrate(responses: DataFrame, schema: StructType, *, fail_fast: bool = False
 
     Records have `response_id`, `hit_no` and `record`. Failures name each failed response's first bad hit.
     """
-    parsed = evaluate_once(
-        responses, "records", F.transform("hits.source_json", lambda text: from_document(text, schema))
-    )
+    all_records = F.transform("hits.source_json", lambda text: from_document(text, schema))
+    parsed = evaluate_once(responses, "records", all_records)
     first_bad = F.array_position(F.transform("records", lambda record: record.isNull()), True).cast("int")
     is_readable = first_bad == 0
     if fail_fast:
@@ -91,6 +92,5 @@ def hydrate_highlighted(responses: DataFrame, schema: StructType) -> Hydrated:
     """The lenient policy: `overlay_highlights`, with only the hits that fail set aside."""
     hits = overlay_highlights(responses, schema)
     has_failed = F.col("reason").isNotNull()
-    return Hydrated(
-        hits.where(~has_failed).drop("source_json", "reason", "field_name"), hits.where(has_failed).drop("record")
-    )
+    records = hits.where(~has_failed).drop("source_json", "reason", "field_name")
+    return Hydrated(records, hits.where(has_failed).drop("record"))

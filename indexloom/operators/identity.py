@@ -30,9 +30,8 @@ def lookup_groups(source: DataFrame, id_field: str) -> DataFrame:
     """
     pairs = source.select("lookup_id", id_field).dropna()
     owners = pairs.groupBy(id_field).agg(F.min("lookup_id").alias("owner"), F.max("lookup_id").alias("highest"))
-    shared = lookup_join(
-        pairs, owners.where(F.col("owner") < F.col("highest")), id_field, "inner", spread_by="lookup_id"
-    )
+    shared_records = owners.where(F.col("owner") < F.col("highest"))
+    shared = lookup_join(pairs, shared_records, id_field, "inner", spread_by="lookup_id")
     roots = connected_components(shared.select(F.col("lookup_id").alias("a"), F.col("owner").alias("b")))
     members = (
         pairs.select("lookup_id", F.lit(0).alias("n_owned"))

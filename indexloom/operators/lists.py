@@ -17,17 +17,16 @@ def list_keywords(rows: DataFrame, column: str, name: str) -> DataFrame:
 
     The list is sorted with its places, so that each element is a run whose length is its count.
     """
-    others = [other for other in rows.columns if other != column]
-    placed = F.sort_array(
-        F.transform(column, lambda item, index: F.struct(item.alias("item"), (index + 1).alias("place")))
-    )
+
+    def with_place(item: Column, index: Column) -> Column:
+        return F.struct(item.alias("item"), (index + 1).alias("place"))
 
     def run_start(entry: Column, index: Column) -> Column:
         return F.when(~entry["item"].eqNullSafe(F.get("_placed", index - 1)["item"]), index)
 
-    runs = evaluate_once(
-        evaluate_once(rows, "_placed", placed), "_starts", F.array_compact(F.transform("_placed", run_start))
-    )
+    others = [other for other in rows.columns if other != column]
+    placed = evaluate_once(rows, "_placed", F.sort_array(F.transform(column, with_place)))
+    runs = evaluate_once(placed, "_starts", F.array_compact(F.transform("_placed", run_start)))
     first, end = F.get("_placed", "_start"), F.coalesce(F.get("_starts", F.col("_run") + 1), F.array_size("_placed"))
     return runs.select("*", F.posexplode("_starts").alias("_run", "_start")).select(
         *others,

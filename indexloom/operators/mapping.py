@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from indexloom.functions.analyzers import analyze
+from indexloom.functions.caching import built_once
 from indexloom.functions.documents import MOMENT_TYPES, millis_to_moment, moment_to_millis, to_document
 from indexloom.functions.epoch import from_epoch_millis
-from indexloom.functions.pinyin import pinyin_form, pinyin_tokens
 from indexloom.functions.text import tokens
 from indexloom.functions.values import PARSERS
 from indexloom.operators.parsing import with_members
 from indexloom.readings import Readings
-from indexloom.spec import Analyzer, Field, FieldType, IndexMapping, MappingError
+from indexloom.spec import Field, FieldType, IndexMapping
 
 # Record types whose every value fits a declared type.
 _ALWAYS_FITTING = {
@@ -39,6 +40,7 @@ def apply_mapping(records: DataFrame, mapping: IndexMapping) -> DataFrame:
     return records.withColumns(_mapped_columns(_record(mapping), mapping.record, mapping))
 
 
+@built_once
 def source_json(mapping: IndexMapping) -> Column:
     """The record in a row as a JSON document."""
     return to_document(_record(mapping), mapping.record).alias("source_json")
@@ -46,7 +48,7 @@ def source_json(mapping: IndexMapping) -> Column:
 
 def document_columns(mapping: IndexMapping) -> list[Column]:
     """What an index stores for the record in a row: `source_json`, and its mapped columns as `fields`."""
-    return [source_json(mapping), _struct(_mapped_columns(_record(mapping), mapping.record, mapping)).alias("fields")]
+    return [source_json(mapping), _fields(mapping, None, mapping.record)]
 
 
 def map_documents(documents: DataFrame, mapping: IndexMapping) -> DataFrame:
@@ -57,7 +59,7 @@ def map_documents(documents: DataFrame, mapping: IndexMapping) -> DataFrame:
 
 def mapped_fields(rows: DataFrame, column: str, mapping: IndexMapping) -> Column:
     """`fields` for the record in a struct column, whose values are typed or were read from a document as text."""
-    return _struct(_mapped_columns(F.col(column), rows.schema[column].dataType, mapping)).alias("fields")
+    return _fields(mapping, column, rows.schema[column].dataType)
 
 
 def bad_values(record: Column, held: T.StructType, fields: tuple[Field, ...]) -> dict[str, Column]:
@@ -71,14 +73,19 @@ def first_bad_field(record: Column, held: T.StructType, fields: tuple[Field, ...
     return F.coalesce(*names, F.lit(None).cast("string"))
 
 
-def rejection(mapping: IndexMapping, record: Column | None = None) -> Column:
-    """`bad_value:<field>` for a record that the index would refuse, else null. By default the record is the row."""
-    record = _record(mapping) if record is None else record
-    return F.concat(F.lit("bad_value:"), first_bad_field(record, mapping.record, mapping.fields))
+@built_once
+def rejection(mapping: IndexMapping, column: str | None = None) -> Column:
+    """`bad_value:<field>` if the index would refuse a record, else null. The record is a struct column, or the row."""
+    return F.concat(F.lit("bad_value:"), first_bad_field(_record(mapping, column), mapping.record, mapping.fields))
 
 
-def _record(mapping: IndexMapping) -> Column:
-    return F.struct(*mapping.record.names)
+def _record(mapping: IndexMapping, column: str | None = None) -> Column:
+    return F.struct(*mapping.record.names) if column is None else F.col(column)
+
+
+@built_once
+def _fields(mapping: IndexMapping, column: str | None, held: T.StructType) -> Column:
+    return _struct(_mapped_columns(_record(mapping, column), held, mapping)).alias("fields")
 
 
 def _struct(members: dict[str, Column]) -> Column:
@@ -116,9 +123,8 @@ def _map_value(
     if field is None and held.simpleString() == declared.simpleString():
         return value
     if isinstance(held, T.ArrayType):
-        return F.transform(
-            value, lambda item: _map_value(item, held.elementType, declared.elementType, field, readings)
-        )
+        item_types = (held.elementType, declared.elementType)
+        return F.transform(value, lambda item: _map_value(item, *item_types, field, readings))
     if isinstance(held, T.StructType):
         members = _map_members(value, held, declared, field.fields if field else (), readings)
         return F.when(value.isNotNull(), _struct(members))
@@ -145,23 +151,8 @@ def _from_text(text: Column, declared: T.DataType) -> Column:
 
 
 def _text_variants(text: Column, field: Field, readings: Readings | None) -> dict[str, Column]:
-    if readings is None and field.analyzer in (Analyzer.PINYIN, Analyzer.PINYIN_RAW):
-        raise MappingError(f"{field.name}: the analyzer {field.analyzer} needs a dictionary of readings")
-    words = tokens(text)
-    variants = {"main": words, "raw": text}
-    match field.analyzer:
-        case Analyzer.STANDARD:
-            variants["text"] = words
-        case Analyzer.RAW_LOWER:
-            variants["text"] = F.lower(text)
-        case Analyzer.PINYIN_RAW:
-            variants["text"] = pinyin_form(text, readings)
-        case Analyzer.PINYIN:
-            variants["text"] = words
-            variants["pinyin"] = pinyin_tokens(words, readings)
-            variants["pinyin_raw"] = pinyin_form(text, readings)
-            variants["raw_lower"] = F.lower(text)
-    return variants
+    analysed = {name: analyze(text, analyzer, readings) for name, analyzer in field.analyzer.sub_fields.items()}
+    return {"main": tokens(text), "raw": text} | analysed
 
 
 def _copies(value: Column, fields: tuple[Field, ...], lists_above: int = 0) -> Iterator[tuple[str, Column]]:

@@ -6,22 +6,25 @@ from pyspark.sql import functions as F
 from indexloom.operators.skew import lookup_join
 
 
-def nest_object(
-    rows: DataFrame, name: str, objects: DataFrame, *, foreign_key: str, key: str, row_key: str
-) -> DataFrame:
-    """Add the row of `objects` whose unique `key` equals `foreign_key`, or null. `row_key` identifies the rows."""
+def nest_object(rows: DataFrame, name: str, objects: DataFrame, *, on: tuple[str, str], row_key: str) -> DataFrame:
+    """Add the row of `objects` that each row refers to, or null.
+
+    `on` names the rows' foreign key and the objects' unique key. `row_key` identifies the rows.
+    """
+    foreign_key, key = on
     packed = objects.select(F.col(key).alias(foreign_key), F.struct(*objects.columns).alias(name))
     return lookup_join(rows, packed, foreign_key, "left", spread_by=row_key).select(*rows.columns, name)
 
 
-def nest_list(
-    rows: DataFrame, name: str, elements: DataFrame, *, key: str, foreign_key: str, order: list[str]
-) -> DataFrame:
-    """Add the list of all `elements` whose `foreign_key` equals the row's unique `key`, sorted with nulls last.
+def nest_list(rows: DataFrame, name: str, elements: DataFrame, *, on: tuple[str, str], order: list[str]) -> DataFrame:
+    """Add the list of all `elements` that refer to each row, sorted by `order` with nulls last.
+
+    `on` names the rows' unique key and the elements' foreign key.
 
     A list is part of one document, so it has to fit in a row. Elements without an owner, which
     often share one placeholder key, are dropped before any list is built.
     """
+    key, foreign_key = on
     sort_key = F.struct(*[part for column in order for part in (F.col(column).isNull(), F.col(column))])
     entry = F.struct(sort_key, F.struct(*elements.columns).alias("element"))
     entries = elements.select(F.col(foreign_key).alias(key), entry.alias("entry"))

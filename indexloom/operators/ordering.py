@@ -2,33 +2,40 @@
 
 A plain window sends all rows of a key to one task. Here the rows are range-partitioned by key and
 order into slices of equal size, so a hot key spans many slices. Windows run inside each slice,
-and one summary row per slice carries the state across the borders.
+and one summary row per slice carries the state across the borders. An input that is small enough
+to broadcast cannot overload a task, and is left in one slice.
 
 Finding the ranges evaluates the input once more, so an input that is costly per row is best
 materialized first.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from indexloom.operators.skew import lookup_join
+from indexloom.sizing import is_small
 from indexloom.storage.scratch import materialize
 
+Order = list[Column | str]
+
 SLICE = "_slice"
-# Rises with the sort order over all slices, with gaps between them.
-ORDINAL = "_ordinal"
 _ROW_IN_SLICE = "_row_in_slice"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = (1 << 33) - 1
 
 
 def before(window: WindowSpec) -> WindowSpec:
+    """All earlier rows of a window."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
+    """All earlier rows of a window, and the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -38,27 +45,34 @@ class Slices:
 
     rows: DataFrame
     key: str
+    order: Order
     border_keys: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: list[Column | str]) -> "Slices":
-        sliced = _sort_into_slices(rows, [key, *order])
-        return cls(sliced, key, sliced.where(F.col(_ROW_IN_SLICE) == 0).select(F.col(key).alias("_border_key")))
+    def of(cls, rows: DataFrame, key: str, order: Order) -> "Slices":
+        if is_small(rows):
+            sliced, first_rows = rows.withColumn(SLICE, F.lit(0)), rows.limit(0)
+        else:
+            sliced = _sort_into_slices(rows, [key, *order])
+            first_rows = sliced.where(F.col(_ROW_IN_SLICE) == 0)
+        return cls(sliced, key, order, first_rows.select(F.col(key).alias("_border_key")))
 
     @property
     def window(self) -> WindowSpec:
         """The rows of one key within one slice, in order."""
-        return Window.partitionBy(SLICE, self.key).orderBy(ORDINAL)
+        return Window.partitionBy(SLICE, self.key).orderBy(*self.order)
 
     def border_rows(self) -> DataFrame:
+        """All rows of the keys that may lie in more than one slice."""
         is_border = F.col(self.key).eqNullSafe(F.col("_border_key"))
         return self.rows.join(F.broadcast(self.border_keys), is_border, "left_semi")
 
-    def carry(self, summaries: DataFrame, **folds: Callable[[WindowSpec], Column]) -> "Slices":
-        """Give each row what `folds` compute over the summaries of its key's slices; null for an unsplit key.
+    def summarize(self, *aggregates: Column) -> DataFrame:
+        """Aggregate the `border_rows` by slice and key, which gives two rows per slice at most."""
+        return self.border_rows().groupBy(SLICE, self.key).agg(*aggregates)
 
-        `summaries` has a row per slice and key of `border_rows`, which makes two per slice at most.
-        """
+    def carry(self, summaries: DataFrame, **folds: Callable[[WindowSpec], Column]) -> "Slices":
+        """Give each row what `folds` compute over the summaries of its key's slices; null for an unsplit key."""
         across = Window.partitionBy(self.key).orderBy(SLICE)
         carried = summaries.select(
             F.col(SLICE).alias("_to_slice"),
@@ -66,45 +80,48 @@ class Slices:
             *[fold(across).alias(name) for name, fold in folds.items()],
         )
         is_addressed = (F.col(SLICE) == F.col("_to_slice")) & F.col(self.key).eqNullSafe(F.col("_to_key"))
-        return replace(
-            self, rows=self.rows.join(F.broadcast(carried), is_addressed, "left").drop("_to_slice", "_to_key")
-        )
-
-    def summarize(self, *aggregates: Column) -> DataFrame:
-        return self.border_rows().groupBy(SLICE, self.key).agg(*aggregates)
+        joined = self.rows.join(F.broadcast(carried), is_addressed, "left")
+        return replace(self, rows=joined.drop("_to_slice", "_to_key"))
 
 
-def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, with a single shuffle."""
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, with a single shuffle. Only one count per slice is collected."""
     sliced = _sort_into_slices(rows, order)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
-    starts = [1]
-    for number in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(number, 0))
-    start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.col(SLICE))
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col(SLICE))
     return sliced.select(*rows.columns, (start + F.col(_ROW_IN_SLICE)).alias(name))
 
 
-def number_rows_within(rows: DataFrame, key: str, order: list[Column | str], name: str) -> DataFrame:
-    """Number the rows of each key from 1 in the given order. Null is a key like any other."""
-    slices = Slices.of(rows, key, order)
-    slices = slices.carry(slices.summarize(F.count("*").alias("n")), _earlier=lambda w: F.sum("n").over(before(w)))
-    place = F.coalesce("_earlier", F.lit(0)) + F.row_number().over(slices.window)
-    return slices.rows.select(*rows.columns, place.alias(name))
+def number_rows_within(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
+    """Number the rows of each key from 1 in the given order. Null is a key like any other.
+
+    A large input is numbered throughout, and each row's number is then counted from the first of its key.
+    """
+    if is_small(rows):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
+    # Inside a struct, a null key joins too.
+    numbered = number_rows(rows, [key, *order], name).withColumn("_key", F.struct(key))
+    firsts = materialize(numbered.groupBy("_key").agg(F.min(name).alias("_first")))
+    joined = lookup_join(numbered, firsts, "_key", "inner", spread_by=name)
+    return joined.select(*rows.columns, (F.col(name) - F.col("_first") + 1).alias(name))
 
 
-def max_before(rows: DataFrame, key: str, order: list[Column | str], value: str, name: str) -> DataFrame:
+def max_before(rows: DataFrame, key: str, order: Order, value: str, name: str) -> DataFrame:
     """Give each row the greatest `value` among the earlier rows of its key.
 
     Over the union of two tables this is an as-of join that never forms pairs of rows.
     """
     slices = Slices.of(rows, key, order)
-    slices = slices.carry(slices.summarize(F.max(value).alias("top")), _earlier=lambda w: F.max("top").over(before(w)))
-    greatest = F.greatest("_earlier", F.max(value).over(before(slices.window)))
+    slices = slices.carry(
+        slices.summarize(F.max(value).alias("greatest")),
+        _in_earlier_slices=lambda across: F.max("greatest").over(before(across)),
+    )
+    greatest = F.greatest("_in_earlier_slices", F.max(value).over(before(slices.window)))
     return slices.rows.select(*rows.columns, greatest.alias(name))
 
 
-def top_per_group(rows: DataFrame, group: list[str], order: list[Column | str], limit: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: list[str], order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of each group, numbered in `place`.
 
     Spark applies the limit in every input partition before it shuffles, so a group may be of any size.
@@ -113,8 +130,8 @@ def top_per_group(rows: DataFrame, group: list[str], order: list[Column | str],
     return ranked.where(F.col("place") <= limit)
 
 
-def _sort_into_slices(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     # Range bounds come from a sample, so the slices are written once and all readers see the same ones.
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumns({SLICE: F.spark_partition_id(), ORDINAL: F.monotonically_increasing_id()})
-    return materialize(numbered.withColumn(_ROW_IN_SLICE, F.col(ORDINAL).bitwiseAND(_ROW_BITS)))
+    row_in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), _ROW_IN_SLICE: row_in_slice}))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from indexloom.functions.epoch import floor_div
 from indexloom.functions.ids import doc_id
 from indexloom.operators.mapping import rejection
-from indexloom.operators.skew import lookup_join, spread
+from indexloom.operators.skew import lookup_join
 from indexloom.sizing import is_small
 from indexloom.spec import IndexMapping, MappingError
 
@@ -21,6 +21,7 @@ RANGE_SIZE = 150_000
 
 
 def page_of(pos: Column) -> Column:
+    """The page that sends a source row. As `pos` is unique, a page has `PAGE_SIZE` rows at most."""
     return floor_div(pos, PAGE_SIZE)
 
 
@@ -92,12 +93,6 @@ def join_by_pos(records: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     return records.join(F.broadcast(verdicts) if is_small(verdicts) else verdicts.hint("shuffle_hash"), "pos", how)
 
 
-def pick_for_mapping(records: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """`join_by_pos` for records that are mapped next, which is worth doing on all cores."""
-    picked = join_by_pos(records, verdicts, how)
-    return spread(picked, "pos", bounded_by=records) if is_small(verdicts) else picked
-
-
 def page_manifest(source: DataFrame, id_field: str) -> DataFrame:
     """For each page: its range and positions, and how many of its rows are sent, repeated or without an id."""
     n_rows, n_ids, n_sent = F.count("*"), F.count(id_field), F.count_distinct(id_field)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from indexloom.functions.caching import built_once
 from indexloom.functions.documents import as_written, from_document, lenient_members
 
 
@@ -18,7 +19,7 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 def with_record(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add `record`, the typed content of the JSON in `column`; null if the document is malformed."""
-    return evaluate_once(rows, "record", from_document(F.col(column), schema))
+    return evaluate_once(rows, "record", _record(column, schema))
 
 
 def with_members(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -27,13 +28,27 @@ def with_members(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     A field is read even if others are malformed. All are null if the text is no JSON object, which
     `is_object` tells.
     """
-    parsed = evaluate_once(rows, "members", lenient_members(F.col(column), schema))
-    text, members = F.col(column), F.col("members")
-    exact = [as_written(members[member.name], text, member).alias(member.name) for member in schema]
-    return parsed.withColumns({"is_object": members.isNotNull(), "members": F.struct(*exact)})
+    parsed = evaluate_once(rows, "members", _parsed_members(column, schema))
+    return parsed.withColumns({"is_object": F.col("members").isNotNull(), "members": _exact_members(column, schema)})
 
 
 def document_fields(documents: DataFrame, schema: StructType) -> DataFrame:
     """Stored documents with their fields, read as by `with_members`, in place of `source_json`."""
     others = [name for name in documents.columns if name != "source_json"]
     return with_members(documents, "source_json", schema).select(*others, "members.*")
+
+
+@built_once
+def _record(column: str, schema: StructType) -> Column:
+    return from_document(F.col(column), schema)
+
+
+@built_once
+def _parsed_members(column: str, schema: StructType) -> Column:
+    return lenient_members(F.col(column), schema)
+
+
+@built_once
+def _exact_members(column: str, schema: StructType) -> Column:
+    text, members = F.col(column), F.col("members")
+    return F.struct(*[as_written(members[member.name], text, member).alias(member.name) for member in schema])

@@ -25,6 +25,7 @@ def learn_votes(texts: DataFrame, text: Column, searches: DataFrame, readings: R
     """`first`, `second`, their two readings, and the `votes` that searches typed in syllables give to these."""
     typed = _neighbours(searches, F.col("query_text")).where(F.col("next").isNotNull())
     typed = typed.groupBy(F.concat_ws(" ", "token", "next").alias("syllables")).agg(F.count("*").alias("n_typed"))
+    n_other_readings = F.signum("first_no") + F.signum("second_no")
     pairs = (
         _neighbours(texts, text)
         .where((F.length("token") == 1) & (F.length("next") == 1))
@@ -33,9 +34,7 @@ def learn_votes(texts: DataFrame, text: Column, searches: DataFrame, readings: R
         .select("*", F.posexplode(sounds(F.col("first"), readings)).alias("first_no", "first_reading"))
         .select("*", F.posexplode(sounds(F.col("second"), readings)).alias("second_no", "second_reading"))
         .withColumn("syllables", F.concat_ws(" ", "first_reading", "second_reading"))
-        .withColumn(
-            "weight", F.col("count") * F.pow(F.lit(_OTHER_READING_ODDS), F.signum("first_no") + F.signum("second_no"))
-        )
+        .withColumn("weight", F.col("count") * F.pow(F.lit(_OTHER_READING_ODDS), n_other_readings))
     )
     meant = materialize(lookup_join(pairs, typed, "syllables", "inner", spread_by="first"))
     totals = meant.groupBy("syllables").agg(F.sum("weight").alias("total"))
@@ -46,30 +45,14 @@ def learn_votes(texts: DataFrame, text: Column, searches: DataFrame, readings: R
 
 def choose_readings(texts: DataFrame, key: str, text: Column, votes: DataFrame, readings: Readings) -> DataFrame:
     """A row per ambiguous character: `key`, `token_no`, `ch`, `main_reading`, chosen `reading` and its `votes`."""
-    ambiguous = evaluate_once(_neighbours(texts, text, key), "sounds", sounds(F.col("token"), readings)).where(
-        F.size("sounds") > 1
-    )
+    characters = evaluate_once(_neighbours(texts, text, key), "sounds", sounds(F.col("token"), readings))
+    ambiguous = characters.where(F.size("sounds") > 1)
     for own, other, neighbour in (("first", "second", "next"), ("second", "first", "previous")):
         # A group holds the combinations of two characters' readings, which the dictionary bounds.
-        ballots = votes.groupBy(F.col(own).alias("token"), F.col(other).alias(neighbour)).agg(
-            F.collect_list(F.struct(F.col(f"{own}_reading").alias("reading"), "votes")).alias(f"by_{neighbour}")
-        )
+        ballot = F.struct(F.col(f"{own}_reading").alias("reading"), "votes")
+        ballots = votes.groupBy(own, other).agg(F.collect_list(ballot)).toDF("token", neighbour, f"by_{neighbour}")
         ambiguous = lookup_join(ambiguous, ballots, ["token", neighbour], "left", spread_by=key)
-    cast = F.concat(F.coalesce("by_next", F.array()), F.coalesce("by_previous", F.array()))
-
-    def tally(reading: Column, index: Column) -> Column:
-        won = F.aggregate(
-            cast, F.lit(0.0), lambda total, vote: total + F.when(vote["reading"] == reading, vote["votes"]).otherwise(0)
-        )
-        won = F.round(won, 6)
-        return F.struct(
-            won + F.when(index == 0, _MAIN_READING_VOTES).otherwise(0),
-            -index,
-            reading.alias("reading"),
-            won.alias("votes"),
-        )
-
-    return evaluate_once(ambiguous, "best", F.array_max(F.transform("sounds", tally))).select(
+    return evaluate_once(ambiguous, "best", F.array_max(F.transform("sounds", _tally))).select(
         key,
         "token_no",
         F.col("token").alias("ch"),
@@ -79,11 +62,19 @@ def choose_readings(texts: DataFrame, key: str, text: Column, votes: DataFrame,
     )
 
 
+def _tally(reading: Column, index: Column) -> Column:
+    """A `reading` with its `votes` from both neighbours, in a struct that is greatest for the reading to choose."""
+    ballots = F.concat(F.coalesce("by_next", F.array()), F.coalesce("by_previous", F.array()))
+    in_favour = F.filter(ballots, lambda ballot: ballot["reading"] == reading)
+    votes = F.round(F.aggregate(in_favour, F.lit(0.0), lambda total, ballot: total + ballot["votes"]), 6)
+    head_start = F.when(index == 0, _MAIN_READING_VOTES).otherwise(0)
+    return F.struct(votes + head_start, -index, reading.alias("reading"), votes.alias("votes"))
+
+
 def _neighbours(rows: DataFrame, text: Column, *kept: str) -> DataFrame:
     """Each `token` of a text, with its `token_no` from 1 and the `previous` and `next` token."""
-    exploded = evaluate_once(rows, "tokens", tokens(text)).select(
-        *kept, "tokens", F.posexplode("tokens").alias("index", "token")
-    )
+    analysed = evaluate_once(rows, "tokens", tokens(text))
+    exploded = analysed.select(*kept, "tokens", F.posexplode("tokens").alias("index", "token"))
     index = F.col("index")
     around = [F.get("tokens", index - 1).alias("previous"), F.get("tokens", index + 1).alias("next")]
     return exploded.select(*kept, (index + 1).alias("token_no"), "token", *around)

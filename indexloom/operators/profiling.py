@@ -11,6 +11,11 @@ from indexloom.readings import Readings
 from indexloom.spec import IndexMapping
 
 
+def field_numbers(rows: DataFrame, n_fields: int) -> DataFrame:
+    """A row per `field_no`, by which a report on `rows` also lists the fields that have no value at all."""
+    return rows.sparkSession.range(n_fields, numPartitions=1).select(F.col("id").cast("int").alias("field_no"))
+
+
 def profile_fields(source: DataFrame, mapping: IndexMapping, names: list[str]) -> DataFrame:
     """For each text column named: its null, empty, bad and distinct values, and its longest in bytes."""
     value, field_no = F.col("value"), F.col("field_no")
@@ -23,14 +28,11 @@ def profile_fields(source: DataFrame, mapping: IndexMapping, names: list[str]) -
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     # Each distinct value is counted first, so that it is validated once and a hot one is shuffled once per task.
-    values = (
-        source.select(F.posexplode(F.array(*names)).alias("field_no", "value")).groupBy("field_no", "value").count()
-    )
-    every_field = source.sparkSession.range(len(names), numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(None), F.lit(0)
-    )
+    cells = source.select(F.posexplode(F.array(*names)).alias("field_no", "value"))
+    values = cells.groupBy("field_no", "value").count()
+    every_field = field_numbers(source, len(names)).withColumn("count", F.lit(0))
     return (
-        values.union(every_field)
+        values.unionByName(every_field, allowMissingColumns=True)
         .groupBy(F.get(F.lit(names), field_no).alias("field_name"))
         .agg(
             rows_where(value.isNull()).alias("n_null"),
@@ -50,9 +52,8 @@ def vocabulary(documents: DataFrame, analysed: dict[str, Column]) -> DataFrame:
         .groupBy("field_no", "token")
         .agg(F.count_if("is_first").alias("n_docs"), F.count("*").alias("n_occurrences"))
     )
-    return counts.select(
-        F.get(F.lit(list(analysed)), "field_no").alias("field_name"), "token", "n_docs", "n_occurrences"
-    )
+    field_name = F.get(F.lit(list(analysed)), "field_no")
+    return counts.select(field_name.alias("field_name"), "token", "n_docs", "n_occurrences")
 
 
 def missing_characters(source: DataFrame, texts: list[Column], dictionary: DataFrame) -> DataFrame:

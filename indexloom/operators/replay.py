@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from indexloom.functions.epoch import epoch_micros
 from indexloom.functions.ids import doc_id
 from indexloom.operators.changes import DELETE, WRITE, defect, is_delete, is_write, usable_changes
-from indexloom.operators.ordering import ORDINAL, SLICE, Slices, before, max_before, so_far
-from indexloom.storage.scratch import materialize
+from indexloom.operators.ordering import SLICE, Slices, before, max_before, so_far
 from indexloom.storage.tables import REMOVED
 
 
@@ -26,12 +25,13 @@ def edits_in_steps(net: DataFrame, stored: DataFrame, step: str) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy(F.asc_nulls_first(step))
     has_delete, only_deletes = F.col("last_delete").isNotNull(), F.col("version_ms").isNull()
     states = _with_version_state(timeline, in_order, F.when(has_delete, F.col(step)), F.col("version_ms"))
-    judged = states.withColumn("version_before", F.max("state").over(before(in_order))["version"])
     was_absent = F.col("version_before").isNull()
     stands = has_delete | was_absent | (F.col("version_ms") > F.col("version_before"))
-    effective = judged.where(F.col(step).isNotNull() & F.when(only_deletes, ~was_absent).otherwise(stands))
-    return effective.withColumns({REMOVED: only_deletes, "was_absent": was_absent}).drop(
-        "state", "version_before", "last_delete"
+    return (
+        states.withColumn("version_before", F.max("state").over(before(in_order))["version"])
+        .where(F.col(step).isNotNull() & F.when(only_deletes, ~was_absent).otherwise(stands))
+        .withColumns({REMOVED: only_deletes, "was_absent": was_absent})
+        .drop("state", "version_before", "last_delete")
     )
 
 
@@ -57,14 +57,12 @@ def document_history(log: DataFrame, stored: DataFrame) -> DataFrame:
     """Every version that each document had, numbered, with the changes that began and ended it."""
     slices = _replay(_without_payloads(log).where(F.col("defect").isNull()).drop("defect").distinct(), stored)
     was_present = F.col("version_before").isNotNull()
-    takes_effect = F.when(F.col("is_delete"), was_present).otherwise(
-        ~was_present | (F.col("version_ms") > F.col("version_before"))
-    )
+    stands = ~was_present | (F.col("version_ms") > F.col("version_before"))
+    takes_effect = F.when(F.col("is_delete"), was_present).otherwise(stands)
     event = F.struct("seq", "arrived_at", F.when(F.col("is_delete"), DELETE).otherwise(WRITE).alias("op"))
-    events = slices.rows.where(takes_effect).select(SLICE, ORDINAL, "doc_id", "version_ms", event.alias("event"))
-    slices = replace(slices, rows=materialize(events))
+    slices = replace(slices, rows=slices.rows.where(takes_effect).withColumn("event", event))
     slices = slices.carry(
-        slices.summarize(F.count("version_ms").alias("n_states"), F.min_by("event", ORDINAL).alias("first_event")),
+        slices.summarize(F.count("version_ms").alias("n_states"), F.min("event").alias("first_event")),
         earlier_states=lambda across: F.sum("n_states").over(before(across)),
         later_event=lambda across: F.lead("first_event").over(across),
     )
@@ -99,9 +97,8 @@ def stale_hits(hits: DataFrame, log: DataFrame, refresh_ms: int) -> DataFrame:
     # A change has no response id and nulls sort first, so a hit sees the changes of its own moment.
     timeline = changes.distinct().unionByName(shown, allowMissingColumns=True)
     seen = max_before(timeline, "doc_id", ["moment", "response_id", "change.seq"], "change", "latest")
-    reason = F.when(F.col("latest.is_delete"), "deleted").when(
-        F.col("latest.version_ms") > F.col("version_ms"), "outdated"
-    )
+    is_outdated = F.col("latest.version_ms") > F.col("version_ms")
+    reason = F.when(F.col("latest.is_delete"), "deleted").when(is_outdated, "outdated")
     judged = seen.select("response_id", "hit_no", "doc_id", reason.alias("reason"), "latest.seq")
     return judged.where(F.col("response_id").isNotNull() & F.col("reason").isNotNull())
 
@@ -125,11 +122,13 @@ def _replay(changes: DataFrame, stored: DataFrame) -> Slices:
     def within_slices(rows: DataFrame) -> DataFrame:
         return _with_version_state(rows, slices.window, F.when(F.col("is_delete"), F.col("seq")), F.col("version_ms"))
 
+    # The state in which a slice ends acts like a single change, so the same running maximum links the slices.
     ends = within_slices(slices.border_rows()).groupBy(SLICE, "doc_id").agg(F.max("state").alias("end"))
     across = Window.partitionBy("doc_id").orderBy(SLICE)
     summaries = _with_version_state(ends, across, F.col("end.deleted_at"), F.col("end.version"))
     slices = slices.carry(summaries, carried=lambda window: F.max("state").over(before(window))["version"])
     rows = within_slices(slices.rows).withColumn("state", F.max("state").over(before(slices.window)))
+    # The version that earlier slices leave behind counts until the first delete in this one.
     carried = F.when(F.col("state.deleted_at").isNull(), F.col("carried"))
     return replace(slices, rows=rows.withColumn("version_before", F.greatest("state.version", carried)))
 

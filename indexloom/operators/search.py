@@ -54,9 +54,8 @@ def match_by_sound(searches: DataFrame, documents: DataFrame, analysed: Column,
     spelled = evaluate_once(documents, "_tokens", analysed)
     heard = F.flatten(F.transform("_tokens", lambda token: sounds(token, readings)))
     candidates = _join_on_any(queries, F.get("term_sounds", 0), spelled, heard)
-    judged = evaluate_once(
-        candidates, "_is_match", F.forall("term_sounds", lambda term: F.arrays_overlap(term, "_doc_terms"))
-    )
+    every_term_is_heard = F.forall("term_sounds", lambda term: F.arrays_overlap(term, "_doc_terms"))
+    judged = evaluate_once(candidates, "_is_match", every_term_is_heard)
     same_spelling = F.array_size(F.array_except("terms", "_tokens")) == 0
     return judged.where("_is_match").select("search_id", *documents.columns, same_spelling.alias("same_spelling"))
 
@@ -64,17 +63,15 @@ def match_by_sound(searches: DataFrame, documents: DataFrame, analysed: Column,
 def match_whole_value(searches: DataFrame, documents: DataFrame, value: Column) -> DataFrame:
     """Each search and each document whose value equals the query but for case; `same_case` if exactly."""
     queries = searches.select("search_id", "query_text", F.lower("query_text").alias("_lowered"))
-    matches = lookup_join(
-        documents.withColumn("_lowered", F.lower(value)), queries, "_lowered", "inner", spread_by="doc_id"
-    )
+    lowered = documents.withColumn("_lowered", F.lower(value))
+    matches = lookup_join(lowered, queries, "_lowered", "inner", spread_by="doc_id")
     return matches.select("search_id", *documents.columns, (value == F.col("query_text")).alias("same_case"))
 
 
 def match_phrases(searches: DataFrame, documents: DataFrame, analysed_fields: list[Column]) -> DataFrame:
     """`search_id`, `doc_id` and `n_matches`: how often the query's tokens follow each other within one field."""
-    phrases = searches.select("search_id", tokens(F.col("query_text")).alias("phrase")).withColumn(
-        "term", F.get("phrase", 0)
-    )
+    phrase = tokens(F.col("query_text"))
+    phrases = searches.select("search_id", phrase.alias("phrase"), F.get(phrase, 0).alias("term"))
     longest = phrases.agg(F.max(F.array_size("phrase"))).first()[0] or 0
     starts = (
         documents.select("doc_id", F.explode(F.array(*analysed_fields)).alias("tokens"))
@@ -91,21 +88,14 @@ def match_phrases(searches: DataFrame, documents: DataFrame, analysed_fields: li
 
 def rank_documents(searches: DataFrame, documents: DataFrame, analysed: Column, limit: int) -> DataFrame:
     """`search_id`, `place`, `doc_id` and BM25 `score` of each search's best documents."""
-    queries = query_terms(searches)
-    vocabulary = queries.select(F.explode(F.array_append("terms", _EVERY_DOCUMENT)).alias("term"))
-    occurrences = (
-        evaluate_once(documents, "tokens", analysed)
-        .withColumn("length", F.array_size("tokens"))
-        .where(F.col("length") > 0)
-        .select("doc_id", "length", F.explode(F.array_append("tokens", _EVERY_DOCUMENT)).alias("term"))
-    )
-    wanted = lookup_join(occurrences, vocabulary, "term", "left_semi", spread_by="doc_id")
-    postings = materialize(wanted.groupBy("doc_id", "length", "term").agg(F.count("*").alias("frequency")))
-
-    n_docs, mean_length = postings.where(F.col("term") == _EVERY_DOCUMENT).agg(F.count("*"), F.avg("length")).first()
-    rarity = postings.groupBy("term").agg(F.log(1 + (n_docs - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("idf"))
-    terms = queries.select("search_id", F.explode("terms").alias("term"))
-    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (mean_length or 1.0))
+    terms = query_terms(searches).select("search_id", F.explode("terms").alias("term"))
+    postings = materialize(_postings(documents, analysed, terms))
+    lengths = postings.where(F.col("term") == _EVERY_DOCUMENT)
+    n_docs, n_tokens = lengths.agg(F.sum("frequency"), F.sum(F.col("frequency") * F.col("length"))).first()
+    n_with_term = F.count("*")
+    rarity = postings.groupBy("term").agg(F.log(1 + (n_docs - n_with_term + 0.5) / (n_with_term + 0.5)).alias("idf"))
+    mean_length = n_tokens / n_docs if n_docs else 1.0
+    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
     scores = (
         lookup_join(postings, terms.join(rarity, "term"), "term", "inner", spread_by="doc_id", bounded_by=terms)
         .groupBy("search_id", "doc_id")
@@ -120,9 +110,8 @@ def suggest_by_prefix(
     searches: DataFrame, documents: DataFrame, field: str, readings: Readings, limit: int
 ) -> DataFrame:
     """The commonest values of `field` whose pinyin form starts with that of the query, with `place` and `n_docs`."""
-    typed = searches.where(F.col("query_text") != "").select(
-        "search_id", pinyin_form(F.col("query_text"), readings).alias("prefix")
-    )
+    prefix = pinyin_form(F.col("query_text"), readings)
+    typed = searches.where(F.col("query_text") != "").select("search_id", prefix.alias("prefix"))
     longest = typed.agg(F.max(F.length("prefix"))).first()[0] or 0
     values = documents.where(F.col(field).isNotNull()).groupBy(field).agg(F.count("*").alias("n_docs"))
     prefixes = (
@@ -131,9 +120,8 @@ def suggest_by_prefix(
         .select(field, "n_docs", F.left("form", "length").alias("prefix"))
     )
     candidates = lookup_join(prefixes, typed, "prefix", "inner", spread_by=field)
-    return top_per_group(candidates, ["search_id"], [F.desc("n_docs"), field], limit).select(
-        "search_id", "place", field, "n_docs"
-    )
+    best = top_per_group(candidates, ["search_id"], [F.desc("n_docs"), field], limit)
+    return best.select("search_id", "place", field, "n_docs")
 
 
 def count_facets(
@@ -150,8 +138,26 @@ def count_facets(
         .agg(F.count("*").alias("n_docs"))
     )
     best = top_per_group(counts, ["search_id", "facet_no"], [F.desc("n_docs"), "facet_value"], limit)
-    return best.select(
-        "search_id", F.get(F.lit(list(facets)), "facet_no").alias("facet"), "place", "facet_value", "n_docs"
+    facet = F.get(F.lit(list(facets)), "facet_no")
+    return best.select("search_id", facet.alias("facet"), "place", "facet_value", "n_docs")
+
+
+def _postings(documents: DataFrame, analysed: Column, terms: DataFrame) -> DataFrame:
+    """`doc_id`, its `length`, and the `frequency` of each wanted `term`.
+
+    The rows of `_EVERY_DOCUMENT` have no id, and count the documents of each length.
+    """
+    vocabulary = terms.select(F.explode(F.array("term", F.lit(_EVERY_DOCUMENT))).alias("term"))
+    occurrences = (
+        evaluate_once(documents, "tokens", analysed)
+        .withColumn("length", F.array_size("tokens"))
+        .where(F.col("length") > 0)
+        .select("doc_id", "length", F.explode(F.array_append("tokens", _EVERY_DOCUMENT)).alias("term"))
+    )
+    return (
+        lookup_join(occurrences, vocabulary.distinct(), "term", "left_semi", spread_by="doc_id")
+        .groupBy(F.when(F.col("term") != _EVERY_DOCUMENT, F.col("doc_id")).alias("doc_id"), "length", "term")
+        .agg(F.count("*").alias("frequency"))
     )
 
 

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indexloom.operators.profiling import field_numbers
+
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _HLL_PRECISION = 14
 # The rank of a percentile is off by one part in this many at most.
@@ -19,12 +21,9 @@ def estimate_cardinalities(rows: DataFrame, fields: dict[str, Column]) -> DataFr
     """`field_name`, exact `n_values` and estimated `n_distinct` for named arrays of texts. Nulls do not count."""
     lists = rows.select(F.posexplode(F.array(*fields.values())).alias("field_no", "values"))
     values = lists.select("field_no", F.explode("values").alias("value")).dropna()
-    sketches = values.groupBy("field_no", _merge_group()).agg(
-        F.count("*").alias("n"), _distinct_sketch("value").alias("sketch")
-    )
-    every_field = rows.sparkSession.range(len(fields), numPartitions=1).select(
-        F.col("id").cast("int").alias("field_no"), F.lit(0).alias("n")
-    )
+    groups = values.groupBy("field_no", _merge_group())
+    sketches = groups.agg(F.count("*").alias("n"), _distinct_sketch("value").alias("sketch"))
+    every_field = field_numbers(rows, len(fields)).withColumn("n", F.lit(0))
     return (
         sketches.unionByName(every_field, allowMissingColumns=True)
         .groupBy(F.get(F.lit(list(fields)), "field_no").alias("field_name"))
@@ -37,9 +36,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     if min_share < 4 / _TRACKED_ITEMS:
         raise ValueError(f"shares below {4 / _TRACKED_ITEMS} drown in the error of the sketch")
     accumulate = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(_TRACKED_ITEMS))
-    sketches = (
-        rows.dropna(subset=[column]).groupBy(_merge_group()).agg(F.count("*").alias("n"), accumulate.alias("sketch"))
-    )
+    groups = rows.dropna(subset=[column]).groupBy(_merge_group())
+    sketches = groups.agg(F.count("*").alias("n"), accumulate.alias("sketch"))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_ITEMS))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
     # Without a grouping key, an empty partition yields a sketch of no type, which Spark cannot merge.

@@ -6,23 +6,27 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.sizing import estimated_bytes, fits_one_split, is_small, shuffle_partitions
+from indexloom.sizing import estimated_bytes, is_small, largest_input_bytes, shuffle_partitions, split_bytes
 
-# No key with a smaller share counts as hot, which bounds their number. Adaptive execution splits such keys.
-_MIN_HOT_SHARE = 1 / 4096
-_SAMPLE_BYTES = 8 << 20
-_MIN_SAMPLE_FRACTION = 0.001
+# Only this many of the commonest keys are salted. Any other has so small a share that adaptive execution copes.
+MAX_HOT_KEYS = 1024
+_SAMPLE_BYTES = 1 << 20
+_MIN_SAMPLE_FRACTION = 0.0001
 _SALT = "_salt"
+# Less compressed input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 192 << 10
 
 
-def spread(rows: DataFrame, by: str, *, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Deal out an input of at most one file split over all cores, ahead of costly work per row.
+def spread(rows: DataFrame, by: str, *, like: DataFrame | None = None) -> DataFrame:
+    """Deal out rows over the cores ahead of costly work per row, if their input would leave most cores idle.
 
-    Larger inputs come in enough splits of their own, and are not shuffled.
+    A large input comes in enough splits of its own, and is not shuffled. Rows that a join has
+    picked by a batch can be sized `like` that batch.
     """
-    if not fits_one_split(rows if bounded_by is None else bounded_by):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = largest_input_bytes(rows if like is None else like)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, by) if tasks > 1 and size <= split_bytes(rows) * cores / 4 else rows
 
 
 def lookup_join(
@@ -43,6 +47,7 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else on
     if is_small(lookup if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(lookup), keys, how)
+    # As text, equal keys get the same fingerprint even if the two sides hold them in different types.
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     shares = _hot_shares(rows, fingerprint)
     if not shares:
@@ -54,7 +59,7 @@ def lookup_join(
 
 
 def has_hot_key(rows: DataFrame, key: str) -> Column:
-    """A condition that is true for the rows of the hot keys, of which there are a few thousand at most."""
+    """A condition that is true for the rows of the hot keys, of which there are `MAX_HOT_KEYS` at most."""
     fingerprint = F.xxhash64(key)
     return fingerprint.isin(list(_hot_shares(rows, fingerprint)))
 
@@ -63,9 +68,12 @@ def _hot_shares(rows: DataFrame, fingerprint: Column) -> dict[int, float]:
     """The share of the rows, judged by a sample, of each key that would fill half a shuffle partition."""
     keys = rows.select(fingerprint.alias("key"))
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(keys))))
-    counts = keys.sample(fraction, seed=0).groupBy("key").count()
-    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
-    return dict(shares.where(F.col("share") > max(_MIN_HOT_SHARE, 0.5 / shuffle_partitions(rows))).collect())
+    counts = keys.sample(fraction, seed=0).rollup("key").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    # A fingerprint is never null, so the null key is the rollup's grand total.
+    n_sampled = commonest.pop(None, 0)
+    least_hot = n_sampled / shuffle_partitions(rows) / 2
+    return {key: count / n_sampled for key, count in commonest.items() if count > least_hot}
 
 
 def _salt_counts(fingerprint: Column, shares: dict[int, float], partitions: int) -> Column:

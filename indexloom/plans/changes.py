@@ -7,8 +7,10 @@ A change log has `seq` (arrival order), `op` (`index` or `delete`), `record_id`,
 from pyspark.sql import DataFrame
 
 from indexloom.concurrency import together
-from indexloom.operators.changes import edits, net_changes, net_writes, unusable_changes, usable_changes, usable_writes
+from indexloom.operators.changes import edits, net_changes, net_writes, touched_ids, unusable_changes, usable_writes
+from indexloom.operators.skew import spread
 from indexloom.plans.documents import write_documents
+from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore
 
 # Tables, stored with the index, of changes that could not be used and of writes that lost.
@@ -17,20 +19,24 @@ STALE_WRITES = "stale_writes"
 
 
 def apply_change_log(store: IndexStore, alias: str, log: DataFrame) -> None:
-    """Apply writes and deletes in `seq` order and publish them together. Applying a log again changes nothing."""
+    """Apply writes and deletes in `seq` order and publish them together. Applying a log again changes no document."""
     with store.edit(alias) as snapshot:
-        stored = snapshot.read(near=usable_changes(log))
         together(
             store.spark,
-            lambda: write_documents(snapshot, edits(net_changes(log), stored)),
+            lambda: merge_net_changes(snapshot, net_changes(log), log),
             lambda: snapshot.write(UNUSABLE_CHANGES, unusable_changes(log)),
         )
 
 
 def merge_upserts(store: IndexStore, alias: str, log: DataFrame) -> None:
     """Merge the writes of a log so that the highest version wins, and list the others as stale."""
-    writes = usable_writes(log)
     with store.edit(alias) as snapshot:
-        standing = write_documents(snapshot, edits(net_writes(log), snapshot.read(near=writes)))
-        offered = writes.select("seq", "doc_id", "version_ms").distinct()
+        standing = merge_net_changes(snapshot, net_writes(log), log)
+        offered = usable_writes(log).select("seq", "doc_id", "version_ms").distinct()
         snapshot.write(STALE_WRITES, offered.join(standing.select("seq"), "seq", "left_anti"))
+
+
+def merge_net_changes(snapshot: Snapshot, net: DataFrame, log: DataFrame, *, ties_by: str | None = None) -> DataFrame:
+    """Write the `edits` that the net changes of `log` make to a snapshot's documents, and return them as written."""
+    effective = edits(net, snapshot.read(near=touched_ids(log)), ties_by=ties_by)
+    return write_documents(snapshot, spread(effective, "doc_id", like=log) if snapshot.mapping else effective)

@@ -65,10 +65,9 @@ def read_index(store: IndexStore, alias: str, *, in_default_order: bool = False)
 def number_in_default_order(documents: DataFrame, mapping: IndexMapping) -> DataFrame:
     """`doc_id`, `sort_key` and `place` of each document, for paging and export. A keyword sorts as text."""
     sort_key = _sort_key(mapping)
-    mapped = (
-        documents if "fields" in documents.columns else map_documents(documents, mapping.only(mapping.sort_field.name))
-    )
-    keyed = materialize(mapped.select("doc_id", F.col(sort_key).alias("sort_key")))
+    if "fields" not in documents.columns:
+        documents = map_documents(documents, mapping.only(mapping.sort_field.name))
+    keyed = materialize(documents.select("doc_id", F.col(sort_key).alias("sort_key")))
     return number_rows(keyed, [F.asc_nulls_last("sort_key"), "doc_id"], "place")
 
 
@@ -77,11 +76,8 @@ def write_documents(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
     if snapshot.mapping and "fields" not in rows.columns:
         rows = map_documents(rows, snapshot.mapping)
     snapshot.declare(DOCUMENTS, DOCUMENT_SCHEMA, key="doc_id")
-    typed = {
-        column.name: F.col(column.name).cast(column.dataType)
-        for column in DOCUMENT_SCHEMA
-        if column.name in rows.columns
-    }
+    given = [column for column in DOCUMENT_SCHEMA if column.name in rows.columns]
+    typed = {column.name: F.col(column.name).cast(column.dataType) for column in given}
     return snapshot.write(DOCUMENTS, rows.withColumns(typed))
 
 

@@ -17,7 +17,8 @@ from indexloom.plans.calls import write_records
 from indexloom.plans.documents import DOCUMENT_SCHEMA, write_documents
 from indexloom.plans.rebuild import LEFT_OUT
 from indexloom.sources.dumps import read_dump
-from indexloom.spec import IndexMapping, MappingError
+from indexloom.spec import Field, IndexMapping
+from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import Cutover, IndexStore
 from indexloom.storage.tables import REMOVED
 
@@ -37,10 +38,9 @@ def sync_with_source(
     have left the source are deleted. Only these differences are mapped and stored.
     """
     with store.edit(alias) as snapshot:
-        if snapshot.mapping is None:
-            raise MappingError(f"{snapshot.name} has no mapping by which to index records")
-        records = with_doc_ids(source, snapshot.mapping, id_rule)
-        snapshot.overwrite(LEFT_OUT, left_out_rows(records, snapshot.mapping))
+        mapping = snapshot.required_mapping()
+        records = with_doc_ids(source, mapping, id_rule)
+        snapshot.overwrite(LEFT_OUT, left_out_rows(records, mapping))
         snapshot.overwrite(REPAIR_ACTIONS, repair_actions(records, snapshot.read(LEFT_OUT), snapshot.read(), version))
         differences = snapshot.read(REPAIR_ACTIONS).where(F.col("action") != "kept")
         write_records(snapshot, records, differences.withColumn(REMOVED, F.col("action") == "deleted").drop("action"))
@@ -56,22 +56,14 @@ def reindex(store: IndexStore, alias: str, mapping: IndexMapping, suffix: str) -
     current = store.resolve(alias)
     changed = tuple(field for field in mapping.fields if current.mapping is None or field not in current.mapping.fields)
     documents = current.read().select(*DOCUMENT_SCHEMA.names)
-
-    def judged(rows: DataFrame, read: IndexMapping) -> DataFrame:
-        parsed = with_members(rows, "source_json", read.record)
-        bad_field = first_bad_field(F.col("members"), parsed.schema["members"].dataType, changed)
-        return parsed.withColumn(
-            "reason", F.when(~F.col("is_object"), "malformed").otherwise(F.concat(F.lit("bad_value:"), bad_field))
-        )
-
-    accepted = judged(spread(documents, "doc_id"), mapping).where(F.col("reason").isNull())
-    rejected = judged(documents, mapping.only(*[field.name for field in changed])).where(F.col("reason").isNotNull())
+    accepted = _judge_documents(spread(documents, "doc_id"), mapping, changed).where(F.col("reason").isNull())
+    remapped = accepted.select(*documents.columns, mapped_fields(accepted, "members", mapping))
+    changed_part = mapping.only(*[field.name for field in changed])
+    rejected = _judge_documents(documents, changed_part, changed).where(F.col("reason").isNotNull())
     with store.create(alias + suffix, mapping, current.buckets) as snapshot:
         together(
             store.spark,
-            lambda: write_documents(
-                snapshot, accepted.select(*documents.columns, mapped_fields(accepted, "members", mapping))
-            ),
+            lambda: write_documents(snapshot, remapped),
             lambda: snapshot.write(REJECTED_DOCUMENTS, rejected.select(*documents.columns, "reason")),
         )
     return store.publish(alias, snapshot.name)
@@ -86,22 +78,15 @@ def restore_dump(
     """
     lines = read_dump(store.spark, path, mapping.record)
     is_readable = F.col("record").isNotNull()
-    documents = lines.where(is_readable).select(
-        "doc_id", "version_ms", "source_json", mapped_fields(lines, "record", mapping)
-    )
+    fields = mapped_fields(lines, "record", mapping)
+    documents = lines.where(is_readable).select("doc_id", "version_ms", "source_json", fields)
     with store.create(alias + suffix, mapping, buckets) as snapshot:
         written, _ = together(
             store.spark,
             lambda: write_documents(snapshot, documents),
             lambda: snapshot.write(UNREADABLE_LINES, lines.where(~is_readable).select("line")),
         )
-        # Overlaps are rare, so they are put right afterwards instead of shuffling every document beforehand.
-        repeated = written.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
-        if not repeated.isEmpty():
-            copies = lookup_join(written, repeated, "doc_id", "left_semi", spread_by="version_ms")
-            write_documents(
-                snapshot, top_per_group(copies, ["doc_id"], [F.desc("version_ms"), "source_json"], 1).drop("place")
-            )
+        _resolve_overlaps(snapshot, written)
     return store.publish(alias, snapshot.name)
 
 
@@ -121,3 +106,20 @@ def roll_back(
         undone = snapshot.write(UNDONE_CHANGES, undone_changes(current.read(), restored))
     store.publish(alias, snapshot.name)
     return undone
+
+
+def _judge_documents(documents: DataFrame, mapping: IndexMapping, checked: tuple[Field, ...]) -> DataFrame:
+    """Add the `members` that the mapping reads, and a `reason` if a document is malformed or a checked field is bad."""
+    parsed = with_members(documents, "source_json", mapping.record)
+    bad_field = first_bad_field(F.col("members"), parsed.schema["members"].dataType, checked)
+    reason = F.when(F.col("is_object"), F.concat(F.lit("bad_value:"), bad_field)).otherwise("malformed")
+    return parsed.withColumn("reason", reason)
+
+
+def _resolve_overlaps(snapshot: Snapshot, written: DataFrame) -> None:
+    """Hide the copies of a repeated id behind its best one. Repeats are rare, so this beats shuffling everything."""
+    repeated = written.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if not repeated.isEmpty():
+        copies = lookup_join(written, repeated, "doc_id", "left_semi", spread_by="version_ms")
+        best = top_per_group(copies, ["doc_id"], [F.desc("version_ms"), "source_json"], 1)
+        write_documents(snapshot, best.drop("place"))

@@ -43,9 +43,8 @@ def term_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aggregate_typed_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stock and prices of the active listings, by month of listing and category."""
     listings = _mapped_fields(spark, sf_dir, "active", "listed", "category", "stock", "price")
-    months = listings.where("active").groupBy(
-        F.trunc(F.col("listed").cast("date"), "month").alias("listed_month"), "category"
-    )
+    month = F.trunc(F.col("listed").cast("date"), "month").alias("listed_month")
+    months = listings.where("active").groupBy(month, "category")
     return months.agg(
         F.count("*").alias("n_docs"),
         F.sum("stock").alias("total_stock"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from indexloom.operators import hydration
 from indexloom.operators.replay import stale_hits
 from indexloom.queries.listings import LISTING, Listings
-from indexloom.streaming.runner import REFRESH_INTERVAL_MS
+from indexloom.spec import REFRESH_INTERVAL_MS
 
 
 def unpack_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def unpack_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hydrate_hits(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The listings of all responses that can be read whole. The other responses are reported."""
     listings = Listings(spark, sf_dir, out_dir)
-    records, failures = hydration.hydrate(listings.table("search_responses"), LISTING.record)
+    records, failures = hydration.hydrate(listings.responses(), LISTING.record)
     listings.save("failed_responses", failures)
     return records.select(
         "response_id",
@@ -42,7 +42,7 @@ def hydrate_hits(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -
 def hydrate_hits_highlighted(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Listings with highlighted fragments in the requested fields. Hits that fail are reported."""
     listings = Listings(spark, sf_dir, out_dir)
-    records, failures = hydration.hydrate_highlighted(listings.table("search_responses"), LISTING.record)
+    records, failures = hydration.hydrate_highlighted(listings.responses(), LISTING.record)
     listings.save("dropped_hits", failures)
     shown = [f"record.{name}" for name in ("item_name", "title", "summary", "brand", "sort_no")]
     return records.select("response_id", "hit_no", "doc_id", *shown)
@@ -51,7 +51,7 @@ def hydrate_hits_highlighted(spark: SparkSession, sf_dir: str, out_dir: str | No
 def hydration_error_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The hits that cannot be hydrated, why, and how many records each costs under the strict policy."""
     listings = Listings(spark, sf_dir, out_dir)
-    failures = hydration.hydrate_highlighted(listings.table("search_responses"), LISTING.record).failures
+    failures = hydration.hydrate_highlighted(listings.responses(), LISTING.record).failures
     n_lost_strict = F.when(F.col("reason") == "malformed", F.col("n_hits")).otherwise(0)
     return listings.save("quarantined_hits", failures).select(
         "response_id", "hit_no", "doc_id", "reason", "field_name", n_lost_strict.alias("n_lost_strict")

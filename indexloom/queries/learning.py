@@ -26,9 +26,8 @@ def learn_missing_category(spark: SparkSession, sf_dir: str, out_dir: str | None
     documents = materialize(documents.select("doc_id", "category", held_out.alias("held_out"), terms.alias("terms")))
     is_example = is_labelled & ~F.col("held_out")
     model = TextClassifier.train(documents.where(is_example), F.col("terms"), F.col("category"))
-    predictions = listings.save(
-        "predictions", model.predict(documents.where(~is_example), F.col("terms")).drop("terms")
-    )
+    predicted = model.predict(documents.where(~is_example), F.col("terms"))
+    predictions = listings.save("predictions", predicted.drop("terms"))
     accuracy = predictions.where("held_out").agg(
         F.count("*").alias("n_held_out"),
         F.avg((F.col("category") == F.col("predicted")).cast("int")).alias("accuracy"),

@@ -80,14 +80,19 @@ LISTING = IndexMapping(
 # The text columns that describe a listing.
 CONTENT_FIELDS = ["item_name", "title", "summary", "brand", "category", "listed", "active", "stock", "rating", "price"]
 
-# Sources of record are read with the schema that they have, so that it can be checked against their mapping.
 _SCHEMAS = {
+    "source_records": T.StructType([*T.StructType().add("pos", "long").add("lookup_id", "long"), *LISTING.record]),
     "index_docs": "doc_id string, version_ms bigint, source_json string",
     "change_log": CHANGE_LOG_SCHEMA,
     "sync_calls": SYNC_CALLS_SCHEMA,
     "search_responses": SEARCH_RESPONSES_SCHEMA,
     "saved_searches": "search_id bigint, search_type string, query_text string",
     "char_readings": "ch string, latin string, other_readings array<string>",
+    "record_types": "type_id bigint, type_name string, parent_id bigint, index_name string",
+    "field_specs": (
+        "field_id bigint, type_id bigint, field_name string, declared_as string, ref_type_id bigint, "
+        "field_type string, analyzer string, copy_to string, sort_default boolean, is_id boolean"
+    ),
 }
 
 
@@ -101,9 +106,14 @@ class Listings:
         self._run_id = uuid.uuid4().hex
 
     def table(self, name: str) -> DataFrame:
+        """A table, with its declared schema if it has one."""
         reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
         return reader.parquet(table_path(self._data_dir, name))
 
+    def source(self) -> DataFrame:
+        """The source of record with the schema that its files have, for jobs that check it before they index it."""
+        return self.spark.read.parquet(table_path(self._data_dir, "source_records"))
+
     def stream(self, name: str) -> DataFrame:
         return read_stream(self.spark, table_path(self._data_dir, name), _SCHEMAS[name])
 
@@ -111,6 +121,10 @@ class Listings:
         """`doc_id`, `version_ms` and some fields of each live document, read even if others are malformed."""
         return document_fields(spread(self.table("index_docs"), "doc_id"), LISTING.only(*fields).record)
 
+    def responses(self) -> DataFrame:
+        """The search responses, for jobs that parse their documents."""
+        return spread(self.table("search_responses"), "response_id")
+
     def searches(self, search_type: str) -> DataFrame:
         return self.table("saved_searches").where(F.col("search_type") == search_type)
 

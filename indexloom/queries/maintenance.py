@@ -25,9 +25,7 @@ def sync_changed_records(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """Repair the index from the source's edit times, and tell what happened to each document."""
     listings = Listings(spark, sf_dir, out_dir)
     last_edit = F.coalesce(epoch_millis(F.col("updated_at")), F.lit(0))
-    return sync_with_source(
-        listings.publish_live_index(listings.mapping), ALIAS, listings.table("source_records"), last_edit
-    )
+    return sync_with_source(listings.publish_live_index(listings.mapping), ALIAS, listings.source(), last_edit)
 
 
 def reindex_changed_mapping(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -66,12 +66,8 @@ def map_scalars(spark: SparkSession, sf_dir: str) -> DataFrame:
     mapping = LISTING.only("active", "stock", "rating", "price")
     failures = bad_values(F.struct(*mapping.record.names), mapping.record, mapping.fields)
     bad_fields = F.concat_ws(",", *[F.when(is_bad, name) for name, is_bad in failures.items()])
-    source = (
-        Listings(spark, sf_dir)
-        .table("source_records")
-        .select("pos", *mapping.record.names, bad_fields.alias("bad_fields"))
-    )
-    return apply_mapping(source, mapping)
+    source = Listings(spark, sf_dir).table("source_records")
+    return apply_mapping(source.select("pos", *mapping.record.names, bad_fields.alias("bad_fields")), mapping)
 
 
 def map_nested_object(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,12 +28,9 @@ def dictionary_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_field_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many distinct exact values each keyword-like field has."""
-    single = {
-        path: F.array(path) for path in ("record_id", "item_name", "title", "brand", "category", "shop.address.zip")
-    }
-    return sketches.estimate_cardinalities(
-        Listings(spark, sf_dir).table("source_records"), single | {"tags": F.col("tags")}
-    )
+    single_valued = ["record_id", "item_name", "title", "brand", "category", "shop.address.zip"]
+    fields = {path: F.array(path) for path in single_valued} | {"tags": F.col("tags")}
+    return sketches.estimate_cardinalities(Listings(spark, sf_dir).table("source_records"), fields)
 
 
 def approx_hot_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,9 +31,8 @@ def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_exact_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents of each saved brand, in whatever case."""
     listings = Listings(spark, sf_dir)
-    return search.match_whole_value(
-        listings.searches("brand"), listings.documents("brand").drop("version_ms"), F.col("brand")
-    )
+    brands = listings.documents("brand").drop("version_ms")
+    return search.match_whole_value(listings.searches("brand"), brands, F.col("brand"))
 
 
 def search_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,10 +45,8 @@ def search_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
 def suggest_by_pinyin_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The commonest names whose reading starts with what was typed."""
     listings = Listings(spark, sf_dir)
-    names = listings.documents("item_name")
-    return search.suggest_by_prefix(
-        listings.searches("prefix"), names, "item_name", listings.readings, RESULTS_PER_SEARCH
-    )
+    typed, names = listings.searches("prefix"), listings.documents("item_name")
+    return search.suggest_by_prefix(typed, names, "item_name", listings.readings, RESULTS_PER_SEARCH)
 
 
 def search_and_highlight(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,15 +11,16 @@ from indexloom.streaming.runner import StreamOptions
 def stream_upserts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The newest version of each document in the stream of writes."""
     listings = Listings(spark, sf_dir, out_dir)
-    index.stream_upserts(listings.store, ALIAS, listings.stream("change_log"), _until_done(listings)).awaitTermination()
-    return listings.store.read(ALIAS).select(CHANGE_ORIGIN)
+    store, log = listings.store, listings.stream("change_log")
+    index.stream_upserts(store, ALIAS, log, _until_done(listings)).awaitTermination()
+    return store.read(ALIAS).select(CHANGE_ORIGIN)
 
 
 def stream_apply_changes(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live index after the stream of writes and deletes."""
     listings = Listings(spark, sf_dir, out_dir)
-    store = listings.publish_live_index()
-    index.stream_changes(store, ALIAS, listings.stream("change_log"), _until_done(listings)).awaitTermination()
+    store, log = listings.publish_live_index(), listings.stream("change_log")
+    index.stream_changes(store, ALIAS, log, _until_done(listings)).awaitTermination()
     return store.read(ALIAS).select(CHANGE_ORIGIN)
 
 
@@ -27,45 +28,40 @@ def stream_sync_calls(spark: SparkSession, sf_dir: str, out_dir: str | None = No
     """The live index after the stream of calls."""
     listings = Listings(spark, sf_dir, out_dir)
     store, calls = listings.publish_live_index(listings.mapping), listings.stream("sync_calls")
-    index.stream_calls(store, ALIAS, calls, listings.table("source_records"), _until_done(listings)).awaitTermination()
+    index.stream_calls(store, ALIAS, calls, listings.source, _until_done(listings)).awaitTermination()
     return store.read(ALIAS).select(CALL_ORIGIN)
 
 
 def stream_facet_counts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Documents per category, as published with the last batch of the change stream."""
     listings = Listings(spark, sf_dir, out_dir)
-    store = listings.publish_live_index()
-    index.stream_changes(
-        store, ALIAS, listings.stream("change_log"), _until_done(listings), count_by="category"
-    ).awaitTermination()
+    store, log = listings.publish_live_index(), listings.stream("change_log")
+    index.stream_changes(store, ALIAS, log, _until_done(listings), count_by="category").awaitTermination()
     return store.read(ALIAS, index.FACET_COUNTS)
 
 
 def stream_late_changes(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per hour, the writes that came late and those that lost to a version before them."""
     listings = Listings(spark, sf_dir, out_dir)
-    monitors.watch_late_writes(
-        listings.store, "monitor", listings.stream("change_log"), _until_done(listings)
-    ).awaitTermination()
-    return listings.store.read("monitor", monitors.LATE_WRITES)
+    store, log = listings.store, listings.stream("change_log")
+    monitors.watch_late_writes(store, "monitor", log, _until_done(listings)).awaitTermination()
+    return store.read("monitor", monitors.LATE_WRITES)
 
 
 def stream_refresh_intervals(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each one-second refresh made visible."""
     listings = Listings(spark, sf_dir, out_dir)
-    monitors.watch_refreshes(
-        listings.store, "monitor", listings.stream("change_log"), _until_done(listings)
-    ).awaitTermination()
-    return listings.store.read("monitor", monitors.REFRESHES)
+    store, log = listings.store, listings.stream("change_log")
+    monitors.watch_refreshes(store, "monitor", log, _until_done(listings)).awaitTermination()
+    return store.read("monitor", monitors.REFRESHES)
 
 
 def stream_validate_payloads(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The verdict on each streamed document, with its typed values if it passed."""
     listings = Listings(spark, sf_dir, out_dir)
-    records.validate_payloads(
-        listings.store, "checked", listings.stream("change_log"), LISTING, _until_done(listings)
-    ).awaitTermination()
-    checked = listings.store.resolve("checked")
+    store, log = listings.store, listings.stream("change_log")
+    records.validate_payloads(store, "checked", log, LISTING, _until_done(listings)).awaitTermination()
+    checked = store.resolve("checked")
     verdicts = checked.read(records.ACCEPTED).unionByName(checked.read(records.QUARANTINED), allowMissingColumns=True)
     return verdicts.select("seq", "doc_id", "status", "listed", "active", "stock", "price")
 

@@ -10,6 +10,7 @@ from indexloom.operators.changes import compact, unusable_changes
 from indexloom.operators.identity import lookup_groups
 from indexloom.plans import calls, changes
 from indexloom.queries.listings import ALIAS, LISTING, Listings
+from indexloom.sources.bulk import read_bulk_deletes, read_bulk_files, write_bulk_changes
 
 # How the documents of an index are shown after calls, and after changes.
 CALL_ORIGIN = ["doc_id", "version_ms", "call_id", "pos"]
@@ -27,7 +28,7 @@ def upsert_by_lookup(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     """The index after all index calls."""
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index(listings.mapping)
-    calls.upsert_by_lookup(store, ALIAS, listings.table("sync_calls"), listings.table("source_records"))
+    calls.upsert_by_lookup(store, ALIAS, listings.table("sync_calls"), listings.source())
     return store.read(ALIAS).select(CALL_ORIGIN)
 
 
@@ -49,7 +50,7 @@ def apply_sync_calls(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     """The index after all calls of all kinds, in their order."""
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index(listings.mapping)
-    calls.apply_calls(store, ALIAS, listings.table("sync_calls"), listings.table("source_records"))
+    calls.apply_calls(store, ALIAS, listings.table("sync_calls"), listings.source())
     return store.read(ALIAS).select(CALL_ORIGIN)
 
 
@@ -72,17 +73,15 @@ def apply_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 def change_outcome_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """What the index did with each change, and which version it held before."""
     listings = Listings(spark, sf_dir, out_dir)
-    return listings.save(
-        "change_outcomes", replay.change_outcomes(listings.table("change_log"), listings.table("index_docs"))
-    )
+    outcomes = replay.change_outcomes(listings.table("change_log"), listings.table("index_docs"))
+    return listings.save("change_outcomes", outcomes)
 
 
 def document_history(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every version of every document, and the time during which it stood."""
     listings = Listings(spark, sf_dir, out_dir)
-    return listings.save(
-        "document_history", replay.document_history(listings.table("change_log"), listings.table("index_docs"))
-    )
+    history = replay.document_history(listings.table("change_log"), listings.table("index_docs"))
+    return listings.save("document_history", history)
 
 
 def compact_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,6 +96,16 @@ def compact_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     return compacted.withColumnRenamed("record_id", "doc_id")
 
 
+def export_change_requests(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the bulk requests that bring a search backend up to date with the change log, and read them back."""
+    listings = Listings(spark, sf_dir, out_dir)
+    path = f"{listings.out_dir}/bulk_changes"
+    write_bulk_changes(listings.table("change_log"), ALIAS, path)
+    writes = read_bulk_files(spark, path).withColumn("action", F.lit("index"))
+    deletes = read_bulk_deletes(spark, path).withColumn("action", F.lit("delete"))
+    return writes.unionByName(deletes, allowMissingColumns=True).select("doc_id", "action", "version_ms", "source_json")
+
+
 def linked_lookup_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of lookup ids that overwrite each other's documents, and so should be re-indexed together."""
     return lookup_groups(Listings(spark, sf_dir).table("source_records"), LISTING.id_field)

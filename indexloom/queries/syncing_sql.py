@@ -98,6 +98,10 @@ SELECT seq, doc_id, 'index' AS op, version_ms, source_json AS payload
 FROM {index_after("changes", "(FROM index_docs LIMIT 0)")}
 UNION ALL SELECT max(seq), doc_id, 'delete', NULL, NULL FROM changes WHERE op = 'delete' GROUP BY doc_id"""
 
+CHANGE_REQUESTS = f"""
+SELECT doc_id, op AS action, version_ms, translate(payload, chr(10) || chr(13), '  ') AS source_json
+FROM ({COMPACTED_LOG})"""
+
 LOOKUP_GROUPS = """
 WITH RECURSIVE pairs AS (SELECT DISTINCT lookup_id, record_id FROM source_records
     WHERE lookup_id IS NOT NULL AND record_id IS NOT NULL),

@@ -13,7 +13,7 @@ MAX_CHARACTERS = 120_000
 class Readings:
     """Readings by character, the main one first."""
 
-    by_character: dict[str, list[str]] = field(repr=False)
+    by_character: dict[str, list[str]] = field(repr=False, hash=False)
 
     @classmethod
     def load(cls, table: DataFrame) -> "Readings":

@@ -1,20 +1,19 @@
 """One index with its mapping and its source, for applications that work with ids instead of logs."""
 
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.functions.epoch import from_epoch_millis
+from indexloom.functions.epoch import from_epoch_millis, now_millis
 from indexloom.functions.ids import doc_id
 from indexloom.operators.calls import INDEX
 from indexloom.operators.hydration import Hydrated, hydrate, hydrate_highlighted
 from indexloom.plans.calls import apply_calls, delete_documents
 from indexloom.plans.documents import read_index
 from indexloom.plans.rebuild import LoadOptions, rebuild
-from indexloom.sources.tables import SYNC_CALLS_SCHEMA, small_table
+from indexloom.sources.tables import small_table
 from indexloom.spec import IndexMapping
 from indexloom.storage.store import Cutover, IndexStore
 
@@ -30,29 +29,37 @@ class SyncService:
     id_rule: Column | None = None
 
     def rebuild(self, suffix: str, options: LoadOptions | None = None) -> Cutover:
-        return rebuild(
-            self.store, self.source(), self.mapping, self.alias, suffix, id_rule=self.id_rule, options=options
-        )
+        """Load the whole source into the index `alias + suffix`, and switch the alias to it."""
+        source = self.source()
+        return rebuild(self.store, source, self.mapping, self.alias, suffix, id_rule=self.id_rule, options=options)
 
-    def index(self, lookup_ids: DataFrame | Sequence[int], version_ms: int | None = None) -> None:
-        """Write the source records behind each `lookup_id`, by default with the present time as their version."""
-        now = F.lit(time.time_ns() // 1_000_000 if version_ms is None else version_ms)
-        calls = self._as_table(lookup_ids, "lookup_id", "bigint").select(
-            "lookup_id",
+    def index(self, lookup_ids: DataFrame | Sequence, version_ms: int | None = None) -> None:
+        """Write the source records behind each `lookup_id`, by default with the present time as their version.
+
+        Ids that come as a list are pushed into the scan of the source.
+        """
+        source = self.source()
+        if not isinstance(lookup_ids, DataFrame):
+            source = source.where(F.col("lookup_id").isin(list(lookup_ids)))
+            lookup_ids = self._as_table(lookup_ids, "lookup_id", dict(source.dtypes)["lookup_id"])
+        calls = lookup_ids.select(
             F.lit(0).alias("call_id"),
-            from_epoch_millis(now).alias("called_at"),
+            from_epoch_millis(F.lit(now_millis() if version_ms is None else version_ms)).alias("called_at"),
             F.lit(INDEX).alias("call_type"),
+            "lookup_id",
+            F.lit(None).cast("string").alias("record_id"),
+            F.lit(None).cast("array<string>").alias("record_ids"),
         )
-        no_calls = small_table(self.store.spark, [], SYNC_CALLS_SCHEMA).drop("lookup_id")
-        apply_calls(
-            self.store, self.alias, calls.unionByName(no_calls, allowMissingColumns=True), self.source(), self.id_rule
-        )
+        apply_calls(self.store, self.alias, calls, source, self.id_rule)
 
     def delete(self, record_ids: DataFrame | Sequence[str]) -> None:
         """Remove the document of each `record_id`."""
-        delete_documents(self.store, self.alias, self._as_table(record_ids, "record_id", "string"))
+        if not isinstance(record_ids, DataFrame):
+            record_ids = self._as_table(record_ids, "record_id", "string")
+        delete_documents(self.store, self.alias, record_ids)
 
     def read(self, *, in_default_order: bool = False) -> DataFrame:
+        """All documents, with their mapped `fields`."""
         return read_index(self.store, self.alias, in_default_order=in_default_order)
 
     def get(self, *record_ids: str) -> DataFrame:
@@ -60,9 +67,11 @@ class SyncService:
         return self.read().where(F.col("doc_id").isin([doc_id(F.lit(record_id)) for record_id in record_ids]))
 
     def hydrate(self, responses: DataFrame, *, with_highlights: bool = False) -> Hydrated:
+        """The typed records in search responses, and the failures."""
         return (hydrate_highlighted if with_highlights else hydrate)(responses, self.mapping.record)
 
-    def _as_table(self, ids: DataFrame | Sequence, name: str, sql_type: str) -> DataFrame:
-        if isinstance(ids, DataFrame):
-            return ids.select(name)
+    def _as_table(self, ids: Sequence, name: str, sql_type: str) -> DataFrame:
+        # Text is a sequence too, and each of its characters would be taken for an id.
+        if isinstance(ids, str):
+            raise TypeError(f"give a list of ids, not the single id {ids!r}")
         return small_table(self.store.spark, [{name: value} for value in ids], f"{name} {sql_type}")

@@ -1,11 +1,14 @@
-"""Size checks by which jobs choose between a broadcast and a shuffle."""
+"""Size checks by which jobs choose between the plan for a small input and the plan for a large one.
+
+They use the optimizer's statistics and the session's own limits, and read no data.
+"""
 
 from pyspark.sql import DataFrame
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. Filters do not lower it and joins multiply it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(_optimized_plan(rows).stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -13,14 +16,25 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_one_split(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `spark.sql.files.maxPartitionBytes`."""
-    return estimated_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that the rows are computed from."""
+    inputs = _optimized_plan(rows).collectLeaves()
+    return max(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+
+
+def split_bytes(rows: DataFrame) -> int:
+    """The session's `spark.sql.files.maxPartitionBytes`."""
+    return _settings(rows).filesMaxPartitionBytes()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles, before adaptive execution merges small ones."""
     return _settings(rows).numShufflePartitions()
 
 
+def _optimized_plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -1,38 +1,52 @@
-"""Bulk-load files for a search backend: UTF-8 text with an action line before each document line."""
+"""Bulk-load files for a search backend: UTF-8 text with an action line before each document line.
 
-from pyspark.sql import DataFrame, SparkSession
+    index.json     settings and mapping with which to create the index (full exports)
+    deletes/       delete actions, to be sent first (exports of changes)
+    requests/      index actions with their documents, to be sent in any order
+    without_id/    the source rows that cannot be sent (full exports)
+"""
+
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexloom.concurrency import together
+from indexloom.functions.documents import on_one_line
+from indexloom.operators.changes import net_changes
 from indexloom.operators.mapping import source_json
 from indexloom.operators.paging import is_first_in_page, page_of, with_doc_ids
+from indexloom.sources.definition import index_definition
 from indexloom.spec import IndexMapping
+from indexloom.storage.files import Folder
+from indexloom.storage.scratch import materialize, scratch_scope
 
 _ACTION_START = '{"index":{"_index":'
-_ACTION_SCHEMA = "index struct<_index string, _id string, version bigint>"
+_TARGET_SCHEMA = "struct<_index string, _id string, version bigint>"
 
 
-def write_bulk_files(source: DataFrame, mapping: IndexMapping, index_name: str, path: str, base_version: int) -> None:
-    """Write what each page sends to `path/requests`, and the rows without an id to `path/without_id`.
+def write_bulk_files(
+    source: DataFrame,
+    mapping: IndexMapping,
+    index_name: str,
+    path: str,
+    base_version: int,
+    id_rule: Column | None = None,
+) -> None:
+    """Export a whole source, page by page.
 
     A page lies in one file, in order, and has the version `base_version + page`. So later pages
-    win in whatever order the files are loaded.
+    win in whatever order the files are loaded. `index.json` appears last, when the export is complete.
     """
-    records = with_doc_ids(source, mapping).withColumn("page", page_of(F.col("pos")))
+    records = with_doc_ids(source, mapping, id_rule).withColumn("page", page_of(F.col("pos")))
     document = source_json(mapping)
-    action = F.struct(
-        F.lit(index_name).alias("_index"),
-        F.col("doc_id").alias("_id"),
-        (F.col("page") + base_version).alias("version"),
-        F.lit("external").alias("version_type"),
-    )
     requests = (
         records.where(F.col("doc_id").isNotNull())
         .repartition("page")
         .withColumn("_is_sent", is_first_in_page())
         .where("_is_sent")
         .sortWithinPartitions("page", "doc_id")
-        .select(F.concat_ws("\n", F.to_json(F.struct(action.alias("index"))), document))
+        .select(_index_request(index_name, F.col("page") + base_version, document))
     )
     without_id = records.where(F.col("doc_id").isNull()).select("pos", document)
     together(
@@ -40,20 +54,50 @@ def write_bulk_files(source: DataFrame, mapping: IndexMapping, index_name: str,
         lambda: requests.write.text(f"{path}/requests"),
         lambda: without_id.write.json(f"{path}/without_id"),
     )
+    Folder(source.sparkSession, path).create_text("index.json", json.dumps(index_definition(mapping), indent=2))
+
+
+@scratch_scope()
+def write_bulk_changes(log: DataFrame, index_name: str, path: str) -> None:
+    """Export the fewest actions that have the effect of a change log: a delete and a write per document at most."""
+    net = materialize(net_changes(log))
+    deletes = net.where(F.col("last_delete").isNotNull()).select(_action("delete", index_name))
+    request = _index_request(index_name, F.col("version_ms"), on_one_line(F.col("source_json")))
+    requests = net.where(F.col("version_ms").isNotNull()).select(request)
+    together(
+        log.sparkSession,
+        lambda: deletes.write.text(f"{path}/deletes"),
+        lambda: requests.write.text(f"{path}/requests"),
+    )
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
-    """`index_name`, `doc_id`, `version_ms` and `source_json` of each request that `write_bulk_files` wrote."""
+    """`index_name`, `doc_id`, `version_ms` and `source_json` of each index action of an export."""
     # Cutting at the start of an action line keeps the two lines together while files are still split freely.
-    requests = spark.read.text(f"{path}/requests", lineSep=f"\n{_ACTION_START}")
-    whole = F.when(F.col("value").startswith(_ACTION_START), F.col("value")).otherwise(
-        F.concat(F.lit(_ACTION_START), "value")
-    )
-    lines = requests.select(F.split(whole, "\n").alias("lines"))
-    parsed = lines.select(F.from_json(F.get("lines", 0), _ACTION_SCHEMA)["index"].alias("action"), "lines")
-    return parsed.select(
-        F.col("action._index").alias("index_name"),
-        F.col("action._id").alias("doc_id"),
-        F.col("action.version").alias("version_ms"),
-        F.get("lines", 1).alias("source_json"),
+    pieces = spark.read.text(f"{path}/requests", lineSep=f"\n{_ACTION_START}")
+    piece = F.col("value")
+    request = F.when(piece.startswith(_ACTION_START), piece).otherwise(F.concat(F.lit(_ACTION_START), piece))
+    target = F.from_json(F.get("lines", 0), f"index {_TARGET_SCHEMA}")["index"]
+    return (
+        pieces.select(F.split(request, "\n").alias("lines"))
+        .select(target.alias("target"), F.get("lines", 1).alias("document"))
+        .select("target.*", "document")
+        .toDF("index_name", "doc_id", "version_ms", "source_json")
     )
+
+
+def read_bulk_deletes(spark: SparkSession, path: str) -> DataFrame:
+    """`index_name` and `doc_id` of each delete action of an export."""
+    actions = spark.read.schema(f"delete {_TARGET_SCHEMA}").json(f"{path}/deletes")
+    return actions.select("delete._index", "delete._id").toDF("index_name", "doc_id")
+
+
+def _action(kind: str, index_name: str, *details: Column) -> Column:
+    target = F.struct(F.lit(index_name).alias("_index"), F.col("doc_id").alias("_id"), *details)
+    return F.to_json(F.struct(target.alias(kind)))
+
+
+def _index_request(index_name: str, version: Column, document: Column) -> Column:
+    action = _action("index", index_name, version.alias("version"), F.lit("external").alias("version_type"))
+    # A space keeps a document that starts like an action from being read as one.
+    return F.replace(F.concat_ws("\n", action, document), F.lit(f"\n{_ACTION_START}"), F.lit(f"\n {_ACTION_START}"))

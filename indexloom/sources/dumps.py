@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from indexloom.functions.documents import from_document, text_members
+from indexloom.functions.documents import from_document, on_one_line, text_members
 from indexloom.operators.parsing import evaluate_once
 from indexloom.operators.skew import spread
 
@@ -15,7 +15,7 @@ _USUAL_HEAD = r'\A\{"_id":"(?:[^"\\]++|\\.)*+","_version":-?\d++,"_source":'
 def write_dump(documents: DataFrame, path: str) -> None:
     """Dump documents with their text as it is, except that line breaks in it become spaces."""
     head = F.to_json(F.struct(F.col("doc_id").alias("_id"), F.col("version_ms").alias("_version")))
-    text = F.regexp_replace(F.coalesce("source_json", F.lit("null")), r"[\r\n]", " ")
+    text = on_one_line(F.coalesce("source_json", F.lit("null")))
     documents.select(F.concat(F.rtrim(head, F.lit("}")), F.lit(',"_source":'), text, F.lit("}"))).write.text(path)
 
 
@@ -24,9 +24,8 @@ def read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A line in the usual layout keeps its document's exact text. In any other, the text is normalised.
     """
-    lines = evaluate_once(
-        spread(spark.read.text(path).toDF("line"), "line"), "head", F.regexp_extract("line", _USUAL_HEAD, 0)
-    )
+    lines = spread(spark.read.text(path).toDF("line"), "line")
+    lines = evaluate_once(lines, "head", F.regexp_extract("line", _USUAL_HEAD, 0))
     is_usual = (F.col("head") != "") & F.col("line").endswith("}}")
     envelope = F.when(is_usual, F.concat("head", F.lit("null}"))).otherwise(F.col("line"))
     lines = evaluate_once(lines, "envelope", text_members(envelope, ["_id", "_version", "_source"]))

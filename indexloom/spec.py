@@ -9,12 +9,21 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from indexloom.readings import Readings
 
+# The formats that a DATE field accepts.
+DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "epoch_millis")
+# The analysed sub-field by which a backend can sort and group.
+SORTABLE_SUB_FIELD = "pinyin_raw"
+# How soon a change becomes visible by default.
+REFRESH_INTERVAL_MS = 1000
+
 
 class MappingError(ValueError):
     """A mapping contradicts itself or the records it is applied to."""
 
 
 class FieldType(StrEnum):
+    """What the index makes of a field, whatever its type in the record."""
+
     KEYWORD = "KEYWORD"
     TEXT = "TEXT"
     DATE = "DATE"
@@ -27,12 +36,26 @@ class FieldType(StrEnum):
 
 
 class Analyzer(StrEnum):
+    """How TEXT is prepared for searching; `functions.analyzers` applies them."""
+
     DEFAULT = "DEFAULT"
     STANDARD = "STANDARD"
     RAW_LOWER = "RAW_LOWER"
     PINYIN = "PINYIN"
     PINYIN_RAW = "PINYIN_RAW"
 
+    @property
+    def needs_readings(self) -> bool:
+        return self in (Analyzer.PINYIN, Analyzer.PINYIN_RAW)
+
+    @property
+    def sub_fields(self) -> dict[str, "Analyzer"]:
+        """The variants that such a field has beside its tokens and its exact value, and the analyzer of each."""
+        if self == Analyzer.PINYIN:
+            named = (Analyzer.PINYIN, Analyzer.PINYIN_RAW, Analyzer.RAW_LOWER)
+            return {"text": Analyzer.STANDARD} | {analyzer.lower(): analyzer for analyzer in named}
+        return {} if self == Analyzer.DEFAULT else {"text": self}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -113,7 +136,7 @@ class IndexMapping:
         return [path for path, field in _walk(self.fields) if field.type == FieldType.TEXT]
 
     def transliterated_paths(self) -> list[str]:
-        return [path for path, field in _walk(self.fields) if field.analyzer in (Analyzer.PINYIN, Analyzer.PINYIN_RAW)]
+        return [path for path, field in _walk(self.fields) if field.analyzer.needs_readings]
 
     def with_readings(self, readings: Readings) -> "IndexMapping":
         return replace(self, readings=readings)

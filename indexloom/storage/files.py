@@ -2,7 +2,6 @@
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # What this process has made. Nothing else is ever removed.
@@ -14,10 +13,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
-        self._fs = given.getFileSystem(self._conf)
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(given)
         self.uri: str = self._root.toString()
 
@@ -43,7 +41,7 @@ class Folder:
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._locate(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -96,13 +94,10 @@ class Folder:
         return self._path_class(self._root, path)
 
     def _rename_unless_taken(self, source: str, target: str) -> None:
-        # FileContext, unlike FileSystem, refuses to rename onto an existing file on every file system.
-        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(self._root.toUri(), self._conf)
-        options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename").values()[:0]
+        # HDFS refuses to rename onto an existing file. Other file systems would overwrite it, hence the check.
         self._fs.mkdirs(self._locate(target).getParent())
-        try:
-            context.rename(self._locate(source), self._locate(target), options)
-        except Py4JJavaError as error:
-            if self.exists(target):
-                raise FileExistsError(self.uri_of(target)) from error
-            raise
+        if not self.exists(target) and self._fs.rename(self._locate(source), self._locate(target)):
+            return
+        if self.exists(target):
+            raise FileExistsError(self.uri_of(target))
+        raise OSError(f"{self.uri_of(target)} could not be created")

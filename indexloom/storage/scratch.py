@@ -2,13 +2,17 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from indexloom.storage.files import Folder
 
 _SESSION_FOLDERS: dict[tuple[str, str], Folder] = {}
-_SETUP = threading.Lock()
+_SETUP = threading.RLock()
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +35,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. The files last as long as the session.
+    """Compute rows once and cut their lineage. The files last as long as the `scratch_scope`, or else the session.
 
     Unlike a checkpoint, a written table tells the optimizer its true size and can be read by column.
     """
     folder = _session_folder(rows.sparkSession)
-    return write_table(rows, folder.uri_of(folder.claim("step")))
+    path = folder.claim("step")
+    if clean_up := _CLEAN_UP.get():
+        clean_up.callback(folder.remove_own, path)
+    return write_table(rows, folder.uri_of(path))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -46,9 +53,22 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return written, observation.get["value"]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block or a decorated function materializes when it ends, so that a service does not pile it up."""
+    with ExitStack() as clean_up:
+        outer = _CLEAN_UP.set(clean_up)
+        try:
+            yield
+        finally:
+            _CLEAN_UP.reset(outer)
+
+
 def _session_folder(spark: SparkSession) -> Folder:
-    key = (spark.sparkContext.applicationId, shared_folder(spark))
-    if key not in _SESSION_FOLDERS:
-        shared = Folder(spark, key[1])
-        _SESSION_FOLDERS[key] = Folder(spark, shared.uri_of(shared.claim_for_session("indexloom-scratch")))
-    return _SESSION_FOLDERS[key]
+    with _SETUP:
+        shared_path = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared_path)
+        if key not in _SESSION_FOLDERS:
+            shared = Folder(spark, shared_path)
+            _SESSION_FOLDERS[key] = Folder(spark, shared.uri_of(shared.claim_for_session("indexloom-scratch")))
+        return _SESSION_FOLDERS[key]

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from indexloom.spec import IndexMapping
+from indexloom.spec import IndexMapping, MappingError
 from indexloom.storage.buckets import write_bucketed
 from indexloom.storage.files import Folder
 from indexloom.storage.tables import REMOVED, Layer, StoredTable
@@ -19,6 +19,8 @@ _MIN_BUCKET_BYTES = 16 << 20
 
 
 class Staged(NamedTuple):
+    """Rows that are written but not yet part of a table, and their layers by the value that sets them apart."""
+
     rows: DataFrame
     layers: dict[str, Layer]
 
@@ -39,6 +41,12 @@ class Snapshot:
         self.written: set[str] = set()
         self._root = root
 
+    def required_mapping(self) -> IndexMapping:
+        """The mapping, for a job that cannot do without one."""
+        if self.mapping is None:
+            raise MappingError(f"{self.name} has no mapping")
+        return self.mapping
+
     def read(self, table: str = DOCUMENTS, *, near: DataFrame | None = None) -> DataFrame:
         """A table's rows. With `near`, at least those whose key occurs there, which shrinks a later shuffle."""
         return self.tables[table].read(self.spark, self._root, near)
@@ -86,10 +94,12 @@ class Snapshot:
         return Staged(staged, {part.rpartition("=")[2]: Layer(part, self._root.size_of(part)) for part in parts})
 
     def add_staged(self, table: str, layer: Layer) -> None:
+        """Make a layer from `stage` the newest of a declared table."""
         self.written.add(layer.path)
         self._append(table, layer)
 
     def fold_layers(self) -> None:
+        """Rewrite the newest layers of each table as one where they have piled up."""
         for table, stored in list(self.tables.items()):
             if len(stored.layers) > _UNFOLDED_LAYERS:
                 self._fold(table, stored.layers_worth_folding())

@@ -8,6 +8,7 @@ reader sees one snapshot or the next, never a mix, and of two concurrent writers
 """
 
 import json
+import logging
 import re
 from collections import deque
 from collections.abc import Iterator
@@ -21,12 +22,16 @@ from indexloom.spec import IndexMapping
 from indexloom.storage.files import Folder
 from indexloom.storage.snapshot import DOCUMENTS, Snapshot
 
+logger = logging.getLogger(__name__)
+
 _VALID_NAME = re.compile(r"[^\W_][\w.+-]*")
 # Recent pointer files stay, so that a reader who has just listed them can still open one.
 _POINTERS_KEPT = 8
 
 
 class Kind(StrEnum):
+    """What a name stands for."""
+
     ABSENT = "absent"
     INDEX = "index"
     ALIAS = "alias"
@@ -71,6 +76,7 @@ class IndexStore:
         return Kind(self._pointer(name)["kind"])
 
     def names(self) -> dict[str, Kind]:
+        """All indexes and aliases."""
         kinds = {name: self.kind(name) for name in self.root.names_in("names")}
         return {name: kind for name, kind in kinds.items() if kind != Kind.ABSENT}
 
@@ -79,6 +85,7 @@ class IndexStore:
         return Snapshot.from_dict(self.spark, self.root, self._index_pointer(name))
 
     def read(self, name: str, table: str = DOCUMENTS) -> DataFrame:
+        """The documents behind a name as they are now, or one of the reports stored with them."""
         return self.resolve(name).read(table)
 
     @contextmanager
@@ -111,11 +118,13 @@ class IndexStore:
         before = self._pointer(alias)
         replaced = self._pointer(before["target"]) if before["kind"] == Kind.ALIAS else before
         self._advance(before, {"kind": Kind.ALIAS, "target": index})
+        logger.info("%s is now an alias of %s", alias, index)
         if replaced["kind"] != Kind.INDEX or replaced["name"] == index or self._has_alias(replaced["name"]):
             return Cutover(alias, Kind(before["kind"]), index, retired=None)
         if replaced["name"] != alias:
             self._advance(replaced, {"kind": Kind.ABSENT})
         self._retire(Snapshot.from_dict(self.spark, self.root, replaced).paths())
+        logger.info("retired %s", replaced["name"])
         return Cutover(alias, Kind(before["kind"]), index, retired=replaced["name"])
 
     def leftovers(self) -> list[str]:
@@ -139,6 +148,7 @@ class IndexStore:
         except ConcurrentWriteError:
             self._remove(snapshot.written)
             raise
+        logger.info("stored snapshot %d of %s", pointer["generation"] + 1, snapshot.name)
         self._remove(snapshot.written - snapshot.paths())
         self._retire(paths_before - snapshot.paths())
 

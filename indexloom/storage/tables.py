@@ -1,11 +1,11 @@
-"""A stored table: a list of Parquet folders, oldest first, none of which is ever changed.
+"""A stored table: a list of Parquet folders, its layers, oldest first. None of them is ever changed.
 
-A write adds a folder, so it costs what the batch costs and not what the table costs. In a table
-with a key, a row hides the rows with the same key in older folders.
+A write adds a layer, so it costs what the batch costs and not what the table costs. In a table
+with a key, a row hides the rows with the same key in older layers.
 """
 
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,16 @@ from indexloom.storage.files import Folder
 
 # True in a row that only says that its key is gone.
 REMOVED = "_removed"
+# Up to this many keys are pushed into a scan, which then skips the buckets and row groups that cannot hold them.
+MAX_PUSHED_KEYS = 1000
 # The oldest layers are the large ones. They are only checked against newer keys, never aggregated.
 _MAX_JOINED_LAYERS = 3
 
 
 @dataclass(frozen=True)
 class Layer:
+    """One Parquet folder, its size in bytes, and into how many buckets its key is hashed, if any."""
+
     path: str
     size: int
     buckets: int | None = None
@@ -30,6 +34,8 @@ class Layer:
 
 @dataclass(frozen=True)
 class StoredTable:
+    """The columns, the key and the layers of a table. Without a key, layers simply add up."""
+
     schema: StructType
     key: str | None = None
     layers: tuple[Layer, ...] = ()
@@ -43,27 +49,27 @@ class StoredTable:
         """The combined effect of the newest `count` layers, removal marks included."""
         schema = StructType(list(self.schema)).add(REMOVED, "boolean")
         layers = self.layers[len(self.layers) - count :]
+        wanted = None if near is None else _WantedKeys(near, self.key)
 
-        def scan(chosen: tuple[Layer, ...]) -> DataFrame:
+        def scan(*chosen: Layer) -> DataFrame:
             uris = [root.uri_of(layer.path) for layer in chosen]
             buckets = chosen[0].buckets if len(chosen) == 1 else None
-            rows = (
-                read_bucketed(spark, uris[0], schema, self.key, buckets)
-                if buckets
-                else spark.read.schema(schema).parquet(*uris)
-            )
-            return rows if near is None else _narrow(rows, near.select(self.key), is_bucketed=bool(buckets))
+            if buckets:
+                rows = read_bucketed(spark, uris[0], schema, self.key, buckets)
+            else:
+                rows = spark.read.schema(schema).parquet(*uris)
+            return wanted.narrow(rows, is_bucketed=bool(buckets)) if wanted else rows
 
         if not layers:
-            return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
+            return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         if self.key is None:
-            return scan(layers)
+            return scan(*layers)
         n_joined = min(len(layers) - 1, _MAX_JOINED_LAYERS)
         older = [
-            scan((layer,)).join(scan(layers[place + 1 :]).select(self.key), self.key, "left_anti")
+            scan(layer).join(scan(*layers[place + 1 :]).select(self.key), self.key, "left_anti")
             for place, layer in enumerate(layers[:n_joined])
         ]
-        newest = _newest_per_key([scan((layer,)) for layer in layers[n_joined:]], self.key)
+        newest = _newest_per_key([scan(layer) for layer in layers[n_joined:]], self.key)
         return reduce(DataFrame.unionByName, older, newest)
 
     def layers_worth_folding(self) -> int:
@@ -88,17 +94,31 @@ class StoredTable:
         return cls(StructType.fromJson(stored["schema"]), stored["key"], layers)
 
 
+class _WantedKeys:
+    """The keys that a batch touches, by which to read less of a large layer."""
+
+    def __init__(self, batch: DataFrame, key: str):
+        self._key = key
+        self._keys = batch.select(key)
+
+    def narrow(self, rows: DataFrame, *, is_bucketed: bool) -> DataFrame:
+        """Drop unwanted rows at the scan, where that takes no shuffle of the layer."""
+        if is_small(rows.select(self._key)):
+            return rows
+        if not is_small(self._keys):
+            return rows.join(self._keys.distinct(), self._key, "left_semi") if is_bucketed else rows
+        if len(self._first_keys) <= MAX_PUSHED_KEYS:
+            return rows.where(F.col(self._key).isin(self._first_keys))
+        return rows.join(F.broadcast(self._keys), self._key, "left_semi")
+
+    @cached_property
+    def _first_keys(self) -> list:
+        return [key for (key,) in self._keys.take(MAX_PUSHED_KEYS + 1)]
+
+
 def _newest_per_key(layers: list[DataFrame], key: str) -> DataFrame:
     if len(layers) == 1:
         return layers[0]
-    stacked = reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(layers)])
-    return stacked.groupBy(key).agg(F.max_by(F.struct(*layers[0].columns), "_layer").alias("row")).select("row.*")
-
-
-def _narrow(rows: DataFrame, keys: DataFrame, *, is_bucketed: bool) -> DataFrame:
-    """Drop unwanted rows at the scan, where that takes no shuffle of the layer and the layer is large."""
-    if is_small(rows.select(keys.columns)):
-        return rows
-    if is_small(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return rows.join(keys.distinct(), keys.columns, "left_semi") if is_bucketed else rows
+    numbered = [rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(layers)]
+    newest = F.max_by(F.struct(*layers[0].columns), "_layer").alias("row")
+    return reduce(DataFrame.unionByName, numbered).groupBy(key).agg(newest).select("row.*")

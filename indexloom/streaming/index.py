@@ -3,6 +3,8 @@
 The index itself is the state. There is no watermark, so no change is ever dropped for being late.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from indexloom.concurrency import together
 from indexloom.functions.ids import doc_id
-from indexloom.operators.changes import edits, net_changes, net_writes, unusable_changes, usable_changes, usable_writes
+from indexloom.operators.changes import net_changes, net_writes, touched_ids, unusable_changes, usable_changes
 from indexloom.operators.parsing import document_fields
+from indexloom.operators.skew import spread
 from indexloom.plans.calls import serve_calls
-from indexloom.plans.changes import UNUSABLE_CHANGES
-from indexloom.plans.documents import create_index, write_documents
+from indexloom.plans.changes import UNUSABLE_CHANGES, merge_net_changes
+from indexloom.plans.documents import create_index
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore, Kind
 from indexloom.storage.tables import REMOVED
@@ -37,8 +40,7 @@ def stream_upserts(store: IndexStore, alias: str, log: DataFrame, options: Strea
     """
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        stored = snapshot.read(near=usable_writes(batch))
-        write_documents(snapshot, edits(net_writes(batch), stored, ties_by="seq"))
+        merge_net_changes(snapshot, net_writes(batch), batch, ties_by="seq")
 
     if store.kind(alias) == Kind.ABSENT:
         create_index(store, alias)
@@ -65,10 +67,10 @@ def stream_changes(
         delivery = record_delivery(snapshot, CHANGE_JOURNAL, batch, "seq", subject=doc_id(F.col("record_id")))
 
         def merge_documents() -> None:
-            stored = snapshot.read(near=usable_changes(delivery.batch))
-            written = write_documents(snapshot, edits(net_changes(delivery.with_overlap), stored, ties_by="seq"))
+            documents_before = snapshot.read(near=touched_ids(delivery.batch)) if count_by else None
+            written = merge_net_changes(snapshot, net_changes(delivery.with_overlap), delivery.batch, ties_by="seq")
             if count_by:
-                _move_facet_counts(snapshot, count_by, stored, written)
+                _move_facet_counts(snapshot, count_by, documents_before, written)
 
         def quarantine() -> None:
             snapshot.write(UNUSABLE_CHANGES, unusable_changes(delivery.new))
@@ -83,7 +85,8 @@ def stream_changes(
             if count_changes:
                 snapshot.declare(CHANGE_COUNTS, _CHANGE_COUNTS_SCHEMA, key="doc_id")
             if count_by:
-                snapshot.overwrite(FACET_COUNTS, _sum_by(_facet_values(snapshot.read(), count_by, 1), count_by))
+                every_document = _facet_values(spread(snapshot.read(), "doc_id"), count_by, 1)
+                snapshot.overwrite(FACET_COUNTS, _sum_by(every_document, count_by))
     return start_into(store, alias, log, options, merge)
 
 
@@ -91,39 +94,39 @@ def change_activity(store: IndexStore, alias: str) -> DataFrame:
     """For each document that a counting stream has changed: whether it is `present`, its version, and its counts."""
     snapshot = store.resolve(alias)
     activity = snapshot.read(CHANGE_COUNTS).join(snapshot.read().select("doc_id", "version_ms"), "doc_id", "left")
-    return activity.select(
-        "doc_id", F.col("version_ms").isNotNull().alias("present"), "version_ms", "n_changes", "last_seq"
-    )
+    is_present = F.col("version_ms").isNotNull()
+    return activity.select("doc_id", is_present.alias("present"), "version_ms", "n_changes", "last_seq")
 
 
 def stream_calls(
     store: IndexStore,
     alias: str,
     calls: DataFrame,
-    source: DataFrame,
+    source: Callable[[], DataFrame],
     options: StreamOptions,
     id_rule: Column | None = None,
 ) -> StreamingQuery:
-    """Keep an index equal to the result of serving all delivered calls in `call_id` order."""
+    """Keep an index equal to the result of serving all delivered calls in `call_id` order.
+
+    `source` is called for each batch, so that records are looked up as they are by then.
+    """
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
         delivery = record_delivery(snapshot, CALL_JOURNAL, batch, "call_id")
-        serve_calls(snapshot, delivery.with_overlap, source, id_rule, new_calls=delivery.new)
+        serve_calls(snapshot, delivery.with_overlap, source(), id_rule, new_calls=delivery.new)
 
     return start_into(store, alias, calls, options, merge)
 
 
 def _add_change_counts(snapshot: Snapshot, changes: DataFrame) -> None:
-    once_each = changes.select("doc_id", "seq").distinct()
-    added = once_each.select(
-        "doc_id", F.lit(1).alias("n_changes"), F.col("seq").alias("last_seq"), F.lit(True).alias("is_new")
-    )
+    """Add changes that no earlier batch had to the counts of their documents."""
+    once_each = changes.select("doc_id", F.col("seq").alias("last_seq")).distinct()
     totals = (
-        added.unionByName(snapshot.read(CHANGE_COUNTS, near=changes), allowMissingColumns=True)
+        once_each.withColumns({"n_changes": F.lit(1), "is_new": F.lit(True)})
+        .unionByName(snapshot.read(CHANGE_COUNTS, near=changes), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(
-            F.sum("n_changes").alias("n_changes"), F.max("last_seq").alias("last_seq"), F.max("is_new").alias("is_new")
-        )
+        .agg(F.sum("n_changes"), F.max("last_seq"), F.max("is_new"))
+        .toDF("doc_id", "n_changes", "last_seq", "is_new")
     )
     snapshot.write(CHANGE_COUNTS, totals.where("is_new").drop("is_new"))
 
@@ -132,9 +135,8 @@ def _move_facet_counts(snapshot: Snapshot, field: str, documents_before: DataFra
     """Count the replaced documents out and the written ones in. No other document is parsed."""
     leaving = _facet_values(documents_before.join(written.select("doc_id"), "doc_id", "left_semi"), field, -1)
     entering = _facet_values(written.where(~F.col(REMOVED)), field, 1)
-    snapshot.overwrite(
-        FACET_COUNTS, _sum_by(snapshot.read(FACET_COUNTS).unionByName(leaving).unionByName(entering), field)
-    )
+    moves = snapshot.read(FACET_COUNTS).unionByName(leaving).unionByName(entering)
+    snapshot.overwrite(FACET_COUNTS, _sum_by(moves, field))
 
 
 def _facet_values(documents: DataFrame, field: str, weight: int) -> DataFrame:

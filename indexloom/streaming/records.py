@@ -1,15 +1,19 @@
 """Streams that turn JSON into typed rows and set aside what they cannot read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from indexloom.concurrency import together
 from indexloom.functions.values import PARSERS
 from indexloom.operators.changes import usable_writes
 from indexloom.operators.hydration import Hydrated, overlay_highlights
 from indexloom.operators.mapping import mapped_fields, rejection
 from indexloom.operators.parsing import with_record
+from indexloom.operators.skew import spread
 from indexloom.sources.tables import SEARCH_RESPONSES_SCHEMA, small_table
 from indexloom.spec import IndexMapping
 from indexloom.storage.snapshot import Snapshot
@@ -26,9 +30,7 @@ CHECK_JOURNAL = "check_journal"
 def check_payloads(writes: DataFrame, mapping: IndexMapping) -> DataFrame:
     """Give each write a `status`: `ok` with typed fields, or `malformed` or `bad_value:<field>` with its payload."""
     typed = mapping.only(*[field.name for field in mapping.fields if field.type in PARSERS])
-    status = F.when(F.col("record").isNull(), "malformed").otherwise(
-        F.coalesce(rejection(mapping, F.col("record")), F.lit("ok"))
-    )
+    status = F.coalesce(F.when(F.col("record").isNull(), "malformed"), rejection(mapping, "record"), F.lit("ok"))
     judged = with_record(writes, "payload", mapping.record).withColumn("status", status)
     is_ok, fields = F.col("status") == "ok", mapped_fields(judged, "record", typed)
     values = [F.when(is_ok, fields[name]).alias(name) for name in typed.record.names]
@@ -40,23 +42,18 @@ def validate_payloads(
 ) -> StreamingQuery:
     """Append each write of a change stream, once, to `ACCEPTED` or to `QUARANTINED`.
 
-    Payloads are checked before repeats are dropped, so only the few bad ones are ever shuffled.
+    Payloads are checked before repeats are dropped, so of a large batch only the few bad ones are shuffled.
     """
-    checked = check_payloads(usable_writes(log), mapping)
-
-    def split(rows: DataFrame) -> dict[str, DataFrame]:
-        is_ok = F.col("status") == "ok"
-        return {
-            ACCEPTED: rows.where(is_ok).drop("payload"),
-            QUARANTINED: rows.where(~is_ok).select("seq", "doc_id", "status", "payload"),
-        }
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        for table, rows in split(record_delivery(snapshot, CHECK_JOURNAL, batch.distinct(), "seq").new).items():
-            snapshot.write(table, rows)
+        checked = check_payloads(spread(batch, "seq"), mapping).distinct()
+        tables = _by_verdict(record_delivery(snapshot, CHECK_JOURNAL, checked, "seq").new)
+        together(store.spark, *[partial(snapshot.write, table, rows) for table, rows in tables.items()])
 
-    ensure_tables(store, name, {table: (rows.schema.toDDL(), None) for table, rows in split(checked).items()})
-    return start_into(store, name, checked, options, merge)
+    writes = usable_writes(log).select("seq", "doc_id", "payload")
+    outputs = _by_verdict(check_payloads(writes, mapping))
+    ensure_tables(store, name, {table: (rows.schema.toDDL(), None) for table, rows in outputs.items()})
+    return start_into(store, name, writes, options, merge)
 
 
 def stream_hydration(responses: DataFrame, schema: StructType, path: str, options: StreamOptions) -> StreamingQuery:
@@ -76,3 +73,11 @@ def read_hydrated(spark: SparkSession, path: str, schema: StructType) -> Hydrate
     hits = spark.read.schema(columns.add("is_dropped", "boolean")).parquet(path)
     records = hits.where(~F.col("is_dropped")).drop("is_dropped", "source_json", "reason", "field_name")
     return Hydrated(records, hits.where("is_dropped").drop("is_dropped", "record"))
+
+
+def _by_verdict(checked: DataFrame) -> dict[str, DataFrame]:
+    is_ok = F.col("status") == "ok"
+    return {
+        ACCEPTED: checked.where(is_ok).drop("payload"),
+        QUARANTINED: checked.where(~is_ok).select("seq", "doc_id", "status", "payload"),
+    }

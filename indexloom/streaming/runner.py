@@ -1,6 +1,7 @@
 """Runs a stream into a stored index, with every batch taking effect exactly once."""
 
 import json
+import logging
 import threading
 import time
 from collections.abc import Callable
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from indexloom.spec import REFRESH_INTERVAL_MS
 from indexloom.storage.files import Folder
+from indexloom.storage.scratch import scratch_scope
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore, Kind
 
-# How soon a change becomes visible by default.
-REFRESH_INTERVAL_MS = 1000
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class StreamOptions:
     max_batches: int | None = None
 
     def configure(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Set the checkpoint and the trigger."""
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.until_done:
             return writer.trigger(availableNow=True)
@@ -58,9 +61,11 @@ def start_into(
         query_id = json.loads(Folder(store.spark, options.checkpoint).read_text("metadata"))["id"]
         mark = f"last_batch:{query_id}"
         if batch_id > store.resolve(name).progress.get(mark, -1):
-            with store.edit(name) as snapshot:
+            with scratch_scope(), store.edit(name) as snapshot:
                 merge(snapshot, batch)
                 snapshot.progress[mark] = batch_id
+        else:
+            logger.info("%s already has batch %d", name, batch_id)
         batches_run += 1
         if batches_run == options.max_batches:
             _stop_from_within(store.spark.streams.get(query_id))

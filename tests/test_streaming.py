@@ -4,6 +4,7 @@ import json
 import os
 import time
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -166,9 +167,8 @@ def test_calls_in_any_order_of_delivery(spark, store, tmp_path):
     feed = Feed(spark, tmp_path, SYNC_CALLS_SCHEMA)
     for start in range(3):
         feed.drop(calls[start::3])
-    index.stream_calls(
-        store, "live", feed.stream(), table(spark, SOURCE_SCHEMA, source), feed.options()
-    ).awaitTermination()
+    read_source = partial(table, spark, SOURCE_SCHEMA, source)
+    index.stream_calls(store, "live", feed.stream(), read_source, feed.options()).awaitTermination()
     assert rows_of(store.read("live"), *CALL_ORIGIN) == after_calls(STORED, calls, source)
 
 
