@@ -14,25 +14,13 @@ import pyarrow.parquet as pq
 
 LONG_ID = "é" * 257
 RECORD_IDS = [None, "", "a", "A", "a ", "é" * 256, LONG_ID, *[f"r{number}" for number in range(25)], *["hot"] * 16]
-WORDS = [
-    "ka'ro",
-    "KA’RO",
-    "3.14",
-    "a..b",
-    "x_1",
-    "Tea",
-    "tea",
-    "cafe\N{COMBINING ACUTE ACCENT}",
-    "中",
-    "文",
-    "行",
-    "𠀀",
-    "缺",
-    "📦",
-    "-",
-]
+WORDS = "ka'ro KA’RO 3.14 a..b x_1 Tea tea cafe\N{COMBINING ACUTE ACCENT} 中 文 行 𠀀 缺 📦 -".split()
 READINGS = [
-    ("中", "zhong", None), ("文", "wen", []), ("行", "xing", ["hang", None]), ("𠀀", "wen", None), ("航", "hang", None)
+    ("中", "zhong", None),
+    ("文", "wen", []),
+    ("行", "xing", ["hang", None]),
+    ("𠀀", "wen", None),
+    ("航", "hang", None),
 ]
 TYPED_TEXTS = {
     "listed": (["2024-03-10 02:30:00", "2024-02-29", "-1", "20231108", None], ["2023-02-29", "2024-01-05\n", ""]),
@@ -42,7 +30,13 @@ TYPED_TEXTS = {
     "price": (["9.50", "1E3", "-0.25", None], ["1e400", "5.", "1d"]),
 }
 BROKEN_DOCUMENTS = [
-    "", "null", "[1,2]", '{"title":"cut', '{"title":"tea"} and more', "{'title':'tea'}", '{"title":"tea"}}'
+    "",
+    "null",
+    "[1,2]",
+    '{"title":"cut',
+    '{"title":"tea"} and more',
+    "{'title':'tea'}",
+    '{"title":"tea"}}',
 ]
 MISFITS = [
     {"sort_no": "n/a"},
@@ -130,24 +124,19 @@ class _Inventor(random.Random):
         return rows + self.sample(rows, len(rows) // 10) + rows[:1] * (len(rows) // 3)
 
     def text(self, most: int = 4) -> str | None:
-        return self.maybe(
-            "".join(
-                self.choice(WORDS) + self.choice([" ", " ", "", ".", '\n"\\']) for _ in range(self.randrange(most + 1))
-            )
-        )
+        separators, n_words = [" ", " ", "", ".", '\n"\\'], self.randrange(most + 1)
+        return self.maybe("".join(self.choice(WORDS) + self.choice(separators) for _ in range(n_words)))
 
     def query(self) -> str | None:
-        return self.choice(
-            [self.text(2), self.choice(WORDS), self.choice(["zhong wen", "HANG", "航", "we", "tea tea", ""])]
-        )
+        typed = ["zhong wen", "HANG", "航", "we", "tea tea", ""]
+        return self.choice([self.text(2), self.choice(WORDS), self.choice(typed)])
 
     def lookup_id(self) -> int | None:
         return self.choice([None, 1, 1, 1, *[self.randrange(120)] * 5])
 
     def moment(self) -> datetime:
-        return START + timedelta(
-            hours=self.choice([0, 1, 51, 220]), microseconds=self.choice([0, 999, 1_000_000, 1_000_001, 2_500_000])
-        )
+        hours, microseconds = self.choice([0, 1, 51, 220]), self.choice([0, 999, 1_000_000, 1_000_001, 2_500_000])
+        return START + timedelta(hours=hours, microseconds=microseconds)
 
     def old_moment(self) -> datetime:
         return self.choice([datetime(1969, 12, 31, 23, 59, 59, 999_500), self.moment()])
@@ -176,24 +165,16 @@ class _Inventor(random.Random):
     def document(self) -> str:
         if self.random() < 0.08:
             return self.choice(BROKEN_DOCUMENTS)
-        members = self.listing() | {
-            "updated_at": self.maybe(self.version()), self.choice(["x", "X", "Title", ""]): self.choice(EXTRAS)
-        }
+        members = self.listing() | {"updated_at": self.maybe(self.version())}
+        members |= {self.choice(["x", "X", "Title", ""]): self.choice(EXTRAS)}
         members |= self.choice(MISFITS) if self.random() < 0.08 else {}
         return json.dumps(members, ensure_ascii=self.random() < 0.5, indent=self.choice([None, None, 1]))
 
     def change(self, seq: int) -> dict:
         op = self.choice(["index"] * 8 + ["delete", "delete", "INDEX", None])
         write = {"version_ms": self.maybe(self.version()), "payload": self.maybe(self.document())}
-        return (
-            {
-                "seq": seq,
-                "arrived_at": self.moment(),
-                "op": op,
-                "record_id": self.choice([*RECORD_IDS, hashed(LONG_ID)]),
-            }
-            | write
-        )
+        arrived_at, record_id = self.moment(), self.choice([*RECORD_IDS, hashed(LONG_ID)])
+        return {"seq": seq, "arrived_at": arrived_at, "op": op, "record_id": record_id, **write}
 
     def call(self, call_id: int) -> dict:
         return {

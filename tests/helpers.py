@@ -1,7 +1,10 @@
 """Small tools that many tests share."""
 
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,10 +43,22 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def evaluate(spark: SparkSession, function, texts: Iterable[str | None]) -> list:
     """What a column function gives for each text."""
     frame = table(spark, "text string", [(text,) for text in texts])
-    return [
-        row.asDict(recursive=True)["result"] for row in frame.select(function(frame.text).alias("result")).collect()
-    ]
+    results = frame.select(function(frame.text).alias("result")).collect()
+    return [row.asDict(recursive=True)["result"] for row in results]
 
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def folder_of(written: DataFrame) -> Path:
+    """The local folder that a table is read from."""
+    return Path(urlparse(written.inputFiles()[0]).path).parent
+
+
+def in_memory_database(rows: DataFrame, name: str) -> str:
+    """The JDBC URL of a new database with one table: Spark's bundled Derby, inside this process and without its log."""
+    rows.sparkSession._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", name)
+    return url

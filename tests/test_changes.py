@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta, timezone
+from itertools import pairwise
 
 import pytest
 
@@ -44,10 +45,8 @@ def test_a_log_has_the_effect_of_its_replay_and_none_the_second_time(spark, stor
     assert store.read("live", UNUSABLE_CHANGES).count() == len(set(log)) - len(usable(log))
     apply_change_log(store, "live", table(spark, CHANGE_LOG_SCHEMA, log))
     assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, log)
-    assert all(
-        stock == int(json.loads(text)["stock"])
-        for stock, text in rows_of(store.read("live"), "fields.stock", "source_json")
-    )
+    mapped = rows_of(store.read("live"), "fields.stock", "source_json")
+    assert all(stock == int(json.loads(text)["stock"]) for stock, text in mapped)
 
 
 def test_a_later_log_counts_as_later_whatever_its_numbers(spark, store):
@@ -68,9 +67,8 @@ def test_each_merged_write_stands_or_is_reported_stale(spark, store):
     writes = [change for change in usable(random_log(6)) if change[2] == "index"]
     merge_upserts(store, "live", table(spark, CHANGE_LOG_SCHEMA, random_log(6)))
     assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, writes)
-    accounted = rows_of(store.read("live").dropna(subset="seq"), "seq") + rows_of(
-        store.read("live", STALE_WRITES), "seq"
-    )
+    standing, stale = store.read("live").dropna(subset="seq"), store.read("live", STALE_WRITES)
+    accounted = rows_of(standing, "seq") + rows_of(stale, "seq")
     assert sorted(accounted) == [change[:1] for change in writes]
 
 
@@ -91,10 +89,9 @@ def test_deletes_find_long_ids_and_report_the_rest(spark, store):
     delete_documents(store, "live", table(spark, "record_id string", [(LONG_ID,), ("a",), ("a",), ("A",), (None,)]))
     assert rows_of(store.read("live", FAILED_DELETES)) == [("A", "not_found"), (None, "null_id")]
     batches = [(2, ["b", "hot", "hot", None, "a"]), (1, ["b"]), (3, None)]
-    calls = table(
-        spark, SYNC_CALLS_SCHEMA, [(call_id, EPOCH, "batch_delete", None, None, ids) for call_id, ids in batches]
-    )
-    assert rows_of(batch_delete(store, "live", calls)) == [(1, 1, 0, 1, 0), (2, 5, 1, 1, 3), (3, 0, 0, 0, 0)]
+    calls = [(call_id, EPOCH, "batch_delete", None, None, ids) for call_id, ids in batches]
+    outcomes = batch_delete(store, "live", table(spark, SYNC_CALLS_SCHEMA, calls))
+    assert rows_of(outcomes) == [(1, 1, 0, 1, 0), (2, 5, 1, 1, 3), (3, 0, 0, 0, 0)]
     assert rows_of(store.read("live"), "doc_id") == [("untouched",)]
 
 
@@ -114,14 +111,8 @@ def test_daily_loads_go_on_where_they_stopped(spark, store, tmp_path):
     assert store.leftovers() == []
     present = [{row[0] for row in after_changes(STORED, *days[:count])} for count in range(5)]
     assert rows_of(loaded_days(store, "live")) == [
-        (
-            date(1970, 1, day),
-            len(usable(days[day - 1])),
-            len(after),
-            len(after - present[day - 1]),
-            len(present[day - 1] - after),
-        )
-        for day, after in enumerate(present[1:], start=1)
+        (date(1970, 1, day + 1), len(usable(days[day])), len(after), len(after - before), len(before - after))
+        for day, (before, after) in enumerate(pairwise(present))
     ]
 
 
@@ -132,6 +123,5 @@ def test_a_rollback_publishes_the_earlier_state(spark, store):
     elsewhere = (moment + timedelta(hours=8)).replace(tzinfo=timezone(timedelta(hours=8)))
     roll_back(store, "live", elsewhere, table(spark, DOCUMENTS_SCHEMA, STORED), changes, "_back")
     assert store.resolve("live").name == "live_back"
-    assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(
-        STORED, [change for change in log if change[1] < moment]
-    )
+    earlier = [change for change in log if change[1] < moment]
+    assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, earlier)

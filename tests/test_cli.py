@@ -1,46 +1,134 @@
 import json
+from datetime import timedelta
+from pathlib import Path
 
-from indexloom import IndexStore
-from indexloom.cli import main
-from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SYNC_CALLS_SCHEMA
-from tests.helpers import rows_of, table
-from tests.model import EPOCH, SOURCE_SCHEMA
+import pytest
+
+from indexloom import cli
+from indexloom.queries import __main__ as job_runner
+from indexloom.sources.bulk import read_bulk_deletes, read_bulk_files
+from indexloom.sources.change_files import write_daily_files
+from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA
+from tests.helpers import in_memory_database, rows_of, table
+from tests.model import DOCUMENTS_SCHEMA, EPOCH, SOURCE_SCHEMA
 
 MAPPING = {
     "record": "record_id string, stock string",
     "id_field": "record_id",
     "fields": [{"name": "stock", "type": "INTEGER"}],
 }
+SOURCE = [(0, 1, "a", "1"), (1, 2, "b", "2")]
+BASELINE = [("a", 1, '{"stock":"7"}'), ("c", 1, '{"stock":"8"}')]
+LOG = [(1, EPOCH, "index", "a", 2, '{"stock":3}'), (2, EPOCH + timedelta(days=1), "delete", "c", None, None)]
+
+
+class Shell:
+    """Runs commands on the index `stock`, and keeps what the last one printed."""
+
+    def __init__(self, store, folder: Path, capsys):
+        self._store, self._folder, self._capsys = store, folder, capsys
+        (folder / "mapping.json").write_text(json.dumps(MAPPING))
+        self.mapped = ["--mapping", folder / "mapping.json"]
+        self.printed = None
+
+    def save(self, name: str, schema: str, rows: list[tuple]) -> Path:
+        table(self._store.spark, schema, rows).write.parquet(str(self._folder / name))
+        return self._folder / name
+
+    def run(self, command: str, *arguments) -> None:
+        cli.main([command, self._store.root.uri, "stock", *map(str, arguments)], self._store.spark)
+        self.printed = json.loads(self._capsys.readouterr().out or "null")
+
+    def stock_after(self, command: str, *arguments) -> dict[str, int]:
+        self.run(command, *arguments)
+        return dict(rows_of(self._store.read("stock"), "doc_id", "fields.stock"))
+
+
+@pytest.fixture
+def shell(store, tmp_path, capsys) -> Shell:
+    """A shell whose index holds `BASELINE`."""
+    shell = Shell(store, tmp_path, capsys)
+    shell.run("attach", shell.save("baseline", DOCUMENTS_SCHEMA, BASELINE), *shell.mapped, "--suffix", "_0")
+    shell.run("publish", "stock_0")
+    assert shell.stock_after("compact") == {"a": 7, "c": 8}
+    return shell
+
+
+def test_rebuilding_with_catch_up(shell):
+    source, log = shell.save("source", SOURCE_SCHEMA, SOURCE), [(1, EPOCH, "delete", "b", None, None)]
+    options = ["--suffix", "_1", "--buckets", 2, "--catch-up", shell.save("log", CHANGE_LOG_SCHEMA, log)]
+    assert shell.stock_after("rebuild", "--source", source, *shell.mapped, *options) == {"a": 1}
+    assert shell.printed == {"alias": "stock", "kind_before": "alias", "target": "stock_1", "retired": "stock_0"}
+
+
+def test_rebuilding_from_a_database_with_an_id_rule(spark, shell):
+    url = in_memory_database(table(spark, SOURCE_SCHEMA, SOURCE), "records")
+    source = ["--jdbc-url", url, "--source", "records", "--id-rule", "upper(record_id)"]
+    assert shell.stock_after("rebuild", *source, *shell.mapped, "--suffix", "_1") == {"A": 1, "B": 2}
+
+
+def test_changes_and_their_rollback(shell, tmp_path):
+    log = shell.save("log", CHANGE_LOG_SCHEMA, LOG)
+    assert shell.stock_after("apply-changes", log) == {"a": 3}
+    options = ["--baseline", tmp_path / "baseline", "--moment", "1970-01-02", "--suffix", "_back"]
+    assert shell.stock_after("roll-back", log, *options) == {"a": 3, "c": 8}
+    assert shell.printed == {"revived": 1}
+    assert shell.stock_after("stream-changes", log, "--checkpoint", tmp_path / "progress", "--until-done") == {"a": 3}
+
+
+def test_daily_loads(spark, shell, tmp_path):
+    write_daily_files(table(spark, CHANGE_LOG_SCHEMA, LOG), str(tmp_path / "drops"))
+    assert shell.stock_after("load-daily", tmp_path / "drops", "--through", "1970-01-01") == {"a": 3, "c": 8}
+    assert shell.stock_after("load-daily", tmp_path / "drops") == {"a": 3}
+
+
+def test_calls(shell, tmp_path):
+    source = ["--source", shell.save("source", SOURCE_SCHEMA, SOURCE)]
+    calls = shell.save("calls", SYNC_CALLS_SCHEMA, [(1, EPOCH, "index", 2, None, None)])
+    assert shell.stock_after("apply-calls", calls, *source) == {"a": 7, "b": 2, "c": 8}
+    assert shell.stock_after("delete", shell.save("ids", "record_id string", [("a",), ("b",)])) == {"c": 8}
+    until_done = ["--checkpoint", tmp_path / "progress", "--until-done"]
+    assert shell.stock_after("stream-calls", calls, *source, *until_done) == {"b": 2, "c": 8}
+
+
+def test_audit_and_repair(shell, tmp_path):
+    source = ["--source", shell.save("source", SOURCE_SCHEMA, SOURCE)]
+    shell.run("audit", tmp_path / "drift", *source, "--compare", "stock")
+    assert shell.printed == {"changed": 1, "missing": 1, "orphan": 1}
+    assert shell.stock_after("repair", *source, "--version", "2L") == {"a": 1, "b": 2}
+    shell.run("audit", tmp_path / "no_drift", *source, "--compare", "stock")
+    assert shell.printed == {}
+
+
+def test_dump_restore_and_reindex(shell, tmp_path):
+    shell.run("dump", tmp_path / "dump")
+    assert shell.stock_after("restore", tmp_path / "dump", *shell.mapped, "--suffix", "_1") == {"a": 7, "c": 8}
+    assert shell.stock_after("reindex", *shell.mapped, "--suffix", "_2") == {"a": 7, "c": 8}
+    shell.run("status")
+    assert (shell.printed["index"], shell.printed["leftovers"]) == ("stock_2", [])
+
+
+def test_exports(spark, shell, tmp_path):
+    source = ["--source", shell.save("source", SOURCE_SCHEMA, SOURCE)]
+    shell.run("export-source", tmp_path / "all", *source, "--suffix", "_1")
+    exported = read_bulk_files(spark, str(tmp_path / "all"))
+    assert rows_of(exported, "index_name", "doc_id") == [("stock_1", "a"), ("stock_1", "b")]
+    shell.run("export-changes", shell.save("log", CHANGE_LOG_SCHEMA, LOG), tmp_path / "changes")
+    assert rows_of(read_bulk_deletes(spark, str(tmp_path / "changes"))) == [("stock", "c")]
+
+
+def test_hydration_under_both_policies(shell, tmp_path):
+    response = (1, EPOCH, None, [{"source_json": '{"stock":"1"}'}, None])
+    responses = shell.save("responses", SEARCH_RESPONSES_SCHEMA, [response])
+    shell.run("hydrate", responses, tmp_path / "strict")
+    assert shell.printed == {"records": 0, "failures": 1}
+    shell.run("hydrate", responses, tmp_path / "lenient", "--highlights")
+    assert shell.printed == {"records": 1, "failures": 1}
 
 
-def test_the_life_of_an_index(spark, tmp_path, capsys):
-    def saved(name, schema, rows):
-        table(spark, schema, rows).write.parquet(str(tmp_path / name))
-        return tmp_path / name
-
-    def run(command, *arguments):
-        main([command, str(tmp_path / "store"), "stock", *map(str, arguments)], spark)
-        return dict(rows_of(IndexStore(spark, str(tmp_path / "store")).read("stock"), "doc_id", "fields.stock"))
-
-    (tmp_path / "mapping.json").write_text(json.dumps(MAPPING))
-    mapped = ["--mapping", tmp_path / "mapping.json"]
-    source = saved("source", SOURCE_SCHEMA, [(0, 1, "a", "1"), (1, 2, "b", "2")])
-    assert run("rebuild", "--source", source, *mapped, "--suffix", "_1", "--buckets", 2) == {"a": 1, "b": 2}
-    assert run("delete", saved("ids", "record_id string", [("a",), ("b",)])) == {}
-    assert run(
-        "apply-calls", saved("calls", SYNC_CALLS_SCHEMA, [(1, EPOCH, "index", 1, None, None)]), "--source", source
-    ) == {"a": 1}
-    assert run("apply-changes", saved("log", CHANGE_LOG_SCHEMA, [(1, EPOCH, "index", "a", 1, '{"stock":3}')])) == {
-        "a": 3
-    }
-    inbox = saved("inbox", CHANGE_LOG_SCHEMA, [(2, EPOCH, "index", "a", 2, '{"stock":4}')])
-    assert run("stream-changes", inbox, "--checkpoint", tmp_path / "progress", "--until-done") == {"a": 4}
-    assert run("compact") == run("dump", tmp_path / "dump") == {"a": 4}
-    assert (
-        run("restore", tmp_path / "dump", *mapped, "--suffix", "_2")
-        == run("reindex", *mapped, "--suffix", "_3")
-        == {"a": 4}
-    )
-    run("status")
-    status = json.loads(capsys.readouterr().out.splitlines()[-1])
-    assert (status["index"], status["leftovers"]) == ("stock_3", [])
+@pytest.mark.parametrize("job", ["rebuilds.scan_source_pages", "syncing.batch_delete"])
+def test_a_listing_job_can_be_run_by_name(spark, awkward_dir, tmp_path, job):
+    job_runner.main([job, awkward_dir, str(tmp_path)], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+    with pytest.raises(SystemExit):
+        job_runner.main([f"{job}_twice", awkward_dir, str(tmp_path)], spark)

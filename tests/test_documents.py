@@ -11,30 +11,14 @@ from indexloom.operators.dynamic_fields import dynamic_fields
 from indexloom.operators.parsing import document_fields
 from tests.helpers import evaluate, physical_plan, rows_of, table
 
-NOT_ONE_OBJECT = [
-    *(None, "", " ", "null", "5", '"name"', "[]", '[{"name":"x"}]', '{"name":"x"', '{"name":"x",}', "{'name':'x'}"),
-    *(
-        '{"name":"x"} more',
-        '{"name":"x"}{}',
-        '{"name":"x"},{}',
-        '{"name":"x"}}',
-        '{"name":"x"}]}',
-        '{"name":NaN}',
-        '{"name":"a\nb"}',
-    ),
-]
-MISFITS = [
-    *(
-        '"n":"n/a"',
-        '"n":2147483648',
-        '"n":1.5',
-        '"at":"soon"',
-        '"at":9000000000000000000',
-        '"tags":"a"',
-        '"tags":{"name":"y"}',
-    ),
-    *('"box":[1]', '"parts":[5,{"qty":1}]', '"parts":[{"qty":"many"}]', '"tags":"[\\"a\\"]"', '"box":"{\\"size\\":1}"'),
-]
+NO_OBJECT = [None, "", " ", "null", "5", '"name"', "[]", '[{"name":"x"}]']
+BAD_SYNTAX = ['{"name":"x"', '{"name":"x",}', "{'name':'x'}", '{"name":NaN}', '{"name":"a\nb"}']
+MORE_THAN_AN_OBJECT = ['{"name":"x"} more', '{"name":"x"}{}', '{"name":"x"},{}', '{"name":"x"}}', '{"name":"x"}]}']
+NOT_ONE_OBJECT = NO_OBJECT + BAD_SYNTAX + MORE_THAN_AN_OBJECT
+WRONG_VALUES = ['"n":"n/a"', '"n":2147483648', '"n":1.5', '"at":"soon"', '"at":9000000000000000000']
+WRONG_SHAPES = ['"tags":"a"', '"tags":{"name":"y"}', '"box":[1]', '"parts":[5,{"qty":1}]', '"parts":[{"qty":"many"}]']
+JSON_IN_STRINGS = ['"tags":"[\\"a\\"]"', '"box":"{\\"size\\":1}"']
+MISFITS = WRONG_VALUES + WRONG_SHAPES + JSON_IN_STRINGS
 
 
 @pytest.fixture

@@ -24,11 +24,8 @@ def responses(spark, requested, *hit_lists):
     def hits(entries):
         return entries and [entry and {"source_json": entry[0], "highlight": entry[1]} for entry in entries]
 
-    return table(
-        spark,
-        SEARCH_RESPONSES_SCHEMA,
-        [(number, EPOCH, requested, hits(entries)) for number, entries in enumerate(hit_lists)],
-    )
+    rows = [(number, EPOCH, requested, hits(entries)) for number, entries in enumerate(hit_lists)]
+    return table(spark, SEARCH_RESPONSES_SCHEMA, rows)
 
 
 def test_one_bad_document_fails_its_response_or_the_job(spark):
@@ -48,23 +45,19 @@ def test_highlights_replace_requested_text_and_drop_only_their_own_hit(spark):
         {"title": []},
         {"sort_no": ["1"], "unknown": None},
     ]
-    given = responses(
-        spark, [None, "title", "sort_no", "unknown"], [*[(TEA, highlight) for highlight in highlights], (CUT, None)]
-    )
+    hits = [(TEA, highlight) for highlight in highlights] + [(CUT, None)]
+    given = responses(spark, [None, "title", "sort_no", "unknown"], hits)
     records, failures = hydrate_highlighted(given, LISTING.record)
     assert rows_of(records, "hit_no", "record.title", "record.brand") == [(1, "first", "b"), (2, "tea", "b")]
-    assert rows_of(failures, "hit_no", "reason", "field_name") == [
-        (3, "no_fragment", "title"), (4, "not_text", "sort_no"), (5, "malformed", None)
-    ]
+    reasons = rows_of(failures, "hit_no", "reason", "field_name")
+    assert reasons == [(3, "no_fragment", "title"), (4, "not_text", "sort_no"), (5, "malformed", None)]
     assert "Exchange" not in physical_plan(records)
 
 
 def test_the_best_fragment_may_stand_at_the_very_end_of_a_long_text(spark):
     text = "Green leaves. " + "filler " * 20_000 + "tea tea tea tea. " + "filler " * 50 + "GREEN tea"
-    documents, searches = (
-        table(spark, "doc_id string, body string", [("d", text), ("e", None)]),
-        table(spark, "search_id int, query_text string", [(1, "green tea")]),
-    )
+    documents = table(spark, "doc_id string, body string", [("d", text), ("e", None)])
+    searches = table(spark, "search_id int, query_text string", [(1, "green tea")])
     fragments = best_fragments(searches, documents, "body", fragment_size=40, max_fragments=2)
     ((best, second),) = as_highlights(fragments, "body").select(F.col("highlight")["body"]).first()
     assert best.endswith(f"{MARK_START}GREEN{MARK_END} {MARK_START}tea{MARK_END}") and len(best) < 60

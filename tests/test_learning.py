@@ -23,24 +23,19 @@ def test_held_out_categories_are_predicted_far_better_than_by_guessing(spark, sa
 def test_held_out_labels_do_not_influence_predictions(spark, sample_dir, tmp_path):
     relabelled = F.regexp_replace("source_json", '"category":"[^"]*"', '"category":"other"')
     documents = spark.read.parquet(f"{sample_dir}/index_docs.parquet")
-    altered = documents.withColumn(
-        "source_json", F.when(F.col("version_ms") % 5 == 0, relabelled).otherwise(F.col("source_json"))
-    )
-    altered.repartition(3).write.parquet(str(tmp_path / "index_docs.parquet"))
-    before, after = (
-        rows_of(learn_missing_category(spark, folder), "doc_id", "predicted") for folder in (sample_dir, str(tmp_path))
-    )
+    text = F.when(F.col("version_ms") % 5 == 0, relabelled).otherwise(F.col("source_json"))
+    documents.withColumn("source_json", text).repartition(3).write.parquet(str(tmp_path / "index_docs.parquet"))
+    before = rows_of(learn_missing_category(spark, sample_dir), "doc_id", "predicted")
+    after = rows_of(learn_missing_category(spark, str(tmp_path)), "doc_id", "predicted")
     assert before == after
 
 
 @pytest.mark.usefixtures("either_plan")
 def test_unknown_and_empty_texts_get_the_commonest_label(spark):
-    examples = table(
-        spark, "label string, terms array<string>", [("fruit", ["plum"])] * 30 + [("", ["saw"])] * 20 + [("mute", [])]
-    )
-    documents = table(
-        spark, "doc_id string, terms array<string>", [("1", ["saw", "new"]), ("2", ["new"]), ("3", []), ("4", None)]
-    )
+    labelled = [("fruit", ["plum"])] * 30 + [("", ["saw"])] * 20 + [("mute", [])]
+    unlabelled = [("1", ["saw", "new"]), ("2", ["new"]), ("3", []), ("4", None)]
+    examples = table(spark, "label string, terms array<string>", labelled)
+    documents = table(spark, "doc_id string, terms array<string>", unlabelled)
 
     def predicted(training):
         model = TextClassifier.train(training, F.col("terms"), F.col("label"))

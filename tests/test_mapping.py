@@ -2,7 +2,7 @@ from datetime import datetime
 
 import pytest
 
-from indexloom import Analyzer, Field, FieldType, IndexMapping, MappingError
+from indexloom import Analyzer, Field, FieldType, IndexMapping, MappingError, Readings
 from indexloom.operators.mapping import apply_mapping, document_columns, map_documents, rejection
 from indexloom.queries.listings import Listings
 from tests.helpers import physical_plan, rows_of, table
@@ -10,9 +10,8 @@ from tests.helpers import physical_plan, rows_of, table
 
 def test_a_field_without_a_type_is_a_keyword_and_undeclared_ones_pass(spark):
     people = table(spark, "name string, age int, height double", [("123", 0, 1.5)])
-    assert rows_of(apply_mapping(people, IndexMapping(people.schema, (Field("name"), Field("age"))))) == [
-        ("123", "0", 1.5)
-    ]
+    mapping = IndexMapping(people.schema, (Field("name"), Field("age")))
+    assert rows_of(apply_mapping(people, mapping)) == [("123", "0", 1.5)]
 
 
 def test_pinyin_needs_a_dictionary(spark):
@@ -21,10 +20,17 @@ def test_pinyin_needs_a_dictionary(spark):
         apply_mapping(names, IndexMapping(names.schema, (Field("name", FieldType.TEXT, Analyzer.PINYIN),)))
 
 
+def test_mappings_that_differ_only_in_their_dictionary_give_their_own_readings(spark):
+    names = table(spark, "name string", [("行",)])
+    mapping = IndexMapping(names.schema, (Field("name", FieldType.TEXT, Analyzer.PINYIN),))
+    for reading in ("xing", "hang"):
+        mapped = names.select(document_columns(mapping.with_readings(Readings({"行": [reading]}))))
+        assert rows_of(mapped, "fields.name.pinyin_raw") == [(reading,)]
+
+
 def test_text_is_copied_from_any_depth_also_into_a_declared_field(spark):
-    schema = (
-        "title string, author struct<name string>, parts array<struct<name string, notes array<struct<name string>>>>"
-    )
+    part = "struct<name string, notes array<struct<name string>>>"
+    schema = f"title string, author struct<name string>, parts array<{part}>"
     parts = [{"name": "P q", "notes": [{"name": "N"}, None]}, None, {"name": None, "notes": None}]
     books = table(spark, schema, [("T", {"name": "A"}, parts), (None, None, None)])
     name = Field("name", FieldType.TEXT, copy_to="title")

@@ -9,9 +9,10 @@ from indexloom import Field, MappingError
 from indexloom.plans.documents import attach_index, compact_index, create_index, read_index
 from indexloom.plans.maintenance import REJECTED_DOCUMENTS, reindex, sync_with_source
 from indexloom.plans.rebuild import LEFT_OUT, LoadOptions, TooManyRejectsError, rebuild
+from indexloom.sources.tables import CHANGE_LOG_SCHEMA
 from indexloom.storage.store import IndexExistsError, Kind
 from tests.helpers import in_order, rows_of, table
-from tests.model import DOCUMENTS_SCHEMA, SOURCE_SCHEMA, STOCK, STORED
+from tests.model import DOCUMENTS_SCHEMA, EPOCH, SOURCE_SCHEMA, STOCK, STORED
 
 ROWS = [
     (0, "a", "1"),
@@ -97,6 +98,18 @@ def test_a_resumed_rebuild_does_not_load_again(store, source):
     assert (store.read("stock").count(), store.leftovers()) == (2, [])
 
 
+def test_a_change_between_catch_up_and_switch_is_not_lost(spark, store, source):
+    log = [(1, EPOCH, "index", "a", 8, "{}")]
+
+    def delete_meanwhile(documents):
+        assert rows_of(documents, "doc_id", "version_ms") == [("a", 8), ("c", 7)]
+        log.append((2, EPOCH, "delete", "c", None, None))
+
+    hooks = {"catch_up": lambda: table(spark, CHANGE_LOG_SCHEMA, log), "before_publish": delete_meanwhile}
+    rebuild(store, source, STOCK, "stock", "_1", options=LoadOptions(version_ms=7), **hooks)
+    assert rows_of(store.read("stock"), "doc_id", "version_ms") == [("a", 8)]
+
+
 def test_a_second_repair_changes_nothing(spark, store, source):
     create_index(
         store, "stock", table(spark, DOCUMENTS_SCHEMA, [("a", 5, "{}"), ("b", 5, "{}"), ("gone", 5, "{}")]), STOCK
@@ -104,9 +117,8 @@ def test_a_second_repair_changes_nothing(spark, store, source):
     first = rows_of(sync_with_source(store, "stock", source, F.lit(6)), "doc_id", "action")
     assert first == [("a", "updated"), ("b", "kept"), ("c", "inserted"), ("gone", "deleted")]
     assert rows_of(sync_with_source(store, "stock", source, F.lit(6)), "action") == [("kept",)] * 3
-    assert rows_of(store.read("stock"), "doc_id", "version_ms", "fields.stock") == [
-        ("a", 6, 1), ("b", 5, None), ("c", 6, 10)
-    ]
+    repaired = rows_of(store.read("stock"), "doc_id", "version_ms", "fields.stock")
+    assert repaired == [("a", 6, 1), ("b", 5, None), ("c", 6, 10)]
 
 
 def test_reindexing_changes_the_order_and_sets_misfits_aside(spark, store, tmp_path):
@@ -124,6 +136,5 @@ def test_reindexing_changes_the_order_and_sets_misfits_aside(spark, store, tmp_p
     reindex(store, "stock", STOCK, "_typed")
     assert default_order() == ["9", "10"]
     assert rows_of(store.read("stock"), "doc_id", "version_ms", "source_json") == in_order(stored[:2])
-    assert rows_of(store.read("stock", REJECTED_DOCUMENTS), "doc_id", "reason") == [
-        ("cut", "malformed"), ("many", "bad_value:stock")
-    ]
+    rejected = rows_of(store.read("stock", REJECTED_DOCUMENTS), "doc_id", "reason")
+    assert rejected == [("cut", "malformed"), ("many", "bad_value:stock")]

@@ -28,12 +28,10 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    lookup = table(
-        spark, "key bigint, name string", [(7, "hot"), (7, "again"), (None, "null"), (8, "cold"), (-1, "unused")]
-    )
-    assert rows_of(lookup_join(skewed, lookup, "key", how, spread_by="number")) == rows_of(
-        skewed.join(lookup, "key", how)
-    )
+    names = [(7, "hot"), (7, "again"), (None, "null"), (8, "cold"), (-1, "unused")]
+    lookup = table(spark, "key bigint, name string", names)
+    salted = lookup_join(skewed, lookup, "key", how, spread_by="number")
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):

@@ -1,5 +1,4 @@
 import json
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,11 +6,14 @@ from pyspark.sql.types import StructType
 
 from indexloom.plans.maintenance import UNREADABLE_LINES, restore_dump
 from indexloom.queries.declarations import compile_mappings
-from indexloom.sources.bulk import read_bulk_files, write_bulk_files
+from indexloom.queries.listings import LISTING
+from indexloom.sources.bulk import read_bulk_files, write_bulk_changes, write_bulk_files
 from indexloom.sources.database import read_database
+from indexloom.sources.definition import index_definition
 from indexloom.sources.dumps import write_dump
-from tests.helpers import in_order, rows_of, settings, table
-from tests.model import DOCUMENTS_SCHEMA, SOURCE_SCHEMA, STOCK
+from indexloom.sources.tables import CHANGE_LOG_SCHEMA
+from tests.helpers import in_memory_database, in_order, rows_of, settings, table
+from tests.model import DOCUMENTS_SCHEMA, EPOCH, SOURCE_SCHEMA, STOCK, STORED, after_changes, random_log
 
 
 def json_lines(folder):
@@ -24,43 +26,94 @@ def test_bulk_files_alternate_actions_and_documents_and_keep_pages_whole(spark,
     files = json_lines(tmp_path / "requests")
     for lines in files:
         assert [action["index"]["_id"] for action in lines[::2]] == [document["record_id"] for document in lines[1::2]]
-    assert sorted(
-        version for lines in files for version in {action["index"]["version"] for action in lines[::2]}
-    ) == list(range(100, 106))
+    versions_by_file = [{action["index"]["version"] for action in lines[::2]} for lines in files]
+    assert sorted(version for versions in versions_by_file for version in versions) == list(range(100, 106))
+    assert json.loads((tmp_path / "index.json").read_text()) == index_definition(STOCK)
     assert [line["pos"] for lines in json_lines(tmp_path / "without_id") for line in lines] == [1]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
         found = rows_of(read_bulk_files(spark, str(tmp_path)), "index_name", "version_ms", "doc_id")
     assert found == in_order({("stock_1", 100 + pos // 500, record_id) for pos, _, record_id, _ in rows[:-1]})
 
 
+def test_exported_changes_have_the_effect_of_the_whole_log(spark, tmp_path):
+    log = random_log(9)
+    write_bulk_changes(table(spark, CHANGE_LOG_SCHEMA, log), "stock", str(tmp_path))
+    sent = []
+    for lines in json_lines(tmp_path / "deletes"):
+        sent += [("delete", action["delete"]["_id"], None, None) for action in lines]
+    for lines in json_lines(tmp_path / "requests"):
+        for action, document in zip(lines[::2], lines[1::2], strict=True):
+            sent.append(("index", action["index"]["_id"], action["index"]["version"], json.dumps(document)))
+    replayed = after_changes(STORED, [(seq, EPOCH, *action) for seq, action in enumerate(sent)])
+    assert [(row[:2], row[3]) for row in replayed] == [(row[:2], row[3]) for row in after_changes(STORED, log)]
+
+
+def test_a_payload_cannot_pass_for_an_action_line(spark, tmp_path):
+    # Made up for the test.
+    payloads = {"a": '{"index":{"_index":"other","_id":"x"}}', "b": '{\n"stock":1}', "c": ""}
+    log = [(seq, EPOCH, "index", record_id, 1, payload) for seq, (record_id, payload) in enumerate(payloads.items())]
+    write_bulk_changes(table(spark, CHANGE_LOG_SCHEMA, log), "stock", str(tmp_path))
+    found = rows_of(read_bulk_files(spark, str(tmp_path)), "doc_id", "source_json")
+    assert found == [("a", f" {payloads['a']}"), ("b", '{ "stock":1}'), ("c", "")]
+
+
+def test_the_definition_of_an_index_has_each_kind_of_field():
+    def text(analyzer, **more):
+        return {"type": "text", "analyzer": analyzer, **more}
+
+    keyword = {"type": "keyword"}
+    definition = index_definition(LISTING.only("item_name", "title", "brand", "listed", "tags", "variants", "note"))
+    assert definition["settings"] == {"refresh_interval": "1000ms"}
+    assert definition["mappings"]["properties"] == {
+        "item_name": {
+            "type": "text",
+            "fields": {
+                "raw": keyword,
+                "text": text("standard"),
+                "pinyin": text("pinyin"),
+                "pinyin_raw": text("pinyin_raw", fielddata=True),
+                "raw_lower": text("raw_lower"),
+            },
+        },
+        "title": {"type": "text", "copy_to": "all_text", "fields": {"raw": keyword}},
+        "brand": {"type": "text", "fields": {"raw": keyword, "text": text("raw_lower")}},
+        "listed": {"type": "date", "format": "yyyy-MM-dd HH:mm:ss||yyyy-MM-dd||epoch_millis"},
+        "tags": keyword,
+        "variants": {"properties": {"color": keyword, "qty": {"type": "integer"}}},
+    }
+
+
 def test_a_dump_is_restored_exactly_and_overlaps_are_resolved(spark, store, tmp_path):
     good = [('a"}', 1, '{"price": 9.50,  "stock":"1"}'), ("", -1, "{}")]
     # Corrupted on purpose, for the test.
     bad = [("cut", 1, '{"stock":"1"'), ("extra", 1, "{}}"), ("null", 1, "null"), ("sly", 1, '{},"_source":{}')]
     write_dump(table(spark, DOCUMENTS_SCHEMA, [*good, *bad, ("twice", 1, "{\n}")]), str(tmp_path / "dump"))
-    (tmp_path / "dump" / "other.json").write_text(
-        '{"_source": {"stock": "2"}, "_version": 2, "_id": "twice"}\n{"_source":{}}\n'
-    )
+    of_another_writer = '{"_source": {"stock": "2"}, "_version": 2, "_id": "twice"}\n{"_source":{}}\n'
+    (tmp_path / "dump" / "other.json").write_text(of_another_writer)
     restore_dump(store, str(tmp_path / "dump"), STOCK, "stock", "_1")
-    assert rows_of(store.read("stock"), "doc_id", "version_ms", "source_json") == in_order(
-        [*good, ("twice", 2, '{"stock":"2"}')]
-    )
+    restored = rows_of(store.read("stock"), "doc_id", "version_ms", "source_json")
+    assert restored == in_order([*good, ("twice", 2, '{"stock":"2"}')])
     assert store.read("stock", UNREADABLE_LINES).count() == len(bad) + 1
 
 
 @pytest.mark.parametrize("n_rows", [0, 250])
 def test_a_database_is_read_whole_in_ranges(spark, n_rows):
-    # Spark's bundled Derby, in the memory of this process and without its log file.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     rows = [(number**2 - 50, f"r{number}" if number % 7 else None, [str(number), None]) for number in range(n_rows)]
-    flat = table(spark, "NUMBER bigint, NAME string, TAGS array<string>", rows).withColumn("TAGS", F.to_json("TAGS"))
-    flat.write.jdbc(f"{url};create=true", "records")
-    record = StructType.fromDDL("name string, tags array<string>")
+    records = table(spark, "number bigint, name string, tags array<string>", rows)
+    url = in_memory_database(records.withColumn("tags", F.to_json("tags")), "records")
+    record = records.drop("number").schema
     source = read_database(spark, url, "records", record, order_column="number", range_size=20, max_connections=3)
     assert rows_of(source, "pos", "name", "tags") == in_order(rows)
 
 
+def test_database_ranges_are_even_despite_a_huge_gap(spark):
+    positions = [*range(399), 2**62 + 1]
+    url = in_memory_database(table(spark, "pos bigint", zip(positions)), "records")
+    source = read_database(spark, url, "records", StructType(), range_size=100)
+    sizes = [row["count"] for row in source.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == len(positions) and max(sizes) <= 125
+
+
 def test_each_index_gets_one_mapping_with_its_date_formats(spark, sample_dir, tmp_path):
     n_paths = compile_mappings(spark, sample_dir, str(tmp_path)).count()
     mappings = [mapping for lines in json_lines(tmp_path / "mappings") for mapping in lines]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from indexloom import IndexStore
 from indexloom.plans.documents import attach_index, compact_index, create_index
 from indexloom.storage.files import Folder
-from indexloom.storage.scratch import materialize, shared_folder
+from indexloom.storage.scratch import materialize
 from indexloom.storage.snapshot import DOCUMENTS
 from indexloom.storage.store import ConcurrentWriteError, Cutover, IndexExistsError, IndexNotFoundError, Kind
-from indexloom.storage.tables import REMOVED
-from tests.helpers import in_order, physical_plan, rows_of, table
+from indexloom.storage.tables import MAX_PUSHED_KEYS, REMOVED
+from tests.helpers import folder_of, in_order, physical_plan, rows_of, settings, table
 from tests.model import DOCUMENTS_SCHEMA
 
 
@@ -102,7 +102,7 @@ def test_data_that_this_run_did_not_write_is_retired_but_not_removed(spark, stor
 
 def test_an_attached_table_is_never_removed_even_if_this_run_wrote_it(spark, store):
     written = materialize(documents(spark, "a"))
-    attach_index(store, "attached", written.inputFiles()[0].rpartition("/")[0])
+    attach_index(store, "attached", str(folder_of(written)))
     compact_index(store, "attached")
     assert written.count() == 1
 
@@ -126,9 +126,8 @@ def test_many_small_writes_read_like_a_dictionary_and_leave_few_layers(spark, st
         with store.edit("numbers") as snapshot:
             snapshot.write("values", table(spark, f"key int, value int, {REMOVED} boolean", batch).coalesce(1))
         expected |= {key: None if is_removed else value for key, value, is_removed in batch}
-        assert rows_of(store.read("numbers", "values")) == in_order(
-            item for item in expected.items() if item[1] is not None
-        )
+        present = [(key, value) for key, value in expected.items() if value is not None]
+        assert rows_of(store.read("numbers", "values")) == in_order(present)
     assert len(store.resolve("numbers").tables["values"].layers) <= 5
     assert store.leftovers() == []
 
@@ -143,9 +142,14 @@ def test_a_bucketed_layer_is_not_shuffled_to_be_read(spark, store):
     assert (ids_in(store, "live"), spark.catalog.listTables()) == ("a", [])
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert (
-        materialize(spark.range(3))
-        .inputFiles()[0]
-        .startswith(Path(shared_folder(spark).removeprefix("file:")).as_uri())
-    )
+@pytest.mark.parametrize(
+    ("n_keys", "in_plan"),
+    [(1, "SelectedBucketsCount: 1 out of 8"), (MAX_PUSHED_KEYS + 1, "BroadcastHashJoin"), (20_000, "LeftSemi")],
+)
+def test_a_batch_reads_only_its_own_keys_of_a_large_table(spark, store, n_keys, in_plan):
+    with store.create("numbers", buckets=8) as snapshot:
+        snapshot.write("values", spark.range(50_000), key="id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50kb"}):
+        found = store.resolve("numbers").read("values", near=spark.range(n_keys))
+        assert in_plan in physical_plan(found.groupBy("id").count())
+        assert found.agg(F.count("id"), F.max("id")).first() == (n_keys, n_keys - 1)

@@ -18,12 +18,13 @@ from indexloom.queries import hits_sql, streams_sql
 from indexloom.queries.listings import LISTING
 from indexloom.queries.syncing import CALL_ORIGIN, CHANGE_ORIGIN
 from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA, read_stream
+from indexloom.storage.scratch import materialize
 from indexloom.streaming import index, monitors, records
 from indexloom.streaming.journal import prune_journal
 from indexloom.streaming.runner import StreamOptions
 from tests.awkward import hashed
 from tests.comparing import assert_matches_sql
-from tests.helpers import rows_of, table
+from tests.helpers import folder_of, rows_of, table
 from tests.model import (
     DOCUMENTS_SCHEMA,
     EPOCH,
@@ -86,17 +87,14 @@ def test_index_and_counts_are_right_after_every_batch_stop_and_crash(store, feed
     log = random_log(11, 100)
 
     def run_and_check(delivered: list[tuple], **options) -> None:
-        index.stream_changes(
-            store, "live", feed.stream(), feed.options(**options), count_changes=True, count_by="stock"
-        ).awaitTermination()
+        counts = {"count_changes": True, "count_by": "stock"}
+        index.stream_changes(store, "live", feed.stream(), feed.options(**options), **counts).awaitTermination()
         expected = after_changes(STORED, delivered)
+        per_stock = Counter(json.loads(row[3])["stock"] for row in expected)
+        per_document = Counter(hashed(row[3]) for row in usable(delivered))
         assert rows_of(store.read("live"), *CHANGE_ORIGIN) == expected
-        assert dict(rows_of(store.read("live", index.FACET_COUNTS))) == Counter(
-            json.loads(row[3])["stock"] for row in expected
-        )
-        assert dict(rows_of(index.change_activity(store, "live"), "doc_id", "n_changes")) == Counter(
-            hashed(row[3]) for row in usable(delivered)
-        )
+        assert dict(rows_of(store.read("live", index.FACET_COUNTS))) == per_stock
+        assert dict(rows_of(index.change_activity(store, "live"), "doc_id", "n_changes")) == per_document
         assert store.read("live", UNUSABLE_CHANGES).count() == len(set(delivered)) - len(usable(delivered))
 
     for start in range(0, 120, 30):
@@ -155,9 +153,8 @@ def test_a_new_checkpoint_is_not_mistaken_for_batches_already_done(store, feed,
     index.stream_changes(store, "live", feed.stream(), feed.options()).awaitTermination()
     feed.drop(log[20:])
     everything = read_stream(store.spark, str(tmp_path / "inbox"), CHANGE_LOG_SCHEMA)
-    index.stream_changes(
-        store, "live", everything, StreamOptions(str(tmp_path / "other"), until_done=True)
-    ).awaitTermination()
+    from_the_start = StreamOptions(str(tmp_path / "other"), until_done=True)
+    index.stream_changes(store, "live", everything, from_the_start).awaitTermination()
     assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, log)
 
 
@@ -172,6 +169,23 @@ def test_calls_in_any_order_of_delivery(spark, store, tmp_path):
     assert rows_of(store.read("live"), *CALL_ORIGIN) == after_calls(STORED, calls, source)
 
 
+@pytest.mark.usefixtures("live_index")
+def test_each_batch_of_calls_sees_the_source_afresh_and_leaves_no_scratch(spark, store, tmp_path):
+    scratch = folder_of(materialize(spark.range(1))).parent
+    tables_before, stocks = set(scratch.iterdir()), iter("12")
+
+    def changing_source():
+        stock = next(stocks)
+        return table(spark, SOURCE_SCHEMA, [(0, 0, "x", stock), (1, 1, "y", stock)])
+
+    feed = Feed(spark, tmp_path, SYNC_CALLS_SCHEMA)
+    for number in range(2):
+        feed.drop([(number, EPOCH, "index", number, None, None)])
+    index.stream_calls(store, "live", feed.stream(), changing_source, feed.options()).awaitTermination()
+    assert rows_of(store.read("live").dropna(subset="pos"), "doc_id", "fields.stock") == [("x", 1), ("y", 2)]
+    assert set(scratch.iterdir()) == tables_before
+
+
 @pytest.mark.parametrize(
     ("watch", "figures", "statement"),
     [
@@ -194,13 +208,10 @@ def test_each_payload_is_written_once(store, feed, awkward_dir):
         records.validate_payloads(store, "checked", feed.stream(), LISTING, feed.options()).awaitTermination()
         feed.forget_last_commit()
     verdicts = f"FROM ({streams_sql.PAYLOAD_VERDICTS})"
-    assert_matches_sql(
-        store.read("checked", records.ACCEPTED).drop("rating"), f"{verdicts} WHERE status = 'ok'", awkward_dir
-    )
-    set_aside = (
-        f"SELECT DISTINCT seq, doc_id, status, payload {verdicts} JOIN change_log USING (seq) WHERE status <> 'ok'"
-    )
-    assert_matches_sql(store.read("checked", records.QUARANTINED), set_aside, awkward_dir)
+    accepted = f"{verdicts} WHERE status = 'ok'"
+    others = f"SELECT DISTINCT seq, doc_id, status, payload {verdicts} JOIN change_log USING (seq) WHERE status <> 'ok'"
+    assert_matches_sql(store.read("checked", records.ACCEPTED).drop("rating"), accepted, awkward_dir)
+    assert_matches_sql(store.read("checked", records.QUARANTINED), others, awkward_dir)
 
 
 def test_each_hit_is_written_once(spark, tmp_path, awkward_dir):
@@ -210,13 +221,9 @@ def test_each_hit_is_written_once(spark, tmp_path, awkward_dir):
         records.stream_hydration(feed.stream(), LISTING.record, path, feed.options()).awaitTermination()
         feed.forget_last_commit()
     hydrated, dropped = records.read_hydrated(spark, path, LISTING.record)
-    assert_matches_sql(
-        hydrated.select("response_id", "hit_no", "record.title"),
-        f"SELECT response_id, hit_no, title FROM ({streams_sql.STREAMED_RECORDS})",
-        awkward_dir,
-    )
-    assert_matches_sql(
-        dropped.select("response_id", "hit_no", "reason"),
-        f"SELECT response_id, hit_no, reason FROM ({hits_sql.FAILING_HITS})",
-        awkward_dir,
-    )
+    for found, column, statement in (
+        (hydrated.select("*", "record.title"), "title", streams_sql.STREAMED_RECORDS),
+        (dropped, "reason", hits_sql.FAILING_HITS),
+    ):
+        expected = f"SELECT response_id, hit_no, {column} FROM ({statement})"
+        assert_matches_sql(found.select("response_id", "hit_no", column), expected, awkward_dir)
