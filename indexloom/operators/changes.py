@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from indexloom.functions.ids import doc_id
 from indexloom.operators.skew import has_hot_key
 from indexloom.sizing import is_small
+from indexloom.storage.scratch import materialize
 from indexloom.storage.tables import REMOVED
 
 WRITE, DELETE = "index", "delete"
@@ -77,13 +78,15 @@ def net_changes(log: DataFrame, *per: str) -> DataFrame:
     """
     keyed = log.withColumn("doc_id", doc_id(F.col("record_id")))
     keys = ["doc_id", *per]
-    last_deletes = _last_deletes(keyed, keys)
+    last_deletes = keyed.where(is_delete()).groupBy(*keys).agg(F.max("seq").alias("last_delete"))
+    if not is_small(last_deletes):
+        # The estimate is that of the whole log. Written out, the deletes have their true size.
+        last_deletes = materialize(last_deletes)
     if is_small(last_deletes):
         return _net(keyed, F.broadcast(last_deletes), keys)
     is_hot = has_hot_key(keyed, "doc_id")
-    hot, others = keyed.where(is_hot), keyed.where(~is_hot)
-    net_of_hot = _net(hot, F.broadcast(_last_deletes(hot, keys)), keys)
-    return _net(others, _last_deletes(others, keys), keys).union(net_of_hot)
+    net_of_hot = _net(keyed.where(is_hot), F.broadcast(last_deletes.where(is_hot)), keys)
+    return _net(keyed.where(~is_hot), last_deletes, keys).union(net_of_hot)
 
 
 def net_writes(log: DataFrame) -> DataFrame:
@@ -147,10 +150,6 @@ def _best_write(rank: Column) -> Column:
     return F.max_by(F.struct("version_ms", "seq", F.col("payload").alias("source_json")), rank).alias("write")
 
 
-def _last_deletes(log: DataFrame, keys: list[str]) -> DataFrame:
-    return log.where(is_delete()).groupBy(*keys).agg(F.max("seq").alias("last_delete"))
-
-
 def _net(log: DataFrame, last_deletes: DataFrame, keys: list[str]) -> DataFrame:
     survives = F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))
     return (

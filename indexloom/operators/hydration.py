@@ -17,9 +17,14 @@ class Hydrated(NamedTuple):
     failures: DataFrame
 
 
-def unpack_hits(responses: DataFrame) -> DataFrame:
-    """One row per hit: the columns of its response, its place `hit_no` among `n_hits`, and its own fields."""
+def unpack_hits(responses: DataFrame, *only: str) -> DataFrame:
+    """One row per hit: the columns of its response, its place `hit_no` among `n_hits`, and its own fields.
+
+    Spark reads an exploded struct whole, so name the fields in `only` if the documents are not needed.
+    """
     others = [name for name in responses.columns if name != "hits"]
+    if only:
+        responses = responses.withColumn("hits", F.arrays_zip(*[F.col("hits")[name].alias(name) for name in only]))
     counted = responses.withColumn("n_hits", F.array_size("hits"))
     hits = counted.select(*others, "n_hits", F.posexplode("hits").alias("index", "hit"))
     return hits.select(*others, "n_hits", (F.col("index") + 1).alias("hit_no"), "hit.*")

@@ -10,7 +10,6 @@ materialized first.
 """
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -62,6 +61,11 @@ class Slices:
         """The rows of one key within one slice, in order."""
         return Window.partitionBy(SLICE, self.key).orderBy(*self.order)
 
+    @property
+    def across(self) -> WindowSpec:
+        """The summaries of one key, from slice to slice."""
+        return Window.partitionBy(self.key).orderBy(SLICE)
+
     def border_rows(self) -> DataFrame:
         """All rows of the keys that may lie in more than one slice."""
         is_border = F.col(self.key).eqNullSafe(F.col("_border_key"))
@@ -71,13 +75,12 @@ class Slices:
         """Aggregate the `border_rows` by slice and key, which gives two rows per slice at most."""
         return self.border_rows().groupBy(SLICE, self.key).agg(*aggregates)
 
-    def carry(self, summaries: DataFrame, **folds: Callable[[WindowSpec], Column]) -> "Slices":
-        """Give each row what `folds` compute over the summaries of its key's slices; null for an unsplit key."""
-        across = Window.partitionBy(self.key).orderBy(SLICE)
+    def carry(self, summaries: DataFrame, **values: Column) -> "Slices":
+        """Compute `values` on the summaries, and give each row those of its slice and key, or else nulls."""
         carried = summaries.select(
             F.col(SLICE).alias("_to_slice"),
             F.col(self.key).alias("_to_key"),
-            *[fold(across).alias(name) for name, fold in folds.items()],
+            *[value.alias(name) for name, value in values.items()],
         )
         is_addressed = (F.col(SLICE) == F.col("_to_slice")) & F.col(self.key).eqNullSafe(F.col("_to_key"))
         joined = self.rows.join(F.broadcast(carried), is_addressed, "left")
@@ -107,18 +110,17 @@ def number_rows_within(rows: DataFrame, key: str, order: Order, name: str) -> Da
     return joined.select(*rows.columns, (F.col(name) - F.col("_first") + 1).alias(name))
 
 
-def max_before(rows: DataFrame, key: str, order: Order, value: str, name: str) -> DataFrame:
-    """Give each row the greatest `value` among the earlier rows of its key.
+def max_before(rows: DataFrame, key: str, order: Order, **values: Column) -> DataFrame:
+    """Give each row, under the name of each of `values`, its greatest among the earlier rows of the same key.
 
     Over the union of two tables this is an as-of join that never forms pairs of rows.
     """
     slices = Slices.of(rows, key, order)
-    slices = slices.carry(
-        slices.summarize(F.max(value).alias("greatest")),
-        _in_earlier_slices=lambda across: F.max("greatest").over(before(across)),
-    )
-    greatest = F.greatest("_in_earlier_slices", F.max(value).over(before(slices.window)))
-    return slices.rows.select(*rows.columns, greatest.alias(name))
+    summaries = slices.summarize(*[F.max(value).alias(name) for name, value in values.items()])
+    carried = {f"_carried_{name}": F.max(name).over(before(slices.across)) for name in values}
+    in_slice = before(slices.window)
+    maxima = [F.greatest(f"_carried_{name}", F.max(value).over(in_slice)).alias(name) for name, value in values.items()]
+    return slices.carry(summaries, **carried).rows.select(*rows.columns, *maxima)
 
 
 def top_per_group(rows: DataFrame, group: list[str], order: Order, limit: int) -> DataFrame:

@@ -63,8 +63,8 @@ def document_history(log: DataFrame, stored: DataFrame) -> DataFrame:
     slices = replace(slices, rows=slices.rows.where(takes_effect).withColumn("event", event))
     slices = slices.carry(
         slices.summarize(F.count("version_ms").alias("n_states"), F.min("event").alias("first_event")),
-        earlier_states=lambda across: F.sum("n_states").over(before(across)),
-        later_event=lambda across: F.lead("first_event").over(across),
+        earlier_states=F.sum("n_states").over(before(slices.across)),
+        later_event=F.lead("first_event").over(slices.across),
     )
     state_no = F.coalesce("earlier_states", F.lit(0)) + F.count("version_ms").over(so_far(slices.window))
     end = F.coalesce(F.lead("event").over(slices.window), "later_event")
@@ -96,7 +96,7 @@ def stale_hits(hits: DataFrame, log: DataFrame, refresh_ms: int) -> DataFrame:
     )
     # A change has no response id and nulls sort first, so a hit sees the changes of its own moment.
     timeline = changes.distinct().unionByName(shown, allowMissingColumns=True)
-    seen = max_before(timeline, "doc_id", ["moment", "response_id", "change.seq"], "change", "latest")
+    seen = max_before(timeline, "doc_id", ["moment", "response_id", "change.seq"], latest=F.col("change"))
     is_outdated = F.col("latest.version_ms") > F.col("version_ms")
     reason = F.when(F.col("latest.is_delete"), "deleted").when(is_outdated, "outdated")
     judged = seen.select("response_id", "hit_no", "doc_id", reason.alias("reason"), "latest.seq")
@@ -124,9 +124,8 @@ def _replay(changes: DataFrame, stored: DataFrame) -> Slices:
 
     # The state in which a slice ends acts like a single change, so the same running maximum links the slices.
     ends = within_slices(slices.border_rows()).groupBy(SLICE, "doc_id").agg(F.max("state").alias("end"))
-    across = Window.partitionBy("doc_id").orderBy(SLICE)
-    summaries = _with_version_state(ends, across, F.col("end.deleted_at"), F.col("end.version"))
-    slices = slices.carry(summaries, carried=lambda window: F.max("state").over(before(window))["version"])
+    summaries = _with_version_state(ends, slices.across, F.col("end.deleted_at"), F.col("end.version"))
+    slices = slices.carry(summaries, carried=F.max("state").over(before(slices.across))["version"])
     rows = within_slices(slices.rows).withColumn("state", F.max("state").over(before(slices.window)))
     # The version that earlier slices leave behind counts until the first delete in this one.
     carried = F.when(F.col("state.deleted_at").isNull(), F.col("carried"))

@@ -10,6 +10,7 @@ from indexloom.concurrency import together
 from indexloom.operators.changes import edits, net_changes, net_writes, touched_ids, unusable_changes, usable_writes
 from indexloom.operators.skew import spread
 from indexloom.plans.documents import write_documents
+from indexloom.storage.scratch import scratch_scope
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore
 
@@ -18,6 +19,7 @@ UNUSABLE_CHANGES = "unusable_changes"
 STALE_WRITES = "stale_writes"
 
 
+@scratch_scope()
 def apply_change_log(store: IndexStore, alias: str, log: DataFrame) -> None:
     """Apply writes and deletes in `seq` order and publish them together. Applying a log again changes no document."""
     with store.edit(alias) as snapshot:

@@ -18,6 +18,7 @@ from indexloom.plans.documents import DOCUMENT_SCHEMA, write_documents
 from indexloom.plans.rebuild import LEFT_OUT
 from indexloom.sources.dumps import read_dump
 from indexloom.spec import Field, IndexMapping
+from indexloom.storage.scratch import scratch_scope
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import Cutover, IndexStore
 from indexloom.storage.tables import REMOVED
@@ -90,6 +91,7 @@ def restore_dump(
     return store.publish(alias, snapshot.name)
 
 
+@scratch_scope()
 def roll_back(
     store: IndexStore, alias: str, moment: datetime, baseline: DataFrame, log: DataFrame, suffix: str
 ) -> DataFrame:

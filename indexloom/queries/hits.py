@@ -61,5 +61,5 @@ def hydration_error_report(spark: SparkSession, sf_dir: str, out_dir: str | None
 def find_stale_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hits that showed a deleted or outdated document although the index had had time to refresh."""
     listings = Listings(spark, sf_dir)
-    hits = hydration.unpack_hits(listings.table("search_responses"))
+    hits = hydration.unpack_hits(listings.table("search_responses"), "doc_id", "version_ms")
     return stale_hits(hits, listings.table("change_log"), REFRESH_INTERVAL_MS)

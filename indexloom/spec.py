@@ -73,6 +73,10 @@ class Field:
     fields: tuple["Field", ...] = ()
 
     def __post_init__(self) -> None:
+        # Names and lists are accepted too, as a mapping file has them.
+        object.__setattr__(self, "type", FieldType(self.type))
+        object.__setattr__(self, "analyzer", Analyzer(self.analyzer))
+        object.__setattr__(self, "fields", tuple(self.fields))
         if self.analyzer != Analyzer.DEFAULT and self.type != FieldType.TEXT:
             raise MappingError(f"{self.name}: only TEXT can be analysed, not {self.type}")
         if self.fields and self.type not in (FieldType.LIST, FieldType.OBJECT):
@@ -88,12 +92,7 @@ class Field:
 
     @classmethod
     def from_dict(cls, declared: dict) -> "Field":
-        typed = {
-            "type": FieldType(declared.get("type", FieldType.KEYWORD)),
-            "analyzer": Analyzer(declared.get("analyzer", Analyzer.DEFAULT)),
-            "fields": tuple(cls.from_dict(member) for member in declared.get("fields", ())),
-        }
-        return cls(**declared | typed)
+        return cls(**declared | {"fields": [cls.from_dict(member) for member in declared.get("fields", ())]})
 
 
 @dataclass(frozen=True)
@@ -110,6 +109,7 @@ class IndexMapping:
     readings: Readings | None = None
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "fields", tuple(self.fields))
         _check_members(self.fields, self.record, prefix="")
         if self.id_field is not None and self.id_field not in self.record.names:
             raise MappingError(f"the id field {self.id_field} is not in the record")

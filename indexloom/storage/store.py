@@ -12,7 +12,7 @@ import logging
 import re
 from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -109,6 +109,10 @@ class IndexStore:
             if fold:
                 snapshot.fold_layers()
 
+    def create_or_edit(self, name: str) -> AbstractContextManager[Snapshot]:
+        """`edit`, or `create` if the name is not in use."""
+        return self.create(name) if self.kind(name) == Kind.ABSENT else self.edit(name)
+
     def publish(self, alias: str, index: str) -> Cutover:
         """Point `alias` at `index` in one step, then retire the index that the name stood for."""
         if alias == index:

@@ -2,10 +2,13 @@
 
 Applying the end of a log a second time changes nothing. So a batch that reaches back before rows
 already seen is simply applied together with those rows. A batch that arrives in order does not
-read the journal at all, and any other reads only the files that hold later rows.
+read the journal for this, and any other reads only the files that hold later rows.
+
+Spark's own state could do the same, but without a watermark it would have to keep every row that
+ever arrived in the executors' state stores.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,12 +23,18 @@ class JournalTooShortError(RuntimeError):
     """A batch reaches back before what the journal still holds, so its effect cannot be told."""
 
 
-class Delivery(NamedTuple):
-    """A batch as stored, and the `overlap`: rows of earlier batches that do not come before it, if there can be any."""
+@dataclass(frozen=True)
+class Delivery:
+    """A batch as stored, and how it lies among the earlier ones.
+
+    first: the batch's lowest value in the column `order`; None if it is empty.
+    overlap: the rows of earlier batches from there on; None if there cannot be any.
+    """
 
     batch: DataFrame
-    overlap: DataFrame | None
     order: str
+    first: int | None
+    overlap: DataFrame | None = None
 
     @property
     def new(self) -> DataFrame:
@@ -36,6 +45,7 @@ class Delivery(NamedTuple):
 
     @property
     def with_overlap(self) -> DataFrame:
+        """All that has to be applied for the batch to have its true effect."""
         return self.batch if self.overlap is None else self.batch.unionByName(self.overlap)
 
 
@@ -51,20 +61,20 @@ def record_delivery(
     stored = snapshot.write(journal, batch.observe(bounds, F.min(order).alias("first"), F.max(order).alias("last")))
     first, last = bounds.get["first"], bounds.get["last"]
     if first is None:
-        return Delivery(stored, None, order)
+        return Delivery(stored, order, first)
     if first < snapshot.progress.get(f"lowest:{journal}", first):
         raise JournalTooShortError(f"{order} {first} arrived after {journal} was pruned beyond it")
     highest = snapshot.progress.get(f"highest:{journal}", first - 1)
     snapshot.progress[f"highest:{journal}"] = max(last, highest)
     if first > highest:
-        return Delivery(stored, None, order)
+        return Delivery(stored, order, first)
     overlap = earlier.where(F.col(order) >= first)
     if subject is not None:
         # Hashed, a null subject matches too.
         hashed = F.xxhash64(subject).alias("_subject")
         subjects = stored.select(hashed).distinct()
         overlap = lookup_join(overlap.select("*", hashed), subjects, "_subject", "left_semi", spread_by=order)
-    return Delivery(stored, materialize(overlap.select(stored.columns)), order)
+    return Delivery(stored, order, first, materialize(overlap.select(stored.columns)))
 
 
 def prune_journal(store: IndexStore, name: str, journal: str, order: str, keep_from: int) -> None:

@@ -1,8 +1,9 @@
 """Figures about a change stream. A late row corrects the figures that it affects, however old they are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from indexloom.functions.epoch import HOUR_MS, epoch_millis, interval_start
 from indexloom.operators.changes import is_delete, usable_changes, usable_writes
@@ -10,23 +11,18 @@ from indexloom.operators.ordering import max_before
 from indexloom.operators.skew import lookup_join
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore
-from indexloom.streaming.journal import record_delivery
-from indexloom.streaming.runner import StreamOptions, ensure_tables, start_into
+from indexloom.streaming.journal import Delivery, record_delivery
+from indexloom.streaming.runner import StreamOptions, start_into
 
-# The tables to read the figures from, and the journal behind the first.
+# The tables to read the figures from.
 LATE_WRITES = "late_writes"
 REFRESHES = "refreshes"
-WRITE_JOURNAL = "write_journal"
 
-_LATE_WRITES_SCHEMA = (
-    "hour_start timestamp_ntz, n_changes bigint, n_late bigint, n_overtaken bigint, n_late_kept bigint"
-)
-_REFRESHES_SCHEMA = "visible_at timestamp_ntz, n_changes bigint, n_docs bigint, n_deleted bigint"
-_TIMED_CHANGES = "timed_changes"
-_VERDICTS = "write_verdicts"
-_VERDICTS_SCHEMA = (
-    "seq bigint, record_id string, version_ms bigint, hour_start timestamp_ntz, is_late boolean, is_overtaken boolean"
-)
+_LATE_WRITES_SCHEMA = "hour_start timestamp_ntz, n_changes long, n_late long, n_overtaken long, n_late_kept long"
+_REFRESHES_SCHEMA = "visible_at timestamp_ntz, n_changes long, n_docs long, n_deleted long"
+# What the monitors remember of each change: a few numbers and its id, never its payload.
+_SEEN_WRITES = "seen_writes"
+_SEEN_CHANGES = "seen_changes"
 
 
 def watch_late_writes(store: IndexStore, name: str, log: DataFrame, options: StreamOptions) -> StreamingQuery:
@@ -42,60 +38,70 @@ def watch_late_writes(store: IndexStore, name: str, log: DataFrame, options: Str
         interval_start(F.col("arrived_at"), HOUR_MS).alias("hour_start"),
         (epoch_millis(F.col("arrived_at")) - options.refresh_interval_ms > F.col("version_ms")).alias("is_late"),
     )
-
-    def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        new = record_delivery(snapshot, WRITE_JOURNAL, batch.distinct(), "seq").new
-        # An overtaken write stays overtaken and adds nothing to a running maximum, so it is not read again.
-        standing = snapshot.read(_VERDICTS).where(~F.col("is_overtaken")).select(*new.columns)
-        rivals = lookup_join(standing, new.select("record_id").distinct(), "record_id", "left_semi", spread_by="seq")
-        timeline = new.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
-        judged = max_before(timeline, "record_id", ["seq"], "version_ms", "highest")
-        judged = judged.withColumn("is_overtaken", (F.col("highest") >= F.col("version_ms")).eqNullSafe(True))
-        verdicts = snapshot.write(_VERDICTS, judged.where(F.col("is_new") | F.col("is_overtaken")).drop("highest"))
-        snapshot.overwrite(LATE_WRITES, _add_verdicts(snapshot.read(LATE_WRITES), verdicts))
-
-    ensure_tables(store, name, {LATE_WRITES: (_LATE_WRITES_SCHEMA, None), _VERDICTS: (_VERDICTS_SCHEMA, "seq")})
-    return start_into(store, name, writes, options, merge)
+    with store.create_or_edit(name) as snapshot:
+        snapshot.declare(LATE_WRITES, StructType.fromDDL(_LATE_WRITES_SCHEMA))
+        snapshot.declare(_SEEN_WRITES, writes.schema)
+    return start_into(store, name, writes, options, _count_late_writes)
 
 
 def watch_refreshes(store: IndexStore, name: str, log: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Tell in `REFRESHES` how many changes, documents and deletions each refresh makes visible."""
     interval_ms = options.refresh_interval_ms
     visible_at = F.timestamp_add("MILLISECOND", F.lit(interval_ms), interval_start(F.col("arrived_at"), interval_ms))
-    changes = usable_changes(log).select(
-        "seq", "record_id", is_delete().alias("is_delete"), visible_at.alias("visible_at")
-    )
+    timing = [is_delete().alias("is_delete"), visible_at.alias("visible_at")]
+    with store.create_or_edit(name) as snapshot:
+        snapshot.declare(REFRESHES, StructType.fromDDL(_REFRESHES_SCHEMA), key="visible_at")
+    return start_into(store, name, usable_changes(log).select("seq", "record_id", *timing), options, _count_refreshes)
+
+
+def _count_late_writes(snapshot: Snapshot, batch: DataFrame) -> None:
+    """Count in the new writes, and the earlier ones that they show to be overtaken."""
+    history = snapshot.read(_SEEN_WRITES)
+    delivery = record_delivery(snapshot, _SEEN_WRITES, batch.distinct(), "seq", subject=F.col("record_id"))
+    version, is_new, is_late = F.col("version_ms"), F.col("is_new"), F.col("is_late")
+    timeline = _write_timeline(delivery, history)
+    judged = max_before(timeline, "record_id", ["seq"], highest=version, highest_known=F.when(~is_new, version))
+    is_overtaken = (F.col("highest") >= version).eqNullSafe(True)
+    was_overtaken = ~is_new & (F.col("highest_known") >= version).eqNullSafe(True)
+    newly_overtaken = is_overtaken & ~was_overtaken
+    steps = {
+        "n_changes": _one_if(is_new),
+        "n_late": _one_if(is_new & is_late),
+        "n_overtaken": _one_if(newly_overtaken),
+        "n_late_kept": _one_if(is_new & is_late) - _one_if(is_late & newly_overtaken),
+    }
+    moves = judged.where(F.col("seq").isNotNull()).withColumns(steps).select("hour_start", *steps)
+    hours = snapshot.read(LATE_WRITES).unionByName(moves).groupBy("hour_start")
+    snapshot.overwrite(LATE_WRITES, hours.agg(*[F.sum(figure).alias(figure) for figure in steps]))
 
-    def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        new = snapshot.write(_TIMED_CHANGES, batch)
-        earliest = new.agg(F.min("visible_at").cast("string")).first()[0]
-        recent = snapshot.read(_TIMED_CHANGES).where(F.col("visible_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        affected = lookup_join(recent, new.select("visible_at").distinct(), "visible_at", "left_semi", spread_by="seq")
-        ends_deleted = F.max("seq") == F.max(F.when(F.col("is_delete"), F.col("seq")))
-        refreshes = (
-            affected.groupBy("visible_at", "record_id")
-            .agg(F.count_distinct("seq").alias("n"), ends_deleted.alias("ends_deleted"))
-            .groupBy("visible_at")
-            .agg(
-                F.sum("n").alias("n_changes"),
-                F.count("*").alias("n_docs"),
-                F.count_if("ends_deleted").alias("n_deleted"),
-            )
-        )
-        snapshot.write(REFRESHES, refreshes)
-
-    ensure_tables(store, name, {REFRESHES: (_REFRESHES_SCHEMA, "visible_at")})
-    return start_into(store, name, changes, options, merge)
-
-
-def _add_verdicts(hours: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Count in the new writes, and the earlier ones that have turned out to be overtaken."""
-    is_new, is_late, is_overtaken = F.col("is_new"), F.col("is_late"), F.col("is_overtaken")
-    steps = verdicts.select(
-        "hour_start",
-        is_new.cast("long").alias("n_changes"),
-        (is_new & is_late).cast("long").alias("n_late"),
-        is_overtaken.cast("long").alias("n_overtaken"),
-        ((is_new & is_late).cast("long") - (is_late & is_overtaken).cast("long")).alias("n_late_kept"),
+
+def _write_timeline(delivery: Delivery, history: DataFrame) -> DataFrame:
+    """The writes whose verdict a batch can affect. All before them are one row per record, without a `seq`."""
+    records = delivery.batch.select("record_id").distinct()
+    older = history.where(F.col("seq") < F.lit(delivery.first))
+    rivals = lookup_join(older, records, "record_id", "left_semi", spread_by="seq")
+    known = rivals.groupBy("record_id").agg(F.max("version_ms").alias("version_ms"))
+    if delivery.overlap is not None:
+        known = known.unionByName(delivery.overlap.distinct(), allowMissingColumns=True)
+    new = delivery.new.withColumn("is_new", F.lit(True))
+    return new.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+
+
+def _count_refreshes(snapshot: Snapshot, batch: DataFrame) -> None:
+    """Count anew the refreshes that a batch has changes for. Only files from its earliest one on are read."""
+    new = snapshot.write(_SEEN_CHANGES, batch)
+    earliest = new.agg(F.min("visible_at").cast("string")).first()[0]
+    recent = snapshot.read(_SEEN_CHANGES).where(F.col("visible_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    affected = lookup_join(recent, new.select("visible_at").distinct(), "visible_at", "left_semi", spread_by="seq")
+    ends_deleted = F.max("seq") == F.max(F.when(F.col("is_delete"), F.col("seq")))
+    refreshes = (
+        affected.groupBy("visible_at", "record_id")
+        .agg(F.count_distinct("seq").alias("n"), ends_deleted.alias("ends_deleted"))
+        .groupBy("visible_at")
+        .agg(F.sum("n").alias("n_changes"), F.count("*").alias("n_docs"), F.count_if("ends_deleted").alias("n_deleted"))
     )
-    return hours.unionByName(steps).groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in steps.columns[1:]])
+    snapshot.write(REFRESHES, refreshes)
+
+
+def _one_if(condition: Column) -> Column:
+    return condition.cast("long")

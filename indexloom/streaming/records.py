@@ -19,7 +19,7 @@ from indexloom.spec import IndexMapping
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore
 from indexloom.streaming.journal import record_delivery
-from indexloom.streaming.runner import StreamOptions, ensure_tables, start_into
+from indexloom.streaming.runner import StreamOptions, start_into
 
 # The tables that `validate_payloads` appends to.
 ACCEPTED = "accepted"
@@ -51,8 +51,9 @@ def validate_payloads(
         together(store.spark, *[partial(snapshot.write, table, rows) for table, rows in tables.items()])
 
     writes = usable_writes(log).select("seq", "doc_id", "payload")
-    outputs = _by_verdict(check_payloads(writes, mapping))
-    ensure_tables(store, name, {table: (rows.schema.toDDL(), None) for table, rows in outputs.items()})
+    with store.create_or_edit(name) as first_snapshot:
+        for table, rows in _by_verdict(check_payloads(writes, mapping)).items():
+            first_snapshot.declare(table, rows.schema)
     return start_into(store, name, writes, options, merge)
 
 

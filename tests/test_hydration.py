@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from indexloom.functions.text import MARK_END, MARK_START
 from indexloom.operators.highlighting import as_highlights, best_fragments
 from indexloom.operators.hydration import hydrate, hydrate_highlighted
+from indexloom.queries.hits import find_stale_hits
 from indexloom.queries.listings import LISTING, Listings
 from indexloom.queries.listings_sql import DOCUMENTS, is_malformed
 from indexloom.queries.searches import highlight_best_fragments, search_result_pages
@@ -54,6 +55,11 @@ def test_highlights_replace_requested_text_and_drop_only_their_own_hit(spark):
     assert "Exchange" not in physical_plan(records)
 
 
+def test_stale_hits_are_found_without_reading_their_documents(spark, sample_dir):
+    plan = physical_plan(find_stale_hits(spark, sample_dir))
+    assert "hits:array<struct<doc_id:string,version_ms:bigint>>" in plan
+
+
 def test_the_best_fragment_may_stand_at_the_very_end_of_a_long_text(spark):
     text = "Green leaves. " + "filler " * 20_000 + "tea tea tea tea. " + "filler " * 50 + "GREEN tea"
     documents = table(spark, "doc_id string, body string", [("d", text), ("e", None)])

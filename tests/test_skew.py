@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from indexloom.operators.changes import edits, net_changes
 from indexloom.operators.ordering import SLICE, Slices, max_before, number_rows, number_rows_within, top_per_group
 from indexloom.operators.skew import lookup_join
 from indexloom.queries.listings import Listings
+from indexloom.storage.scratch import materialize
 from tests.helpers import in_order, physical_plan, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -54,7 +56,7 @@ def test_numbering_and_running_maxima_carry_across_slices(skewed):
         running = accumulate([None, *values], lambda top, value: max({top, value} - {None}, default=None))
         maxima += zip(numbers, running, strict=False)
     assert rows_of(number_rows_within(skewed, "key", ["number"], "place"), "number", "place") == in_order(places)
-    assert rows_of(max_before(skewed, "key", ["number"], "value", "top"), "number", "top") == in_order(maxima)
+    assert rows_of(max_before(skewed, "key", ["number"], top=F.col("value")), "number", "top") == in_order(maxima)
 
 
 def test_numbering_everything_needs_no_single_partition(skewed):
@@ -70,6 +72,8 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
 
 def test_only_the_deletes_of_hot_documents_are_broadcast(spark, sample_dir):
     listings = Listings(spark, sample_dir)
-    plan = physical_plan(edits(net_changes(listings.table("change_log")), listings.table("index_docs")))
+    with patch("indexloom.operators.changes.materialize", wraps=materialize) as written:
+        plan = physical_plan(edits(net_changes(listings.table("change_log")), listings.table("index_docs")))
     assert plan.count("BroadcastExchange") == 1
-    assert "EqualTo(op,delete)" in plan
+    assert "xxhash64(doc_id" in plan.partition("BroadcastExchange")[2].splitlines()[1]
+    assert "EqualTo(op,delete)" in physical_plan(written.call_args.args[0])
