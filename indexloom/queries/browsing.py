@@ -14,12 +14,20 @@ from indexloom.storage.scratch import materialize
 
 
 def default_sort_order(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents numbered in the order of the mapping's default sort field."""
+    """All documents numbered in the order of the mapping's default sort field.
+
+    `place` has no gaps, so pages and exports can be cut from it. The field is a keyword, so 10 comes
+    before 9; documents without it come last.
+    """
     return number_in_default_order(spread(Listings(spark, sf_dir).table("index_docs"), "doc_id"), LISTING)
 
 
 def sort_by_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An alphabetical directory of each category, with Chinese names placed by their readings."""
+    """An alphabetical directory of each category, with Chinese names placed by their readings.
+
+    The order of code points means nothing to a reader. `place` starts at 1 in each category, and
+    documents without a name come last.
+    """
     listings = Listings(spark, sf_dir)
     names = listings.documents("category", "item_name").drop("version_ms")
     sounded = names.withColumn("name_pinyin", pinyin_form(F.col("item_name"), listings.readings))
@@ -27,21 +35,32 @@ def sort_by_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def group_by_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Names that sound alike, brought together."""
+    """Names that sound alike, brought together.
+
+    A sound with several spellings often is one item that was entered in different ways. `top_spelling`
+    is the commonest of them.
+    """
     listings = Listings(spark, sf_dir)
     groups = spellings_by_sound(listings.documents("item_name"), "item_name", listings.readings)
     return groups.withColumnRenamed("pinyin", "name_pinyin")
 
 
 def term_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The vocabulary of each analysed field and of the catch-all field."""
+    """The vocabulary of each analysed field and of the catch-all field.
+
+    Each token comes with the documents that have it and with all its occurrences, from which stop words
+    and misspellings can be told.
+    """
     names = ["item_name", "title", "summary", "brand"]
     analysed = {name: F.col(f"{name}.main") for name in names} | {"all_text": F.col("all_text")}
     return vocabulary(_mapped_fields(spark, sf_dir, *names), analysed)
 
 
 def aggregate_typed_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stock and prices of the active listings, by month of listing and category."""
+    """Stock and prices of the active listings, by month of listing and category.
+
+    Bad values count as missing, and a listing without a usable date is left out.
+    """
     listings = _mapped_fields(spark, sf_dir, "active", "listed", "category", "stock", "price")
     month = F.trunc(F.col("listed").cast("date"), "month").alias("listed_month")
     months = listings.where("active").groupBy(month, "category")

@@ -10,7 +10,11 @@ from indexloom.queries.listings import LISTING, Listings
 
 
 def compile_mappings(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The flat mapping of every indexed type. Each index's mapping is also written as a line of JSON."""
+    """The flat mapping of every indexed type. Each index's mapping is also written as a line of JSON.
+
+    Inherited fields are included, and embedded types are expanded into dotted paths until one comes
+    round again. Each text field brings the sub-fields of its analyzer.
+    """
     tables = Listings(spark, sf_dir, out_dir)
     types = tables.table("record_types")
     mappings = tables.save("mapped_paths", declarations.flat_mappings(types, tables.table("field_specs")))
@@ -19,31 +23,50 @@ def compile_mappings(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 
 
 def find_mapping_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The paths that an index's own, inherited or embedded fields define in contradictory ways."""
+    """The paths that an index's own, inherited or embedded fields define in contradictory ways.
+
+    A backend keeps only one definition per path, so searches on the others would silently find nothing.
+    """
     tables = Listings(spark, sf_dir)
     mappings = declarations.flat_mappings(tables.table("record_types"), tables.table("field_specs"))
     return declarations.conflicting_paths(mappings)
 
 
 def collect_inherited_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every type's own and inherited fields, subtype first, and its id field."""
+    """Every type's own and inherited fields, subtype first, and its id field.
+
+    `depth` tells how far up a field is declared. One that an earlier field of its name covers is
+    `hidden`, and `chosen_id` marks the field from which documents get their id.
+    """
     tables = Listings(spark, sf_dir)
     return declarations.inherited_fields(tables.table("record_types"), tables.table("field_specs"))
 
 
 def validate_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What a rebuild would refuse or silently ignore in the declarations."""
+    """What a rebuild would refuse or silently ignore in the declarations.
+
+    The `problem` is `no_id` for an indexed type, and `bad_list`, `analyzer_on_non_text`, `copy_ignored`
+    or `duplicate_name` for a field.
+    """
     tables = Listings(spark, sf_dir)
     return declarations.find_problems(tables.table("record_types"), tables.table("field_specs"))
 
 
 def rebuild_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which indexes a change to each type affects, and which types contain themselves."""
+    """Which indexes a change to each type affects, and which types contain themselves.
+
+    An index uses its own type and all that this extends or embeds, at any `distance`. Filter by
+    `used_type_id` to see what to rebuild.
+    """
     tables = Listings(spark, sf_dir)
     return declarations.used_types(tables.table("record_types"), tables.table("field_specs"))
 
 
 def infer_dynamic_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fields that writers send beyond the listing record, and how consistent their types are."""
+    """The fields that writers send beyond the listing record, and how consistent their types are.
+
+    A backend gives such a field the type of its first value, and may refuse later documents that
+    disagree. `n_conflicts` counts those.
+    """
     log = spread(Listings(spark, sf_dir).table("change_log"), "seq")
     return dynamic_fields(usable_writes(log), LISTING.record.names)

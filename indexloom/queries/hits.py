@@ -10,7 +10,11 @@ from indexloom.spec import REFRESH_INTERVAL_MS
 
 
 def unpack_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A row per hit, with its document unread and a summary of its highlights."""
+    """A row per hit, with its document unread and a summary of its highlights.
+
+    As nothing is parsed, nothing can fail, and even null hits keep their place. It is the table from
+    which to study what searches returned.
+    """
     highlighted = F.concat_ws(",", F.sort_array(F.map_keys("highlight")))
     n_fragments = F.coalesce(F.array_size(F.flatten(F.array_compact(F.map_values("highlight")))), F.lit(0))
     return hydration.unpack_hits(Listings(spark, sf_dir).table("search_responses")).select(
@@ -26,7 +30,11 @@ def unpack_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hydrate_hits(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The listings of all responses that can be read whole. The other responses are reported."""
+    """The listings of all responses that can be read whole. The other responses are reported.
+
+    This is the strict policy, for callers who would rather have no list than one with holes. The first
+    bad hit of each failed response is saved in `failed_responses`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     records, failures = hydration.hydrate(listings.responses(), LISTING.record)
     listings.save("failed_responses", failures)
@@ -40,7 +48,11 @@ def hydrate_hits(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -
 
 
 def hydrate_hits_highlighted(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Listings with highlighted fragments in the requested fields. Hits that fail are reported."""
+    """Listings with highlighted fragments in the requested fields. Hits that fail are reported.
+
+    This is the lenient policy, for result pages. The first fragment takes the place of a field's text,
+    and a hit that fails is saved in `dropped_hits` while the others keep their `hit_no`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     records, failures = hydration.hydrate_highlighted(listings.responses(), LISTING.record)
     listings.save("dropped_hits", failures)
@@ -49,7 +61,11 @@ def hydrate_hits_highlighted(spark: SparkSession, sf_dir: str, out_dir: str | No
 
 
 def hydration_error_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The hits that cannot be hydrated, why, and how many records each costs under the strict policy."""
+    """The hits that cannot be hydrated, why, and how many records each costs under the strict policy.
+
+    The `reason` is `malformed`, or `no_fragment` or `not_text` for the requested `field_name`. The hits
+    are saved with their raw text in `quarantined_hits`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     failures = hydration.hydrate_highlighted(listings.responses(), LISTING.record).failures
     n_lost_strict = F.when(F.col("reason") == "malformed", F.col("n_hits")).otherwise(0)
@@ -59,7 +75,11 @@ def hydration_error_report(spark: SparkSession, sf_dir: str, out_dir: str | None
 
 
 def find_stale_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hits that showed a deleted or outdated document although the index had had time to refresh."""
+    """Hits that showed a deleted or outdated document although the index had had time to refresh.
+
+    Each hit is compared with the last change to its document that had arrived a refresh interval before
+    the search. Many such hits mean that the backend is falling behind.
+    """
     listings = Listings(spark, sf_dir)
     hits = hydration.unpack_hits(listings.table("search_responses"), "doc_id", "version_ms")
     return stale_hits(hits, listings.table("change_log"), REFRESH_INTERVAL_MS)

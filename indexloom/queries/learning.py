@@ -38,7 +38,11 @@ def learn_missing_category(spark: SparkSession, sf_dir: str, out_dir: str | None
 
 
 def learn_readings_in_context(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The reading of each ambiguous character in each name, as the searches typed in syllables suggest it."""
+    """The reading of each ambiguous character in each name, as the searches typed in syllables suggest it.
+
+    The dictionary's main reading is wrong in some words, which are then sorted and found under the
+    wrong sound. It stays unless searches give more `votes` to another one.
+    """
     listings = Listings(spark, sf_dir)
     source, name = listings.table("source_records"), F.col("item_name")
     votes = learn_votes(source, name, listings.searches("pinyin"), listings.readings)

@@ -16,20 +16,32 @@ END_OF_FIRST_WEEK = datetime(2024, 3, 8)
 
 
 def audit_index_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents that are missing, orphaned or outdated, compared with what a rebuild would hold."""
+    """The documents that are missing, orphaned or outdated, compared with what a rebuild would hold.
+
+    It changes nothing, and helps to choose between a repair and a rebuild. For an outdated document,
+    `changed_fields` lists the fields whose text differs.
+    """
     listings = Listings(spark, sf_dir)
     return audit_drift(listings.table("source_records"), listings.table("index_docs"), LISTING, CONTENT_FIELDS)
 
 
 def sync_changed_records(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair the index from the source's edit times, and tell what happened to each document."""
+    """Repair the index from the source's edit times, and tell what happened to each document.
+
+    The `action` is `inserted`, `updated`, `deleted` or `kept`. Only differences are written, so this is
+    far cheaper than a rebuild, but it misses an edit that left `updated_at` alone.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     last_edit = F.coalesce(epoch_millis(F.col("updated_at")), F.lit(0))
     return sync_with_source(listings.publish_live_index(listings.mapping), ALIAS, listings.source(), last_edit)
 
 
 def reindex_changed_mapping(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move the index to a mapping in which `sort_no` is a number and titles can be found by sound."""
+    """Move the index to a mapping in which `sort_no` is a number and titles can be found by sound.
+
+    The source is not needed: documents keep their text, id and version. Those that do not fit the
+    changed fields go to the new index's table `rejected_documents`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index(listings.mapping)
     changed = listings.mapping.with_fields(
@@ -43,7 +55,11 @@ def reindex_changed_mapping(spark: SparkSession, sf_dir: str, out_dir: str | Non
 def roll_back_index(
     spark: SparkSession, sf_dir: str, out_dir: str | None = None, moment: datetime = END_OF_FIRST_WEEK
 ) -> DataFrame:
-    """Take the up-to-date index back to a moment, and list what that undoes."""
+    """Take the up-to-date index back to a moment, and list what that undoes.
+
+    The way back from a faulty writer. The earlier state becomes a new index behind the alias, and each
+    document that differs is listed as `removed`, `revived` or `reverted`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store, log = listings.publish_live_index(), listings.table("change_log")
     apply_change_log(store, ALIAS, log)

@@ -13,19 +13,30 @@ from indexloom.queries.listings import LISTING, Listings
 
 
 def map_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keywords become exact text whatever their source type; undeclared columns are carried along."""
+    """Keywords become exact text whatever their source type; undeclared columns are carried along.
+
+    So the number `sort_no` is indexed, and sorted, as text.
+    """
     return _mapped(spark, sf_dir, "category", "sort_no", "note", "updated_at")
 
 
 def map_text_default(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The word tokens of each title and summary, beside the exact value."""
+    """The word tokens of each title and summary, beside the exact value.
+
+    One row per field that is not null. Tokens are lower-cased and shown with spaces between them; none
+    is stemmed or dropped.
+    """
     return _text_rows(_mapped(spark, sf_dir, "title", "summary"), ["title", "summary"]).select(
         "pos", "field_name", "raw", _spaced("main").alias("tokens"), F.array_size("main").alias("n_tokens")
     )
 
 
 def map_copy_to(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The catch-all field of each record, and how many fields feed it."""
+    """The catch-all field of each record, and how many fields feed it.
+
+    It lets one search cover title and summary. The brand declares a copy too, but only text with the
+    default analyzer is copied.
+    """
     sources = LISTING.copied_to("all_text")
     n_sources = sum(F.col(f"{name}.raw").isNotNull().cast("int") for name in sources)
     return _mapped(spark, sf_dir, *sources).select(
@@ -37,7 +48,10 @@ def map_copy_to(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def map_text_named_analyzer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A brand as words, as one lower-cased value, and as it is."""
+    """A brand as words, as one lower-cased value, and as it is.
+
+    These serve searching by word, matching regardless of case, and exact filters.
+    """
     return _mapped(spark, sf_dir, "brand").select(
         "pos",
         _spaced("brand.main").alias("brand_tokens"),
@@ -47,7 +61,11 @@ def map_text_named_analyzer(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def map_pinyin_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The six ways in which a Chinese name can be searched, sorted and grouped."""
+    """The six ways in which a Chinese name can be searched, sorted and grouped.
+
+    Its tokens as `main` and `text`, their readings as `pinyin`, and the whole name as it is,
+    lower-cased and transliterated. Characters that the dictionary lacks stay as they are.
+    """
     return _mapped(spark, sf_dir, "item_name").select(
         "pos",
         *[_spaced(f"item_name.{variant}").alias(f"name_{variant}") for variant in ("main", "text", "pinyin")],
@@ -56,13 +74,20 @@ def map_pinyin_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def map_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The listing date as a UTC moment, and the format that it came in."""
+    """The listing date as a UTC moment, and the format that it came in.
+
+    The `form` is `datetime`, `date` or `epoch_millis`, or else `missing` or `bad`. It shows which
+    writers send what, before a rebuild rejects their rows.
+    """
     source = Listings(spark, sf_dir).table("source_records").withColumn("form", date_form(F.col("listed")))
     return apply_mapping(source, LISTING.only("listed")).select("pos", "form", F.col("listed").alias("listed_at"))
 
 
 def map_scalars(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Booleans and numbers converted from text, with the names of the fields that could not be."""
+    """Booleans and numbers converted from text, with the names of the fields that could not be.
+
+    Conversion is strict: padding, empty text and numbers beyond the type are all bad, and give null.
+    """
     mapping = LISTING.only("active", "stock", "rating", "price")
     failures = bad_values(F.struct(*mapping.record.names), mapping.record, mapping.fields)
     bad_fields = F.concat_ws(",", *[F.when(is_bad, name) for name, is_bad in failures.items()])
@@ -71,7 +96,11 @@ def map_scalars(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def map_nested_object(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mapped shop of each record, and the address inside it."""
+    """The mapped shop of each record, and the address inside it.
+
+    Analyzers apply at any depth. An object that is null is told apart from one whose fields are all
+    null.
+    """
     return _mapped(spark, sf_dir, "shop").select(
         "pos",
         F.col("shop").isNotNull().alias("has_shop"),
@@ -85,25 +114,39 @@ def map_nested_object(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def map_string_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each distinct tag of a record, where it first stands and how often."""
+    """Each distinct tag of a record, where it first stands and how often.
+
+    A tag is a keyword: it is never split, trimmed or lower-cased.
+    """
     return list_keywords(_mapped(spark, sf_dir, "tags"), "tags", "tag")
 
 
 def map_object_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The variants of a record as the index holds them: all colours, and all quantities."""
+    """The variants of a record as the index holds them: all colours, and all quantities.
+
+    Nulls are skipped, so the values of the two paths no longer pair up by `value_no`.
+    """
     members = [member.name for member in LISTING.field("variants").fields]
     return flatten_objects(_mapped(spark, sf_dir, "variants"), "variants", members)
 
 
 def match_object_list(spark: SparkSession, sf_dir: str, color: str = "red", min_qty: int = 10) -> DataFrame:
-    """The records that a filter on colour and quantity finds, and whether one variant really has both."""
+    """The records that a filter on colour and quantity finds, and whether one variant really has both.
+
+    The index flattens lists, so one variant may supply the colour and another the quantity.
+    `same_element` is false for those surprising matches.
+    """
     conditions = (lambda variant: variant["color"] == color, lambda variant: variant["qty"] >= min_qty)
     found = Listings(spark, sf_dir).table("source_records").where(matches_flattened(F.col("variants"), *conditions))
     return found.select("pos", "record_id", matches_one_element(F.col("variants"), *conditions).alias("same_element"))
 
 
 def analyze_full_segmentation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens of each text by the full Unicode word-boundary rules, and whether the simple analyzer agrees."""
+    """The tokens of each text by the full Unicode word-boundary rules, and whether the simple analyzer agrees.
+
+    Where `same_as_simple` is false, a backend's standard analyzer would find other matches than the
+    searches here.
+    """
     names = ["item_name", "title", "summary", "brand"]
     texts = evaluate_once(_text_rows(_mapped(spark, sf_dir, *names), names), "segments", unicode_tokens(F.col("raw")))
     return texts.select(

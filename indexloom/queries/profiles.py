@@ -15,32 +15,52 @@ HOT_SHARE = 0.0045
 
 
 def profile_mapped_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How full, how varied and how often invalid each text column of the source is."""
+    """How full, how varied and how often invalid each text column of the source is.
+
+    All figures are exact. Run it before a rebuild, to see how many rows will be rejected and for which
+    field.
+    """
     return profile_fields(Listings(spark, sf_dir).table("source_records"), LISTING, ["record_id", *CONTENT_FIELDS])
 
 
 def dictionary_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The Han characters that transliterated fields use and the dictionary lacks."""
+    """The Han characters that transliterated fields use and the dictionary lacks.
+
+    A name with such a character cannot be found by sound. The counts tell which to add first, and
+    `first_pos` leads to an example.
+    """
     listings = Listings(spark, sf_dir)
     texts = [F.col(path) for path in LISTING.transliterated_paths()]
     return missing_characters(listings.table("source_records"), texts, listings.table("char_readings"))
 
 
 def approx_field_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many distinct exact values each keyword-like field has."""
+    """About how many distinct exact values each keyword-like field has.
+
+    The memory that a backend needs to sort and group by a field grows with this number. The estimate
+    has a standard error of under 1%; `n_values` is exact.
+    """
     single_valued = ["record_id", "item_name", "title", "brand", "category", "shop.address.zip"]
     fields = {path: F.array(path) for path in single_valued} | {"tags": F.col("tags")}
     return sketches.estimate_cardinalities(Listings(spark, sf_dir).table("source_records"), fields)
 
 
 def approx_hot_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents that draw a large share of the load. Unusable and repeated changes are load too."""
+    """The documents that draw a large share of the load. Unusable and repeated changes are load too.
+
+    Every document with 0.5% of all changes is listed, and none with less than 0.4%. `n_changes` is an
+    estimate, `n_total` is exact.
+    """
     load = Listings(spark, sf_dir).table("change_log").select(doc_id(F.col("record_id")).alias("doc_id"))
     return sketches.frequent_values(load, "doc_id", HOT_SHARE).withColumnRenamed("n", "n_changes")
 
 
 def approx_change_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile, per day, of the time from a write's version to its arrival."""
+    """The median, 90th and 99th percentile, per day, of the time from a write's version to its arrival.
+
+    It shows how far the index trails its writers. The lag is negative where a writer's clock runs
+    ahead.
+    """
     lag_ms = epoch_millis(F.col("arrived_at")) - F.col("version_ms")
     writes = usable_writes(Listings(spark, sf_dir).table("change_log"))
     lags = writes.select("seq", F.col("arrived_at").cast("date").alias("day"), lag_ms.alias("lag_ms")).distinct()
@@ -49,6 +69,9 @@ def approx_change_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_touched_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many documents change per day, per week and since the start: merge, or rebuild?"""
+    """About how many documents change per day, per week and since the start: merge, or rebuild?
+
+    A week is a day and the six before it. All three figures come from one sketch per day.
+    """
     changes = usable_changes(Listings(spark, sf_dir).table("change_log"))
     return sketches.estimate_daily_reach(changes.withColumn("day", F.col("arrived_at").cast("date")), "record_id")

@@ -15,49 +15,76 @@ _CATCH_ALL_SOURCES = LISTING.copied_to("all_text")
 
 
 def search_ranked_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The best documents for each text search, by BM25 on the catch-all field."""
+    """The best documents for each text search, by BM25 on the catch-all field.
+
+    A document needs only one of the words. Rare words count more, repeats less and less, and equal
+    scores go by `doc_id`.
+    """
     listings = Listings(spark, sf_dir)
     documents = listings.documents(*_CATCH_ALL_SOURCES)
     return search.rank_documents(listings.searches("text"), documents, _catch_all(), RESULTS_PER_SEARCH)
 
 
 def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents whose title or summary has a saved phrase word for word, and how often."""
+    """All documents whose title or summary has a saved phrase word for word, and how often.
+
+    Case and punctuation do not matter. Matches may overlap, but never reach from the title into the
+    summary.
+    """
     listings = Listings(spark, sf_dir)
     analysed = [tokens(F.col(name)) for name in _CATCH_ALL_SOURCES]
     return search.match_phrases(listings.searches("phrase"), listings.documents(*_CATCH_ALL_SOURCES), analysed)
 
 
 def search_exact_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents of each saved brand, in whatever case."""
+    """All documents of each saved brand, in whatever case.
+
+    The whole value must match, spaces included. `same_case` tells whether an exact filter would find
+    the document too.
+    """
     listings = Listings(spark, sf_dir)
     brands = listings.documents("brand").drop("version_ms")
     return search.match_whole_value(listings.searches("brand"), brands, F.col("brand"))
 
 
 def search_pinyin(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents whose name sounds like a saved query, be that typed in syllables or in characters."""
+    """All documents whose name sounds like a saved query, be that typed in syllables or in characters.
+
+    Every token of the query must share a reading with some token of the name, and all readings of a
+    character count. `same_spelling` marks the names that have the query's own tokens.
+    """
     listings = Listings(spark, sf_dir)
     names = listings.documents("item_name").drop("version_ms")
     return search.match_by_sound(listings.searches("pinyin"), names, tokens(F.col("item_name")), listings.readings)
 
 
 def suggest_by_pinyin_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The commonest names whose reading starts with what was typed."""
+    """The commonest names whose reading starts with what was typed.
+
+    These are the completions for a search box. The query is transliterated too, so it may be typed in
+    characters.
+    """
     listings = Listings(spark, sf_dir)
     typed, names = listings.searches("prefix"), listings.documents("item_name")
     return search.suggest_by_prefix(typed, names, "item_name", listings.readings, RESULTS_PER_SEARCH)
 
 
 def search_and_highlight(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents whose title has all words of a text search, with those words marked."""
+    """The documents whose title has all words of a text search, with those words marked.
+
+    The title keeps its case and punctuation. The marks are zero-width characters, for the front end to
+    replace.
+    """
     listings = Listings(spark, sf_dir)
     documents = listings.documents("item_name", "title").drop("version_ms")
     return highlighting.highlight_matches(listings.searches("text"), documents, "title")
 
 
 def search_facets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Filter menus for each text search: the commonest categories, tags, colours and postcodes of its matches."""
+    """Filter menus for each text search: the commonest categories, tags, colours and postcodes of its matches.
+
+    A document matches if it has any word of the search, and counts once for each value that it has.
+    """
     listings = Listings(spark, sf_dir)
     documents = listings.documents(*_CATCH_ALL_SOURCES, "category", "tags", "variants", "shop")
     facets = {
@@ -70,13 +97,21 @@ def search_facets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def highlight_best_fragments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The best marked passages of each summary that a text search matches."""
+    """The best marked passages of each summary that a text search matches.
+
+    Up to five passages of about a hundred characters, those with the most different words of the search
+    first. They are what a hit carries as its highlight.
+    """
     listings = Listings(spark, sf_dir)
     return highlighting.best_fragments(listings.searches("text"), listings.documents("summary"), "summary")
 
 
 def search_result_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The first page of each text search: the best listings, with the best marked passage for their summary."""
+    """The first page of each text search: the best listings, with the best marked passage for their summary.
+
+    It takes the whole way of a search: ranking, highlighting and hydration. A malformed document leaves
+    a gap in `place`.
+    """
     listings = Listings(spark, sf_dir)
     ranking = materialize(search_ranked_text(spark, sf_dir))
     responses = highlighting.as_responses(listings.searches("text"), ranking, listings.table("index_docs"), "summary")

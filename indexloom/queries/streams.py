@@ -9,7 +9,11 @@ from indexloom.streaming.runner import StreamOptions
 
 
 def stream_upserts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The newest version of each document in the stream of writes."""
+    """The newest version of each document in the stream of writes.
+
+    It starts from an empty index and ignores deletes. A write loses only to a higher version, or to an
+    equal one with a lower `seq`, never for being late.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store, log = listings.store, listings.stream("change_log")
     index.stream_upserts(store, ALIAS, log, _until_done(listings)).awaitTermination()
@@ -17,7 +21,11 @@ def stream_upserts(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
 
 
 def stream_apply_changes(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The live index after the stream of writes and deletes."""
+    """The live index after the stream of writes and deletes.
+
+    Each batch is published in one step. The result is that of `syncing.apply_change_log`, however the
+    log is cut into batches and in whatever order these come.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store, log = listings.publish_live_index(), listings.stream("change_log")
     index.stream_changes(store, ALIAS, log, _until_done(listings)).awaitTermination()
@@ -25,7 +33,11 @@ def stream_apply_changes(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def stream_sync_calls(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The live index after the stream of calls."""
+    """The live index after the stream of calls.
+
+    Records are looked up in the source as each batch comes. The result is that of
+    `syncing.apply_sync_calls`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store, calls = listings.publish_live_index(listings.mapping), listings.stream("sync_calls")
     index.stream_calls(store, ALIAS, calls, listings.source, _until_done(listings)).awaitTermination()
@@ -33,7 +45,11 @@ def stream_sync_calls(spark: SparkSession, sf_dir: str, out_dir: str | None = No
 
 
 def stream_facet_counts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Documents per category, as published with the last batch of the change stream."""
+    """Documents per category, as published with the last batch of the change stream.
+
+    Each batch counts the documents that it replaces out and those that it writes in, so a filter menu
+    stays current without a scan of the index.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store, log = listings.publish_live_index(), listings.stream("change_log")
     index.stream_changes(store, ALIAS, log, _until_done(listings), count_by="category").awaitTermination()
@@ -41,7 +57,11 @@ def stream_facet_counts(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def stream_late_changes(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per hour, the writes that came late and those that lost to a version before them."""
+    """Per hour, the writes that came late and those that lost to a version before them.
+
+    A write is late if it arrives more than a refresh interval after its version. `n_late_kept` counts
+    the late writes that still stood, which a watermark would have lost.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store, log = listings.store, listings.stream("change_log")
     monitors.watch_late_writes(store, "monitor", log, _until_done(listings)).awaitTermination()
@@ -49,7 +69,11 @@ def stream_late_changes(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def stream_refresh_intervals(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What each one-second refresh made visible."""
+    """What each one-second refresh made visible.
+
+    Per refresh that had any changes: their number, the records that they concern, and how many of these
+    ended up deleted. It shows what a longer interval would save.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store, log = listings.store, listings.stream("change_log")
     monitors.watch_refreshes(store, "monitor", log, _until_done(listings)).awaitTermination()
@@ -57,7 +81,11 @@ def stream_refresh_intervals(spark: SparkSession, sf_dir: str, out_dir: str | No
 
 
 def stream_validate_payloads(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The verdict on each streamed document, with its typed values if it passed."""
+    """The verdict on each streamed document, with its typed values if it passed.
+
+    The `status` is `ok`, `malformed` or `bad_value:<field>`. Rows that pass are appended to the table
+    `accepted`, the others with their payload to `quarantined`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store, log = listings.store, listings.stream("change_log")
     records.validate_payloads(store, "checked", log, LISTING, _until_done(listings)).awaitTermination()
@@ -67,7 +95,11 @@ def stream_validate_payloads(spark: SparkSession, sf_dir: str, out_dir: str | No
 
 
 def stream_hydrate_hits(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The highlighted listings of the stream of search responses."""
+    """The highlighted listings of the stream of search responses.
+
+    The rules are those of `hits.hydrate_hits_highlighted`. Records and dropped hits are appended to the
+    table `hits`, once each even after a restart.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     responses, path = listings.stream("search_responses"), f"{listings.out_dir}/hits"
     records.stream_hydration(responses, LISTING.record, path, _until_done(listings)).awaitTermination()

@@ -18,14 +18,23 @@ CHANGE_ORIGIN = ["doc_id", "version_ms", "seq", "source_json"]
 
 
 def lookup_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The source records behind every id that an index call asked for, and the ids that have none."""
+    """The source records behind every id that an index call asked for, and the ids that have none.
+
+    Records are not validated. An id without any gives one row with `found` false, and `n_calls` tells
+    how many calls asked for it.
+    """
     listings = Listings(spark, sf_dir)
     source = listings.table("source_records").select("lookup_id", "pos", "record_id", "title")
     return look_up(listings.table("sync_calls"), source).select(*source.columns, "found", "n_calls")
 
 
 def upsert_by_lookup(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The index after all index calls."""
+    """The index after all index calls.
+
+    Each call writes the valid source records of its lookup id, with the time of the call as their
+    version. `call_id` and `pos` name the write that stands. Unknown ids and rejected records are listed
+    in the index's table `failed_lookups`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index(listings.mapping)
     calls.upsert_by_lookup(store, ALIAS, listings.table("sync_calls"), listings.source())
@@ -33,7 +42,11 @@ def upsert_by_lookup(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 
 
 def delete_by_id(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The index after all single deletes."""
+    """The index after all single deletes.
+
+    A delete ignores versions. Null and absent ids do no harm, and are listed in the index's table
+    `failed_deletes`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index()
     calls.delete_documents(store, ALIAS, listings.table("sync_calls").where(F.col("call_type") == DELETE))
@@ -41,13 +54,21 @@ def delete_by_id(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -
 
 
 def batch_delete(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all batch deletes, and tell how many ids of each were null, deleted or not found."""
+    """Apply all batch deletes, and tell how many ids of each were null, deleted or not found.
+
+    A document counts as deleted only for the first call that names it, so `n_deleted` adds up to what
+    the index lost.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     return calls.batch_delete(listings.publish_live_index(), ALIAS, listings.table("sync_calls"))
 
 
 def apply_sync_calls(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The index after all calls of all kinds, in their order."""
+    """The index after all calls of all kinds, in their order.
+
+    Order matters, because a delete lets any later index call bring the document back. `call_id` and
+    `pos` name the write that stands, and are null for a document that no call has replaced.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index(listings.mapping)
     calls.apply_calls(store, ALIAS, listings.table("sync_calls"), listings.source())
@@ -55,7 +76,11 @@ def apply_sync_calls(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 
 
 def merge_versioned_upserts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The index after the writes of the change log, of which the highest version wins."""
+    """The index after the writes of the change log, of which the highest version wins.
+
+    Deletes are ignored. On a tie the stored document stands, or else the earliest write; `seq` is null
+    for the former. The writes that lost are listed in the index's table `stale_writes`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index()
     changes.merge_upserts(store, ALIAS, listings.table("change_log"))
@@ -63,7 +88,11 @@ def merge_versioned_upserts(spark: SparkSession, sf_dir: str, out_dir: str | Non
 
 
 def apply_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The index after the whole change log."""
+    """The index after the whole change log.
+
+    `seq` names the write that stands, and is null where the stored document does. Rows without an id,
+    with an unknown operation or with a part missing go to the index's table `unusable_changes`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     store = listings.publish_live_index()
     changes.apply_change_log(store, ALIAS, listings.table("change_log"))
@@ -71,21 +100,35 @@ def apply_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 
 
 def change_outcome_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What the index did with each change, and which version it held before."""
+    """What the index did with each change, and which version it held before.
+
+    It explains to a writer why a change did not show. A write is `created`, `updated` or
+    `stale_version`, a delete `deleted` or `not_found`, and an unusable row `null_id`, `unknown_op` or
+    `incomplete`. The report is saved as `change_outcomes`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     outcomes = replay.change_outcomes(listings.table("change_log"), listings.table("index_docs"))
     return listings.save("change_outcomes", outcomes)
 
 
 def document_history(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every version of every document, and the time during which it stood."""
+    """Every version of every document, and the time during which it stood.
+
+    It tells what a search could have shown at any moment. The start is null for a document that was
+    stored before the log, and the end for a version that still stands. The table is saved as
+    `document_history`.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     history = replay.document_history(listings.table("change_log"), listings.table("index_docs"))
     return listings.save("document_history", history)
 
 
 def compact_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the shortest log that has the same effect on any index, with the unusable changes beside it."""
+    """Write the shortest log that has the same effect on any index, with the unusable changes beside it.
+
+    Of each document it keeps the last delete and the best write after it. The table `compacted_log` can
+    be applied in place of the original, at a fraction of the cost.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     log = listings.table("change_log")
     compacted, _ = together(
@@ -97,7 +140,11 @@ def compact_change_log(spark: SparkSession, sf_dir: str, out_dir: str | None = N
 
 
 def export_change_requests(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the bulk requests that bring a search backend up to date with the change log, and read them back."""
+    """Write the bulk requests that bring a search backend up to date with the change log, and read them back.
+
+    A document has a `delete` action, an `index` action or both. Sent with the deletes first, they have
+    the effect of the whole log.
+    """
     listings = Listings(spark, sf_dir, out_dir)
     path = f"{listings.out_dir}/bulk_changes"
     write_bulk_changes(listings.table("change_log"), ALIAS, path)
@@ -107,5 +154,9 @@ def export_change_requests(spark: SparkSession, sf_dir: str, out_dir: str | None
 
 
 def linked_lookup_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of lookup ids that overwrite each other's documents, and so should be re-indexed together."""
+    """Groups of lookup ids that overwrite each other's documents, and so should be re-indexed together.
+
+    Two lookup ids are linked if they share a record id, and a group is all that chains of links
+    connect. It is named by its lowest lookup id.
+    """
     return lookup_groups(Listings(spark, sf_dir).table("source_records"), LISTING.id_field)
