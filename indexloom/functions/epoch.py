@@ -10,6 +10,7 @@ HOUR_MS = 3_600_000
 MIN_EPOCH_MS, MAX_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def now_millis() -> int:
@@ -28,14 +29,20 @@ def epoch_micros(moment: Column) -> Column:
 
 def epoch_millis(moment: Column) -> Column:
     """Whole milliseconds, rounded down."""
-    return floor_div(epoch_micros(moment), 1000)
+    # Division cuts towards zero, which is down as long as the span is not negative.
+    return F.call_function("div", moment - F.expr(_YEAR_ONE), F.expr("INTERVAL '0.001' SECOND")) + MIN_EPOCH_MS
+
+
+def after_epoch(millis: Column) -> Column:
+    """The moment, for milliseconds that a timestamp is known to hold."""
+    return F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH))
 
 
 def from_epoch_millis(millis: Column) -> Column:
     """The moment, or null if a timestamp cannot hold it."""
-    return F.when(millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH)))
+    return F.when(millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS), after_epoch(millis))
 
 
 def interval_start(moment: Column, length_ms: int) -> Column:
     """The start of the interval of `length_ms` that holds the moment."""
-    return from_epoch_millis(floor_div(epoch_micros(moment), length_ms * 1000) * length_ms)
+    return after_epoch(floor_div(epoch_millis(moment), length_ms) * length_ms)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.skew import lookup_join
+from indexloom.sizing import shuffle_partitions
 from indexloom.storage.scratch import materialize
 
 # A label's term frequencies are mixed with those of all documents, which get this share.
@@ -47,8 +48,9 @@ class TextClassifier:
     def predict(self, documents: DataFrame, analysed: Column) -> DataFrame:
         """Add `predicted`: the likeliest label that shares a term with the document, or else the commonest one."""
         # With a broadcast model this is the only shuffle, instead of one with a row per document and label.
-        by_id = documents.select("doc_id", F.array_distinct(analysed).alias("terms")).repartition("doc_id")
-        terms = by_id.select("doc_id", F.explode("terms").alias("term"))
+        # Its partitions are fixed, as adaptive execution would size them without knowing how the rows multiply.
+        by_id = documents.repartition(shuffle_partitions(documents), "doc_id")
+        terms = by_id.select("doc_id", F.explode(F.array_distinct(analysed)).alias("term"))
         best = (
             lookup_join(terms, self.weights, "term", "inner", spread_by="doc_id")
             .groupBy("doc_id", "label")

@@ -1,4 +1,4 @@
-"""Graph work in a logarithmic number of passes. Each pass is written out, so a lost executor costs one pass at most."""
+"""Graph work in few passes, however long the chains. Each is written out, so a lost executor costs one at most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from indexloom.sizing import is_small
 from indexloom.storage.scratch import materialize, materialize_measured
 
 _BROADCAST_HOPS = 5
+_FEW_PATHS_PER_EDGE = 8
 
 
 def hops_per_pass(steps: DataFrame) -> int:
@@ -38,19 +39,21 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """`source`, `target` and least `distance` wherever one or more edges lead from one to the other.
 
     A node reaches itself only through a loop. Each pass extends just the paths of exactly the
-    length known so far, which doubles that length.
+    length known so far. While these are few, as along chains, it appends all known paths and so
+    doubles that length. Where they are many that would give cubic work, so it appends single edges.
     """
-    paths = materialize(edges.select("source", "target", F.lit(1).alias("distance")).distinct())
-    known = 1
-    while True:
+    single_steps = edges.select("source", "target", F.lit(1).alias("distance")).distinct()
+    paths, n_edges = materialize_measured(single_steps, F.count("*"))
+    single_steps, known, n_longest = paths, 1, n_edges
+    while n_longest:
+        appended, reach = (paths, known) if n_longest <= _FEW_PATHS_PER_EDGE * n_edges else (single_steps, 1)
         longest = paths.where(F.col("distance") == known).select("source", F.col("target").alias("via"))
-        onward = paths.select(F.col("source").alias("via"), "target", (F.col("distance") + known).alias("distance"))
+        onward = appended.select(F.col("source").alias("via"), "target", (F.col("distance") + known).alias("distance"))
         extended = lookup_join(longest, onward, "via", "inner", spread_by="source").drop("via")
         shortest = paths.unionByName(extended).groupBy("source", "target").agg(F.min("distance").alias("distance"))
-        known *= 2
+        known += reach
         paths, n_longest = materialize_measured(shortest, F.count_if(F.col("distance") == known))
-        if not n_longest:
-            return paths
+    return paths
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from indexloom.functions.analyzers import analyze
 from indexloom.functions.caching import built_once
 from indexloom.functions.documents import MOMENT_TYPES, millis_to_moment, moment_to_millis, to_document
-from indexloom.functions.epoch import from_epoch_millis
+from indexloom.functions.epoch import after_epoch
 from indexloom.functions.text import tokens
 from indexloom.functions.values import PARSERS
 from indexloom.operators.parsing import with_members
@@ -131,7 +131,7 @@ def _map_value(
     if field is None or field.type == FieldType.LIST:
         return value if held == declared else _from_text(value, declared)
     if field.type == FieldType.DATE and isinstance(held, MOMENT_TYPES):
-        return from_epoch_millis(moment_to_millis(value, held))
+        return after_epoch(moment_to_millis(value, held))
     if isinstance(held, _ALWAYS_FITTING.get(field.type, ())):
         return value.cast(field.type.lower())
     text = (moment_to_millis(value, held) if isinstance(held, MOMENT_TYPES) else value).cast("string")

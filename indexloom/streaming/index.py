@@ -21,7 +21,7 @@ from indexloom.plans.documents import create_index
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore, Kind
 from indexloom.storage.tables import REMOVED
-from indexloom.streaming.journal import record_delivery
+from indexloom.streaming.journal import Delivery, record_delivery
 from indexloom.streaming.runner import StreamOptions, start_into
 
 # Tables that these streams keep with the index.
@@ -73,11 +73,11 @@ def stream_changes(
                 _move_facet_counts(snapshot, count_by, documents_before, written)
 
         def quarantine() -> None:
-            snapshot.write(UNUSABLE_CHANGES, unusable_changes(delivery.new))
+            snapshot.write(UNUSABLE_CHANGES, delivery.only_new(unusable_changes(delivery.batch)))
 
         jobs = [merge_documents, quarantine]
         if count_changes:
-            jobs.append(lambda: _add_change_counts(snapshot, usable_changes(delivery.new)))
+            jobs.append(lambda: _add_change_counts(snapshot, delivery))
         together(store.spark, *jobs)
 
     if count_changes or count_by:
@@ -113,17 +113,18 @@ def stream_calls(
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
         delivery = record_delivery(snapshot, CALL_JOURNAL, batch, "call_id")
-        serve_calls(snapshot, delivery.with_overlap, source(), id_rule, new_calls=delivery.new)
+        new_calls = delivery.only_new(delivery.batch.select("call_id", "call_type", "lookup_id").distinct())
+        serve_calls(snapshot, delivery.with_overlap, source(), id_rule, new_calls=new_calls)
 
     return start_into(store, alias, calls, options, merge)
 
 
-def _add_change_counts(snapshot: Snapshot, changes: DataFrame) -> None:
-    """Add changes that no earlier batch had to the counts of their documents."""
-    once_each = changes.select("doc_id", F.col("seq").alias("last_seq")).distinct()
+def _add_change_counts(snapshot: Snapshot, delivery: Delivery) -> None:
+    """Add the changes that no earlier batch had to the counts of their documents."""
+    new = delivery.only_new(usable_changes(delivery.batch).select("seq", "doc_id").distinct())
     totals = (
-        once_each.withColumns({"n_changes": F.lit(1), "is_new": F.lit(True)})
-        .unionByName(snapshot.read(CHANGE_COUNTS, near=changes), allowMissingColumns=True)
+        new.withColumns({"n_changes": F.lit(1), "last_seq": F.col("seq"), "is_new": F.lit(True)})
+        .unionByName(snapshot.read(CHANGE_COUNTS, near=touched_ids(delivery.batch)), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.sum("n_changes"), F.max("last_seq"), F.max("is_new"))
         .toDF("doc_id", "n_changes", "last_seq", "is_new")

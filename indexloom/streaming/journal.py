@@ -28,7 +28,7 @@ class Delivery:
     """A batch as stored, and how it lies among the earlier ones.
 
     first: the batch's lowest value in the column `order`; None if it is empty.
-    overlap: the rows of earlier batches from there on; None if there cannot be any.
+    overlap: the distinct rows of earlier batches from there on; None if there cannot be any.
     """
 
     batch: DataFrame
@@ -36,12 +36,9 @@ class Delivery:
     first: int | None
     overlap: DataFrame | None = None
 
-    @property
-    def new(self) -> DataFrame:
-        """The rows of the batch that no earlier one had. Repeats within the batch are still there."""
-        if self.overlap is None:
-            return self.batch
-        return self.batch.join(self.overlap.select(self.order).distinct(), self.order, "left_anti")
+    def only_new(self, rows: DataFrame) -> DataFrame:
+        """Of distinct rows that come from the batch, those that no earlier batch had."""
+        return rows if self.overlap is None else rows.join(self.overlap.select(self.order), self.order, "left_anti")
 
     @property
     def with_overlap(self) -> DataFrame:
@@ -68,7 +65,7 @@ def record_delivery(
     snapshot.progress[f"highest:{journal}"] = max(last, highest)
     if first > highest:
         return Delivery(stored, order, first)
-    overlap = earlier.where(F.col(order) >= first)
+    overlap = earlier.where(F.col(order) >= first).distinct()
     if subject is not None:
         # Hashed, a null subject matches too.
         hashed = F.xxhash64(subject).alias("_subject")

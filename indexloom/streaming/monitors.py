@@ -82,14 +82,14 @@ def _write_timeline(delivery: Delivery, history: DataFrame) -> DataFrame:
     rivals = lookup_join(older, records, "record_id", "left_semi", spread_by="seq")
     known = rivals.groupBy("record_id").agg(F.max("version_ms").alias("version_ms"))
     if delivery.overlap is not None:
-        known = known.unionByName(delivery.overlap.distinct(), allowMissingColumns=True)
-    new = delivery.new.withColumn("is_new", F.lit(True))
+        known = known.unionByName(delivery.overlap, allowMissingColumns=True)
+    new = delivery.only_new(delivery.batch).withColumn("is_new", F.lit(True))
     return new.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
 
 
 def _count_refreshes(snapshot: Snapshot, batch: DataFrame) -> None:
     """Count anew the refreshes that a batch has changes for. Only files from its earliest one on are read."""
-    new = snapshot.write(_SEEN_CHANGES, batch)
+    new = snapshot.write(_SEEN_CHANGES, batch.distinct())
     earliest = new.agg(F.min("visible_at").cast("string")).first()[0]
     recent = snapshot.read(_SEEN_CHANGES).where(F.col("visible_at") >= F.lit(earliest).cast("timestamp_ntz"))
     affected = lookup_join(recent, new.select("visible_at").distinct(), "visible_at", "left_semi", spread_by="seq")

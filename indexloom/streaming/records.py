@@ -47,7 +47,8 @@ def validate_payloads(
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
         checked = check_payloads(spread(batch, "seq"), mapping).distinct()
-        tables = _by_verdict(record_delivery(snapshot, CHECK_JOURNAL, checked, "seq").new)
+        delivery = record_delivery(snapshot, CHECK_JOURNAL, checked, "seq")
+        tables = _by_verdict(delivery.only_new(delivery.batch))
         together(store.spark, *[partial(snapshot.write, table, rows) for table, rows in tables.items()])
 
     writes = usable_writes(log).select("seq", "doc_id", "payload")

@@ -29,12 +29,21 @@ def test_lines_end_at_null_unknown_and_repeated_parents(spark):
     assert rows_of(found, "node", "ancestor", "depth") == in_order(expected)
 
 
-def test_shortest_paths_equal_a_breadth_first_search(spark):
+def assert_paths_equal_a_breadth_first_search(spark, edges: list[tuple]) -> None:
+    expected = [(source, *reached) for source in dict(edges) for reached in breadth_first(edges, source).items()]
+    assert rows_of(shortest_paths(table(spark, "source bigint, target bigint", edges))) == in_order(expected)
+
+
+def test_shortest_paths_along_chains_and_loops(spark):
     chance = random.Random(4)
     edges = [(node, node + 1) for node in range(100, 140)] + [(140, 107), (5, 5)]
     edges += [(chance.randrange(30), chance.randrange(30)) for _ in range(45)]
-    expected = [(source, *reached) for source in dict(edges) for reached in breadth_first(edges, source).items()]
-    assert rows_of(shortest_paths(table(spark, "source bigint, target bigint", edges))) == in_order(expected)
+    assert_paths_equal_a_breadth_first_search(spark, edges)
+
+
+def test_shortest_paths_through_a_hub_with_far_more_paths_than_edges(spark):
+    through_hub = [(spoke, 0) for spoke in range(1, 41)] + [(0, spoke) for spoke in range(41, 81)]
+    assert_paths_equal_a_breadth_first_search(spark, through_hub + [(node, node + 1) for node in range(80, 90)])
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark):
