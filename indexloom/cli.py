@@ -38,7 +38,6 @@ Command = Callable[[IndexStore, Namespace], dict | None]
 _ARGUMENTS = {
     "store": {"help": "shared folder that holds the indexes"},
     "alias": {"help": "name under which the index is published"},
-    "index": {"help": "name of a loaded index"},
     "input": {"help": "the files to read"},
     "output": {"help": "a new folder to write"},
     "--source": {"required": True, "help": "Parquet table of source records, or a database table with --jdbc-url"},
@@ -46,7 +45,7 @@ _ARGUMENTS = {
     "--id-rule": {"help": "SQL expression to use instead of the id field"},
     "--mapping": {"required": True, "help": "local JSON file with the mapping"},
     "--readings": {"help": "Parquet table of character readings, for the pinyin analyzers"},
-    "--suffix": {"required": True, "help": "added to the alias to name the new index"},
+    "--suffix": {"required": True, "help": "added to the alias to name the index"},
     "--max-rejects": {"type": int, "help": "fail if more rows than this are rejected"},
     "--unique-ids": {"action": "store_true", "help": "no id repeats in the source"},
     "--buckets": {"type": int, "help": "bucket the documents by id; about one per gigabyte"},
@@ -121,10 +120,16 @@ def _attach(store: IndexStore, options: Namespace) -> None:
     attach_index(store, options.alias + options.suffix, options.input, _mapping(store.spark, options))
 
 
-@_command("publish", "index")
+@_command("publish", "--suffix")
 def _publish(store: IndexStore, options: Namespace) -> dict:
     """Switch the alias to a loaded index."""
-    return asdict(store.publish(options.alias, options.index))
+    return asdict(store.publish(options.alias, options.alias + options.suffix))
+
+
+@_command("discard", "--suffix")
+def _discard(store: IndexStore, options: Namespace) -> None:
+    """Retire an index that was loaded but is not to be published."""
+    store.discard(options.alias + options.suffix)
 
 
 @_command("apply-changes", "input")

@@ -59,16 +59,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the lowest node of its component, for undirected edges of `a` and `b`. Roots have no row.
 
-    Each pass hooks every node to its lowest neighbour, and contracts the trees that this gives into
+    Each pass hooks every node to its lowest neighbour, and collapses the trees that this gives into
     their roots. The nodes at least halve in two passes, and a finished component leaves no edge behind.
     """
     links, n_links = _distinct_links(edges)
     roots = links.limit(0).toDF("node", "root")
     while n_links:
-        contracted = _tree_roots(links.groupBy("a").agg(F.min("b")).toDF("node", "root"))
-        roots = _replace_by_root(roots, "root", contracted, spread_by="node").unionByName(contracted)
-        half_contracted = _replace_by_root(links, "a", contracted, spread_by="b")
-        links, n_links = _distinct_links(_replace_by_root(half_contracted, "b", contracted, spread_by="a"))
+        collapsed = _tree_roots(links.groupBy("a").agg(F.min("b")).toDF("node", "root"))
+        roots = _replace_by_root(roots, "root", collapsed, spread_by="node").unionByName(collapsed)
+        half_collapsed = _replace_by_root(links, "a", collapsed, spread_by="b")
+        links, n_links = _distinct_links(_replace_by_root(half_collapsed, "b", collapsed, spread_by="a"))
         if n_links:
             roots = materialize(roots)
     return roots

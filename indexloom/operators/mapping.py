@@ -64,7 +64,7 @@ def mapped_fields(rows: DataFrame, column: str, mapping: IndexMapping) -> Column
 
 def bad_values(record: Column, held: T.StructType, fields: tuple[Field, ...]) -> dict[str, Column]:
     """For the path of each field that can hold a bad value, whether it does, in declaration order."""
-    return dict(check for field in fields for check in _checks(record[field.name], held[field.name].dataType, field))
+    return dict(fault for field in fields for fault in _faults(record[field.name], held[field.name].dataType, field))
 
 
 def first_bad_field(record: Column, held: T.StructType, fields: tuple[Field, ...]) -> Column:
@@ -168,9 +168,9 @@ def _copies(value: Column, fields: tuple[Field, ...], lists_above: int = 0) -> I
             yield from _copies(member, field.fields, lists_above + (field.type == FieldType.LIST))
 
 
-def _checks(value: Column, held: T.DataType, field: Field) -> Iterator[tuple[str, Column]]:
+def _faults(value: Column, held: T.DataType, field: Field) -> Iterator[tuple[str, Column]]:
     if isinstance(held, T.ArrayType):
-        for path, _ in _checks(F.get(value, 0), held.elementType, field):
+        for path, _ in _faults(F.get(value, 0), held.elementType, field):
             yield path, _any_element_bad(value, held, field, path)
     elif isinstance(held, T.StructType):
         for path, is_bad in bad_values(value, held, field.fields).items():
@@ -180,4 +180,4 @@ def _checks(value: Column, held: T.DataType, field: Field) -> Iterator[tuple[str
 
 
 def _any_element_bad(items: Column, held: T.ArrayType, field: Field, path: str) -> Column:
-    return items.isNotNull() & F.exists(items, lambda item: dict(_checks(item, held.elementType, field))[path])
+    return items.isNotNull() & F.exists(items, lambda item: dict(_faults(item, held.elementType, field))[path])

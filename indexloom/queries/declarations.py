@@ -12,8 +12,8 @@ from indexloom.queries.listings import LISTING, Listings
 def compile_mappings(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flat mapping of every indexed type. Each index's mapping is also written as a line of JSON.
 
-    Inherited fields are included, and embedded types are expanded into dotted paths until one comes
-    round again. Each text field brings the sub-fields of its analyzer.
+    Inherited fields are included, and embedded types are expanded into dotted paths until one
+    repeats. Each text field brings the sub-fields of its analyzer.
     """
     tables = Listings(spark, sf_dir, out_dir)
     types = tables.table("record_types")

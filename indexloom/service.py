@@ -28,10 +28,14 @@ class SyncService:
     source: Callable[[], DataFrame]
     id_rule: Column | None = None
 
-    def rebuild(self, suffix: str, options: LoadOptions | None = None) -> Cutover:
-        """Load the whole source into the index `alias + suffix`, and switch the alias to it."""
-        source = self.source()
-        return rebuild(self.store, source, self.mapping, self.alias, suffix, id_rule=self.id_rule, options=options)
+    def rebuild(self, suffix: str, options: LoadOptions | None = None, **steps) -> Cutover:
+        """Load the whole source into the index `alias + suffix`, and switch the alias to it.
+
+        `steps` are `catch_up`, `before_publish` and `resume`, as in `plans.rebuild.rebuild`.
+        """
+        return rebuild(
+            self.store, self.source(), self.mapping, self.alias, suffix, id_rule=self.id_rule, options=options, **steps
+        )
 
     def index(self, lookup_ids: DataFrame | Sequence, version_ms: int | None = None) -> None:
         """Write the source records behind each `lookup_id`, by default with the present time as their version.

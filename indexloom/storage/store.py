@@ -11,7 +11,7 @@ import json
 import logging
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 _VALID_NAME = re.compile(r"[^\W_][\w.+-]*")
 # Recent pointer files stay, so that a reader who has just listed them can still open one.
 _POINTERS_KEPT = 8
+_RETRIES = 4
 
 
 class Kind(StrEnum):
@@ -123,13 +124,19 @@ class IndexStore:
         replaced = self._pointer(before["target"]) if before["kind"] == Kind.ALIAS else before
         self._advance(before, {"kind": Kind.ALIAS, "target": index})
         logger.info("%s is now an alias of %s", alias, index)
-        if replaced["kind"] != Kind.INDEX or replaced["name"] == index or self._has_alias(replaced["name"]):
-            return Cutover(alias, Kind(before["kind"]), index, retired=None)
-        if replaced["name"] != alias:
-            self._advance(replaced, {"kind": Kind.ABSENT})
-        self._retire(Snapshot.from_dict(self.spark, self.root, replaced).paths())
-        logger.info("retired %s", replaced["name"])
-        return Cutover(alias, Kind(before["kind"]), index, retired=replaced["name"])
+        is_unused = replaced["kind"] == Kind.INDEX and not self._has_alias(replaced["name"])
+        if is_unused:
+            self._retire_index(replaced, free_name=replaced["name"] != alias)
+        return Cutover(alias, Kind(before["kind"]), index, retired=replaced["name"] if is_unused else None)
+
+    def discard(self, index: str) -> None:
+        """Retire an index that no alias names, such as a rebuild that was found wanting."""
+        pointer = self._pointer(index)
+        if pointer["kind"] != Kind.INDEX:
+            raise IndexNotFoundError(f"{index} is not an index")
+        if self._has_alias(index):
+            raise ValueError(f"{index} is published; point its alias elsewhere instead")
+        self._retire_index(pointer, free_name=True)
 
     def leftovers(self) -> list[str]:
         """Data folders that no index uses: replaced or abandoned in other runs, or still being written."""
@@ -187,6 +194,14 @@ class IndexStore:
             raise conflict from error
         self.root.remove_own(_pointer_path(name, generation - _POINTERS_KEPT))
 
+    def _retire_index(self, pointer: dict, *, free_name: bool) -> None:
+        name = pointer["name"]
+        if free_name:
+            # A writer that found the index before its alias moved may still add a snapshot.
+            retry_on_conflict(lambda: self._advance(self._pointer(name), {"kind": Kind.ABSENT}))
+        self._retire(Snapshot.from_dict(self.spark, self.root, pointer).paths())
+        logger.info("retired %s", name)
+
     def _retire(self, paths: set[str]) -> None:
         if paths:
             self._replaced.append(paths)
@@ -198,5 +213,16 @@ class IndexStore:
             self.root.remove_own(path)
 
 
+def retry_on_conflict(write: Callable[[], object]) -> None:
+    """Run a write that is safe to repeat, and again, a few times at most, if another writer got in first."""
+    for _ in range(_RETRIES):
+        try:
+            write()
+            return
+        except ConcurrentWriteError as conflict:
+            logger.warning("%s; trying again", conflict)
+    write()
+
+
 def _pointer_path(name: str, generation: int) -> str:
     return f"names/{name}/{generation:012d}.json"

@@ -14,7 +14,7 @@ from indexloom.spec import REFRESH_INTERVAL_MS
 from indexloom.storage.files import Folder
 from indexloom.storage.scratch import scratch_scope
 from indexloom.storage.snapshot import Snapshot
-from indexloom.storage.store import IndexStore
+from indexloom.storage.store import IndexStore, retry_on_conflict
 
 logger = logging.getLogger(__name__)
 
@@ -50,21 +50,24 @@ def start_into(
     """Let `merge` write each batch into the next snapshot of `name`.
 
     The batch's number is published with what it wrote, so a batch that Spark runs again after a
-    failure is recognised and skipped.
+    failure is recognised and skipped. A batch that meets another writer, or a switch of the
+    alias, is merged anew.
     """
     batches_run = 0
 
+    def merge_once(batch: DataFrame, batch_id: int, mark: str) -> None:
+        if batch_id <= store.resolve(name).progress.get(mark, -1):
+            logger.info("%s already has batch %d", name, batch_id)
+            return
+        with scratch_scope(), store.edit(name) as snapshot:
+            merge(snapshot, batch)
+            snapshot.progress[mark] = batch_id
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal batches_run
         # Batch numbers start anew with each checkpoint folder, whose id is therefore part of the mark.
         query_id = json.loads(Folder(store.spark, options.checkpoint).read_text("metadata"))["id"]
-        mark = f"last_batch:{query_id}"
-        if batch_id > store.resolve(name).progress.get(mark, -1):
-            with scratch_scope(), store.edit(name) as snapshot:
-                merge(snapshot, batch)
-                snapshot.progress[mark] = batch_id
-        else:
-            logger.info("%s already has batch %d", name, batch_id)
+        retry_on_conflict(lambda: merge_once(batch, batch_id, f"last_batch:{query_id}"))
         batches_run += 1
         if batches_run == options.max_batches:
             _stop_from_within(store.spark.streams.get(query_id))

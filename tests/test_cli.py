@@ -49,7 +49,7 @@ def shell(store, tmp_path, capsys) -> Shell:
     """A shell whose index holds `BASELINE`."""
     shell = Shell(store, tmp_path, capsys)
     shell.run("attach", shell.save("baseline", DOCUMENTS_SCHEMA, BASELINE), *shell.mapped, "--suffix", "_0")
-    shell.run("publish", "stock_0")
+    shell.run("publish", "--suffix", "_0")
     assert shell.stock_after("compact") == {"a": 7, "c": 8}
     return shell
 
@@ -67,6 +67,12 @@ def test_rebuilding_from_a_database_with_an_id_rule(spark, shell):
     assert shell.stock_after("rebuild", *source, *shell.mapped, "--suffix", "_1") == {"A": 1, "B": 2}
 
 
+def test_discarding_an_unpublished_index(store, shell, tmp_path):
+    shell.run("attach", tmp_path / "baseline", *shell.mapped, "--suffix", "_1")
+    shell.run("discard", "--suffix", "_1")
+    assert list(store.names()) == ["stock", "stock_0"]
+
+
 def test_changes_and_their_rollback(shell, tmp_path):
     log = shell.save("log", CHANGE_LOG_SCHEMA, LOG)
     assert shell.stock_after("apply-changes", log) == {"a": 3}

@@ -48,6 +48,18 @@ def test_an_index_is_kept_while_any_alias_names_it(spark, store):
     assert (ids_in(store, "backup"), ids_in(store, "live")) == ("a", "")
 
 
+def test_only_an_unpublished_index_can_be_discarded(spark, store):
+    for name in ("v1", "v2"):
+        create_index(store, name, documents(spark, name))
+    store.publish("live", "v1")
+    with pytest.raises(ValueError, match="published"):
+        store.discard("v1")
+    with pytest.raises(IndexNotFoundError):
+        store.discard("live")
+    store.discard("v2")
+    assert (store.kind("v2"), data_folders(store)) == (Kind.ABSENT, ["v1"])
+
+
 def test_names_are_checked(store):
     create_index(store, "taken")
     with pytest.raises(IndexExistsError):

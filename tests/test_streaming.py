@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from indexloom.plans.changes import UNUSABLE_CHANGES
+from indexloom.operators.changes import net_changes
+from indexloom.plans.changes import UNUSABLE_CHANGES, merge_net_changes
 from indexloom.plans.documents import create_index
 from indexloom.queries import hits_sql, streams_sql
 from indexloom.queries.listings import LISTING
@@ -21,7 +22,7 @@ from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA,
 from indexloom.storage.scratch import materialize
 from indexloom.streaming import index, monitors, records
 from indexloom.streaming.journal import prune_journal
-from indexloom.streaming.runner import StreamOptions
+from indexloom.streaming.runner import StreamOptions, start_into
 from tests.awkward import hashed
 from tests.comparing import assert_matches_sql
 from tests.helpers import folder_of, rows_of, table
@@ -132,6 +133,19 @@ def test_a_change_from_before_a_pruned_journal_stops_the_stream(store, feed):
     assert rows_of(store.read("live").where("doc_id = 'a'"), "seq") == [(20,)]
 
 
+def test_a_batch_that_meets_a_switch_of_the_alias_goes_to_the_new_index(store, feed):
+    def merge(snapshot, batch):
+        merge_net_changes(snapshot, net_changes(batch), batch)
+        store.publish("live", "v2")
+
+    for name in ("v1", "v2"):
+        create_index(store, name)
+    store.publish("live", "v1")
+    feed.drop([(1, EPOCH, "index", "a", 1, "{}")])
+    start_into(store, "live", feed.stream(), feed.options(), merge).awaitTermination()
+    assert (rows_of(store.read("v2"), "doc_id"), store.leftovers()) == ([("a",)], [])
+
+
 def test_a_running_stream_publishes_what_arrives(store, feed):
     writes = [change for change in random_log(12, 60) if change[2] != "delete"]
     query = index.stream_upserts(store, "fresh", feed.stream(), feed.options(until_done=False, refresh_interval_ms=100))
