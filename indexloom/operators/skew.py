@@ -41,8 +41,8 @@ def lookup_join(
     """Join rows that may have hot keys to a lookup table. `how` is inner, left, left_semi or left_anti.
 
     A small lookup table is broadcast. Otherwise the rows of each hot key are salted by their
-    `spread_by` column, and only that key's lookup rows are repeated. Where the lookup table is
-    known to have no more rows than `bounded_by`, the size of that table is checked instead.
+    `spread_by` column, or with `*` by all, and only that key's lookup rows are repeated. Where the
+    lookup table is known to have no more rows than `bounded_by`, that table's size is checked instead.
 
     Salts are deterministic, so that a retried task sends its rows the same way. They cannot part
     copies of one row, which have to be dropped first.

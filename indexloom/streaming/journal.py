@@ -37,7 +37,7 @@ class Delivery:
     overlap: DataFrame | None = None
 
     def only_new(self, rows: DataFrame) -> DataFrame:
-        """Of distinct rows that come from the batch, those that no earlier batch had."""
+        """Of distinct rows that come from the batch, those whose `order` no earlier batch had."""
         return rows if self.overlap is None else rows.join(self.overlap.select(self.order), self.order, "left_anti")
 
     @property
@@ -49,7 +49,7 @@ class Delivery:
 def record_delivery(
     snapshot: Snapshot, journal: str, batch: DataFrame, order: str, subject: Column | None = None
 ) -> Delivery:
-    """Add a batch to the table `journal`. `order` is the column that identifies a row and gives its true place.
+    """Add a batch to the table `journal`. `order` is the integer column that gives a row's true place.
 
     If rows affect each other only when they have the same `subject`, the overlap is limited to those of the batch.
     """
@@ -70,7 +70,7 @@ def record_delivery(
         # Hashed, a null subject matches too.
         hashed = F.xxhash64(subject).alias("_subject")
         subjects = stored.select(hashed).distinct()
-        overlap = lookup_join(overlap.select("*", hashed), subjects, "_subject", "left_semi", spread_by=order)
+        overlap = lookup_join(overlap.select("*", hashed), subjects, "_subject", "left_semi", spread_by="*")
     return Delivery(stored, order, first, materialize(overlap.select(stored.columns)))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from indexloom.functions.epoch import HOUR_MS, epoch_millis, interval_start
+from indexloom.functions.epoch import HOUR_MS, after_epoch, epoch_millis, floor_div, interval_start
 from indexloom.operators.changes import is_delete, usable_changes, usable_writes
 from indexloom.operators.ordering import max_before
 from indexloom.operators.skew import lookup_join
@@ -47,8 +47,8 @@ def watch_late_writes(store: IndexStore, name: str, log: DataFrame, options: Str
 def watch_refreshes(store: IndexStore, name: str, log: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Tell in `REFRESHES` how many changes, documents and deletions each refresh makes visible."""
     interval_ms = options.refresh_interval_ms
-    visible_at = F.timestamp_add("MILLISECOND", F.lit(interval_ms), interval_start(F.col("arrived_at"), interval_ms))
-    timing = [is_delete().alias("is_delete"), visible_at.alias("visible_at")]
+    visible_ms = (floor_div(epoch_millis(F.col("arrived_at")), interval_ms) + 1) * interval_ms
+    timing = [is_delete().alias("is_delete"), visible_ms.alias("visible_ms")]
     with store.create_or_edit(name) as snapshot:
         snapshot.declare(REFRESHES, StructType.fromDDL(_REFRESHES_SCHEMA), key="visible_at")
     return start_into(store, name, usable_changes(log).select("seq", "record_id", *timing), options, _count_refreshes)
@@ -88,16 +88,13 @@ def _write_timeline(delivery: Delivery, history: DataFrame) -> DataFrame:
 
 
 def _count_refreshes(snapshot: Snapshot, batch: DataFrame) -> None:
-    """Count anew the refreshes that a batch has changes for. Only files from its earliest one on are read."""
-    new = snapshot.write(_SEEN_CHANGES, batch.distinct())
-    earliest = new.agg(F.min("visible_at").cast("string")).first()[0]
-    recent = snapshot.read(_SEEN_CHANGES).where(F.col("visible_at") >= F.lit(earliest).cast("timestamp_ntz"))
-    affected = lookup_join(recent, new.select("visible_at").distinct(), "visible_at", "left_semi", spread_by="seq")
+    """Count anew the refreshes that a batch has changes for."""
+    delivery = record_delivery(snapshot, _SEEN_CHANGES, batch, "visible_ms", subject=F.col("visible_ms"))
     ends_deleted = F.max("seq") == F.max(F.when(F.col("is_delete"), F.col("seq")))
     refreshes = (
-        affected.groupBy("visible_at", "record_id")
+        delivery.with_overlap.groupBy("visible_ms", "record_id")
         .agg(F.count_distinct("seq").alias("n"), ends_deleted.alias("ends_deleted"))
-        .groupBy("visible_at")
+        .groupBy(after_epoch(F.col("visible_ms")).alias("visible_at"))
         .agg(F.sum("n").alias("n_changes"), F.count("*").alias("n_docs"), F.count_if("ends_deleted").alias("n_deleted"))
     )
     snapshot.write(REFRESHES, refreshes)
