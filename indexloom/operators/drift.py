@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from indexloom.operators.paging import join_by_pos, winning_positions, with_doc_ids
 from indexloom.operators.parsing import with_members
+from indexloom.operators.skew import spread
 from indexloom.spec import IndexMapping
 
 
@@ -22,7 +23,7 @@ def audit_drift(
     records = with_doc_ids(source, mapping, id_rule)
     winners = join_by_pos(records, winning_positions(records, mapping).select("pos"), "left_semi")
     wanted = winners.select("doc_id", "pos", F.struct(*compared).alias("wanted"))
-    parsed = with_members(documents, "source_json", mapping.only(*compared).record)
+    parsed = with_members(spread(documents, "doc_id"), "source_json", mapping.only(*compared).record)
     stored = parsed.select("doc_id", "version_ms", "members")
     differing = [F.when(differs(name), name) for name in compared]
     status = F.when(F.col("members").isNull(), "missing").when(F.col("wanted").isNull(), "orphan").otherwise("changed")

@@ -147,7 +147,7 @@ def _postings(documents: DataFrame, analysed: Column, terms: DataFrame) -> DataF
 
     The rows of `_EVERY_DOCUMENT` have no id, and count the documents of each length.
     """
-    vocabulary = terms.select(F.explode(F.array("term", F.lit(_EVERY_DOCUMENT))).alias("term"))
+    vocabulary = terms.select("term").union(terms.sparkSession.range(1, numPartitions=1).select(F.lit(_EVERY_DOCUMENT)))
     occurrences = (
         evaluate_once(documents, "tokens", analysed)
         .withColumn("length", F.array_size("tokens"))
@@ -155,7 +155,7 @@ def _postings(documents: DataFrame, analysed: Column, terms: DataFrame) -> DataF
         .select("doc_id", "length", F.explode(F.array_append("tokens", _EVERY_DOCUMENT)).alias("term"))
     )
     return (
-        lookup_join(occurrences, vocabulary.distinct(), "term", "left_semi", spread_by="doc_id")
+        lookup_join(occurrences, vocabulary, "term", "left_semi", spread_by="doc_id")
         .groupBy(F.when(F.col("term") != _EVERY_DOCUMENT, F.col("doc_id")).alias("doc_id"), "length", "term")
         .agg(F.count("*").alias("frequency"))
     )

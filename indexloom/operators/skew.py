@@ -20,13 +20,14 @@ _MIN_TASK_BYTES = 192 << 10
 def spread(rows: DataFrame, by: str, *, like: DataFrame | None = None) -> DataFrame:
     """Deal out rows over the cores ahead of costly work per row, if their input would leave most cores idle.
 
-    A large input comes in enough splits of its own, and is not shuffled. Rows that a join has
-    picked by a batch can be sized `like` that batch.
+    An input that is large, or comes in many files, has enough splits of its own and is not shuffled.
+    Rows that come out of a join can be judged `like` its main input.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = largest_input_bytes(rows if like is None else like)
+    judged = rows if like is None else like
+    size, cores = largest_input_bytes(judged), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, by) if tasks > 1 and size <= split_bytes(rows) * cores / 4 else rows
+    is_parallel = size > split_bytes(rows) * cores / 4 or len(judged.inputFiles()) >= tasks
+    return rows if tasks < 2 or is_parallel else rows.repartition(tasks, by)
 
 
 def lookup_join(

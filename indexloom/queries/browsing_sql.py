@@ -2,9 +2,8 @@
 
 from indexloom.queries.listings_sql import DOCUMENTS, READINGS, pinyin_form, tokens, typed
 
-_FEEDS = [(name, name) for name in ("item_name", "title", "summary", "brand")] + [
-    ("all_text", "title"), ("all_text", "summary")
-]
+_FIELDS = ["item_name", "title", "summary", "brand"]
+_FEEDS = [(name, name) for name in _FIELDS] + [("all_text", "title"), ("all_text", "summary")]
 _OCCURRENCES = " UNION ALL ".join(
     f"SELECT doc_id, '{field}' AS field_name, unnest({tokens(text)}) AS token FROM documents" for field, text in _FEEDS
 )

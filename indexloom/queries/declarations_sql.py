@@ -22,8 +22,8 @@ placed(type_id, path, field_id, expanded) AS (
     UNION ALL SELECT p.type_id, path || '.' || member.field_name, member.field_id, expanded || [embedded.type_id]
     FROM placed p JOIN mapped holder USING (field_id)
     JOIN record_types embedded ON embedded.type_id = holder.ref_type_id
-    JOIN mapped member ON member.type_id = embedded.type_id OR holder.field_type = 'LIST'
-        AND member.type_id = embedded.parent_id
+    JOIN mapped member ON member.type_id = embedded.type_id
+        OR (holder.field_type = 'LIST' AND member.type_id = embedded.parent_id)
     WHERE holder.field_type IN ('OBJECT', 'LIST') AND NOT list_contains(expanded, embedded.type_id)
 ),
 leaves AS (
@@ -37,7 +37,7 @@ SELECT type_id, path, field_id, CASE field_type WHEN 'LIST' THEN 'keyword' ELSE
 FROM leaves
 UNION ALL SELECT type_id, path || '.raw', field_id, 'keyword', NULL, NULL FROM leaves WHERE field_type = 'TEXT'
 UNION ALL SELECT type_id, path || '.text', field_id, 'text',
-CASE analyzer WHEN 'PINYIN' THEN 'standard' ELSE lower(analyzer) END, NULL
+                 CASE analyzer WHEN 'PINYIN' THEN 'standard' ELSE lower(analyzer) END, NULL
 FROM leaves WHERE field_type = 'TEXT' AND analyzer <> 'DEFAULT'
 UNION ALL SELECT type_id, path || '.' || name, field_id, 'text', name, NULL
 FROM (SELECT *, unnest(['pinyin', 'pinyin_raw', 'raw_lower']) AS name FROM leaves)
@@ -98,8 +98,8 @@ WITH {CHANGES}, undeclared AS (
 ),
 kinds AS (
     SELECT seq, undeclared.key, CASE arg_min(node.type, node.id)
-        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'float' WHEN 'VARCHAR' THEN 'text' WHEN 'OBJECT' THEN 'object'
-            ELSE 'long' END AS kind
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'float' WHEN 'VARCHAR' THEN 'text'
+        WHEN 'OBJECT' THEN 'object' ELSE 'long' END AS kind
     FROM undeclared, json_tree(undeclared.value) node WHERE node.type NOT IN ('NULL', 'ARRAY') GROUP BY ALL
 )
 SELECT key AS field_name, inferred_type, min(seq) AS first_seq, count(*) AS n_values,

@@ -49,8 +49,9 @@ FROM judged WHERE NOT is_malformed AND failing_field IS NULL"""
 FAILING_HITS = f"""
 WITH {JUDGED_HITS}
 SELECT response_id, hit_no, doc_id,
-       CASE WHEN is_malformed THEN 'malformed' WHEN highlight[failing_field][1] IS NULL THEN 'no_fragment'
-           ELSE 'not_text' END AS reason,
+       CASE WHEN is_malformed THEN 'malformed'
+            WHEN highlight[failing_field][1] IS NULL THEN 'no_fragment'
+            ELSE 'not_text' END AS reason,
        CASE WHEN NOT is_malformed THEN failing_field END AS field_name,
        CASE WHEN is_malformed THEN n_hits ELSE 0 END::INTEGER AS n_lost_strict
 FROM judged WHERE is_malformed OR failing_field IS NOT NULL"""

@@ -75,13 +75,8 @@ def is_malformed(body: str) -> str:
     misshapen = [
         f"coalesce(json_type({body}, '{path}'), 'NULL') NOT IN ('NULL', '{shape}')" for path, shape in shapes.items()
     ]
-    return (
-        "("
-        + " OR ".join(
-            [f"{body} IS NULL", misfits("$.sort_no", "INTEGER"), misfits("$.updated_at", "BIGINT"), *misshapen]
-        )
-        + ")"
-    )
+    faults = [f"{body} IS NULL", misfits("$.sort_no", "INTEGER"), misfits("$.updated_at", "BIGINT"), *misshapen]
+    return f"({' OR '.join(faults)})"
 
 
 def members(body: str) -> str:

@@ -38,13 +38,15 @@ WITH {DOCUMENTS}
 SELECT doc_id, version_ms, TRY_CAST(sort_no AS INTEGER) AS sort_no,
        {spaced(transliterated(tokens("title")))} AS title_pinyin
 FROM documents, {READINGS}
-WHERE body IS NOT NULL AND (sort_no IS NULL OR regexp_full_match(sort_no, '[+-]?[0-9]+')
-        AND TRY_CAST(sort_no AS INTEGER) IS NOT NULL)"""
+WHERE body IS NOT NULL
+  AND (sort_no IS NULL OR regexp_full_match(sort_no, '[+-]?[0-9]+') AND TRY_CAST(sort_no AS INTEGER) IS NOT NULL)"""
 
 UNDONE_BY_ROLLBACK = f"""
 WITH {CHANGES}, first_week AS (FROM changes WHERE arrived_at < TIMESTAMP '2024-03-08 00:00:00')
-SELECT doc_id, CASE WHEN past.version_ms IS NULL THEN 'removed' WHEN now.version_ms IS NULL THEN 'revived'
-    ELSE 'reverted' END AS effect,
+SELECT doc_id,
+       CASE WHEN past.version_ms IS NULL THEN 'removed'
+            WHEN now.version_ms IS NULL THEN 'revived'
+            ELSE 'reverted' END AS effect,
        now.version_ms AS current_version, past.version_ms AS restored_version
 FROM {index_after("changes")} now FULL JOIN {index_after("first_week")} past USING (doc_id)
 WHERE now.version_ms IS DISTINCT FROM past.version_ms OR now.source_json IS DISTINCT FROM past.source_json"""

@@ -8,8 +8,10 @@ KEYWORDS = "SELECT pos, category, CAST(sort_no AS VARCHAR) AS sort_no, note, upd
 
 DEFAULT_TEXTS = f"""
 SELECT pos, field_name, raw, {spaced(tokens("raw"))} AS tokens, len({tokens("raw")})::INTEGER AS n_tokens
-FROM (SELECT pos, 'title' AS field_name, title AS raw FROM source_records UNION ALL SELECT pos, 'summary', summary
-    FROM source_records)
+FROM (
+    SELECT pos, 'title' AS field_name, title AS raw FROM source_records
+    UNION ALL SELECT pos, 'summary', summary FROM source_records
+)
 WHERE raw IS NOT NULL"""
 
 CATCH_ALL_TEXTS = f"""
@@ -50,8 +52,9 @@ FROM (SELECT pos, unnest(tags) AS tag, generate_subscripts(tags, 1) AS place FRO
 WHERE tag IS NOT NULL GROUP BY ALL"""
 
 VARIANT_VALUES = """
-WITH elements AS (SELECT pos, unnest(variants) AS element, generate_subscripts(variants, 1) AS place
-    FROM source_records)
+WITH elements AS (
+    SELECT pos, unnest(variants) AS element, generate_subscripts(variants, 1) AS place FROM source_records
+)
 SELECT pos, path, row_number() OVER (PARTITION BY pos, path ORDER BY place)::INTEGER AS value_no, value_text FROM (
     SELECT pos, place, 'variants.color' AS path, element.color AS value_text FROM elements
     UNION ALL SELECT pos, place, 'variants.qty', element.qty::VARCHAR FROM elements

@@ -24,8 +24,8 @@ scores AS (
     SELECT search_id, doc_id, sum(
         ln(1 + (n_docs - n + 0.5) / (n + 0.5)) * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))
     ) AS score
-    FROM (SELECT DISTINCT search_id, unnest(terms) AS term FROM queries
-        WHERE search_type = 'text') JOIN postings USING (term), corpus
+    FROM (SELECT DISTINCT search_id, unnest(terms) AS term FROM queries WHERE search_type = 'text')
+    JOIN postings USING (term), corpus
     GROUP BY ALL
 )
 SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, doc_id)::INTEGER AS place FROM scores
@@ -63,10 +63,14 @@ GROUP BY search_id, doc_id, item_name, terms HAVING count(DISTINCT asked.token)
 
 SUGGESTIONS = f"""
 WITH {DOCUMENTS},
-names AS (SELECT *, {pinyin_form("item_name")} AS form
-    FROM (SELECT item_name, count(*) AS n_docs FROM documents GROUP BY ALL), {READINGS}),
-typed AS (SELECT search_id, {pinyin_form("query_text")} AS prefix FROM saved_searches, {READINGS}
-    WHERE search_type = 'prefix' AND query_text <> '')
+names AS (
+    SELECT *, {pinyin_form("item_name")} AS form
+    FROM (SELECT item_name, count(*) AS n_docs FROM documents GROUP BY ALL), {READINGS}
+),
+typed AS (
+    SELECT search_id, {pinyin_form("query_text")} AS prefix FROM saved_searches, {READINGS}
+    WHERE search_type = 'prefix' AND query_text <> ''
+)
 SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY n_docs DESC, item_name)::INTEGER AS place,
        item_name, n_docs
 FROM typed JOIN names ON starts_with(form, prefix) QUALIFY place <= 10"""

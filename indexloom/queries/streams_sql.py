@@ -22,8 +22,9 @@ GROUP BY ALL"""
 LATE_WRITES_PER_HOUR = f"""
 WITH {CHANGES}, judged AS (
     SELECT date_trunc('hour', arrived_at) AS hour_start, {millis("arrived_at")} - version_ms > 1000 AS is_late,
-           EXISTS (SELECT 1 FROM writes e
-               WHERE e.record_id = w.record_id AND e.seq < w.seq AND e.version_ms >= w.version_ms) AS is_overtaken
+           EXISTS (
+               SELECT 1 FROM writes e WHERE e.record_id = w.record_id AND e.seq < w.seq AND e.version_ms >= w.version_ms
+           ) AS is_overtaken
     FROM writes w
 )
 SELECT hour_start, count(*) AS n_changes, count(*) FILTER (is_late) AS n_late,
@@ -43,12 +44,15 @@ FROM (
 _SHOWN = ["listed", "active", "stock", "price"]
 
 PAYLOAD_VERDICTS = f"""
-WITH {CHANGES}, parsed AS (SELECT seq, doc_id, body, {members("body")}
-    FROM (SELECT *, {json_object("payload")} AS body FROM writes))
+WITH {CHANGES},
+parsed AS (SELECT seq, doc_id, body, {members("body")} FROM (SELECT *, {json_object("payload")} AS body FROM writes)),
+judged AS (
+    SELECT *, CASE WHEN {is_malformed("body")} THEN 'malformed' ELSE coalesce({FIRST_BAD_VALUE}, 'ok') END AS status
+    FROM parsed
+)
 SELECT seq, doc_id, status,
        {", ".join(f"CASE WHEN status = 'ok' THEN {typed(name)} END AS {name}" for name in _SHOWN)}
-FROM (SELECT *, CASE WHEN {is_malformed("body")} THEN 'malformed' ELSE coalesce({FIRST_BAD_VALUE}, 'ok') END AS status
-    FROM parsed)"""
+FROM judged"""
 
 STREAMED_RECORDS = f"""
 WITH {JUDGED_HITS}

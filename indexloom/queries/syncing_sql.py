@@ -38,8 +38,9 @@ _REPLAY = f"""
     outcomes AS (
         SELECT n.seq, s.version AS version_before, CASE
             WHEN n.op = 'delete' THEN CASE WHEN s.version IS NULL THEN 'not_found' ELSE 'deleted' END
-            WHEN s.version IS NULL THEN 'created' WHEN n.version_ms > s.version THEN 'updated' ELSE 'stale_version' END
-                AS outcome
+            WHEN s.version IS NULL THEN 'created'
+            WHEN n.version_ms > s.version THEN 'updated'
+            ELSE 'stale_version' END AS outcome
         FROM states s JOIN numbered n ON n.doc_id = s.doc_id AND n.step = s.step + 1
     )"""
 
@@ -77,8 +78,10 @@ INDEX_AFTER_CHANGES = f"WITH {CHANGES} SELECT * FROM {index_after('changes')}"
 CHANGE_OUTCOMES = f"""
 WITH RECURSIVE {_REPLAY}
 SELECT seq, {doc_id("record_id")} AS doc_id, version_before,
-       coalesce(outcome, CASE WHEN record_id IS NULL THEN 'null_id' WHEN op = 'index' THEN 'incomplete'
-               ELSE 'unknown_op' END) AS outcome
+       CASE WHEN outcome IS NOT NULL THEN outcome
+            WHEN record_id IS NULL THEN 'null_id'
+            WHEN op = 'index' THEN 'incomplete'
+            ELSE 'unknown_op' END AS outcome
 FROM (SELECT DISTINCT * FROM change_log) LEFT JOIN outcomes USING (seq)"""
 
 DOCUMENT_HISTORY = f"""
@@ -103,8 +106,9 @@ SELECT doc_id, op AS action, version_ms, translate(payload, chr(10) || chr(13),
 FROM ({COMPACTED_LOG})"""
 
 LOOKUP_GROUPS = """
-WITH RECURSIVE pairs AS (SELECT DISTINCT lookup_id, record_id FROM source_records
-    WHERE lookup_id IS NOT NULL AND record_id IS NOT NULL),
+WITH RECURSIVE pairs AS (
+    SELECT DISTINCT lookup_id, record_id FROM source_records WHERE lookup_id IS NOT NULL AND record_id IS NOT NULL
+),
 links AS MATERIALIZED (SELECT DISTINCT a.lookup_id AS a, b.lookup_id AS b FROM pairs a JOIN pairs b USING (record_id)),
 reached(lookup_id, origin) AS (
     SELECT a, a FROM links GROUP BY a HAVING a = min(b)

@@ -80,9 +80,8 @@ def after_changes(stored: list[tuple], *logs: list[tuple]) -> list[tuple]:
 def after_calls(stored: list[tuple], calls: list[tuple], source: list[tuple]) -> list[tuple]:
     """`doc_id`, `version_ms`, `call_id` and `pos` after some calls."""
     index = {doc_id: (version, None, None) for doc_id, version, _ in stored}
-    for call_id, (called_at, kind, lookup_id, record_id, record_ids) in sorted(
-        {call[0]: call[1:] for call in calls}.items()
-    ):
+    once_each = {call[0]: call[1:] for call in calls}
+    for call_id, (called_at, kind, lookup_id, record_id, record_ids) in sorted(once_each.items()):
         for pos, owner, written_id, stock in source:
             if kind == "index" and owner == lookup_id and written_id is not None and stock != "bad":
                 _apply(index, "index", written_id, ((called_at - EPOCH) // timedelta(milliseconds=1), call_id, pos))

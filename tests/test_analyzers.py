@@ -16,10 +16,11 @@ from tests.helpers import evaluate
 READINGS = Readings({"中": ["zhong"], "行": ["xing", "hang"], "𠀀": ['q"\\']})
 LETTERS = "abZİΣΑß1３½_ .'’-\n中〇々𠀀𱍐あカ📦\N{COMBINING ACUTE ACCENT}"
 WORD_BREAK_SAMPLES = "ab1٣_ .,:;'’\"-\nאב中あカー한📦👩🇩🇪🏽\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH JOINER}\N{SOFT HYPHEN}"
-_WORD_BREAKS = [
-    *("ALetter", "Hebrew_Letter", "Numeric", "Katakana", "ExtendNumLet", "MidLetter", "MidNum", "MidNumLet"),
-    *("Single_Quote", "Double_Quote", "Extend", "Format", "ZWJ", "Regional_Indicator"),
-]
+_WORD_BREAKS = """
+    ALetter Hebrew_Letter Numeric Katakana ExtendNumLet MidLetter MidNum MidNumLet
+    Single_Quote Double_Quote Extend Format ZWJ Regional_Indicator
+""".split()
+_JOINED_PICTOGRAPHS = regex.compile(r"\p{Extended_Pictographic}.*\N{ZERO WIDTH JOINER}\p{Extended_Pictographic}")
 _WORD_BREAK = regex.compile("|".join(rf"(?P<{name}>\p{{Word_Break={name}}})" for name in _WORD_BREAKS) + "|(?P<Other>)")
 
 
@@ -64,11 +65,7 @@ def annex_tokens(text: str) -> list[str]:
             or bridges(left, right, far_right)
             or (left, right) == ("Hebrew_Letter", "Single_Quote")
             or (left == right == "Regional_Indicator" and segments[-1] == previous)
-            or bool(
-                regex.fullmatch(
-                    r"\p{Extended_Pictographic}.*\N{ZERO WIDTH JOINER}\p{Extended_Pictographic}", previous + unit[0]
-                )
-            )
+            or _JOINED_PICTOGRAPHS.fullmatch(previous + unit[0])
         )
         segments[-1:] = [segments[-1] + unit] if joins else [segments[-1], unit]
     is_token = regex.compile(r"[\p{L}\p{Nd}\p{Extended_Pictographic}]|\p{Regional_Indicator}.*\p{Regional_Indicator}")
@@ -133,8 +130,7 @@ def test_passages_lose_and_split_no_token(spark):
 def test_transliteration(spark):
     texts = ["中X 𠀀缺行", "", None]
     assert evaluate(spark, lambda text: pinyin_form(text, READINGS), texts) == ['zhongx q"\\缺xing', "", None]
-    assert evaluate(spark, lambda text: pinyin_tokens(tokens(text), READINGS), texts) == [
-        ["zhong", "x", 'q"\\', "缺", "xing"], [], None
-    ]
+    transliterated = evaluate(spark, lambda text: pinyin_tokens(tokens(text), READINGS), texts)
+    assert transliterated == [["zhong", "x", 'q"\\', "缺", "xing"], [], None]
     assert evaluate(spark, lambda text: sounds(text, READINGS), ["行", "行行"]) == [["xing", "hang"], ["行行"]]
     assert evaluate(spark, lambda text: pinyin_form(text, Readings({})), ["中"]) == ["中"]

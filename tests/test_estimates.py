@@ -59,10 +59,8 @@ def test_bounds_hold_where_the_sketches_overflow(spark):
     number = F.col("id")
     value = F.when(number % 1000 < 5, "hot").when(number % 1000 < 9, "warm").otherwise(number.cast("string"))
     values = spark.range(1_000_000).select(value.alias("value"))
-    assert rows_of(frequent_values(values, "value", profiles.HOT_SHARE)) == [
-        ("hot", pytest.approx(5000, abs=1000), 1_000_000)
-    ]
+    frequent = rows_of(frequent_values(values, "value", profiles.HOT_SHARE))
+    assert frequent == [("hot", pytest.approx(5000, abs=1000), 1_000_000)]
     fields = {"full": F.array("value"), "void": F.array(F.lit(None).cast("string"))}
-    assert rows_of(estimate_cardinalities(values, fields)) == [
-        ("full", 1_000_000, pytest.approx(991_002, rel=0.05)), ("void", 0, 0)
-    ]
+    cardinalities = rows_of(estimate_cardinalities(values, fields))
+    assert cardinalities == [("full", 1_000_000, pytest.approx(991_002, rel=0.05)), ("void", 0, 0)]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from indexloom.operators.changes import edits, net_changes
 from indexloom.operators.ordering import SLICE, Slices, max_before, number_rows, number_rows_within, top_per_group
-from indexloom.operators.skew import lookup_join
+from indexloom.operators.skew import lookup_join, spread
 from indexloom.queries.listings import Listings
-from indexloom.storage.scratch import materialize
-from tests.helpers import in_order, physical_plan, rows_of, table
+from indexloom.storage.scratch import materialize, write_table
+from tests.helpers import in_order, physical_plan, rows_of, settings, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -43,6 +43,19 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
     assert "Broadcast" not in physical_plan(joined)
 
 
+def test_only_an_input_that_would_leave_cores_idle_is_spread(spark, tmp_path):
+    def is_spread(name, n_rows, n_files):
+        rows = write_table(spark.range(n_rows, numPartitions=n_files), str(tmp_path / name))
+        return "Exchange" in physical_plan(spread(rows, "id"))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert is_spread("one_file", 500_000, 1) == (cores > 1)
+    assert not is_spread("tiny", 10, 1)
+    assert not is_spread("many_files", 500_000, cores)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16kb"}):
+        assert not is_spread("many_splits", 500_000, 1)
+
+
 def test_slices_cut_through_hot_keys(skewed):
     sizes = Slices.of(skewed, "key", ["number"]).rows.groupBy(SLICE, "key").count()
     assert max(row["count"] for row in sizes.collect()) < len(ROWS) / 5

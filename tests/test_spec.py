@@ -30,6 +30,11 @@ def test_contradictions_are_refused(declare, complaint):
         declare()
 
 
+def test_names_and_lists_may_stand_for_enums_and_tuples():
+    loose = IndexMapping(PERSON, [Field("name", "TEXT", "RAW_LOWER")])
+    assert {loose} == {IndexMapping(PERSON, (Field("name", FieldType.TEXT, Analyzer.RAW_LOWER),))}
+
+
 def test_only_default_text_is_copied():
     assert LISTING.copied_to("all_text") == ["title", "summary"]
 

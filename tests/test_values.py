@@ -3,7 +3,7 @@ from hashlib import md5
 
 import pytest
 
-from indexloom.functions.epoch import HOUR_MS, epoch_millis, floor_div, interval_start
+from indexloom.functions.epoch import HOUR_MS, MAX_EPOCH_MS, MIN_EPOCH_MS, epoch_millis, floor_div, interval_start
 from indexloom.functions.ids import doc_id
 from indexloom.functions.values import date_form, parse_boolean, parse_date, parse_double, parse_float, parse_integer
 from tests.helpers import evaluate
@@ -50,10 +50,15 @@ def test_an_id_is_hashed_by_its_bytes_not_its_characters(spark):
 
 def test_division_and_epochs_go_down_also_below_zero(spark):
     numbers = [-501, -500, -1, 0, 499, 2**63 - 1, -(2**63)]
-    assert evaluate(spark, lambda text: floor_div(text.cast("long"), 500), map(str, numbers)) == [
-        n // 500 for n in numbers
-    ]
+    quotients = evaluate(spark, lambda text: floor_div(text.cast("long"), 500), map(str, numbers))
+    assert quotients == [number // 500 for number in numbers]
     moments = ["1969-12-31 23:59:59.9995", "2024-03-10 02:30:00.0019"]
     assert evaluate(spark, lambda text: epoch_millis(text.cast("timestamp_ntz")), moments) == [-1, 1_710_037_800_001]
     hours = evaluate(spark, lambda text: interval_start(text.cast("timestamp_ntz"), HOUR_MS), moments)
     assert hours == [datetime(1969, 12, 31, 23), datetime(2024, 3, 10, 2)]
+
+
+def test_epochs_reach_from_the_first_year_to_the_last(spark):
+    moments = ["0001-01-01 00:00:00.000999", "9999-12-31 23:59:59.999999"]
+    millis = evaluate(spark, lambda text: epoch_millis(text.cast("timestamp_ntz")), moments)
+    assert millis == [MIN_EPOCH_MS, MAX_EPOCH_MS]
