@@ -19,16 +19,16 @@ from indexloom.plans.changes import apply_change_log
 from indexloom.plans.daily import load_daily_files
 from indexloom.plans.documents import attach_index, compact_index
 from indexloom.plans.maintenance import reindex, restore_dump, roll_back, sync_with_source
-from indexloom.plans.rebuild import LoadOptions, rebuild
+from indexloom.plans.rebuild import LoadOptions, TooManyRejectsError, rebuild
 from indexloom.readings import Readings
 from indexloom.session import create_session
 from indexloom.sources.bulk import write_bulk_changes, write_bulk_files
 from indexloom.sources.database import read_database
 from indexloom.sources.dumps import write_dump
 from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA, read_stream
-from indexloom.spec import REFRESH_INTERVAL_MS, IndexMapping
+from indexloom.spec import REFRESH_INTERVAL_MS, IndexMapping, MappingError
 from indexloom.storage.scratch import write_table
-from indexloom.storage.store import IndexStore
+from indexloom.storage.store import ConcurrentWriteError, IndexExistsError, IndexNotFoundError, IndexStore
 from indexloom.streaming.index import stream_calls, stream_changes
 from indexloom.streaming.runner import StreamOptions
 
@@ -64,6 +64,8 @@ _ARGUMENTS = {
 _SOURCE = ("--source", "--jdbc-url", "--id-rule")
 _NEW_INDEX = ("--mapping", "--readings", "--suffix")
 _STREAM = ("input", "--checkpoint", "--until-done", "--refresh-ms")
+# Errors whose message says all there is to say, so that a traceback would only hide it.
+_REFUSALS = (ConcurrentWriteError, IndexExistsError, IndexNotFoundError, MappingError, TooManyRejectsError)
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
@@ -72,7 +74,10 @@ def main(arguments: list[str] | None = None, spark: SparkSession | None = None)
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("indexloom").setLevel(logging.INFO)
-    summary = options.run(IndexStore(spark or create_session(), options.store), options)
+    try:
+        summary = options.run(IndexStore(spark or create_session(), options.store), options)
+    except _REFUSALS as refusal:
+        raise SystemExit(f"indexloom: {refusal}") from refusal
     if summary is not None:
         print(json.dumps(summary))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.skew import lookup_join
-from indexloom.sizing import shuffle_partitions
+from indexloom.sizing import estimated_bytes, shuffle_partitions
 from indexloom.storage.scratch import materialize
 
 # A label's term frequencies are mixed with those of all documents, which get this share.
@@ -17,6 +17,8 @@ _DAMPING_TERMS = 200
 _WEIGHT_UNIT = 1e-6
 # No token is empty, so this term can stand for "any document" when the examples are counted.
 _EVERY_DOCUMENT = ""
+# Compressed documents that are worth a task when each of their terms meets every label.
+_BYTES_PER_TASK = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,8 @@ class TextClassifier:
         """Add `predicted`: the likeliest label that shares a term with the document, or else the commonest one."""
         # With a broadcast model this is the only shuffle, instead of one with a row per document and label.
         # Its partitions are fixed, as adaptive execution would size them without knowing how the rows multiply.
-        by_id = documents.repartition(shuffle_partitions(documents), "doc_id")
+        partitions = min(shuffle_partitions(documents), estimated_bytes(documents) // _BYTES_PER_TASK + 1)
+        by_id = documents.repartition(partitions, "doc_id")
         terms = by_id.select("doc_id", F.explode(F.array_distinct(analysed)).alias("term"))
         best = (
             lookup_join(terms, self.weights, "term", "inner", spread_by="doc_id")

@@ -21,7 +21,8 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     expected = connect(data_dir).sql(statement)
     types = {name: _DUCKDB_TYPES.get(kind, kind.upper()) for name, kind in result.dtypes}
-    assert types == dict(zip(expected.columns, map(str, expected.types), strict=True))
+    expected_types = dict(zip(expected.columns, map(str, expected.types), strict=True))
+    assert types == expected_types, f"found columns {types}, expected {expected_types}"
     # Fractions come last, so that rows pair up by their exact columns.
     columns = sorted(types, key=lambda name: (types[name] in ("FLOAT", "DOUBLE"), name))
     expected_rows = expected.select(*[f'"{name}"' for name in columns]).fetchall()

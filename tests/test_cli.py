@@ -67,6 +67,12 @@ def test_rebuilding_from_a_database_with_an_id_rule(spark, shell):
     assert shell.stock_after("rebuild", *source, *shell.mapped, "--suffix", "_1") == {"A": 1, "B": 2}
 
 
+def test_a_refusal_ends_the_command_with_its_reason(shell):
+    source = shell.save("source", SOURCE_SCHEMA, SOURCE)
+    with pytest.raises(SystemExit, match="indexloom: stock_0 already exists"):
+        shell.run("rebuild", "--source", source, *shell.mapped, "--suffix", "_0")
+
+
 def test_discarding_an_unpublished_index(store, shell, tmp_path):
     shell.run("attach", tmp_path / "baseline", *shell.mapped, "--suffix", "_1")
     shell.run("discard", "--suffix", "_1")
