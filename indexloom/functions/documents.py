@@ -53,21 +53,14 @@ def lenient_members(text: Column, schema: T.StructType) -> Column:
     A list or object of the wrong shape is null, and does not affect its neighbours. Only the rare
     document that has one is taken apart level by level; all others are parsed in one go.
     """
-    in_one_go = parse_object(text, _with_leaves(schema, lambda _: T.StringType()))
-    if not any(_is_container(member.dataType) for member in schema):
-        return in_one_go
-    return F.coalesce(in_one_go, _level_by_level(text, schema))
 
+    def exact(parsed: Column) -> Column:
+        return _object(parsed, {member.name: _as_written(parsed[member.name], text, member) for member in schema})
 
-def as_written(value: Column, text: Column, member: T.StructField) -> Column:
-    """Undo, for one of the `lenient_members` of `text`, the parser's rewriting of numbers such as 9.50 to 9.5."""
-    if _is_container(member.dataType):
-        return value
-    written = F.regexp_extract(text, _key_pattern(member) + r"(-?\d++[.eE][\d.eE+-]++)", 1)
-    may_be_number = (value < ":") & value.contains(".") & ~text.contains(f'"{member.name}":"')
-    confirmed = F.when(written.try_cast("double") == value.try_cast("double"), written)
-    # The search stays out of the condition, from which Spark would hoist it and run it on every row.
-    return F.when(may_be_number, F.coalesce(confirmed, value)).otherwise(value)
+    members = parse_object(text, _with_leaves(schema, lambda _: T.StringType()))
+    if any(_is_container(member.dataType) for member in schema):
+        members = F.coalesce(members, _level_by_level(text, schema))
+    return _let(members, exact)
 
 
 def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
@@ -112,6 +105,16 @@ def _is_container(shape: T.DataType) -> bool:
     return isinstance(shape, T.StructType | T.ArrayType)
 
 
+def _as_written(value: Column, text: Column, member: T.StructField) -> Column:
+    """Undo, for one member of `text`, the parser's rewriting of numbers such as 9.50 to 9.5."""
+    if _is_container(member.dataType):
+        return value
+    written = F.regexp_extract(text, _key_pattern(member) + r"(-?\d++[.eE][\d.eE+-]++)", 1)
+    # Digits and the minus sign sort before the colon.
+    may_be_number = (value < ":") & value.contains(".") & ~text.contains(f'"{member.name}":"')
+    return F.when(may_be_number & (written.try_cast("double") == value.try_cast("double")), written).otherwise(value)
+
+
 def _level_by_level(text: Column, shape: T.DataType) -> Column:
     """Read a list or object as texts, and those again as far as they are declared as lists or objects."""
     if isinstance(shape, T.ArrayType):

@@ -26,7 +26,7 @@ def audit_drift(
     parsed = with_members(spread(documents, "doc_id"), "source_json", mapping.only(*compared).record)
     stored = parsed.select("doc_id", "version_ms", "members")
     differing = [F.when(differs(name), name) for name in compared]
-    status = F.when(F.col("members").isNull(), "missing").when(F.col("wanted").isNull(), "orphan").otherwise("changed")
+    status = F.when(F.col("version_ms").isNull(), "missing").when(F.col("pos").isNull(), "orphan").otherwise("changed")
     changed_fields = F.when(status == "changed", F.concat_ws(",", *differing))
     return (
         wanted.join(stored, "doc_id", "full")

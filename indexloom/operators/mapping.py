@@ -54,7 +54,7 @@ def document_columns(mapping: IndexMapping) -> list[Column]:
 def map_documents(documents: DataFrame, mapping: IndexMapping) -> DataFrame:
     """Derive `fields` from `source_json`. What cannot be read or converted is null."""
     parsed = with_members(documents, "source_json", mapping.record)
-    return parsed.withColumn("fields", mapped_fields(parsed, "members", mapping)).drop("members", "is_object")
+    return parsed.withColumn("fields", mapped_fields(parsed, "members", mapping)).drop("members")
 
 
 def mapped_fields(rows: DataFrame, column: str, mapping: IndexMapping) -> Column:

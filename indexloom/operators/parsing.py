@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexloom.functions.caching import built_once
-from indexloom.functions.documents import as_written, from_document, lenient_members
+from indexloom.functions.documents import from_document, lenient_members
 
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -25,11 +25,9 @@ def with_record(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
 def with_members(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add `members`, a struct with each field of the JSON in `column` as text, or as a list or object of texts.
 
-    A field is read even if others are malformed. All are null if the text is no JSON object, which
-    `is_object` tells.
+    A field is read even if others are malformed. The struct is null if the text is no JSON object.
     """
-    parsed = evaluate_once(rows, "members", _parsed_members(column, schema))
-    return parsed.withColumns({"is_object": F.col("members").isNotNull(), "members": _exact_members(column, schema)})
+    return evaluate_once(rows, "members", _members(column, schema))
 
 
 def document_fields(documents: DataFrame, schema: StructType) -> DataFrame:
@@ -44,11 +42,5 @@ def _record(column: str, schema: StructType) -> Column:
 
 
 @built_once
-def _parsed_members(column: str, schema: StructType) -> Column:
+def _members(column: str, schema: StructType) -> Column:
     return lenient_members(F.col(column), schema)
-
-
-@built_once
-def _exact_members(column: str, schema: StructType) -> Column:
-    text, members = F.col(column), F.col("members")
-    return F.struct(*[as_written(members[member.name], text, member).alias(member.name) for member in schema])

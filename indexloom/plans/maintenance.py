@@ -114,7 +114,7 @@ def _judge_documents(documents: DataFrame, mapping: IndexMapping, checked: tuple
     """Add the `members` that the mapping reads, and a `reason` if a document is malformed or a checked field is bad."""
     parsed = with_members(documents, "source_json", mapping.record)
     bad_field = first_bad_field(F.col("members"), parsed.schema["members"].dataType, checked)
-    reason = F.when(F.col("is_object"), F.concat(F.lit("bad_value:"), bad_field)).otherwise("malformed")
+    reason = F.when(F.col("members").isNull(), "malformed").otherwise(F.concat(F.lit("bad_value:"), bad_field))
     return parsed.withColumn("reason", reason)
 
 

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch of a stream runs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which a wide mapping can generate. Spark then splits the code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression slows down the compiling of a mapping.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
