@@ -1,6 +1,7 @@
 """JSON documents: written from records, and read back either strictly or field by field."""
 
 import re
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,6 +18,14 @@ _PLAIN_JSON = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "fault",
 }
+# No document can know this, so it can mark what is added to a text before it is parsed.
+_MARK = f"_{secrets.token_hex(12)}"
+# Spark reads 9.50 into a text field as 9.5, and likewise rewrites exponents and -0. This finds all such numbers.
+_MAYBE_REWRITTEN = r"[:,\[]\s*+(?:-0|-?+\d++[.eE])"
+# All up to the next number outside strings, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}\]])'
+)
 
 
 def to_document(record: Column, schema: T.StructType) -> Column:
@@ -33,13 +42,18 @@ def from_document(text: Column, schema: T.StructType) -> Column:
     """The record in a document, or null if the document is malformed.
 
     It is malformed if it is not exactly one JSON object, or if a field holds something that its
-    type cannot. String fields hold any value as text, and unknown keys are ignored.
+    type cannot. String fields hold any value as text, with numbers as written, and unknown keys are ignored.
     """
 
     def typed(parsed: Column) -> Column:
         return F.when(parsed.isNotNull() & _moments_fit(parsed, schema), _restore_moments(parsed, schema))
 
-    return _let(parse_object(text, _moments_as_numbers(schema)), typed)
+    def exact(parsed: Column) -> Column:
+        as_texts = parse_object(_quote_numbers(text), _leaves_as_text(schema))
+        mended = _let(as_texts, lambda quoted: _with_texts_of(parsed, quoted, schema))
+        return F.when(text.rlike(_MAYBE_REWRITTEN), mended).otherwise(parsed)
+
+    return _let(_let(parse_object(text, _moments_as_numbers(schema)), exact), typed)
 
 
 def text_members(text: Column, names: list[str]) -> Column:
@@ -53,29 +67,35 @@ def lenient_members(text: Column, schema: T.StructType) -> Column:
     A list or object of the wrong shape is null, and does not affect its neighbours. Only the rare
     document that has one is taken apart level by level; all others are parsed in one go.
     """
+    shape = _leaves_as_text(schema)
 
-    def exact(parsed: Column) -> Column:
-        return _object(parsed, {member.name: _as_written(parsed[member.name], text, member) for member in schema})
+    def read(prepared: Column) -> Column:
+        members = parse_object(prepared, shape)
+        if any(_is_container(member.dataType) for member in schema):
+            members = F.coalesce(members, _level_by_level(prepared, schema))
+        is_quoted = F.octet_length(prepared) > F.octet_length(text)
+        return _let(members, lambda found: F.when(is_quoted, _with_texts_of(found, found, shape)).otherwise(found))
 
-    members = parse_object(text, _with_leaves(schema, lambda _: T.StringType()))
-    if any(_is_container(member.dataType) for member in schema):
-        members = F.coalesce(members, _level_by_level(text, schema))
-    return _let(members, exact)
+    return _let(F.when(text.rlike(_MAYBE_REWRITTEN), _quote_numbers(text)).otherwise(text), read)
 
 
 def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
     """`from_json`, but null unless the text is exactly one object that fits the schema.
 
-    Spark stops reading after the first value. Inside an envelope, anything that follows the
-    object breaks the envelope and so comes to light.
+    Spark stops reading after the first value. So the text is read as the start of a list, which has to
+    end right after it with an object that no text can imitate.
     """
-    envelope = T.StructType().add("body", T.ArrayType(schema)).add("closed", "boolean").add("fault", "string")
+    is_map = isinstance(schema, T.MapType)
+    element = schema if is_map else T.StructType([*schema, T.StructField(_MARK, T.StringType())])
+    envelope = T.StructType().add(_MARK, T.ArrayType(element)).add("fault", "string")
 
     def body(parsed: Column) -> Column:
-        is_whole = parsed["fault"].isNull() & parsed["closed"] & (F.array_size(parsed["body"]) == 1)
-        return F.when(is_whole, F.get(parsed["body"], 0))
+        own, closing = F.get(parsed[_MARK], 0), F.get(parsed[_MARK], 1)
+        is_closed = (F.try_element_at(closing, F.lit(_MARK)) if is_map else closing[_MARK]).isNotNull()
+        members = own if is_map else _object(own, {name: own[name] for name in schema.names})
+        return F.when(parsed["fault"].isNull() & is_closed, members)
 
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
     return _let(F.from_json(wrapped, envelope, _PLAIN_JSON), body)
 
 
@@ -105,14 +125,19 @@ def _is_container(shape: T.DataType) -> bool:
     return isinstance(shape, T.StructType | T.ArrayType)
 
 
-def _as_written(value: Column, text: Column, member: T.StructField) -> Column:
-    """Undo, for one member of `text`, the parser's rewriting of numbers such as 9.50 to 9.5."""
-    if _is_container(member.dataType):
-        return value
-    written = F.regexp_extract(text, _key_pattern(member) + r"(-?\d++[.eE][\d.eE+-]++)", 1)
-    # Digits and the minus sign sort before the colon.
-    may_be_number = (value < ":") & value.contains(".") & ~text.contains(f'"{member.name}":"')
-    return F.when(may_be_number & (written.try_cast("double") == value.try_cast("double")), written).otherwise(value)
+def _quote_numbers(text: Column) -> Column:
+    """Turn each number outside strings into a string that starts with the mark."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def _with_texts_of(value: Column, quoted: Column, shape: T.DataType) -> Column:
+    """A parsed value with each of its texts taken from the same document as parsed with its numbers `quoted`."""
+    if isinstance(shape, T.StructType):
+        members = {name: _with_texts_of(value[name], quoted[name], shape[name].dataType) for name in shape.names}
+        return _object(value, members)
+    if isinstance(shape, T.ArrayType):
+        return F.zip_with(value, quoted, lambda item, its_text: _with_texts_of(item, its_text, shape.elementType))
+    return F.regexp_replace(quoted, f'"{_MARK}([^"]*+)"|{_MARK}', "$1") if isinstance(shape, T.StringType) else value
 
 
 def _level_by_level(text: Column, shape: T.DataType) -> Column:
@@ -154,6 +179,10 @@ def _with_leaves(shape: T.DataType, leaf: Callable[[T.DataType], T.DataType]) ->
     return T.ArrayType(_with_leaves(shape.elementType, leaf)) if isinstance(shape, T.ArrayType) else leaf(shape)
 
 
+def _leaves_as_text(shape: T.DataType) -> T.DataType:
+    return _with_leaves(shape, lambda _: T.StringType())
+
+
 def _moments_as_numbers(held: T.DataType) -> T.DataType:
     return _with_leaves(held, lambda leaf: T.LongType() if isinstance(leaf, MOMENT_TYPES) else leaf)
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from indexloom.functions.documents import from_document, on_one_line, text_members
+from indexloom.functions.documents import from_document, lenient_members, on_one_line
 from indexloom.operators.parsing import evaluate_once
 from indexloom.operators.skew import spread
 
 # The start of a line as `write_dump` writes it, up to the document.
 _USUAL_HEAD = r'\A\{"_id":"(?:[^"\\]++|\\.)*+","_version":-?\d++,"_source":'
+_ENVELOPE = StructType().add("_id", "string").add("_version", "string").add("_source", "string")
 
 
 def write_dump(documents: DataFrame, path: str) -> None:
@@ -28,7 +29,7 @@ def read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     lines = evaluate_once(lines, "head", F.regexp_extract("line", _USUAL_HEAD, 0))
     is_usual = (F.col("head") != "") & F.col("line").endswith("}}")
     envelope = F.when(is_usual, F.concat("head", F.lit("null}"))).otherwise(F.col("line"))
-    lines = evaluate_once(lines, "envelope", text_members(envelope, ["_id", "_version", "_source"]))
+    lines = evaluate_once(lines, "envelope", lenient_members(envelope, _ENVELOPE))
     verbatim = F.substring("line", F.length("head") + 1, F.length("line") - F.length("head") - 1)
     documents = lines.select(
         "line",

@@ -14,7 +14,8 @@ from tests.helpers import evaluate, physical_plan, rows_of, table
 NO_OBJECT = [None, "", " ", "null", "5", '"name"', "[]", '[{"name":"x"}]']
 BAD_SYNTAX = ['{"name":"x"', '{"name":"x",}', "{'name':'x'}", '{"name":NaN}', '{"name":"a\nb"}']
 MORE_THAN_AN_OBJECT = ['{"name":"x"} more', '{"name":"x"}{}', '{"name":"x"},{}', '{"name":"x"}}', '{"name":"x"}]}']
-NOT_ONE_OBJECT = NO_OBJECT + BAD_SYNTAX + MORE_THAN_AN_OBJECT
+SELF_CLOSING = ['{"name":"x"}],"z":[1', '{"n":8}],"closed":true} junk', '{"name":"x"},{}]} junk']
+NOT_ONE_OBJECT = NO_OBJECT + BAD_SYNTAX + MORE_THAN_AN_OBJECT + SELF_CLOSING
 WRONG_VALUES = ['"n":"n/a"', '"n":2147483648', '"n":1.5', '"at":"soon"', '"at":9000000000000000000']
 WRONG_SHAPES = ['"tags":"a"', '"tags":{"name":"y"}', '"box":[1]', '"parts":[5,{"qty":1}]', '"parts":[{"qty":"many"}]']
 JSON_IN_STRINGS = ['"tags":"[\\"a\\"]"', '"box":"{\\"size\\":1}"']
@@ -76,6 +77,17 @@ def test_lenient_reading_gives_numbers_as_written(spark, schema):
     assert lenient(spark, schema, [f'{{"n": {value}}}' for value in values]) == [{"n": value} for value in values]
 
 
+def test_both_readers_give_numbers_in_text_fields_as_written(spark, schema):
+    values = ["9.50", "12345678.90", "0.12345678901234567890123", "-0", "1e400", "1E+2", '[1.50,"2.50",{"a":-0}]']
+    decoys = '"x":{"name":1.5},"y":"\\"name\\":2.5,"'
+    texts = [f'{{{decoys},"name": {value} ,"n":-0,"tags":[{value}],"box":{{"size":{value}}}}}' for value in values]
+    strict = evaluate(spark, lambda text: from_document(text, schema), texts)
+    for found in (strict, lenient(spark, schema, texts)):
+        assert [(record["name"], *record["tags"], record["box"]["size"]) for record in found] == list(zip(*[values] * 3))
+    assert {record["n"] for record in strict} == {0}
+    assert lenient(spark, schema, [f'{{"x":1.5,"name":{bad}}}' for bad in ("01.5", "1.", "-", "1e", "1.5.2")]) == [{}] * 5
+
+
 def test_a_filter_on_a_field_does_not_parse_the_document_again(spark, schema, sample_dir):
     fields = document_fields(spark.read.parquet(f"{sample_dir}/index_docs.parquet"), schema[:2])
     assert physical_plan(fields.where("name = 'x' AND n = '1'")).count("from_json(") == 1
