@@ -19,10 +19,12 @@ class Readings:
     def load(cls, table: DataFrame) -> "Readings":
         """Load a table of `ch`, `latin` and, optionally, `other_readings`, with one row per character."""
         others = F.col("other_readings") if "other_readings" in table.columns else F.lit(None)
-        entries = table.where((F.length("ch") == 1) & F.col("latin").isNotNull())
-        rows = entries.select("ch", "latin", others).take(MAX_CHARACTERS + 1)
+        rows = table.select("ch", "latin", others).take(MAX_CHARACTERS + 1)
         if len(rows) > MAX_CHARACTERS:
             raise ValueError(f"a dictionary of readings holds at most {MAX_CHARACTERS} characters")
+        for character, main, _ in rows:
+            if len(character or "") != 1 or main is None:
+                raise ValueError(f"a dictionary entry needs one character and its reading, not {character!r}: {main!r}")
         by_character = {
             character: [reading for reading in dict.fromkeys([main, *(more or [])]) if reading is not None]
             for character, main, more in rows

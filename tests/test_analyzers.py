@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from indexloom import Readings
 from indexloom.functions.pinyin import pinyin_form, pinyin_tokens, sounds
-from indexloom.functions.segmentation import unicode_tokens
+from indexloom.functions.segmentation import CHARACTER_CLASSES, unicode_tokens
 from indexloom.functions.text import MARK_END, MARK_START, mark_terms, passages, tokens
 from indexloom.queries.mapping import analyze_full_segmentation
 from tests.comparing import connect
@@ -93,6 +93,27 @@ def test_unicode_tokens_keep_thai_runs_and_cut_long_words(spark):
     assert evaluate(spark, unicode_tokens, texts) == [["1,299.00", "v", "2", "ภาษาไทย"], ["𐐨" * 255, "𐐨" * 45], None]
 
 
+def test_the_character_classes_are_the_unicode_properties(spark):
+    codes = [code for code in range(0xF0000) if not 0xD800 <= code < 0xE000]
+    known = regex.sub(r"\p{Cn}", "", "".join(map(chr, codes)))
+    patterns = [r"\P{Cn}", *CHARACTER_CLASSES.values()]
+
+    def members(text):
+        return F.array(*[F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), "") for pattern in patterns])
+
+    assigned, *found = evaluate(spark, members, [known])[0]
+    differences = {
+        name: [f"{ord(odd):X}" for odd in sorted(set(own) & set(assigned) ^ set(regex.findall(f"[{name}]", assigned)))]
+        for name, own in zip(CHARACTER_CLASSES, found, strict=True)
+    }
+    assert not any(differences.values()), str(differences)
+
+
+def test_unicode_tokens_lower_each_code_point_and_look_over_any_number_of_marks(spark):
+    marked = "א" + "\N{HEBREW POINT SHEVA}" * 20 + "'"
+    assert evaluate(spark, unicode_tokens, ["ΟΔΟΣ İzmir ✓ ☆ ❝ ✔", f"{marked}1"]) == [["οδοσ", "izmir", "✔"], [marked, "1"]]
+
+
 def test_the_segmentation_job_covers_every_text(spark, awkward_dir):
     texts = connect(awkward_dir).sql(
         "UNPIVOT (SELECT pos, item_name, title, summary, brand FROM source_records) ON * EXCLUDE pos"

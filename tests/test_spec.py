@@ -65,7 +65,10 @@ def test_a_mapping_survives_json():
 
 def test_readings_keep_the_main_one_first_and_refuse_repeated_characters(spark):
     schema = "ch string, latin string, other_readings array<string>"
-    entries = [("行", "xing", ["hang", None, "xing"]), ("𠀀", "qiu", None), ("中文", "word", None)]
+    entries = [("行", "xing", ["hang", None, "xing"]), ("𠀀", "qiu", None)]
     assert Readings.load(table(spark, schema, entries)).by_character == {"行": ["xing", "hang"], "𠀀": ["qiu"]}
     with pytest.raises(ValueError, match="once"):
         Readings.load(table(spark, "ch string, latin string", [("行", "xing"), ("行", "hang")]))
+    for entry in (("中文", "word"), ("", "none"), ("中", None)):
+        with pytest.raises(ValueError, match="one character and its reading"):
+            Readings.load(table(spark, "ch string, latin string", [entry]))
