@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from indexloom.operators.mapping import map_documents
 from indexloom.operators.ordering import number_rows
 from indexloom.spec import FieldType, IndexMapping, MappingError
+from indexloom.storage.buckets import bucket_count
 from indexloom.storage.scratch import materialize
 from indexloom.storage.snapshot import DOCUMENTS, Snapshot
 from indexloom.storage.store import IndexStore
@@ -26,29 +27,37 @@ _HAS_UNMAPPED_ROWS = "has_unmapped_rows"
 
 
 def create_index(
-    store: IndexStore, name: str, documents: DataFrame | None = None, mapping: IndexMapping | None = None
+    store: IndexStore,
+    name: str,
+    documents: DataFrame | None = None,
+    mapping: IndexMapping | None = None,
+    buckets: int | None = None,
 ) -> None:
-    """Create an index, empty or from rows of `doc_id`, `version_ms` and `source_json`."""
-    with store.create(name, mapping) as snapshot:
+    """Create an index, empty or from rows of `doc_id`, `version_ms` and `source_json`, in `buckets` or by its size."""
+    with store.create(name, mapping, buckets) as snapshot:
         snapshot.declare(DOCUMENTS, DOCUMENT_SCHEMA, key="doc_id")
         if documents is not None:
             write_documents(snapshot, documents)
 
 
-def attach_index(store: IndexStore, name: str, path: str, mapping: IndexMapping | None = None) -> None:
-    """Make an index of an existing Parquet table of documents, which is neither copied nor ever changed.
+def attach_index(
+    store: IndexStore, name: str, path: str, mapping: IndexMapping | None = None, buckets: int | None = None
+) -> None:
+    """Make an index of an existing Parquet table of documents, which is never changed.
 
-    Its rows are mapped as they are read, until `compact_index` stores them mapped.
+    Its rows are mapped as they are read, until `compact_index` stores them mapped. They are copied into
+    buckets only once the ids written since are too many to broadcast, so reads never shuffle them.
     """
-    with store.create(name, mapping) as snapshot:
+    with store.create(name, mapping, buckets) as snapshot:
         snapshot.declare(DOCUMENTS, DOCUMENT_SCHEMA, key="doc_id")
         snapshot.attach(DOCUMENTS, path)
         snapshot.progress[_HAS_UNMAPPED_ROWS] = True
 
 
-def compact_index(store: IndexStore, alias: str) -> None:
-    """Rewrite the documents as one folder, so that reading them is a plain scan again."""
+def compact_index(store: IndexStore, alias: str, buckets: int | None = None) -> None:
+    """Rewrite the documents as one folder, in `buckets` or by their size, so that reading is a plain scan again."""
     with store.edit(alias) as snapshot:
+        snapshot.buckets = buckets or bucket_count(snapshot.read())
         snapshot.overwrite(DOCUMENTS, _mapped_documents(snapshot), key="doc_id")
         snapshot.progress.pop(_HAS_UNMAPPED_ROWS, None)
 

@@ -13,7 +13,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_bytes(rows)
+
+
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return _settings(rows).autoBroadcastJoinThreshold()
 
 
 def largest_input_bytes(rows: DataFrame) -> int:

@@ -11,6 +11,22 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from indexloom.sizing import broadcast_bytes, largest_input_bytes, shuffle_partitions
+
+_BUCKET_BYTES = 256 << 20
+_MAX_BUCKETS = 1 << 16
+# What the optimizer says of a source that does not know its size.
+_UNKNOWN_BYTES = 2**63 - 1
+
+
+def bucket_count(rows: DataFrame) -> int | None:
+    """Enough buckets for the largest input of these rows, and for all cores; None if that could be broadcast."""
+    size = largest_input_bytes(rows)
+    if size <= broadcast_bytes(rows):
+        return None
+    wanted = shuffle_partitions(rows) if size >= _UNKNOWN_BYTES else -(-size // _BUCKET_BYTES)
+    return min(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), _MAX_BUCKETS)
+
 
 def write_bucketed(rows: DataFrame, uri: str, key: str, buckets: int) -> None:
     """Write one sorted file per bucket."""

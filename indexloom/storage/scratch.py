@@ -16,13 +16,13 @@ _CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
+    """The folder named by `spark.checkpoint.dir`. Only a session in one process may do without the setting."""
     context = spark.sparkContext
     with _SETUP:
         configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if configured:
             return configured
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="indexloom-"))
         return context.getCheckpointDir()

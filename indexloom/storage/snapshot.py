@@ -6,15 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from indexloom.sizing import is_small
 from indexloom.spec import IndexMapping, MappingError
-from indexloom.storage.buckets import write_bucketed
+from indexloom.storage.buckets import bucket_count, write_bucketed
 from indexloom.storage.files import Folder
 from indexloom.storage.tables import REMOVED, Layer, StoredTable
 
 DOCUMENTS = "documents"
 # Up to this many layers are cheaper to read than to fold.
 _UNFOLDED_LAYERS = 4
-# In a bucketed index the oldest layer is bucketed, and any other once it gives each bucket this much.
+# The oldest layer of a large table with a key is bucketed, and any other once it gives each bucket this much.
 _MIN_BUCKET_BYTES = 16 << 20
 
 
@@ -29,6 +30,7 @@ class Snapshot:
     """Tables and progress marks that are published together.
 
     Writes go to new folders and stay invisible until `IndexStore.create` or `IndexStore.edit` ends.
+    Without a number of `buckets`, a table gets as many as its size calls for.
     """
 
     def __init__(self, spark: SparkSession, root: Folder, name: str, mapping: IndexMapping | None, buckets: int | None):
@@ -38,6 +40,8 @@ class Snapshot:
         self.buckets = buckets
         self.tables: dict[str, StoredTable] = {}
         self.progress: dict = {}
+        self.generation = 0
+        self.kept_with_alias: set[str] = set()
         self.written: set[str] = set()
         self._root = root
 
@@ -51,11 +55,22 @@ class Snapshot:
         """A table's rows. With `near`, at least those whose key occurs there, which shrinks a later shuffle."""
         return self.tables[table].read(self.spark, self._root, near)
 
-    def paths(self) -> set[str]:
-        """The store's own folders that hold this snapshot. An attached table is not among them."""
-        layers = [layer for table in self.tables.values() for layer in table.layers]
+    def paths(self, *tables: str) -> set[str]:
+        """The store's own folders that hold some tables, by default all. An attached table is not among them."""
+        layers = [layer for table in tables or self.tables for layer in self.tables[table].layers]
         return {layer.path for layer in layers if layer.path.startswith("data/")}
 
+    def keep_with_alias(self, *names: str) -> None:
+        """Mark tables and progress marks as the state of a feed, which passes to an index that replaces this one."""
+        self.kept_with_alias.update(names)
+
+    def take_over(self, replaced: "Snapshot") -> None:
+        """Adopt what another index keeps with its alias. No data is copied."""
+        names = replaced.kept_with_alias
+        self.kept_with_alias |= names
+        self.tables |= {name: table for name, table in replaced.tables.items() if name in names}
+        self.progress |= {name: mark for name, mark in replaced.progress.items() if name in names}
+
     def declare(self, table: str, schema: StructType, key: str | None = None) -> None:
         """Make sure that a table exists and has these columns. Rows written before hold null in new ones."""
         known = self.tables.get(table, StoredTable(StructType(), key))
@@ -74,13 +89,13 @@ class Snapshot:
         """
         self.declare(table, rows.schema, key)
         stored = self.tables[table]
-        layer = self._write_layer(table, rows, bucket_by=None if stored.layers else stored.key)
+        layer = self._write_layer(table, rows) if stored.layers else self._write_base(table, rows, stored.key)
         self._append(table, layer)
         return self.spark.read.schema(rows.schema).parquet(self._root.uri_of(layer.path))
 
     def overwrite(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Replace all that a table holds."""
-        layer = self._write_layer(table, rows, bucket_by=key)
+        layer = self._write_base(table, rows, key)
         self.tables[table] = StoredTable(rows.schema.toNullable(), key, (layer,))
 
     def stage(self, table: str, rows: DataFrame, by: str) -> Staged:
@@ -99,14 +114,16 @@ class Snapshot:
         self._append(table, layer)
 
     def fold_layers(self) -> None:
-        """Rewrite the newest layers of each table as one where they have piled up."""
+        """Rewrite the newest layers of each table as one where they have piled up, and bucket what needs it."""
         for table, stored in list(self.tables.items()):
             if len(stored.layers) > _UNFOLDED_LAYERS:
                 self._fold(table, stored.layers_worth_folding())
+            self._bucket_base(table)
 
     def to_dict(self) -> dict:
         return {
             "progress": self.progress,
+            "kept_with_alias": sorted(self.kept_with_alias),
             "buckets": self.buckets,
             "tables": {name: table.to_dict() for name, table in self.tables.items()},
             "mapping": self.mapping.to_dict() if self.mapping else None,
@@ -118,6 +135,7 @@ class Snapshot:
         snapshot = cls(spark, root, stored["name"], mapping, stored["buckets"])
         snapshot.tables = {name: StoredTable.from_dict(table) for name, table in stored["tables"].items()}
         snapshot.progress = dict(stored["progress"])
+        snapshot.generation, snapshot.kept_with_alias = stored["generation"], set(stored.get("kept_with_alias", ()))
         return snapshot
 
     def _append(self, table: str, layer: Layer) -> None:
@@ -129,17 +147,34 @@ class Snapshot:
             return
         stored = self.tables[table]
         kept = stored.layers[:-count]
-        rows = stored.read_newest(self.spark, self._root, count) if kept else self.read(table)
-        is_large = sum(layer.size for layer in stored.layers[-count:]) >= (self.buckets or 0) * _MIN_BUCKET_BYTES
-        folded = self._write_layer(table, rows, bucket_by=stored.key if is_large or not kept else None)
+        if not kept:
+            self.overwrite(table, self.read(table), stored.key)
+            return
+        rows, buckets = stored.read_newest(self.spark, self._root, count), kept[0].buckets
+        is_large = sum(layer.size for layer in stored.layers[-count:]) >= (buckets or 0) * _MIN_BUCKET_BYTES
+        folded = self._write_layer(table, rows, stored.key, buckets if is_large else None)
         self.tables[table] = replace(stored, layers=(*kept, folded))
 
-    def _write_layer(self, table: str, rows: DataFrame, bucket_by: str | None) -> Layer:
+    def _bucket_base(self, table: str) -> None:
+        """Shuffle an attached or once small oldest layer now, if every read would otherwise have to."""
+        stored = self.tables[table]
+        if stored.key is None or len(stored.layers) < 2 or stored.layers[0].buckets:
+            return
+        newer = stored.layers[1:]
+        if not is_small(replace(stored, key=None, layers=newer).read(self.spark, self._root).select(stored.key)):
+            base = replace(stored, layers=stored.layers[:1]).read(self.spark, self._root)
+            if buckets := self.buckets or bucket_count(base):
+                bucketed = self._write_layer(table, base, stored.key, buckets)
+                self.tables[table] = replace(stored, layers=(bucketed, *newer))
+
+    def _write_base(self, table: str, rows: DataFrame, key: str | None) -> Layer:
+        return self._write_layer(table, rows, key, (self.buckets or bucket_count(rows)) if key else None)
+
+    def _write_layer(self, table: str, rows: DataFrame, key: str | None = None, buckets: int | None = None) -> Layer:
         path = self._root.claim(f"data/{self.name}.{table}")
         self.written.add(path)
-        buckets = self.buckets if bucket_by else None
         if buckets:
-            write_bucketed(rows, self._root.uri_of(path), bucket_by, buckets)
+            write_bucketed(rows, self._root.uri_of(path), key, buckets)
         else:
             rows.write.parquet(self._root.uri_of(path))
         return Layer(path, self._root.size_of(path), buckets)

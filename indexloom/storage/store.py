@@ -10,11 +10,12 @@ reader sees one snapshot or the next, never a mix, and of two concurrent writers
 import json
 import logging
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ _VALID_NAME = re.compile(r"[^\W_][\w.+-]*")
 _POINTERS_KEPT = 8
 _RETRIES = 4
 
+Result = TypeVar("Result")
+
 
 class Kind(StrEnum):
     """What a name stands for."""
@@ -52,26 +55,30 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Cutover:
-    """What publishing found under the alias, and which index it retired."""
+    """What publishing found under the alias, which index it retired, and the folders of that which `stayed`.
+
+    They stay for running readers, or because another run wrote them.
+    """
 
     alias: str
     kind_before: Kind
     target: str
     retired: str | None
+    stayed: tuple[str, ...] = ()
 
 
 class IndexStore:
     """The indexes under `root`.
 
-    Replaced data is removed only if this process wrote it; `leftovers` lists the rest. With
-    `keep_replaced`, the data of that many replaced snapshots stays for readers that still run.
+    Replaced data is removed only if this process wrote it; `leftovers` lists the rest. What the last
+    `keep_replaced` switches or folds of each table have replaced stays, for readers that still run.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep_replaced: int = 0):
+    def __init__(self, spark: SparkSession, root: str, keep_replaced: int = 1):
         self.spark = spark
         self.root = Folder(spark, root)
         self._keep_replaced = keep_replaced
-        self._replaced: deque[set[str]] = deque()
+        self._replaced: dict[str, deque[set[str]]] = defaultdict(deque)
 
     def kind(self, name: str) -> Kind:
         return Kind(self._pointer(name)["kind"])
@@ -114,20 +121,19 @@ class IndexStore:
         """`edit`, or `create` if the name is not in use."""
         return self.create(name) if self.kind(name) == Kind.ABSENT else self.edit(name)
 
-    def publish(self, alias: str, index: str) -> Cutover:
-        """Point `alias` at `index` in one step, then retire the index that the name stood for."""
+    def publish(self, alias: str, index: str, *, made_from: Snapshot | None = None) -> Cutover:
+        """Point `alias` at `index` in one step, then retire the index that the name stood for.
+
+        The new index takes over the state of the feeds that wrote to the old one, so they go on where they
+        were. If it is `made_from` a snapshot of the old one, the switch is refused after later writes to that.
+        """
         if alias == index:
             raise ValueError(f"{alias} cannot be an alias of itself")
         if self.kind(index) != Kind.INDEX:
             raise IndexNotFoundError(f"{index} is not an index")
-        before = self._pointer(alias)
-        replaced = self._pointer(before["target"]) if before["kind"] == Kind.ALIAS else before
-        self._advance(before, {"kind": Kind.ALIAS, "target": index})
-        logger.info("%s is now an alias of %s", alias, index)
-        is_unused = replaced["kind"] == Kind.INDEX and not self._has_alias(replaced["name"])
-        if is_unused:
-            self._retire_index(replaced, free_name=replaced["name"] != alias)
-        return Cutover(alias, Kind(before["kind"]), index, retired=replaced["name"] if is_unused else None)
+        if made_from:
+            return self._switch(alias, index, made_from)
+        return retry_on_conflict(lambda: self._switch(alias, index, None))
 
     def discard(self, index: str) -> None:
         """Retire an index that no alias names, such as a rebuild that was found wanting."""
@@ -136,7 +142,10 @@ class IndexStore:
             raise IndexNotFoundError(f"{index} is not an index")
         if self._has_alias(index):
             raise ValueError(f"{index} is published; point its alias elsewhere instead")
-        self._retire_index(pointer, free_name=True)
+        self._advance(pointer, {"kind": Kind.ABSENT})
+        discarded = Snapshot.from_dict(self.spark, self.root, pointer)
+        # After a switch that failed, it may name tables of the index that is still live.
+        self._retire(discarded, {path for path in discarded.paths() if not path.startswith(f"data/{index}.")})
 
     def leftovers(self) -> list[str]:
         """Data folders that no index uses: replaced or abandoned in other runs, or still being written."""
@@ -145,9 +154,46 @@ class IndexStore:
         folders = (f"data/{name}" for name in self.root.names_in("data"))
         return [self.root.uri_of(folder) for folder in folders if folder not in used]
 
+    def _switch(self, alias: str, index: str, made_from: Snapshot | None) -> Cutover:
+        before, link = self._pointer(alias), {"kind": Kind.ALIAS, "target": index}
+        current = self._index_pointer(alias) if before["kind"] == Kind.ALIAS else before
+        if current["kind"] == Kind.ABSENT or current["name"] == index:
+            self._advance(before, link)
+            return Cutover(alias, Kind(before["kind"]), index, retired=None)
+        replaced = Snapshot.from_dict(self.spark, self.root, current)
+        if made_from and replaced.tables[DOCUMENTS] != made_from.tables[DOCUMENTS]:
+            raise ConcurrentWriteError(f"{alias} was changed while {index} was being made from it")
+        if replaced.kept_with_alias:
+            with self.edit(index, fold=False) as snapshot:
+                snapshot.take_over(replaced)
+        if self._has_alias(replaced.name, besides=alias):
+            self._advance(before, link)
+            if replaced.kept_with_alias and replaced.name != alias:
+                retry_on_conflict(lambda: self._drop_feeds(replaced.name))
+            return Cutover(alias, Kind(before["kind"]), index, retired=None)
+        # The old index's own pointer makes the switch, so that a write to it comes either before or not at all.
+        self._advance(current, link)
+        if replaced.name != alias:
+            self._advance(before, link)
+            self._advance(self._pointer(replaced.name), {"kind": Kind.ABSENT})
+        logger.info("%s is now an alias of %s, and %s is retired", alias, index, replaced.name)
+        taken_over = self.resolve(index).paths()
+        self._retire(replaced, taken_over)
+        stayed = sorted(self.root.uri_of(path) for path in replaced.paths() - taken_over if self.root.exists(path))
+        return Cutover(alias, Kind(before["kind"]), index, replaced.name, tuple(stayed))
+
+    def _drop_feeds(self, index: str) -> None:
+        """Let go, without removing it, of what another index has taken over."""
+        pointer = self._pointer(index)
+        names = pointer["kept_with_alias"]
+        for part in ("tables", "progress"):
+            pointer[part] = {name: value for name, value in pointer[part].items() if name not in names}
+        self._advance(pointer, pointer | {"kept_with_alias": []})
+
     @contextmanager
     def _committing(self, snapshot: Snapshot, pointer: dict) -> Iterator[Snapshot]:
-        paths_before = snapshot.paths()
+        before = Snapshot(self.spark, self.root, snapshot.name, None, None)
+        before.tables |= snapshot.tables
         try:
             yield snapshot
         except Exception:
@@ -161,7 +207,7 @@ class IndexStore:
             raise
         logger.info("stored snapshot %d of %s", pointer["generation"] + 1, snapshot.name)
         self._remove(snapshot.written - snapshot.paths())
-        self._retire(paths_before - snapshot.paths())
+        self._retire(before, snapshot.paths())
 
     def _pointer(self, name: str) -> dict:
         if not _VALID_NAME.fullmatch(name):
@@ -179,8 +225,9 @@ class IndexStore:
             raise IndexNotFoundError(f"there is no index or alias named {name}")
         return pointer
 
-    def _has_alias(self, index: str) -> bool:
-        return any(self._pointer(name).get("target") == index for name in self.root.names_in("names"))
+    def _has_alias(self, index: str, besides: str | None = None) -> bool:
+        names = (name for name in self.root.names_in("names") if name != besides)
+        return any(self._pointer(name).get("target") == index for name in names)
 
     def _advance(self, current: dict, content: dict) -> None:
         name, generation = current["name"], current["generation"] + 1
@@ -194,34 +241,27 @@ class IndexStore:
             raise conflict from error
         self.root.remove_own(_pointer_path(name, generation - _POINTERS_KEPT))
 
-    def _retire_index(self, pointer: dict, *, free_name: bool) -> None:
-        name = pointer["name"]
-        if free_name:
-            # A writer that found the index before its alias moved may still add a snapshot.
-            retry_on_conflict(lambda: self._advance(self._pointer(name), {"kind": Kind.ABSENT}))
-        self._retire(Snapshot.from_dict(self.spark, self.root, pointer).paths())
-        logger.info("retired %s", name)
-
-    def _retire(self, paths: set[str]) -> None:
-        if paths:
-            self._replaced.append(paths)
-        while len(self._replaced) > self._keep_replaced:
-            self._remove(self._replaced.popleft())
+    def _retire(self, replaced: Snapshot, still_used: set[str]) -> None:
+        for table in replaced.tables:
+            waiting = self._replaced[table]
+            if paths := replaced.paths(table) - still_used:
+                waiting.append(paths)
+            while len(waiting) > self._keep_replaced:
+                self._remove(waiting.popleft())
 
     def _remove(self, paths: set[str]) -> None:
         for path in paths:
             self.root.remove_own(path)
 
 
-def retry_on_conflict(write: Callable[[], object]) -> None:
+def retry_on_conflict(write: Callable[[], Result]) -> Result:
     """Run a write that is safe to repeat, and again, a few times at most, if another writer got in first."""
     for _ in range(_RETRIES):
         try:
-            write()
-            return
+            return write()
         except ConcurrentWriteError as conflict:
             logger.warning("%s; trying again", conflict)
-    write()
+    return write()
 
 
 def _pointer_path(name: str, generation: int) -> str:

@@ -40,6 +40,10 @@ class StoredTable:
     key: str | None = None
     layers: tuple[Layer, ...] = ()
 
+    @property
+    def size(self) -> int:
+        return sum(layer.size for layer in self.layers)
+
     def read(self, spark: SparkSession, root: Folder, near: DataFrame | None = None) -> DataFrame:
         """The current rows. With `near`, rows whose key is not among those of `near` may be left out."""
         rows = self.read_newest(spark, root, len(self.layers), near)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving shows whether any result depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -65,4 +66,4 @@ def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> IndexStore:
-    return IndexStore(spark, str(tmp_path / "store"))
+    return IndexStore(spark, str(tmp_path / "store"), keep_replaced=0)

@@ -48,6 +48,19 @@ def test_an_index_is_kept_while_any_alias_names_it(spark, store):
     assert (ids_in(store, "backup"), ids_in(store, "live")) == ("a", "")
 
 
+def test_the_state_of_a_feed_moves_with_its_alias_even_if_the_old_index_stays(spark, store):
+    with store.create("v1") as snapshot:
+        snapshot.write("journal", spark.range(3))
+        snapshot.progress |= {"position": 3, "own": 1}
+        snapshot.keep_with_alias("journal", "position")
+    create_index(store, "v2")
+    for alias, index in (("live", "v1"), ("backup", "v1"), ("live", "v2")):
+        store.publish(alias, index)
+    assert (store.resolve("live").progress, store.resolve("backup").progress) == ({"position": 3}, {"own": 1})
+    assert store.publish("backup", "v2").retired == "v1"
+    assert store.read("live", "journal").count() == 3
+
+
 def test_only_an_unpublished_index_can_be_discarded(spark, store):
     for name in ("v1", "v2"):
         create_index(store, name, documents(spark, name))
@@ -108,7 +121,8 @@ def test_data_that_this_run_did_not_write_is_retired_but_not_removed(spark, stor
     inherited = IndexStore(spark, str(tmp_path / "of another run"))
     assert ids_in(inherited, "attached") == "a"
     create_index(inherited, "v2")
-    assert inherited.publish("attached", "v2").retired == "attached"
+    cutover = inherited.publish("attached", "v2")
+    assert (cutover.retired, list(cutover.stayed)) == ("attached", inherited.leftovers())
     assert [Path(uri).name.split(".")[0] for uri in inherited.leftovers()] == ["attached"]
 
 
@@ -119,8 +133,19 @@ def test_an_attached_table_is_never_removed_even_if_this_run_wrote_it(spark, sto
     assert written.count() == 1
 
 
-def test_replaced_data_can_be_kept_for_running_readers(spark, tmp_path):
-    store = IndexStore(spark, str(tmp_path), keep_replaced=1)
+def test_by_default_a_reader_outlasts_a_fold_and_the_small_writes_after_it(spark, tmp_path):
+    store = IndexStore(spark, str(tmp_path))
+    create_index(store, "live", documents(spark, "a"))
+    reader = store.read("live")
+    compact_index(store, "live")
+    for _ in range(3):
+        with store.edit("live") as snapshot:
+            snapshot.overwrite("figures", spark.range(1))
+    assert rows_of(reader, "doc_id") == [("a",)]
+
+
+def test_by_default_a_reader_outlasts_a_switch(spark, tmp_path):
+    store = IndexStore(spark, str(tmp_path))
     for name in ("v1", "v2", "v3"):
         reader = store.read("live") if name != "v1" else None
         create_index(store, name, documents(spark, name))
