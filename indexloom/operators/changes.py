@@ -6,10 +6,11 @@ matter: the last delete, and the best write after it. That pair is its *net chan
 `doc_id`, `last_delete` and the columns of the write, where either part may be null.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexloom.functions.ids import doc_id
+from indexloom.operators.ordering import max_before
 from indexloom.operators.skew import has_hot_key
 from indexloom.sizing import is_small
 from indexloom.storage.scratch import materialize
@@ -110,6 +111,29 @@ def compact(log: DataFrame) -> DataFrame:
     return net_changes(log).select(F.inline(F.array(delete, write))).where(F.col("seq").isNotNull())
 
 
+def changes_that_may_stand(log: DataFrame) -> DataFrame:
+    """The `seq` of each usable change that could still decide its document if any further changes arrived.
+
+    A later delete ends that, and for a write also a later and higher version. A write that only an earlier
+    one beats has to stay, because a late delete could fall between the two.
+    """
+    version = F.when(is_write(), F.col("version_ms")).alias("version_ms")
+    changes = usable_changes(log).select("seq", "doc_id", version).distinct()
+    after = {"deleted_after": F.col("version_ms").isNull(), "version_after": F.col("version_ms")}
+    is_dead = F.col("deleted_after") | (F.col("version_after") > F.col("version_ms"))
+    return max_before(changes, "doc_id", [F.desc("seq")], **after).where(~is_dead.eqNullSafe(True)).select("seq")
+
+
+def combine_steps(net: DataFrame, step: str) -> DataFrame:
+    """One net change per document from those of consecutive steps, such as days. A window has a row per step."""
+    document = Window.partitionBy("doc_id")
+    deleted_in = F.max(F.when(F.col("last_delete").isNotNull(), F.col(step))).over(document)
+    counted = net.withColumn("_counts", F.coalesce(F.col(step) >= deleted_in, F.lit(True))).where("_counts")
+    place = F.row_number().over(document.orderBy(F.desc_nulls_last("version_ms"), step))
+    ranked = counted.withColumns({"_place": place, "last_delete": F.max("last_delete").over(document)})
+    return ranked.where("_place = 1").drop("_counts", "_place", step)
+
+
 def edits(net: DataFrame, stored: DataFrame, *, ties_by: str | None = None) -> DataFrame:
     """What net changes do to stored documents: the writes that stand, and removal marks.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from indexloom.functions.epoch import floor_div
 from indexloom.functions.ids import doc_id
 from indexloom.operators.mapping import rejection
-from indexloom.operators.skew import lookup_join
+from indexloom.operators.skew import MAX_HOT_KEYS, lookup_join, spread
 from indexloom.sizing import is_small
 from indexloom.spec import IndexMapping, MappingError
 
@@ -40,10 +40,16 @@ def is_first_in_page() -> Column:
 
 def left_out_rows(records: DataFrame, mapping: IndexMapping) -> DataFrame:
     """`pos`, `page`, `doc_id`, `reason` and `winner_pos` of each record that does not become a document."""
-    rows = records.select("pos", page_of(F.col("pos")).alias("page"), "doc_id", rejection(mapping).alias("reason"))
-    reason = F.when(F.col("doc_id").isNull(), "null_id").when(~is_first_in_page(), "duplicate_in_page")
+    return losing_rows(records, rejection(mapping))
+
+
+def losing_rows(records: DataFrame, rejected_for: Column) -> DataFrame:
+    """`left_out_rows` for records whose bad value, if any, the column `rejected_for` names."""
     # With a key that cannot be null, Spark adds no filter to one side, and both read the same shuffle.
-    judged = rows.withColumns({"reason": reason.otherwise(F.col("reason")), "key": F.coalesce("doc_id", F.lit(""))})
+    key = F.coalesce("doc_id", F.lit("")).alias("key")
+    rows = records.select("pos", page_of(F.col("pos")).alias("page"), "doc_id", key, rejected_for.alias("reason"))
+    reason = F.when(F.col("doc_id").isNull(), "null_id").when(~is_first_in_page(), "duplicate_in_page")
+    judged = rows.withColumn("reason", reason.otherwise(F.col("reason")))
     # An id that occurs once has won or has no winner, so only the repeated ones need looking up.
     contested = (
         judged.groupBy("key")
@@ -52,13 +58,32 @@ def left_out_rows(records: DataFrame, mapping: IndexMapping) -> DataFrame:
         .drop("n")
     )
     return (
-        lookup_join(judged, contested, "key", "left", spread_by="pos")
+        lookup_join(judged, contested, "key", "left", spread_by="pos", keys_like=rows)
         .withColumn("winner_pos", F.when(F.col("doc_id").isNotNull(), F.col("winner_pos")))
         .where(F.col("reason").isNotNull() | (F.col("pos") != F.col("winner_pos")))
         .select("pos", "page", "doc_id", F.coalesce("reason", F.lit("superseded")).alias("reason"), "winner_pos")
     )
 
 
+def winning_records(records: DataFrame, left_out: DataFrame, buckets: int | None) -> DataFrame:
+    """The records that are not `left_out`, dealt by `doc_id` into `buckets`, with that one shuffle at most.
+
+    Where too many are left out for a broadcast, the same shuffle brings each record to its verdict.
+    Rows without an id, and the losers of the commonest ids, are dropped before it.
+    """
+    if not buckets or is_small(left_out.select("pos")):
+        winners = join_by_pos(records, left_out.select("pos"), "left_anti")
+        return winners.repartition(buckets, "doc_id") if buckets else spread(winners, "doc_id", like=records)
+    contests = left_out.groupBy(F.col("doc_id").alias("_contested")).agg(
+        F.max("winner_pos").alias("_winner"), F.count("*").alias("_n_losers")
+    )
+    loses = (F.col("doc_id") == F.col("_contested")) & ~F.col("pos").eqNullSafe(F.col("_winner"))
+    hottest = contests.orderBy(F.desc("_n_losers"), "_contested").limit(MAX_HOT_KEYS)
+    sent = records.where(F.col("doc_id").isNotNull()).join(F.broadcast(hottest), loses, "left_anti")
+    verdicts = contests.repartition(buckets, "_contested").hint("shuffle_hash")
+    return sent.repartition(buckets, "doc_id").join(verdicts, loses, "left_anti")
+
+
 def rejection_reason(mapping: IndexMapping) -> Column:
     """Why a record cannot become a document whatever other rows there are, or null."""
     return F.when(F.col("doc_id").isNull(), "null_id").otherwise(rejection(mapping))

@@ -37,20 +37,27 @@ def edits_in_steps(net: DataFrame, stored: DataFrame, step: str) -> DataFrame:
 
 def change_outcomes(log: DataFrame, stored: DataFrame) -> DataFrame:
     """`seq`, `doc_id`, `outcome` and `version_before` for each change, replayed on the stored documents."""
-    replayed = _replay(_without_payloads(log).drop("arrived_at").distinct(), stored).rows
+    return replay_outcomes(_without_payloads(log).drop("arrived_at").distinct(), stored, stale="stale_version").select(
+        "seq",
+        "doc_id",
+        F.coalesce("defect", "outcome").alias("outcome"),
+        F.when(F.col("defect").isNull(), F.col("version_before")).alias("version_before"),
+    )
+
+
+def replay_outcomes(changes: DataFrame, stored: DataFrame, *, stale: str) -> DataFrame:
+    """Add `version_before` and `outcome` to rows of `doc_id`, a unique `seq`, `is_delete` and `version_ms`.
+
+    The outcome is `created`, `updated` or the word given as `stale`, and for a delete `deleted` or `not_found`.
+    """
     was_absent = F.col("version_before").isNull()
     outcome = (
         F.when(F.col("is_delete"), F.when(was_absent, "not_found").otherwise("deleted"))
         .when(was_absent, "created")
         .when(F.col("version_ms") > F.col("version_before"), "updated")
-        .otherwise("stale_version")
-    )
-    return replayed.where(F.col("seq").isNotNull()).select(
-        "seq",
-        "doc_id",
-        F.coalesce("defect", outcome).alias("outcome"),
-        F.when(F.col("defect").isNull(), F.col("version_before")).alias("version_before"),
+        .otherwise(stale)
     )
+    return _replay(changes, stored).rows.where(F.col("seq").isNotNull()).withColumn("outcome", outcome)
 
 
 def document_history(log: DataFrame, stored: DataFrame) -> DataFrame:

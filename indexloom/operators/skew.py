@@ -38,12 +38,14 @@ def lookup_join(
     *,
     spread_by: str,
     bounded_by: DataFrame | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows that may have hot keys to a lookup table. `how` is inner, left, left_semi or left_anti.
 
     A small lookup table is broadcast. Otherwise the rows of each hot key are salted by their
     `spread_by` column, or with `*` by all, and only that key's lookup rows are repeated. Where the
     lookup table is known to have no more rows than `bounded_by`, that table's size is checked instead.
+    Hot keys are found in a sample of the rows or, if these are costly to compute, of the table `keys_like`.
 
     Salts are deterministic, so that a retried task sends its rows the same way. They cannot part
     copies of one row, which have to be dropped first.
@@ -53,7 +55,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
     # As text, equal keys get the same fingerprint even if the two sides hold them in different types.
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    shares = _hot_shares(rows, fingerprint)
+    shares = _hot_shares(rows if keys_like is None else keys_like, fingerprint)
     if not shares:
         return rows.join(lookup, keys, how)
     n_salts = _salt_counts(fingerprint, shares, shuffle_partitions(rows))

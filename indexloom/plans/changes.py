@@ -5,37 +5,75 @@ A change log has `seq` (arrival order), `op` (`index` or `delete`), `record_id`,
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from indexloom.concurrency import together
+from indexloom.functions.ids import doc_id
 from indexloom.operators.changes import edits, net_changes, net_writes, touched_ids, unusable_changes, usable_writes
-from indexloom.operators.skew import spread
+from indexloom.operators.skew import lookup_join, spread
 from indexloom.plans.documents import write_documents
-from indexloom.storage.scratch import scratch_scope
+from indexloom.storage.scratch import materialize, materialize_measured, scratch_scope
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore
 
 # Tables, stored with the index, of changes that could not be used and of writes that lost.
 UNUSABLE_CHANGES = "unusable_changes"
 STALE_WRITES = "stale_writes"
+_CAUGHT_UP = "caught_up"
 
 
 @scratch_scope()
 def apply_change_log(store: IndexStore, alias: str, log: DataFrame) -> None:
-    """Apply writes and deletes in `seq` order and publish them together. Applying a log again changes no document."""
+    """Apply writes and deletes in `seq` order and publish them together. Applying a log again changes nothing."""
     with store.edit(alias) as snapshot:
         together(
             store.spark,
             lambda: merge_net_changes(snapshot, net_changes(log), log),
-            lambda: snapshot.write(UNUSABLE_CHANGES, unusable_changes(log)),
+            lambda: report_once(snapshot, UNUSABLE_CHANGES, unusable_changes(log)),
+        )
+
+
+@scratch_scope()
+def catch_up_with(store: IndexStore, alias: str, log: DataFrame) -> None:
+    """Give an index the effect of a growing log, of which earlier calls may have seen any part.
+
+    The index remembers each `seq` that it has seen. A document with a new change, however low its
+    `seq`, gets all its changes again.
+    """
+    current = store.resolve(alias)
+    new = replayed = log
+    if _CAUGHT_UP in current.tables:
+        keyed = log.withColumn("doc_id", doc_id(F.col("record_id")))
+        unseen = keyed.select("seq", "doc_id").distinct().join(current.read(_CAUGHT_UP), "seq", "left_anti")
+        unseen, n_unseen = materialize_measured(unseen, F.count("*"))
+        if not n_unseen:
+            return
+        new = log.join(unseen, "seq", "left_semi")
+        affected = unseen.select("doc_id").distinct()
+        replayed = materialize(lookup_join(keyed, affected, "doc_id", "left_semi", spread_by="seq"))
+    with store.edit(alias) as snapshot:
+        together(
+            store.spark,
+            lambda: merge_net_changes(snapshot, net_changes(replayed), replayed, ties_by="seq"),
+            lambda: report_once(snapshot, UNUSABLE_CHANGES, unusable_changes(new)),
+            lambda: snapshot.write(_CAUGHT_UP, new.select("seq").distinct()),
         )
 
 
 def merge_upserts(store: IndexStore, alias: str, log: DataFrame) -> None:
-    """Merge the writes of a log so that the highest version wins, and list the others as stale."""
+    """Merge the writes of a log so that the highest version wins, and list the others, once each, as stale."""
     with store.edit(alias) as snapshot:
-        standing = merge_net_changes(snapshot, net_writes(log), log)
-        offered = usable_writes(log).select("seq", "doc_id", "version_ms").distinct()
-        snapshot.write(STALE_WRITES, offered.join(standing.select("seq"), "seq", "left_anti"))
+        merge_net_changes(snapshot, net_writes(log), log)
+        standing = snapshot.read(near=touched_ids(log)).select("seq", "doc_id", "version_ms")
+        offered = usable_writes(log).select(standing.columns).distinct()
+        report_once(snapshot, STALE_WRITES, offered.join(standing, standing.columns, "left_anti"))
+
+
+def report_once(snapshot: Snapshot, table: str, rows: DataFrame) -> None:
+    """Add to a report those of some distinct rows that it does not have yet."""
+    snapshot.declare(table, rows.schema)
+    has_rows = bool(snapshot.tables[table].layers)
+    snapshot.write(table, rows.subtract(snapshot.read(table).select(rows.columns)) if has_rows else rows)
 
 
 def merge_net_changes(snapshot: Snapshot, net: DataFrame, log: DataFrame, *, ties_by: str | None = None) -> DataFrame:

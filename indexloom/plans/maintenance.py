@@ -15,12 +15,14 @@ from indexloom.operators.parsing import with_members
 from indexloom.operators.skew import lookup_join, spread
 from indexloom.plans.calls import write_records
 from indexloom.plans.documents import DOCUMENT_SCHEMA, write_documents
+from indexloom.plans.journal import CHANGE_JOURNAL, keep_only
 from indexloom.plans.rebuild import LEFT_OUT
 from indexloom.sources.dumps import read_dump
 from indexloom.spec import Field, IndexMapping
-from indexloom.storage.scratch import scratch_scope
-from indexloom.storage.snapshot import Snapshot
-from indexloom.storage.store import Cutover, IndexStore
+from indexloom.storage.buckets import bucket_count
+from indexloom.storage.scratch import materialize, scratch_scope
+from indexloom.storage.snapshot import DOCUMENTS, Snapshot
+from indexloom.storage.store import Cutover, IndexStore, retry_on_conflict
 from indexloom.storage.tables import REMOVED
 
 # Reports that these jobs store with the index.
@@ -48,26 +50,34 @@ def sync_with_source(
     return snapshot.read(REPAIR_ACTIONS)
 
 
-def reindex(store: IndexStore, alias: str, mapping: IndexMapping, suffix: str) -> Cutover:
+@scratch_scope()
+def reindex(store: IndexStore, alias: str, mapping: IndexMapping, suffix: str, buckets: int | None = None) -> Cutover:
     """Move the stored documents, with their text, ids and versions, into a new index under another mapping.
 
     A document is set aside if it is no JSON object or has a bad value in a field whose declaration
     changes. The index has already accepted the other fields, so they are not checked again.
+
+    What others write meanwhile is moved too. If they never pause for long enough, the switch is refused.
     """
-    current = store.resolve(alias)
-    changed = tuple(field for field in mapping.fields if current.mapping is None or field not in current.mapping.fields)
-    documents = current.read().select(*DOCUMENT_SCHEMA.names)
-    accepted = _judge_documents(spread(documents, "doc_id"), mapping, changed).where(F.col("reason").isNull())
-    remapped = accepted.select(*documents.columns, mapped_fields(accepted, "members", mapping))
-    changed_part = mapping.only(*[field.name for field in changed])
-    rejected = _judge_documents(documents, changed_part, changed).where(F.col("reason").isNotNull())
-    with store.create(alias + suffix, mapping, current.buckets) as snapshot:
-        together(
-            store.spark,
-            lambda: write_documents(snapshot, remapped),
-            lambda: snapshot.write(REJECTED_DOCUMENTS, rejected.select(*documents.columns, "reason")),
-        )
-    return store.publish(alias, snapshot.name)
+    made_from, name = store.resolve(alias), alias + suffix
+    unchanged = made_from.mapping.fields if made_from.mapping else ()
+    changed = tuple(field for field in mapping.fields if field not in unchanged)
+    documents = made_from.read().select(DOCUMENT_SCHEMA.names)
+    buckets = buckets or bucket_count(documents)
+    with store.create(name, mapping, buckets) as snapshot:
+        dealt = documents.repartition(buckets, "doc_id") if buckets else spread(documents, "doc_id")
+        _move_documents(snapshot, dealt, changed)
+
+    def catch_up_and_switch() -> Cutover:
+        nonlocal made_from
+        live = store.resolve(alias)
+        if live.tables[DOCUMENTS] != made_from.tables[DOCUMENTS]:
+            with store.edit(name) as snapshot:
+                _move_differences(snapshot, live, changed)
+            made_from = live
+        return store.publish(alias, name, made_from=made_from)
+
+    return retry_on_conflict(catch_up_and_switch)
 
 
 def restore_dump(
@@ -98,18 +108,49 @@ def roll_back(
     """Publish the index as it stood at `moment`, and return what that undoes.
 
     The state is rebuilt from `baseline`, the documents at the start of `log`, and the changes that
-    arrived before the moment. A moment without a time zone is in UTC.
+    arrived before the moment. A moment without a time zone is in UTC. A change stream forgets the undone
+    changes, so that neither their repeats nor late neighbours bring them back.
     """
     in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-    earlier = log.where(F.col("arrived_at") < F.lit(in_utc.isoformat()).cast("timestamp_ntz"))
+    is_earlier = F.col("arrived_at") < F.lit(in_utc.isoformat()).cast("timestamp_ntz")
     current = store.resolve(alias)
     with store.create(alias + suffix, current.mapping, current.buckets) as snapshot:
-        restored = write_documents(snapshot, with_changes(baseline, net_changes(earlier)))
-        undone = snapshot.write(UNDONE_CHANGES, undone_changes(current.read(), restored))
+        write_documents(snapshot, with_changes(baseline, net_changes(log.where(is_earlier))))
+        undone = snapshot.write(UNDONE_CHANGES, undone_changes(current.read(), snapshot.read()))
     store.publish(alias, snapshot.name)
+
+    def forget_undone() -> None:
+        with store.edit(alias) as restored:
+            keep_only(restored, CHANGE_JOURNAL, restored.read(CHANGE_JOURNAL).where(is_earlier).select("seq").distinct())
+
+    if CHANGE_JOURNAL in current.tables:
+        retry_on_conflict(forget_undone)
     return undone
 
 
+def _move_documents(snapshot: Snapshot, documents: DataFrame, checked: tuple[Field, ...]) -> None:
+    """Write documents under the snapshot's mapping. Those set aside are marked as removed, and only they are reread."""
+    judged = _judge_documents(documents, snapshot.mapping, checked)
+    is_rejected = F.col("reason").isNotNull().alias(REMOVED)
+    fields = mapped_fields(judged, "members", snapshot.mapping)
+    rejected = write_documents(snapshot, judged.select(*documents.columns, fields, is_rejected)).where(REMOVED)
+    checked_part = snapshot.mapping.only(*[field.name for field in checked])
+    reasons = _judge_documents(rejected.select(documents.columns), checked_part, checked)
+    snapshot.write(REJECTED_DOCUMENTS, reasons.drop("members"), key="doc_id")
+
+
+def _move_differences(snapshot: Snapshot, live: Snapshot, checked: tuple[Field, ...]) -> None:
+    """Bring an index up to date with the one that it was moved from. The texts of equal writes are not read."""
+    origin = F.struct("version_ms", "pos", "seq", "call_id")
+    moved = snapshot.read().unionByName(snapshot.read(REJECTED_DOCUMENTS), allowMissingColumns=True)
+    then, now = moved.select("doc_id", origin.alias("then")), live.read().select("doc_id", origin.alias("now"))
+    differing = materialize(then.join(now, "doc_id", "full").where(~F.col("then").eqNullSafe(F.col("now"))))
+    deleted = differing.where(F.col("now").isNull()).select("doc_id").distinct()
+    snapshot.write(DOCUMENTS, deleted.withColumn(REMOVED, F.lit(True)))
+    written = live.read(near=differing).join(differing, "doc_id", "left_semi")
+    _move_documents(snapshot, written.select(DOCUMENT_SCHEMA.names), checked)
+
+
 def _judge_documents(documents: DataFrame, mapping: IndexMapping, checked: tuple[Field, ...]) -> DataFrame:
     """Add the `members` that the mapping reads, and a `reason` if a document is malformed or a checked field is bad."""
     parsed = with_members(documents, "source_json", mapping.record)

@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.epoch import from_epoch_millis, now_millis
 from indexloom.functions.ids import doc_id
-from indexloom.operators.calls import INDEX
+from indexloom.operators.calls import BATCH_DELETE, DELETE, INDEX
 from indexloom.operators.hydration import Hydrated, hydrate, hydrate_highlighted
-from indexloom.plans.calls import apply_calls, delete_documents
+from indexloom.operators.ordering import number_rows
+from indexloom.plans.calls import CALL_OUTCOMES, answer_calls
 from indexloom.plans.documents import read_index
 from indexloom.plans.rebuild import LoadOptions, rebuild
 from indexloom.sources.tables import small_table
 from indexloom.spec import IndexMapping
+from indexloom.storage.scratch import scratch_scope
 from indexloom.storage.store import Cutover, IndexStore
 
+_CALLS_ANSWERED = "calls_answered"
+
 
 @dataclass(frozen=True)
 class SyncService:
-    """`source` is called whenever records are needed, so each job sees the source as it is then."""
+    """`source` is called whenever records are needed, so each job sees the source as it is then.
+
+    `index`, `delete` and `batch_delete` return a row per call, with its `call_id`, its `status` and its
+    items counted by outcome. The index's table `failed_items` has the details under that `call_id`.
+    """
 
     store: IndexStore
     alias: str
@@ -37,8 +45,8 @@ class SyncService:
             self.store, self.source(), self.mapping, self.alias, suffix, id_rule=self.id_rule, options=options, **steps
         )
 
-    def index(self, lookup_ids: DataFrame | Sequence, version_ms: int | None = None) -> None:
-        """Write the source records behind each `lookup_id`, by default with the present time as their version.
+    def index(self, lookup_ids: DataFrame | Sequence, version_ms: int | None = None) -> DataFrame:
+        """Make a call for each distinct `lookup_id` that writes its source records, by default versioned now.
 
         Ids that come as a list are pushed into the scan of the source.
         """
@@ -46,21 +54,18 @@ class SyncService:
         if not isinstance(lookup_ids, DataFrame):
             source = source.where(F.col("lookup_id").isin(list(lookup_ids)))
             lookup_ids = self._as_table(lookup_ids, "lookup_id", dict(source.dtypes)["lookup_id"])
-        calls = lookup_ids.select(
-            F.lit(0).alias("call_id"),
-            from_epoch_millis(F.lit(now_millis() if version_ms is None else version_ms)).alias("called_at"),
-            F.lit(INDEX).alias("call_type"),
-            "lookup_id",
-            F.lit(None).cast("string").alias("record_id"),
-            F.lit(None).cast("array<string>").alias("record_ids"),
-        )
-        apply_calls(self.store, self.alias, calls, source, self.id_rule)
+        return self._call(INDEX, lookup_ids.select("lookup_id"), source, version_ms)
 
-    def delete(self, record_ids: DataFrame | Sequence[str]) -> None:
-        """Remove the document of each `record_id`."""
+    def delete(self, record_ids: DataFrame | Sequence[str]) -> DataFrame:
+        """Make a call for each distinct `record_id` that removes its document."""
         if not isinstance(record_ids, DataFrame):
             record_ids = self._as_table(record_ids, "record_id", "string")
-        delete_documents(self.store, self.alias, record_ids)
+        return self._call(DELETE, record_ids.select("record_id"), self.source().limit(0))
+
+    def batch_delete(self, record_ids: Sequence[str] | None) -> DataFrame:
+        """Make one call that removes the documents of a list of records."""
+        batch = self._as_table([_as_list(record_ids or [])], "record_ids", "array<string>")
+        return self._call(BATCH_DELETE, batch, self.source().limit(0))
 
     def read(self, *, in_default_order: bool = False) -> DataFrame:
         """All documents, with their mapped `fields`."""
@@ -74,8 +79,32 @@ class SyncService:
         """The typed records in search responses, and the failures."""
         return (hydrate_highlighted if with_highlights else hydrate)(responses, self.mapping.record)
 
-    def _as_table(self, ids: Sequence, name: str, sql_type: str) -> DataFrame:
-        # Text is a sequence too, and each of its characters would be taken for an id.
-        if isinstance(ids, str):
-            raise TypeError(f"give a list of ids, not the single id {ids!r}")
-        return small_table(self.store.spark, [{name: value} for value in ids], f"{name} {sql_type}")
+    @scratch_scope()
+    def _call(self, call_type: str, arguments: DataFrame, source: DataFrame, now_ms: int | None = None) -> DataFrame:
+        """Answer a call for each distinct value of a column. Calls are numbered on from those before."""
+        unset = {name: F.lit(None).cast("long") for name in ("pos", "lookup_id") if name not in source.columns}
+        source = source.withColumns(unset)
+        types = {"lookup_id": dict(source.dtypes)["lookup_id"], "record_id": "string", "record_ids": "array<string>"}
+        given = {name: F.col(name) if name in arguments.columns else F.lit(None) for name in types}
+        numbered = number_rows(arguments.distinct(), arguments.columns, "call_id")
+        with self.store.edit(self.alias) as snapshot:
+            n_before = snapshot.progress.get(_CALLS_ANSWERED, 0)
+            calls = numbered.select(
+                (F.col("call_id") + n_before).alias("call_id"),
+                from_epoch_millis(F.lit(now_millis() if now_ms is None else now_ms)).alias("called_at"),
+                F.lit(call_type).alias("call_type"),
+                *[given[name].cast(sql_type).alias(name) for name, sql_type in types.items()],
+            )
+            snapshot.progress[_CALLS_ANSWERED] = n_before + answer_calls(snapshot, calls, source, self.id_rule).count()
+            snapshot.keep_with_alias(_CALLS_ANSWERED)
+        return snapshot.read(CALL_OUTCOMES).where(F.col("call_id") > n_before)
+
+    def _as_table(self, values: Sequence, name: str, sql_type: str) -> DataFrame:
+        return small_table(self.store.spark, [{name: value} for value in _as_list(values)], f"{name} {sql_type}")
+
+
+def _as_list(ids: Sequence) -> list:
+    # Text is a sequence too, and each of its characters would be taken for an id.
+    if isinstance(ids, str):
+        raise TypeError(f"give a list of ids, not the single id {ids!r}")
+    return list(ids)

@@ -7,6 +7,7 @@ from indexloom.sources.tables import CHANGE_LOG_SCHEMA
 from indexloom.storage.files import Folder
 
 _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def write_daily_files(log: DataFrame, path: str) -> None:
@@ -19,6 +20,13 @@ def dropped_days(spark: SparkSession, path: str) -> list[str]:
     return [name.removeprefix("day=") for name in Folder(spark, path).names_in() if name.startswith("day=")]
 
 
+def dropped_files(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
+    """`day`, `file_name` and `length` of the files of some days. Their content is not read."""
+    reader = spark.read.format("binaryFile").schema(f"{_BINARY_FILE_SCHEMA}, day date").option("basePath", path)
+    files = reader.load([f"{path}/day={day}" for day in days])
+    return files.select("day", "_metadata.file_name", "length")
+
+
 def read_daily_files(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
     """The changes of some days, with their `day`. A line that cannot be parsed keeps its text in `unreadable_line`."""
     reader = spark.read.schema(f"{CHANGE_LOG_SCHEMA}, unreadable_line string, day date")

@@ -1,6 +1,7 @@
 """Streams of changes and calls, merged into a stored index.
 
 The index itself is the state. There is no watermark, so no change is ever dropped for being late.
+Journals and counts stay with the alias, so a stream goes on across a rebuild, a reindex or a rollback.
 """
 
 from collections.abc import Callable
@@ -18,18 +19,18 @@ from indexloom.operators.skew import spread
 from indexloom.plans.calls import serve_calls
 from indexloom.plans.changes import UNUSABLE_CHANGES, merge_net_changes
 from indexloom.plans.documents import create_index
+from indexloom.plans.journal import CALL_JOURNAL, CHANGE_JOURNAL, prune_dead_changes, record_delivery
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore, Kind
 from indexloom.storage.tables import REMOVED
-from indexloom.streaming.journal import Delivery, record_delivery
 from indexloom.streaming.runner import StreamOptions, start_into
 
-# Tables that these streams keep with the index.
-CHANGE_JOURNAL = "change_journal"
-CALL_JOURNAL = "call_journal"
+# Tables that these streams keep with the index, besides their journals.
 CHANGE_COUNTS = "change_counts"
 FACET_COUNTS = "facet_counts"
 
+# The field and the snapshot for which the facets were last made right.
+_FACETS_MARK = "facets_counted"
 _CHANGE_COUNTS_SCHEMA = StructType().add("doc_id", "string").add("n_changes", "long").add("last_seq", "long")
 
 
@@ -60,36 +61,48 @@ def stream_changes(
 
     Figures can be published with each batch: with `count_changes`, the number of changes per
     document in `CHANGE_COUNTS`; with `count_by`, the documents per value of that field in
-    `FACET_COUNTS`. The latter stay right as long as this stream is the only writer.
+    `FACET_COUNTS`. The latter are counted anew by the first batch after a switch or another writer.
     """
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        delivery = record_delivery(snapshot, CHANGE_JOURNAL, batch, "seq", subject=doc_id(F.col("record_id")))
+        delivery = record_delivery(snapshot, CHANGE_JOURNAL, batch, "seq")
+        new = delivery.new
 
         def merge_documents() -> None:
-            documents_before = snapshot.read(near=touched_ids(delivery.batch)) if count_by else None
-            written = merge_net_changes(snapshot, net_changes(delivery.with_overlap), delivery.batch, ties_by="seq")
+            if count_by:
+                _count_facets_if_stale(snapshot, count_by)
+            documents_before = snapshot.read(near=touched_ids(new)) if count_by else None
+            replayed = new.unionByName(delivery.overtakers(doc_id(F.col("record_id"))))
+            written = merge_net_changes(snapshot, net_changes(replayed), new, ties_by="seq")
             if count_by:
                 _move_facet_counts(snapshot, count_by, documents_before, written)
 
-        def quarantine() -> None:
-            snapshot.write(UNUSABLE_CHANGES, delivery.only_new(unusable_changes(delivery.batch)))
-
-        jobs = [merge_documents, quarantine]
+        jobs = [merge_documents, lambda: _tidy_journal(snapshot, new, options)]
         if count_changes:
-            jobs.append(lambda: _add_change_counts(snapshot, delivery))
+            jobs.append(lambda: _add_change_counts(snapshot, new))
         together(store.spark, *jobs)
 
     if count_changes or count_by:
         with store.edit(alias) as snapshot:
+            snapshot.keep_with_alias(CHANGE_COUNTS, FACET_COUNTS)
             if count_changes:
                 snapshot.declare(CHANGE_COUNTS, _CHANGE_COUNTS_SCHEMA, key="doc_id")
             if count_by:
-                every_document = _facet_values(spread(snapshot.read(), "doc_id"), count_by, 1)
-                snapshot.overwrite(FACET_COUNTS, _sum_by(every_document, count_by))
+                _count_facets_if_stale(snapshot, count_by)
     return start_into(store, alias, log, options, merge)
 
 
+def keep_journal(store: IndexStore, name: str, log: DataFrame, options: StreamOptions) -> StreamingQuery:
+    """Keep only the pruned `CHANGE_JOURNAL` of a stream, which has the effect of the whole log on any index."""
+
+    def merge(snapshot: Snapshot, batch: DataFrame) -> None:
+        _tidy_journal(snapshot, record_delivery(snapshot, CHANGE_JOURNAL, batch, "seq").new, options)
+
+    with store.create_or_edit(name) as snapshot:
+        snapshot.declare(CHANGE_JOURNAL, log.schema)
+    return start_into(store, name, log, options, merge)
+
+
 def change_activity(store: IndexStore, alias: str) -> DataFrame:
     """For each document that a counting stream has changed: whether it is `present`, its version, and its counts."""
     snapshot = store.resolve(alias)
@@ -113,18 +126,23 @@ def stream_calls(
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
         delivery = record_delivery(snapshot, CALL_JOURNAL, batch, "call_id")
-        new_calls = delivery.only_new(delivery.batch.select("call_id", "call_type", "lookup_id").distinct())
-        serve_calls(snapshot, delivery.with_overlap, source(), id_rule, new_calls=new_calls)
+        serve_calls(snapshot, delivery.new, source(), id_rule, overtakers=delivery.later)
 
     return start_into(store, alias, calls, options, merge)
 
 
-def _add_change_counts(snapshot: Snapshot, delivery: Delivery) -> None:
+def _tidy_journal(snapshot: Snapshot, new: DataFrame, options: StreamOptions) -> None:
+    """Set the unusable ones among new changes aside, and prune the journal if that is due."""
+    snapshot.write(UNUSABLE_CHANGES, unusable_changes(new))
+    prune_dead_changes(snapshot, options.journal_slack_bytes)
+
+
+def _add_change_counts(snapshot: Snapshot, new: DataFrame) -> None:
     """Add the changes that no earlier batch had to the counts of their documents."""
-    new = delivery.only_new(usable_changes(delivery.batch).select("seq", "doc_id").distinct())
+    changes = usable_changes(new).select("seq", "doc_id").distinct()
     totals = (
-        new.withColumns({"n_changes": F.lit(1), "last_seq": F.col("seq"), "is_new": F.lit(True)})
-        .unionByName(snapshot.read(CHANGE_COUNTS, near=touched_ids(delivery.batch)), allowMissingColumns=True)
+        changes.withColumns({"n_changes": F.lit(1), "last_seq": F.col("seq"), "is_new": F.lit(True)})
+        .unionByName(snapshot.read(CHANGE_COUNTS, near=touched_ids(new)), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.sum("n_changes"), F.max("last_seq"), F.max("is_new"))
         .toDF("doc_id", "n_changes", "last_seq", "is_new")
@@ -132,6 +150,14 @@ def _add_change_counts(snapshot: Snapshot, delivery: Delivery) -> None:
     snapshot.write(CHANGE_COUNTS, totals.where("is_new").drop("is_new"))
 
 
+def _count_facets_if_stale(snapshot: Snapshot, field: str) -> None:
+    """Count all documents, unless the counts were made right for the very snapshot that this one follows."""
+    if snapshot.progress.get(_FACETS_MARK) != [field, snapshot.generation]:
+        every_document = _facet_values(spread(snapshot.read(), "doc_id"), field, 1)
+        snapshot.overwrite(FACET_COUNTS, _sum_by(every_document, field))
+    snapshot.progress[_FACETS_MARK] = [field, snapshot.generation + 1]
+
+
 def _move_facet_counts(snapshot: Snapshot, field: str, documents_before: DataFrame, written: DataFrame) -> None:
     """Count the replaced documents out and the written ones in. No other document is parsed."""
     leaving = _facet_values(documents_before.join(written.select("doc_id"), "doc_id", "left_semi"), field, -1)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from indexloom.concurrency import together
 from indexloom.functions.epoch import HOUR_MS, after_epoch, epoch_millis, floor_div, interval_start
-from indexloom.operators.changes import is_delete, usable_changes, usable_writes
+from indexloom.operators.changes import is_delete, precedence, usable_changes, usable_writes
 from indexloom.operators.ordering import max_before
 from indexloom.operators.skew import lookup_join
+from indexloom.plans.journal import Delivery, record_delivery
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore
-from indexloom.streaming.journal import Delivery, record_delivery
 from indexloom.streaming.runner import StreamOptions, start_into
 
 # The tables to read the figures from.
@@ -23,6 +24,7 @@ _REFRESHES_SCHEMA = "visible_at timestamp_ntz, n_changes long, n_docs long, n_de
 # What the monitors remember of each change: a few numbers and its id, never its payload.
 _SEEN_WRITES = "seen_writes"
 _SEEN_CHANGES = "seen_changes"
+_HIGHEST_WRITES = "highest_writes"
 
 
 def watch_late_writes(store: IndexStore, name: str, log: DataFrame, options: StreamOptions) -> StreamingQuery:
@@ -41,6 +43,7 @@ def watch_late_writes(store: IndexStore, name: str, log: DataFrame, options: Str
     with store.create_or_edit(name) as snapshot:
         snapshot.declare(LATE_WRITES, StructType.fromDDL(_LATE_WRITES_SCHEMA))
         snapshot.declare(_SEEN_WRITES, writes.schema)
+        snapshot.declare(_HIGHEST_WRITES, writes.select("record_id", "version_ms", "seq").schema, key="record_id")
     return start_into(store, name, writes, options, _count_late_writes)
 
 
@@ -55,11 +58,22 @@ def watch_refreshes(store: IndexStore, name: str, log: DataFrame, options: Strea
 
 
 def _count_late_writes(snapshot: Snapshot, batch: DataFrame) -> None:
-    """Count in the new writes, and the earlier ones that they show to be overtaken."""
     history = snapshot.read(_SEEN_WRITES)
-    delivery = record_delivery(snapshot, _SEEN_WRITES, batch.distinct(), "seq", subject=F.col("record_id"))
+    delivery = record_delivery(snapshot, _SEEN_WRITES, batch.distinct(), "seq")
+    firsts = delivery.new.groupBy("record_id").agg(F.min("seq").alias("first"))
+    highest = snapshot.read(_HIGHEST_WRITES, near=firsts).join(firsts, "record_id")
+    candidates = delivery.new.unionByName(highest, allowMissingColumns=True)
+    best = candidates.groupBy("record_id").agg(F.max(precedence("seq")).alias("best"))
+    together(
+        snapshot.spark,
+        lambda: _move_late_counts(snapshot, _write_timeline(delivery, highest, history)),
+        lambda: snapshot.write(_HIGHEST_WRITES, best.select("record_id", "best.version_ms", "best.seq")),
+    )
+
+
+def _move_late_counts(snapshot: Snapshot, timeline: DataFrame) -> None:
+    """Count in the new writes, and the earlier ones that they show to be overtaken."""
     version, is_new, is_late = F.col("version_ms"), F.col("is_new"), F.col("is_late")
-    timeline = _write_timeline(delivery, history)
     judged = max_before(timeline, "record_id", ["seq"], highest=version, highest_known=F.when(~is_new, version))
     is_overtaken = (F.col("highest") >= version).eqNullSafe(True)
     was_overtaken = ~is_new & (F.col("highest_known") >= version).eqNullSafe(True)
@@ -75,24 +89,33 @@ def _count_late_writes(snapshot: Snapshot, batch: DataFrame) -> None:
     snapshot.overwrite(LATE_WRITES, hours.agg(*[F.sum(figure).alias(figure) for figure in steps]))
 
 
-def _write_timeline(delivery: Delivery, history: DataFrame) -> DataFrame:
-    """The writes whose verdict a batch can affect. All before them are one row per record, without a `seq`."""
-    records = delivery.batch.select("record_id").distinct()
-    older = history.where(F.col("seq") < F.lit(delivery.first))
-    rivals = lookup_join(older, records, "record_id", "left_semi", spread_by="seq")
-    known = rivals.groupBy("record_id").agg(F.max("version_ms").alias("version_ms"))
-    if delivery.overlap is not None:
-        known = known.unionByName(delivery.overlap, allowMissingColumns=True)
-    new = delivery.only_new(delivery.batch).withColumn("is_new", F.lit(True))
+def _write_timeline(delivery: Delivery, highest: DataFrame, history: DataFrame) -> DataFrame:
+    """The writes whose verdict a batch can affect. All before them are one row per record, without a `seq`.
+
+    That row is the record's `highest` write. The history is read only for a batch out of order, and counts
+    only for the records whose `first` new write belongs before their highest.
+    """
+    is_before = F.col("seq") < F.col("first")
+    known = highest.where(is_before).select("record_id", "version_ms")
+    if delivery.later is not None:
+        preceded = highest.where(~is_before).select("record_id", "first")
+        rivals = lookup_join(history, preceded, "record_id", "inner", spread_by="seq").where(is_before)
+        known = known.union(rivals.groupBy("record_id").agg(F.max("version_ms")))
+        known = known.unionByName(delivery.overtakers(F.col("record_id")), allowMissingColumns=True)
+    new = delivery.new.withColumn("is_new", F.lit(True))
     return new.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
 
 
 def _count_refreshes(snapshot: Snapshot, batch: DataFrame) -> None:
     """Count anew the refreshes that a batch has changes for."""
-    delivery = record_delivery(snapshot, _SEEN_CHANGES, batch, "visible_ms", subject=F.col("visible_ms"))
+    delivery = record_delivery(snapshot, _SEEN_CHANGES, batch, "visible_ms")
+    changes = delivery.batch
+    if delivery.later is not None:
+        touched = changes.select("visible_ms").distinct()
+        changes = changes.unionByName(lookup_join(delivery.later, touched, "visible_ms", "left_semi", spread_by="seq"))
     ends_deleted = F.max("seq") == F.max(F.when(F.col("is_delete"), F.col("seq")))
     refreshes = (
-        delivery.with_overlap.groupBy("visible_ms", "record_id")
+        changes.groupBy("visible_ms", "record_id")
         .agg(F.count_distinct("seq").alias("n"), ends_deleted.alias("ends_deleted"))
         .groupBy(after_epoch(F.col("visible_ms")).alias("visible_at"))
         .agg(F.sum("n").alias("n_changes"), F.count("*").alias("n_docs"), F.count_if("ends_deleted").alias("n_deleted"))

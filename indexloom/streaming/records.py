@@ -14,11 +14,11 @@ from indexloom.operators.hydration import Hydrated, overlay_highlights
 from indexloom.operators.mapping import mapped_fields, rejection
 from indexloom.operators.parsing import with_record
 from indexloom.operators.skew import spread
+from indexloom.plans.journal import record_delivery
 from indexloom.sources.tables import SEARCH_RESPONSES_SCHEMA, small_table
 from indexloom.spec import IndexMapping
 from indexloom.storage.snapshot import Snapshot
 from indexloom.storage.store import IndexStore
-from indexloom.streaming.journal import record_delivery
 from indexloom.streaming.runner import StreamOptions, start_into
 
 # The tables that `validate_payloads` appends to.
@@ -48,7 +48,7 @@ def validate_payloads(
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
         checked = check_payloads(spread(batch, "seq"), mapping).distinct()
         delivery = record_delivery(snapshot, CHECK_JOURNAL, checked, "seq")
-        tables = _by_verdict(delivery.only_new(delivery.batch))
+        tables = _by_verdict(delivery.new)
         together(store.spark, *[partial(snapshot.write, table, rows) for table, rows in tables.items()])
 
     writes = usable_writes(log).select("seq", "doc_id", "payload")

@@ -24,13 +24,15 @@ class StreamOptions:
     """Where a stream keeps its progress, and for how long it runs.
 
     It runs until it is stopped and publishes every `refresh_interval_ms`. With `until_done` it
-    ends when the backlog is worked off, and with `max_batches` after that many batches.
+    ends when the backlog is worked off, and with `max_batches` after that many batches. A journal of
+    changes is pruned whenever it has doubled and grown by `journal_slack_bytes` more.
     """
 
     checkpoint: str
     until_done: bool = False
     refresh_interval_ms: int = REFRESH_INTERVAL_MS
     max_batches: int | None = None
+    journal_slack_bytes: int = 64 << 20
 
     def configure(self, writer: DataStreamWriter) -> DataStreamWriter:
         """Set the checkpoint and the trigger."""
@@ -51,7 +53,7 @@ def start_into(
 
     The batch's number is published with what it wrote, so a batch that Spark runs again after a
     failure is recognised and skipped. A batch that meets another writer, or a switch of the
-    alias, is merged anew.
+    alias, is merged anew. The number stays with the alias, like all state that `merge` marks for that.
     """
     batches_run = 0
 
@@ -62,6 +64,7 @@ def start_into(
         with scratch_scope(), store.edit(name) as snapshot:
             merge(snapshot, batch)
             snapshot.progress[mark] = batch_id
+            snapshot.keep_with_alias(mark)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal batches_run

@@ -1,22 +1,33 @@
 """Change logs and calls against a dictionary that is changed one operation at a time."""
 
 import json
+import shutil
+from collections import Counter
 from datetime import date, timedelta, timezone
 from itertools import pairwise
 
 import pytest
 
 from indexloom.operators.changes import compact
-from indexloom.plans.calls import FAILED_DELETES, FAILED_LOOKUPS, apply_calls, batch_delete, delete_documents
+from indexloom.operators.replay import change_outcomes, document_history
+from indexloom.plans.calls import (
+    FAILED_DELETES,
+    FAILED_ITEMS,
+    FAILED_LOOKUPS,
+    answer_calls,
+    apply_calls,
+    batch_delete,
+    delete_documents,
+)
 from indexloom.plans.changes import STALE_WRITES, UNUSABLE_CHANGES, apply_change_log, merge_upserts
-from indexloom.plans.daily import load_daily_files, loaded_days
-from indexloom.plans.documents import create_index
+from indexloom.plans.daily import LOADED_FILES, load_daily_files, loaded_days
+from indexloom.plans.documents import attach_index, create_index
 from indexloom.plans.maintenance import roll_back
 from indexloom.queries.syncing import CALL_ORIGIN, CHANGE_ORIGIN
 from indexloom.sources.change_files import write_daily_files
 from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SYNC_CALLS_SCHEMA
-from tests.awkward import LONG_ID
-from tests.helpers import rows_of, table
+from tests.awkward import LONG_ID, hashed
+from tests.helpers import in_order, rows_of, shuffled_columns, table
 from tests.model import (
     DOCUMENTS_SCHEMA,
     EPOCH,
@@ -45,10 +56,44 @@ def test_a_log_has_the_effect_of_its_replay_and_none_the_second_time(spark, stor
     assert store.read("live", UNUSABLE_CHANGES).count() == len(set(log)) - len(usable(log))
     apply_change_log(store, "live", table(spark, CHANGE_LOG_SCHEMA, log))
     assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, log)
+    assert store.read("live", UNUSABLE_CHANGES).count() == len(set(log)) - len(usable(log))
     mapped = rows_of(store.read("live"), "fields.stock", "source_json")
     assert all(stock == int(json.loads(text)["stock"]) for stock, text in mapped)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_after_a_large_merge_even_an_attached_index_is_read_without_shuffling_it(spark, store, tmp_path):
+    table(spark, DOCUMENTS_SCHEMA, STORED).write.parquet(str(tmp_path / "given"))
+    attach_index(store, "attached", str(tmp_path / "given"))
+    apply_change_log(store, "attached", table(spark, CHANGE_LOG_SCHEMA, random_log(0)))
+    assert shuffled_columns(store.read("attached")) == [{"doc_id"}]
+    assert rows_of(store.read("attached"), *CHANGE_ORIGIN) == after_changes(STORED, random_log(0))
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_outcomes_and_history_tell_each_step_of_the_replay(spark):
+    log, outcomes = random_log(4), []
+    states = {doc_id: [[version, None, None]] for doc_id, version, _ in STORED}
+    for seq, _, op, record_id, version, _ in usable(log):
+        own = states.setdefault(hashed(record_id), [])
+        held = own[-1][0] if own and own[-1][2] is None else None
+        if op == "delete":
+            outcome = "not_found" if held is None else "deleted"
+        else:
+            outcome = "created" if held is None else "updated" if version > held else "stale_version"
+        outcomes.append((seq, outcome, held))
+        if outcome in ("deleted", "updated"):
+            own[-1][2] = seq
+        if outcome in ("created", "updated"):
+            own.append([version, seq, None])
+    given = table(spark, CHANGE_LOG_SCHEMA, log), table(spark, DOCUMENTS_SCHEMA, STORED)
+    applied = change_outcomes(*given).where("outcome NOT IN ('null_id', 'incomplete', 'unknown_op')")
+    assert rows_of(applied, "seq", "outcome", "version_before") == in_order(outcomes)
+    history = [(doc_id, number, *state) for doc_id, own in states.items() for number, state in enumerate(own, 1)]
+    found = rows_of(document_history(*given), "doc_id", "state_no", "version_ms", "from_seq", "to_seq")
+    assert found == in_order(history)
+
+
 def test_a_later_log_counts_as_later_whatever_its_numbers(spark, store):
     logs = [random_log(seed, 20) for seed in range(3)] + [[]]
     for log in logs:
@@ -65,7 +110,8 @@ def test_a_compacted_log_has_the_same_effect_and_cannot_shrink_further(spark, st
 
 def test_each_merged_write_stands_or_is_reported_stale(spark, store):
     writes = [change for change in usable(random_log(6)) if change[2] == "index"]
-    merge_upserts(store, "live", table(spark, CHANGE_LOG_SCHEMA, random_log(6)))
+    for _ in range(2):
+        merge_upserts(store, "live", table(spark, CHANGE_LOG_SCHEMA, random_log(6)))
     assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, writes)
     standing, stale = store.read("live").dropna(subset="seq"), store.read("live", STALE_WRITES)
     accounted = rows_of(standing, "seq") + rows_of(stale, "seq")
@@ -85,6 +131,18 @@ def test_calls_have_the_effect_of_their_replay_and_none_the_second_time(spark, s
     assert {reason for reason, _ in failures} >= {"bad_value:stock"}
 
 
+def test_answered_calls_have_the_effect_of_their_replay(spark, store):
+    calls, source = random_calls(3)
+    with store.edit("live") as snapshot:
+        answers = answer_calls(snapshot, table(spark, SYNC_CALLS_SCHEMA, calls), table(spark, SOURCE_SCHEMA, source))
+    expected = after_calls(STORED, calls, source)
+    assert rows_of(store.read("live"), *CALL_ORIGIN) == expected
+    assert sum(call.n_created - call.n_deleted for call in answers.collect()) == len(expected) - len(STORED)
+    failures = Counter(call_id for (call_id,) in rows_of(store.read("live", FAILED_ITEMS), "call_id"))
+    for call in answers.collect():
+        assert failures[call.call_id] == call.n_stale + call.n_rejected + (call.status == "unknown_id")
+
+
 def test_deletes_find_long_ids_and_report_the_rest(spark, store):
     delete_documents(store, "live", table(spark, "record_id string", [(LONG_ID,), ("a",), ("a",), ("A",), (None,)]))
     assert rows_of(store.read("live", FAILED_DELETES)) == [("A", "not_found"), (None, "null_id")]
@@ -116,6 +174,21 @@ def test_daily_loads_go_on_where_they_stopped(spark, store, tmp_path):
     ]
 
 
+def test_files_that_land_after_their_day_was_loaded_are_applied_in_their_place(spark, store, tmp_path):
+    log, drops = random_log(10, 120), tmp_path / "drops"
+    is_late = {change: change[1].day == 2 or change[0] % 4 == 0 for change in log}
+    write_daily_files(table(spark, CHANGE_LOG_SCHEMA, [change for change in log if not is_late[change]]), str(drops))
+    load_daily_files(store, "live", str(drops))
+    write_daily_files(table(spark, CHANGE_LOG_SCHEMA, filter(is_late.get, log)).coalesce(1), str(tmp_path / "late"))
+    shutil.copytree(tmp_path / "late", drops, dirs_exist_ok=True)
+    for _ in range(2):
+        load_daily_files(store, "live", str(drops))
+    days = [[change for change in log if change[1].day == day] for day in range(1, 5)]
+    assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, *days)
+    assert store.read("live", UNUSABLE_CHANGES).count() == len(set(log)) - len(usable(log))
+    assert store.read("live", LOADED_FILES).where("is_late").count() == 4
+
+
 def test_a_rollback_publishes_the_earlier_state(spark, store):
     log, moment = random_log(8), EPOCH + timedelta(days=2)
     changes = table(spark, CHANGE_LOG_SCHEMA, log)

@@ -5,13 +5,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from indexloom import Field, MappingError
+from indexloom import Field, IndexMapping, MappingError
+from indexloom.operators.mapping import document_columns
+from indexloom.operators.paging import winning_records, with_doc_ids
+from indexloom.plans.changes import UNUSABLE_CHANGES, apply_change_log
 from indexloom.plans.documents import attach_index, compact_index, create_index, read_index
 from indexloom.plans.maintenance import REJECTED_DOCUMENTS, reindex, sync_with_source
 from indexloom.plans.rebuild import LEFT_OUT, LoadOptions, TooManyRejectsError, rebuild
 from indexloom.sources.tables import CHANGE_LOG_SCHEMA
+from indexloom.storage.snapshot import DOCUMENTS
 from indexloom.storage.store import IndexExistsError, Kind
-from tests.helpers import in_order, rows_of, table
+from tests.helpers import in_order, rows_of, shuffled_columns, table
 from tests.model import DOCUMENTS_SCHEMA, EPOCH, SOURCE_SCHEMA, STOCK, STORED
 
 ROWS = [
@@ -110,6 +114,53 @@ def test_a_change_between_catch_up_and_switch_is_not_lost(spark, store, source):
     assert rows_of(store.read("stock"), "doc_id", "version_ms") == [("a", 8)]
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_changes_with_a_lower_seq_that_come_during_the_switch_take_effect(spark, store, source):
+    log = [(10, EPOCH, "index", "x", 9, "high"), (12, EPOCH, "index", "x", 1, "low"), (20, EPOCH, "index", "y", 1, "2nd")]
+    late = [(9, EPOCH, "delete", "a", None, None), (11, EPOCH, "delete", "x", None, None)]
+    late += [(19, EPOCH, "index", "y", 1, "1st"), (8, EPOCH, "unknown", "c", None, None)]
+    hooks = {"catch_up": lambda: table(spark, CHANGE_LOG_SCHEMA, log), "before_publish": lambda _: log.extend(late)}
+    rebuild(store, source, STOCK, "stock", "_1", **hooks)
+    assert rows_of(store.read("stock"), "doc_id", "seq") == [("c", None), ("x", 12), ("y", 19)]
+    assert rows_of(store.read("stock", UNUSABLE_CHANGES), "seq") == [(8,)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_source_is_bucketed_by_default_with_one_shuffle_of_its_records(store, source):
+    rebuild(store, source, STOCK, "stock", "_1")
+    (layer,) = store.resolve("stock").tables[DOCUMENTS].layers
+    winners = winning_records(with_doc_ids(source, STOCK), store.read("stock", LEFT_OUT), layer.buckets)
+    written = winners.select("doc_id", *document_columns(STOCK)).repartition(layer.buckets, "doc_id")
+    assert sum(bool({"stock", "fields"} & columns) for columns in shuffled_columns(written)) == 1
+
+
+def test_a_source_that_gives_the_same_rows_on_every_page(spark, store):
+    rows = [(500 * page + place, name, age) for page in range(300) for place, (name, age) in enumerate([("a", 9), ("b", 10)])]
+    source = table(spark, "pos bigint, name string, age int", rows)
+    without_id = IndexMapping(source.drop("pos").schema, (Field("name"), Field("age")))
+    with pytest.raises(MappingError, match="no id field"):
+        rebuild(store, source, without_id, "people", "_1")
+    rebuild(store, source, replace(without_id, id_field="name"), "people", "_1")
+    assert rows_of(store.read("people"), "pos", "fields.age") == [(149_500, "9"), (149_501, "10")]
+    assert rows_of(store.read("people", LEFT_OUT).groupBy("reason").count()) == [("superseded", 598)]
+
+
+def test_what_is_written_during_a_reindex_is_moved_too(spark, store, monkeypatch):
+    # The last payload is corrupted on purpose.
+    log = [(1, EPOCH, "delete", "a", None, None), (2, EPOCH, "index", "new", 1, "{}"), (3, EPOCH, "index", "b", 9, "{")]
+    create_index(store, "stock", table(spark, DOCUMENTS_SCHEMA, STORED[:3]))
+
+    def publish_after_other_writes(*names, **conditions):
+        monkeypatch.undo()
+        apply_change_log(store, "stock", table(spark, CHANGE_LOG_SCHEMA, log))
+        return store.publish(*names, **conditions)
+
+    monkeypatch.setattr(store, "publish", publish_after_other_writes)
+    assert reindex(store, "stock", STOCK, "_typed").target == "stock_typed"
+    assert rows_of(store.read("stock"), "doc_id", "fields.stock") == [("hot", 0), ("new", None)]
+    assert rows_of(store.read("stock", REJECTED_DOCUMENTS), "doc_id") == [("b",)]
+
+
 def test_a_second_repair_changes_nothing(spark, store, source):
     create_index(
         store, "stock", table(spark, DOCUMENTS_SCHEMA, [("a", 5, "{}"), ("b", 5, "{}"), ("gone", 5, "{}")]), STOCK

@@ -4,6 +4,7 @@ import json
 import os
 import time
 from collections import Counter
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -15,13 +16,15 @@ from pyspark.errors import StreamingQueryException
 from indexloom.operators.changes import net_changes
 from indexloom.plans.changes import UNUSABLE_CHANGES, merge_net_changes
 from indexloom.plans.documents import create_index
+from indexloom.plans.journal import prune_dead_changes, prune_journal
+from indexloom.plans.maintenance import reindex, roll_back
+from indexloom.plans.rebuild import LoadOptions, rebuild
 from indexloom.queries import hits_sql, streams_sql
 from indexloom.queries.listings import LISTING
 from indexloom.queries.syncing import CALL_ORIGIN, CHANGE_ORIGIN
 from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SEARCH_RESPONSES_SCHEMA, SYNC_CALLS_SCHEMA, read_stream
 from indexloom.storage.scratch import materialize
 from indexloom.streaming import index, monitors, records
-from indexloom.streaming.journal import prune_journal
 from indexloom.streaming.runner import StreamOptions, start_into
 from tests.awkward import hashed
 from tests.comparing import assert_matches_sql
@@ -83,19 +86,24 @@ def live_index(spark, store):
     create_index(store, "live", table(spark, DOCUMENTS_SCHEMA, STORED), STOCK)
 
 
+def run_counting_stream(store, feed, stored: list[tuple], delivered: list[tuple], **options) -> None:
+    """Work off the feed, and compare the index and both counts with the model."""
+    counts = {"count_changes": True, "count_by": "stock"}
+    index.stream_changes(store, "live", feed.stream(), feed.options(**options), **counts).awaitTermination()
+    expected = after_changes(stored, delivered)
+    per_stock = Counter(json.loads(row[3])["stock"] for row in expected)
+    per_document = Counter(hashed(row[3]) for row in usable(delivered))
+    assert rows_of(store.read("live"), *CHANGE_ORIGIN) == expected
+    assert dict(rows_of(store.read("live", index.FACET_COUNTS))) == per_stock
+    assert dict(rows_of(index.change_activity(store, "live"), "doc_id", "n_changes")) == per_document
+
+
 @pytest.mark.usefixtures("live_index", "either_plan")
 def test_index_and_counts_are_right_after_every_batch_stop_and_crash(store, feed):
     log = random_log(11, 100)
 
     def run_and_check(delivered: list[tuple], **options) -> None:
-        counts = {"count_changes": True, "count_by": "stock"}
-        index.stream_changes(store, "live", feed.stream(), feed.options(**options), **counts).awaitTermination()
-        expected = after_changes(STORED, delivered)
-        per_stock = Counter(json.loads(row[3])["stock"] for row in expected)
-        per_document = Counter(hashed(row[3]) for row in usable(delivered))
-        assert rows_of(store.read("live"), *CHANGE_ORIGIN) == expected
-        assert dict(rows_of(store.read("live", index.FACET_COUNTS))) == per_stock
-        assert dict(rows_of(index.change_activity(store, "live"), "doc_id", "n_changes")) == per_document
+        run_counting_stream(store, feed, STORED, delivered, journal_slack_bytes=0, **options)
         assert store.read("live", UNUSABLE_CHANGES).count() == len(set(delivered)) - len(usable(delivered))
 
     for start in range(0, 120, 30):
@@ -109,6 +117,68 @@ def test_index_and_counts_are_right_after_every_batch_stop_and_crash(store, feed
     assert store.leftovers() == []
 
 
+@pytest.mark.usefixtures("live_index")
+def test_a_change_stream_goes_on_across_a_reindex_and_a_rebuild(spark, store, feed):
+    log = random_log(15, 75)
+    feed.drop(log[:30])
+    run_counting_stream(store, feed, STORED, log[:30])
+    reindex(store, "live", STOCK, "_2")
+    feed.drop(log[10:60])
+    run_counting_stream(store, feed, STORED, log[:60])
+    source = table(spark, SOURCE_SCHEMA, [(0, 0, "a", "7"), (1, 0, "z", "7")])
+    catch_up = partial(table, spark, CHANGE_LOG_SCHEMA, log[:60])
+    rebuild(store, source, STOCK, "live", "_3", options=LoadOptions(version_ms=5), catch_up=catch_up)
+    feed.drop(log[:10] + log[50:])
+    run_counting_stream(store, feed, [(key, 5, f'{{"record_id":"{key}","stock":"7"}}') for key in "az"], log)
+    assert store.leftovers() == []
+
+
+@pytest.mark.usefixtures("live_index")
+def test_neither_repeats_nor_late_changes_bring_back_what_a_rollback_undid(spark, store, feed):
+    faulty = [(9, EPOCH + timedelta(days=2), "index", "a", 99, '{"stock":"1"}')]
+    late = [(1, EPOCH, "index", "a", 6, '{"stock":"2"}')]
+    feed.drop(faulty)
+    index.stream_changes(store, "live", feed.stream(), feed.options()).awaitTermination()
+    given = table(spark, DOCUMENTS_SCHEMA, STORED), table(spark, CHANGE_LOG_SCHEMA, faulty)
+    roll_back(store, "live", EPOCH + timedelta(days=1), *given, "_back")
+    feed.drop(faulty + late)
+    index.stream_changes(store, "live", feed.stream(), feed.options()).awaitTermination()
+    assert rows_of(store.read("live"), *CHANGE_ORIGIN) == after_changes(STORED, late)
+
+
+def test_a_pruned_journal_holds_exactly_what_may_stand_again(store, feed):
+    log = random_log(16)
+    for rows in (log[:40], log[40:], log[:90]):
+        feed.drop(rows)
+    index.keep_journal(store, "journal", feed.stream(), feed.options(journal_slack_bytes=0)).awaitTermination()
+    with store.edit("journal") as snapshot:
+        prune_dead_changes(snapshot)
+    changes = [(seq, hashed(key), None if op == "delete" else version) for seq, _, op, key, version, _ in usable(log)]
+
+    def is_dead(seq, doc_id, version):
+        later = [other for its_seq, its_id, other in changes if its_id == doc_id and its_seq > seq]
+        return None in later or (version is not None and any(other > version for other in later))
+
+    kept = rows_of(store.read("journal", index.CHANGE_JOURNAL))
+    assert sorted(row[0] for row in kept) == [change[0] for change in changes if not is_dead(*change)]
+    assert after_changes(STORED, kept) == after_changes(STORED, log)
+    assert store.read("journal", UNUSABLE_CHANGES).count() == len(set(log)) - len(usable(log))
+
+
+@pytest.mark.usefixtures("live_index")
+@pytest.mark.parametrize(
+    ("start", "history"), [(index.stream_changes, "change_journal"), (monitors.watch_late_writes, "seen_writes")]
+)
+def test_a_batch_in_order_reads_no_earlier_changes(store, feed, start, history):
+    feed.drop([(1, EPOCH, "index", "x", 2, "{}")])
+    start(store, "live", feed.stream(), feed.options()).awaitTermination()
+    for path in folder_of(store.read("live", history)).glob("*.parquet"):
+        path.write_bytes(b"spoiled on purpose, so that reading this file fails")
+    feed.drop([(2, EPOCH, "index", "x", 1, "{}")])
+    start(store, "live", feed.stream(), feed.options()).awaitTermination()
+    assert store.resolve("live").progress[f"highest:{history}"] == 2
+
+
 @pytest.mark.usefixtures("live_index")
 def test_a_late_delete_brings_back_a_write_that_had_lost(store, feed):
     feed.drop([(1, EPOCH, "index", "a", 9, "high"), (3, EPOCH, "index", "a", 1, "low")])
@@ -183,6 +253,23 @@ def test_calls_in_any_order_of_delivery(spark, store, tmp_path):
     assert rows_of(store.read("live"), *CALL_ORIGIN) == after_calls(STORED, calls, source)
 
 
+@pytest.mark.usefixtures("live_index")
+def test_a_stream_of_calls_goes_on_across_a_reindex_and_a_rebuild(spark, store, tmp_path):
+    (calls, source), feed = random_calls(17), Feed(spark, tmp_path, SYNC_CALLS_SCHEMA)
+    read_source = partial(table, spark, SOURCE_SCHEMA, source)
+
+    def index_after(delivered: list[tuple]) -> list[tuple]:
+        feed.drop(delivered)
+        index.stream_calls(store, "live", feed.stream(), read_source, feed.options()).awaitTermination()
+        return rows_of(store.read("live"), *CALL_ORIGIN)
+
+    index_after(calls[:40])
+    reindex(store, "live", STOCK, "_2")
+    assert index_after(calls[30:]) == after_calls(STORED, calls, source)
+    rebuild(store, read_source(), STOCK, "live", "_3")
+    assert rows_of(store.read("live"), *CALL_ORIGIN) == index_after(calls[:20])
+
+
 @pytest.mark.usefixtures("live_index")
 def test_each_batch_of_calls_sees_the_source_afresh_and_leaves_no_scratch(spark, store, tmp_path):
     scratch = folder_of(materialize(spark.range(1))).parent
