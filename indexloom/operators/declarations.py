@@ -2,7 +2,7 @@
 
 `types` has `type_id`, `parent_id` and `index_name`. `fields` has what each type declares itself:
 `field_id`, `type_id`, `field_name`, `declared_as`, `ref_type_id`, `field_type` (null if the field
-is not mapped), `analyzer`, `copy_to` and `is_id`.
+is not mapped), `analyzer`, `copy_to`, `sort_default` and `is_id`.
 """
 
 from functools import reduce
@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexloom.operators.graph import hops_per_pass, lineage, shortest_paths
+from indexloom.operators.graph import DirectedGraph, hops_per_pass, lineage
 from indexloom.operators.ordering import before, number_rows_within
 from indexloom.operators.skew import lookup_join
 from indexloom.spec import DATE_FORMATS, SORTABLE_SUB_FIELD, Analyzer, FieldType
@@ -18,8 +18,6 @@ from indexloom.storage.scratch import materialize, materialize_measured
 
 # The program types that a LIST may have.
 LIST_TYPES = ("List", "Set")
-# A mapping with more fields is written in several parts, which a backend adds up.
-FIELDS_PER_MAPPING_PART = 10_000
 
 
 def inherited_fields(types: DataFrame, fields: DataFrame) -> DataFrame:
@@ -66,34 +64,49 @@ def find_problems(types: DataFrame, fields: DataFrame) -> DataFrame:
     return misdeclared.unionByName(repeated).unionByName(no_id, allowMissingColumns=True)
 
 
+def declared_fields(types: DataFrame, fields: DataFrame) -> DataFrame:
+    """All own, inherited and embedded fields of every indexed `type_id`: a row per dotted `path` and `field_id`.
+
+    `depth` tells how far up a field, or the outermost one around it, is inherited from. `is_id` holds only
+    outside embedded records, and `copy_to` only where it has an effect.
+    """
+    of_known_types = lookup_join(fields, types.select("type_id"), "type_id", "left_semi", spread_by="field_id")
+    own = of_known_types.withColumnRenamed("type_id", "declarer")
+    scopes = _scopes(types, own.where(_embeds_record())).groupBy("type_id", "prefix", "declarer").agg(F.min("depth"))
+    scopes = scopes.toDF("type_id", "prefix", "declarer", "depth")
+    return lookup_join(scopes, own, "declarer", "inner", spread_by="type_id").select(
+        "type_id",
+        F.concat("prefix", "field_name").alias("path"),
+        *("field_id", "field_name", "depth", "field_type", "analyzer", "sort_default"),
+        F.when(_is_default_text(), F.nullif("copy_to", F.lit(""))).alias("copy_to"),
+        (F.col("is_id") & (F.col("prefix") == "")).alias("is_id"),
+        _embeds_record().eqNullSafe(True).alias("embeds_record"),
+    )
+
+
 def flat_mappings(types: DataFrame, fields: DataFrame) -> DataFrame:
     """The mapping of every indexed type: a row per `path` and field, with sub-fields, analyzers and date formats."""
-    mapped = _mapped_fields(types, fields).withColumnRenamed("type_id", "declarer")
-    scopes = _scopes(types, mapped.where(_embeds_record()))
-    leaves = lookup_join(scopes, mapped.where(~_embeds_record()), "declarer", "inner", spread_by="type_id")
-    rows = leaves.select(
-        "type_id", "field_id", F.concat("prefix", "field_name").alias("name"), F.explode(_variants()).alias("variant")
-    )
-    return (
-        rows.groupBy("type_id", F.concat("name", "variant.suffix").alias("path"), "field_id")
-        .agg(F.min("variant").alias("variant"))
-        .select("type_id", "path", "field_id", "variant.*")
-        .drop("suffix")
-        .withColumn("format", F.when(F.col("mapped_type") == "date", "||".join(DATE_FORMATS)))
-    )
+    return mapped_paths(declared_fields(types, fields))
 
 
-def mapping_documents(types: DataFrame, mappings: DataFrame) -> DataFrame:
-    """One row per index with all its `properties`, from `flat_mappings`; a huge mapping has several, told by `part`."""
-    n_parts = mappings.groupBy("type_id").agg(F.ceil(F.count("*") / FIELDS_PER_MAPPING_PART).alias("n_parts"))
-    entry = F.struct("path", F.col("mapped_type").alias("type"), "analyzer", "copy_to", "format", "fielddata")
-    parts = (
-        lookup_join(mappings, n_parts, "type_id", "inner", spread_by="path")
-        .groupBy("type_id", F.pmod(F.hash("field_id"), "n_parts").alias("part"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("properties"))
-    )
-    documents = _indexed(types).join(parts, "type_id", "left").fillna({"part": 0})
-    return documents.select("index_name", "type_id", "part", F.coalesce("properties", F.array()).alias("properties"))
+def mapped_paths(declared: DataFrame) -> DataFrame:
+    """`flat_mappings` from `declared_fields`."""
+    leaves = declared.where(F.col("field_type").isNotNull() & ~F.col("embeds_record"))
+    entries = leaves.select("type_id", "path", "field_id", F.inline(_variants()))
+    date_formats = F.when(F.col("mapped_type") == "date", "||".join(DATE_FORMATS))
+    return entries.withColumns({"path": F.concat("path", "suffix"), "format": date_formats}).drop("suffix")
+
+
+def mapping_lines(types: DataFrame, mappings: DataFrame) -> DataFrame:
+    """`flat_mappings` sorted by `index_name`, so that each mapping, of any size, is one run of lines.
+
+    An index without mapped fields has one line without a path.
+    """
+    indexes = _indexed(types)
+    empty = indexes.join(mappings.select("type_id").distinct(), "type_id", "left_anti")
+    named = lookup_join(mappings, indexes, "type_id", "inner", spread_by="path")
+    lines = named.select("index_name", *mappings.columns).unionByName(empty, allowMissingColumns=True)
+    return lines.orderBy("index_name", "path", "field_id")
 
 
 def conflicting_paths(mappings: DataFrame) -> DataFrame:
@@ -118,11 +131,12 @@ def used_types(types: DataFrame, fields: DataFrame) -> DataFrame:
     embedded = _mapped_fields(types, fields).where(_embeds_record()).select("type_id", "ref_type_id")
     uses = types.select("type_id", "parent_id").union(embedded).toDF("source", "target").dropna()
     known_types = types.select(F.col("type_id").alias("target"))
-    paths = shortest_paths(lookup_join(uses, known_types, "target", "left_semi", spread_by="source"))
-    is_loop = F.col("source") == F.col("target")
-    itself = types.select("type_id", "type_id", F.lit(0))
-    reached = paths.where(~is_loop).union(itself).toDF("type_id", "used_type_id", "distance")
-    loops = paths.where(is_loop).select(F.col("source").alias("used_type_id"), F.lit(True).alias("in_loop"))
+    graph = DirectedGraph(lookup_join(uses, known_types, "target", "left_semi", spread_by="source"))
+    paths = graph.paths_from(_indexed(types).select("type_id")).where(F.col("source") != F.col("target"))
+    itself = _indexed(types).select("type_id", "type_id", F.lit(0))
+    reached = paths.union(itself).toDF("type_id", "used_type_id", "distance")
+    looping = graph.loops_among(reached.groupBy("used_type_id").agg(F.min("distance")))
+    loops = looping.toDF("used_type_id").withColumn("in_loop", F.lit(True))
     by_index = lookup_join(reached, _indexed(types), "type_id", "inner", spread_by="used_type_id")
     marked = lookup_join(by_index, loops, "used_type_id", "left", spread_by="type_id").fillna({"in_loop": False})
     return marked.select("type_id", "index_name", "used_type_id", "distance", "in_loop")
@@ -132,9 +146,9 @@ def _indexed(types: DataFrame) -> DataFrame:
     return types.where(F.col("index_name").isNotNull()).select("type_id", "index_name")
 
 
-def _ancestry(types: DataFrame) -> DataFrame:
-    """`type_id`, and the `declarer` and `depth` of each type whose fields it has."""
-    lines = lineage(types.select(F.col("type_id").alias("node"), F.col("parent_id").alias("parent")))
+def _ancestry(types: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Each `type_id`, or `only` some, and the `declarer` and `depth` of each type whose fields it has."""
+    lines = lineage(types.select(F.col("type_id").alias("node"), F.col("parent_id").alias("parent")), only)
     return lines.withColumnsRenamed({"node": "type_id", "ancestor": "declarer"})
 
 
@@ -189,18 +203,18 @@ def _repeated_names(ancestry: DataFrame, mapped: DataFrame) -> DataFrame:
 
 
 def _scopes(types: DataFrame, embedding: DataFrame) -> DataFrame:
-    """`type_id`, `prefix` and `declarer`: under which path an indexed type has the fields of which type."""
+    """`type_id`, `depth`, `prefix` and `declarer`: under which path an indexed type has the fields of which type."""
     steps = materialize(_embedding_steps(types, embedding))
-    roots = lookup_join(_ancestry(types), _indexed(types), "type_id", "left_semi", spread_by="declarer")
-    level = roots.select("type_id", F.lit("").alias("prefix"), "declarer", F.array().cast("array<long>").alias("path"))
-    found, depth = [level], 0
+    roots, no_path = _ancestry(types, _indexed(types).select("type_id")), F.array().cast("array<long>")
+    level = roots.select("type_id", "depth", F.lit("").alias("prefix"), "declarer", no_path.alias("path"))
+    found, n_levels = [level], 0
     while True:
         hops = []
         for _ in range(hops_per_pass(steps)):
             level = _embed_next(level, steps)
             hops.append(level)
-        depth += len(hops)
-        is_deepest = F.size("path") == depth
+        n_levels += len(hops)
+        is_deepest = F.size("path") == n_levels
         written, n_deepest = materialize_measured(reduce(DataFrame.union, hops), F.count_if(is_deepest))
         found.append(written)
         if not n_deepest:
@@ -225,6 +239,7 @@ def _embed_next(scopes: DataFrame, steps: DataFrame) -> DataFrame:
     deeper = lookup_join(scopes, steps, "declarer", "inner", spread_by="type_id")
     return deeper.where(~F.array_contains("path", F.col("ref_type_id"))).select(
         "type_id",
+        "depth",
         F.concat("prefix", "field_name", F.lit(".")).alias("prefix"),
         F.col("inner").alias("declarer"),
         F.array_append("path", F.col("ref_type_id")).alias("path"),
@@ -244,14 +259,14 @@ def _variants() -> Column:
             F.lit(fielddata).alias("fielddata"),
         )
 
-    copy_target = F.when(_is_default_text(), F.nullif("copy_to", F.lit("")))
-    text = [entry("", "text", copy_to=copy_target), entry(".raw", "keyword")]
+    text = [entry("", "text", copy_to=F.col("copy_to")), entry(".raw", "keyword")]
     pinyin = [
         entry(f".{name}", "text", used.lower(), fielddata=True if name == SORTABLE_SUB_FIELD else None)
         for name, used in Analyzer.PINYIN.sub_fields.items()
     ]
     return (
         F.when(kind == FieldType.LIST, F.array(entry("", "keyword")))
+        .when(kind == FieldType.DATE, F.array(entry("", "date")))
         .when(kind != FieldType.TEXT, F.array(entry("", F.lower(kind), analyzer)))
         .when(~_has_analyzer(), F.array(*text))
         .when(F.col("analyzer") == Analyzer.PINYIN, F.array(*text, *pinyin))

@@ -1,5 +1,7 @@
 """Graph work in few passes, however long the chains. Each is written out, so a lost executor costs one at most."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from indexloom.sizing import is_small
 from indexloom.storage.scratch import materialize, materialize_measured
 
 _BROADCAST_HOPS = 5
-_FEW_PATHS_PER_EDGE = 8
+_JUMPS_PER_EDGE = 8
 
 
 def hops_per_pass(steps: DataFrame) -> int:
@@ -16,44 +18,71 @@ def hops_per_pass(steps: DataFrame) -> int:
     return _BROADCAST_HOPS if is_small(steps) else 1
 
 
-def lineage(nodes: DataFrame) -> DataFrame:
+def lineage(nodes: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """`node`, `ancestor` and `depth` for rows of a unique `node` and its `parent`; a node is its own at depth 0.
 
     A line ends at a parent that is null, unknown or already in it. Each pass at least doubles the
-    known part of every line.
+    known part of every line. With `starts`, other nodes are followed only as far as those need it.
     """
-    longer_line = F.array_union("line", F.coalesce("more", F.array())).alias("line")
-    unvisited_next = F.when(~F.array_contains("line", F.col("after")), F.col("after")).alias("next")
-    lines = nodes.select("node", F.array("node").alias("line"), F.col("parent").alias("next"))
+    every_line = nodes.select("node", F.array("node").alias("line"), F.col("parent").alias("next"))
+    lines = every_line if starts is None else every_line.join(starts.toDF("node"), "node", "left_semi")
     while True:
-        onward = lines.toDF("next", "more", "after")
-        for _ in range(hops_per_pass(onward)):
-            joined = lookup_join(lines, onward, "next", "left", spread_by="node")
-            lines = joined.select("node", longer_line, "after").select("node", "line", unvisited_next)
-        lines, n_open = materialize_measured(lines, F.count("next"))
+        lines, n_open = _extend_lines(lines, every_line)
         if not n_open:
             return lines.select("node", F.posexplode("line").alias("depth", "ancestor"))
+        every_line = lines if starts is None else _extend_lines(every_line, every_line)[0]
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """`source`, `target` and least `distance` wherever one or more edges lead from one to the other.
+class DirectedGraph:
+    """Searches outward from chosen nodes, along edges of `source` and `target`.
 
-    A node reaches itself only through a loop. Each pass extends just the paths of exactly the
-    length known so far. While these are few, as along chains, it appends all known paths and so
-    doubles that length. Where they are many that would give cubic work, so it appends single edges.
+    To cross long chains quickly it makes tables of jumps over 2, 4, 8, ... edges, when a search first
+    needs them and only while they are not much larger than the graph.
     """
-    single_steps = edges.select("source", "target", F.lit(1).alias("distance")).distinct()
-    paths, n_edges = materialize_measured(single_steps, F.count("*"))
-    single_steps, known, n_longest = paths, 1, n_edges
-    while n_longest:
-        appended, reach = (paths, known) if n_longest <= _FEW_PATHS_PER_EDGE * n_edges else (single_steps, 1)
-        longest = paths.where(F.col("distance") == known).select("source", F.col("target").alias("via"))
-        onward = appended.select(F.col("source").alias("via"), "target", (F.col("distance") + known).alias("distance"))
-        extended = lookup_join(longest, onward, "via", "inner", spread_by="source").drop("via")
-        shortest = paths.unionByName(extended).groupBy("source", "target").agg(F.min("distance").alias("distance"))
-        known += reach
-        paths, n_longest = materialize_measured(shortest, F.count_if(F.col("distance") == known))
-    return paths
+
+    def __init__(self, edges: DataFrame):
+        self.edges, self._n_edges = materialize_measured(edges.select("source", "target").distinct(), F.count("*"))
+        self._jumps, self._is_dense = [self.edges], False
+
+    def paths_from(self, starts: DataFrame) -> DataFrame:
+        """`source`, `target` and least `distance` wherever edges lead from a start; to itself only by a loop."""
+        sources = starts.toDF("source").distinct()
+        first_steps = lookup_join(self.edges, sources, "source", "left_semi", spread_by="target")
+        paths, known, level = first_steps.withColumn("distance", F.lit(1)), 1, 0
+        while True:
+            jumps, reach = self._jumps[level], 1 << level
+            found = [paths.where(F.col("distance") > known - reach)]
+            for _ in range(hops_per_pass(jumps)):
+                found.append(_shortest(_follow(found[-1], jumps).withColumn("distance", F.col("distance") + reach)))
+                known += reach
+            extended = _shortest(reduce(DataFrame.unionByName, found[1:], paths))
+            paths, n_longest = materialize_measured(extended, F.count_if(F.col("distance") == known))
+            if not n_longest:
+                return paths
+            level += self._has_jumps(level + 1)
+
+    def loops_among(self, distances: DataFrame) -> DataFrame:
+        """The nodes that reach themselves, among all that a search has reached, given with their least distance.
+
+        Every loop has an edge that leads no further out. So only what the ends of such edges reach is searched.
+        """
+        edges = self.edges
+        for end, other in (("source", "target"), ("target", "source")):
+            edges = lookup_join(edges, distances.toDF(end, f"{end}_distance"), end, "inner", spread_by=other)
+        around = self.paths_from(materialize(edges.where("target_distance <= source_distance").select("target")))
+        looping = around.where("source = target").select("source")
+        suspects = lookup_join(around, looping, "source", "left_semi", spread_by="target").select("target")
+        return self.paths_from(suspects).where("source = target").select(F.col("source").alias("node"))
+
+    def _has_jumps(self, level: int) -> bool:
+        if level == len(self._jumps) and not self._is_dense:
+            halves = self._jumps[-1]
+            ends = halves.select(F.posexplode(F.array("source", "target")).alias("is_in", "node")).groupBy("node")
+            through = ends.agg((F.sum("is_in") * F.sum(1.0 - F.col("is_in"))).alias("n")).agg(F.sum("n")).first()[0]
+            self._is_dense = through > _JUMPS_PER_EDGE * self._n_edges
+            if not self._is_dense:
+                self._jumps.append(materialize(_follow(halves, halves).select("source", "target").distinct()))
+        return level < len(self._jumps)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -74,6 +103,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _extend_lines(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+    """Append to each line the `known` ones that follow it. Also returns how many lines are still open."""
+    longer_line = F.array_union("line", F.coalesce("more", F.array())).alias("line")
+    unvisited_next = F.when(~F.array_contains("line", F.col("after")), F.col("after")).alias("next")
+    onward = known.toDF("next", "more", "after")
+    for _ in range(hops_per_pass(onward)):
+        joined = lookup_join(lines, onward, "next", "left", spread_by="node")
+        lines = joined.select("node", longer_line, "after").select("node", "line", unvisited_next)
+    return materialize_measured(lines, F.count("next"))
+
+
+def _follow(paths: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Move the `target` of each path along the jumps that start there."""
+    ending = paths.withColumnRenamed("target", "via")
+    return lookup_join(ending, jumps.toDF("via", "target"), "via", "inner", spread_by="source").drop("via")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("source", "target").agg(F.min("distance").alias("distance"))
+
+
 def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each edge between two different nodes once, from the higher `a` to the lower `b`, and their number."""
     links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("a", "b")

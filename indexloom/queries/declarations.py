@@ -10,7 +10,7 @@ from indexloom.queries.listings import LISTING, Listings
 
 
 def compile_mappings(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The flat mapping of every indexed type. Each index's mapping is also written as a line of JSON.
+    """The flat mapping of every indexed type. It is also written as JSON lines, sorted by index.
 
     Inherited fields are included, and embedded types are expanded into dotted paths until one
     repeats. Each text field brings the sub-fields of its analyzer.
@@ -18,7 +18,7 @@ def compile_mappings(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     tables = Listings(spark, sf_dir, out_dir)
     types = tables.table("record_types")
     mappings = tables.save("mapped_paths", declarations.flat_mappings(types, tables.table("field_specs")))
-    declarations.mapping_documents(types, mappings).write.json(f"{tables.out_dir}/mappings")
+    declarations.mapping_lines(types, mappings).write.json(f"{tables.out_dir}/mappings")
     return mappings.select("type_id", "path", "field_id", "mapped_type", "analyzer", "copy_to")
 
 

@@ -32,7 +32,8 @@ leaves AS (
     WHERE field_type <> 'OBJECT' AND (field_type <> 'LIST' OR ref_type_id IS NULL)
 )
 SELECT type_id, path, field_id, CASE field_type WHEN 'LIST' THEN 'keyword' ELSE lower(field_type) END AS mapped_type,
-       CASE WHEN field_type NOT IN ('TEXT', 'LIST') AND analyzer <> 'DEFAULT' THEN lower(analyzer) END AS analyzer,
+       CASE WHEN field_type NOT IN ('TEXT', 'LIST', 'DATE') AND analyzer <> 'DEFAULT'
+            THEN lower(analyzer) END AS analyzer,
        CASE WHEN field_type = 'TEXT' AND analyzer = 'DEFAULT' THEN copy_to END AS copy_to
 FROM leaves
 UNION ALL SELECT type_id, path || '.raw', field_id, 'keyword', NULL, NULL FROM leaves WHERE field_type = 'TEXT'

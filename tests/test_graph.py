@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from indexloom.operators.graph import connected_components, lineage, shortest_paths
+from indexloom.operators.graph import DirectedGraph, connected_components, lineage
 from tests.helpers import in_order, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("either_plan")
@@ -25,13 +25,26 @@ def test_lines_end_at_null_unknown_and_repeated_parents(spark):
         while parents[line[-1]] in parents and parents[line[-1]] not in line:
             line.append(parents[line[-1]])
         expected += [(node, ancestor, depth) for depth, ancestor in enumerate(line)]
-    found = lineage(table(spark, "node bigint, parent bigint", parents.items()))
-    assert rows_of(found, "node", "ancestor", "depth") == in_order(expected)
+    nodes = table(spark, "node bigint, parent bigint", parents.items())
+    assert rows_of(lineage(nodes), "node", "ancestor", "depth") == in_order(expected)
+    of_some = lineage(nodes, table(spark, "node bigint", zip([50, 81])))
+    assert rows_of(of_some, "node", "ancestor", "depth") == in_order(row for row in expected if row[0] in (50, 81))
 
 
 def assert_paths_equal_a_breadth_first_search(spark, edges: list[tuple]) -> None:
+    graph = DirectedGraph(table(spark, "source bigint, target bigint", edges))
     expected = [(source, *reached) for source in dict(edges) for reached in breadth_first(edges, source).items()]
-    assert rows_of(shortest_paths(table(spark, "source bigint, target bigint", edges))) == in_order(expected)
+    assert rows_of(graph.paths_from(graph.edges.select("source"))) == in_order(expected)
+
+
+def test_loops_are_found_wherever_a_search_enters_them(spark):
+    chance = random.Random(7)
+    edges = [(-1, 0), (-1, 20), (3, 3)] + [(node, node + chance.randint(-2, 6)) for node in [*range(30)] * 2]
+    distances = breadth_first(edges, -1) | {-1: 0}
+    graph = DirectedGraph(table(spark, "source bigint, target bigint", edges))
+    looping = [(node,) for node in distances if node in breadth_first(edges, node)]
+    assert rows_of(graph.loops_among(table(spark, "node bigint, distance int", distances.items()))) == in_order(looping)
+    assert 3 < len(looping) < len(distances) - 3
 
 
 def test_shortest_paths_along_chains_and_loops(spark):

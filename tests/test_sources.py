@@ -1,4 +1,6 @@
 import json
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tests.model import DOCUMENTS_SCHEMA, EPOCH, SOURCE_SCHEMA, STOCK, STORED, a
 
 
 def json_lines(folder):
-    return [[json.loads(line) for line in path.read_bytes().splitlines()] for path in folder.glob("part-*")]
+    return [[json.loads(line) for line in path.read_bytes().splitlines()] for path in sorted(folder.glob("part-*"))]
 
 
 def test_bulk_files_alternate_actions_and_documents_and_keep_pages_whole(spark, tmp_path):
@@ -116,11 +118,10 @@ def test_database_ranges_are_even_despite_a_huge_gap(spark):
 
 def test_each_index_gets_one_mapping_with_its_date_formats(spark, sample_dir, tmp_path):
     n_paths = compile_mappings(spark, sample_dir, str(tmp_path)).count()
-    mappings = [mapping for lines in json_lines(tmp_path / "mappings") for mapping in lines]
+    entries = [entry for lines in json_lines(tmp_path / "mappings") for entry in lines]
     indexed = spark.read.parquet(f"{sample_dir}/record_types.parquet").dropna(subset="index_name")
-    assert in_order((mapping["index_name"],) for mapping in mappings) == rows_of(indexed, "index_name")
-    entries = [entry for mapping in mappings for entry in mapping["properties"]]
-    assert len(entries) == n_paths
-    assert {entry["format"] for entry in entries if entry["type"] == "date"} == {
+    assert in_order((name,) for name, _ in groupby(entries, itemgetter("index_name"))) == rows_of(indexed, "index_name")
+    assert sum("path" in entry for entry in entries) == n_paths
+    assert {entry["format"] for entry in entries if entry.get("mapped_type") == "date"} == {
         "yyyy-MM-dd HH:mm:ss||yyyy-MM-dd||epoch_millis"
     }
