@@ -48,7 +48,7 @@ _ARGUMENTS = {
     "--suffix": {"required": True, "help": "added to the alias to name the index"},
     "--max-rejects": {"type": int, "help": "fail if more rows than this are rejected"},
     "--unique-ids": {"action": "store_true", "help": "no id repeats in the source"},
-    "--buckets": {"type": int, "help": "bucket the documents by id; about one per gigabyte"},
+    "--buckets": {"type": int, "help": "buckets for the documents; by default as their size calls for"},
     "--catch-up": {"help": "change log that grows during the rebuild"},
     "--resume": {"action": "store_true", "help": "publish the index if an earlier run has loaded it"},
     "--through": {"type": date.fromisoformat, "help": "the last day to load"},
@@ -119,10 +119,10 @@ def _rebuild(store: IndexStore, options: Namespace) -> dict:
     return asdict(cutover)
 
 
-@_command("attach", "input", *_NEW_INDEX)
+@_command("attach", "input", *_NEW_INDEX, "--buckets")
 def _attach(store: IndexStore, options: Namespace) -> None:
     """Make an unpublished index of an existing Parquet table of documents, without copying it."""
-    attach_index(store, options.alias + options.suffix, options.input, _mapping(store.spark, options))
+    attach_index(store, options.alias + options.suffix, options.input, _mapping(store.spark, options), options.buckets)
 
 
 @_command("publish", "--suffix")
@@ -197,10 +197,10 @@ def _repair(store: IndexStore, options: Namespace) -> dict:
     return _counts(sync_with_source(store, options.alias, source, F.expr(options.version), _id_rule(options)), "action")
 
 
-@_command("reindex", *_NEW_INDEX)
+@_command("reindex", *_NEW_INDEX, "--buckets")
 def _reindex(store: IndexStore, options: Namespace) -> dict:
     """Move the stored documents to another mapping."""
-    return asdict(reindex(store, options.alias, _mapping(store.spark, options), options.suffix))
+    return asdict(reindex(store, options.alias, _mapping(store.spark, options), options.suffix, options.buckets))
 
 
 @_command("roll-back", "input", "--baseline", "--moment", "--suffix")
@@ -210,10 +210,10 @@ def _roll_back(store: IndexStore, options: Namespace) -> dict:
     return _counts(roll_back(store, options.alias, options.moment, baseline, log, options.suffix), "effect")
 
 
-@_command("compact")
+@_command("compact", "--buckets")
 def _compact(store: IndexStore, options: Namespace) -> None:
     """Rewrite the documents as a single folder."""
-    compact_index(store, options.alias)
+    compact_index(store, options.alias, options.buckets)
 
 
 @_command("dump", "output")
@@ -245,11 +245,11 @@ def _export_changes(store: IndexStore, options: Namespace) -> None:
 
 @_command("hydrate", "input", "output", "--highlights")
 def _hydrate(store: IndexStore, options: Namespace) -> dict:
-    """Turn search responses into the tables records and failures."""
+    """Turn search responses into a table of records, with the failures as its partition has_failed=true."""
     responses = store.spark.read.schema(SEARCH_RESPONSES_SCHEMA).parquet(options.input)
     policy = hydrate_highlighted if options.highlights else hydrate
-    tables = policy(responses, _stored_mapping(store, options).record)._asdict()
-    return {name: write_table(rows, f"{options.output}/{name}").count() for name, rows in tables.items()}
+    tables = policy(responses, _stored_mapping(store, options).record, path=options.output)._asdict()
+    return {name: rows.count() for name, rows in tables.items()}
 
 
 @_command("status")

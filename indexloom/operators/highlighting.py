@@ -7,9 +7,12 @@ from pyspark.sql.types import StructType
 from indexloom.functions.text import mark_terms, passages, tokens
 from indexloom.operators.ordering import top_per_group
 from indexloom.operators.parsing import document_fields, evaluate_once
-from indexloom.operators.search import match_all, match_any
+from indexloom.operators.search import match_all, match_any, query_terms
+from indexloom.operators.skew import lookup_join
 from indexloom.storage.scratch import materialize
 
+FRAGMENT_SIZE, MAX_FRAGMENTS = 100, 5
+
 
 def highlight_matches(searches: DataFrame, documents: DataFrame, field: str) -> DataFrame:
     """`search_id` and each document whose `field` has all the terms, with these marked in the field."""
@@ -18,7 +21,11 @@ def highlight_matches(searches: DataFrame, documents: DataFrame, field: str) ->
 
 
 def best_fragments(
-    searches: DataFrame, documents: DataFrame, field: str, fragment_size: int = 100, max_fragments: int = 5
+    searches: DataFrame,
+    documents: DataFrame,
+    field: str,
+    fragment_size: int = FRAGMENT_SIZE,
+    max_fragments: int = MAX_FRAGMENTS,
 ) -> DataFrame:
     """`search_id`, `doc_id`, `place`, `score` and marked `fragment` of the best passages that have a term.
 
@@ -26,15 +33,9 @@ def best_fragments(
     the earlier comes first. Texts are cut into passages before they meet the searches, so a long
     text is read whole but never copied per search.
     """
-    passage = F.posexplode(passages(F.col(field), fragment_size)).alias("passage_no", "passage")
-    analysed = evaluate_once(documents.select("doc_id", passage), "tokens", tokens(F.col("passage")))
+    analysed = _passages(documents, field, fragment_size)
     matches = match_any(searches, analysed, F.col("tokens"), unique_by=("doc_id", "passage_no"))
-    n_terms = F.array_size(F.array_intersect("terms", "tokens"))
-    n_marks = F.array_size(F.filter("tokens", lambda token: F.array_contains("terms", token)))
-    scored = matches.withColumn("score", n_terms + 1 - n_terms / n_marks)
-    best = top_per_group(scored, ["search_id", "doc_id"], [F.desc("score"), "passage_no"], max_fragments)
-    fragment = mark_terms(F.rtrim("passage"), F.col("terms"))
-    return best.select("search_id", "doc_id", "place", "score", fragment.alias("fragment"))
+    return _mark_best(matches, max_fragments)
 
 
 def as_highlights(fragments: DataFrame, field: str) -> DataFrame:
@@ -47,11 +48,14 @@ def as_responses(searches: DataFrame, ranking: DataFrame, documents: DataFrame,
     """A search response per search, as a backend would give it, with highlights for `field`.
 
     `ranking` has a limited number of rows of `search_id`, `place` and `doc_id` per search. Only
-    those of the stored `documents` are parsed and cut into passages.
+    those of the stored `documents` are parsed and cut into passages, and each is marked
+    only for the searches that show it.
     """
     shown = materialize(documents.join(ranking, "doc_id", "left_semi"))
     texts = document_fields(shown, StructType().add(field, "string"))
-    highlights = as_highlights(best_fragments(searches, texts, field), field)
+    asking = ranking.select("search_id", "doc_id").join(query_terms(searches), "search_id")
+    pairs = lookup_join(asking, _passages(texts, field, FRAGMENT_SIZE), "doc_id", "inner", spread_by="search_id")
+    highlights = as_highlights(_mark_best(pairs.where(F.arrays_overlap("terms", "tokens")), MAX_FRAGMENTS), field)
     hit = F.struct("doc_id", "version_ms", "source_json", "highlight").alias("hit")
     return (
         ranking.join(shown, "doc_id")
@@ -60,3 +64,17 @@ def as_responses(searches: DataFrame, ranking: DataFrame, documents: DataFrame,
         .agg(F.array_sort(F.collect_list(F.struct("place", hit)), lambda a, b: a["place"] - b["place"]).alias("placed"))
         .select("response_id", F.lit([field]).alias("highlight_fields"), F.col("placed.hit").alias("hits"))
     )
+
+
+def _passages(documents: DataFrame, field: str, fragment_size: int) -> DataFrame:
+    passage = F.posexplode(passages(F.col(field), fragment_size)).alias("passage_no", "passage")
+    return evaluate_once(documents.select("doc_id", passage), "tokens", tokens(F.col("passage")))
+
+
+def _mark_best(matches: DataFrame, max_fragments: int) -> DataFrame:
+    n_terms = F.array_size(F.array_intersect("terms", "tokens"))
+    n_marks = F.array_size(F.filter("tokens", lambda token: F.array_contains("terms", token)))
+    scored = matches.withColumn("score", n_terms + 1 - n_terms / n_marks)
+    best = top_per_group(scored, ["search_id", "doc_id"], [F.desc("score"), "passage_no"], max_fragments)
+    fragment = mark_terms(F.rtrim("passage"), F.col("terms"))
+    return best.select("search_id", "doc_id", "place", "score", fragment.alias("fragment"))

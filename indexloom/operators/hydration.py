@@ -30,33 +30,34 @@ def unpack_hits(responses: DataFrame, *only: str) -> DataFrame:
     return hits.select(*others, "n_hits", (F.col("index") + 1).alias("hit_no"), "hit.*")
 
 
-def hydrate(responses: DataFrame, schema: StructType, *, fail_fast: bool = False) -> Hydrated:
+def hydrate(responses: DataFrame, schema: StructType, *, fail_fast: bool = False, path: str | None = None) -> Hydrated:
     """The strict policy: one malformed document fails its whole response, or with `fail_fast` the whole job.
 
     Records have `response_id`, `hit_no` and `record`. Failures name each failed response's first bad hit.
+    Where both are wanted, give a `path`: both are then written there, from one parse of the documents.
     """
     all_records = F.transform("hits.source_json", lambda text: from_document(text, schema))
     parsed = evaluate_once(responses, "records", all_records)
     first_bad = F.array_position(F.transform("records", lambda record: record.isNull()), True).cast("int")
-    is_readable = first_bad == 0
+    has_failed = (first_bad > 0).eqNullSafe(True)
     if fail_fast:
         complaint = F.format_string("response %s has a malformed document at hit %s", "response_id", first_bad)
-        is_readable = F.when(first_bad > 0, F.raise_error(complaint)).otherwise(True)
+        has_failed = F.when(has_failed, F.raise_error(complaint)).otherwise(False)
+    bad_hit = [F.element_at("hits", first_bad)[name].alias(name) for name in ("doc_id", "source_json")]
+    failure = F.struct(F.array_size("hits").alias("n_hits"), first_bad.alias("hit_no"), *bad_hit)
+    judged = parsed.withColumn("has_failed", has_failed).select(
+        "response_id",
+        F.when(~F.col("has_failed"), F.col("records")).alias("records"),
+        F.when(F.col("has_failed"), failure).alias("failure"),
+        "has_failed",
+    )
+    readable, failed = _split(judged, path)
     records = (
-        parsed.where(is_readable)
-        .select("response_id", F.posexplode_outer("records").alias("index", "record"))
+        readable.select("response_id", F.posexplode_outer("records").alias("index", "record"))
         .where(F.col("index").isNotNull())
         .select("response_id", (F.col("index") + 1).alias("hit_no"), "record")
     )
-    bad_hit = F.element_at("hits", first_bad)
-    failures = parsed.where(first_bad > 0).select(
-        "response_id",
-        F.array_size("hits").alias("n_hits"),
-        first_bad.alias("hit_no"),
-        bad_hit["doc_id"].alias("doc_id"),
-        bad_hit["source_json"].alias("source_json"),
-    )
-    return Hydrated(records, failures)
+    return Hydrated(records, failed.select("response_id", "failure.*"))
 
 
 def overlay_highlights(responses: DataFrame, schema: StructType) -> DataFrame:
@@ -93,9 +94,17 @@ def overlay_highlights(responses: DataFrame, schema: StructType) -> DataFrame:
     return hits.withColumns({"reason": reason, "record": record}).drop("highlight", "highlight_fields")
 
 
-def hydrate_highlighted(responses: DataFrame, schema: StructType) -> Hydrated:
-    """The lenient policy: `overlay_highlights`, with only the hits that fail set aside."""
-    hits = overlay_highlights(responses, schema)
+def hydrate_highlighted(responses: DataFrame, schema: StructType, *, path: str | None = None) -> Hydrated:
+    """The lenient policy: `overlay_highlights`, with only the hits that fail set aside. `path` is as in `hydrate`."""
     has_failed = F.col("reason").isNotNull()
-    records = hits.where(~has_failed).drop("source_json", "reason", "field_name")
-    return Hydrated(records, hits.where(has_failed).drop("record"))
+    verdict = {"has_failed": has_failed, "source_json": F.when(has_failed, F.col("source_json"))}
+    records, failures = _split(overlay_highlights(responses, schema).withColumns(verdict), path)
+    return Hydrated(records.drop("source_json", "reason", "field_name"), failures.drop("record"))
+
+
+def _split(judged: DataFrame, path: str | None) -> tuple[DataFrame, DataFrame]:
+    """The rows without and with `has_failed`, read from the two partitions of one written table if there is a path."""
+    if path:
+        judged.write.partitionBy("has_failed").parquet(path)
+        judged = judged.sparkSession.read.schema(judged.schema).parquet(path)
+    return judged.where("NOT has_failed").drop("has_failed"), judged.where("has_failed").drop("has_failed")

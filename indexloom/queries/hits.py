@@ -33,11 +33,10 @@ def hydrate_hits(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -
     """The listings of all responses that can be read whole. The other responses are reported.
 
     This is the strict policy, for callers who would rather have no list than one with holes. The first
-    bad hit of each failed response is saved in `failed_responses`.
+    bad hit of each failed response is saved in `responses/has_failed=true`.
     """
     listings = Listings(spark, sf_dir, out_dir)
-    records, failures = hydration.hydrate(listings.responses(), LISTING.record)
-    listings.save("failed_responses", failures)
+    records, _ = hydration.hydrate(listings.responses(), LISTING.record, path=f"{listings.out_dir}/responses")
     return records.select(
         "response_id",
         "hit_no",
@@ -51,11 +50,10 @@ def hydrate_hits_highlighted(spark: SparkSession, sf_dir: str, out_dir: str | No
     """Listings with highlighted fragments in the requested fields. Hits that fail are reported.
 
     This is the lenient policy, for result pages. The first fragment takes the place of a field's text,
-    and a hit that fails is saved in `dropped_hits` while the others keep their `hit_no`.
+    and a hit that fails is saved in `hits/has_failed=true` while the others keep their `hit_no`.
     """
     listings = Listings(spark, sf_dir, out_dir)
-    records, failures = hydration.hydrate_highlighted(listings.responses(), LISTING.record)
-    listings.save("dropped_hits", failures)
+    records, _ = hydration.hydrate_highlighted(listings.responses(), LISTING.record, path=f"{listings.out_dir}/hits")
     shown = [f"record.{name}" for name in ("item_name", "title", "summary", "brand", "sort_no")]
     return records.select("response_id", "hit_no", "doc_id", *shown)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.text import tokens, tokens_of_all
 from indexloom.operators import highlighting, search
-from indexloom.operators.hydration import hydrate_highlighted
+from indexloom.operators.hydration import overlay_highlights
 from indexloom.queries.listings import LISTING, Listings
 from indexloom.storage.scratch import materialize
 
@@ -109,17 +109,18 @@ def highlight_best_fragments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_result_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first page of each text search: the best listings, with the best marked passage for their summary.
 
-    It takes the whole way of a search: ranking, highlighting and hydration. A malformed document leaves
-    a gap in `place`.
+    It takes the whole way of a search: ranking, highlighting and hydration. A malformed document keeps
+    its `place`, with a `reason` instead of its fields.
     """
     listings = Listings(spark, sf_dir)
     ranking = materialize(search_ranked_text(spark, sf_dir))
     responses = highlighting.as_responses(listings.searches("text"), ranking, listings.table("index_docs"), "summary")
-    return hydrate_highlighted(responses, LISTING.record).records.select(
+    return overlay_highlights(responses, LISTING.record).select(
         F.col("response_id").alias("search_id"),
         F.col("hit_no").alias("place"),
         "doc_id",
         *[f"record.{name}" for name in ("item_name", "title", "summary", "price")],
+        "reason",
     )
 
 

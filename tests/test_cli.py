@@ -58,7 +58,9 @@ def test_rebuilding_with_catch_up(shell):
     source, log = shell.save("source", SOURCE_SCHEMA, SOURCE), [(1, EPOCH, "delete", "b", None, None)]
     options = ["--suffix", "_1", "--buckets", 2, "--catch-up", shell.save("log", CHANGE_LOG_SCHEMA, log)]
     assert shell.stock_after("rebuild", "--source", source, *shell.mapped, *options) == {"a": 1}
+    (stayed,) = shell.printed.pop("stayed")
     assert shell.printed == {"alias": "stock", "kind_before": "alias", "target": "stock_1", "retired": "stock_0"}
+    assert Path(stayed).name.startswith("stock_0.documents-")
 
 
 def test_rebuilding_from_a_database_with_an_id_rule(spark, shell):
@@ -115,9 +117,11 @@ def test_audit_and_repair(shell, tmp_path):
 def test_dump_restore_and_reindex(shell, tmp_path):
     shell.run("dump", tmp_path / "dump")
     assert shell.stock_after("restore", tmp_path / "dump", *shell.mapped, "--suffix", "_1") == {"a": 7, "c": 8}
-    assert shell.stock_after("reindex", *shell.mapped, "--suffix", "_2") == {"a": 7, "c": 8}
+    stayed = shell.printed["stayed"]
+    assert shell.stock_after("reindex", *shell.mapped, "--suffix", "_2", "--buckets", 2) == {"a": 7, "c": 8}
+    stayed += shell.printed["stayed"]
     shell.run("status")
-    assert (shell.printed["index"], shell.printed["leftovers"]) == ("stock_2", [])
+    assert (shell.printed["index"], shell.printed["leftovers"]) == ("stock_2", stayed)
 
 
 def test_exports(spark, shell, tmp_path):

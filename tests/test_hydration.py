@@ -55,6 +55,15 @@ def test_highlights_replace_requested_text_and_drop_only_their_own_hit(spark):
     assert "Exchange" not in physical_plan(records)
 
 
+@pytest.mark.parametrize("policy", [hydrate, hydrate_highlighted])
+def test_saved_records_and_failures_come_from_one_parse(spark, tmp_path, policy):
+    given = responses(spark, None, [(TEA, None)], [(TEA, None), (CUT, None)], None)
+    saved = policy(given, LISTING.record, path=str(tmp_path / "hits"))
+    for written, computed in zip(saved, policy(given, LISTING.record), strict=True):
+        assert rows_of(written) == rows_of(computed) != []
+        assert "from_json" not in physical_plan(written)
+
+
 def test_stale_hits_are_found_without_reading_their_documents(spark, sample_dir):
     plan = physical_plan(find_stale_hits(spark, sample_dir))
     assert "hits:array<struct<doc_id:string,version_ms:bigint>>" in plan
@@ -95,4 +104,7 @@ def test_a_result_page_shows_the_readable_best_documents_with_their_best_fragmen
     fragments = highlight_best_fragments(spark, awkward_dir).where("place = 1").collect()
     marked = {(row.search_id, row.doc_id): row.fragment for row in fragments}
     expected = [(*row[:4], marked.get((row[0], row[2]), row[4])) for row in best.fetchall()]
-    assert rows_of(search_result_pages(spark, awkward_dir), *best.columns) == in_order(expected)
+    pages = search_result_pages(spark, awkward_dir)
+    assert rows_of(pages.where("reason IS NULL"), *best.columns) == in_order(expected)
+    ranked = connect(awkward_dir).sql(f"SELECT search_id, place, doc_id FROM ({BEST_DOCUMENTS})").fetchall()
+    assert rows_of(pages, "search_id", "place", "doc_id") == in_order(ranked) and len(ranked) > len(expected)
