@@ -14,18 +14,20 @@ def audit_drift(
 ) -> DataFrame:
     """The documents that a rebuild would add (`missing`), drop (`orphan`) or alter (`changed`).
 
-    `compared` names the text fields that count, and `changed_fields` lists those that differ.
+    `compared` names the text fields that count, and `changed_fields` lists those that differ. Each field
+    is reduced to a 64-bit digest where it is read, so no text is shuffled.
     """
 
-    def differs(name: str) -> Column:
-        return ~F.col("wanted")[name].cast("string").eqNullSafe(F.col("members")[name])
+    def digests(record: Column) -> Column:
+        return F.struct(*[F.xxhash64(record[name].cast("string")).alias(name) for name in compared])
 
     records = with_doc_ids(source, mapping, id_rule)
-    winners = join_by_pos(records, winning_positions(records, mapping).select("pos"), "left_semi")
-    wanted = winners.select("doc_id", "pos", F.struct(*compared).alias("wanted"))
+    offered = records.select("doc_id", "pos", digests(F.struct(*compared)).alias("wanted"))
+    # A semi join would be moved below the projection, and shuffle the texts after all.
+    wanted = join_by_pos(offered, winning_positions(records, mapping).select("pos"), "inner")
     parsed = with_members(spread(documents, "doc_id"), "source_json", mapping.only(*compared).record)
-    stored = parsed.select("doc_id", "version_ms", "members")
-    differing = [F.when(differs(name), name) for name in compared]
+    stored = parsed.select("doc_id", "version_ms", digests(F.col("members")).alias("held"))
+    differing = [F.when(F.col("wanted")[name] != F.col("held")[name], name) for name in compared]
     status = F.when(F.col("version_ms").isNull(), "missing").when(F.col("pos").isNull(), "orphan").otherwise("changed")
     changed_fields = F.when(status == "changed", F.concat_ws(",", *differing))
     return (

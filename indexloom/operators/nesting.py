@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.operators.skew import lookup_join
+from indexloom.operators.skew import has_hot_key, lookup_join
+from indexloom.sizing import is_small
 
 
 def nest_object(rows: DataFrame, name: str, objects: DataFrame, *, on: tuple[str, str], row_key: str) -> DataFrame:
@@ -16,18 +17,32 @@ def nest_object(rows: DataFrame, name: str, objects: DataFrame, *, on: tuple[str
     return lookup_join(rows, packed, foreign_key, "left", spread_by=row_key).select(*rows.columns, name)
 
 
-def nest_list(rows: DataFrame, name: str, elements: DataFrame, *, on: tuple[str, str], order: list[str]) -> DataFrame:
+def nest_list(
+    rows: DataFrame,
+    name: str,
+    elements: DataFrame,
+    *,
+    on: tuple[str, str],
+    order: list[str],
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Add the list of all `elements` that refer to each row, sorted by `order` with nulls last.
 
-    `on` names the rows' unique key and the elements' foreign key.
+    `on` names the rows' unique key and the elements' foreign key. Where the rows come out of a join,
+    `keys_from` can name the plain table that has the same keys.
 
-    A list is part of one document, so it has to fit in a row. Elements without an owner, which
-    often share one placeholder key, are dropped before any list is built.
+    A list is part of one document, so it has to fit in a row. Elements without an owner are dropped
+    before any list is built, and those that share a placeholder key already before their one shuffle.
     """
     key, foreign_key = on
     sort_key = F.struct(*[part for column in order for part in (F.col(column).isNull(), F.col(column))])
     entry = F.struct(sort_key, F.struct(*elements.columns).alias("element"))
-    entries = elements.select(F.col(foreign_key).alias(key), entry.alias("entry"))
-    owned = lookup_join(entries, rows.select(key), key, "left_semi", spread_by="entry")
+    entries = elements.select(F.col(foreign_key).try_cast(rows.schema[key].dataType).alias(key), entry.alias("entry"))
+    owners = (rows if keys_from is None else keys_from).select(key)
+    if not is_small(owners):
+        is_hot = has_hot_key(entries, key)
+        hot_owners = F.broadcast(owners.where(is_hot).withColumn("is_owned", F.lit(True)))
+        entries = entries.join(hot_owners, key, "left").where(~is_hot | F.col("is_owned"))
+    owned = entries.repartition(key).join(owners, key, "left_semi")
     lists = owned.groupBy(key).agg(F.sort_array(F.collect_list("entry"))["element"].alias(name))
     return rows.join(lists, key, "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))
