@@ -1,11 +1,14 @@
-"""Chooses among the readings of a character by its neighbours, learning from what users type.
+"""Chooses among the readings of a character by its neighbours, learning from editors and from searches.
+
+Editors' checks of a character vote for its reading beside each neighbour, and far more between both.
+The checks of a context share its votes, so a neighbour counts for being consistent and not for being common.
 
 Whoever types two syllables in a row means two neighbouring characters that can be read that way.
 Each typed pair is one vote, shared among those character pairs by how common they are. A pair
 that needs an unusual reading gets less of it, so it wins only where nothing else explains the query.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexloom.functions.pinyin import sounds
@@ -19,10 +22,13 @@ from indexloom.storage.scratch import materialize
 _OTHER_READING_ODDS = 0.2
 # The head start of the main reading, in votes.
 _MAIN_READING_VOTES = 0.5
+# The votes that checks give in each kind of context, if they are many and agree.
+_CHECK_VOTES = {"after": 4.0, "before": 4.0, "between": 100.0}
+_EVIDENCE = ("votes", "n_searches", "n_checks")
 
 
 def learn_votes(texts: DataFrame, text: Column, searches: DataFrame, readings: Readings) -> DataFrame:
-    """`first`, `second`, their two readings, and the `votes` that searches typed in syllables give to these."""
+    """The `votes` that `n_searches` typed in syllables give to the `reading` of a `token` in a `context`."""
     typed = _neighbours(searches, F.col("query_text")).where(F.col("next").isNotNull())
     typed = typed.groupBy(F.concat_ws(" ", "token", "next").alias("syllables")).agg(F.count("*").alias("n_typed"))
     n_other_readings = F.signum("first_no") + F.signum("second_no")
@@ -40,35 +46,84 @@ def learn_votes(texts: DataFrame, text: Column, searches: DataFrame, readings: R
     totals = meant.groupBy("syllables").agg(F.sum("weight").alias("total"))
     votes = F.round(F.col("n_typed") * F.col("weight") / F.col("total"), 6)
     shared = lookup_join(meant, totals, "syllables", "inner", spread_by="first")
-    return materialize(shared.select("first", "second", "first_reading", "second_reading", votes.alias("votes")))
+    evidence = votes.alias("votes"), F.col("n_typed").alias("n_searches"), F.lit(0).cast("long").alias("n_checks")
+    contexts = _contexts(F.col("first"), F.col("second"))
+    both_ends = [
+        F.struct(F.col(end).alias("token"), contexts[kind].alias("context"), F.col(f"{end}_reading").alias("reading"))
+        for end, kind in (("first", "before"), ("second", "after"))
+    ]
+    return materialize(shared.select(F.inline(F.array(*both_ends)), *evidence))
+
+
+def usable_checks(texts: DataFrame, key: str, text: Column, checks: DataFrame, readings: Readings) -> DataFrame:
+    """`key`, `token_no`, `token`, its `previous` and `next` one and its `checked` reading, from editors' checks.
+
+    Checks have `check_id`, `key`, `char_no` (from 1) and `reading`. Of those that give a character one of its
+    readings, in whatever case, the last counts.
+    """
+    given = checks.select(key, "char_no", "check_id", F.lower(F.trim("reading")).alias("reading")).where("char_no > 0")
+    named = lookup_join(given, texts.select(key, text.alias("text")), key, "inner", spread_by="check_id")
+    options = sounds(F.substring("text", F.col("char_no"), F.lit(1)), readings)
+    plausible = evaluate_once(named, "options", options).where("size(options) > 1 AND array_contains(options, reading)")
+    latest = plausible.groupBy(key, "char_no", "text").agg(F.max_by("reading", "check_id").alias("checked"))
+    token_no = F.size(tokens(F.left("text", "char_no")))
+    placed = evaluate_once(latest, "tokens", tokens(F.col("text"))).withColumn("token_no", token_no)
+    names = ("previous", "token", "next")
+    around = [F.get("tokens", F.col("token_no") + shift).alias(name) for shift, name in enumerate(names, start=-2)]
+    return placed.select(key, "token_no", *around, "checked")
+
+
+def checked_votes(checks: DataFrame) -> DataFrame:
+    """The votes of `usable_checks`, in the form of `learn_votes`."""
+    contexts = _contexts(F.col("previous"), F.col("next"))
+    weighed = [F.struct(contexts[kind].alias("context"), F.lit(n).alias("most")) for kind, n in _CHECK_VOTES.items()]
+    placed = checks.select("token", F.inline(F.array(*weighed)), F.col("checked").alias("reading")).dropna()
+    counts = placed.groupBy(placed.columns).agg(F.lit(0).alias("n_searches"), F.count("*").alias("n_checks"))
+    # A window holds the readings of one character.
+    share = F.col("n_checks") / (F.sum("n_checks").over(Window.partitionBy("token", "context")) + 0.5)
+    return counts.withColumn("votes", F.round(F.col("most") * share, 6)).drop("most")
 
 
 def choose_readings(texts: DataFrame, key: str, text: Column, votes: DataFrame, readings: Readings) -> DataFrame:
-    """A row per ambiguous character: `key`, `token_no`, `ch`, `main_reading`, chosen `reading` and its `votes`."""
+    """A row per ambiguous character: `key`, `token_no`, `ch`, `main_reading` and the chosen `reading`.
+
+    Its `votes` come with the `n_searches` and `n_checks` behind them, in the context that has the most.
+    """
     characters = evaluate_once(_neighbours(texts, text, key), "sounds", sounds(F.col("token"), readings))
     ambiguous = characters.where(F.size("sounds") > 1)
-    for own, other, neighbour in (("first", "second", "next"), ("second", "first", "previous")):
-        # A group holds the combinations of two characters' readings, which the dictionary bounds.
-        ballot = F.struct(F.col(f"{own}_reading").alias("reading"), "votes")
-        ballots = votes.groupBy(own, other).agg(F.collect_list(ballot)).toDF("token", neighbour, f"by_{neighbour}")
-        ambiguous = lookup_join(ambiguous, ballots, ["token", neighbour], "left", spread_by=key)
+    # A group holds the combinations of two characters' readings, which the dictionary bounds.
+    ballots = materialize(votes.groupBy("token", "context").agg(F.collect_list(F.struct("reading", *_EVIDENCE))))
+    for kind, context in _contexts(F.col("previous"), F.col("next")).items():
+        lookup, placed = ballots.toDF("token", "context", kind), ambiguous.withColumn("context", context)
+        ambiguous = lookup_join(placed, lookup, ["token", "context"], "left", spread_by=key)
     return evaluate_once(ambiguous, "best", F.array_max(F.transform("sounds", _tally))).select(
         key,
         "token_no",
         F.col("token").alias("ch"),
         F.get("sounds", 0).alias("main_reading"),
         "best.reading",
-        "best.votes",
+        *[f"best.{name}" for name in _EVIDENCE],
     )
 
 
+def _contexts(previous: Column, following: Column) -> dict[str, Column]:
+    """A character's contexts as texts, by kind. No token holds the bar that stands for the character."""
+    bar = F.lit("|")
+    return {
+        "after": F.concat(previous, bar),
+        "before": F.concat(bar, following),
+        "between": F.concat(previous, bar, following),
+    }
+
+
 def _tally(reading: Column, index: Column) -> Column:
-    """A `reading` with its `votes` from both neighbours, in a struct that is greatest for the reading to choose."""
-    ballots = F.concat(F.coalesce("by_next", F.array()), F.coalesce("by_previous", F.array()))
+    """A `reading` with its `votes` from all contexts, in a struct that is greatest for the reading to choose."""
+    ballots = F.concat(*[F.coalesce(kind, F.array()) for kind in _CHECK_VOTES])
     in_favour = F.filter(ballots, lambda ballot: ballot["reading"] == reading)
     votes = F.round(F.aggregate(in_favour, F.lit(0.0), lambda total, ballot: total + ballot["votes"]), 6)
     head_start = F.when(index == 0, _MAIN_READING_VOTES).otherwise(0)
-    return F.struct(votes + head_start, -index, reading.alias("reading"), votes.alias("votes"))
+    counts = [F.zeroifnull(F.array_max(in_favour[name])).alias(name) for name in ("n_searches", "n_checks")]
+    return F.struct(votes + head_start, -index, reading.alias("reading"), votes.alias("votes"), *counts)
 
 
 def _neighbours(rows: DataFrame, text: Column, *kept: str) -> DataFrame:

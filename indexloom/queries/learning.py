@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.text import tokens_of_all
 from indexloom.operators.classifier import TextClassifier
-from indexloom.operators.polyphones import choose_readings, learn_votes
+from indexloom.operators.polyphones import checked_votes, choose_readings, learn_votes, usable_checks
 from indexloom.queries.listings import Listings
 from indexloom.storage.scratch import materialize
 
-# One labelled document in this many, picked by its version, measures the model instead of training it.
+# One labelled document in this many, picked by its version or position, measures the model instead of training it.
 HOLD_OUT_EVERY = 5
 
 
@@ -37,13 +37,27 @@ def learn_missing_category(spark: SparkSession, sf_dir: str, out_dir: str | None
     return predictions
 
 
-def learn_readings_in_context(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The reading of each ambiguous character in each name, as the searches typed in syllables suggest it.
+def learn_readings_in_context(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The reading of each ambiguous character in each name, as editors' checks and typed searches suggest it.
 
     The dictionary's main reading is wrong in some words, which are then sorted and found under the
-    wrong sound. It stays unless searches give more `votes` to another one.
+    wrong sound. It stays unless another one gets more `votes`, from `n_searches` and `n_checks`. The table
+    `accuracy` in the output folder scores the choice, and the main reading, on the checks of held-out names.
     """
-    listings = Listings(spark, sf_dir)
-    source, name = listings.table("source_records"), F.col("item_name")
-    votes = learn_votes(source, name, listings.searches("pinyin"), listings.readings)
-    return choose_readings(source, "pos", name, votes, listings.readings)
+    listings = Listings(spark, sf_dir, out_dir)
+    source, name, readings = listings.table("source_records"), F.col("item_name"), listings.readings
+    checks = materialize(usable_checks(source, "pos", name, listings.table("checked_readings"), readings))
+    held_out = F.col("pos") % HOLD_OUT_EVERY == 0
+    typed = learn_votes(source, name, listings.searches("pinyin"), readings)
+    votes = typed.unionByName(checked_votes(checks.where(~held_out)))
+    chosen = listings.save("readings", choose_readings(source, "pos", name, votes, readings))
+    is_right = (F.col("reading") == F.col("checked")).cast("int")
+    by_searches_alone = (F.col("reading") != F.col("main_reading")) & (F.col("n_checks") == 0)
+    accuracy = chosen.join(checks.where(held_out), ["pos", "token_no"]).agg(
+        F.count("*").alias("n_held_out"),
+        F.avg(is_right).alias("accuracy"),
+        F.avg((F.col("main_reading") == F.col("checked")).cast("int")).alias("main_reading_accuracy"),
+        F.avg(F.when(by_searches_alone, is_right)).alias("accuracy_by_searches_alone"),
+    )
+    listings.save("accuracy", accuracy)
+    return chosen

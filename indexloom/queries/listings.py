@@ -88,6 +88,7 @@ _SCHEMAS = {
     "search_responses": SEARCH_RESPONSES_SCHEMA,
     "saved_searches": "search_id bigint, search_type string, query_text string",
     "char_readings": "ch string, latin string, other_readings array<string>",
+    "checked_readings": "check_id bigint, pos bigint, char_no int, reading string",
     "record_types": "type_id bigint, type_name string, parent_id bigint, index_name string",
     "field_specs": (
         "field_id bigint, type_id bigint, field_name string, declared_as string, ref_type_id bigint, "
@@ -99,8 +100,9 @@ _SCHEMAS = {
 class Listings:
     """The input tables of one job, and the folder that it writes to."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_replaced: int = 1):
         self.spark = spark
+        self._keep_replaced = keep_replaced
         self._data_dir = data_dir
         self._out_dir = out_dir
         self._run_id = uuid.uuid4().hex
@@ -147,7 +149,7 @@ class Listings:
 
     @cached_property
     def store(self) -> IndexStore:
-        return IndexStore(self.spark, f"{self.out_dir}/indexes")
+        return IndexStore(self.spark, f"{self.out_dir}/indexes", self._keep_replaced)
 
     def publish_live_index(self, mapping: IndexMapping | None = None) -> IndexStore:
         """The store, with the table of live documents published under `ALIAS` unless an index is there already."""

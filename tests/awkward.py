@@ -112,6 +112,15 @@ class _Inventor(random.Random):
                     for _ in range(100)
                 ]
             ),
+            "checked_readings": [
+                {
+                    "check_id": check_id,
+                    "pos": self.maybe(self.randrange(-600, 4000)),
+                    "char_no": self.maybe(self.randrange(-1, 4)),
+                    "reading": self.choice([None, "", "hang", "HANG", "xing", "other"]),
+                }
+                for check_id in range(20_000)
+            ],
         }
 
     def maybe(self, value):

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,20 @@ def test_readings_learnt_from_searches_hold_for_unseen_names(spark):
     votes = learn_votes(training, F.col("name"), table(spark, "query_text string", zip(typed)), readings)
     chosen = choose_readings(unseen, "pos", F.col("name"), votes, readings)
     assert sorted(rows_of(chosen, "pos", "reading")) == [(pos, truth[word]) for pos, word in enumerate(words)]
+    assert set(rows_of(chosen.where("reading <> main_reading"), "n_searches", "n_checks")) == {(1, 0)}
+
+
+def test_readings_beat_the_dictionary_on_held_out_checks(spark, sample_dir, tmp_path):
+    chosen = learn_readings_in_context(spark, sample_dir, str(tmp_path))
+    assert chosen.where("reading <> main_reading AND n_searches + n_checks = 0").isEmpty()
+    report = spark.read.parquet(str(tmp_path / "accuracy")).first()
+    assert report.n_held_out > 50 and report.accuracy > report.main_reading_accuracy + 0.3
+
+
+def test_with_thousands_of_checks_four_in_five_held_out_readings_are_right(spark, sample_dir, tmp_path):
+    learn_readings_in_context(spark, str(Path(sample_dir).with_name("sf0.1")), str(tmp_path))
+    report = spark.read.parquet(str(tmp_path / "accuracy")).first()
+    assert report.n_held_out > 1000 and report.accuracy > 0.8
 
 
 def test_every_ambiguous_character_gets_one_of_its_readings(spark, awkward_dir):
