@@ -2,6 +2,7 @@
 
 from indexloom.queries.listings_sql import (
     CHANGES,
+    DOCUMENTS,
     READINGS,
     TEXT_COLUMNS,
     TYPED_COLUMNS,
@@ -9,6 +10,7 @@ from indexloom.queries.listings_sql import (
     index_after,
     millis,
     pinyin_form,
+    tokens,
     typed,
     winners,
 )
@@ -97,3 +99,25 @@ SELECT record_id, strlen(record_id)::INTEGER AS n_bytes, strlen(record_id) > 512
        {doc_id("record_id")} AS doc_id,
        count(*) AS n_rows
 FROM source_records WHERE record_id IS NOT NULL GROUP BY record_id"""
+
+_SEARCHED = tokens("concat_ws(' ', title, summary)")
+
+SEARCH_GAINS_AND_LOSSES = f"""
+WITH {DOCUMENTS}, {winners()},
+searches AS (SELECT search_id, {tokens("query_text")} AS terms FROM saved_searches WHERE search_type = 'text'),
+both_indexes AS MATERIALIZED (
+    SELECT *, doc_id IN (SELECT doc_id FROM records WHERE doc_id IS NOT NULL) AS in_source
+    FROM (SELECT doc_id, {_SEARCHED} AS old_tokens FROM documents)
+    FULL JOIN (SELECT doc_id, {_SEARCHED} AS new_tokens FROM winners) USING (doc_id)
+),
+judged AS (
+    SELECT search_id, in_source, new_tokens IS NOT NULL AS is_held,
+           coalesce(list_has_any(old_tokens, terms), false) AS was,
+           coalesce(list_has_any(new_tokens, terms), false) AS will
+    FROM searches LEFT JOIN both_indexes ON true
+)
+SELECT search_id, count(*) FILTER (was) AS n_live, count(*) FILTER (will) AS n_candidate,
+       count(*) FILTER (will AND NOT was) AS n_gained, count(*) FILTER (was AND NOT will AND is_held) AS n_lost_changed,
+       count(*) FILTER (was AND NOT is_held AND in_source) AS n_lost_rejected,
+       count(*) FILTER (was AND NOT in_source) AS n_lost_removed
+FROM judged GROUP BY search_id"""

@@ -1,7 +1,12 @@
 """The streaming jobs, run until their input is worked off. Given the same `out_dir` again, they go on from there."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from indexloom.operators.changes import is_write, usable_changes
+from indexloom.plans.journal import CHANGE_JOURNAL, prune_dead_changes
 from indexloom.queries.listings import ALIAS, LISTING, Listings
 from indexloom.queries.syncing import CALL_ORIGIN, CHANGE_ORIGIN
 from indexloom.streaming import index, monitors, records
@@ -56,6 +61,21 @@ def stream_facet_counts(spark: SparkSession, sf_dir: str, out_dir: str | None =
     return store.read(ALIAS, index.FACET_COUNTS)
 
 
+def prune_stream_journal(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The journal of the change stream, without the changes that can never stand again.
+
+    Those are the ones before a delete, and the writes before a higher version; nothing is forgotten for
+    its age. The journal is pruned whenever it has doubled, and once more when the input is worked off.
+    """
+    listings = Listings(spark, sf_dir, out_dir)
+    store, options = listings.store, replace(_until_done(listings), journal_slack_bytes=0)
+    index.keep_journal(store, "journal", listings.stream("change_log"), options).awaitTermination()
+    with store.edit("journal") as snapshot:
+        prune_dead_changes(snapshot)
+    content = [F.when(is_write(), F.col(name)).alias(name) for name in ("version_ms", "payload")]
+    return usable_changes(snapshot.read(CHANGE_JOURNAL)).select("seq", "doc_id", "op", *content)
+
+
 def stream_late_changes(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per hour, the writes that came late and those that lost to a version before them.
 

@@ -58,3 +58,11 @@ STREAMED_RECORDS = f"""
 WITH {JUDGED_HITS}
 SELECT response_id, hit_no, searched_at, doc_id, {overlaid("item_name", "title")} FROM judged
 WHERE NOT is_malformed AND failing_field IS NULL"""
+
+PRUNED_JOURNAL = f"""
+WITH {CHANGES}
+SELECT seq, doc_id, op, if(op = 'index', version_ms, NULL) AS version_ms, if(op = 'index', payload, NULL) AS payload
+FROM changes own WHERE NOT EXISTS (
+    SELECT 1 FROM changes later WHERE later.doc_id = own.doc_id AND later.seq > own.seq
+    AND (later.op = 'delete' OR own.op = 'index' AND later.version_ms > own.version_ms)
+)"""

@@ -75,6 +75,18 @@ def apply_sync_calls(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     return store.read(ALIAS).select(CALL_ORIGIN)
 
 
+def call_outcome_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve all calls, and tell each caller the `status` of their call and how many of its items had which outcome.
+
+    A call is `ok`, `failed` (an item was rejected or stale), `unknown_id` or `no_op`. The report is stored
+    with the index as `call_outcomes`, and each unknown id and failed item with its reason in `failed_items`.
+    """
+    listings = Listings(spark, sf_dir, out_dir)
+    with listings.publish_live_index(listings.mapping).edit(ALIAS, fold=False) as snapshot:
+        answers = calls.answer_calls(snapshot, listings.table("sync_calls"), listings.source())
+    return answers.drop("lookup_id", "record_id")
+
+
 def merge_versioned_upserts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The index after the writes of the change log, of which the highest version wins.
 

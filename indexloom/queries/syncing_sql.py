@@ -119,3 +119,36 @@ SELECT lookup_id, group_id, n_lookups, n_records FROM members JOIN (
     SELECT group_id, count(DISTINCT lookup_id) AS n_lookups, count(DISTINCT record_id) AS n_records
     FROM members JOIN pairs USING (lookup_id) GROUP BY ALL
 ) USING (group_id)"""
+
+_ITEM_COUNTS = ", ".join(
+    f"count(*) FILTER (outcome = '{outcome}') AS n_{outcome}"
+    for outcome in ("created", "updated", "stale", "rejected", "deleted", "not_found")
+)
+
+CALL_OUTCOMES = f"""
+WITH {_CALLS},
+items AS (
+    SELECT call_id, pos AS place, {doc_id("source.record_id")} AS doc_id, {millis("called_at")} AS version_ms,
+           source.record_id IS NULL OR {FIRST_BAD_VALUE} IS NOT NULL AS is_rejected
+    FROM calls JOIN source_records source USING (lookup_id) WHERE call_type = 'index'
+    UNION ALL SELECT call_id, place, doc_id, NULL, doc_id IS NULL FROM removals
+    UNION ALL SELECT NULL, NULL, doc_id, version_ms, false FROM index_docs
+),
+lives AS (
+    SELECT *, count(*) FILTER (version_ms IS NULL) OVER (
+        PARTITION BY doc_id ORDER BY call_id NULLS FIRST, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS life FROM items WHERE NOT is_rejected
+),
+outcomes AS (
+    SELECT call_id, CASE
+        WHEN version_ms IS NULL THEN if(held IS NULL, 'not_found', 'deleted')
+        WHEN held IS NULL THEN 'created' WHEN version_ms > held THEN 'updated' ELSE 'stale' END AS outcome
+    FROM (SELECT *, max(version_ms) OVER (
+        PARTITION BY doc_id, life ORDER BY call_id NULLS FIRST, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS held FROM lives)
+    UNION ALL SELECT call_id, 'rejected' FROM items WHERE is_rejected
+)
+SELECT call_id, called_at, call_type, {_ITEM_COUNTS}, CASE
+    WHEN count(outcome) = 0 THEN if(call_type = 'index', 'unknown_id', 'no_op')
+    WHEN n_stale + n_rejected > 0 THEN 'failed' ELSE 'ok' END AS status
+FROM calls LEFT JOIN outcomes USING (call_id) GROUP BY call_id, called_at, call_type"""
