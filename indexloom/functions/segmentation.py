@@ -18,7 +18,8 @@ _EXTEND = rf"[\p{{M}}\uFF9E\uFF9F\x{{1F3FB}}-\x{{1F3FF}}[\p{{Cf}}&&[^\u070F\u200
 _KATAKANA = r"[\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70]"
 _SOUTH_EAST_ASIAN = (
     r"[[\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}\p{IsAhom}]"
-    r"&&[\p{L}\p{M}\u109E\u109F\u19DE\u19DF\u1AA0-\u1AA6\u1AA8-\u1AAD\uAA77-\uAA79\uAADE\uAADF\x{1173A}\x{1173B}\x{1173F}]&&[^\u1A7F]]"
+    r"&&[\p{L}\p{M}\u109E\u109F\u19DE\u19DF\u1AA0-\u1AA6\u1AA8-\u1AAD\uAA77-\uAA79\uAADE\uAADF"
+    r"\x{1173A}\x{1173B}\x{1173F}]&&[^\u1A7F]]"
 )
 _HEBREW = r"[\p{Lo}&&\p{IsHebrew}]"
 _LETTER = (

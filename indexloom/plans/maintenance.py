@@ -121,7 +121,8 @@ def roll_back(
 
     def forget_undone() -> None:
         with store.edit(alias) as restored:
-            keep_only(restored, CHANGE_JOURNAL, restored.read(CHANGE_JOURNAL).where(is_earlier).select("seq").distinct())
+            earlier = restored.read(CHANGE_JOURNAL).where(is_earlier)
+            keep_only(restored, CHANGE_JOURNAL, earlier.select("seq").distinct())
 
     if CHANGE_JOURNAL in current.tables:
         retry_on_conflict(forget_undone)

@@ -111,7 +111,8 @@ def test_the_character_classes_are_the_unicode_properties(spark):
 
 def test_unicode_tokens_lower_each_code_point_and_look_over_any_number_of_marks(spark):
     marked = "א" + "\N{HEBREW POINT SHEVA}" * 20 + "'"
-    assert evaluate(spark, unicode_tokens, ["ΟΔΟΣ İzmir ✓ ☆ ❝ ✔", f"{marked}1"]) == [["οδοσ", "izmir", "✔"], [marked, "1"]]
+    found = evaluate(spark, unicode_tokens, ["ΟΔΟΣ İzmir ✓ ☆ ❝ ✔", f"{marked}1"])
+    assert found == [["οδοσ", "izmir", "✔"], [marked, "1"]]
 
 
 def test_the_segmentation_job_covers_every_text(spark, awkward_dir):

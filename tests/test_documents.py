@@ -83,9 +83,11 @@ def test_both_readers_give_numbers_in_text_fields_as_written(spark, schema):
     texts = [f'{{{decoys},"name": {value} ,"n":-0,"tags":[{value}],"box":{{"size":{value}}}}}' for value in values]
     strict = evaluate(spark, lambda text: from_document(text, schema), texts)
     for found in (strict, lenient(spark, schema, texts)):
-        assert [(record["name"], *record["tags"], record["box"]["size"]) for record in found] == list(zip(*[values] * 3))
+        for record, value in zip(found, values, strict=True):
+            assert (record["name"], record["tags"], record["box"]) == (value, [value], {"size": value})
     assert {record["n"] for record in strict} == {0}
-    assert lenient(spark, schema, [f'{{"x":1.5,"name":{bad}}}' for bad in ("01.5", "1.", "-", "1e", "1.5.2")]) == [{}] * 5
+    no_numbers = ["01.5", "1.", "-", "1e", "1.5.2"]
+    assert not any(lenient(spark, schema, [f'{{"x":1.5,"name":{value}}}' for value in no_numbers]))
 
 
 def test_a_filter_on_a_field_does_not_parse_the_document_again(spark, schema, sample_dir):

@@ -116,7 +116,8 @@ def test_a_change_between_catch_up_and_switch_is_not_lost(spark, store, source):
 
 @pytest.mark.usefixtures("either_plan")
 def test_changes_with_a_lower_seq_that_come_during_the_switch_take_effect(spark, store, source):
-    log = [(10, EPOCH, "index", "x", 9, "high"), (12, EPOCH, "index", "x", 1, "low"), (20, EPOCH, "index", "y", 1, "2nd")]
+    log = [(10, EPOCH, "index", "x", 9, "high"), (12, EPOCH, "index", "x", 1, "low")]
+    log += [(20, EPOCH, "index", "y", 1, "2nd")]
     late = [(9, EPOCH, "delete", "a", None, None), (11, EPOCH, "delete", "x", None, None)]
     late += [(19, EPOCH, "index", "y", 1, "1st"), (8, EPOCH, "unknown", "c", None, None)]
     hooks = {"catch_up": lambda: table(spark, CHANGE_LOG_SCHEMA, log), "before_publish": lambda _: log.extend(late)}
@@ -135,7 +136,7 @@ def test_a_large_source_is_bucketed_by_default_with_one_shuffle_of_its_records(s
 
 
 def test_a_source_that_gives_the_same_rows_on_every_page(spark, store):
-    rows = [(500 * page + place, name, age) for page in range(300) for place, (name, age) in enumerate([("a", 9), ("b", 10)])]
+    rows = [row for page in range(300) for row in ((500 * page, "a", 9), (500 * page + 1, "b", 10))]
     source = table(spark, "pos bigint, name string, age int", rows)
     without_id = IndexMapping(source.drop("pos").schema, (Field("name"), Field("age")))
     with pytest.raises(MappingError, match="no id field"):
