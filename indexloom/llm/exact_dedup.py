@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from indexloom.llm.rows import row_key, take_rows
 from indexloom.llm.text import collapse_white_space, once, text_or_empty
 from indexloom.operators.skew import lookup_join, spread
+from indexloom.sizing import is_small
 from indexloom.sources.tables import small_table
 from indexloom.storage.scratch import materialize, materialize_measured
 
@@ -107,20 +108,23 @@ def _name(rows: DataFrame, values: list[str]) -> tuple[DataFrame, int]:
 
     The sort is by a hash first, which only keeps the range bounds small, and its slices cut through
     the rows of a very common value. Such a value gets a name in each slice, and then the least of them.
+    Rows few enough to broadcast, as those of the last pairings are, need no slices.
     """
-    hashed = rows.withColumn("hash", F.xxhash64(*values))
-    in_order = hashed.repartitionByRange("hash", "row_key", "place").sortWithinPartitions("hash", *values)
+    hashed, is_one_slice = rows.withColumn("hash", F.xxhash64(*values)), is_small(rows)
+    slices = hashed.coalesce(1) if is_one_slice else hashed.repartitionByRange("hash", "row_key", "place")
     schema = rows.withColumn("name", F.lit(0).cast("long")).schema.toNullable()
-    named = in_order.mapInArrow(partial(_name_runs, values=values), schema)
+    named = slices.sortWithinPartitions("hash", *values).mapInArrow(partial(_name_runs, values=values), schema)
     named, n_unfinished = materialize_measured(named, F.count_if(F.col("last_place") > 0))
+    return (named if is_one_slice else _unify_across_slices(named, values)).drop(*values), n_unfinished
+
+
+def _unify_across_slices(named: DataFrame, values: list[str]) -> DataFrame:
     at_borders = named.where(F.col(values[0]).isNotNull())
     least = at_borders.select("name", F.min("name").over(Window.partitionBy(*values)).alias("least"))
     # Only a value that continues from the slice before is renamed, so there is about one such row per slice.
     renamed = [row.asDict() for row in least.where("name != least").collect()]
-    if renamed:
-        lookup = F.broadcast(small_table(rows.sparkSession, renamed, "name bigint, least bigint"))
-        named = named.join(lookup, "name", "left").withColumn("name", F.coalesce("least", "name")).drop("least")
-    return named.drop(*values), n_unfinished
+    lookup = F.broadcast(small_table(named.sparkSession, renamed, "name bigint, least bigint"))
+    return named.join(lookup, "name", "left").withColumn("name", F.coalesce("least", "name")).drop("least")
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch], values: list[str]) -> Iterator[pa.RecordBatch]:
