@@ -36,8 +36,8 @@ SITE_RULES = (
 )
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(sf_dir, "documents"))
 
 
 def is_held_out() -> Column:
@@ -45,9 +45,9 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def quality_network(docs: DataFrame, data_dir: str) -> ByteNetwork:
+def quality_network(docs: DataFrame, sf_dir: str) -> ByteNetwork:
     """The classifier for these documents, fitted to the folder's `labels` that are not held out."""
-    return fit_quality(docs, docs.sparkSession.read.parquet(table_path(data_dir, "labels")).where(~is_held_out()))
+    return fit_quality(docs, docs.sparkSession.read.parquet(table_path(sf_dir, "labels")).where(~is_held_out()))
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -60,56 +60,56 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return _load_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document with a classifier learned from three quarters of the labels."""
-    docs = read_documents(spark, data_dir)
-    scores = score_quality(docs, quality_network(docs, data_dir))
+    docs = read_documents(spark, sf_dir)
+    scores = score_quality(docs, quality_network(docs, sf_dir))
     predicted = (F.col("score") >= MIN_SCORE).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints of 4-word shingles are linked by 4 differing bits or fewer."""
-    groups = find_near_copies(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
+    groups = find_near_copies(read_documents(spark, sf_dir), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for each document which copy of its text stays, white space aside."""
-    docs = read_documents(spark, data_dir)
+    docs = read_documents(spark, sf_dir)
     digests = spread(docs, "doc_id").select(row_key("text"), _sha256(normalised_text()).alias("text_sha256"))
     return group_exact_copies(docs).join(digests.distinct(), "row_key").drop("row_key")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document by rules whose limits come from its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "outliers")
+    return judge_quality(read_documents(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", "outliers")
 
 
-def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trips(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
     vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = encode_documents(read_documents(spark, data_dir), vocabulary, ["packed_ids", "decoded"])
+    encoded = encode_documents(read_documents(spark, sf_dir), vocabulary, ["packed_ids", "decoded"])
     digests = _sha256("packed_ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell how many words of each document the `standard_mix` takes."""
-    plan = standard_mix(read_documents(spark, data_dir))
+    plan = standard_mix(read_documents(spark, sf_dir))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove all occurrences of every string of 200 bytes that the corpus has twice."""
-    cleaned = remove_repeated_bytes(read_documents(spark, data_dir), min_length=200)
+    cleaned = remove_repeated_bytes(read_documents(spark, sf_dir), min_length=200)
     n_removed = F.col("n_bytes") - F.octet_length("kept")
     counts = n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans")
     return cleaned.select("doc_id", "n_bytes", *counts, _sha256("kept").alias("kept_sha256"))
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the personal data in every document, and count the kinds that need no context."""
     certain = [detector.kind for detector in DETECTORS if detector.certain]
 
@@ -120,7 +120,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(written, ",")
 
-    return find_personal_data(read_documents(spark, data_dir)).select(
+    return find_personal_data(read_documents(spark, sf_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain],
         _sha256(listed(of_kinds(*certain))).alias("base_sha256"),
@@ -128,16 +128,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page. `rule` is the site rule that decided; where none fits, a host `pattern` may block."""
-    judged = judge_urls(spark.read.parquet(table_path(data_dir, "pages")), SITE_RULES + UNWANTED_HOSTS)
+    judged = judge_urls(spark.read.parquet(table_path(sf_dir, "pages")), SITE_RULES + UNWANTED_HOSTS)
     by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
     return judged.withColumns({"rule": F.when(by_site, F.col("rule")), "pattern": F.when(~by_site, F.col("rule"))})
 
 
-def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_window_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every window of 20 words that also occurs earlier in the corpus."""
-    cleaned = remove_repeated_windows(read_documents(spark, data_dir), window=20)
+    cleaned = remove_repeated_windows(read_documents(spark, sf_dir), window=20)
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
 
 

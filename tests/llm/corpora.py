@@ -60,8 +60,8 @@ def patchwork_docs(seed: int, n_docs: int) -> list[Doc]:
 
 def documents(spark: SparkSession, docs: list[Doc]) -> DataFrame:
     """A table of the documents with a null language and source, and with columns whose names clash."""
-    nothing = F.lit(None).cast("string")
-    return with_clashes(table(spark, "doc_id bigint, text string", docs).withColumns({"lang": nothing, "source": nothing}))
+    rows = [(*doc, None, None) for doc in docs]
+    return with_clashes(table(spark, "doc_id bigint, text string, lang string, source string", rows))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def test_common_blocks_get_one_name_across_slices_and_batches(spark, as_if_large
 
 
 def test_dropping_keeps_one_whole_row_per_text(spark):
-    docs = documents(spark, [(3, "a  b"), (2, "a\nb"), (2, "a\nb"), (2, "other"), (4, " a b"), (None, None), (None, "")])
+    rows = [(3, "a  b"), (2, "a\nb"), (2, "a\nb"), (2, "other"), (4, " a b"), (None, None), (None, "")]
+    docs = documents(spark, rows)
     kept = drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
     found = [(doc_id, text or "") for doc_id, text in rows_of(kept, "doc_id", "text")]

@@ -49,7 +49,8 @@ def test_no_link_is_lost_between_the_pages_of_a_hot_shard(spark, as_if_large):
 
 
 def test_odd_rows(spark):
-    found = [(doc_id, bits % 2**64, first) for doc_id, bits, first in find_near_copies(documents(spark, odd_docs())).collect()]
+    rows = find_near_copies(documents(spark, odd_docs())).collect()
+    found = [(doc_id, bits % 2**64, first) for doc_id, bits, first in rows]
     assert in_order(found) == in_order(plain.near_copies(odd_docs()))
 
 

@@ -65,7 +65,7 @@ def test_overlapping_passages(spark, length, options):
 
 
 def test_length_is_exact_and_matches_do_not_cross_documents(spark):
-    docs = [(1, "<0123456789>"), (2, "(0123456789)"), (3, "[abcdefghi]"), (4, "{abcdefghi}"), (5, "xxxxx"), (6, "xxxxx")]
+    docs = list(enumerate(["<0123456789>", "(0123456789)", "[abcdefghi]", "{abcdefghi}", "xxxxx", "xxxxx"]))
     assert [kept for *_, kept in cleaned(spark, docs, 10)] == [b"<>", b"()", *(text.encode() for _, text in docs[2:])]
 
 
