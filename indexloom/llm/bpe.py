@@ -7,12 +7,12 @@ the lowest rank, the matrix loses a column, and finished rows leave it.
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from indexloom.llm.arrays import GOLDEN, expand_ranges, offsets
@@ -36,8 +36,7 @@ class Vocabulary:
         self._ranks, self._pattern = ranks, regex.compile(pattern)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
-        tokens = [by_id.get(rank, b"") for rank in range(max(by_id) + 1)]
-        self._bytes, self._borders = np.frombuffer(b"".join(tokens), np.uint8), offsets(list(map(len, tokens)))
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._pairs = _PairTable(ranks)
 
     @classmethod
@@ -46,27 +45,28 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of one or more texts end to end, and the borders between the texts."""
-        numbers = defaultdict(count().__next__)
-        by_text = [np.fromiter(map(numbers.__getitem__, self._pattern.findall(text)), np.int64) for text in texts]
-        ids, starts, n_ids = self._encode_pieces([piece.encode() for piece in numbers])
-        pieces = np.concatenate(by_text)
-        borders = offsets(n_ids[pieces])[offsets(list(map(len, by_text)))]
-        return ids[expand_ranges(starts[pieces], n_ids[pieces])], borders
-
-    def decode(self, ids: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of ids given as by `encode`, and the borders between the texts."""
-        if ((ids < 0) | (ids >= len(self._borders) - 1)).any() or not (lengths := np.diff(self._borders)[ids]).all():
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each of one or more texts."""
+        by_text = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts]
+        pieces = pa.concat_arrays(by_text).dictionary_encode()
+        by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(offsets(list(map(len, by_text)))), by_piece.values)
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids. A null list has none."""
+        flat = ids.flatten().to_numpy()
+        if ((flat < 0) | (flat >= len(self._tokens))).any() or (tokens := self._tokens.take(flat)).null_count:
             raise ValueError("an id is not in the vocabulary")
-        return self._bytes[expand_ranges(self._borders[ids], lengths)], offsets(lengths)[borders]
+        borders = pa.array(offsets(pc.list_value_length(ids).fill_null(0).to_numpy()), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(borders, tokens), b"")
 
-    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of ids, and where those of each piece start in it and how many they are."""
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of distinct pieces. Those of a piece are written over the ids of its single bytes."""
+        lengths = pc.binary_length(pieces).to_numpy()
         starts, n_ids = offsets(lengths)[:-1], np.ones_like(lengths)
-        ids = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        whole = np.fromiter((self._ranks.get(piece, _NONE) for piece in pieces), np.int32, len(pieces))
+        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"").to_pylist()
+        ids = self._byte_ids[np.frombuffer(joined, np.uint8)]
+        whole = pc.index_in(pieces, self._tokens).fill_null(_NONE).to_numpy()
         is_token = whole != _NONE
         ids[starts[is_token]] = whole[is_token]
         buckets = np.where(is_token, -1, np.searchsorted(_WIDTHS, lengths))
@@ -80,9 +80,9 @@ class Vocabulary:
                     n_ids[finished] = is_id.sum(axis=1)
                     ids[expand_ranges(starts[finished], n_ids[finished])] = merged[is_id]
         for piece in np.flatnonzero(buckets == len(_WIDTHS)):
-            merged = self._merge_long(pieces[piece])
+            merged = self._merge_long(pieces[piece].as_py())
             ids[starts[piece] : starts[piece] + len(merged)], n_ids[piece] = merged, len(merged)
-        return ids, starts, n_ids
+        return pa.ListArray.from_arrays(pa.array(offsets(n_ids), pa.int32()), ids[expand_ranges(starts, n_ids)])
 
     def _merge_rows(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge the rows of a matrix whose last column is padding. Yields the numbers and ids of finished rows."""

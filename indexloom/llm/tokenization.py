@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.llm.arrays import binary_array, in_pieces, offsets, weighed_ranges
+from indexloom.llm.arrays import binary_array, in_pieces, weighed_ranges
 from indexloom.llm.bpe import Vocabulary
 from indexloom.llm.text import text_or_empty
 from indexloom.operators.skew import spread
@@ -32,15 +32,15 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text", _BYTES_PER_STEP):
-            ids, borders = vocabulary.encode([text.decode(errors="replace") for text in batch["text"].to_pylist()])
+            ids = vocabulary.encode([text.decode(errors="replace") for text in batch["text"].to_pylist()])
             columns = {
                 "doc_id": batch["doc_id"],
-                "n_tokens": borders[1:] - borders[:-1],
-                "token_ids": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), ids),
-                "packed_ids": binary_array(ids.astype("<u4"), borders),
+                "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+                "token_ids": ids,
+                "packed_ids": binary_array(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()),
             }
             if not columns.keys() >= set(outputs):
-                decoded = binary_array(*vocabulary.decode(ids, borders))
+                decoded = vocabulary.decode(ids)
                 columns |= {"decoded": decoded, "round_trips": pc.equal(decoded, batch["text"])}
             yield pa.record_batch(columns).select(["doc_id", "n_tokens", *outputs])
 
@@ -55,8 +55,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for doc_ids, lists in (batch.columns for batch in batches):
             n_ids = pc.list_value_length(lists).fill_null(0).to_numpy()
             for start, end in weighed_ranges(n_ids, _IDS_PER_STEP):
-                decoded = vocabulary.decode(lists[start:end].flatten().to_numpy(), offsets(n_ids[start:end]))
-                yield pa.record_batch({"doc_id": doc_ids[start:end], "decoded": binary_array(*decoded)})
+                yield pa.record_batch({"doc_id": doc_ids[start:end], "decoded": vocabulary.decode(lists[start:end])})
 
     ids = encoded.select(F.col("doc_id").cast("long"), F.array_compact("token_ids"))
     return ids.mapInArrow(decode, "doc_id bigint, decoded binary")

@@ -3,7 +3,7 @@ import random
 import unicodedata
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from indexloom.llm.bpe import Vocabulary
@@ -16,10 +16,10 @@ from tests.llm.corpora import documents, odd_docs, prose
 
 def assert_encodes_like_tiktoken(texts, file_name="byte_bpe_50k.tiktoken"):
     vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"]) / file_name)
-    ids, borders = vocabulary.encode(texts)
-    for text, found in zip(texts, np.split(ids, borders[1:-1]), strict=True):
-        assert found.tolist() == plain.tokenizer(file_name).encode_ordinary(text), repr(text[:80])
-    assert vocabulary.decode(ids, borders)[0].tobytes() == "".join(texts).encode()
+    ids = vocabulary.encode(texts)
+    for text, found in zip(texts, ids.to_pylist(), strict=True):
+        assert found == plain.tokenizer(file_name).encode_ordinary(text), repr(text[:80])
+    assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
 @pytest.mark.parametrize("file_name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -52,7 +52,7 @@ def test_odd_rows_round_trip(spark):
 @pytest.mark.parametrize("unknown", [-1, 50256])
 def test_unknown_ids_are_refused(unknown):
     with pytest.raises(ValueError, match="not in the vocabulary"):
-        standard_vocabulary().decode(np.array([5, unknown]), np.array([0, 2]))
+        standard_vocabulary().decode(pa.array([[5, unknown]]))
 
 
 def test_empty_table(spark):
