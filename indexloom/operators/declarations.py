@@ -135,8 +135,7 @@ def used_types(types: DataFrame, fields: DataFrame) -> DataFrame:
     paths = graph.paths_from(_indexed(types).select("type_id")).where(F.col("source") != F.col("target"))
     itself = _indexed(types).select("type_id", "type_id", F.lit(0))
     reached = paths.union(itself).toDF("type_id", "used_type_id", "distance")
-    looping = graph.loops_among(reached.groupBy("used_type_id").agg(F.min("distance")))
-    loops = looping.toDF("used_type_id").withColumn("in_loop", F.lit(True))
+    loops = graph.loops_among(reached).toDF("used_type_id").withColumn("in_loop", F.lit(True))
     by_index = lookup_join(reached, _indexed(types), "type_id", "inner", spread_by="used_type_id")
     marked = lookup_join(by_index, loops, "used_type_id", "left", spread_by="type_id").fillna({"in_loop": False})
     return marked.select("type_id", "index_name", "used_type_id", "distance", "in_loop")

@@ -1,7 +1,5 @@
 """Graph work in few passes, however long the chains. Each is written out, so a lost executor costs one at most."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,41 +46,49 @@ class DirectedGraph:
         """`source`, `target` and least `distance` wherever edges lead from a start; to itself only by a loop."""
         sources = starts.toDF("source").distinct()
         first_steps = lookup_join(self.edges, sources, "source", "left_semi", spread_by="target")
-        paths, known, level = first_steps.withColumn("distance", F.lit(1)), 1, 0
+        paths, known = first_steps.withColumn("distance", F.lit(1)), 1
         while True:
-            jumps, reach = self._jumps[level], 1 << level
-            found = [paths.where(F.col("distance") > known - reach)]
-            for _ in range(hops_per_pass(jumps)):
-                found.append(_shortest(_follow(found[-1], jumps).withColumn("distance", F.col("distance") + reach)))
-                known += reach
-            extended = _shortest(reduce(DataFrame.unionByName, found[1:], paths))
-            paths, n_longest = materialize_measured(extended, F.count_if(F.col("distance") == known))
+            hops = hops_per_pass(self._jumps[-1])
+            # In a graph that can be broadcast, the paths of one start fit a task, and need no shuffle per hop.
+            paths = paths.repartition("source") if hops > 1 else paths
+            for _ in range(hops):
+                level = min(known.bit_length(), len(self._jumps)) - 1
+                paths, known = _extend_paths(paths, known, self._jumps[level], 1 << level), known + (1 << level)
+            paths, n_longest = materialize_measured(paths, F.count_if(F.col("distance") == known))
             if not n_longest:
                 return paths
-            level += self._has_jumps(level + 1)
+            while len(self._jumps) < known.bit_length() and not self._is_dense:
+                self._double_jumps()
 
-    def loops_among(self, distances: DataFrame) -> DataFrame:
-        """The nodes that reach themselves, among all that a search has reached, given with their least distance.
+    def loops_among(self, reached: DataFrame) -> DataFrame:
+        """The nodes that reach themselves, among the result of a search to which its starts are added at distance 0.
 
-        Every loop has an edge that leads no further out. So only what the ends of such edges reach is searched.
+        The nodes of a loop are all reached from the same starts, and one of its edges leads no further
+        out. So only edges between such nodes are searched, and only from the ends of such an edge.
         """
-        edges = self.edges
+        reached = reached.toDF("start", "node", "distance")
+        nodes, edges = reached.groupBy("node").agg(F.bit_xor(F.xxhash64("start")), F.min("distance")), self.edges
         for end, other in (("source", "target"), ("target", "source")):
-            edges = lookup_join(edges, distances.toDF(end, f"{end}_distance"), end, "inner", spread_by=other)
-        around = self.paths_from(materialize(edges.where("target_distance <= source_distance").select("target")))
+            edges = lookup_join(edges, nodes.toDF(end, f"{end}_starts", f"{end}_level"), end, "inner", spread_by=other)
+        turns_back = F.col("target_level") <= F.col("source_level")
+        edges, n_turns = materialize_measured(edges.where("source_starts = target_starts"), F.count_if(turns_back))
+        if not n_turns:
+            return reached.select("node").limit(0)
+        inner = DirectedGraph(edges)
+        around = inner.paths_from(edges.where(turns_back).select("target"))
         looping = around.where("source = target").select("source")
         suspects = lookup_join(around, looping, "source", "left_semi", spread_by="target").select("target")
-        return self.paths_from(suspects).where("source = target").select(F.col("source").alias("node"))
+        return inner.paths_from(suspects).where("source = target").select(F.col("source").alias("node"))
 
-    def _has_jumps(self, level: int) -> bool:
-        if level == len(self._jumps) and not self._is_dense:
-            halves = self._jumps[-1]
-            ends = halves.select(F.posexplode(F.array("source", "target")).alias("is_in", "node")).groupBy("node")
-            through = ends.agg((F.sum("is_in") * F.sum(1.0 - F.col("is_in"))).alias("n")).agg(F.sum("n")).first()[0]
-            self._is_dense = through > _JUMPS_PER_EDGE * self._n_edges
-            if not self._is_dense:
-                self._jumps.append(materialize(_follow(halves, halves).select("source", "target").distinct()))
-        return level < len(self._jumps)
+    def _double_jumps(self) -> None:
+        halves = self._jumps[-1]
+        ends = halves.select(F.posexplode(F.array("source", "target")).alias("is_in", "node")).groupBy("node")
+        n_joined = ends.agg((F.sum("is_in") * F.sum(1.0 - F.col("is_in"))).alias("n")).agg(F.sum("n")).first()[0]
+        self._is_dense = n_joined > _JUMPS_PER_EDGE * self._n_edges
+        if not self._is_dense:
+            first, second = halves.toDF("source", "via"), halves.toDF("via", "target")
+            joined = lookup_join(first, second, "via", "inner", spread_by="source")
+            self._jumps.append(materialize(joined.select("source", "target").distinct()))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -114,14 +120,15 @@ def _extend_lines(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(lines, F.count("next"))
 
 
-def _follow(paths: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Move the `target` of each path along the jumps that start there."""
-    ending = paths.withColumnRenamed("target", "via")
-    return lookup_join(ending, jumps.toDF("via", "target"), "via", "inner", spread_by="source").drop("via")
-
-
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("source", "target").agg(F.min("distance").alias("distance"))
+def _extend_paths(paths: DataFrame, known: int, jumps: DataFrame, reach: int) -> DataFrame:
+    """From all shortest paths up to the length `known`, those up to `reach` more, by jumps over that many edges."""
+    stay_or_jump = F.when(F.col("distance") > known - reach, F.lit([False, True])).otherwise(F.lit([False]))
+    choices = paths.withColumn("jumps", F.explode(stay_or_jump))
+    onward = jumps.toDF("target", "further").withColumn("jumps", F.lit(True))
+    moved = lookup_join(choices, onward, ["target", "jumps"], "left", spread_by="source")
+    distance = F.col("distance") + F.when(F.col("further").isNull(), 0).otherwise(reach)
+    ends = moved.groupBy("source", F.coalesce("further", "target").alias("target"))
+    return ends.agg(F.min(distance).alias("distance"))
 
 
 def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:

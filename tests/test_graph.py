@@ -43,7 +43,8 @@ def test_loops_are_found_wherever_a_search_enters_them(spark):
     distances = breadth_first(edges, -1) | {-1: 0}
     graph = DirectedGraph(table(spark, "source bigint, target bigint", edges))
     looping = [(node,) for node in distances if node in breadth_first(edges, node)]
-    assert rows_of(graph.loops_among(table(spark, "node bigint, distance int", distances.items()))) == in_order(looping)
+    reached = table(spark, "start bigint, node bigint, distance int", [(-1, *path) for path in distances.items()])
+    assert rows_of(graph.loops_among(reached)) == in_order(looping)
     assert 3 < len(looping) < len(distances) - 3
 
 
