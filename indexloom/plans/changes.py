@@ -34,30 +34,28 @@ def apply_change_log(store: IndexStore, alias: str, log: DataFrame) -> None:
 
 
 @scratch_scope()
-def catch_up_with(store: IndexStore, alias: str, log: DataFrame) -> None:
-    """Give an index the effect of a growing log, of which earlier calls may have seen any part.
+def catch_up_with(snapshot: Snapshot, log: DataFrame) -> None:
+    """Give a snapshot the effect of a growing log, of which earlier calls may have seen any part.
 
     The index remembers each `seq` that it has seen. A document with a new change, however low its
     `seq`, gets all its changes again.
     """
-    current = store.resolve(alias)
     new = replayed = log
-    if _CAUGHT_UP in current.tables:
+    if _CAUGHT_UP in snapshot.tables:
         keyed = log.withColumn("doc_id", doc_id(F.col("record_id")))
-        unseen = keyed.select("seq", "doc_id").distinct().join(current.read(_CAUGHT_UP), "seq", "left_anti")
+        unseen = keyed.select("seq", "doc_id").distinct().join(snapshot.read(_CAUGHT_UP), "seq", "left_anti")
         unseen, n_unseen = materialize_measured(unseen, F.count("*"))
         if not n_unseen:
             return
         new = log.join(unseen, "seq", "left_semi")
         affected = unseen.select("doc_id").distinct()
         replayed = materialize(lookup_join(keyed, affected, "doc_id", "left_semi", spread_by="seq"))
-    with store.edit(alias) as snapshot:
-        together(
-            store.spark,
-            lambda: merge_net_changes(snapshot, net_changes(replayed), replayed, ties_by="seq"),
-            lambda: report_once(snapshot, UNUSABLE_CHANGES, unusable_changes(new)),
-            lambda: snapshot.write(_CAUGHT_UP, new.select("seq").distinct()),
-        )
+    together(
+        snapshot.spark,
+        lambda: merge_net_changes(snapshot, net_changes(replayed), replayed, ties_by="seq"),
+        lambda: report_once(snapshot, UNUSABLE_CHANGES, unusable_changes(new)),
+        lambda: snapshot.write(_CAUGHT_UP, new.select("seq").distinct()),
+    )
 
 
 def merge_upserts(store: IndexStore, alias: str, log: DataFrame) -> None:

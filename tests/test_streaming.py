@@ -133,6 +133,25 @@ def test_a_change_stream_goes_on_across_a_reindex_and_a_rebuild(spark, store, fe
     assert store.leftovers() == []
 
 
+@pytest.mark.usefixtures("live_index")
+def test_a_rebuild_gets_what_streams_deliver_while_it_runs_and_nothing_earlier(spark, store, feed, tmp_path_factory):
+    calls = Feed(spark, tmp_path_factory.mktemp("calls"), SYNC_CALLS_SCHEMA)
+    read_source = partial(table, spark, SOURCE_SCHEMA, [(pos, 0, key, "7") for pos, key in enumerate("abc")])
+
+    def delete_by_change(seq: int, record_id: str) -> None:
+        feed.drop([(seq, EPOCH, "delete", record_id, None, None)])
+        index.stream_changes(store, "live", feed.stream(), feed.options()).awaitTermination()
+
+    def deliver_meanwhile(_) -> None:
+        delete_by_change(1, "b")
+        calls.drop([(1, EPOCH, "delete", None, "c", None)])
+        index.stream_calls(store, "live", calls.stream(), read_source, calls.options()).awaitTermination()
+
+    delete_by_change(2, "a")
+    rebuild(store, read_source(), STOCK, "live", "_2", before_publish=deliver_meanwhile)
+    assert rows_of(store.read("live"), "doc_id") == [("a",)]
+
+
 @pytest.mark.usefixtures("live_index")
 def test_neither_repeats_nor_late_changes_bring_back_what_a_rollback_undid(spark, store, feed):
     faulty = [(9, EPOCH + timedelta(days=2), "index", "a", 99, '{"stock":"1"}')]
