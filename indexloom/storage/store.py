@@ -218,12 +218,15 @@ class IndexStore:
         return json.loads(self.root.read_text(f"names/{name}/{files[-1]}"))
 
     def _index_pointer(self, name: str) -> dict:
-        pointer = self._pointer(name)
+        pointer = first = self._pointer(name)
         while pointer["kind"] == Kind.ALIAS:
             pointer = self._pointer(pointer["target"])
-        if pointer["kind"] != Kind.INDEX:
+        if pointer["kind"] == Kind.INDEX:
+            return pointer
+        if self._pointer(name) == first:
             raise IndexNotFoundError(f"there is no index or alias named {name}")
-        return pointer
+        # The alias was switched, and its index retired, while it was being followed.
+        return self._index_pointer(name)
 
     def _has_alias(self, index: str, besides: str | None = None) -> bool:
         names = (name for name in self.root.names_in("names") if name != besides)

@@ -23,6 +23,7 @@ from indexloom.plans.changes import STALE_WRITES, UNUSABLE_CHANGES, apply_change
 from indexloom.plans.daily import LOADED_FILES, load_daily_files, loaded_days
 from indexloom.plans.documents import attach_index, create_index
 from indexloom.plans.maintenance import roll_back
+from indexloom.plans.rebuild import rebuild
 from indexloom.queries.syncing import CALL_ORIGIN, CHANGE_ORIGIN
 from indexloom.sources.change_files import write_daily_files
 from indexloom.sources.tables import CHANGE_LOG_SCHEMA, SYNC_CALLS_SCHEMA
@@ -189,6 +190,16 @@ def test_files_that_land_after_their_day_was_loaded_are_applied_in_their_place(s
     assert store.read("live", LOADED_FILES).where("is_late").count() == 4
 
 
+def test_a_day_that_was_loaded_during_a_rebuild_is_loaded_again(spark, store, tmp_path):
+    log = [(day, EPOCH + timedelta(days=day), "delete", record_id, None, None) for day, record_id in enumerate("ab")]
+    drops, source = str(tmp_path / "drops"), table(spark, SOURCE_SCHEMA, [(0, 0, "a", "1"), (1, 0, "b", "1")])
+    write_daily_files(table(spark, CHANGE_LOG_SCHEMA, log), drops)
+    load_daily_files(store, "live", drops, through=EPOCH.date())
+    rebuild(store, source, STOCK, "live", "_2", before_publish=lambda _: load_daily_files(store, "live", drops))
+    load_daily_files(store, "live", drops)
+    assert rows_of(store.read("live"), "doc_id") == [("a",)]
+
+
 def test_a_rollback_publishes_the_earlier_state(spark, store):
     log, moment = random_log(8), EPOCH + timedelta(days=2)
     changes = table(spark, CHANGE_LOG_SCHEMA, log)
