@@ -18,8 +18,10 @@ from indexloom.storage.scratch import materialize
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-# The rank of a sketched quartile is off by one part in this many at most.
-_SKETCH_ACCURACY = 2000
+# A KLL sketch of this size is exact up to as many values, and beyond that off by about 0.3% of the ranks.
+_SKETCH_SIZE = 1000
+# The sketches of all tasks are merged in this many parts first, so that no task gets all those of a hot group.
+_MERGE_PARTS = 64
 _CELL, _LANGUAGE, _CORPUS = 0, 1, 3
 
 
@@ -108,18 +110,24 @@ def adaptive_limits(
     """`lang`, `source` and `limits`: for each signal, `low` and `high` at `tolerance` spreads from the quartiles.
 
     All documents with a word are sketched. A group with fewer than `min_group_size` of them takes the
-    limits of its language, and if that is too small as well, those of the corpus.
+    limits of its language, and if that is too small as well, those of the corpus. The sketches are random, so
+    the limits of a large group may differ a little from run to run.
     """
+    scopes = [["part", "lang", "source"], ["part", "lang"], ["part"]]
+    in_parts = measured.withColumn("part", F.spark_partition_id() % _MERGE_PARTS).groupingSets(scopes, *scopes[0])
+    sketches = [F.kll_sketch_agg_double(signal.value, _SKETCH_SIZE).alias(signal.name) for signal in signals]
+    parts = in_parts.agg(F.grouping_id().alias("level"), F.count_if(F.col("n_words") > 0).alias("n"), *sketches)
 
     def fences(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(signal.value, [0.25, 0.75], _SKETCH_ACCURACY)
-        margin = tolerance * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
-        low = quartiles[0] - margin if signal.two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(signal.name)
+        merged = F.kll_merge_agg_double(signal.name, _SKETCH_SIZE)
+        lower, upper = (F.kll_sketch_get_quantile_double(merged, F.lit(rank)) for rank in (0.25, 0.75))
+        margin = tolerance * F.greatest(upper - lower, F.lit(signal.least_spread))
+        low = lower - margin if signal.two_sided else F.lit(0.0)
+        return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
 
-    is_trusted = (F.count_if(F.col("n_words") > 0) >= min_group_size) | (F.grouping_id() == _CORPUS)
+    is_trusted = F.sum("n") >= F.when(F.col("level") == _CORPUS, 1).otherwise(max(1, min_group_size))
     limits = F.when(is_trusted, F.struct(*map(fences, signals))).alias("limits")
-    sketched = materialize(measured.rollup("lang", "source").agg(F.grouping_id().alias("level"), limits))
+    sketched = materialize(parts.groupBy("lang", "source", "level").agg(limits))
     groups = sketched.where(F.col("level") == _CELL).drop("level")
     # Inside a struct, a null language joins too.
     for level, scope in ((_LANGUAGE, F.struct("lang")), (_CORPUS, F.struct(F.nullif("lang", "lang").alias("lang")))):
