@@ -74,6 +74,12 @@ def cut_out(
     return [b"".join(islice(stretches, count + 1)) for count in n_gaps.tolist()]
 
 
+def scatter(values: np.ndarray, n_places: int | np.ndarray) -> np.ndarray:
+    """Deal integers out evenly over up to 2^32 places, equal ones to the same."""
+    hashes = values.astype(np.uint64) * GOLDEN >> np.uint64(32)
+    return (hashes * np.asarray(n_places, np.uint64) >> np.uint64(32)).view(np.int64)
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive values, made by doubling the covered width."""
     hashes, covered = values.astype(np.uint64), 1
@@ -89,6 +95,6 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 def binary_array(data: np.ndarray, borders: np.ndarray) -> pa.Array:
     """The bytes of `data` between consecutive `borders`, which count its elements."""
-    byte_borders = pa.array(borders * data.itemsize).cast(pa.int32())
+    byte_borders = pa.array(borders * np.int64(data.itemsize)).cast(pa.int32())
     buffers = [None, byte_borders.buffers()[1], pa.py_buffer(data.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)

@@ -2,9 +2,9 @@
 
 A Spark row per word or byte would be many times larger than the corpus. So documents are dealt into
 blocks of a few megabytes, and a block sends its records to each destination as one parcel: a row
-whose `records` are a packed numpy array. Parcels are shuffled and grouped like any rows, and the
-answers come back to their block in the same way. All steps are deterministic, so Spark can repeat
-any of them after losing an executor.
+whose `records` are a packed numpy array, with any `texts` of theirs end to end. Parcels are shuffled
+and grouped like any rows, and the answers come back to their block in the same way. All steps are
+deterministic, so Spark can repeat any of them after losing an executor.
 """
 
 import math
@@ -13,15 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.llm.arrays import binary_array, run_starts
+from indexloom.llm.arrays import binary_array, offsets, run_starts
 from indexloom.llm.text import text_or_empty
 from indexloom.sizing import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
-PARCELS = "to bigint, sender bigint, records binary"
+PARCELS = "to bigint, sender bigint, records binary, texts binary"
 # The sender of records that need no comparing. They are addressed to their block, and `answer` hands them on.
 SETTLED = -1
 _BLOCKS_PER_CORE = 4
@@ -81,13 +82,19 @@ class Blocks:
         return paired.applyInArrow(lambda rows, arrived: use(Block.of(rows), arrived), schema)
 
 
-def pack(records: np.ndarray, to: np.ndarray, sender: int) -> pa.Table:
-    """One parcel for each destination in `to`, with its records in their given order."""
-    order = np.argsort(to, kind="stable")
-    to = to[order].astype(np.int64)
-    firsts = np.flatnonzero(run_starts(to))
-    packed = binary_array(records[order], np.append(firsts, len(to)))
-    return pa.table({"to": to[firsts], "sender": np.full(len(firsts), sender, np.int64), "records": packed})
+def pack(records: np.ndarray, to: np.ndarray, sender: int, texts: list[bytes] | None = None) -> pa.Table:
+    """One parcel for each destination in `to`, with its records, and the text of each if given, in their order."""
+    order = np.sort(to.astype(np.int64) << 32 | np.arange(len(to)))
+    to, order = order >> 32, order & 0xFFFFFFFF
+    borders = np.append(np.flatnonzero(run_starts(to)), len(to))
+    in_order = [texts[place] for place in order] if texts else []
+    text_borders = offsets(list(map(len, in_order)))[borders] if texts else np.zeros_like(borders)
+    return pa.table({
+        "to": to[borders[:-1]],
+        "sender": np.full(len(borders) - 1, sender, np.int64),
+        "records": binary_array(records.take(order), borders),
+        "texts": binary_array(np.frombuffer(b"".join(in_order), np.uint8), text_borders),
+    })
 
 
 def unpack(parcels: pa.Table, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +119,8 @@ def addresses(hashes: np.ndarray, n_destinations: int) -> np.ndarray:
     return (upper * np.uint64(n_destinations) >> np.uint64(32) << np.uint64(32)) | (hashes ^ upper).astype(np.uint32)
 
 
-def returned_addresses(lower_halves: np.ndarray, senders: np.ndarray) -> np.ndarray:
-    """The `addresses` whose lower halves have come back from their destinations."""
-    return senders.astype(np.uint64) << np.uint64(32) | lower_halves
+def match_answers(asked: np.ndarray, answers: pa.Table, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some `addresses` were answered, and for those the record whose `key` is their lower half."""
+    records, senders = unpack(answers, record_type)
+    found = pc.index_in(asked, pa.array(senders.astype(np.uint64) << np.uint64(32) | records["key"]))
+    return found.is_valid().to_numpy(zero_copy_only=False), records.take(found.drop_null().to_numpy())

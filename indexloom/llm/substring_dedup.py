@@ -5,29 +5,33 @@ window, and only the others are grouped. The sketch never underestimates, so no
 
 1. Each block sketches its windows. A sketch of the whole corpus would not fit on one machine, so it
    is cut into slices by hash, and a block's part of a slice travels in sparse form.
-2. Each slice merges the parts of all blocks and tells them which windows it estimates twice or more.
-3. Those windows are grouped by the 128-bit digest of their words, and all but the first are removed.
+2. Each slice merges the parts of all blocks, and gives a group to each window that it estimates twice
+   or more. Neighbours in a copied passage get the same group, so that they travel as one run of text.
+3. Each group compares its windows word for word, and all but the first of equal ones are removed.
 
-A block sends a window twice at most, so a passage in a third of all documents makes no hot group.
+A block sends a window to its group once, and the windows of a passage that many blocks have are
+scattered over all groups. So a passage in a third of all documents makes no hot group.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from indexloom.llm.arrays import (
     GOLDEN,
+    cut,
     cut_out,
-    digests,
     expand_ranges,
     merge_ranges,
     offsets,
     run_starts,
+    scatter,
+    weighed_ranges,
     window_hashes,
 )
 from indexloom.llm.blocks import (
@@ -37,8 +41,8 @@ from indexloom.llm.blocks import (
     Block,
     Blocks,
     addresses,
+    match_answers,
     pack,
-    returned_addresses,
     to_records,
     unpack,
 )
@@ -46,17 +50,22 @@ from indexloom.llm.blocks import (
 # With these, about one unique window in 400 is estimated repeated.
 _SKETCH_DEPTH = 4
 _COUNTERS_PER_WINDOW = 4
+_WINDOWS_PER_STEP = 1 << 20
 
-_OCCURRENCE = np.dtype([("high", "<u8"), ("low", "<u8"), ("start", "<u4"), ("doc_id", "<i8")])
+_ROUTE = np.dtype([("key", "<u4"), ("group", "<u4")])
+_RUN = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("n_windows", "<u4")])
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text binary"
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 20, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 20, *, block_bytes: int = BLOCK_BYTES, copies_per_group: int = 128
+) -> DataFrame:
     """Remove each word that lies in a `window` of words whose sequence also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further ahead in the same one. Windows are judged
     on the input, not on what is left. Returns `doc_id`, `n_words`, `n_removed` and `text`, the kept
-    words joined by blanks.
+    words joined by blanks. A group takes `copies_per_group` copies of a whole passage at most; the
+    result depends neither on that nor on `block_bytes`.
 
     A null text is empty, and a text shorter than a window keeps all words. A repeated row is a copy
     like any other. Rows without an id come last, and rows with the same id follow each other in an
@@ -66,9 +75,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, *, block_bytes: i
         raise ValueError("a window needs at least one word")
     blocks = Blocks.of(docs, block_bytes)
     sketches = blocks.send(partial(_sketch, window=window, n_slices=blocks.count))
-    suspects = blocks.answer(sketches, _merge_sketches)
-    occurrences = blocks.receive(suspects, partial(_list_suspects, window=window, n_groups=blocks.count), PARCELS)
-    repeats = blocks.answer(occurrences, _find_later_occurrences)
+    routes = blocks.answer(sketches, partial(_merge_sketches, n_groups=blocks.count, most_copies=copies_per_group))
+    suspects = blocks.receive(routes, partial(_send_suspects, window=window, n_slices=blocks.count), PARCELS)
+    repeats = blocks.answer(suspects, partial(_find_later_windows, window=window))
     cleaned = blocks.receive(repeats, partial(_cut_windows, window=window), _RESULT)
     return cleaned.withColumn("text", cleaned.text.cast("string"))
 
@@ -79,8 +88,7 @@ def estimate_counts(keys: np.ndarray, width: int) -> np.ndarray:
     state = keys.astype(np.uint64)
     for _ in range(_SKETCH_DEPTH):
         state = (state ^ state >> np.uint64(31)) * GOLDEN
-        cells = ((state >> np.uint64(32)) * np.uint64(width) >> np.uint64(32)).view(np.int64)
-        counters = np.zeros(width, np.uint32)
+        cells, counters = scatter(state, width), np.zeros(width, np.uint32)
         np.add.at(counters, cells, np.uint32(1))
         np.minimum(estimates, counters[cells], out=estimates)
     return estimates
@@ -88,19 +96,28 @@ def estimate_counts(keys: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Words:
-    """The words of a block, numbered throughout. In `text` each is followed by one blank."""
+    """The words of some texts, numbered throughout. In `text` each is followed by one blank."""
 
     text: bytes
     word_offsets: np.ndarray
-    doc_offsets: np.ndarray
+    first_words: np.ndarray
 
     @classmethod
     def of(cls, block: Block) -> "_Words":
-        texts = [b" ".join([*text.split(), b""]) for text in block.texts]
+        return cls.of_spaced([b" ".join([*text.split(), b""]) for text in block.texts])
+
+    @classmethod
+    def of_spaced(cls, texts: list[bytes]) -> "_Words":
         joined = b"".join(texts)
         word_offsets = np.append(0, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")) + 1)
         return cls(joined, word_offsets, np.searchsorted(word_offsets, offsets(list(map(len, texts)))))
 
+    def were_seen(self, starts: np.ndarray, window: int, seen: dict[bytes, int], first_turn: int = 0) -> np.ndarray:
+        """Whether each window, in turn, is already in `seen`. One that is not is entered with its turn."""
+        windows = cut(self.text, self.word_offsets[starts], self.word_offsets[starts + window])
+        first_turns = np.fromiter(map(seen.setdefault, windows, count(first_turn)), np.int64, len(starts))
+        return first_turns < first_turn + np.arange(len(starts))
+
 
 def _windows(block: Block, window: int, n_slices: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each window of a block, and its address in the sketch."""
@@ -117,55 +134,74 @@ def _sketch(block: Block, window: int, n_slices: int) -> pa.Table:
     return pack(keys.astype(np.uint32), keys >> np.uint64(32), block.number)
 
 
-def _merge_sketches(sketches: pa.Table, slice_number: int) -> pa.Table:
+def _merge_sketches(sketches: pa.Table, slice_number: int, n_groups: int, most_copies: int) -> pa.Table:
+    """Give each key that is estimated repeated a group: by the first and last block that have it, or by itself."""
     keys, senders = unpack(sketches, np.uint32)
     is_suspect = estimate_counts(keys, _COUNTERS_PER_WINDOW * len(keys)) > 1
-    return pack(keys[is_suspect], senders[is_suspect], slice_number)
+    holders = np.sort(keys[is_suspect].astype(np.int64) << 31 | senders[is_suspect])
+    keys, senders = np.divmod(holders[run_starts(holders)], 1 << 31)
+    borders = np.append(np.flatnonzero(run_starts(keys)), len(keys))
+    firsts, lasts, n_holders = borders[:-1], borders[1:] - 1, np.diff(borders)
+    groups = scatter(np.where(n_holders > most_copies, keys[firsts], senders[firsts] << 31 | senders[lasts]), n_groups)
+    return pack(to_records(_ROUTE, keys, np.repeat(groups, n_holders)), senders, slice_number)
 
 
-def _list_suspects(block: Block, suspects: pa.Table, window: int, n_groups: int) -> pa.Table:
+def _send_suspects(block: Block, answers: pa.Table, window: int, n_slices: int) -> pa.Table:
     """The block's first occurrence of each window estimated repeated. Its other occurrences are settled."""
-    starts, keys = _windows(block, window, n_groups)
-    suspect_keys = pa.array(returned_addresses(*unpack(suspects, np.uint32)))
-    starts = starts[pc.is_in(keys, suspect_keys).to_numpy(zero_copy_only=False)]
-    words = _Words.of(block)
-    high, low = digests(words.text, words.word_offsets[starts], words.word_offsets[starts + window])
+    starts, keys = _windows(block, window, n_slices)
+    is_suspect, routes = match_answers(keys, answers, _ROUTE)
+    words, starts = _Words.of(block), starts[is_suspect]
+    groups = np.where(words.were_seen(starts, window, {}), SETTLED, routes["group"].astype(np.int64))
+    documents = np.searchsorted(words.first_words, starts, "right") - 1
+    firsts, n_windows = _runs(starts, documents, groups)
     doc_ids = block.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
-    owners = doc_ids[np.searchsorted(words.doc_offsets, starts, "right") - 1]
-    occurrences = to_records(_OCCURRENCE, high, low, starts, owners)
-    is_first = _is_first(occurrences, np.arange(len(starts)))
-    firsts, later = occurrences[is_first], occurrences["start"][~is_first]
+    runs = to_records(_RUN, doc_ids[documents[firsts]], starts[firsts], n_windows)
+    is_sent = groups[firsts] != SETTLED
+    sent, settled = runs[is_sent], runs[~is_sent]
+    texts = cut(words.text, *(words.word_offsets[places] for places in _covered_words(sent, window)))
     return pa.concat_tables([
-        pack(firsts, firsts["high"] % np.uint64(n_groups), block.number),
-        pack(later, np.full(len(later), block.number), SETTLED),
+        pack(sent, groups[firsts][is_sent], block.number, list(texts)),
+        pack(settled, np.full(len(settled), block.number), SETTLED),
     ])
 
 
-def _find_later_occurrences(parcels: pa.Table, group_number: int) -> pa.Table:
-    occurrences, senders = unpack(parcels, _OCCURRENCE)
-    is_later = ~_is_first(occurrences, np.lexsort((occurrences["start"], senders, occurrences["doc_id"])))
-    return pack(occurrences["start"][is_later], senders[is_later], group_number)
+def _find_later_windows(parcels: pa.Table, group_number: int, window: int) -> pa.Table:
+    runs, senders = unpack(parcels, _RUN)
+    words, n_windows = _Words.of_spaced(parcels["texts"].to_pylist()), runs["n_windows"].astype(np.int64)
+    first_words = offsets(n_windows + window - 1)
+    in_corpus_order = np.lexsort((runs["start"], senders, runs["doc_id"]))
+    repeats, owners, seen, n_turns = [runs[:0]], [senders[:0]], {}, 0
+    for first, end in weighed_ranges(n_windows[in_corpus_order], _WINDOWS_PER_STEP):
+        step = in_corpus_order[first:end]
+        starts, run = expand_ranges(first_words[step], n_windows[step]), np.repeat(step, n_windows[step])
+        is_later, n_turns = words.were_seen(starts, window, seen, n_turns), n_turns + len(starts)
+        firsts, lengths = _runs(starts[is_later], run[is_later])
+        starts, run = starts[is_later][firsts], run[is_later][firsts]
+        repeats.append(to_records(_RUN, runs["doc_id"][run], runs["start"][run] + starts - first_words[run], lengths))
+        owners.append(senders[run])
+    return pack(np.concatenate(repeats), np.concatenate(owners), group_number)
+
+
+def _runs(starts: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of consecutive windows with the same labels begins among `starts`, and its length."""
+    firsts = np.flatnonzero(run_starts(starts - np.arange(len(starts)), *labels))
+    return firsts, np.diff(firsts, append=len(starts))
 
 
-def _is_first(occurrences: np.ndarray, corpus_order: np.ndarray) -> np.ndarray:
-    """Whether each occurrence is the first of its digest, given the indexes of all from earliest to latest."""
-    high, low = occurrences["high"], occurrences["low"]
-    order = corpus_order[np.lexsort((low[corpus_order], high[corpus_order]))]
-    is_first = np.empty(len(order), bool)
-    is_first[order] = run_starts(high[order], low[order])
-    return is_first
+def _covered_words(runs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    starts = runs["start"].astype(np.int64)
+    return starts, starts + runs["n_windows"] + window - 1
 
 
 def _cut_windows(block: Block, repeats: pa.Table, window: int) -> pa.Table:
     words = _Words.of(block)
-    starts = unpack(repeats, np.uint32)[0].astype(np.int64)
-    cut_starts, cut_ends = merge_ranges(starts, starts + window)
-    first_cuts = np.searchsorted(cut_starts, words.doc_offsets)
-    borders = words.word_offsets[words.doc_offsets]
+    cut_starts, cut_ends = merge_ranges(*_covered_words(unpack(repeats, _RUN)[0], window))
+    first_cuts = np.searchsorted(cut_starts, words.first_words)
+    borders = words.word_offsets[words.first_words]
     kept = cut_out(words.text, borders[:-1], borders[1:], words.word_offsets[cut_starts], words.word_offsets[cut_ends])
     return pa.table({
         "doc_id": block.doc_ids,
-        "n_words": np.diff(words.doc_offsets),
+        "n_words": np.diff(words.first_words),
         "n_removed": np.diff(offsets(cut_ends - cut_starts)[first_cuts]),
         "text": [text[:-1] for text in kept],
     })

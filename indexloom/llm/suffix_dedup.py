@@ -34,6 +34,7 @@ from indexloom.llm.arrays import (
     merge_ranges,
     offsets,
     run_starts,
+    scatter,
     weighed_ranges,
 )
 from indexloom.llm.blocks import (
@@ -43,8 +44,8 @@ from indexloom.llm.blocks import (
     Block,
     Blocks,
     addresses,
+    match_answers,
     pack,
-    returned_addresses,
     to_records,
     unpack,
 )
@@ -180,27 +181,24 @@ def _route_anchors(parcels: pa.Table, slice_number: int, n_shards: int, copies_p
     is_first = run_starts(anchors["key"])
     group = np.cumsum(is_first) - 1
     counts = np.bincount(group, anchors["count"])[group]
-    homes = (senders[is_first] << 16 | anchors["piece"][is_first]).astype(np.uint64)
-    shards = ((homes * GOLDEN >> np.uint64(32)) % np.uint64(n_shards))[group]
+    shards = scatter(senders[is_first] << 16 | anchors["piece"][is_first], n_shards)[group]
     spread_bits = np.ceil(np.log2(np.maximum(counts / copies_per_shard, 1)))
     return pack(to_records(_ROUTE, anchors["key"], shards, spread_bits)[counts > 1], senders[counts > 1], slice_number)
 
 
 def _cut_segments(block: Block, parcels: pa.Table, length: int, n_shards: int) -> pa.Table:
     runs = _Runs.of(block, length, n_shards)
-    routes, senders = unpack(parcels, _ROUTE)
-    found = pc.index_in(runs.anchor_keys, pa.array(returned_addresses(routes["key"], senders)))
-    is_routed = found.is_valid().to_numpy(zero_copy_only=False)
-    routes, starts, ends = routes[found.drop_null().to_numpy()], runs.starts[is_routed], runs.ends[is_routed]
+    is_routed, routes = match_answers(runs.anchor_keys, parcels, _ROUTE)
+    starts, ends = runs.starts[is_routed], runs.ends[is_routed]
     is_first = run_starts(routes["shard"], routes["spread_bits"]) | (starts != np.roll(ends, 1))
     routes, starts, ends = routes[is_first], starts[is_first], ends[np.roll(is_first, -1)]
     n_pieces = (ends - starts - 1 >> _PIECE_BITS) + 1
     whole = np.repeat(np.arange(len(starts)), n_pieces)
     starts = starts[whole] + (expand_ranges(np.zeros_like(n_pieces), n_pieces) << _PIECE_BITS)
     routes, ends = routes[whole], np.minimum(ends[whole], starts + (1 << _PIECE_BITS))
-    salts = ((starts + (block.number << 32)).astype(np.uint64) * GOLDEN >> np.uint64(32)).astype(np.int64)
+    salts = scatter(starts + (block.number << 32), 1 << routes["spread_bits"].astype(np.int64))
     return pa.table({
-        "shard": (routes["shard"] + (salts >> (32 - routes["spread_bits"]))) % n_shards,
+        "shard": (routes["shard"] + salts) % n_shards,
         "is_spread": routes["spread_bits"] > 0,
         "block": np.full(len(starts), block.number),
         "start": starts,

@@ -20,10 +20,10 @@ def test_odd_rows(spark):
     assert rows_of(remove_repeated_windows(documents(spark, odd_docs()))) == in_order(expected)
 
 
-@pytest.mark.parametrize("window", [1, 5, 20])
-def test_overlapping_passages(spark, window):
+@pytest.mark.parametrize(("window", "copies"), [(1, 128), (5, 3), (20, 128)])
+def test_overlapping_passages(spark, window, copies):
     docs = patchwork_docs(window, 300)
-    result = remove_repeated_windows(documents(spark, docs), window, block_bytes=1500)
+    result = remove_repeated_windows(documents(spark, docs), window, block_bytes=1500, copies_per_group=copies)
     assert rows_of(result) == in_order(plain.without_repeated_windows(docs, window))
 
 
