@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from indexloom.llm.arrays import binary_array, offsets, run_starts
 from indexloom.llm.text import text_or_empty
-from indexloom.sizing import shuffle_partitions
+from indexloom.sizing import shuffle_partitions, split_bytes
 
 BLOCK_BYTES = 4 << 20
 PARCELS = "to bigint, sender bigint, records binary, texts binary"
 # The sender of records that need no comparing. They are addressed to their block, and `answer` hands them on.
 SETTLED = -1
 _BLOCKS_PER_CORE = 4
-_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -58,9 +57,9 @@ class Blocks:
         total_bytes = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(total_bytes / block_bytes), _BLOCKS_PER_CORE * cores)
-        n_tasks = max(count // _BLOCKS_PER_TASK, shuffle_partitions(docs))
+        n_tasks = max(total_bytes // split_bytes(docs), shuffle_partitions(docs))
         dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-        return cls(dealt.repartition(n_tasks, "block"), count, n_tasks)
+        return cls(deal(dealt, "block", n_tasks), count, n_tasks)
 
     def send(self, compose: Callable[[Block], pa.Table]) -> DataFrame:
         """The parcels that `compose` makes of each block."""
@@ -74,14 +73,19 @@ class Blocks:
             answers = compare(arrived.filter(~is_settled), arrived["to"][0].as_py())
             return pa.concat_tables([answers, arrived.filter(is_settled).cast(answers.schema)])
 
-        return parcels.repartition(self.n_tasks, "to").groupBy("to").applyInArrow(answer_one, PARCELS)
+        return deal(parcels, "to", self.n_tasks).groupBy("to").applyInArrow(answer_one, PARCELS)
 
     def receive(self, parcels: DataFrame, use: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that `use` makes of each block and of the parcels addressed to it, if any."""
-        paired = self.rows.groupBy("block").cogroup(parcels.repartition(self.n_tasks, "to").groupBy("to"))
+        paired = self.rows.groupBy("block").cogroup(deal(parcels, "to", self.n_tasks).groupBy("to"))
         return paired.applyInArrow(lambda rows, arrived: use(Block.of(rows), arrived), schema)
 
 
+def deal(rows: DataFrame, number: str, n_tasks: int) -> DataFrame:
+    """Shuffle numbered groups to the tasks in turn. Hashing would give some tasks several times their share."""
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(n_tasks, number)
+
+
 def pack(records: np.ndarray, to: np.ndarray, sender: int, texts: list[bytes] | None = None) -> pa.Table:
     """One parcel for each destination in `to`, with its records, and the text of each if given, in their order."""
     order = np.sort(to.astype(np.int64) << 32 | np.arange(len(to)))

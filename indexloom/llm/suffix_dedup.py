@@ -44,6 +44,7 @@ from indexloom.llm.blocks import (
     Block,
     Blocks,
     addresses,
+    deal,
     match_answers,
     pack,
     to_records,
@@ -105,7 +106,7 @@ def remove_repeated_bytes(
 
     anchors = blocks.send(partial(_list_anchors, **shape))
     routes = blocks.answer(anchors, partial(_route_anchors, n_shards=blocks.count, copies_per_shard=copies_per_shard))
-    segments = blocks.receive(routes, partial(_cut_segments, **shape), _SEGMENTS).repartition(blocks.n_tasks, "shard")
+    segments = deal(blocks.receive(routes, partial(_cut_segments, **shape), _SEGMENTS), "shard", blocks.n_tasks)
     places = F.sort_array(F.collect_list(F.struct("block", "start"))).alias("places")
     shards = segments.groupBy("shard", "is_spread", "text").agg(places).groupBy("shard")
     spans = blocks.answer(shards.applyInArrow(sort_shard, PARCELS), _merge_window_lists)

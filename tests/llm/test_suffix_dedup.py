@@ -72,7 +72,8 @@ def test_length_is_exact_and_matches_do_not_cross_documents(spark):
 def test_all_passes_share_one_shuffle_of_the_texts(spark, sample_dir):
     result = remove_repeated_bytes(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     result.collect()
-    assert physical_plan(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ENSURE_REQUIREMENTS" not in plan
 
 
 def test_empty_table(spark):
