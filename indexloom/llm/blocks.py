@@ -5,6 +5,9 @@ blocks of a few megabytes, and a block sends its records to each destination as
 whose `records` are a packed numpy array, with any `texts` of theirs end to end. Parcels are shuffled
 and grouped like any rows, and the answers come back to their block in the same way. All steps are
 deterministic, so Spark can repeat any of them after losing an executor.
+
+No hash can part rows that are equal in id and text. Where they would overfill a block they are folded
+into two, the first and one for all later ones, and the result of the second is repeated in the end.
 """
 
 import math
@@ -18,14 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.llm.arrays import binary_array, offsets, run_starts
+from indexloom.llm.rows import repeat_rows
 from indexloom.llm.text import text_or_empty
+from indexloom.operators.skew import lookup_join
 from indexloom.sizing import shuffle_partitions, split_bytes
+from indexloom.storage.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 PARCELS = "to bigint, sender bigint, records binary, texts binary"
 # The sender of records that need no comparing. They are addressed to their block, and `answer` hands them on.
 SETTLED = -1
 _BLOCKS_PER_CORE = 4
+# A row weighs a little besides its text, so that empty texts do not pile up in a block.
+_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -35,11 +43,12 @@ class Block:
     number: int
     doc_ids: pa.ChunkedArray
     texts: list[bytes]
+    n_rows: pa.ChunkedArray
 
     @classmethod
     def of(cls, rows: pa.Table) -> "Block":
-        ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return cls(rows["block"][0].as_py(), ordered["doc_id"], ordered["text"].to_pylist())
+        ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("n_rows", "ascending")])
+        return cls(rows["block"][0].as_py(), ordered["doc_id"], ordered["text"].to_pylist(), ordered["n_rows"])
 
 
 @dataclass(frozen=True)
@@ -49,17 +58,24 @@ class Blocks:
     rows: DataFrame
     count: int
     n_tasks: int
+    most_folded: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int) -> "Blocks":
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-        # A row weighs a little besides its text, so that empty texts do not pile up in a block.
-        total_bytes = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
+        texts = texts.withColumns({"row_hash": F.xxhash64("doc_id", "text"), "n_rows": F.lit(1).cast("long")})
+        weight = F.sum(F.octet_length("text") + _ROW_BYTES)
+        equal_rows = texts.groupBy("row_hash").agg(weight.alias("weight"), F.count("*").alias("n_rows"))
+        overfills = (F.col("n_rows") > 2) & (F.col("weight") > block_bytes)
+        totals = equal_rows.agg(F.zeroifnull(F.sum("weight")), F.max(F.when(overfills, F.col("n_rows"))))
+        total_bytes, most_folded = totals.first()
+        if most_folded:
+            texts = _fold(texts, materialize(equal_rows.where(overfills).select("row_hash")))
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(total_bytes / block_bytes), _BLOCKS_PER_CORE * cores)
         n_tasks = max(total_bytes // split_bytes(docs), shuffle_partitions(docs))
-        dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-        return cls(deal(dealt, "block", n_tasks), count, n_tasks)
+        dealt = texts.withColumn("block", F.pmod("row_hash", F.lit(count))).drop("row_hash")
+        return cls(deal(dealt, "block", n_tasks), count, n_tasks, most_folded or 1)
 
     def send(self, compose: Callable[[Block], pa.Table]) -> DataFrame:
         """The parcels that `compose` makes of each block."""
@@ -80,6 +96,25 @@ class Blocks:
         paired = self.rows.groupBy("block").cogroup(deal(parcels, "to", self.n_tasks).groupBy("to"))
         return paired.applyInArrow(lambda rows, arrived: use(Block.of(rows), arrived), schema)
 
+    def finish(self, parcels: DataFrame, use: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """`receive` for a `use` that makes one row per document of a block. Gives one per row of the corpus."""
+
+        def counted(block: Block, arrived: pa.Table) -> pa.Table:
+            return use(block, arrived).append_column("n_rows", block.n_rows)
+
+        results = self.receive(parcels, counted, f"{schema}, n_rows bigint")
+        return repeat_rows(results, "n_rows", self.most_folded, spread_by="*").drop("n_rows", "copy")
+
+
+def _fold(texts: DataFrame, row_hashes: DataFrame) -> DataFrame:
+    """Of equal rows with one of these hashes, leave two, whose `n_rows` are 1 and the number of the others."""
+    crowded, others = (
+        lookup_join(texts, row_hashes, "row_hash", how, spread_by="doc_id") for how in ("left_semi", "left_anti")
+    )
+    counted = crowded.groupBy("row_hash", "doc_id", "text").agg(F.count("*").alias("n_rows"))
+    pairs = counted.withColumn("n_rows", F.explode(F.array(F.lit(1), F.col("n_rows") - 1)))
+    return others.unionByName(pairs.where("n_rows > 0"))
+
 
 def deal(rows: DataFrame, number: str, n_tasks: int) -> DataFrame:
     """Shuffle numbered groups to the tasks in turn. Hashing would give some tasks several times their share."""

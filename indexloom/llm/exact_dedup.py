@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexloom.llm.rows import row_key, take_rows
+from indexloom.llm.rows import repeat_rows, row_key, take_rows
 from indexloom.llm.text import collapse_white_space, once, text_or_empty
 from indexloom.operators.skew import lookup_join, spread
 from indexloom.sizing import is_small
@@ -49,11 +49,11 @@ def drop_exact_copies(docs: DataFrame, *, block_bytes: int = 1024) -> DataFrame:
 def group_exact_copies(docs: DataFrame, *, block_bytes: int = 1024) -> DataFrame:
     """The result of `find_exact_copies` with the `row_key` of each text, by which it can be joined to the input."""
     identities = _identities(docs, block_bytes).groupBy("row_key", "identity").agg(F.sum("n_rows").alias("n_rows"))
-    identities = materialize(identities)
+    identities, most_rows = materialize_measured(identities, F.max("n_rows"))
     groups = identities.groupBy("identity").agg(F.min("row_key").alias("first"), F.sum("n_rows").alias("size"))
     joined = lookup_join(identities, materialize(groups.where("size > 1")), "identity", "left", spread_by="row_key")
     first = F.coalesce("first", "row_key")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
+    return repeat_rows(joined, "n_rows", most_rows or 0, spread_by="row_key").select(
         "row_key",
         "row_key.doc_id",
         first["doc_id"].alias("keep_id"),

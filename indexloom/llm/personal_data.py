@@ -1,4 +1,4 @@
-"""Finds personal data in texts. Built-in functions only, and no shuffle of a large input.
+"""Finds personal data in texts, and redacts it. Built-in functions only, and no shuffle of a large input.
 
 A pattern proposes spans, a validator such as a checksum confirms them, and the words nearby raise or
 lower their score. The patterns never backtrack over a long run, so the work is linear in the text.
@@ -20,6 +20,27 @@ _CONTEXT_WEIGHT = 0.3
 # Words that mark a number as something other than personal data.
 _DOUBTING_WORDS = "build|invoice|isbn|order|release|serial|sku|version"
 _TOTALS_PER_STEP = 256
+_CHARACTERS_PER_PIECE = 256
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
 
 
 def passes_luhn(candidate: Column) -> Column:
@@ -46,6 +67,15 @@ def passes_mod_97(candidate: Column) -> Column:
     return F.length(compact).between(15, 34) & (F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1)
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so that capitals after it, such as BIC, do not spoil its checksum."""
+    by_length = [
+        rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    any_length = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return "(?=[A-Z]{2}[0-9]{2})(?<![A-Za-z0-9])(?:" + "|".join([*by_length, any_length]) + ")(?![A-Za-z0-9])"
+
+
 def _is_ip_address(candidate: Column) -> Column:
     return F.forall(F.split(candidate, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
@@ -85,13 +115,7 @@ DETECTORS = (
     Detector("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address, 0.6, "address|host|ip|server", certain=True),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", passes_luhn, 0.7, "card|credit|debit|mastercard|visa", certain=True),
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _has_phone_length, 0.7, "call|fax|mobile|phone|tel", certain=True),
-    Detector(
-        "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        passes_mod_97,
-        0.8,
-        "account|bank|iban|transfer",
-    ),
+    Detector("iban", _iban_pattern(), passes_mod_97, 0.8, "account|bank|iban|transfer"),
     Detector(
         "ssn",
         r"(?<![A-Za-z0-9+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])",
@@ -123,6 +147,49 @@ def find_personal_data(docs: DataFrame, detectors: Sequence[Detector] = DETECTOR
     return texts.select("doc_id", _all_spans(tuple(detectors), min_score).alias("spans"))
 
 
+def redact_personal_data(
+    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = 0.5
+) -> DataFrame:
+    """The documents with all their columns, and each span of `find_personal_data` in `text` replaced by `<kind>`.
+
+    Spans that overlap become one placeholder, named after the first and then the longest. A text without
+    spans, a null one included, stays as it is. So do repeated rows and null ids. An empty table gives no rows.
+    """
+    text = F.col("text")
+
+    def redacted(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _replace_spans(text, spans)).otherwise(text)
+
+    return spread(docs, "doc_id").withColumn("text", once(_all_spans(tuple(detectors), min_score), redacted))
+
+
+def _replace_spans(text: Column, spans: Column) -> Column:
+    """With starts and ends sorted apart, text lies uncovered only between one end and the start of the next place."""
+
+    def assemble(parts: Column) -> Column:
+        def replace(span: Column, place: Column) -> Column:
+            gap_start = F.zeroifnull(F.get(parts["ends"], place - 1))
+            gap = _stretch(parts["pieces"], gap_start, span["start"])
+            return F.when(gap_start <= span["start"], F.concat(gap, F.lit("<"), span["kind"], F.lit(">")))
+
+        rest = _stretch(parts["pieces"], F.element_at(parts["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(parts["spans"], replace), ""), rest)
+
+    def sortable(span: Column) -> Column:
+        return F.struct(span["start"].alias("start"), (-span["end"]).alias("longest_first"), span["kind"].alias("kind"))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHARACTERS_PER_PIECE}}}"), 0)
+    in_order, ends = F.sort_array(F.transform(spans, sortable)), F.sort_array(spans["end"])
+    return once(F.struct(pieces.alias("pieces"), in_order.alias("spans"), ends.alias("ends")), assemble)
+
+
+def _stretch(pieces: Column, start: Column, end: Column) -> Column:
+    """A substring of a text given in pieces. Taken from the whole text, each would be counted out from its start."""
+    first, last = (F.floor(position / _CHARACTERS_PER_PIECE).cast("int") for position in (start, end))
+    around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+    return F.substring(around, (start % _CHARACTERS_PER_PIECE + 1).cast("int"), (end - start).cast("int"))
+
+
 @built_once
 def _all_spans(detectors: tuple[Detector, ...], min_score: float) -> Column:
     text = F.col("text")

@@ -129,10 +129,20 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page. `rule` is the site rule that decided; where none fits, a host `pattern` may block."""
+    """Allow or block every page by the site `rule` that fits its URL as written.
+
+    Where none does, the canonical URL is judged, and `pattern` is the site rule or unwanted host that blocks it.
+    """
     judged = judge_urls(spark.read.parquet(table_path(sf_dir, "pages")), SITE_RULES + UNWANTED_HOSTS)
-    by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
-    return judged.withColumns({"rule": F.when(by_site, F.col("rule")), "pattern": F.when(~by_site, F.col("rule"))})
+    by_site = F.coalesce(*[F.when(F.col("written_rule") == rule.name, rule.verdict) for rule in SITE_RULES])
+    return judged.select(
+        "page_id",
+        "host",
+        "path",
+        F.when(by_site.isNotNull(), F.col("written_rule")).alias("rule"),
+        F.coalesce(by_site, judged["verdict"]).alias("verdict"),
+        F.when(by_site.isNull() & (judged["verdict"] == BLOCK), judged["rule"]).alias("pattern"),
+    )
 
 
 def repeated_window_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

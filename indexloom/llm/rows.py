@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.ordering import top_per_group
+from indexloom.sizing import shuffle_partitions
+from indexloom.storage.scratch import materialize_measured
+
+_COPIES_PER_STEP = 1 << 12
 
 
 def row_key(*decisive: str) -> Column:
@@ -12,7 +16,8 @@ def row_key(*decisive: str) -> Column:
     Keys sort by id, with nulls last.
     """
     doc_id = F.col("doc_id").cast("long")
-    content = F.xxhash64(*decisive)
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*decisive, *map(F.isnull, decisive))
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), content.alias("content")).alias("row_key")
 
 
@@ -26,5 +31,24 @@ def take_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     keyed = docs.select(key, "*").toDF("row_key", *columns)
     distinct = top_per_group(keyed, ["row_key"], [F.to_json(F.struct(*others))], 1)
     wanted = decisions.groupBy("row_key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    repeated = distinct.join(wanted, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    wanted, most_copies = materialize_measured(wanted, F.max("copies"))
+    repeated = repeat_rows(distinct.join(wanted, "row_key"), "copies", most_copies or 0, spread_by="row_key")
     return repeated.select(columns).toDF(*docs.columns)
+
+
+def repeat_rows(rows: DataFrame, times: str, most: int, *, spread_by: str) -> DataFrame:
+    """Each row as often as its column `times` says, which is from 1 to `most`, numbered from 1 in `copy`.
+
+    Many copies are unfolded in steps, and before the last are dealt out by their number and the column
+    `spread_by` (with `*`, by all). So neither an array nor a task gets all copies of a hot row.
+    """
+    strides = []
+    while _COPIES_PER_STEP ** len(strides) < most:
+        strides.append(_COPIES_PER_STEP ** len(strides))
+    rows = rows.withColumn("copy", F.lit(1).cast("long"))
+    for stride in reversed(strides):
+        last = F.least(times, F.col("copy") + (stride * _COPIES_PER_STEP - 1))
+        rows = rows.withColumn("copy", F.explode(F.sequence("copy", last, F.lit(stride))))
+        if stride == _COPIES_PER_STEP:
+            rows = rows.repartition(shuffle_partitions(rows), F.hash(*rows.select(spread_by).columns), "copy")
+    return rows

@@ -78,7 +78,7 @@ def remove_repeated_windows(
     routes = blocks.answer(sketches, partial(_merge_sketches, n_groups=blocks.count, most_copies=copies_per_group))
     suspects = blocks.receive(routes, partial(_send_suspects, window=window, n_slices=blocks.count), PARCELS)
     repeats = blocks.answer(suspects, partial(_find_later_windows, window=window))
-    cleaned = blocks.receive(repeats, partial(_cut_windows, window=window), _RESULT)
+    cleaned = blocks.finish(repeats, partial(_cut_windows, window=window), _RESULT)
     return cleaned.withColumn("text", cleaned.text.cast("string"))
 
 

@@ -110,7 +110,7 @@ def remove_repeated_bytes(
     places = F.sort_array(F.collect_list(F.struct("block", "start"))).alias("places")
     shards = segments.groupBy("shard", "is_spread", "text").agg(places).groupBy("shard")
     spans = blocks.answer(shards.applyInArrow(sort_shard, PARCELS), _merge_window_lists)
-    return blocks.receive(spans, partial(_cut_spans, length=min_length), _RESULT)
+    return blocks.finish(spans, partial(_cut_spans, length=min_length), _RESULT)
 
 
 def _mounted_shared_folder(docs: DataFrame) -> str | None:

@@ -1,4 +1,4 @@
-"""URL filters: all glob rules are run at once over each URL, as a bit-parallel automaton (Shift-And).
+"""URL filters: all glob rules are run at once over each canonical URL, as a bit-parallel automaton (Shift-And).
 
 Every character of every rule is one bit of a state that spans as many 64-bit words as it takes. For
 each byte of a URL the state moves up by one bit, is masked by the bits that accept this byte, and
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.llm.arrays import offsets
+from indexloom.llm.urls import canonical_host, canonical_path
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -28,6 +29,7 @@ class UrlRule:
     """Fits its host and all subdomains, if the path starts with its path. `*` and `?` are wildcards in both.
 
     Of the rules that fit, the highest `priority` wins, then the longest, then one that blocks, then the first.
+    Host and path are to be given in their canonical form.
     """
 
     verdict: str
@@ -57,28 +59,44 @@ UNWANTED_HOSTS = tuple(
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, *, id_column: str = "page_id"
 ) -> DataFrame:
-    """The id, `host`, `path`, winning `rule` (its name, or null) and `verdict` of each row's `url`.
+    """Allow or block each row by its `url`. Besides the id, the result has:
 
-    The host runs from the first `://` to `/`, `?`, `#` or the end, with A to Z in lower case, and the
-    path from there to `?`, `#` or the end. Where no rule fits, the verdict is `default`.
+    - `host`: as written from the first `://` to `/`, `?`, `#` or the end, with A to Z in lower case;
+    - `path`: as written from there to `?`, `#` or the end;
+    - `canonical`: both in their canonical form, so that a port, a user, an escape or `..` evades no rule;
+    - `rule` and `verdict`: the name of the rule that wins on that form and its verdict, or null and `default`;
+    - `written_rule`: the rule that wins on the host and path as written, or null.
 
     A null URL, or one without `://`, has an empty host and path. Each row is judged by itself, repeated
     rows and null ids included. An empty table gives no rows. Nothing is shuffled.
     """
     ranked = sorted(rules, key=lambda rule: (-rule.priority, -len(rule.name), rule.verdict != BLOCK))
     automaton = GlobAutomaton(ranked)
-    outcomes = [{"rule": rule.name, "verdict": rule.verdict} for rule in ranked] + [{"verdict": default}]
-
-    @F.arrow_udf("rule string, verdict string")
-    def outcome(urls: pa.Array) -> pa.Array:
-        choices = pa.array(outcomes, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
-        return choices.take(automaton.first_fitting(urls.to_pylist()))
+    names = pa.array([*(rule.name for rule in ranked), None], pa.string())
+    verdicts = pa.array([*(rule.verdict for rule in ranked), default], pa.string())
+
+    def winners(urls: list[tuple[str, str]]) -> np.ndarray:
+        return automaton.first_fitting([f".{host}#{path}".encode() for host, path in urls])
+
+    @F.arrow_udf("canonical string, rule string, verdict string, written_rule string")
+    def outcome(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        written = list(zip(hosts.to_pylist(), paths.to_pylist(), strict=True))
+        canonical = [(canonical_host(host), canonical_path(path) if host or path else "") for host, path in written]
+        respelled = [row for row, url in enumerate(written) if url != canonical[row]]
+        found = winners(canonical)
+        as_written = found.copy()
+        as_written[respelled] = winners([written[row] for row in respelled])
+        return pa.record_batch({
+            "canonical": pa.array(map("".join, canonical), pa.string()),
+            "rule": names.take(found),
+            "verdict": verdicts.take(found),
+            "written_rule": names.take(as_written),
+        }).to_struct_array()
 
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
     parts = pages.select(id_column, host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"))
-    canonical = F.concat(F.lit("."), "host", F.lit("#"), "path").cast("binary")
-    return parts.withColumn("outcome", outcome(canonical)).select(*parts.columns, "outcome.*")
+    return parts.withColumn("outcome", outcome("host", "path")).select(*parts.columns, "outcome.*")
 
 
 class GlobAutomaton:

@@ -2,8 +2,8 @@
 
 import random
 
-from indexloom.llm.personal_data import DETECTORS, find_personal_data
-from tests.helpers import in_order
+from indexloom.llm.personal_data import DETECTORS, find_personal_data, redact_personal_data
+from tests.helpers import in_order, physical_plan, rows_of
 from tests.llm import plain
 from tests.llm.corpora import documents, odd_docs
 
@@ -30,6 +30,8 @@ def test_checksums_and_context_decide_about_the_other_kinds(spark):
         "DE89 3704 0044 0532 0130 00": [("iban", "DE89 3704 0044 0532 0130 00", 0.8)],
         "IBAN GB82WEST12345698765432.": [("iban", "GB82WEST12345698765432", 1.0)],
         "IBAN GB83WEST12345698765432.": [],
+        "BE68 5390 0754 7034 BIC ABCDBEBB": [("iban", "BE68 5390 0754 7034", 0.8)],
+        "AT611904300234573201 1000 EUR": [("iban", "AT611904300234573201", 0.8)],
         "My SSN is 123-45-6789": [("ssn", "123-45-6789", 0.7)],
         "My SSN is 666-45-6789": [],
         "part 123-45-6789": [],
@@ -48,5 +50,25 @@ def test_checksums_and_context_decide_about_the_other_kinds(spark):
     assert found == expected
 
 
+def test_redaction_replaces_each_run_of_overlapping_spans(spark):
+    def redacted(text):
+        parts, covered = [], 0
+        for start, negated_end, kind in sorted((start, -end, kind) for kind, start, end in plain.personal_data(text)):
+            parts += [text[covered:start], f"<{kind}>"] if start >= covered else []
+            covered = max(covered, -negated_end)
+        return text and "".join(parts) + text[covered:]
+
+    draw = random.Random(1)
+    parts = [*"a.+ 😀\n1", "é😀" * 60, "x@y.z", "10.200.30.40", "4111 1111-1111 1111", "+49 30 ", "555-0100"]
+    docs = odd_docs() + [(key, "".join(draw.choices(parts, k=25))) for key in range(100, 600)]
+    docs.append((600, "é 10.0.0.1 " * 20_000))
+    given = documents(spark, docs)
+    result = redact_personal_data(given, [kind for kind in DETECTORS if kind.certain])
+    assert rows_of(result, "doc_id", "text") == in_order((doc_id, redacted(text)) for doc_id, text in docs)
+    assert result.dtypes == given.dtypes and "Python" not in physical_plan(result)
+    assert redacted("to +10.200.30.40@y.z now") == "to <email> now"
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
+    assert redact_personal_data(documents(spark, [])).collect() == []

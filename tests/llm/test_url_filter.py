@@ -3,7 +3,7 @@ from fnmatch import fnmatchcase
 
 import pytest
 
-from indexloom.llm.queries import SITE_RULES
+from indexloom.llm.queries import SITE_RULES, url_verdicts
 from indexloom.llm.url_filter import ALLOW, BLOCK, UNWANTED_HOSTS, GlobAutomaton, UrlRule, judge_urls
 from tests.helpers import in_order, rows_of, table
 from tests.llm import plain
@@ -51,7 +51,40 @@ def test_longest_rule_wins_on_odd_urls(spark):
     }
     rows = [*enumerate(expected), (0, next(iter(expected))), (None, None)]
     judged = judge_urls(pages(spark, rows), SITE_RULES + UNWANTED_HOSTS)
-    assert rows_of(judged) == in_order((page_id, *plain.host_and_path(url), *expected[url]) for page_id, url in rows)
+    found = rows_of(judged, "page_id", "host", "path", "written_rule", "verdict")
+    assert found == in_order((page_id, *plain.host_and_path(url), *expected[url]) for page_id, url in rows)
+
+
+def test_no_spelling_of_a_url_evades_a_rule(spark):
+    # The user and password are made up for the test.
+    expected = {
+        "http://a.example:8080/é/": ("a.example/é/", BLOCK),
+        "http://me:secret@A.example./é/x": ("a.example/é/x", BLOCK),
+        "http://%41.example/%c3%a9/%7e%2f%ff%": ("a.example/é/~%2F%FF%", BLOCK),
+        "http://a.example/open/../../%2E//é/.": ("a.example/é/", BLOCK),
+        "http://a.example/é/..": ("a.example/", ALLOW),
+        "http://a.example@c.example/é/": ("c.example/é/", ALLOW),
+        "http://b.example?q": ("b.example/", BLOCK),
+        "http://[::1]:80": ("[::1]/", ALLOW),
+        None: ("", ALLOW),
+    }
+    rules = [UrlRule(BLOCK, "a.example", "/é/"), UrlRule(ALLOW, "a.example", "/open/"), UrlRule(BLOCK, "b.example")]
+    judged = judge_urls(pages(spark, list(enumerate(expected))), rules).orderBy("page_id")
+    assert [(row.canonical, row.verdict) for row in judged.collect()] == list(expected.values())
+
+
+def test_the_job_puts_site_rules_on_the_written_url_first(spark, tmp_path):
+    expected = {
+        "http://example.org/es/../x": ("example.org/es/", BLOCK, None),
+        "http://example.org/x/../es/": ("org/", ALLOW, None),
+        "http://example.org:80/es/": (None, BLOCK, "example.org/es/"),
+        "http://example.org": (None, ALLOW, None),
+        "http://casino.net/": (None, BLOCK, "*casino*"),
+        None: (None, ALLOW, None),
+    }
+    pages(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "pages.parquet"))
+    wanted = [(page_id, *plain.host_and_path(url), *expected[url]) for page_id, url in enumerate(expected)]
+    assert rows_of(url_verdicts(spark, str(tmp_path))) == wanted
 
 
 def test_ties_block_and_no_rule_gives_the_default(spark):
