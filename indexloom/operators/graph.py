@@ -1,6 +1,6 @@
 """Graph work in few passes, however long the chains. Each is written out, so a lost executor costs one at most."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.operators.skew import lookup_join
@@ -64,7 +64,8 @@ class DirectedGraph:
         """The nodes that reach themselves, among the result of a search to which its starts are added at distance 0.
 
         The nodes of a loop are all reached from the same starts, and one of its edges leads no further
-        out. So only edges between such nodes are searched, and only from the ends of such an edge.
+        out. So only edges between such nodes are searched, and only from the ends of such an edge. A node
+        is on a loop if one such end reaches it both along the edges and against them.
         """
         reached = reached.toDF("start", "node", "distance")
         nodes, edges = reached.groupBy("node").agg(F.bit_xor(F.xxhash64("start")), F.min("distance")), self.edges
@@ -74,11 +75,13 @@ class DirectedGraph:
         edges, n_turns = materialize_measured(edges.where("source_starts = target_starts"), F.count_if(turns_back))
         if not n_turns:
             return reached.select("node").limit(0)
-        inner = DirectedGraph(edges)
-        around = inner.paths_from(edges.where(turns_back).select("target"))
-        looping = around.where("source = target").select("source")
-        suspects = lookup_join(around, looping, "source", "left_semi", spread_by="target").select("target")
-        return inner.paths_from(suspects).where("source = target").select(F.col("source").alias("node"))
+        # The graph and its reverse are laid side by side, so that one search goes both ways.
+        along = edges.select(_side("source", False), _side("target", False))
+        against = edges.select(_side("target", True), _side("source", True))
+        ends = edges.where(turns_back).select(F.explode(F.array(_side("target", False), _side("target", True))))
+        paths = DirectedGraph(along.union(against).toDF("source", "target")).paths_from(ends)
+        ways = paths.groupBy(F.col("source.node").alias("end"), F.col("target.node").alias("node")).count()
+        return ways.where(F.col("count") == 2).select("node").distinct()
 
     def _double_jumps(self) -> None:
         halves = self._jumps[-1]
@@ -109,6 +112,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _side(node: str, is_reversed: bool) -> Column:
+    return F.struct(F.col(node).alias("node"), F.lit(is_reversed).alias("is_reversed"))
+
+
 def _extend_lines(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
     """Append to each line the `known` ones that follow it. Also returns how many lines are still open."""
     longer_line = F.array_union("line", F.coalesce("more", F.array())).alias("line")

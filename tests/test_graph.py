@@ -48,6 +48,22 @@ def test_loops_are_found_wherever_a_search_enters_them(spark):
     assert 3 < len(looping) < len(distances) - 3
 
 
+def test_a_long_loop_costs_two_paths_per_node_and_not_all_pairs(spark, monkeypatch):
+    search, n_paths = DirectedGraph.paths_from, []
+
+    def counted_search(graph, starts):
+        paths = search(graph, starts)
+        n_paths.append(paths.count())
+        return paths
+
+    monkeypatch.setattr(DirectedGraph, "paths_from", counted_search)
+    ring = range(12)
+    graph = DirectedGraph(table(spark, "source bigint, target bigint", [(ring[node - 1], node) for node in ring]))
+    reached = table(spark, "start bigint, node bigint, distance int", [(0, node, node) for node in ring])
+    assert rows_of(graph.loops_among(reached)) == in_order(zip(ring))
+    assert sum(n_paths) == 2 * len(ring)
+
+
 def test_shortest_paths_along_chains_and_loops(spark):
     chance = random.Random(4)
     edges = [(node, node + 1) for node in range(100, 140)] + [(140, 107), (5, 5)]
