@@ -1,11 +1,14 @@
 """Assembles nested records from normalised tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexloom.functions.ids import doc_id
 from indexloom.operators.skew import has_hot_key, lookup_join
 from indexloom.sizing import is_small
 
+_OWNER = "_owner"
+
 
 def nest_object(rows: DataFrame, name: str, objects: DataFrame, *, on: tuple[str, str], row_key: str) -> DataFrame:
     """Add the row of `objects` that each row refers to, or null.
@@ -25,6 +28,7 @@ def nest_list(
     on: tuple[str, str],
     order: list[str],
     keys_from: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add the list of all `elements` that refer to each row, sorted by `order` with nulls last.
 
@@ -33,16 +37,32 @@ def nest_list(
 
     A list is part of one document, so it has to fit in a row. Elements without an owner are dropped
     before any list is built, and those that share a placeholder key already before their one shuffle.
+
+    If the key is the id field of an index, give that index's number of `buckets`. Rows and elements then
+    meet by document id, in the bucket where they will be stored, and the load does not shuffle them again.
     """
     key, foreign_key = on
-    sort_key = F.struct(*[part for column in order for part in (F.col(column).isNull(), F.col(column))])
-    entry = F.struct(sort_key, F.struct(*elements.columns).alias("element"))
+    entry = F.struct(*elements.columns)
     entries = elements.select(F.col(foreign_key).try_cast(rows.schema[key].dataType).alias(key), entry.alias("entry"))
     owners = (rows if keys_from is None else keys_from).select(key)
     if not is_small(owners):
         is_hot = has_hot_key(entries, key)
         hot_owners = F.broadcast(owners.where(is_hot).withColumn("is_owned", F.lit(True)))
         entries = entries.join(hot_owners, key, "left").where(~is_hot | F.col("is_owned"))
-    owned = entries.repartition(key).join(owners, key, "left_semi")
-    lists = owned.groupBy(key).agg(F.sort_array(F.collect_list("entry"))["element"].alias(name))
-    return rows.join(lists, key, "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))
+    owner = doc_id(F.col(key)) if buckets else F.col(key)
+    if buckets:
+        rows, entries = rows.repartition(buckets, owner), entries.repartition(buckets, owner)
+        owners = owners.repartition(buckets, owner).hint("shuffle_hash")
+    else:
+        entries = entries.repartition(owner)
+    owned = entries.select(owner.alias(_OWNER), "entry").join(owners.select(owner.alias(_OWNER)), _OWNER, "left_semi")
+    lists = owned.groupBy(_OWNER).agg(_sorted_list("entry", order).alias(name))
+    nested = rows.withColumn(_OWNER, owner).join(lists, _OWNER, "left")
+    return nested.select(*rows.columns, F.coalesce(name, F.array()).alias(name))
+
+
+def _sorted_list(column: str, order: list[str]) -> Column:
+    """An aggregate: the structs in a column, sorted by their members `order` with nulls last."""
+    members = [F.col(f"{column}.{member}") for member in order]
+    sort_key = F.struct(*[part for member in members for part in (member.isNull(), member)])
+    return F.sort_array(F.collect_list(F.struct(sort_key, F.col(column).alias("element"))))["element"]

@@ -12,7 +12,7 @@ from indexloom.operators.paging import losing_rows, winning_records
 from indexloom.operators.tenants import assemble_records, id_fields, map_records
 from indexloom.plans.rebuild import LEFT_OUT
 from indexloom.readings import Readings
-from indexloom.storage.buckets import bucket_count
+from indexloom.storage.buckets import buckets_for_load
 from indexloom.storage.scratch import materialize, scratch_scope
 from indexloom.storage.snapshot import DOCUMENTS
 from indexloom.storage.store import Cutover, IndexNotFoundError, IndexStore
@@ -45,7 +45,7 @@ def rebuild_tenants(
     # With the type in front, the ids of different tenants do not compete.
     records = materialize(records.withColumn("doc_id", F.concat("type_id", F.lit(":"), "doc_id")))
     own_id = F.get(F.split("doc_id", ":", 2), 1)
-    buckets = bucket_count(records)
+    buckets = buckets_for_load(records)
     with store.create(alias + suffix, buckets=buckets) as snapshot:
         left_out = materialize(losing_rows(records, F.col("reason")))
         documents = map_records(winning_records(records, left_out, buckets).drop("reason"), readings)
